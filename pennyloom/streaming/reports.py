@@ -1,0 +1,33 @@
+"""Reports that follow the feed as transactions are added, edited, moved and deleted."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
+
+from pennyloom.models import accounts, periods, transactions
+from pennyloom.plans.maintenance import MaintainedReport
+from pennyloom.rules import PayeeRules
+from pennyloom.sources.warehouse import Warehouse
+from pennyloom.streaming.batches import start
+
+
+def savings_report(warehouse: Warehouse, ledger: DataFrame, rules: PayeeRules) -> MaintainedReport:
+    """The monthly savings report; a month that loses its last income row disappears."""
+
+    def compute(rows: DataFrame) -> DataFrame:
+        staged = transactions.stage_transactions(rows, rules)
+        return periods.savings_from_transactions(transactions.enrich_transactions(staged))
+
+    return MaintainedReport(warehouse, "current_savings", ledger, periods.MONTH, compute)
+
+
+def balances_report(warehouse: Warehouse, ledger: DataFrame) -> MaintainedReport:
+    """Every account's balances; its last use moves back if that row is deleted, redated or moved."""
+    return MaintainedReport(warehouse, "current_balances", ledger, ["budget_id", "account_id"], accounts.account_balances)
+
+
+def follow_feed(records: DataFrame, report: MaintainedReport, every: str | None = None) -> StreamingQuery:
+    """Keep a stored report current from a stream of feed records."""
+    report.start()
+    return start(records, report.warehouse, report.name, lambda batch, _: report.apply(batch), every)
