@@ -35,36 +35,27 @@ _QUESTIONS_REMEMBERED = HISTORY_LENGTH // 2
 
 
 def _read(questions: DataFrame) -> DataFrame:
-    """Add what each question says by itself, as ``said``."""
-    text, today, payee = F.col("text"), utc_date("event_time"), F.col("payee_text")
-    prepared = questions.withColumns({"payee_text": requested_payee(text), "plain": intents.plain_text(text), "today": today})
-    prepared = prepared.withColumn("timeless", intents.without_period(F.col("plain")))
-    read = with_computed_once(prepared, "said", intents.reading(F.col("plain"), F.col("timeless"), F.col("today")))
+    """Add what each question says by itself, as ``said``. Asking for a last transaction is a listing of one."""
+    today, payee = F.col("today"), F.col("payee_text")
+    dated = questions.withColumns({"today": utc_date("event_time"), "payee_text": requested_payee(F.col("text"))})
     direct = F.struct(
         F.lit("recent_transactions").alias("tool_name"),
         F.lit(None).alias("category_filter"),
         payee.alias("payee_filter"),
         F.lit(1).alias("row_limit"),
-        F.struct(F.lit(EARLIEST_DATE).alias("start_date"), F.col("today").alias("end_date")).alias("period"),
+        intents.span(F.lit(EARLIEST_DATE), today).alias("period"),
         F.lit(None).alias("step_back"),
     )
     said = F.when(payee.isNotNull(), direct).otherwise(F.col("said"))
-    return read.withColumn("said", said.withField("today", F.col("today"))).drop("plain", "timeless", "today")
+    read = with_computed_once(intents.with_reading(dated, today, "said"), "said", said)
+    return read.withColumn("said", F.struct("said.*", today)).drop("today")
 
 
-def _continues(said: Column) -> Column:
-    return said["tool_name"].isNull() & (said["period"].isNotNull() | said["step_back"].isNotNull())
-
-
-def _in_context(context: Column, said: Column) -> Column:
-    """The call that stands after one more turn. A follow-up keeps the query; any turn may keep the period."""
-    standing = F.coalesce(context["period"], intents.unit_so_far(said["today"], F.lit("month")))
-    period = F.coalesce(said["period"], intents.unit_before(standing["end_date"], said["step_back"]), standing)
-    return (
-        F.when(said["tool_name"].isNotNull(), said.withField("period", period))
-        .when(_continues(said), context.withField("period", period))
-        .otherwise(context)
-    )
+def _period_after(standing: Column, said: Column) -> Column:
+    """The period that stands after one more turn: its own, one step back, or the one before; at first this month."""
+    current = F.coalesce(standing, intents.unit_so_far(said["today"], F.lit("month")))
+    stepped = F.when(said["step_back"].isNotNull(), intents.unit_before(current["end_date"], said["step_back"]))
+    return F.coalesce(said["period"], stepped, current)
 
 
 def interpret(questions: DataFrame) -> DataFrame:
@@ -78,10 +69,14 @@ def interpret(questions: DataFrame) -> DataFrame:
         slicings=[F.floor(F.unix_seconds("event_time") / 3600)],
         lags={f"said_{step}": ("said", step) for step in steps},
     )
-    said, call = F.col("said"), F.col("call")
-    turns = F.array_compact(F.array(*(f"said_{step}" for step in steps), said))
-    latest = F.aggregate(turns, F.when(F.lit(False), said), _in_context)
-    called = with_computed_once(remembered, "call", F.when(said["tool_name"].isNotNull() | _continues(said), latest))
+    said, turns, call = F.col("said"), F.col("turns"), F.col("call")
+    # A question that names only a period goes on with the latest query that the conversation named.
+    asks = said["tool_name"].isNotNull() | said["period"].isNotNull() | said["step_back"].isNotNull()
+    latest = F.try_element_at(F.filter(turns, lambda turn: turn["tool_name"].isNotNull()), F.lit(-1))
+    in_context = with_computed_once(remembered, "turns", F.array_compact(F.array(*(f"said_{step}" for step in steps), said)))
+    called = with_computed_once(in_context, "call", F.when(asks, latest))
+    period = F.aggregate(turns, F.lit(None).cast("struct<start_date:date,end_date:date>"), _period_after)
+    called = with_computed_once(called, "period", F.when(call["tool_name"] != "date_range_available", period))
 
     tool = call["tool_name"]
     lists, by_payee = tool == "recent_transactions", tool == "spending_by_payee"
@@ -91,7 +86,7 @@ def interpret(questions: DataFrame) -> DataFrame:
         "payee_text",
         F.when(call.isNull(), NOT_UNDERSTOOD).otherwise(OK).alias("status"),
         tool.alias("tool_name"),
-        "call.period.*",
+        "period.*",
         F.when(lists | (tool == "spending_by_category"), call["category_filter"]).alias("category_filter"),
         F.when(lists | by_payee, call["payee_filter"]).alias("payee_filter"),
         F.when(lists | by_payee, F.coalesce(call["row_limit"], default_limit)).alias("row_limit"),

@@ -8,12 +8,12 @@ from __future__ import annotations
 
 import calendar
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pennyloom.assistant.last_transaction import EARLIEST_DATE
 from pennyloom.functions.dates import strict_date
-from pennyloom.functions.text import null_if_empty
+from pennyloom.operators.columns import with_computed_once
 
 _MONTHS = [name.lower() for name in calendar.month_name[1:]]
 _UNIT = "(day|week|month|year)"
@@ -41,31 +41,51 @@ _TOOL_CUES = {
 _TOTAL_CUE = r"\b(?:total|overall|altogether|outflow|add up|how (?:much|bad))\b"
 
 # Where a text names a payee or a category. Its period has been replaced by a full stop beforehand.
-_NAME = r"(?:the |my )?((?:[^.?!,]|(?<=\bst)\.)+?)"
-_NAME_END = r"(?: please)? ?(?:(?<!\bst)\.|[?!,]|$)"
+_NAME = r"(?:the |my )?((?:st\. )?+[^.?!,]+?)"
+_NAME_END = r"(?: please)? ?(?:[.?!,]|$)"
 _PAYEE_PLACES = (rf"\bdid {_NAME} cost\b", rf"\b(?:at|from) {_NAME}{_NAME_END}")
 _CATEGORY_PLACES = (
     rf"\b(?:went|spent|spend|spending) on {_NAME}{_NAME_END}",
     rf"\b(?:latest|newest|recent) (?!\d){_NAME} {_ROWS}\b",
     rf"^{_NAME} total\b",
 )
-_NOT_A_NAME = r"^(?:it|that|this|everything|my|the|grand|(?:what|how|show|give|tell)\b.*)$"
-_OPENER = r"^(?:\W|(?:hey|hi|ok|okay|so|and|sorry|please)\b|[^:.?!]{1,20}:)++"
-_LIMIT = rf"\btop (\d{{1,9}})\b|\b(\d{{1,9}}) {_ROWS}\b"
+_REAL_NAME = r"^(?!(?:it|that|this|everything|my|the|grand|overall)$|(?:what|how|show|give|tell)\b).+"
+_OPENER = r"(?U)^(?:\W|(?:hey|hi|ok|okay|so|and|sorry|please)\b|[^:.?!]{1,20}:)++"
+_LIMIT = rf"(?<=\btop )\d{{1,9}}\b|\b\d{{1,9}}(?= {_ROWS}\b)"
 
 
-def _captured(text: Column, pattern: str, group: int = 1) -> Column:
-    return null_if_empty(F.regexp_extract(text, pattern, group))
+def _captured(text: str, pattern: str, group: int = 1) -> Column:
+    return F.get(F.regexp_extract_all(text, F.lit(pattern), group), 0)
 
 
-def _span(start: Column, end: Column) -> Column:
-    return F.when(start.isNotNull(), F.struct(start.alias("start_date"), end.alias("end_date")))
+def _name(places: tuple[str, ...]) -> Column:
+    name = F.coalesce(*(_captured("timeless", place) for place in places))
+    return F.regexp_substr(F.trim(name), F.lit(_REAL_NAME))
 
 
-def _moved(day: Column, unit: Column, steps: Column) -> Column:
-    days = F.when(unit == "day", 1).when(unit == "week", 7)
-    months = F.when(unit == "month", 1).when(unit == "year", 12)
-    return F.coalesce(F.date_add(day, days * steps), F.add_months(day, months * steps))
+def _phrases() -> Column:
+    """The parts of a question that carry meaning, as a struct."""
+    plain = F.col("plain")
+    parts = {
+        "first_date": strict_date(_captured("plain", _DATES, 1)),
+        "second_date": strict_date(_captured("plain", _DATES, 2)),
+        "trailing_count": _captured("plain", _TRAILING_UNITS).cast("int"),
+        "trailing_unit": _captured("plain", _TRAILING_UNITS, 2),
+        "this_unit": F.when(plain.rlike(r"\btoday\b"), "day").otherwise(_captured("plain", _THIS_UNIT)),
+        "last_unit": F.when(plain.rlike(r"\byesterday\b"), "day").otherwise(_captured("plain", _LAST_UNIT)),
+        "month": F.array_position(F.lit(_MONTHS), _captured("plain", _NAMED_MONTH)).cast("int"),
+        "month_year": _captured("plain", _NAMED_MONTH, 2).try_cast("int"),
+        "year": _captured("plain", _NAMED_YEAR).cast("int"),
+        "payee": _name(_PAYEE_PLACES),
+        "category": _name(_CATEGORY_PLACES),
+        "limit": _captured("timeless", _LIMIT, 0).cast("long"),
+    }
+    return F.struct(*(part.alias(name) for name, part in parts.items()))
+
+
+def span(start: Column, end: Column) -> Column:
+    """A period, as a struct of its ``start_date`` and ``end_date``."""
+    return F.struct(start.alias("start_date"), end.alias("end_date"))
 
 
 def _unit_start(day: Column, unit: Column) -> Column:
@@ -74,63 +94,56 @@ def _unit_start(day: Column, unit: Column) -> Column:
 
 def unit_so_far(day: Column, unit: Column) -> Column:
     """The period from the start of the day's week, month or year up to the day."""
-    return _span(_unit_start(day, unit), day)
+    return span(_unit_start(day, unit), day)
 
 
 def unit_before(day: Column, unit: Column) -> Column:
     """The whole day, week, month or year before the one that ``day`` is in."""
-    end = F.date_sub(_unit_start(day, unit), 1)
-    return unit_so_far(end, unit)
+    return unit_so_far(F.date_sub(_unit_start(day, unit), 1), unit)
+
+
+def _period(found: Column, today: Column) -> Column:
+    plain, count, unit = F.col("plain"), found["trailing_count"], found["trailing_unit"]
+    days, months = F.when(unit == "day", 1).when(unit == "week", 7), F.when(unit == "month", 1).otherwise(12)
+    before_trailing = F.coalesce(F.date_sub(today, days * count), F.add_months(today, -months * count))
+    last_date = F.coalesce(found["second_date"], F.when(plain.rlike(r"\bsince\b"), today), found["first_date"])
+    latest_year = F.year(today) - (found["month"] > F.month(today)).cast("int")
+    month_start = F.make_date(F.coalesce(found["month_year"], latest_year), found["month"], F.lit(1))
+    return (
+        F.when(found["first_date"].isNotNull(), span(found["first_date"], last_date))
+        .when(count.isNotNull(), span(F.date_add(before_trailing, 1), today))
+        .when(found["this_unit"].isNotNull(), unit_so_far(today, found["this_unit"]))
+        .when(found["last_unit"].isNotNull(), unit_before(today, found["last_unit"]))
+        .when(found["month"].isNotNull(), span(month_start, F.last_day(month_start)))
+        .when(found["year"].isNotNull(), unit_so_far(F.make_date(found["year"], F.lit(12), F.lit(31)), F.lit("year")))
+        .when(plain.rlike(_ALL_TIME), span(F.lit(EARLIEST_DATE), today))
+    )
 
 
-def _period(text: Column, today: Column) -> Column:
-    first, second = (strict_date(_captured(text, _DATES, group)) for group in (1, 2))
-    trailing = _moved(today, _captured(text, _TRAILING_UNITS, 2), -_captured(text, _TRAILING_UNITS).cast("int"))
-    month = F.array_position(F.lit(_MONTHS), _captured(text, _NAMED_MONTH)).cast("int")
-    latest_year = F.year(today) - (month > F.month(today)).cast("int")
-    month_start = F.make_date(F.coalesce(_captured(text, _NAMED_MONTH, 2).cast("int"), latest_year), month, F.lit(1))
-    year_end = F.make_date(_captured(text, _NAMED_YEAR).cast("int"), F.lit(12), F.lit(31))
+def _tool(found: Column) -> Column:
+    says, names_payee = F.col("timeless").rlike, found["payee"].isNotNull()
     return F.coalesce(
-        _span(first, F.coalesce(second, F.when(text.rlike(r"\bsince\b"), today), first)),
-        _span(F.date_add(trailing, 1), today),
-        unit_so_far(today, F.when(text.rlike(r"\btoday\b"), "day").otherwise(_captured(text, _THIS_UNIT))),
-        unit_before(today, F.when(text.rlike(r"\byesterday\b"), "day").otherwise(_captured(text, _LAST_UNIT))),
-        _span(month_start, F.last_day(month_start)),
-        unit_so_far(year_end, F.lit("year")),
-        _span(F.when(text.rlike(_ALL_TIME), EARLIEST_DATE), today),
+        *(F.when(says(cue), name) for name, cue in _TOOL_CUES.items()),
+        F.when(found["category"].isNotNull(), "spending_by_category")
+        .when(names_payee & says(r"\b(?:when|last time)\b"), "recent_transactions")
+        .when(names_payee & says(r"\b(?:cost|spen[dt]|pa(?:y|id)|how much)\b"), "spending_by_payee")
+        .when(says(_TOTAL_CUE), "total_spending"),
     )
 
 
-def _name(text: Column, places: tuple[str, ...]) -> Column:
-    name = F.coalesce(*(_captured(text, place) for place in places))
-    return null_if_empty(F.regexp_replace(F.trim(name), _NOT_A_NAME, ""))
-
-
-def plain_text(text: Column) -> Column:
-    """A text in lower case, on one line and without its opening pleasantries, as ``reading`` takes it."""
-    return F.regexp_replace(F.regexp_replace(F.lower(text), r"(?U)\s+", " "), f"(?U){_OPENER}", "")
-
-
-def without_period(plain: Column) -> Column:
-    """A ``plain_text`` with a full stop in place of its period, so that a name does not run into it."""
-    return F.regexp_replace(plain, _ANY_PERIOD, ".")
-
-
-def reading(plain: Column, timeless: Column, today: Column) -> Column:
-    """What a question asks for, from its ``plain_text``, that text ``without_period``, and the day of asking."""
-    payee, category = _name(timeless, _PAYEE_PLACES), _name(timeless, _CATEGORY_PLACES)
-    cued = [(timeless.rlike(cue), name) for name, cue in _TOOL_CUES.items()]
-    implied = [
-        (category.isNotNull(), "spending_by_category"),
-        (payee.isNotNull() & timeless.rlike(r"\b(?:cost|spen[dt]|pa(?:y|id)|how much)\b"), "spending_by_payee"),
-        (payee.isNotNull() & timeless.rlike(r"\b(?:when|last time)\b"), "recent_transactions"),
-        (timeless.rlike(_TOTAL_CUE), "total_spending"),
-    ]
-    return F.struct(
-        F.coalesce(*(F.when(applies, name) for applies, name in cued + implied)).alias("tool_name"),
-        category.alias("category_filter"),
-        payee.alias("payee_filter"),
-        F.coalesce(*(_captured(timeless, _LIMIT, group) for group in (1, 2))).cast("long").alias("row_limit"),
-        _period(plain, today).alias("period"),
-        _captured(plain, _STEP_BACK).alias("step_back"),
+def with_reading(questions: DataFrame, today: Column, name: str) -> DataFrame:
+    """Add the reading of each row's ``text``, with periods like "last week" counted from ``today``."""
+    one_line = F.regexp_replace(F.lower("text"), r"(?U)\s+", " ")
+    plain = with_computed_once(questions, "plain", F.regexp_replace(one_line, _OPENER, ""))
+    timeless = with_computed_once(plain, "timeless", F.regexp_replace("plain", _ANY_PERIOD, "."))
+    found = F.col("found")
+    reading = F.struct(
+        _tool(found).alias("tool_name"),
+        found["category"].alias("category_filter"),
+        found["payee"].alias("payee_filter"),
+        found["limit"].alias("row_limit"),
+        _period(found, today).alias("period"),
+        _captured("plain", _STEP_BACK).alias("step_back"),
     )
+    read = with_computed_once(with_computed_once(timeless, "found", _phrases()), name, reading)
+    return read.drop("plain", "timeless", "found")
