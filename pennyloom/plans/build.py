@@ -77,6 +77,10 @@ class Build:
         """The stored results: one row per budget and table with a failed check."""
         return union_all(map(self._failures_of, MODEL_KEYS))
 
+    def failed_models(self, among: Iterable[str]) -> list[str]:
+        """Those of the named tables whose stored check results hold a failure."""
+        return [model for model in among if model in MODEL_KEYS and not self._failures_of(model).isEmpty()]
+
     def check_results(self) -> DataFrame:
         """The stored results spelled out, twelve rows per budget."""
         return report_failures([self.failures()], self._budgets())

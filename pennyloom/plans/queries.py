@@ -10,14 +10,12 @@ from datetime import UTC, date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pennyloom.assistant.answers import answer_calls
-from pennyloom.assistant.calls import validate_tool_calls
-from pennyloom.assistant.documents import answer_documents
 from pennyloom.ingest import feed, history, responses
 from pennyloom.ingest.merge import rows_to_load
 from pennyloom.models import periods, transactions
 from pennyloom.operators.columns import union_all
 from pennyloom.plans import archive, loading, scheduled
+from pennyloom.plans.answering import answer_call_log
 from pennyloom.plans.build import Build
 from pennyloom.plans.maintenance import MaintainedReport, monthly_spend_changes
 from pennyloom.sources.csv_archive import unpack_archive
@@ -188,7 +186,5 @@ def transaction_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def answer_tool_calls(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The answer rows of every logged call; one JSON answer per call is stored next to them."""
-    data, warehouse = Dataset(spark, data_dir), Warehouse(spark, warehouse_dir)
-    answers = warehouse.store("call_answer_rows", answer_calls(data.ledger, validate_tool_calls(data.table("tool_calls"))))
-    warehouse.table("call_answers").replace(answer_documents(answers))
-    return answers.drop("tool_name")
+    data = Dataset(spark, data_dir)
+    return answer_call_log(Warehouse(spark, warehouse_dir), data.ledger, data.table("tool_calls"))
