@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import math
 from collections.abc import Iterable, Mapping
+from operator import itemgetter
 
 import duckdb
 from pyspark.sql import DataFrame
@@ -24,10 +25,28 @@ def connect(folder: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def replace_ledger(connection: duckdb.DuckDBPyConnection, sql: str) -> None:
+    """Let later statements see the result of ``sql`` as the ledger."""
+    connection.execute(f"CREATE OR REPLACE TABLE changed_ledger AS {sql}")
+    connection.execute("CREATE OR REPLACE VIEW ledger AS FROM changed_ledger")
+
+
 def rows_of(frame: DataFrame) -> list[dict]:
     return frame.toArrow().to_pylist()
 
 
+def sql_rows(connection: duckdb.DuckDBPyConnection, sql: str) -> list[dict]:
+    return connection.sql(sql).to_arrow_table().to_pylist()
+
+
+def keyed(frame: DataFrame, key: str, *columns: str) -> dict:
+    """The value of a column, or the values of several, by a ``key`` that must be unique."""
+    rows = rows_of(frame)
+    found = {row[key]: itemgetter(*columns)(row) for row in rows}
+    assert len(found) == len(rows), f"{key} is not unique"
+    return found
+
+
 def _canonical(name: str, value: object) -> object:
     if name in JSON_COLUMNS and isinstance(value, str):
         try:
