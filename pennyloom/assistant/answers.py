@@ -20,7 +20,7 @@ from pennyloom.functions.dates import month_start
 from pennyloom.functions.money import UNROUNDED, dollars_spent
 from pennyloom.functions.patterns import contains_pattern
 from pennyloom.functions.status import is_live
-from pennyloom.operators.columns import union_all
+from pennyloom.operators.columns import shared, union_all
 from pennyloom.operators.joins import join_per_group
 from pennyloom.operators.name_search import search_names
 from pennyloom.operators.series import magnitude, with_position
@@ -31,6 +31,7 @@ ANSWER_COLUMNS = [
 ]
 
 _SELECTION = ["budget_id", "tool_name", "category_filter", "payee_filter"]
+_SUBTOTAL = ["selection", "first_day", "whole_month"]
 _POSITIONS_PER_BLOCK = 32
 
 
@@ -56,7 +57,7 @@ def answer_calls(ledger: DataFrame, calls: DataFrame) -> DataFrame:
     )
     spans = tools.date_range_available(ledger)
     log = materialize(join_per_group(keyed, spans, ["budget_id"], "left"), "calls")
-    requests = log.where(F.col("status") == OK).drop("call_id", "status").distinct()
+    requests = shared(log.where(F.col("status") == OK).drop("call_id", "status").distinct())
     rows = materialize(_selected_rows(ledger, log.where(F.col("start_date").isNotNull())), "selected-rows")
 
     ranges = requests.where(_is_tool("date_range_available")).select("request", "min_date", "max_date")
@@ -127,9 +128,8 @@ def _covering_periods(requests: DataFrame) -> DataFrame:
     month = F.col("month")
     days = F.sequence(F.greatest(start, month), F.least(end, F.last_day(month)))
     periods = F.when((start <= month) & (F.last_day(month) <= end), F.array(_period(month, whole_month=True)))
-    return months.withColumn(
-        "period", F.explode(periods.otherwise(F.transform(days, lambda day: _period(day, whole_month=False))))
-    )
+    single_days = F.transform(days, lambda day: _period(day, whole_month=False))
+    return months.select("request", "selection", "tool_name", "row_limit", F.inline(periods.otherwise(single_days)))
 
 
 def _totals(rows: DataFrame, requests: DataFrame) -> DataFrame:
@@ -141,13 +141,13 @@ def _totals(rows: DataFrame, requests: DataFrame) -> DataFrame:
     periods = F.array(_period(day, whole_month=False), _period(month_start(day), whole_month=True))
     subtotals = (
         rows.where(adds_up & (~by_payee | (F.col("payee_name") != "")))
-        .select("selection", *names, dollars_spent(F.col("amount")).alias("dollars"), F.explode(periods).alias("period"))
-        .groupBy("selection", "period", *names)
+        .select("selection", *names, dollars_spent(F.col("amount")).alias("dollars"), F.inline(periods))
+        .groupBy(*_SUBTOTAL, *names)
         .agg(F.sum("dollars").alias("dollars"), F.count("*").alias("transaction_count"))
     )
     totals = (
         _covering_periods(requests.where(adds_up))
-        .join(subtotals, ["selection", "period"])
+        .join(subtotals, _SUBTOTAL)
         .groupBy("request", "tool_name", "row_limit", *names)
         .agg(F.sum("dollars").cast(UNROUNDED).alias("dollars"), F.sum("transaction_count").alias("transaction_count"))
     )

@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pennyloom.assistant.tools import PAYEE_LIMIT, TRANSACTION_LIMIT
+from pennyloom.assistant.tools import PAYEE_LIMIT, TOOLS, TRANSACTION_LIMIT
 from pennyloom.functions import json_values as js
 from pennyloom.functions.dates import strict_date
 from pennyloom.functions.text import null_if_empty
@@ -16,43 +14,32 @@ from pennyloom.operators.columns import with_computed_once
 OK = "ok"
 ARGUMENTS = ["start_date", "end_date", "category_filter", "payee_filter", "row_limit"]
 
+# Which queries read which keys. A query ignores all others.
+_UNDATED_TOOL = "date_range_available"
+_CATEGORY_KEYS = {"spending_by_category": "category_filter", "recent_transactions": "category"}
+_DEFAULT_LIMITS = {"spending_by_payee": PAYEE_LIMIT, "recent_transactions": TRANSACTION_LIMIT}
 
-@dataclass(frozen=True)
-class _Signature:
-    """Which keys a query reads. It ignores all others."""
-
-    dated: bool = True
-    category_key: str | None = None
-    payee_key: str | None = None
-    default_limit: int | None = None
 
-
-_SIGNATURES = {
-    "spending_by_category": _Signature(category_key="category_filter"),
-    "spending_by_payee": _Signature(payee_key="payee_filter", default_limit=PAYEE_LIMIT),
-    "total_spending": _Signature(),
-    "recent_transactions": _Signature(category_key="category", payee_key="payee_filter", default_limit=TRANSACTION_LIMIT),
-    "date_range_available": _Signature(dated=False),
-}
+def _values_read(given: Column) -> Column:
+    """A struct with the JSON value given for each of ``ARGUMENTS``, as far as the row's query reads it."""
+    tool = F.col("tool_name")
+    dated, limited = tool != _UNDATED_TOOL, tool.isin(*_DEFAULT_LIMITS)
+    return F.struct(
+        F.when(dated, given["start_date"]).alias("start_date"),
+        F.when(dated, given["end_date"]).alias("end_date"),
+        F.coalesce(*(F.when(tool == name, given[key]) for name, key in _CATEGORY_KEYS.items())).alias("category_filter"),
+        F.when(limited, given["payee_filter"]).alias("payee_filter"),
+        F.when(limited, given["limit"]).alias("row_limit"),
+    )
 
 
-def _read_arguments(given: Column, signature: _Signature) -> Column:
-    """A struct of ``ARGUMENTS``, or null if one that the query reads is wrong."""
-    values = dict.fromkeys(ARGUMENTS, F.lit(None))
-    sound = js.members(given).isNotNull()
-    if signature.dated:
-        for key in ("start_date", "end_date"):
-            values[key] = strict_date(js.member(given, key, "string"))
-            sound &= values[key].isNotNull()
-    for name, key in (("category_filter", signature.category_key), ("payee_filter", signature.payee_key)):
-        if key:
-            values[name] = null_if_empty(js.member(given, key, "string"))
-            sound &= js.is_absent_or(given, key, js.STRING)
-    if signature.default_limit:
-        limit = js.member(given, "limit", "bigint")
-        values["row_limit"] = F.when(js.kind_of(given, "limit").isNull(), signature.default_limit).otherwise(limit)
-        sound &= js.is_absent_or(given, "limit", js.INTEGER) & (F.zeroifnull(limit) >= 0)
-    return F.when(sound, F.struct(*(value.alias(name) for name, value in values.items())))
+def _typed(read: Column) -> Column:
+    default = F.coalesce(*(F.when(F.col("tool_name") == name, limit) for name, limit in _DEFAULT_LIMITS.items()))
+    return F.struct(
+        *(strict_date(read[name].cast("string")).alias(name) for name in ("start_date", "end_date")),
+        *(null_if_empty(read[name].cast("string")).alias(name) for name in ("category_filter", "payee_filter")),
+        F.when(read["row_limit"].isNull(), default).otherwise(read["row_limit"].try_cast("long")).alias("row_limit"),
+    )
 
 
 def validate_tool_calls(calls: DataFrame) -> DataFrame:
@@ -60,11 +47,22 @@ def validate_tool_calls(calls: DataFrame) -> DataFrame:
 
     Other statuses are ``unknown_tool`` and ``bad_arguments``. A ``limit`` of JSON null means no limit.
     """
-    tool = F.col("tool_name")
-    parsed = with_computed_once(calls, "given", js.parse_document(F.col("arguments")))
-    readings = (F.when(tool == name, _read_arguments(F.col("given"), keys)) for name, keys in _SIGNATURES.items())
-    read = with_computed_once(parsed, "typed", F.coalesce(*readings))
-    status = (
-        F.when(~tool.isin(*_SIGNATURES), "unknown_tool").when(F.col("typed").isNull(), "bad_arguments").otherwise(OK)
+    tool, given, read, typed = map(F.col, ("tool_name", "given", "read", "typed"))
+    sound = (
+        given.isNotNull()
+        & ((tool == _UNDATED_TOOL) | (typed["start_date"].isNotNull() & typed["end_date"].isNotNull()))
+        & js.is_absent_or(read["category_filter"], js.STRING)
+        & js.is_absent_or(read["payee_filter"], js.STRING)
+        & js.is_absent_or(read["row_limit"], js.INTEGER)
+        & (F.zeroifnull(typed["row_limit"]) >= 0)
     )
-    return read.select("call_id", "budget_id", "tool_name", status.alias("status"), "typed.*")
+    steps = {
+        "given": js.members(js.parse_document(F.col("arguments"))),
+        "read": _values_read(given),
+        "typed": _typed(read),
+        "status": F.when(~tool.isin(*TOOLS), "unknown_tool").when(sound, OK).otherwise("bad_arguments"),
+    }
+    for name, value in steps.items():
+        calls = with_computed_once(calls, name, value)
+    arguments = (F.when(F.col("status") == OK, typed[name]).alias(name) for name in ARGUMENTS)
+    return calls.select("call_id", "budget_id", tool, "status", *arguments)

@@ -11,7 +11,7 @@ from pennyloom.functions.money import dollars_spent, money_text
 from pennyloom.functions.status import is_live
 from pennyloom.functions.text import null_if_empty, strip_white_space
 from pennyloom.operators.as_of import join_as_of
-from pennyloom.operators.columns import with_computed_once
+from pennyloom.operators.columns import shared, with_computed_once
 from pennyloom.operators.joins import join_per_group
 from pennyloom.operators.name_search import search_names
 from pennyloom.sources.scratch import materialize
@@ -62,14 +62,21 @@ def answer_requests(ledger: DataFrame, requests: DataFrame) -> DataFrame:
     A request has ``budget_id``, ``payee_text`` and ``asked_on``; later transactions never answer it. Texts
     are matched against each budget's distinct payee names, and only the matching names are looked up.
     """
-    asked = materialize(requests, "payee-requests")
+    asked = materialize(requests, "payee-requests", ledger.sparkSession)
     question = ["budget_id", "payee_text", "asked_on"]
     searches = asked.select(*question).distinct().withColumn("search", F.col("payee_text"))
-    rows = ledger.where(is_live() & (F.col("date") >= EARLIEST_DATE)).withColumn("name", F.col("payee_name"))
 
-    probes = searches.join(search_names(rows, searches, ["budget_id"]), ["budget_id", "search"])
+    # All that came before the first question is equally old news, so it shrinks to one row per name.
+    first_day, last_day = asked.agg(F.min("asked_on"), F.max("asked_on")).first()
     newest_least = F.struct((-F.unix_date("date")).alias("age"), "id", "date", "payee_name", "amount")
-    found = join_as_of(probes, "asked_on", rows, ["budget_id", "name"], newest_least, "last")
+    days = shared(
+        ledger.where(is_live() & F.col("date").between(EARLIEST_DATE, last_day))
+        .withColumns({"name": F.col("payee_name"), "row": newest_least, "date": F.greatest("date", F.lit(first_day))})
+        .groupBy("budget_id", "name", "date")
+        .agg(F.min("row").alias("row"))
+    )
+    probes = searches.join(search_names(days, searches, ["budget_id"]), ["budget_id", "search"])
+    found = join_as_of(shared(probes), "asked_on", days, ["budget_id", "name"], F.col("row"), "last")
     best = found.groupBy(*question).agg(F.min("last").alias("last"))
 
     last = F.col("last")

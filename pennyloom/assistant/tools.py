@@ -89,9 +89,10 @@ def recent_transactions(
 ) -> DataFrame:
     """The ``limit`` newest transactions."""
     wanted = passes_filter("category_name", category) & passes_filter("payee_name", payee_filter)
-    rows = newest_first().number(ledger.where(counts_between(start_date, end_date) & wanted), ["budget_id"], limit)
+    rows = ledger.where(counts_between(start_date, end_date) & wanted)
     amount = dollars_spent(F.col("amount")).alias("amount_dollars")
-    return rows.select("budget_id", "row_no", "date", "payee_name", "category_name", amount, "memo")
+    listed = rows.select("budget_id", "id", "date", "payee_name", "category_name", amount, "memo")
+    return newest_first().number(listed, ["budget_id"], limit).drop("id")
 
 
 def date_range_available(ledger: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 HOME_ZONE = "America/Chicago"
 DAYS_PER_MONTH = 30.4375
 
+_SECONDS_PER_DAY = 86_400
 _ISO_DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
@@ -36,18 +37,18 @@ def weekday_name(day: Column | str) -> Column:
     return F.rpad(F.date_format(day, "EEEE"), len("Wednesday"), " ")
 
 
-def _utc_clock(instant: Column | str) -> Column:
-    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), F.lit("1970-01-01").cast("timestamp_ntz"))
-
-
 def utc_date(instant: Column | str) -> Column:
     """The date of an instant in UTC."""
-    return _utc_clock(instant).cast("date")
+    return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / _SECONDS_PER_DAY).cast("int"))
 
 
 def wall_clock(instant: Column | str, zone: str = HOME_ZONE) -> Column:
-    """What a clock in ``zone`` shows at an instant, as a timestamp without time zone."""
-    return F.convert_timezone(F.lit("UTC"), F.lit(zone), _utc_clock(instant))
+    """What a clock in ``zone`` shows at an instant, as a timestamp without time zone.
+
+    A cast would go through the session's zone, so the shifted instant is counted off from the epoch instead.
+    """
+    since_epoch = F.unix_micros(F.from_utc_timestamp(instant, zone)) * F.expr("INTERVAL 1 MICROSECOND")
+    return F.expr("TIMESTAMP_NTZ '1970-01-01'") + since_epoch
 
 
 def months_apart(later: Column, earlier: Column) -> Column:

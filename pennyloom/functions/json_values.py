@@ -40,14 +40,14 @@ def elements(value: Column) -> Column:
     return F.try_variant_get(value, "$", "array<variant>")
 
 
-def kind_of(value: Column, key: str) -> Column:
-    """The JSON kind of a member, such as ``INTEGER`` or ``JSON_NULL``; null if the key is missing."""
-    return F.schema_of_variant(member(value, key))
+def is_a(value: Column, kind: str) -> Column:
+    """Whether a value is of a JSON kind, such as ``INTEGER``; null if it is missing."""
+    return F.schema_of_variant(value) == kind
 
 
-def is_absent_or(value: Column, key: str, kind: str) -> Column:
-    """Whether a member is missing, JSON null or of the given kind."""
-    return F.coalesce(kind_of(value, key), F.lit(JSON_NULL)).isin(JSON_NULL, kind)
+def is_absent_or(value: Column, kind: str) -> Column:
+    """Whether a value is missing, JSON null or of the given kind."""
+    return F.coalesce(F.schema_of_variant(value), F.lit(JSON_NULL)).isin(JSON_NULL, kind)
 
 
 def json_text(value: Column | str) -> Column:

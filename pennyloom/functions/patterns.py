@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 # Group 1 is an escape that LIKE needs; group 2 is an ordinary character behind a needless backslash.
 _ESCAPE = r"(?s)(\\[\\%_])|\\(.)"
 _LAST_BACKSLASH = r"|\\\Z"
+_SPECIAL = r"[%_\\]"
 
 
 def _like_form(pattern: str) -> str:
@@ -26,7 +27,12 @@ def _like_form(pattern: str) -> str:
 
 def matches(lower_name: Column, pattern: str) -> Column:
     """Whether a name, already in lower case, matches a pattern. Null for a null name."""
-    return lower_name.like(_like_form(pattern))
+    like_form = _like_form(pattern)
+    runs = re.split(_SPECIAL, like_form.strip("%"))
+    if len(runs) == 1:
+        return lower_name.like(like_form)
+    # Spark runs such a pattern as a regular expression; a substring test first spares most names that.
+    return lower_name.contains(max(runs, key=len)) & lower_name.like(like_form)
 
 
 def matches_any(lower_name: Column, patterns: Iterable[str]) -> Column:
@@ -52,4 +58,4 @@ def contains_pattern(name: Column, text: Column) -> Column:
 
 def literal_runs(text: Column) -> Column:
     """The stretches of a pattern between its special characters; a matching name holds all of them."""
-    return F.split(F.lower(text), r"[%_\\]")
+    return F.split(F.lower(text), _SPECIAL)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pennyloom.operators.columns import union_all
+from pennyloom.operators.columns import shared, union_all
 from pennyloom.operators.series import with_earlier, with_position
 
 TRACKED_FIELDS = ["date", "amount", "cleared", "deleted", "payee_name", "category_name", "account_id", "memo"]
@@ -22,7 +22,7 @@ def transaction_versions(ledger: DataFrame, records: DataFrame) -> DataFrame:
     stored = ledger.select("id", "budget_id", F.col("load_timestamp").alias("valid_from"), state)
     fetched = records.select("id", "budget_id", F.col("arrival.fetched_at").alias("valid_from"), state, "arrival")
     mentioned = records.select("id", F.lit(True).alias("mentioned")).distinct()
-    marked = stored.join(mentioned, "id", "left")
+    marked = shared(stored.join(mentioned, "id", "left"))
 
     # The ledger row has no arrival, and null sorts first.
     observations = union_all([marked.where("mentioned").drop("mentioned"), fetched.distinct()])

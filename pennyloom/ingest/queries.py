@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pennyloom.ingest import previews, responses
 from pennyloom.operators import columns
 from pennyloom.sources.dataset import SNAPSHOT_DAY, Dataset
-from pennyloom.sources.landing import land_one_per_file, read_responses
+from pennyloom.sources.landing import land_one_per_file, read_response_files
 from pennyloom.sources.scratch import new_folder
 
 
@@ -17,7 +17,7 @@ def read_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the responses as JSON files, one document each, and read them as typed transaction rows."""
     landing = new_folder(spark, "landing")
     land_one_per_file(Dataset(spark, data_dir).table("api_responses"), landing, "response_id")
-    return responses.read_payloads(read_responses(spark, landing))
+    return responses.read_payloads(read_response_files(spark, landing))
 
 
 def encode_nested(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 from pennyloom import schemas
 from pennyloom.functions import json_values as js
 from pennyloom.functions.dates import strict_date, utc_date
-from pennyloom.operators.columns import union_all, with_computed_once
-from pennyloom.sources.scratch import materialize
+from pennyloom.operators.columns import shared, union_all, with_computed_once
 
 OK = "ok"
 
@@ -23,9 +22,9 @@ def _is_bad(record: Column) -> Column:
     sound = (
         js.member(record, "id", "string").isNotNull()
         & strict_date(js.member(record, "date", "string")).isNotNull()
-        & js.is_absent_or(record, "amount", js.INTEGER)
-        & js.is_absent_or(record, "approved", js.BOOLEAN)
-        & js.is_absent_or(record, "deleted", js.BOOLEAN)
+        & js.is_absent_or(js.member(record, "amount"), js.INTEGER)
+        & js.is_absent_or(js.member(record, "approved"), js.BOOLEAN)
+        & js.is_absent_or(js.member(record, "deleted"), js.BOOLEAN)
     )
     return ~sound
 
@@ -66,24 +65,19 @@ def accepted_records(checked: DataFrame) -> DataFrame:
     Besides ``PAYLOAD_COLUMNS`` a row has its response's ``full_refresh`` setting, its ``arrival``, and the
     text of any keys that the ledger has no column for in the map ``unknown_fields``.
     """
-    record = F.col("record")
-    unknown = F.map_filter(
-        F.try_variant_get(record, "$", "map<string,string>"), lambda key, _: ~key.isin(*schemas.RECORD_FIELDS)
-    )
-    record_no = F.col("position") + 1
-    return (
-        checked.where(F.col("status") == OK)
-        .select("*", F.posexplode("records").alias("position", "record"))
-        .select(
-            "response_id",
-            record_no.alias("record_no"),
-            "budget_id",
-            "fetched_at",
-            *(js.member(record, name, kind.simpleString()).alias(name) for name, kind in schemas.RECORD_TYPES.items()),
-            "full_refresh",
-            F.struct("fetched_at", "response_id", record_no).cast(schemas.ARRIVAL).alias("arrival"),
-            unknown.alias("unknown_fields"),
-        )
+    # Turning a record into a map of texts once is several times faster than searching it for each field.
+    as_texts = F.col("records").try_cast("array<map<string,string>>")
+    texts, record_no = F.col("texts"), F.col("position") + 1
+    records = checked.where(F.col("status") == OK).select("*", F.posexplode(as_texts).alias("position", "texts"))
+    return records.select(
+        "response_id",
+        record_no.alias("record_no"),
+        "budget_id",
+        "fetched_at",
+        *(texts[name].cast(data_type).alias(name) for name, data_type in schemas.RECORD_TYPES.items()),
+        "full_refresh",
+        F.struct("fetched_at", "response_id", record_no).cast(schemas.ARRIVAL).alias("arrival"),
+        F.map_filter(texts, lambda key, _: ~key.isin(*schemas.RECORD_FIELDS)).alias("unknown_fields"),
     )
 
 
@@ -107,7 +101,7 @@ def schema_drift(responses: DataFrame) -> DataFrame:
         F.count_if(is_null).alias("with_null"),
         F.count_if(F.zeroifnull("place") == 0).alias("first_keys"),
     )
-    seen = materialize(counts, "payload-keys")
+    seen = shared(counts)
     days = seen.groupBy("fetch_day").agg(F.sum("first_keys").alias("records"))
     expected = days.select("fetch_day", F.explode(F.lit(list(schemas.RECORD_FIELDS))).alias("field"))
     fields = (

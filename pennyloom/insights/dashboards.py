@@ -84,8 +84,8 @@ def _split_lines(subtransactions: Column) -> Column:
     """The live lines of a split as pieces; unreadable text has none."""
 
     def counts(line: Column) -> Column:
-        deleted = (js.kind_of(line, "deleted") == js.BOOLEAN) & js.member(line, "deleted", "boolean")
-        return (js.kind_of(line, "amount") == js.INTEGER) & ~deleted.eqNullSafe(True)
+        deleted = js.is_a(js.member(line, "deleted"), js.BOOLEAN) & js.member(line, "deleted", "boolean")
+        return js.is_a(js.member(line, "amount"), js.INTEGER) & ~deleted.eqNullSafe(True)
 
     def as_piece(line: Column) -> Column:
         category = F.coalesce(js.member(line, "category_name", "string"), "category_name")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pennyloom.assistant.tools import TOOLS
 from pennyloom.functions.text import words
 from pennyloom.learning.evaluation import stable
+from pennyloom.operators.columns import shared
 from pennyloom.operators.joins import join_per_group
 
 _SMOOTHING = 0.5
@@ -26,9 +27,8 @@ def _with_terms(questions: DataFrame) -> DataFrame:
 
 def learn_routes(calls: DataFrame) -> DataFrame:
     """The model: one row per term, with a column per query that holds the term's log weight for it."""
-    wordings = calls.groupBy(F.lower("question").alias("wording")).agg(
-        *(F.count_if(F.col("tool_name") == tool).alias(tool) for tool in TOOLS)
-    )
+    per_tool = (F.count_if(F.col("tool_name") == tool).alias(tool) for tool in TOOLS)
+    wordings = shared(calls.groupBy(F.lower("question").alias("wording")).agg(*per_tool))
     sums = [F.sum(tool).alias(tool) for tool in TOOLS]
     counts = _with_terms(wordings).groupBy("term").agg(*sums).withColumn("calls", wordings.agg(F.struct(*sums)).scalar())
 

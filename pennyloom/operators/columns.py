@@ -27,6 +27,15 @@ def with_computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
+def shared(rows: DataFrame) -> DataFrame:
+    """Mark rows that a plan uses more than once, so that the shuffles behind them run only once.
+
+    Spark reuses a shuffle only between identical subplans, and pruning columns or pushing filters for each
+    use makes them differ. Neither passes through this generator.
+    """
+    return rows.select(F.inline(F.array(F.struct("*"))))
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name; a column that a frame lacks is null in its rows."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)

@@ -15,6 +15,6 @@ def join_per_group(rows: DataFrame, groups: DataFrame, keys: Sequence[str], how:
     aggregate by the same keys needs none. Joining on the keys packed into one struct gives it one, so the
     rows of a hot group are spread over many tasks.
     """
-    key = F.struct(*keys)
-    packed = groups.withColumn("_group", key).drop(*keys)
-    return rows.withColumn("_group", key).join(packed, "_group", how).drop("_group")
+    # Spark sorts by the first eight bytes of the first key where it can, which a hash makes decisive.
+    packed = {"_group_hash": F.xxhash64(*keys), "_group": F.struct(*keys)}
+    return rows.withColumns(packed).join(groups.withColumns(packed).drop(*keys), list(packed), how).drop(*packed)

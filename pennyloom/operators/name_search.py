@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pennyloom.functions.patterns import contains_pattern, literal_runs
+from pennyloom.operators.columns import shared, with_computed_once
 from pennyloom.operators.joins import join_per_group
 
 FEW_SEARCHES = 32
@@ -16,11 +17,12 @@ FEW_SEARCHES = 32
 _ANCHOR_LENGTHS = (0, 1, 2, 3, 5, 8, 13)
 
 
-def _anchor(text: Column) -> Column:
-    """A substring that every matching name holds: the most that the text's longest literal run can fill."""
-    longest = F.array_max(F.transform(literal_runs(text), lambda run: F.struct(F.length(run), run.alias("run"))))["run"]
-    length = F.array_max(F.filter(F.lit(list(_ANCHOR_LENGTHS)), lambda size: size <= F.length(longest)))
-    return F.left(longest, length)
+def _with_anchor(searches: DataFrame) -> DataFrame:
+    """Add a substring that every matching name holds: as much of the longest literal run as can be looked up."""
+    runs = F.transform(literal_runs(F.col("search")), lambda run: F.struct(F.length(run), run.alias("run")))
+    longest = with_computed_once(searches, "anchor", F.array_max(runs)["run"])
+    length = F.greatest(*(F.when(F.length("anchor") >= size, size) for size in _ANCHOR_LENGTHS))
+    return longest.withColumn("anchor", F.left("anchor", length))
 
 
 def _substrings(name: Column, lengths: Column) -> Column:
@@ -38,10 +40,9 @@ def search_names(names: DataFrame, searches: DataFrame, keys: Sequence[str], few
     A group with up to ``few`` searches tries each of them on every name. In a busier group the names are
     indexed by their substrings, and a search meets only the names that hold its anchor.
     """
-    wanted = searches.select(*keys, "search").distinct().withColumn("anchor", _anchor(F.col("search")))
-    load = wanted.groupBy(*keys).agg(
-        (F.count("*") > few).alias("indexed"), F.collect_set(F.length("anchor")).alias("lengths")
-    )
+    wanted = _with_anchor(shared(searches.select(*keys, "search").distinct()))
+    lengths = F.collect_set(F.length("anchor")).alias("lengths")
+    load = shared(wanted.groupBy(*keys).agg((F.count("*") > few).alias("indexed"), lengths))
     indexed = F.col("indexed")
     probes = join_per_group(wanted, load, keys).select(
         *keys, "search", F.when(indexed, F.col("anchor")).otherwise("").alias("anchor")

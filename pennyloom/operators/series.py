@@ -12,6 +12,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pennyloom.operators.columns import shared
+
 _SLICES_PER_E_FOLD = 8
 
 
@@ -71,10 +73,11 @@ def with_position(
     ``slicing`` must never fall along ``order``, with null lowest. A row's position is its position in its
     slice plus the sizes of the slices before it.
     """
-    # Structs compare null fields as equal, so one key serves both the join and the window after it.
-    sliced = rows.withColumn("_slice", F.struct(F.struct(*series).alias("series"), slicing.alias("part")))
-    earlier = Window.partitionBy("_slice.series").orderBy("_slice.part")
-    size = F.col("count")
-    offsets = sliced.groupBy("_slice").count().select("_slice", (F.sum(size).over(earlier) - size).alias("_offset"))
-    within = F.row_number().over(Window.partitionBy("_slice").orderBy(*order))
-    return sliced.join(offsets, "_slice").withColumn(name, F.col("_offset") + within).drop("_slice", "_offset")
+    # Structs compare null fields as equal, so the same keys serve both the join and the window after it.
+    part = F.struct(F.struct(*series).alias("series"), slicing.alias("part"))
+    sliced = shared(rows).withColumn("_slice", part).withColumn("_slice_hash", F.xxhash64("_slice"))
+    keys, size = ["_slice_hash", "_slice"], F.col("count")
+    earlier = Window.partitionBy(F.xxhash64("_slice.series"), "_slice.series").orderBy("_slice.part")
+    offsets = sliced.groupBy(*keys).count().select(*keys, (F.sum(size).over(earlier) - size).alias("_offset"))
+    within = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return sliced.join(offsets, keys).withColumn(name, F.col("_offset") + within).drop(*keys, "_offset")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pennyloom.functions.status import is_live
+from pennyloom.operators.columns import shared
 from pennyloom.operators.components import connected_components
 from pennyloom.operators.joins import join_per_group
 from pennyloom.operators.near_names import near_pairs
@@ -31,7 +32,7 @@ def alias_groups(ledger: DataFrame) -> DataFrame:
     edges = join_per_group(linked, linked.groupBy(*link).agg(F.min(name).alias("parent")), link)
     roots = connected_components(edges.where(name != F.col("parent")).withColumn("node", name), ["budget_id"])
 
-    names = (
+    names = shared(
         uses.groupBy("budget_id", name)
         .agg(F.sum("count").alias("name_rows"))
         .join(roots.withColumnRenamed("node", "payee_name"), ["budget_id", "payee_name"], "left")

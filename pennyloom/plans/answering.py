@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pennyloom.assistant.answers import answer_calls
 from pennyloom.assistant.calls import validate_tool_calls
 from pennyloom.assistant.documents import answer_documents
+from pennyloom.sources.scratch import temporary_results
 from pennyloom.sources.warehouse import Warehouse
 
 ANSWER_ROWS, ANSWER_DOCUMENTS = "call_answer_rows", "call_answers"
@@ -14,6 +15,7 @@ ANSWER_ROWS, ANSWER_DOCUMENTS = "call_answer_rows", "call_answers"
 
 def answer_call_log(warehouse: Warehouse, ledger: DataFrame, calls: DataFrame) -> DataFrame:
     """Store every call's answer, as rows and as JSON, and return the rows. A bad call never stops the others."""
-    answers = warehouse.store(ANSWER_ROWS, answer_calls(ledger, validate_tool_calls(calls)))
+    with temporary_results(warehouse.spark):
+        answers = warehouse.store(ANSWER_ROWS, answer_calls(ledger, validate_tool_calls(calls)))
     warehouse.table(ANSWER_DOCUMENTS).replace(answer_documents(answers))
     return answers.drop("tool_name")

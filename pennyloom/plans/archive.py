@@ -18,7 +18,9 @@ from pennyloom.sources.warehouse import Warehouse
 
 def read_archive(warehouse: Warehouse) -> DataFrame:
     """The archive as one typed table. Records with the wrong number of fields go to quarantine."""
-    records = csv_archive.split_records(csv_archive.read_files(warehouse.spark, warehouse.exports))
+    files = csv_archive.read_files(warehouse.spark, warehouse.exports)
+    # Opening the many small files is the costly part, so it happens once.
+    records = csv_archive.split_records(materialize(files.hint("rebalance"), "archive-files"))
     warehouse.quarantine("export_records").append_new(csv_archive.broken_records(records), [*csv_archive.FILE, "text"])
     return csv_archive.typed_records(records)
 

@@ -13,7 +13,7 @@ from pennyloom.ingest.feed import valid_records
 from pennyloom.ingest.merge import latest_versions
 from pennyloom.operators.columns import union_all
 from pennyloom.operators.joins import join_per_group
-from pennyloom.sources.scratch import cached
+from pennyloom.sources.scratch import materialize, temporary_results
 from pennyloom.sources.warehouse import Warehouse
 
 
@@ -45,14 +45,17 @@ class MaintainedReport:
     def apply(self, feed: DataFrame) -> None:
         """Merge the inserts, updates and deletes that a batch of feed records causes into the report."""
         edit_log = self.warehouse.table(f"{self.name}_edits")
-        with cached(latest_versions(valid_records(feed))) as batch:
+        with temporary_results(self.warehouse.spark):
+            batch = materialize(latest_versions(valid_records(feed)), "edits", self.warehouse.spark)
             edits = edit_log.read().unionByName(batch) if edit_log.exists() else batch
-            versions = _with_month(union_all([self.ledger, edits])).join(batch.select("id"), "id", "left_semi")
-            with cached(versions.select(*self.group).distinct()) as touched:
-                unedited = self._within(self.ledger, touched).join(edits.select("id"), "id", "left_anti")
-                current = union_all([unedited, self._within(latest_versions(edits), touched)])
-                untouched = join_per_group(self.read(), touched, self.group, "left_anti")
-                self.warehouse.table(self.name).replace(untouched.unionByName(self.compute(current.select(*self.ledger.columns))))
+            versions = _with_month(union_all([self.ledger, edits])).join(batch, "id", "left_semi")
+            touched = materialize(versions.select(*self.group).distinct(), "groups")
+
+            unedited = self._within(self.ledger, touched).join(edits, "id", "left_anti")
+            edited = self._within(latest_versions(edits), touched)
+            current = union_all([unedited, edited]).select(*self.ledger.columns)
+            untouched = join_per_group(self.read(), touched, self.group, "left_anti")
+            self.warehouse.table(self.name).replace(untouched.unionByName(self.compute(current)))
             # If the job stops here, the batch is applied again and gives the same report.
             edit_log.append(batch)
 

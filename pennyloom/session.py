@@ -22,6 +22,22 @@ LOCAL_SETTINGS = {
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "1024",
 }
 
+CLUSTER_SETTINGS = {
+    # Streams remember every id that they have seen, which does not fit the executors' heaps.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+}
+
+# These can only be given when a session starts.
+STARTUP_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # A build or a micro-batch has more generated classes than the default 100, and would compile them anew.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python line of every column expression doubles the time that building a plan takes.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run inside this one process."""
@@ -31,7 +47,7 @@ def is_local(spark: SparkSession) -> bool:
 
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the library's settings to a session, leaving alone any that its owner has chosen."""
-    settings = SETTINGS | LOCAL_SETTINGS if is_local(spark) else SETTINGS
+    settings = SETTINGS | (LOCAL_SETTINGS if is_local(spark) else CLUSTER_SETTINGS)
     for key, value in settings.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
@@ -40,7 +56,7 @@ def configure(spark: SparkSession) -> SparkSession:
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a configured session. Without ``master``, that of ``spark-submit`` applies."""
-    builder = SparkSession.builder.appName("pennyloom").config("spark.ui.enabled", "false")
+    builder = SparkSession.builder.appName("pennyloom").config(map={**STARTUP_SETTINGS, **(settings or {})})
     if master:
         builder = builder.master(master)
-    return configure(builder.config(map=dict(settings or {})).getOrCreate())
+    return configure(builder.getOrCreate())

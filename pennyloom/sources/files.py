@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -26,6 +28,16 @@ class Folder:
         """Make the folder, unless it exists."""
         self._file_system.mkdirs(self._path_of(self.path))
 
+    @contextmanager
+    def temporary_subfolder(self) -> Iterator[str]:
+        """Make a subfolder with a new random name, and remove just that one at the end of the block."""
+        name = f"temporary-{uuid4().hex}"
+        self._file_system.mkdirs(self._at(name))
+        try:
+            yield f"{self.path}/{name}"
+        finally:
+            self._file_system.delete(self._at(name), True)
+
     def has(self, name: str) -> bool:
         """Whether the folder holds a file or folder of that name."""
         return self._file_system.exists(self._at(name))

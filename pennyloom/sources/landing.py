@@ -50,6 +50,14 @@ def read_responses(spark: SparkSession, folder: str) -> DataFrame:
     return _as_responses(read_landed(spark, folder, _ENVELOPE))
 
 
+def read_response_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The API responses in a folder whose files hold one document each, however it is spread over lines."""
+    files = spark.read.load(folder, "binaryFile", pathGlobFilter="*.json")
+    options = _JSON_OPTIONS | {"columnNameOfCorruptRecord": _UNREADABLE}
+    envelope = F.from_json(F.col("content").cast("string"), _ENVELOPE, options)
+    return _as_responses(files.select(F.inline(F.array(envelope))))
+
+
 def stream_responses(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """The API responses in a landing folder, as a stream."""
     return _as_responses(stream_landed(spark, folder, _ENVELOPE, files_per_batch))

@@ -82,7 +82,7 @@ class LedgerStore:
             months = months_of(incoming.unionByName(left))
             if months:
                 staying = stored.where(F.col("month").isin(months)).join(incoming.select("id"), "id", "left_anti")
-                self._rewrite(staying.unionByName(incoming), months)
+                self.table.replace_partitions(_laid_out(staying.unionByName(incoming)), months)
 
     def correct_payees(self, rules: PayeeRules, run_id: str) -> None:
         """Rewrite the raw payee names by the rules, once per ``run_id``.
@@ -94,13 +94,14 @@ class LedgerStore:
             return
         corrected = rules.correct(self.table.read().withColumn("old_name", F.col("payee_name")))
         months = months_of(corrected.where(F.col("payee_name") != F.col("old_name")))
-        self._rewrite(corrected.where(F.col("month").isin(months)), months, stamp)
+        # No row changes its month, so the files are rewritten without a shuffle.
+        self.table.replace_partitions(_sorted(corrected.where(F.col("month").isin(months))), months, stamp)
 
-    def _rewrite(self, rows: DataFrame, months: list[str], stamp: Stamp | None = None) -> None:
-        self.table.replace_partitions(_laid_out(rows), months, stamp)
+
+def _sorted(rows: DataFrame) -> DataFrame:
+    return rows.select(*_STORED.names).sortWithinPartitions("month", "category_name", "payee_name", "date")
 
 
 def _laid_out(rows: DataFrame) -> DataFrame:
     """Rebalancing gives a small month one file and cuts a large one into many."""
-    balanced = rows.select(*_STORED.names).hint("rebalance", "month")
-    return balanced.sortWithinPartitions("month", "category_name", "payee_name", "date")
+    return _sorted(rows.hint("rebalance", "month"))

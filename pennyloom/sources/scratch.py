@@ -5,40 +5,62 @@ from __future__ import annotations
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from pennyloom.session import is_local
+from pennyloom.sources.files import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_scope: ContextVar[str | None] = ContextVar("scope", default=None)
+
 
 @cache
 def _local_stand_in() -> str:
     return tempfile.mkdtemp(prefix="pennyloom-")
 
 
+def _shared_folder(spark: SparkSession) -> str:
+    shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    if not shared and not is_local(spark):
+        raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
+    return (shared or _local_stand_in()).rstrip("/")
+
+
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path in the shared folder named by ``spark.checkpoint.dir``.
 
     Only a local session may leave that setting out; it then gets a temporary folder.
     """
-    shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    if not shared and not is_local(spark):
-        raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-    return f"{(shared or _local_stand_in()).rstrip('/')}/{purpose}-{uuid4().hex}"
+    return f"{_shared_folder(spark)}/{purpose}-{uuid4().hex}"
 
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
-    """Write rows to the shared folder and read them back, which cuts their lineage for good."""
-    spark = rows.sparkSession
-    path = new_folder(spark, purpose)
+def materialize(rows: DataFrame, purpose: str, reader: SparkSession | None = None) -> DataFrame:
+    """Write rows to the shared folder and read them back, with the session ``reader`` if one is given.
+
+    That cuts their lineage for good and tells Spark their size before it plans the next join.
+    """
+    spark = reader or rows.sparkSession
+    path = f"{_scope.get() or _shared_folder(spark)}/{purpose}-{uuid4().hex}"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def temporary_results(spark: SparkSession) -> Iterator[None]:
+    """Give what this block materializes a new folder of its own, and remove that folder afterwards."""
+    with Folder(spark, _shared_folder(spark)).temporary_subfolder() as path:
+        outer = _scope.set(path)
+        try:
+            yield
+        finally:
+            _scope.reset(outer)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows at hand for the actions of one block. Lost parts are recomputed from their lineage."""

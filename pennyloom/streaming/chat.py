@@ -9,7 +9,7 @@ from pennyloom.assistant.conversations import CONVERSATION, HISTORY_LENGTH, newe
 from pennyloom.assistant.last_transaction import answer_requests, payee_requests
 from pennyloom.functions.dates import utc_date
 from pennyloom.sources.published import Stamp
-from pennyloom.sources.scratch import cached
+from pennyloom.sources.scratch import cached, temporary_results
 from pennyloom.sources.warehouse import Warehouse
 from pennyloom.streaming.batches import start
 
@@ -46,9 +46,10 @@ def reply_to_requests(events: DataFrame, ledger: DataFrame, warehouse: Warehouse
     )
 
     def reply(batch: DataFrame, stamp: Stamp) -> None:
-        # This reads the whole batch, which even a repeated one needs for its event ids to be remembered.
-        replies = answer_requests(ledger, batch)
-        if not outbox.has_stamp(stamp):
-            outbox.append(replies, stamp)
+        with temporary_results(warehouse.spark):
+            # This reads the whole batch, which even a repeated one needs for its event ids to be remembered.
+            replies = answer_requests(ledger, batch)
+            if not outbox.has_stamp(stamp):
+                outbox.append(replies, stamp)
 
     return start(requests.dropDuplicates(["event_id"]), warehouse, OUTBOX, reply, every)

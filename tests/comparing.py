@@ -80,6 +80,7 @@ def assert_same_rows(actual: Iterable[Mapping], expected: Iterable[Mapping]) ->
 def assert_matches_sql(frame: DataFrame, connection: duckdb.DuckDBPyConnection, sql: str) -> None:
     """The same columns, in the same order and with the same types, and the same rows."""
     actual, expected = frame.toArrow(), connection.sql(sql).to_arrow_table()
+    assert expected.num_rows, "the input gives the statement nothing to return"
     got, wanted = ([(field.name, str(field.type)) for field in table.schema] for table in (actual, expected))
     assert got == wanted, [pair for pair in zip(got, wanted, strict=False) if pair[0] != pair[1]]
     assert_same_rows(actual.to_pylist(), expected.to_pylist())

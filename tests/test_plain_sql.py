@@ -9,4 +9,5 @@ from tests.comparing import assert_matches_sql, connect
 
 @pytest.mark.parametrize("name", [name for name in all_queries() if has_statement(name)])
 def test_query_equals_its_statement(spark, messy_snapshot, name):
-    assert_matches_sql(all_queries()[name](spark, messy_snapshot), connect(messy_snapshot), statement(name))
+    result = all_queries()[name](spark, messy_snapshot)
+    assert_matches_sql(result, connect(messy_snapshot), statement(name))
