@@ -26,14 +26,15 @@ from pennyloom.operators.name_search import search_names
 from pennyloom.operators.series import magnitude, with_position
 from pennyloom.sources.scratch import materialize
 
-ANSWER_COLUMNS = [
-    "date", "payee_name", "category_name", "memo", "dollars", "transaction_count", "min_date", "max_date"
-]
+ANSWER_COLUMNS = ["date", "payee_name", "category_name", "memo", "dollars", "transaction_count", "min_date", "max_date"]
 
 _SELECTION = ["budget_id", "tool_name", "category_filter", "payee_filter"]
 _SUBTOTAL = ["selection", "first_day", "whole_month"]
 _POSITIONS_PER_BLOCK = 32
 
+# The ways by which a selection reaches its rows.
+_BY_PAYEE, _BY_CATEGORY, _BY_BUDGET = range(3)
+
 
 def _fingerprint(*columns: str) -> Column:
     """A short, collision-proof stand-in for a combination of values, some of which may be null."""
@@ -63,6 +64,7 @@ def answer_calls(ledger: DataFrame, calls: DataFrame) -> DataFrame:
     ranges = requests.where(_is_tool("date_range_available")).select("request", "min_date", "max_date")
     answers = union_all([_totals(rows, requests), _listings(rows, requests), ranges.withColumn("row_no", F.lit(1))])
 
+    # A total over no rows is still an answer: one row with a count of 0.
     counts_nothing = _is_tool("total_spending") & (F.col("status") == OK)
     answered = log.select("call_id", "tool_name", "status", "request").join(answers, "request", "left")
     return answered.withColumns(
@@ -80,15 +82,12 @@ def _selected_rows(ledger: DataFrame, calls: DataFrame) -> DataFrame:
     category filter matches, else through the budget alone.
     """
     payee_filter, category_filter = F.col("payee_filter"), F.col("category_filter")
-    selections = (
-        calls.groupBy("selection", *_SELECTION)
-        .agg(F.min("start_date").alias("start_date"), F.max("end_date").alias("end_date"))
-        .withColumns(
-            {
-                "route": F.when(payee_filter.isNotNull(), 0).when(category_filter.isNotNull(), 1).otherwise(2),
-                "search": F.coalesce(payee_filter, category_filter, F.lit("")),
-            }
-        )
+    route = F.when(payee_filter.isNotNull(), _BY_PAYEE).when(category_filter.isNotNull(), _BY_CATEGORY)
+    selections = calls.groupBy("selection", *_SELECTION).agg(
+        F.min("start_date").alias("start_date"),
+        F.max("end_date").alias("end_date"),
+        route.otherwise(_BY_BUDGET).alias("route"),
+        F.coalesce(payee_filter, category_filter, F.lit("")).alias("search"),
     )
     routes = F.posexplode(F.array("payee_name", "category_name", F.lit(""))).alias("route", "name")
     entries = ledger.where(is_live()).select(

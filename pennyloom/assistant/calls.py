@@ -24,16 +24,18 @@ def _values_read(given: Column) -> Column:
     """A struct with the JSON value given for each of ``ARGUMENTS``, as far as the row's query reads it."""
     tool = F.col("tool_name")
     dated, limited = tool != _UNDATED_TOOL, tool.isin(*_DEFAULT_LIMITS)
+    category = F.coalesce(*(F.when(tool == name, given[key]) for name, key in _CATEGORY_KEYS.items()))
     return F.struct(
         F.when(dated, given["start_date"]).alias("start_date"),
         F.when(dated, given["end_date"]).alias("end_date"),
-        F.coalesce(*(F.when(tool == name, given[key]) for name, key in _CATEGORY_KEYS.items())).alias("category_filter"),
+        category.alias("category_filter"),
         F.when(limited, given["payee_filter"]).alias("payee_filter"),
         F.when(limited, given["limit"]).alias("row_limit"),
     )
 
 
 def _typed(read: Column) -> Column:
+    """Those values as dates, texts and a number; a missing limit becomes the query's default."""
     default = F.coalesce(*(F.when(F.col("tool_name") == name, limit) for name, limit in _DEFAULT_LIMITS.items()))
     return F.struct(
         *(strict_date(read[name].cast("string")).alias(name) for name in ("start_date", "end_date")),

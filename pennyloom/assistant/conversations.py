@@ -34,7 +34,8 @@ def questions_in(events: DataFrame) -> DataFrame:
         channel.isNotNull(), F.concat_ws(":", channel, thread)
     )
     untagged = F.when(kind == "mention", F.regexp_replace("text", MENTION_TAG, "")).otherwise(F.col("text"))
-    asked = with_computed_once(events.withColumn("kind", kinds).where(kind.isNotNull()), "text", strip_white_space(untagged))
+    addressed = events.withColumn("kind", kinds).where(kind.isNotNull())
+    asked = with_computed_once(addressed, "text", strip_white_space(untagged))
     return asked.where(F.col("text") != "").select(
         "event_id", "budget_id", "event_time", kind, key.alias("conversation_key"), "text"
     )

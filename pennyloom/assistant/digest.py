@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pennyloom.assistant import tools
-from pennyloom.functions.text_tables import lines_in_order, money_cell, name_cell, text_table
+from pennyloom.assistant.wording import net_spending_sentence, totals_table
 from pennyloom.operators.columns import union_all
 
-LINES_PER_TABLE = 200
+DIGEST_COLUMNS = ["budget_id", "week_start", "section", "row_no", "name", "total_dollars", "transaction_count"]
 
 
 def previous_week(today: date) -> tuple[date, date]:
@@ -22,48 +22,31 @@ def previous_week(today: date) -> tuple[date, date]:
 
 def weekly_digest(ledger: DataFrame, today: date) -> DataFrame:
     """Each budget's previous week in three sections: ``total``, ``category`` and ``payee``."""
-    week = previous_week(today)
+    monday, sunday = previous_week(today)
     sections = {
-        "total": tools.total_spending(ledger, *week).withColumn("row_no", F.lit(1)),
-        "category": tools.spending_by_category(ledger, *week).withColumnRenamed("category_name", "name"),
-        "payee": tools.spending_by_payee(ledger, *week).withColumnRenamed("payee_name", "name"),
+        "total": tools.total_spending(ledger, monday, sunday).withColumn("row_no", F.lit(1)),
+        "category": tools.spending_by_category(ledger, monday, sunday).withColumnRenamed("category_name", "name"),
+        "payee": tools.spending_by_payee(ledger, monday, sunday).withColumnRenamed("payee_name", "name"),
     }
-    return union_all(rows.withColumn("section", F.lit(name)) for name, rows in sections.items()).select(
-        "budget_id", F.lit(week[0]).alias("week_start"), "section", "row_no", "name", "total_dollars", "transaction_count"
-    )
-
-
-def totals_table(heading: str, listed: Column, total: Column, count: Column) -> Column:
-    """Aggregate: a text table of the ``listed`` rows' ``name``, ``transaction_count`` and ``total_dollars``.
-
-    ``total`` and ``count`` are aggregates for the footer. Whatever the first ``LINES_PER_TABLE`` lines leave
-    of them goes on one more line, so the table always adds up.
-    """
-    shown = listed & (F.col("row_no") <= LINES_PER_TABLE)
-    dollars, transactions = F.col("total_dollars"), F.col("transaction_count")
-    lines = lines_in_order([name_cell("name", "(none)"), transactions.cast("string"), money_cell(dollars)], shown)
-    rest_count = count - F.zeroifnull(F.sum(F.when(shown, transactions)))
-    rest_dollars = total - F.zeroifnull(F.sum(F.when(shown, dollars)))
-    rest = F.array(F.lit("(all others)"), rest_count.cast("string"), money_cell(rest_dollars))
-    body = F.concat(lines, F.array_repeat(rest, (rest_count > 0).cast("int")))
-    return text_table([heading, "Count", "Amount"], body, F.array(F.lit("Total"), count.cast("string"), money_cell(total)))
+    stacked = union_all(rows.withColumn("section", F.lit(name)) for name, rows in sections.items())
+    return stacked.withColumn("week_start", F.lit(monday)).select(*DIGEST_COLUMNS)
 
 
 def summary_text(digest: DataFrame) -> DataFrame:
     """One chat ``message`` per budget, with a headline and a table each for categories and payees."""
-    section = F.col("section")
-    total, count = (F.max(F.when(section == "total", F.col(name))) for name in ("total_dollars", "transaction_count"))
-    start = F.col("week_start")
-    title = F.format_string("*Weekly summary: %s to %s*", start.cast("string"), F.date_add(start, 6).cast("string"))
+    section, monday = F.col("section"), F.col("week_start")
+    total = F.max(F.when(section == "total", F.col("total_dollars")))
+    count = F.max(F.when(section == "total", F.col("transaction_count")))
+    title = F.format_string("*Weekly summary: %s to %s*", monday.cast("string"), F.date_add(monday, 6).cast("string"))
     details = F.concat_ws(
         "\n",
-        F.format_string("Net spending was %s over %d transaction(s). Money in shows as negative.", money_cell(total), count),
+        F.concat(net_spending_sentence(total, count), F.lit(" Money in shows as negative.")),
         F.lit("\n*By category*"),
         totals_table("Category", section == "category", total, count),
         F.lit("\n*By payee*"),
         totals_table("Payee", section == "payee", total, count),
     )
     message = F.concat_ws("\n", title, F.when(count > 0, details).otherwise("No transactions were recorded."))
-    return digest.groupBy("budget_id", start).agg(
+    return digest.groupBy("budget_id", monday).agg(
         total.alias("total_dollars"), count.alias("transaction_count"), message.alias("message")
     )

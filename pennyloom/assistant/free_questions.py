@@ -10,15 +10,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pennyloom.assistant import intents
+from pennyloom.assistant import intents, wording
 from pennyloom.assistant.answers import answer_calls
 from pennyloom.assistant.calls import ARGUMENTS, OK
-from pennyloom.assistant.conversations import HISTORY_LENGTH
-from pennyloom.assistant.digest import LINES_PER_TABLE, totals_table
+from pennyloom.assistant.conversations import CONVERSATION, HISTORY_LENGTH
 from pennyloom.assistant.last_transaction import EARLIEST_DATE, reply_text, requested_payee
 from pennyloom.assistant.tools import PAYEE_LIMIT, TRANSACTION_LIMIT
 from pennyloom.functions.dates import utc_date
-from pennyloom.functions.text_tables import lines_in_order, money_cell, name_cell, text_table
 from pennyloom.operators.columns import with_computed_once
 from pennyloom.operators.series import with_earlier
 from pennyloom.sources.scratch import materialize
@@ -29,16 +27,20 @@ HELP_REPLY = (
     'which dates I hold. Try "how much went on groceries last month?"'
 )
 THANKS_REPLY = "You're welcome!"
+NOTHING_FOUND_REPLY = "I found no transactions."
+
+_THANKS = r"(?i)\b(?:thanks|thank you|merci)\b"
 
 # Every question gets one reply, so the remembered messages hold half as many questions.
 _QUESTIONS_REMEMBERED = HISTORY_LENGTH // 2
+_SECONDS_PER_HOUR = 3600
 
 
-def _read(questions: DataFrame) -> DataFrame:
+def _with_said(questions: DataFrame) -> DataFrame:
     """Add what each question says by itself, as ``said``. Asking for a last transaction is a listing of one."""
     today, payee = F.col("today"), F.col("payee_text")
     dated = questions.withColumns({"today": utc_date("event_time"), "payee_text": requested_payee(F.col("text"))})
-    direct = F.struct(
+    last_transaction = F.struct(
         F.lit("recent_transactions").alias("tool_name"),
         F.lit(None).alias("category_filter"),
         payee.alias("payee_filter"),
@@ -46,42 +48,54 @@ def _read(questions: DataFrame) -> DataFrame:
         intents.span(F.lit(EARLIEST_DATE), today).alias("period"),
         F.lit(None).alias("step_back"),
     )
-    said = F.when(payee.isNotNull(), direct).otherwise(F.col("said"))
+    said = F.when(payee.isNotNull(), last_transaction).otherwise(F.col("said"))
     read = with_computed_once(intents.with_reading(dated, today, "said"), "said", said)
     return read.withColumn("said", F.struct("said.*", today)).drop("today")
 
 
-def _period_after(standing: Column, said: Column) -> Column:
-    """The period that stands after one more turn: its own, one step back, or the one before; at first this month."""
-    current = F.coalesce(standing, intents.unit_so_far(said["today"], F.lit("month")))
-    stepped = F.when(said["step_back"].isNotNull(), intents.unit_before(current["end_date"], said["step_back"]))
-    return F.coalesce(said["period"], stepped, current)
-
-
-def interpret(questions: DataFrame) -> DataFrame:
-    """Turn the rows of ``key_messages`` into calls: add ``status``, ``tool_name`` and the ``ARGUMENTS``."""
+def _with_turns(questions: DataFrame) -> DataFrame:
+    """Add ``turns``: what the remembered questions of the conversation said, from the oldest up to this one."""
+    earlier = {f"said_{steps}": ("said", steps) for steps in range(_QUESTIONS_REMEMBERED - 1, 0, -1)}
+    # A question without a conversation key is a conversation of its own.
     alone = F.when(F.col("conversation_key").isNull(), F.col("event_id"))
-    steps = range(_QUESTIONS_REMEMBERED - 1, 0, -1)
     remembered = with_earlier(
-        _read(questions).withColumn("alone", alone),
-        series=["budget_id", "conversation_key", "alone"],
+        _with_said(questions).withColumn("alone", alone),
+        series=[*CONVERSATION, "alone"],
         order=["event_time", "event_id"],
-        slicings=[F.floor(F.unix_seconds("event_time") / 3600)],
-        lags={f"said_{step}": ("said", step) for step in steps},
+        slicings=[F.floor(F.unix_seconds("event_time") / _SECONDS_PER_HOUR)],
+        lags=earlier,
     )
-    said, turns, call = F.col("said"), F.col("turns"), F.col("call")
-    # A question that names only a period goes on with the latest query that the conversation named.
+    return with_computed_once(remembered, "turns", F.array_compact(F.array(*earlier, "said")))
+
+
+def _standing_call() -> Column:
+    """The latest turn that named a query, provided that this question names a query or at least a period."""
+    said = F.col("said")
     asks = said["tool_name"].isNotNull() | said["period"].isNotNull() | said["step_back"].isNotNull()
-    latest = F.try_element_at(F.filter(turns, lambda turn: turn["tool_name"].isNotNull()), F.lit(-1))
-    in_context = with_computed_once(remembered, "turns", F.array_compact(F.array(*(f"said_{step}" for step in steps), said)))
-    called = with_computed_once(in_context, "call", F.when(asks, latest))
-    period = F.aggregate(turns, F.lit(None).cast("struct<start_date:date,end_date:date>"), _period_after)
-    called = with_computed_once(called, "period", F.when(call["tool_name"] != "date_range_available", period))
+    return F.when(asks, F.try_element_at(F.filter("turns", lambda turn: turn["tool_name"].isNotNull()), F.lit(-1)))
+
+
+def _standing_period() -> Column:
+    """The period after all turns. Each names its own, steps back, or keeps the one before; at first this month."""
+
+    def after(standing: Column, said: Column) -> Column:
+        current = F.coalesce(standing, intents.unit_so_far(said["today"], F.lit("month")))
+        stepped = F.when(said["step_back"].isNotNull(), intents.unit_before(current["end_date"], said["step_back"]))
+        return F.coalesce(said["period"], stepped, current)
+
+    return F.aggregate("turns", F.lit(None).cast("struct<start_date:date,end_date:date>"), after)
+
 
+def interpret(questions: DataFrame) -> DataFrame:
+    """Turn the rows of ``key_messages`` into calls: add ``status``, ``tool_name`` and the ``ARGUMENTS``."""
+    call = F.col("call")
     tool = call["tool_name"]
+    called = with_computed_once(_with_turns(questions), "call", _standing_call())
+    dated = with_computed_once(called, "period", F.when(tool != "date_range_available", _standing_period()))
+
     lists, by_payee = tool == "recent_transactions", tool == "spending_by_payee"
     default_limit = F.when(lists, TRANSACTION_LIMIT).otherwise(PAYEE_LIMIT)
-    return called.select(
+    return dated.select(
         *questions.columns,
         "payee_text",
         F.when(call.isNull(), NOT_UNDERSTOOD).otherwise(OK).alias("status"),
@@ -94,52 +108,38 @@ def interpret(questions: DataFrame) -> DataFrame:
 
 
 def _in_words(answers: DataFrame) -> DataFrame:
-    """One row per call that has answer rows: their ``body`` text, and the first of them."""
+    """One row per call that has answer rows: their ``body`` text, and the ``first`` of them."""
     named = answers.where(F.col("row_no") > 0).withColumns(
         {"name": F.coalesce("payee_name", "category_name"), "total_dollars": F.col("dollars")}
     )
     tool, total, count = F.col("tool_name"), F.sum("dollars"), F.sum("transaction_count")
-    cells = [
-        F.col("date").cast("string"),
-        name_cell("payee_name", "(none)"),
-        name_cell("category_name", "(none)"),
-        money_cell(F.col("dollars")),
-    ]
-    listing = text_table(
-        ["Date", "Payee", "Category", "Amount"],
-        lines_in_order(cells, F.col("row_no") <= LINES_PER_TABLE),
-        F.array(F.lit("Total"), F.format_string("%d transaction(s)", F.count("*")), F.lit(""), money_cell(total)),
-        left_aligned=3,
-    )
-    held = F.concat(F.lit("Your transactions run from "), F.min("min_date"), F.lit(" to "), F.max("max_date"), F.lit("."))
     body = (
-        F.when(tool == "spending_by_category", totals_table("Category", F.lit(True), total, count))
-        .when(tool == "spending_by_payee", totals_table("Payee", F.lit(True), total, count))
-        .when(tool == "recent_transactions", listing)
-        .when(tool == "date_range_available", held)
-        .when(count > 0, F.format_string("Net spending was %s over %d transaction(s).", money_cell(total), count))
+        F.when(tool == "spending_by_category", wording.totals_table("Category", F.lit(True), total, count))
+        .when(tool == "spending_by_payee", wording.totals_table("Payee", F.lit(True), total, count))
+        .when(tool == "recent_transactions", wording.transactions_table())
+        .when(tool == "date_range_available", wording.date_range_sentence())
+        .when(count > 0, wording.net_spending_sentence(total, count))
     )
     first = F.min(F.struct("row_no", "date", "payee_name", "dollars"))
-    return named.groupBy(F.col("call_id").alias("event_id"), tool).agg(body.alias("body"), first.alias("first")).drop("tool_name")
-
+    return named.groupBy("call_id", tool).agg(body.alias("body"), first.alias("first")).drop("tool_name")
 
-def answer_questions(ledger: DataFrame, questions: DataFrame) -> DataFrame:
-    """Each row of ``key_messages`` with the call that it was taken for and the ``reply``."""
-    calls = materialize(interpret(questions), "questions")
-    answers = answer_calls(ledger, calls.select(F.col("event_id").alias("call_id"), "budget_id", "tool_name", "status", *ARGUMENTS))
 
+def _reply() -> Column:
+    """The reply to a question that has been joined with ``_in_words``. It opens with what was looked up."""
     first = F.col("first")
-    scope = F.concat(
-        F.lit("*"),
-        F.concat_ws(", ", F.concat_ws(" to ", "start_date", "end_date"), "category_filter", "payee_filter"),
-        F.when(F.col("start_date").isNotNull(), "*"),
-    )
-    unread = F.when(F.col("text").rlike(r"(?i)\b(?:thanks|thank you|merci)\b"), THANKS_REPLY).otherwise(HELP_REPLY)
-    reply = (
-        F.when(F.col("status") != OK, unread)
+    scope = F.concat_ws(", ", F.concat_ws(" to ", "start_date", "end_date"), "category_filter", "payee_filter")
+    heading = F.when(F.col("start_date").isNotNull(), F.format_string("*%s*", scope))
+    return (
+        F.when(F.col("status") != OK, F.when(F.col("text").rlike(_THANKS), THANKS_REPLY).otherwise(HELP_REPLY))
         .when(F.col("payee_text").isNotNull(), reply_text(first["date"], first["payee_name"], first["dollars"]))
-        .otherwise(F.concat_ws("\n", scope, F.coalesce("body", F.lit("I found no transactions."))))
+        .otherwise(F.concat_ws("\n", heading, F.coalesce("body", F.lit(NOTHING_FOUND_REPLY))))
     )
-    return calls.join(_in_words(answers), "event_id", "left").select(
-        "event_id", "budget_id", "conversation_key", "text", "status", "tool_name", *ARGUMENTS, reply.alias("reply")
+
+
+def answer_questions(ledger: DataFrame, questions: DataFrame) -> DataFrame:
+    """Each row of ``key_messages`` with the call that it was taken for and the ``reply``."""
+    calls = materialize(interpret(questions).withColumn("call_id", F.col("event_id")), "questions")
+    answers = answer_calls(ledger, calls.select("call_id", "budget_id", "tool_name", "status", *ARGUMENTS))
+    return calls.join(_in_words(answers), "call_id", "left").select(
+        "event_id", *CONVERSATION, "text", "status", "tool_name", *ARGUMENTS, _reply().alias("reply")
     )

@@ -42,8 +42,7 @@ def date_range_available(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def to_json_records(spark: SparkSession, data_dir: str, today: date = SNAPSHOT_DAY) -> DataFrame:
     """``recent_transactions`` as one JSON array per budget."""
-    budgets = Dataset(spark, data_dir).ledger.select("budget_id").distinct()
-    return documents.to_json_records(recent_transactions(spark, data_dir, today), budgets)
+    return documents.to_json_records(recent_transactions(spark, data_dir, today), Dataset(spark, data_dir).budgets)
 
 
 def validate_tool_calls(spark: SparkSession, data_dir: str) -> DataFrame:

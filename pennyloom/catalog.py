@@ -22,3 +22,8 @@ def all_queries() -> dict[str, Query]:
         for name, function in getmembers(module, isfunction)
         if function.__module__ == module.__name__ and not name.startswith("_")
     }
+
+
+def purpose_of(function: Callable) -> str:
+    """The first line of a function's docstring."""
+    return (function.__doc__ or "").partition("\n")[0]

@@ -2,169 +2,31 @@
 
 from __future__ import annotations
 
-import argparse
 import json
 import logging
-from argparse import Namespace
+from argparse import ArgumentParser, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from pennyloom import schemas
-from pennyloom.assistant.tools import TOOLS, run_query
-from pennyloom.catalog import all_queries
+from pennyloom import commands
+from pennyloom.assistant.tools import TOOLS
+from pennyloom.catalog import all_queries, purpose_of
 from pennyloom.ingest.merge import DAYS_BACK, is_full_refresh
-from pennyloom.plans import loading, scheduled
-from pennyloom.plans.answering import answer_call_log
-from pennyloom.plans.build import MODELS, Build
-from pennyloom.rules import CategoryRules, PayeeRules
+from pennyloom.plans.build import MODELS
+from pennyloom.plans.scheduled import at_home
 from pennyloom.session import build_session
-from pennyloom.sources.database import DatabaseLedger
-from pennyloom.sources.dataset import Dataset
-from pennyloom.sources.landing import read_landed, stream_landed, stream_responses
-from pennyloom.sources.warehouse import Warehouse
-from pennyloom.streaming import chat, ledger, reports
 
 log = logging.getLogger(__name__)
 
-FAILED, CHECKS_FAILED = 1, 3
-
-Command = Callable[[SparkSession, Namespace], int | None]
-
-
-def _rules(spark: SparkSession, options: Namespace) -> tuple[PayeeRules, CategoryRules]:
-    if options.rules is None:
-        return PayeeRules(), CategoryRules()
-    data = Dataset(spark, options.rules)
-    return data.payee_rules, data.category_rules
-
-
-def _today(options: Namespace) -> date:
-    return options.today or scheduled.at_home(options.at).date()
-
-
-def _deliver(result: DataFrame, options: Namespace) -> None:
-    if options.output:
-        result.write.parquet(options.output)
-    else:
-        result.show(options.show, truncate=False)
-
-
-def import_ledger(spark: SparkSession, options: Namespace) -> None:
-    """Start the warehouse's ledger from a Parquet table, unless it has one."""
-    Warehouse(spark, options.warehouse).ledger.start_from(spark.read.schema(schemas.LEDGER).parquet(options.source))
-
-
-def ingest(spark: SparkSession, options: Namespace) -> None:
-    """Export recent days as CSV and load the landed API responses into the ledger."""
-    loading.ingest(
-        Warehouse(spark, options.warehouse),
-        _today(options),
-        options.at,
-        full_refresh=options.full_refresh,
-        days_back=options.days_back,
-    )
-
-
-def load_feed(spark: SparkSession, options: Namespace) -> None:
-    """Load the landed feed records into the ledger."""
-    warehouse = Warehouse(spark, options.warehouse)
-    records = read_landed(spark, warehouse.landing(loading.FEED), schemas.FEED_RECORDS)
-    loading.load_feed(warehouse, records, options.at)
-
-
-def correct_payees(spark: SparkSession, options: Namespace) -> None:
-    """Rewrite the ledger's raw payee names by the rules, once per run id."""
-    Warehouse(spark, options.warehouse).ledger.correct_payees(_rules(spark, options)[0], options.run_id)
-
-
-def build(spark: SparkSession, options: Namespace) -> int | None:
-    """Rebuild and check all derived tables, or one of them, or only run the checks."""
-    warehouse = Warehouse(spark, options.warehouse)
-    job = Build(warehouse, warehouse.ledger.read(), _today(options), *_rules(spark, options))
-    if options.checks_only:
-        job.check_all()
-    elif options.model:
-        job.build_one(options.model)
-    else:
-        job.build_all()
-    if failed := job.failed_models([options.model] if options.model else MODELS):
-        log.error("key checks failed for some budgets in %s; see the tables <name>_failures", ", ".join(failed))
-        return CHECKS_FAILED
-    return None
-
-
-def refresh(spark: SparkSession, options: Namespace) -> None:
-    """Load, rebuild, and show the monthly savings."""
-    warehouse = Warehouse(spark, options.warehouse)
-    _deliver(scheduled.refresh_and_build(warehouse, _today(options), options.at, *_rules(spark, options)), options)
-
-
-def scheduled_run(spark: SparkSession, options: Namespace) -> None:
-    """The production run. Start it again with the same instant to resume it."""
-    warehouse = Warehouse(spark, options.warehouse)
-    scheduled.scheduled_run(warehouse, options.at, *_rules(spark, options), full_refresh=options.full_refresh)
-
-
-def ask(spark: SparkSession, options: Namespace) -> None:
-    """Run one of the five named queries on the ledger."""
-    rows = Warehouse(spark, options.warehouse).ledger.read()
-    if options.budget is not None:
-        rows = rows.where(F.col("budget_id") == options.budget)
-    result = run_query(rows, options.tool, **options.arguments)
-    _deliver(result.orderBy(*(name for name in ("budget_id", "row_no") if name in result.columns)), options)
-
-
-def answer_calls(spark: SparkSession, options: Namespace) -> None:
-    """Answer the landed log of query calls, and store one JSON answer per call."""
-    warehouse = Warehouse(spark, options.warehouse)
-    calls = read_landed(spark, warehouse.landing("tool_calls"), schemas.TOOL_CALLS)
-    answer_call_log(warehouse, warehouse.ledger.read(), calls)
-
-
-def sync_database(spark: SparkSession, options: Namespace) -> None:
-    """Upsert the ledger into a relational database."""
-    properties = json.loads(options.properties.read_text()) if options.properties else None
-    database = DatabaseLedger(spark, options.url, options.table, properties)
-    loading.sync_database(database, Warehouse(spark, options.warehouse).ledger.read())
-
+FAILED = 1
 
-def stream(spark: SparkSession, options: Namespace) -> None:
-    """Run a stream over the warehouse's landing folders, until it has caught up or for good."""
-    warehouse, every, files = Warehouse(spark, options.warehouse), options.every, options.files_per_batch
-
-    def landed(table: str) -> DataFrame:
-        return stream_landed(spark, warehouse.landing(table), schemas.TABLES[table], files)
-
-    match options.name:
-        case "ingest":
-            responses = stream_responses(spark, warehouse.landing(loading.RESPONSES), files)
-            running = ledger.ingest_responses(responses, warehouse, every=every)
-        case "late-records":
-            running = ledger.watch_late_records(landed(loading.FEED), warehouse, every=every)
-        case "savings":
-            report = reports.savings_report(warehouse, warehouse.ledger.read(), _rules(spark, options)[0])
-            running = reports.follow_feed(landed(loading.FEED), report, every)
-        case "balances":
-            report = reports.balances_report(warehouse, warehouse.ledger.read())
-            running = reports.follow_feed(landed(loading.FEED), report, every)
-        case "history":
-            running = chat.remember_messages(landed("chat_messages"), warehouse, every=every)
-        case _:
-            running = chat.reply_to_requests(landed("chat_events"), warehouse.ledger.read(), warehouse, every)
-    running.awaitTermination()
-
-
-def query(spark: SparkSession, options: Namespace) -> None:
-    """Run a ready-made query on a snapshot folder."""
-    _deliver(all_queries()[options.name](spark, options.data_dir), options)
+# Adds a command with the named shared options, and returns its parser.
+AddCommand = Callable[..., ArgumentParser]
 
 
 def _instant(text: str) -> datetime:
-    return scheduled.at_home(datetime.fromisoformat(text))
+    return at_home(datetime.fromisoformat(text))
 
 
 def _shared_options() -> dict[str, dict]:
@@ -174,58 +36,83 @@ def _shared_options() -> dict[str, dict]:
         "--at": {"type": _instant, "default": datetime.now(UTC), "help": "run instant with offset (default: now)"},
         "--today": {"type": date.fromisoformat, "help": "default: the local date of the run instant"},
         "--full-refresh": {"type": is_full_refresh, "default": False, "help": "true, 1 or yes to load old records"},
+        "--budget": {"type": int, "default": 1, "help": "the budget of rows that name none (default: 1)"},
+        "--table": {"default": "ledger", "help": "the ledger's table in the database (default: ledger)"},
+        "--properties": {"type": Path, "help": "JSON file with the database's connection properties"},
         "--output": {"help": "write the whole result to this new Parquet folder"},
         "--show": {"type": int, "default": 50, "help": "rows to print when there is no --output"},
     }
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="pennyloom", description=__doc__)
-    commands, shared = parser.add_subparsers(required=True, metavar="COMMAND"), _shared_options()
+def _add_loading(add: AddCommand) -> None:
+    importing = add(commands.import_ledger, "--warehouse", "--budget", "--table", "--properties")
+    importing.add_argument("source", help="Parquet file or folder, or JDBC address")
 
-    def add(command: Command, *options: str) -> argparse.ArgumentParser:
-        name = command.__name__.replace("_", "-")
-        added = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
-        added.set_defaults(command=command)
-        for option in options:
-            added.add_argument(option, **shared[option])
-        return added
+    landing = add(commands.land, "--warehouse", "--budget", "--full-refresh")
+    landing.add_argument("source", help="JSON file, folder or glob")
 
-    add(import_ledger, "--warehouse").add_argument("source", help="Parquet file or folder")
-    add(ingest, "--warehouse", "--at", "--today", "--full-refresh").add_argument(
-        "--days-back", type=int, default=DAYS_BACK
-    )
-    add(load_feed, "--warehouse", "--at")
-    add(correct_payees, "--warehouse", "--rules").add_argument("--run-id", required=True)
+    ingesting = add(commands.ingest, "--warehouse", "--at", "--today", "--full-refresh")
+    ingesting.add_argument("--days-back", type=int, default=DAYS_BACK, help=f"default: {DAYS_BACK}")
 
-    scope = add(build, "--warehouse", "--rules", "--at", "--today").add_mutually_exclusive_group()
+    add(commands.load_feed, "--warehouse", "--at")
+
+    correcting = add(commands.correct_payees, "--warehouse", "--rules")
+    correcting.add_argument("--run-id", required=True, help="repeat it to resume a run that stopped")
+
+    syncing = add(commands.sync_database, "--warehouse", "--table", "--properties")
+    syncing.add_argument("url", help="JDBC address")
+
+
+def _add_running(add: AddCommand) -> None:
+    scope = add(commands.build, "--warehouse", "--rules", "--at", "--today").add_mutually_exclusive_group()
     scope.add_argument("--model", choices=MODELS, metavar="NAME", help="rebuild only this table")
-    scope.add_argument("--checks-only", action="store_true")
+    scope.add_argument("--checks-only", action="store_true", help="check the stored tables without rebuilding any")
+
+    add(commands.refresh, "--warehouse", "--rules", "--at", "--today", "--output", "--show")
+
+    running = add(commands.scheduled_run, "--warehouse", "--rules", "--full-refresh")
+    running.add_argument("--at", type=_instant, required=True, help="the scheduled instant, with offset")
 
-    add(refresh, "--warehouse", "--rules", "--at", "--today", "--output", "--show")
-    add(scheduled_run, "--warehouse", "--rules", "--full-refresh").add_argument(
-        "--at", type=_instant, required=True, help="the instant, with offset, for which the run was scheduled"
-    )
+    streaming = add(commands.stream, "--warehouse", "--rules")
+    streaming.add_argument("name", choices=commands.STREAMS)
+    streaming.add_argument("--every", help='keep running with this interval, like "1 minute"')
+    streaming.add_argument("--files-per-batch", type=int, help="default: all that have landed")
+
+    add(commands.unused_folders, "--warehouse")
 
-    asking = add(ask, "--warehouse", "--output", "--show")
+
+def _add_asking(add: AddCommand) -> None:
+    asking = add(commands.ask, "--warehouse", "--output", "--show")
     asking.add_argument("tool", choices=TOOLS)
     asking.add_argument("arguments", type=json.loads, nargs="?", default={}, help="a JSON object")
     asking.add_argument("--budget", type=int, help="only this budget")
-    add(answer_calls, "--warehouse")
 
-    syncing = add(sync_database, "--warehouse")
-    syncing.add_argument("url", help="JDBC address")
-    syncing.add_argument("--table", default="ledger")
-    syncing.add_argument("--properties", type=Path, help="JSON file with connection properties")
+    add(commands.answer_calls, "--warehouse")
+    add(commands.answer_questions, "--warehouse")
+    add(commands.weekly_summary, "--warehouse", "--at", "--today", "--output", "--show")
+    add(commands.sql, "--warehouse", "--output", "--show").add_argument("statement")
 
-    streaming = add(stream, "--warehouse", "--rules")
-    streaming.add_argument("name", choices=["ingest", "late-records", "savings", "balances", "history", "replies"])
-    streaming.add_argument("--every", help='keep running with this interval, like "1 minute"')
-    streaming.add_argument("--files-per-batch", type=int)
-
-    querying = add(query, "--output", "--show")
+    querying = add(commands.query, "--output", "--show")
     querying.add_argument("name", choices=all_queries(), metavar="NAME")
     querying.add_argument("data_dir", help="folder with one <table>.parquet per table")
+    querying.epilog = "\n".join(f"  {name:28}{purpose_of(query)}" for name, query in all_queries().items())
+
+
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="pennyloom", description=__doc__)
+    choices, shared = parser.add_subparsers(required=True, metavar="COMMAND"), _shared_options()
+
+    def add(command: Callable, *options: str) -> ArgumentParser:
+        name, purpose = command.__name__.replace("_", "-"), purpose_of(command)
+        added = choices.add_parser(name, help=purpose, description=purpose, formatter_class=RawDescriptionHelpFormatter)
+        added.set_defaults(command=command)
+        for option in options:
+            added.add_argument(option, **shared[option])
+        return added
+
+    _add_loading(add)
+    _add_running(add)
+    _add_asking(add)
     return parser
 
 

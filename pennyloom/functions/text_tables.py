@@ -1,4 +1,4 @@
-"""Aligned plain-text tables for chat messages."""
+"""Aligned plain-text tables for chat messages. A *line* is an array of non-null texts, one per column."""
 
 from __future__ import annotations
 
@@ -12,7 +12,7 @@ from pennyloom.functions.money import money_text
 _FENCE = "```"
 
 
-def name_cell(name: Column | str, if_blank: str) -> Column:
+def name_cell(name: Column | str, if_blank: str = "(none)") -> Column:
     """A name on one line and without backticks, which would end the code block."""
     flat = F.trim(F.regexp_replace(name, r"(?U)[\s`]+", " "))
     return F.when(flat != "", flat).otherwise(if_blank)
@@ -23,38 +23,35 @@ def money_cell(amount: Column) -> Column:
     return F.coalesce(money_text(amount), F.lit("-"))
 
 
-def text_table(headings: Sequence[str], body: Column, footer: Column, left_aligned: int = 1) -> Column:
-    """A code block with a heading line, the lines of ``body`` and a ``footer`` line, set off by rules.
+def _widened(widths: Column, line: Column) -> Column:
+    return F.zip_with(widths, line, lambda width, cell: F.greatest(width, F.length(cell)))
 
-    A line is an array of non-null texts, one per heading. The first ``left_aligned`` columns are padded on
-    the right and the others on the left, each to the width of its longest text.
-    """
-    heading = F.array(*map(F.lit, headings))
 
-    def laid_out(lines: Column, widths: Column) -> Column:
-        def padded(cell: Column, place: Column) -> Column:
-            return F.when(place < left_aligned, F.rpad(cell, widths[place], " ")).otherwise(F.lpad(cell, widths[place], " "))
+def _code_block(lines: Column, widths: Column, left_aligned: int) -> Column:
+    rule = F.array_join(F.transform(widths, lambda width: F.repeat(F.lit("-"), width)), "  ")
 
-        rule = F.array_join(F.transform(widths, lambda width: F.repeat(F.lit("-"), width)), "  ")
+    def padded(cell: Column, place: Column) -> Column:
+        width = widths[place]
+        return F.when(place < left_aligned, F.rpad(cell, width, " ")).otherwise(F.lpad(cell, width, " "))
 
-        def printed(line: Column, number: Column) -> Column:
-            is_set_off = (number == 1) | (number == F.size(lines) - 1)
-            return F.concat_ws("\n", F.when(is_set_off, rule), F.array_join(F.transform(line, padded), "  "))
+    def printed(line: Column, number: Column) -> Column:
+        is_set_off = (number == 1) | (number == F.size(lines) - 1)
+        return F.concat_ws("\n", F.when(is_set_off, rule), F.array_join(F.transform(line, padded), "  "))
 
-        return F.concat_ws("\n", F.lit(_FENCE), F.transform(lines, printed), F.lit(_FENCE))
+    return F.concat_ws("\n", F.lit(_FENCE), F.transform(lines, printed), F.lit(_FENCE))
 
-    def measured(lines: Column) -> Column:
-        return F.aggregate(
-            lines,
-            F.array_repeat(F.lit(0), len(headings)),
-            lambda widths, line: F.zip_with(widths, line, lambda width, cell: F.greatest(width, F.length(cell))),
-            lambda widths: laid_out(lines, widths),
-        )
 
-    # Passing the lines through ``transform`` names them, so they are put together once and not per use.
-    return F.transform(F.array(F.concat(F.array(heading), body, F.array(footer))), measured)[0]
+def text_table(headings: Sequence[str], body: Column, footer: Column, left_aligned: int = 1) -> Column:
+    """A code block with a heading line, the lines of ``body`` and a ``footer`` line, set off by rules.
+
+    The first ``left_aligned`` columns are padded on the right and the others on the left, each to the width of its
+    longest text.
+    """
+    no_widths = F.array_repeat(F.lit(0), len(headings))
 
+    def laid_out(lines: Column) -> Column:
+        return F.aggregate(lines, no_widths, _widened, lambda widths: _code_block(lines, widths, left_aligned))
 
-def lines_in_order(cells: Sequence[Column], shown: Column) -> Column:
-    """Aggregate: the lines of the rows for which ``shown`` holds, by ``row_no``. ``shown`` must bound them."""
-    return F.sort_array(F.collect_list(F.when(shown, F.struct("row_no", F.array(*cells).alias("cells")))))["cells"]
+    all_lines = F.concat(F.array(F.lit(list(headings))), body, F.array(footer))
+    # Passing the lines through ``transform`` names them, so they are put together once and not per use.
+    return F.transform(F.array(all_lines), laid_out)[0]

@@ -23,6 +23,11 @@ def is_full_refresh(setting: str | None) -> bool:
     return setting is not None and setting.lower() in FULL_REFRESH_WORDS
 
 
+def asks_for_full_refresh() -> Column:
+    """The same test on a response's own ``full_refresh`` column; null if that is."""
+    return F.lower("full_refresh").isin(*FULL_REFRESH_WORDS)
+
+
 def within_horizon(today: date | Column, days_back: int = DAYS_BACK) -> Column:
     """Whether a record is recent enough for an incremental load. Future dates are."""
     return F.col("date") >= F.date_sub(F.lit(today), days_back)
@@ -33,9 +38,7 @@ def latest_versions(records: DataFrame) -> DataFrame:
     return first_row(records, ["id"], [F.desc("arrival")])
 
 
-def rows_to_load(
-    records: DataFrame, loaded_at: datetime | Column, counts: Column | None = None
-) -> DataFrame:
+def rows_to_load(records: DataFrame, loaded_at: datetime | Column, counts: Column | None = None) -> DataFrame:
     """The last version of each id among the records for which ``counts`` holds, stamped with ``loaded_at``.
 
     The filter comes first, so a version beyond the horizon never displaces one inside it.

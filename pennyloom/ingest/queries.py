@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pennyloom.ingest import previews, responses
+from pennyloom.ingest import monitoring, previews, responses
 from pennyloom.operators import columns
-from pennyloom.sources.dataset import SNAPSHOT_DAY, Dataset
+from pennyloom.sources.dataset import SNAPSHOT_DAY, SNAPSHOT_TIME, Dataset
 from pennyloom.sources.landing import land_one_per_file, read_response_files
 from pennyloom.sources.scratch import new_folder
 
@@ -27,7 +27,12 @@ def encode_nested(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which keys the API's records carried, day by day."""
-    return responses.schema_drift(Dataset(spark, data_dir).table("api_responses"))
+    return monitoring.schema_drift(Dataset(spark, data_dir).table("api_responses"))
+
+
+def poll_health(spark: SparkSession, data_dir: str, now: datetime = SNAPSHOT_TIME) -> DataFrame:
+    """Which budgets' polls are failing, and whose data has gone stale."""
+    return monitoring.poll_health(Dataset(spark, data_dir).table("api_responses"), now)
 
 
 def late_changes_missed(spark: SparkSession, data_dir: str, today: date = SNAPSHOT_DAY) -> DataFrame:

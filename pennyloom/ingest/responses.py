@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 
 from pennyloom import schemas
 from pennyloom.functions import json_values as js
-from pennyloom.functions.dates import strict_date, utc_date
-from pennyloom.operators.columns import shared, union_all, with_computed_once
+from pennyloom.functions.dates import strict_date
+from pennyloom.operators.columns import with_computed_once
 
 OK = "ok"
 
+VERDICT_COLUMNS = ["response_id", "budget_id", "status", "record_count", "bad_records"]
 PAYLOAD_COLUMNS = ["response_id", "record_no", "budget_id", "fetched_at", *schemas.RECORD_FIELDS]
 
 
@@ -48,10 +49,14 @@ def check_responses(responses: DataFrame) -> DataFrame:
     return counted.withColumn("status", status)
 
 
-def verdicts(checked: DataFrame) -> DataFrame:
-    """One row per response with its status and its numbers of records."""
-    record_count = F.array_size("records").cast("long").alias("record_count")
-    return checked.select("response_id", "budget_id", "status", record_count, "bad_records").distinct()
+def without_records(checked: DataFrame) -> DataFrame:
+    """Checked responses without their bulk: the records give way to their number, and accepted bodies to null."""
+    light = {"record_count": F.array_size("records").cast("long"), "body": _body_if_rejected()}
+    return checked.withColumns(light).drop("records")
+
+
+def _body_if_rejected() -> Column:
+    return F.when(F.col("status") != OK, F.col("body"))
 
 
 def rejected_responses(checked: DataFrame) -> DataFrame:
@@ -59,61 +64,36 @@ def rejected_responses(checked: DataFrame) -> DataFrame:
     return checked.where(F.col("status") != OK).select(*schemas.API_RESPONSES.names, "status")
 
 
-def accepted_records(checked: DataFrame) -> DataFrame:
-    """One typed row per record of every accepted response.
+def unpack_records(checked: DataFrame) -> DataFrame:
+    """One typed row per record of an accepted response, and one row without ``record_no`` for any other response.
 
-    Besides ``PAYLOAD_COLUMNS`` a row has its response's ``full_refresh`` setting, its ``arrival``, and the
-    text of any keys that the ledger has no column for in the map ``unknown_fields``.
+    Besides its response's columns and the record fields, a row has its ``arrival`` and, in the map ``unknown_fields``,
+    the text of any keys that the ledger has no column for.
     """
     # Turning a record into a map of texts once is several times faster than searching it for each field.
-    as_texts = F.col("records").try_cast("array<map<string,string>>")
+    as_texts = F.when(F.col("status") == OK, F.col("records")).try_cast("array<map<string,string>>")
     texts, record_no = F.col("texts"), F.col("position") + 1
-    records = checked.where(F.col("status") == OK).select("*", F.posexplode(as_texts).alias("position", "texts"))
-    return records.select(
-        "response_id",
+    responses = checked.withColumn("body", _body_if_rejected())
+    return responses.select("*", F.posexplode_outer(as_texts).alias("position", "texts")).select(
+        *schemas.API_RESPONSES.names,
+        "status",
         record_no.alias("record_no"),
-        "budget_id",
-        "fetched_at",
         *(texts[name].cast(data_type).alias(name) for name, data_type in schemas.RECORD_TYPES.items()),
-        "full_refresh",
         F.struct("fetched_at", "response_id", record_no).cast(schemas.ARRIVAL).alias("arrival"),
         F.map_filter(texts, lambda key, _: ~key.isin(*schemas.RECORD_FIELDS)).alias("unknown_fields"),
     )
 
 
-def read_payloads(responses: DataFrame) -> DataFrame:
-    """The typed records of the accepted responses, numbered within each. A repeated response counts once."""
-    return accepted_records(check_responses(responses.dropDuplicates(["response_id"]))).select(*PAYLOAD_COLUMNS)
+def records_only(unpacked: DataFrame) -> DataFrame:
+    """The rows of ``unpack_records`` that hold a record."""
+    return unpacked.where(F.col("record_no").isNotNull()).drop("http_status", "body", "status")
 
 
-def schema_drift(responses: DataFrame) -> DataFrame:
-    """Per UTC fetch day and key, how many records carry a value for it, carry null, or lack it.
+def accepted_records(checked: DataFrame) -> DataFrame:
+    """One typed row per record of every accepted response."""
+    return records_only(unpack_records(checked))
 
-    The ledger's own fields are listed on every day, so one that vanishes shows as all missing.
-    """
-    checked = check_responses(responses.dropDuplicates(["response_id"]))
-    records = checked.select(utc_date("fetched_at").alias("fetch_day"), F.explode("records").alias("record"))
-    objects = with_computed_once(records, "keys", js.members(F.col("record"))).where(F.col("keys").isNotNull())
-    entries = objects.select("fetch_day", F.posexplode_outer("keys").alias("place", "field", "value"))
-    is_null = F.is_variant_null("value")
-    counts = entries.groupBy("fetch_day", "field").agg(
-        F.count_if(~is_null).alias("with_value"),
-        F.count_if(is_null).alias("with_null"),
-        F.count_if(F.zeroifnull("place") == 0).alias("first_keys"),
-    )
-    seen = shared(counts)
-    days = seen.groupBy("fetch_day").agg(F.sum("first_keys").alias("records"))
-    expected = days.select("fetch_day", F.explode(F.lit(list(schemas.RECORD_FIELDS))).alias("field"))
-    fields = (
-        union_all([seen.where(F.col("field").isNotNull()), expected])
-        .groupBy("fetch_day", "field")
-        .agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in ("with_value", "with_null")))
-    )
-    return fields.join(days, "fetch_day").select(
-        "fetch_day",
-        "field",
-        F.col("field").isin(*schemas.RECORD_FIELDS).alias("known"),
-        "with_value",
-        "with_null",
-        (F.col("records") - F.col("with_value") - F.col("with_null")).alias("missing"),
-    )
+
+def read_payloads(responses: DataFrame) -> DataFrame:
+    """The typed records of the accepted responses, numbered within each. A repeated response counts once."""
+    return accepted_records(check_responses(responses.dropDuplicates(["response_id"]))).select(*PAYLOAD_COLUMNS)

@@ -1,4 +1,4 @@
-"""Findings about single charges: entered twice, recurring, unusually high, or refunded."""
+"""Findings about single charges: entered twice, recurring, repriced, unusually high, or refunded."""
 
 from __future__ import annotations
 
@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pennyloom.functions.money import ratio
+from pennyloom.models.transactions import is_spend
 from pennyloom.operators.as_of import join_as_of
 from pennyloom.operators.joins import join_per_group
 from pennyloom.operators.series import day_slices, with_earlier
@@ -44,7 +45,8 @@ def duplicate_charges(spend: DataFrame, max_days_apart: int = 3) -> DataFrame:
 def recurring_charges(spend: DataFrame, today: date) -> DataFrame:
     """The payees that charge about once a month, found from their rhythm alone."""
     payee, gap = ["budget_id", "payee_name"], F.col("gap")
-    days = _charges(spend).where(F.col("date") <= today).groupBy(*payee, "date").agg(F.sum("amount_spent").alias("amount"))
+    so_far = _charges(spend).where(F.col("date") <= today)
+    days = so_far.groupBy(*payee, "date").agg(F.sum("amount_spent").alias("amount"))
     in_order = Window.partitionBy(*payee).orderBy("date")
     gaps = days.withColumn("gap", F.datediff("date", F.lag("date").over(in_order)))
 
@@ -53,7 +55,8 @@ def recurring_charges(spend: DataFrame, today: date) -> DataFrame:
     is_monthly = (F.count("*").over(all_days) >= MIN_CHARGE_DAYS) & (
         F.avg(gap.between(*MONTHLY_GAP_DAYS).cast("int")).over(all_days) >= MIN_MONTHLY_SHARE
     )
-    return gaps.withColumn("is_monthly", is_monthly).where("is_monthly").groupBy(*payee).agg(
+    monthly = gaps.withColumn("is_monthly", is_monthly).where("is_monthly")
+    return monthly.groupBy(*payee).agg(
         F.count("*").alias("charge_days"),
         F.median(gap).alias("median_gap"),
         F.min("date").alias("first_date"),
@@ -64,6 +67,23 @@ def recurring_charges(spend: DataFrame, today: date) -> DataFrame:
     )
 
 
+def price_changes(enriched: DataFrame) -> DataFrame:
+    """The days on which a subscription or recurring fee left a price that had held for at least two charges.
+
+    The window runs over one row per payee, category and day.
+    """
+    service, price = ["budget_id", "payee_name", "category_name"], F.col("new_price")
+    is_committed = (F.col("subscription_category") != "other") | (F.col("fee_category") != "other")
+    bills = _charges(enriched).where(is_committed & is_spend() & F.col("date").isNotNull())
+    days = bills.groupBy(*service, "date").agg(F.sum("amount_spent").alias("new_price"))
+
+    in_order, old_price = Window.partitionBy(*service).orderBy("date"), F.col("old_price")
+    compared = days.withColumns({"old_price": F.lag(price).over(in_order), "older": F.lag(price, 2).over(in_order)})
+    return compared.where((old_price == F.col("older")) & (price != old_price)).select(
+        *service, "date", old_price, price, ratio(price - old_price, old_price).alias("change")
+    )
+
+
 def _with_median(prices: DataFrame, group: list[str], value: Column, name: str) -> DataFrame:
     """Add the exact median of ``value`` to rows that each stand for ``count`` of their group's ``total`` rows."""
     whole = Window.partitionBy(*group)
@@ -82,8 +102,9 @@ def unusual_charges(spend: DataFrame, deviations: int = 6, min_rows: int = 10) -
     group, amount = ["budget_id", "category_name"], F.col("amount_spent")
     median, deviation = F.col("median"), F.col("deviation")
     prices = _charges(spend).groupBy(*group, amount).count()
-    sized = prices.withColumn("total", F.sum("count").over(Window.partitionBy(*group))).where(F.col("total") >= min_rows)
-    measured = _with_median(_with_median(sized, group, amount, "median"), group, F.abs(amount - median), "deviation")
+    sized = prices.withColumn("total", F.sum("count").over(Window.partitionBy(*group)))
+    centred = _with_median(sized.where(F.col("total") >= min_rows), group, amount, "median")
+    measured = _with_median(centred, group, F.abs(amount - median), "deviation")
     too_high = measured.where((deviation > 0) & (amount - median > deviations * deviation))
     return join_per_group(_charges(spend), too_high, [*group, "amount_spent"]).select(
         "budget_id",

@@ -7,12 +7,10 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pennyloom.functions import json_values as js
 from pennyloom.functions.dates import month_start, year_month
-from pennyloom.functions.money import CENTS_TOTAL, UNROUNDED, dollars_spent, ratio, sum_or_zero, whole_cents
+from pennyloom.functions.money import CENTS_TOTAL, ratio, sum_or_zero, whole_cents
 from pennyloom.functions.status import is_live, is_settled
-from pennyloom.models.transactions import is_spend, transaction_type
-from pennyloom.operators.columns import with_computed_once
+from pennyloom.models.transactions import is_spend
 
 TRAILING_DAYS = 30
 
@@ -21,6 +19,11 @@ def _dated(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("date").isNotNull())
 
 
+def _spent_where(counts: Column) -> Column:
+    """Aggregate: the spending of the rows for which ``counts`` holds, 0 if there is none."""
+    return sum_or_zero(F.when(counts, F.col("amount_spent")), CENTS_TOTAL)
+
+
 def spend_rollup(spend: DataFrame) -> DataFrame:
     """Dated spending by month and category, with subtotals for months, years, categories and all time.
 
@@ -63,9 +66,10 @@ def committed_costs(enriched: DataFrame) -> DataFrame:
         "card_fees": F.col("credit_card_fee_category") != "other",
     }
     parts = {"total_spend": F.lit(True), **labelled, "committed": F.greatest(*labelled.values())}
-    months = _dated(enriched.where(is_spend())).groupBy("budget_id", "first_day_of_month").agg(
+    spend = _dated(enriched.where(is_spend()))
+    months = spend.groupBy("budget_id", "first_day_of_month").agg(
         year_month("first_day_of_month").alias("year_month"),
-        *(sum_or_zero(F.when(counts, F.col("amount_spent")), CENTS_TOTAL).alias(name) for name, counts in parts.items()),
+        *(_spent_where(counts).alias(name) for name, counts in parts.items()),
     )
     year_so_far = Window.partitionBy("budget_id", F.year("first_day_of_month")).orderBy("first_day_of_month")
     return months.withColumns(
@@ -76,50 +80,6 @@ def committed_costs(enriched: DataFrame) -> DataFrame:
     ).drop("first_day_of_month")
 
 
-def _piece(category: Column, dollars: Column, *, is_line: bool) -> Column:
-    return F.struct(category.alias("category_name"), dollars.cast(UNROUNDED).alias("dollars"), F.lit(is_line).alias("is_line"))
-
-
-def _split_lines(subtransactions: Column) -> Column:
-    """The live lines of a split as pieces; unreadable text has none."""
-
-    def counts(line: Column) -> Column:
-        deleted = js.is_a(js.member(line, "deleted"), js.BOOLEAN) & js.member(line, "deleted", "boolean")
-        return js.is_a(js.member(line, "amount"), js.INTEGER) & ~deleted.eqNullSafe(True)
-
-    def as_piece(line: Column) -> Column:
-        category = F.coalesce(js.member(line, "category_name", "string"), "category_name")
-        return _piece(category, dollars_spent(js.member(line, "amount", "bigint")), is_line=True)
-
-    lines = F.when(subtransactions != "[]", js.elements(js.parse_document(subtransactions)))
-    return F.coalesce(F.transform(F.filter(lines, counts), as_piece), F.array())
-
-
-def split_category_spend(staged: DataFrame) -> DataFrame:
-    """Unrounded monthly spending by category, with split transactions shared out to their lines' categories.
-
-    What the lines leave of the parent's amount stays in the parent's category, so no money is lost.
-    """
-    spend = _dated(staged).withColumn("transaction_type", transaction_type()).where(is_spend())
-    lines, rest = F.col("lines"), F.col("rest")
-    whole = dollars_spent(F.zeroifnull("amount"))
-    split = with_computed_once(spend, "lines", _split_lines(F.col("subtransactions")))
-    rested = split.withColumn("rest", F.aggregate(lines, whole, lambda left, line: (left - line["dollars"]).cast(UNROUNDED)))
-    has_rest = (rest != 0) | (F.size(lines) == 0)
-    pieces = F.concat(lines, F.array_repeat(_piece(F.col("category_name"), rest, is_line=False), has_rest.cast("int")))
-    return (
-        rested.select("budget_id", month_start("date").alias("month"), F.inline(pieces))
-        .groupBy("budget_id", "month", "category_name")
-        .agg(
-            F.sum("dollars").cast(UNROUNDED).alias("total_dollars"),
-            F.count("*").alias("pieces"),
-            F.count_if("is_line").alias("split_pieces"),
-        )
-        .withColumn("month", year_month("month"))
-        .withColumnRenamed("month", "year_month")
-    )
-
-
 def month_end_balances(ledger: DataFrame, today: date) -> DataFrame:
     """Settled inflow, outflow and closing balance of every account, for each month from its first to today's."""
     account, month = ["budget_id", "account_id"], F.col("month")
@@ -145,28 +105,54 @@ def month_end_balances(ledger: DataFrame, today: date) -> DataFrame:
     )
 
 
-def trailing_spend(spend: DataFrame, today: date) -> DataFrame:
-    """A gap-free daily series per budget: that day's spending, that of the last 30 days and of the month so far."""
-    day = F.col("date")
-    in_order = Window.partitionBy("budget_id").orderBy(day)
-    active = spend.where(day <= today).groupBy("budget_id", day).agg(sum_or_zero("amount_spent", CENTS_TOTAL).alias("spend"))
-    days = (
-        active.withColumn("next_day", F.lead(day).over(in_order))
-        .withColumn("idle", F.explode(F.sequence(F.lit(0), F.datediff(F.coalesce(F.date_sub("next_day", 1), F.lit(today)), day))))
+def _daily_spend(spend: DataFrame, today: date) -> DataFrame:
+    """Each budget's ``day_spend`` from its first day up to today. An active day stands in for the idle ones after."""
+    day, idle = F.col("date"), F.col("idle")
+    total = sum_or_zero("amount_spent", CENTS_TOTAL)
+    active = spend.where(day <= today).groupBy("budget_id", day).agg(total.alias("spend"))
+    next_day = F.lead(day).over(Window.partitionBy("budget_id").orderBy(day))
+    return (
+        active.withColumn("until", F.coalesce(F.date_sub(next_day, 1), F.lit(today)))
+        .withColumn("idle", F.explode(F.sequence(F.lit(0), F.datediff("until", day))))
         .select(
             "budget_id",
-            F.date_add(day, "idle").alias("date"),
-            F.when(F.col("idle") == 0, F.col("spend")).otherwise(0).alias("day_spend"),
+            F.date_add(day, idle).alias("date"),
+            F.when(idle == 0, F.col("spend")).otherwise(0).alias("day_spend"),
         )
     )
+
+
+def trailing_spend(spend: DataFrame, today: date) -> DataFrame:
+    """A gap-free daily series per budget: that day's spending, that of the last 30 days and of the month so far."""
+    day, running = F.col("date"), F.col("running")
+    in_order = Window.partitionBy("budget_id").orderBy(day)
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
+    days = _daily_spend(spend, today).withColumn("running", F.sum("day_spend").over(so_far).cast(CENTS_TOTAL))
+
     # A sliding frame would add up 30 rows for each day; differences of one running total need no more than two.
-    running, so_far = F.col("running"), in_order.rowsBetween(Window.unboundedPreceding, 0)
     before_month = F.last(F.when(F.dayofmonth(day) == 1, running - F.col("day_spend")), ignorenulls=True).over(so_far)
     before_window = F.lag(running, TRAILING_DAYS).over(in_order)
-    return days.withColumn("running", F.sum("day_spend").over(so_far).cast(CENTS_TOTAL)).select(
+    return days.select(
         "budget_id",
         day,
         "day_spend",
         (running - F.coalesce(before_window, F.lit(0))).cast(CENTS_TOTAL).alias("trailing_30_days"),
         (running - F.coalesce(before_month, F.lit(0))).cast(CENTS_TOTAL).alias("month_to_date"),
     )
+
+
+def spending_pace(spend: DataFrame, today: date, months: int = 3) -> DataFrame:
+    """Each category's spending this month so far, against the mean of the last ``months`` months.
+
+    ``usual_to_date`` covers the same days of those months and ``usual_month`` all of them. ``projected_month`` assumes
+    that the rest of this month goes as usual. Months without spending count as 0.
+    """
+    day, this_month = F.col("date"), today.replace(day=1)
+    is_past = day < this_month
+    recent = spend.where(day.between(F.add_months(F.lit(this_month), -months), today))
+    paces = recent.groupBy("budget_id", "category_name").agg(
+        _spent_where(~is_past).alias("month_to_date"),
+        ratio(_spent_where(is_past & (F.dayofmonth(day) <= today.day)), F.lit(months)).alias("usual_to_date"),
+        ratio(_spent_where(is_past), F.lit(months)).alias("usual_month"),
+    )
+    return paces.withColumn("projected_month", F.col("month_to_date") + F.col("usual_month") - F.col("usual_to_date"))

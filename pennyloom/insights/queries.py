@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pennyloom.insights import charges, dashboards, yardsticks
+from pennyloom.insights import charges, dashboards, splits, yardsticks
 from pennyloom.models import queries as models
 from pennyloom.sources.dataset import SNAPSHOT_DAY, Dataset
 
@@ -23,7 +23,7 @@ def fee_and_subscription_costs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_category_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly spending by category, with splits shared out to their lines."""
-    return dashboards.split_category_spend(models.stage_transactions(spark, data_dir))
+    return splits.split_category_spend(models.stage_transactions(spark, data_dir))
 
 
 def account_month_end_balances(spark: SparkSession, data_dir: str, today: date = SNAPSHOT_DAY) -> DataFrame:
@@ -36,6 +36,11 @@ def trailing_30_day_spend(spark: SparkSession, data_dir: str, today: date = SNAP
     return dashboards.trailing_spend(models.spend_rows(spark, data_dir), today)
 
 
+def spending_pace(spark: SparkSession, data_dir: str, today: date = SNAPSHOT_DAY) -> DataFrame:
+    """Whether each category runs ahead of or behind its usual month, and where it is heading."""
+    return dashboards.spending_pace(models.spend_rows(spark, data_dir), today)
+
+
 def duplicate_charges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Charges that seem to have been entered twice."""
     return charges.duplicate_charges(models.spend_rows(spark, data_dir))
@@ -46,6 +51,11 @@ def recurring_charges(spark: SparkSession, data_dir: str, today: date = SNAPSHOT
     return charges.recurring_charges(models.spend_rows(spark, data_dir), today)
 
 
+def subscription_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When subscriptions and recurring fees changed their price, and by how much."""
+    return charges.price_changes(models.enrich_transactions(spark, data_dir))
+
+
 def unusual_charges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Charges far above what their budget usually pays in that category."""
     return charges.unusual_charges(models.spend_rows(spark, data_dir))

@@ -19,7 +19,8 @@ _SKETCH_BITS = 14
 def category_spend_quantiles(spend: DataFrame) -> DataFrame:
     """The typical and the high purchase sizes of each category, each an amount that was really paid."""
     estimates = F.percentile_approx("amount_spent", list(QUANTILES.values()), _QUANTILE_ACCURACY)
-    return spend.where(F.col("amount_spent") > 0).groupBy("category_name").agg(
+    purchases = spend.where(F.col("amount_spent") > 0)
+    return purchases.groupBy("category_name").agg(
         F.count("*").alias("purchases"), *(estimates[place].alias(name) for place, name in enumerate(QUANTILES))
     )
 
@@ -32,11 +33,12 @@ def distinct_payees_by_period(spend: DataFrame) -> DataFrame:
     month = F.col("first_day_of_month")
     # Names are hashed first because the sketch would skip the empty one.
     counted = {"payees": F.xxhash64("payee_name"), "budgets": F.col("budget_id")}
-    months = spend.where(F.col("date").isNotNull()).groupBy(month).agg(
-        F.count("*").alias("rows"), *(F.hll_sketch_agg(value, _SKETCH_BITS).alias(name) for name, value in counted.items())
-    )
+    sketches = (F.hll_sketch_agg(value, _SKETCH_BITS).alias(name) for name, value in counted.items())
+    months = spend.where(F.col("date").isNotNull()).groupBy(month).agg(F.count("*").alias("rows"), *sketches)
+
     periods = F.array(year_month(month), F.date_format(month, "yyyy"), F.lit("all"))
-    return months.withColumn("period", F.explode(periods)).groupBy("period").agg(
+    spread = months.withColumn("period", F.explode(periods))
+    return spread.groupBy("period").agg(
         F.sum("rows").alias("transaction_count"),
         *(F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in counted),
     )

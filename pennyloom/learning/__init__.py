@@ -1 +1 @@
-"""Small statistical models. Each is fitted by aggregation, kept as a table, and gives repeatable results."""
+"""Small statistical models. Each is fitted on all rows, kept as a table, and gives repeatable results."""

@@ -18,23 +18,32 @@ UNCATEGORIZED = "Uncategorized"
 
 _PAYEE = ["budget_id", "payee_name"]
 
+# Every clue is taken to have this many votes for categories that it has not been seen with.
+_UNSEEN_VOTES = 0.25
+
 
 def is_labelled() -> Column:
     """Whether a row's category says what the money was for."""
     return ~F.col("category_name").isin("", UNCATEGORIZED, "Split")
 
 
+def _clue(text: Column, trust: float, *, own_budget: bool) -> Column:
+    owner = F.col("budget_id") if own_budget else F.lit(None).cast("long")
+    return F.struct(F.struct(owner.alias("budget_id"), text.alias("text")).alias("clue"), F.lit(trust).alias("trust"))
+
+
 def _with_clues(payees: DataFrame) -> DataFrame:
     """One row per clue, with how far it is trusted. Budgets name their categories differently."""
-    budget, anyone = F.col("budget_id"), F.lit(None).cast("long")
     name = F.concat(F.lit("name:"), F.array_join("words", " "))
     trade = F.concat_ws("", F.lit("trade:"), F.try_element_at("words", F.lit(-1)))
-    clues = [(budget, name, 1.0), (budget, trade, 0.9), (anyone, name, 0.7), (anyone, trade, 0.6), (anyone, F.lit(""), 0.1)]
-    rows = (
-        F.struct(F.struct(owner.alias("budget_id"), text.alias("text")).alias("clue"), F.lit(trust).alias("trust"))
-        for owner, text, trust in clues
+    clues = F.array(
+        _clue(name, trust=1.0, own_budget=True),
+        _clue(trade, trust=0.9, own_budget=True),
+        _clue(name, trust=0.7, own_budget=False),
+        _clue(trade, trust=0.6, own_budget=False),
+        _clue(F.lit(""), trust=0.1, own_budget=False),
     )
-    return payees.withColumn("words", words("payee_name")).select("*", F.inline(F.array(*rows)))
+    return payees.withColumn("words", words("payee_name")).select("*", F.inline(clues))
 
 
 def learn_categories(labelled: DataFrame) -> DataFrame:
@@ -43,7 +52,8 @@ def learn_categories(labelled: DataFrame) -> DataFrame:
     votes = seen.groupBy("clue", "category_name").agg(F.sum("count").alias("votes"))
     favourite = leader(F.col("category_name"), F.col("votes"))
     return votes.groupBy("clue").agg(
-        favourite["name"].alias("suggested_category"), (favourite["figure"] / (F.sum("votes") + 0.25)).alias("confidence")
+        favourite["name"].alias("suggested_category"),
+        (favourite["figure"] / (F.sum("votes") + _UNSEEN_VOTES)).alias("confidence"),
     )
 
 

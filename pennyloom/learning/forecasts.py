@@ -21,33 +21,48 @@ _RECENCY = [0.7**age for age in range(6)]
 # A budget that should have had this many purchases in its last month, and had none, has gone quiet.
 _QUIET_AFTER = 2.0
 
+# Each year of age halves a bill's weight in its payee's level, down to a floor.
+_YEARLY_FADE, _LEAST_WEIGHT = 0.5, 0.01
 
-def forecast_monthly_spend(spend: DataFrame, first_month: date, months: int = 3) -> DataFrame:
-    """Predict ``months`` months from ``first_month`` on, for budgets with ``MIN_HISTORY`` earlier months.
+# A seasonal factor is drawn towards "no effect" as if by this many more bills.
+_SEASON_DOUBT = 0.5
 
-    The prediction is the mean of two estimates that a single huge purchase cannot sway: the median of the
-    last three monthly totals, and the sum over categories of the usual price times the recent number of
-    purchases. ``actual_spend`` and ``last_month_spend`` come with it for comparison.
-    """
-    # Age 0 is the last month of history; the months to predict have negative ages.
-    age, total, count = F.col("age"), F.col("total"), F.col("count")
-    monthly = spend.groupBy("budget_id", "category_name", "first_day_of_month").agg(
+_SERIES, _SEASON = ["budget_id", "payee_name"], ["category_name", "month"]
+
+
+def _category_months(spend: DataFrame, first_month: date) -> DataFrame:
+    """Totals per category and month. ``age`` is 0 for the last month of history, and negative for those to predict."""
+    return spend.groupBy("budget_id", "category_name", "first_day_of_month").agg(
         (F.months_between(F.lit(first_month), "first_day_of_month").cast("int") - 1).alias("age"),
         sum_or_zero("amount_spent", CENTS_TOTAL).alias("total"),
         F.count("*").alias("count"),
     )
-    cells = materialize(monthly, "category-months")
 
+
+def _habits(cells: DataFrame) -> DataFrame:
+    """Each budget's recent number of ``purchases`` a month, and what they cost at its usual prices (``by_habit``)."""
+    age, count = F.col("age"), F.col("count")
     weight = F.get(F.lit([share / sum(_RECENCY) for share in _RECENCY]), age)
-    categories = cells.where(age.between(0, len(_RECENCY) - 1)).groupBy("budget_id", "category_name").agg(
-        F.median(total.cast("double") / count).alias("price"), F.sum(stable(weight * count)).alias("purchases")
+    recent = cells.where(age.between(0, len(_RECENCY) - 1))
+    categories = recent.groupBy("budget_id", "category_name").agg(
+        F.median(F.col("total").cast("double") / count).alias("price"), F.sum(stable(weight * count)).alias("purchases")
     )
-    habits = categories.groupBy("budget_id").agg(
+    return categories.groupBy("budget_id").agg(
         F.sum(stable(F.col("price") * F.col("purchases"))).alias("by_habit"), F.sum("purchases").alias("purchases")
     )
 
+
+def forecast_monthly_spend(spend: DataFrame, first_month: date, months: int = 3) -> DataFrame:
+    """Predict ``months`` months from ``first_month`` on, for budgets with ``MIN_HISTORY`` earlier months.
+
+    The prediction is the mean of two estimates that a single huge purchase cannot sway: the median of the
+    last three monthly totals, and the sum over categories of the usual price times the recent number of
+    purchases. ``actual_spend`` and ``last_month_spend`` come with it for comparison.
+    """
+    cells, age = materialize(_category_months(spend, first_month), "category-months"), F.col("age")
+
     def totals_at(ages: range) -> Column:
-        return F.array(*(sum_or_zero(F.when(age == wanted, total), CENTS_TOTAL) for wanted in ages))
+        return F.array(*(sum_or_zero(F.when(age == wanted, F.col("total")), CENTS_TOTAL) for wanted in ages))
 
     budgets = cells.groupBy("budget_id").agg(
         F.count_distinct(F.when(age >= 0, age)).alias("history"),
@@ -60,7 +75,7 @@ def forecast_monthly_spend(spend: DataFrame, first_month: date, months: int = 3)
     predicted = F.when(quiet, 0.0).otherwise((by_totals + F.zeroifnull("by_habit")) / 2)
     return (
         budgets.where(F.col("history") >= MIN_HISTORY)
-        .join(habits, "budget_id", "left")
+        .join(_habits(cells), "budget_id", "left")
         .select("*", F.posexplode("actuals").alias("step", "actual_spend"))
         .select(
             "budget_id",
@@ -72,6 +87,23 @@ def forecast_monthly_spend(spend: DataFrame, first_month: date, months: int = 3)
     )
 
 
+def _bill_history(bills: DataFrame, first_day: date) -> DataFrame:
+    """The bills before ``first_day`` per series and month: their number, their sum and the sum of their logarithms."""
+    past = bills.where(F.col("date") < first_day).withColumn("years_ago", first_day.year - F.year("date"))
+    return past.groupBy(*_SERIES, *_SEASON, "years_ago").agg(
+        F.count("*").alias("bills"),
+        F.sum("amount_spent").alias("paid"),
+        F.sum(stable(F.log("amount_spent"))).cast("double").alias("logs"),
+    )
+
+
+def _mean_log_above(offset: Column | float, weight: Column | float = 1, doubt: float = 0) -> Column:
+    """Aggregate over ``_bill_history``: the weighted mean of the logarithms less ``offset``."""
+    bills = F.col("bills")
+    excess = F.sum(stable(weight * (F.col("logs") - bills * offset))).cast("double")
+    return excess / (F.sum(stable(weight * bills)).cast("double") + doubt)
+
+
 def forecast_utility_bills(bills: DataFrame, first_day: date) -> DataFrame:
     """The ``expected_amount`` of each bill from ``first_day`` on, for payees with ``MIN_HISTORY`` earlier bills.
 
@@ -79,32 +111,25 @@ def forecast_utility_bills(bills: DataFrame, first_day: date) -> DataFrame:
     factors are learned across all budgets, so a short series borrows its seasons from the others. Levels
     favour recent bills, which follows rising prices. ``baseline_amount`` is the plain mean, for comparison.
     """
-    series, season, amount = ["budget_id", "payee_name"], ["category_name", "month"], F.col("amount_spent")
-    usable = bills.where(F.col("payee_name").isNotNull() & (amount > 0)).withColumn("month", F.month("date"))
-    past = usable.where(F.col("date") < first_day).withColumn("years_ago", first_day.year - F.year("date"))
-    cells = materialize(
-        past.groupBy(*series, *season, "years_ago").agg(
-            F.count("*").alias("bills"), F.sum(amount).alias("paid"), F.sum(stable(F.log(amount))).cast("double").alias("logs")
-        ),
-        "bill-history",
-    )
-    count, logs = F.col("bills"), F.col("logs")
-
-    def mean_above(offset: Column, weight: Column, doubt: float = 0.0) -> Column:
-        """Aggregate: the weighted mean of the log amounts less ``offset``, drawn towards 0 by ``doubt``."""
-        excess = F.sum(stable(weight * (logs - count * offset))).cast("double")
-        return excess / (F.sum(stable(weight * count)).cast("double") + doubt)
-
-    rough = cells.groupBy(*series).agg(mean_above(F.lit(0), F.lit(1)).alias("level"))
-    factors = join_per_group(cells, rough, series).groupBy(*season).agg(mean_above(F.col("level"), F.lit(1), 0.5).alias("factor"))
-    freshness = F.greatest(F.pow(0.5, "years_ago"), F.lit(0.01))
-    levels = join_per_group(cells, factors, season).groupBy(*series).agg(
-        mean_above(F.col("factor"), freshness).alias("level"),
-        (F.sum("paid").cast("double") / F.sum(count)).alias("baseline_amount"),
-        F.sum(count).alias("bills"),
+    paid = bills.where(F.col("payee_name").isNotNull() & (F.col("amount_spent") > 0))
+    usable = paid.withColumn("month", F.month("date"))
+    history = materialize(_bill_history(usable, first_day), "bill-history")
+
+    rough_levels = history.groupBy(*_SERIES).agg(_mean_log_above(0).alias("level"))
+    levelled = join_per_group(history, rough_levels, _SERIES)
+    factors = levelled.groupBy(*_SEASON).agg(_mean_log_above(F.col("level"), doubt=_SEASON_DOUBT).alias("factor"))
+
+    freshness = F.greatest(F.pow(_YEARLY_FADE, "years_ago"), F.lit(_LEAST_WEIGHT))
+    seasoned = join_per_group(history, factors, _SEASON)
+    levels = seasoned.groupBy(*_SERIES).agg(
+        _mean_log_above(F.col("factor"), freshness).alias("level"),
+        (F.sum("paid").cast("double") / F.sum("bills")).alias("baseline_amount"),
+        F.sum("bills").alias("bills"),
     )
-    known = join_per_group(usable.where(F.col("date") >= first_day), levels.where(count >= MIN_HISTORY), series)
+
+    new = usable.where(F.col("date") >= first_day)
+    known = join_per_group(new, levels.where(F.col("bills") >= MIN_HISTORY), _SERIES)
     expected = F.exp(F.col("level") + F.zeroifnull("factor"))
-    return join_per_group(known, factors, season, "left").select(
-        "budget_id", "id", "date", "payee_name", amount, "baseline_amount", expected.alias("expected_amount")
+    return join_per_group(known, factors, _SEASON, "left").select(
+        "budget_id", "id", "date", "payee_name", "amount_spent", "baseline_amount", expected.alias("expected_amount")
     )

@@ -17,15 +17,15 @@ from pennyloom.sources.warehouse import Warehouse
 
 
 def suggest_categories(
-    spark: SparkSession, data_dir: str, held_out_from: date = date(2025, 5, 1), warehouse_dir: str | None = None
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, held_out_from: date = date(2025, 5, 1)
 ) -> DataFrame:
     """A category for every uncategorised transaction, and for the held-out labelled ones to show the accuracy."""
     warehouse = Warehouse(spark, warehouse_dir)
     dated = models.spend_rows(spark, data_dir).where(F.col("date").isNotNull())
-    is_old, category = F.col("date") < held_out_from, F.col("category_name")
-    model = warehouse.store("category_model", categories.learn_categories(dated.where(categories.is_labelled() & is_old)))
+    is_old, is_labelled, category = F.col("date") < held_out_from, categories.is_labelled(), F.col("category_name")
+    model = warehouse.store("category_model", categories.learn_categories(dated.where(is_labelled & is_old)))
 
-    kind = F.when(category == categories.UNCATEGORIZED, "unlabelled").when(categories.is_labelled() & ~is_old, "held_out")
+    kind = F.when(category == categories.UNCATEGORIZED, "unlabelled").when(is_labelled & ~is_old, "held_out")
     wanted = dated.where(kind.isNotNull()).select("budget_id", "id", kind.alias("kind"), "payee_name", category)
     is_right = F.when(F.col("kind") == "held_out", category.eqNullSafe(F.col("suggested_category")))
     scored = categories.suggest_categories(model, wanted)
@@ -36,8 +36,8 @@ def suggest_categories(
 def route_questions(
     spark: SparkSession,
     data_dir: str,
-    held_out_from: datetime = datetime(2025, 6, 1, tzinfo=UTC),
     warehouse_dir: str | None = None,
+    held_out_from: datetime = datetime(2025, 6, 1, tzinfo=UTC),
 ) -> DataFrame:
     """The named query that each held-out question is predicted to need, next to the one that was called."""
     warehouse = Warehouse(spark, warehouse_dir)
@@ -52,7 +52,7 @@ def route_questions(
 
 
 def forecast_monthly_spend(
-    spark: SparkSession, data_dir: str, first_month: date = date(2025, 4, 1), warehouse_dir: str | None = None
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, first_month: date = date(2025, 4, 1)
 ) -> DataFrame:
     """Each budget's predicted and actual spending for three months, judged against repeating the last month."""
     scored = forecasts.forecast_monthly_spend(models.spend_rows(spark, data_dir), first_month)
@@ -62,11 +62,12 @@ def forecast_monthly_spend(
 
 
 def forecast_utility_bills(
-    spark: SparkSession, data_dir: str, first_day: date = date(2025, 1, 1), warehouse_dir: str | None = None
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, first_day: date = date(2025, 1, 1)
 ) -> DataFrame:
     """The amount to expect for each new utility bill, judged against the mean of its payee's earlier bills."""
     enriched = enrich_transactions(models.stage_transactions(spark, data_dir))
-    scored = forecasts.forecast_utility_bills(utility_bills(enriched, Dataset(spark, data_dir).category_rules), first_day)
+    bills = utility_bills(enriched, Dataset(spark, data_dir).category_rules)
+    scored = forecasts.forecast_utility_bills(bills, first_day)
     measures = evaluation.errors("amount_spent", "expected_amount", "baseline_amount")
     return evaluation.publish(Warehouse(spark, warehouse_dir), "bill_forecast", scored, measures)
 

@@ -30,7 +30,8 @@ def learn_routes(calls: DataFrame) -> DataFrame:
     per_tool = (F.count_if(F.col("tool_name") == tool).alias(tool) for tool in TOOLS)
     wordings = shared(calls.groupBy(F.lower("question").alias("wording")).agg(*per_tool))
     sums = [F.sum(tool).alias(tool) for tool in TOOLS]
-    counts = _with_terms(wordings).groupBy("term").agg(*sums).withColumn("calls", wordings.agg(F.struct(*sums)).scalar())
+    calls_per_tool = wordings.agg(F.struct(*sums)).scalar()
+    counts = _with_terms(wordings).groupBy("term").agg(*sums).withColumn("calls", calls_per_tool)
 
     def weight(tool: str) -> Column:
         chances = F.when(F.col("term") == _ANY_QUESTION, 1).otherwise(F.col("calls")[tool] + 2 * _SMOOTHING)

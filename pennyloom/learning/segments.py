@@ -1,37 +1,30 @@
 """Grouping budgets by their spending mix with k-means.
 
-Profiles stay in long form, one row per budget and category, so any number of categories works. Starting
-centres are the best of several tries on a fixed-size sample; Lloyd's steps then run over all budgets.
+A budget's *profile* holds each category's share of its spending. Profiles are kept in long form, one row per budget
+and category, so mean profiles and distances are exact for any number of categories.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from math import ceil
 
-import numpy as np
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pennyloom.functions.money import CENTS_TOTAL, ratio
 from pennyloom.operators.joins import join_per_group
-from pennyloom.sources.scratch import materialize
+from pennyloom.sources.scratch import cached, materialize
 
 SEGMENTS = 5
 
-# Centres are steered by the weightiest categories only, which bounds their size. Distances use all.
-MAX_AXES = 256
-SEEDING_BUDGETS = 2000
+# For k-means the weightiest categories get an axis each, and all others share one more.
+MAX_AXES = 255
 
-_SEEDING_TRIES = 10
-_MAX_STEPS = 20
-
-# Centres have settled once no share in them moves by more than this.
-_SETTLED = 0.005
-
-
-def _exact_sum(value: Column) -> Column:
-    """Aggregate: a sum of shares or their squares that does not depend on the order of the rows."""
-    return F.sum(value.cast("decimal(28,20)")).cast("double")
+_SEEDS = (0, 1)
+_BUDGETS_PER_TASK = 100_000
 
 
 @dataclass(frozen=True)
@@ -42,6 +35,11 @@ class Segmentation:
     profiles: DataFrame
 
 
+def _exact_sum(value: Column) -> Column:
+    """Aggregate: a sum of shares or their squares that does not depend on the order of the rows."""
+    return F.sum(value.cast("decimal(28,20)")).cast("double")
+
+
 def _shares(spend: DataFrame) -> DataFrame:
     charges = spend.where(F.col("amount_spent") > 0)
     parts = charges.groupBy("budget_id", "category_name").agg(F.sum("amount_spent").alias("spend"))
@@ -50,92 +48,59 @@ def _shares(spend: DataFrame) -> DataFrame:
     return join_per_group(parts, totals, ["budget_id"]).select("budget_id", "category_name", "total_spend", share)
 
 
-def _one_try(points: np.ndarray, count: int, random: np.random.Generator) -> tuple[float, np.ndarray]:
-    """k-means++ on the sample: the sum of squared distances, and the centres."""
-
-    def squared_distances(centres: np.ndarray) -> np.ndarray:
-        return ((points[:, None, :] - centres) ** 2).sum(axis=2)
-
-    centres = points[[random.integers(len(points))]]
-    while len(centres) < count and (gaps := squared_distances(centres).min(axis=1)).any():
-        centres = np.vstack([centres, points[random.choice(len(points), p=gaps / gaps.sum())]])
-    for _ in range(_MAX_STEPS):
-        nearest = squared_distances(centres).argmin(axis=1)
-        before, centres = centres, np.array([points[nearest == index].mean(axis=0) for index in np.unique(nearest)])
-        if np.array_equal(before, centres):
-            break
-    return squared_distances(centres).min(axis=1).sum(), centres
+def _as_vectors(shares: DataFrame) -> DataFrame:
+    """Each budget's profile as the vector ``features``."""
+    weights = shares.groupBy("category_name").agg(_exact_sum(F.col("share")).alias("weight"))
+    names = [row.category_name for row in weights.orderBy(F.desc("weight"), "category_name").take(MAX_AXES)]
+    # A category that is not among the names has position 0.
+    axis = F.array_position(F.lit(names).cast("array<string>"), F.col("category_name")).cast("int")
+    cells = shares.groupBy("budget_id", axis.alias("axis")).agg(_exact_sum(F.col("share")).alias("share"))
+    mixes = cells.groupBy("budget_id").agg(F.map_from_entries(F.collect_list(F.struct("axis", "share"))).alias("mix"))
+    dense = F.transform(F.sequence(F.lit(0), F.lit(len(names))), lambda place: F.zeroifnull(F.col("mix")[place]))
+    return mixes.select("budget_id", array_to_vector(dense).alias("features"))
+
+
+def _clusters(shares: DataFrame, count: int) -> DataFrame:
+    """Each budget's ``cluster`` in the tighter of two k-means runs."""
+    budgets = shares.select("budget_id").distinct()
+    tasks = ceil(budgets.count() / _BUDGETS_PER_TASK)
+    if not tasks:
+        return budgets.withColumn("cluster", F.lit(0))
+    # A seed repeats a run only if the rows lie in the same tasks in the same order.
+    with cached(_as_vectors(shares).repartition(tasks, "budget_id").sortWithinPartitions("budget_id")) as points:
+        runs = (KMeans(k=count, seed=seed, predictionCol="cluster").fit(points) for seed in _SEEDS)
+        best = min(runs, key=lambda model: model.summary.trainingCost)
+        return materialize(best.transform(points).select("budget_id", "cluster"), "clusters")
+
+
+def _mean_profiles(assigned: DataFrame, clusters: DataFrame) -> DataFrame:
+    """Each cluster's ``mean_share`` per category, with its ``segment`` number, which follows its lowest budget id."""
+    sizes = clusters.groupBy("cluster").agg(F.count("*").alias("budgets"), F.min("budget_id").alias("lowest_id"))
+    lowest_ids = sizes.agg(F.sort_array(F.collect_list("lowest_id"))).scalar()
+    segments = sizes.withColumn("segment", F.array_position(lowest_ids, F.col("lowest_id")).cast("int"))
+    sums = assigned.groupBy("cluster", "category_name").agg(_exact_sum(F.col("share")).alias("sum"))
+    return sums.join(segments, "cluster").select(
+        "cluster", "segment", "budgets", "category_name", (F.col("sum") / F.col("budgets")).alias("mean_share")
+    )
 
 
-def _starting_centres(placed: DataFrame, axes: int, count: int) -> np.ndarray:
-    mixes = placed.groupBy("budget_id").agg(
-        F.map_from_entries(F.collect_list(F.when(F.col("axis").isNotNull(), F.struct("axis", "share")))).alias("mix")
-    )
-    sample = mixes.orderBy(F.xxhash64("budget_id"), "budget_id").take(SEEDING_BUDGETS)
-    points = np.zeros((max(len(sample), 1), axes))
-    for index, (_, mix) in enumerate(sample):
-        points[index, list(mix)] = list(mix.values())
-    random = np.random.default_rng(0)
-    return min((_one_try(points, count, random) for _ in range(_SEEDING_TRIES)), key=lambda result: result[0])[1]
-
-
-def _with_nearest(placed: DataFrame, centres: np.ndarray) -> DataFrame:
-    """Each budget with the index of its nearest ``centre``: the least of |centre|² - 2 centre·profile."""
-    costs = (
-        F.struct(
-            (float(centre @ centre) - 2 * F.zeroifnull(_exact_sum(F.get(F.lit(centre), "axis") * F.col("share")))).alias("cost"),
-            F.lit(index).alias("index"),
-        )
-        for index, centre in enumerate(centres)
+def _with_distance(assigned: DataFrame, means: DataFrame) -> DataFrame:
+    """One row per budget. The categories that it lacks enter its distance through the mean profile's own length."""
+    mean, share = F.col("mean_share"), F.col("share")
+    lengths = means.groupBy("segment").agg(_exact_sum(mean * mean).alias("squared_length"))
+    offsets = (
+        assigned.join(means, ["cluster", "category_name"])
+        .groupBy("budget_id", "total_spend", "segment")
+        .agg(_exact_sum(share * (share - 2 * mean)).alias("offset"))
     )
-    return placed.groupBy("budget_id").agg(F.array_min(F.array(*costs))["index"].alias("centre"))
+    distance = F.sqrt(F.greatest(F.col("squared_length") + F.col("offset"), F.lit(0.0)))
+    return offsets.join(lengths, "segment").select("budget_id", "total_spend", "segment", distance.alias("distance"))
 
 
 def segment_budgets(spend: DataFrame, count: int = SEGMENTS) -> Segmentation:
     """Sort the budgets with any charges into at most ``count`` segments, numbered by their lowest budget id."""
     shares = materialize(_shares(spend), "spending-mix")
-    weights = shares.groupBy("category_name").agg(_exact_sum(F.col("share")).alias("weight"))
-    axes = [row.category_name for row in weights.orderBy(F.desc("weight"), "category_name").take(MAX_AXES)] or [""]
-    axis = F.nullif(F.array_position(F.lit(axes), F.col("category_name")), F.lit(0)).cast("int") - 1
-    placed = shares.withColumn("axis", axis)
-
-    centres = _starting_centres(placed, len(axes), count)
-    for _ in range(_MAX_STEPS):
-        nearest = materialize(_with_nearest(placed, centres), "segments")
-        sizes = nearest.groupBy("centre").agg(F.count("*").alias("budgets"), F.min("budget_id").alias("lowest_id"))
-        sums = placed.join(nearest, "budget_id").groupBy("centre", "category_name", "axis").agg(_exact_sum(F.col("share")).alias("sum"))
-        means = materialize(sums.join(sizes, "centre").withColumn("mean_share", F.col("sum") / F.col("budgets")), "centres")
-        before, centres = centres, _as_centres(means, centres)
-        if np.abs(centres - before).max() <= _SETTLED:
-            break
-    return _described(shares.join(nearest, "budget_id"), means)
-
-
-def _as_centres(means: DataFrame, before: np.ndarray) -> np.ndarray:
-    """The mean profiles along the axes; a centre without members stays where it was."""
-    cells = means.where(F.col("axis").isNotNull()).select("centre", "axis", "mean_share").collect()
-    centres = before.copy()
-    centres[[cell.centre for cell in cells]] = 0
-    for centre, axis, mean_share in cells:
-        centres[centre, axis] = mean_share
-    return centres
-
-
-def _described(assigned: DataFrame, means: DataFrame) -> Segmentation:
-    """Number the segments, and measure each budget against its segment's mean over all categories."""
-    mean, share = F.col("mean_share"), F.col("share")
-    lowest_ids = means.agg(F.sort_array(F.collect_set("lowest_id"))).scalar()
-    segments = (
-        means.groupBy("centre", "lowest_id")
-        .agg(_exact_sum(mean * mean).alias("squared_length"))
-        .withColumn("segment", F.array_position(lowest_ids, F.col("lowest_id")).cast("int"))
-    )
-    # The categories that a budget lacks enter through the mean profile's own length.
-    offsets = assigned.join(means, ["centre", "category_name"]).groupBy("budget_id", "total_spend", "centre").agg(
-        _exact_sum(share * (share - 2 * mean)).alias("offset")
-    )
-    distance = F.sqrt(F.greatest(F.col("squared_length") + F.col("offset"), F.lit(0.0)))
-    return Segmentation(
-        members=offsets.join(segments, "centre").select("budget_id", "total_spend", "segment", distance.alias("distance")),
-        profiles=means.join(segments, "centre").select("segment", "budgets", "category_name", mean),
-    )
+    clusters = _clusters(shares, count)
+    assigned = shares.join(clusters, "budget_id")
+    means = materialize(_mean_profiles(assigned, clusters), "mean-profiles")
+    return Segmentation(members=_with_distance(assigned, means), profiles=means.drop("cluster"))

@@ -103,7 +103,8 @@ def last_used_first(usage: DataFrame) -> DataFrame:
 def account_balances(ledger: DataFrame) -> DataFrame:
     """The unrounded settled and pending balance of every account id, from all its live rows, and its last use."""
     amount, settled = dollars(F.col("amount")), is_settled().eqNullSafe(True)
-    return ledger.where(is_live()).groupBy("budget_id", "account_id").agg(
+    live = ledger.where(is_live())
+    return live.groupBy("budget_id", "account_id").agg(
         sum_or_zero(F.when(settled, amount), UNROUNDED).alias("settled_balance"),
         sum_or_zero(F.when(~settled, amount), UNROUNDED).alias("pending_balance"),
         F.count("*").alias("transaction_count"),

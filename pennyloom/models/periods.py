@@ -30,7 +30,7 @@ def monthly_spend(spend: DataFrame) -> DataFrame:
     return _monthly_total(spend, "amount_spent", "total_spend")
 
 
-def savings_report(months: DataFrame) -> DataFrame:
+def _with_savings(months: DataFrame) -> DataFrame:
     """Add the savings figures to months that have ``total_income`` and ``total_spend``.
 
     Unknown spending is not taken as zero, and undated spending is not set against undated income.
@@ -51,19 +51,24 @@ def savings_report(months: DataFrame) -> DataFrame:
 
 def monthly_savings(income_by_month: DataFrame, spend_by_month: DataFrame) -> DataFrame:
     """What was saved in each month that has income, from the two monthly reports."""
-    return savings_report(income_by_month.join(spend_by_month.select(*MONTH, "total_spend"), MONTH, "left"))
+    return _with_savings(income_by_month.join(spend_by_month.select(*MONTH, "total_spend"), MONTH, "left"))
 
 
-def savings_from_transactions(enriched: DataFrame) -> DataFrame:
-    """The rows of ``monthly_savings`` straight from enriched transactions: one scan, one shuffle, no join."""
+def monthly_flows(enriched: DataFrame) -> DataFrame:
+    """Both monthly totals side by side, and whether the month ``has_income`` and ``has_spend`` rows at all."""
     earned, spent = F.col("earned"), F.col("spent")
     flagged = enriched.select(*MONTH, "amount", is_income().alias("earned"), is_spend().alias("spent"))
-    months = flagged.groupBy(*MONTH).agg(
+    return flagged.groupBy(*MONTH).agg(
         F.bool_or(earned).alias("has_income"),
+        F.bool_or(spent).alias("has_spend"),
         F.sum(F.when(earned, F.col("amount"))).alias("total_income"),
         (-F.sum(F.when(spent, F.col("amount")))).alias("total_spend"),
     )
-    return savings_report(months.where("has_income"))
+
+
+def savings_from_transactions(enriched: DataFrame) -> DataFrame:
+    """The rows of ``monthly_savings`` straight from enriched transactions: one scan, one shuffle, no join."""
+    return _with_savings(monthly_flows(enriched).where("has_income"))
 
 
 def weekly_spend(spend: DataFrame) -> DataFrame:

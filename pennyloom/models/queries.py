@@ -27,6 +27,12 @@ def _unlabelled(spark: SparkSession, data_dir: str) -> DataFrame:
     return transactions.enrich_transactions(stage_transactions(spark, data_dir))
 
 
+def _repeat_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Haircut and gas purchases. Their reports do not look at payees, and so need no rules at all."""
+    staged = transactions.stage_transactions(Dataset(spark, data_dir).ledger)
+    return frequency.repeat_purchases(transactions.enrich_transactions(staged))
+
+
 def income_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transactions that count as income."""
     return transactions.income_rows(_unlabelled(spark, data_dir))
@@ -62,6 +68,11 @@ def card_usage(spark: SparkSession, data_dir: str, today: date = SNAPSHOT_DAY) -
     return accounts.card_usage(_unlabelled(spark, data_dir), today)
 
 
+def account_balances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every account's settled and pending balance and last use."""
+    return accounts.account_balances(Dataset(spark, data_dir).ledger)
+
+
 def utility_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each utility bill against its payee's previous and twelfth-previous bill."""
     return utilities.utility_trends(_unlabelled(spark, data_dir), Dataset(spark, data_dir).category_rules)
@@ -69,14 +80,14 @@ def utility_trends(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def transaction_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """The time between successive haircut and gas purchases."""
-    return frequency.transaction_frequency(frequency.repeat_purchases(_unlabelled(spark, data_dir)))
+    return frequency.transaction_frequency(_repeat_purchases(spark, data_dir))
 
 
 def next_projected_date(spark: SparkSession, data_dir: str, today: date = SNAPSHOT_DAY) -> DataFrame:
     """When the next haircut or gas purchase is due."""
-    return frequency.next_projected_date(frequency.repeat_purchases(_unlabelled(spark, data_dir)), today)
+    return frequency.next_projected_date(_repeat_purchases(spark, data_dir), today)
 
 
 def projection_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far off that projection would have been in the past."""
-    return frequency.projection_backtest(frequency.repeat_purchases(_unlabelled(spark, data_dir)))
+    return frequency.projection_backtest(_repeat_purchases(spark, data_dir))

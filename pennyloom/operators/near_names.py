@@ -36,21 +36,20 @@ _OWN_SEGMENTS = [(0, segment, 0) for segment in range(_SEGMENTS)]
 
 def _blocked(rows: DataFrame, placements: Sequence[tuple[int, int, int]]) -> DataFrame:
     """One row per placement, with that segment moved from ``rest`` into the ``block`` key."""
-    rest, placement = F.col("rest"), F.col("placement")
-    length, segment = F.length(rest) - placement[0], placement[1]
+    rest = F.col("rest")
+    longer, segment, shift = (F.col("placement")[place] for place in range(3))
+    length = F.length(rest) - longer
 
     def cut(index: Column) -> Column:
-        return F.floor(index * length / _SEGMENTS).cast("int") + placement[2]
+        return F.floor(index * length / _SEGMENTS).cast("int") + shift
 
     start, end = cut(segment), cut(segment + 1)
     placed = rows.withColumn("placement", F.explode(F.lit([list(option) for option in placements])))
+    fitting = placed.where((length >= 0) & (start >= 0) & (end <= F.length(rest)))
     # Two blocks that hash alike merely add candidates, which the distance test then drops.
-    return placed.where((length >= 0) & (start >= 0) & (end <= F.length(rest))).withColumns(
-        {
-            "block": F.xxhash64("block", length, segment, rest.substr(start + 1, end - start)),
-            "rest": F.concat(F.left(rest, start), F.substr(rest, end + 1)),
-        }
-    ).drop("placement")
+    block = F.xxhash64("block", length, segment, rest.substr(start + 1, end - start))
+    remainder = F.concat(F.left(rest, start), F.substr(rest, end + 1))
+    return fitting.withColumns({"block": block, "rest": remainder}).drop("placement")
 
 
 def near_pairs(probes: DataFrame, targets: DataFrame, keys: Sequence[str], block_size: int = BLOCK_SIZE) -> DataFrame:

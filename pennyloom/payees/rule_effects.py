@@ -13,24 +13,33 @@ from pennyloom.functions.text import unify_apostrophes
 from pennyloom.operators.columns import union_all
 from pennyloom.rules import PayeeRules
 
+_FATES = pa.schema(
+    {"corrected": pa.string(), "status": pa.string(), "final_name": pa.string(), "more_passes": pa.int32()}
+)
+
 
 def _unified_names(ledger: DataFrame) -> DataFrame:
     named = ledger.where(F.col("payee_name").isNotNull())
     return named.select("budget_id", unify_apostrophes(F.col("payee_name")).alias("payee_name"))
 
 
+def _matching_rules(lower_name: Column, rules: PayeeRules) -> Column:
+    """All rules that a name matches, in the order in which they are tried."""
+    hits = (
+        F.when(matches(lower_name, rule.pattern), F.struct(F.lit(rule.rule_id), F.lit(rule.corrected_name)))
+        for rule in rules.rules
+    )
+    return F.array_compact(F.array(*hits).cast("array<struct<rule_id:bigint,corrected_name:string>>"))
+
+
 def rule_coverage(ledger: DataFrame, rules: PayeeRules) -> DataFrame:
     """For each rule, the rows that it matches and wins, and whether it is ``unused``, ``shadowed`` or ``active``."""
-    lower_name = F.col("lower_name")
-    hits = F.array(
-        *(F.when(matches(lower_name, rule.pattern), F.struct(F.lit(rule.rule_id), F.lit(rule.corrected_name))) for rule in rules.rules)
-    ).cast("array<struct<rule_id:bigint,corrected_name:string>>")
     matched = (
         _unified_names(ledger)
         .groupBy("budget_id", "payee_name")
         .count()
         .withColumn("lower_name", F.lower("payee_name"))
-        .select("*", F.posexplode(F.array_compact(hits)).alias("turn", "rule"))
+        .select("*", F.posexplode(_matching_rules(F.col("lower_name"), rules)).alias("turn", "rule"))
         .select("budget_id", "payee_name", "count", "rule.*", (F.col("turn") == 0).alias("won"))
     )
     rule_ids = F.lit([rule.rule_id for rule in rules.rules]).cast("array<bigint>")
@@ -75,8 +84,7 @@ def settle_corrections(ledger: DataFrame, rules: PayeeRules) -> DataFrame:
     """
     spark = ledger.sparkSession
     successors = _successors(spark, rules)
-    schema = pa.schema({"corrected": pa.string(), "status": pa.string(), "final_name": pa.string(), "more_passes": pa.int32()})
-    fates = spark.createDataFrame(pa.Table.from_pylist([_fate(name, successors) for name in successors], schema))
+    fates = spark.createDataFrame(pa.Table.from_pylist([_fate(name, successors) for name in successors], _FATES))
 
     name, corrected = F.col("payee_name"), F.col("corrected")
     names = _unified_names(ledger).groupBy(name).agg(F.count("*").alias("row_count"), name.alias("corrected"))

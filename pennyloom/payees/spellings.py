@@ -16,21 +16,24 @@ from pennyloom.sources.scratch import materialize
 MIN_NAME_LENGTH = 6
 
 
+def _links(uses: DataFrame) -> DataFrame:
+    """Edges between names that share a value. Each is tied to the least of them, so n names make n edges."""
+    name, link = F.col("payee_name"), ["budget_id", "kind", "value"]
+    shareable = F.posexplode(F.array("payee_id", "import_payee_name")).alias("kind", "value")
+    values = uses.select("budget_id", name, shareable).where(F.col("value") != "")
+    edges = join_per_group(values, values.groupBy(*link).agg(F.min(name).alias("parent")), link)
+    return edges.where(name != F.col("parent")).select("budget_id", name.alias("node"), "parent")
+
+
 def alias_groups(ledger: DataFrame) -> DataFrame:
     """Group each budget's raw payee names that are chained together by payee ids or bank names.
 
-    The group's commonest name is its ``canonical_name``. Names that share a value are tied to the least of
-    them, not to each other, so a value shared by n names makes n edges.
+    The group's commonest name is its ``canonical_name``.
     """
     name = F.col("payee_name")
     named = ledger.where(is_live() & (name != ""))
     uses = materialize(named.groupBy("budget_id", name, "payee_id", "import_payee_name").count(), "payee-uses")
-
-    link = ["budget_id", "kind", "value"]
-    values = uses.select("budget_id", name, F.posexplode(F.array("payee_id", "import_payee_name")).alias("kind", "value"))
-    linked = values.where(F.col("value") != "")
-    edges = join_per_group(linked, linked.groupBy(*link).agg(F.min(name).alias("parent")), link)
-    roots = connected_components(edges.where(name != F.col("parent")).withColumn("node", name), ["budget_id"])
+    roots = connected_components(_links(uses), ["budget_id"])
 
     names = shared(
         uses.groupBy("budget_id", name)
@@ -57,7 +60,8 @@ def similar_names(staged: DataFrame) -> DataFrame:
     # A name with a single row is more common than no other.
     pairs = near_pairs(names, names.where(F.col("rows") > 1), ["budget_id"])
     best = F.min(F.struct("distance", (-F.col("target.rows")).alias("rank"), "target.name", "target.rows"))
-    return pairs.where(F.col("target.rows") > F.col("probe.rows")).groupBy("probe").agg(best.alias("best")).select(
+    chosen = pairs.where(F.col("target.rows") > F.col("probe.rows")).groupBy("probe").agg(best.alias("best"))
+    return chosen.select(
         "probe.budget_id",
         "probe.name",
         F.col("best.name").alias("suggestion"),

@@ -1,4 +1,4 @@
-"""Answering a log of calls and keeping the answers."""
+"""Answering logged calls and chat questions, writing the weekly message, and keeping the results."""
 
 from __future__ import annotations
 
@@ -6,11 +6,15 @@ from pyspark.sql import DataFrame
 
 from pennyloom.assistant.answers import answer_calls
 from pennyloom.assistant.calls import validate_tool_calls
+from pennyloom.assistant.conversations import key_messages
+from pennyloom.assistant.digest import summary_text
 from pennyloom.assistant.documents import answer_documents
+from pennyloom.assistant.free_questions import answer_questions
 from pennyloom.sources.scratch import temporary_results
 from pennyloom.sources.warehouse import Warehouse
 
-ANSWER_ROWS, ANSWER_DOCUMENTS = "call_answer_rows", "call_answers"
+ANSWER_ROWS, ANSWER_DOCUMENTS, REPLIES = "call_answer_rows", "call_answers", "question_replies"
+DIGEST, DIGEST_MESSAGES = "weekly_digest", "weekly_messages"
 
 
 def answer_call_log(warehouse: Warehouse, ledger: DataFrame, calls: DataFrame) -> DataFrame:
@@ -19,3 +23,14 @@ def answer_call_log(warehouse: Warehouse, ledger: DataFrame, calls: DataFrame) -
         answers = warehouse.store(ANSWER_ROWS, answer_calls(ledger, validate_tool_calls(calls)))
     warehouse.table(ANSWER_DOCUMENTS).replace(answer_documents(answers))
     return answers.drop("tool_name")
+
+
+def answer_chat_log(warehouse: Warehouse, ledger: DataFrame, events: DataFrame) -> DataFrame:
+    """Store and return a reply to every question in a log of chat events."""
+    with temporary_results(warehouse.spark):
+        return warehouse.store(REPLIES, answer_questions(ledger, key_messages(events)))
+
+
+def publish_digest(warehouse: Warehouse, digest: DataFrame) -> DataFrame:
+    """Store the weekly figures and each budget's chat message, and return the messages."""
+    return warehouse.store(DIGEST_MESSAGES, summary_text(warehouse.store(DIGEST, digest)))

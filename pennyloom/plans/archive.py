@@ -15,6 +15,8 @@ from pennyloom.sources.csv_export import day_folder, replace_days
 from pennyloom.sources.scratch import materialize
 from pennyloom.sources.warehouse import Warehouse
 
+_DAY = ["budget_id", "file_day"]
+
 
 def read_archive(warehouse: Warehouse) -> DataFrame:
     """The archive as one typed table. Records with the wrong number of fields go to quarantine."""
@@ -25,30 +27,40 @@ def read_archive(warehouse: Warehouse) -> DataFrame:
     return csv_archive.typed_records(records)
 
 
-def replace_window(warehouse: Warehouse, records: DataFrame, today: date, days_back: int = DAYS_BACK) -> DataFrame:
-    """Replace the archive's last days with the latest version of ``records``, and list what happened.
+def _holdings(warehouse: Warehouse) -> DataFrame:
+    """Per budget and day with a file, even an empty one, the number of its records and the sum of their amounts."""
+    spark, root = warehouse.spark, warehouse.exports
+    records = csv_archive.typed_records(csv_archive.split_records(csv_archive.read_files(spark, root)))
+    found = union_all([records.withColumn("is_record", F.lit(True)), csv_archive.budget_files(spark, root)])
+    return found.groupBy(*_DAY).agg(F.count("is_record").alias("rows_before"), F.try_sum("amount").alias("old_amount"))
 
-    The list has a row per budget and day of the window, and one for each other day on which a budget has a
-    file. Its ``action`` is ``kept``, ``written``, ``emptied`` or ``empty``, counted from the files themselves.
-    """
-    spark, root, start = warehouse.spark, warehouse.exports, today - timedelta(days=days_back)
-    day = ["budget_id", "file_day"]
-    archived = csv_archive.typed_records(csv_archive.split_records(csv_archive.read_files(spark, root)))
-    found = union_all([archived.withColumn("rows_before", F.lit(1)), csv_archive.budget_files(spark, root)])
-    before = materialize(found.groupBy(*day).agg(F.sum("rows_before").alias("rows_before"), F.try_sum("amount").alias("old_amount")), "archive")
 
-    latest = materialize(latest_versions(records).select(*EXPORT_COLUMNS), "export")
-    after = replace_days(latest, root, start, today).select("budget_id", F.col("date").alias("file_day"), "id", "amount")
-    budgets = union_all([before, latest]).select("budget_id").distinct()
-    window_days = budgets.withColumn("file_day", F.explode(F.sequence(F.lit(start), F.lit(today))))
+def _manifest(before: DataFrame, written: DataFrame, budgets: DataFrame, start: date, end: date) -> DataFrame:
+    window_days = budgets.withColumn("file_day", F.explode(F.sequence(F.lit(start), F.lit(end))))
+    new_rows = written.select("budget_id", F.col("date").alias("file_day"), "id", "amount")
+    days = union_all([before, new_rows, window_days]).groupBy(*_DAY)
 
-    kept = ~F.col("file_day").between(start, today)
+    kept = ~F.col("file_day").between(start, end)
     rows_before, rows_written = F.zeroifnull(F.sum("rows_before")), F.count("id")
     action = F.when(kept, "kept").when(rows_written > 0, "written").when(rows_before > 0, "emptied").otherwise("empty")
-    return union_all([before, after, window_days]).groupBy(*day).agg(
+    return days.agg(
         day_folder("file_day").alias("folder"),
         action.alias("action"),
         rows_before.alias("rows_before"),
         F.when(kept, rows_before).otherwise(rows_written).alias("rows_after"),
         F.try_sum(F.when(kept, F.col("old_amount")).otherwise(F.col("amount"))).alias("amount_after"),
     )
+
+
+def replace_window(warehouse: Warehouse, records: DataFrame, today: date, days_back: int = DAYS_BACK) -> DataFrame:
+    """Replace the archive's last days with the latest version of ``records``, and list what happened.
+
+    The list has a row per budget and day of the window, and one for each other day on which a budget has a
+    file. Its ``action`` is ``kept``, ``written``, ``emptied`` or ``empty``, counted from the files themselves.
+    """
+    start = today - timedelta(days=days_back)
+    # The old files are counted for good before any of them is replaced.
+    before = materialize(_holdings(warehouse), "archive")
+    latest = materialize(latest_versions(records).select(*EXPORT_COLUMNS), "export")
+    written = replace_days(latest, warehouse.exports, start, today)
+    return _manifest(before, written, union_all([before, latest]).select("budget_id").distinct(), start, today)

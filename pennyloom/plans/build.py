@@ -7,7 +7,7 @@ derived from it. All other budgets go on.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import date
 
@@ -20,24 +20,27 @@ from pennyloom.models import accounts, frequency, periods, transactions, utiliti
 from pennyloom.operators.columns import union_all
 from pennyloom.quality.checks import MODEL_KEYS, key_failures, report_failures
 from pennyloom.rules import CategoryRules, PayeeRules
+from pennyloom.sources.published import PublishedTable
 from pennyloom.sources.warehouse import Warehouse
 
-# Each table with the tables that it is made from. Those of one layer do not depend on each other.
-LAYERS: tuple[dict[str, tuple[str, ...]], ...] = (
-    {"stage_transactions": ()},
-    {"enrich_transactions": ("stage_transactions",)},
-    dict.fromkeys(
-        ("income_rows", "spend_rows", "card_usage", "utility_trends", "transaction_frequency"), ("enrich_transactions",)
-    ),
-    {
-        "monthly_income": ("income_rows",),
-        "monthly_spend": ("spend_rows",),
-        "weekly_spend": ("spend_rows",),
-        "next_projected_date": ("transaction_frequency",),
-    },
-    {"monthly_savings": ("monthly_income", "monthly_spend")},
-)
-MODELS = {name: inputs for layer in LAYERS for name, inputs in layer.items()}
+# Each table with the tables that it is made from, which are listed before it. The first is made from the ledger.
+MODELS: dict[str, tuple[str, ...]] = {
+    "stage_transactions": (),
+    "enrich_transactions": ("stage_transactions",),
+    "income_rows": ("enrich_transactions",),
+    "spend_rows": ("enrich_transactions",),
+    "monthly_income": ("income_rows",),
+    "monthly_spend": ("spend_rows",),
+    "monthly_savings": ("monthly_income", "monthly_spend"),
+    "weekly_spend": ("spend_rows",),
+    "card_usage": ("enrich_transactions",),
+    "utility_trends": ("enrich_transactions",),
+    "transaction_frequency": ("enrich_transactions",),
+    "next_projected_date": ("transaction_frequency",),
+}
+
+# A table's control total sums the first of these columns that it has.
+CONTROL_COLUMNS = ("total_savings", "total_income", "total_spend", "total_lifetime_spend", "amount_spent")
 
 
 def _upstream(model: str) -> set[str]:
@@ -55,86 +58,98 @@ class Build:
     category_rules: CategoryRules = CategoryRules()
 
     def build_all(self) -> None:
-        """Rebuild and check every table. Each replaces its earlier version at once, when it is complete."""
-        for layer in LAYERS:
-            self._side_by_side(self.build_one, layer)
+        """Rebuild and check every table. Each replaces its earlier version at once, when it is complete.
+
+        Tables that do not depend on each other are submitted together, so small jobs fill the gaps of large ones.
+        """
+        jobs: dict[str, Future] = {}
+
+        def build_after_inputs(model: str) -> None:
+            for parent in MODELS[model]:
+                jobs[parent].result()
+            self.build_one(model)
+
+        with ThreadPoolExecutor(len(MODELS)) as pool:
+            for model in MODELS:
+                jobs[model] = pool.submit(inheritable_thread_target(self.warehouse.spark)(build_after_inputs), model)
+        for job in jobs.values():
+            job.result()
 
     def build_one(self, model: str) -> None:
         """Rebuild and check one table from the stored tables that it depends on."""
         inputs = [self.warehouse.table(name).read() for name in MODELS[model]] or [self.ledger]
         rows = self._definitions()[model](*inputs)
         if gates := sorted(_upstream(model) & MODEL_KEYS.keys()):
-            rows = rows.join(union_all(map(self._failures_of, gates)), "budget_id", "left_anti")
+            rows = rows.join(self.failures(gates), "budget_id", "left_anti")
         self.warehouse.table(model).replace(rows)
         if model in MODEL_KEYS:
             self._check(model)
 
     def check_all(self) -> None:
         """Run the key checks on the stored tables without rebuilding any."""
-        self._side_by_side(self._check, MODEL_KEYS)
+        for model in MODEL_KEYS:
+            self._check(model)
 
-    def failures(self) -> DataFrame:
+    def failures(self, models: Iterable[str] = MODEL_KEYS) -> DataFrame:
         """The stored results: one row per budget and table with a failed check."""
-        return union_all(map(self._failures_of, MODEL_KEYS))
+        return union_all(self._failure_table(model).read() for model in models)
 
     def failed_models(self, among: Iterable[str]) -> list[str]:
         """Those of the named tables whose stored check results hold a failure."""
-        return [model for model in among if model in MODEL_KEYS and not self._failures_of(model).isEmpty()]
+        return [model for model in among if model in MODEL_KEYS and not self.failures([model]).isEmpty()]
 
     def check_results(self) -> DataFrame:
         """The stored results spelled out, twelve rows per budget."""
-        return report_failures([self.failures()], self._budgets())
+        return report_failures(self.failures(), self._budgets())
 
     def summary(self) -> DataFrame:
         """Per budget and table: ``built``, ``failed`` or ``skipped``, the stored rows, and a control total."""
-        model = F.col("model")
-        dependants = F.array(*(F.when(model.isin(list(_upstream(name))), name) for name in MODELS))
+        model, failures = F.col("model"), self.failures().select("budget_id", "model")
+        dependants = F.array_compact(F.array(*(F.when(model.isin(sorted(_upstream(name))), name) for name in MODELS)))
         facts = [
             self._budgets().withColumn("model", F.explode(F.lit(list(MODELS)))),
-            self.failures().select("budget_id", model, F.lit(True).alias("failed")),
-            self.failures().select("budget_id", F.explode(F.array_compact(dependants)).alias("model"), F.lit(True).alias("skipped")),
+            failures.withColumn("failed", F.lit(True)),
+            failures.withColumn("model", F.explode(dependants)).withColumn("skipped", F.lit(True)),
             *map(self._control_amounts, MODELS),
         ]
-        return union_all(facts).groupBy("budget_id", model).agg(
-            F.when(F.bool_or("skipped"), "skipped").when(F.bool_or("failed"), "failed").otherwise("built").alias("status"),
-            F.count("stored").alias("row_count"),
-            F.sum("amount").cast(CENTS_TOTAL).alias("total"),
-        )
+        status = F.when(F.bool_or("skipped"), "skipped").when(F.bool_or("failed"), "failed").otherwise("built")
+        total = F.sum("amount").cast(CENTS_TOTAL)
+        outcomes = union_all(facts).groupBy("budget_id", model)
+        return outcomes.agg(status.alias("status"), F.count("stored").alias("row_count"), total.alias("total"))
 
     def _definitions(self) -> dict[str, Callable[..., DataFrame]]:
         return {
-            "stage_transactions": lambda ledger: transactions.stage_transactions(ledger, self.payee_rules),
-            "enrich_transactions": lambda staged: transactions.enrich_transactions(staged, self.category_rules),
+            "stage_transactions": lambda rows: transactions.stage_transactions(rows, self.payee_rules),
+            "enrich_transactions": lambda rows: transactions.enrich_transactions(rows, self.category_rules),
             "income_rows": transactions.income_rows,
             "spend_rows": transactions.spend_rows,
-            "card_usage": lambda enriched: accounts.card_usage(enriched, self.today),
-            "utility_trends": lambda enriched: utilities.utility_trends(enriched, self.category_rules),
-            "transaction_frequency": lambda enriched: frequency.transaction_frequency(frequency.repeat_purchases(enriched)),
             "monthly_income": periods.monthly_income,
             "monthly_spend": periods.monthly_spend,
-            "weekly_spend": periods.weekly_spend,
-            "next_projected_date": lambda purchases: frequency.next_projected_date(purchases, self.today),
             "monthly_savings": periods.monthly_savings,
+            "weekly_spend": periods.weekly_spend,
+            "card_usage": lambda rows: accounts.card_usage(rows, self.today),
+            "utility_trends": lambda rows: utilities.utility_trends(rows, self.category_rules),
+            "transaction_frequency": lambda rows: frequency.transaction_frequency(frequency.repeat_purchases(rows)),
+            "next_projected_date": lambda rows: frequency.next_projected_date(rows, self.today),
         }
 
     def _check(self, model: str) -> None:
-        self.warehouse.table(f"{model}_failures").replace(key_failures(model, self.warehouse.table(model).read()))
+        stored = self.warehouse.table(model).read()
+        self._failure_table(model).replace(key_failures(stored, MODEL_KEYS[model], {model: F.lit(True)}))
 
-    def _failures_of(self, model: str) -> DataFrame:
-        return self.warehouse.table(f"{model}_failures").read()
+    def _failure_table(self, model: str) -> PublishedTable:
+        # Partitioned, the table has no files when all checks pass, and holding budgets back then costs no join.
+        return self.warehouse.table(f"{model}_failures", partition_column="model")
 
     def _budgets(self) -> DataFrame:
         return self.ledger.select("budget_id").distinct()
 
     def _control_amounts(self, model: str) -> DataFrame:
         rows = self.warehouse.table(model).read()
-        candidates = ("total_savings", "total_income", "total_spend", "total_lifetime_spend", "amount_spent")
-        amount = next((F.col(name) for name in candidates if name in rows.columns), F.lit(None))
-        return rows.select("budget_id", F.lit(model).alias("model"), F.lit(True).alias("stored"), amount.cast(CENTS_TOTAL).alias("amount"))
-
-    def _side_by_side(self, step: Callable[[str], None], models: Iterable[str]) -> None:
-        """Submit independent Spark jobs together, so that the small ones fill the gaps of the large."""
-        with ThreadPoolExecutor() as pool:
-            running = [pool.submit(inheritable_thread_target(self.warehouse.spark)(step), model) for model in models]
-        for job in running:
-            job.result()
+        amount = next((F.col(name) for name in CONTROL_COLUMNS if name in rows.columns), F.lit(None))
+        return rows.select(
+            "budget_id",
+            F.lit(model).alias("model"),
+            F.lit(True).alias("stored"),
+            amount.cast(CENTS_TOTAL).alias("amount"),
+        )

@@ -21,18 +21,28 @@ from pennyloom.sources.warehouse import Warehouse
 RESPONSES, FEED = "api_responses", "feed_records"
 
 
+def _quarantine_rejected(warehouse: Warehouse, checked: DataFrame) -> None:
+    warehouse.quarantine(RESPONSES).append_new(responses.rejected_responses(checked), ["response_id", "body"])
+
+
+def validate_responses(warehouse: Warehouse, landed: DataFrame) -> DataFrame:
+    """Quarantine the responses that must not be loaded, and store and return one verdict per response."""
+    with cached(responses.without_records(responses.check_responses(landed))) as checked:
+        _quarantine_rejected(warehouse, checked)
+        return warehouse.store("response_verdicts", checked.select(*responses.VERDICT_COLUMNS).distinct())
+
+
 @contextmanager
-def screened_responses(warehouse: Warehouse, landed: DataFrame | None = None) -> Iterator[DataFrame]:
-    """Parse responses once, quarantine the rejected ones, and offer all of them with their verdicts.
+def screened_records(warehouse: Warehouse, landed: DataFrame | None = None) -> Iterator[DataFrame]:
+    """Parse responses once, quarantine the rejected ones, and offer the typed records of the others.
 
     Without ``landed``, the responses are those in the warehouse's landing folder.
     """
     if landed is None:
         landed = read_responses(warehouse.spark, warehouse.landing(RESPONSES))
-    body_if_rejected = F.when(F.col("status") != responses.OK, F.col("body"))
-    with cached(responses.check_responses(landed).withColumn("body", body_if_rejected)) as checked:
-        warehouse.quarantine(RESPONSES).append_new(responses.rejected_responses(checked), ["response_id", "body"])
-        yield checked
+    with cached(responses.unpack_records(responses.check_responses(landed))) as unpacked:
+        _quarantine_rejected(warehouse, unpacked)
+        yield responses.records_only(unpacked)
 
 
 def export_recent_days(warehouse: Warehouse, records: DataFrame, today: date, days_back: int = DAYS_BACK) -> DataFrame:
@@ -54,11 +64,11 @@ def ingest(
     An incremental load takes the records of the last ``days_back`` days, a full refresh all of them. Neither
     removes a row. The export comes first, so it stands even if the load fails.
     """
-    with screened_responses(warehouse) as checked:
-        records = responses.accepted_records(checked)
+    counts = None if full_refresh else within_horizon(today, days_back)
+    with screened_records(warehouse) as records:
         export_recent_days(warehouse, records, today, days_back)
         warehouse.ledger.ensure()
-        warehouse.ledger.upsert(rows_to_load(records, loaded_at, None if full_refresh else within_horizon(today, days_back)))
+        warehouse.ledger.upsert(rows_to_load(records, loaded_at, counts))
 
 
 def quarantine_invalid(warehouse: Warehouse, records: DataFrame) -> None:

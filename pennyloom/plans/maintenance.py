@@ -1,4 +1,4 @@
-"""Keeping a stored report current as feed records edit the ledger, without rebuilding all of it."""
+"""Keeping stored reports current as feed records add, edit, move and delete transactions."""
 
 from __future__ import annotations
 
@@ -11,24 +11,33 @@ from pyspark.sql import functions as F
 from pennyloom.functions.dates import month_start
 from pennyloom.ingest.feed import valid_records
 from pennyloom.ingest.merge import latest_versions
+from pennyloom.models import accounts, periods
+from pennyloom.models.transactions import enrich_transactions, spend_rows, stage_transactions
 from pennyloom.operators.columns import union_all
 from pennyloom.operators.joins import join_per_group
+from pennyloom.rules import PayeeRules
 from pennyloom.sources.scratch import materialize, temporary_results
 from pennyloom.sources.warehouse import Warehouse
 
+# The ledger columns that the reports below read. The log of edits keeps no others.
+_MONEY_FIELDS = ("budget_id", "date", "amount", "cleared", "deleted")
+_MONTHLY_FIELDS = (*_MONEY_FIELDS, "payee_name", "category_name")
+_BALANCE_FIELDS = (*_MONEY_FIELDS, "account_id")
+
 
 @dataclass(frozen=True)
 class MaintainedReport:
     """A stored report over ``ledger``, which stays as it is, and all the feed records applied since.
 
-    ``compute`` is the ordinary batch definition. ``group`` names the report's key among the ledger's columns
-    and ``first_day_of_month``. Only groups that a record enters or leaves are computed again, from their
-    current rows, so any aggregate works and applying records twice or out of order does no harm.
+    ``compute`` is the ordinary batch definition, and ``fields`` are the ledger columns that it reads. ``group`` names
+    the report's key among those and ``first_day_of_month``. Only groups that a record enters or leaves are computed
+    again, from their current rows, so any aggregate works and applying records twice or out of order does no harm.
     """
 
     warehouse: Warehouse
     name: str
     ledger: DataFrame
+    fields: Sequence[str]
     group: Sequence[str]
     compute: Callable[[DataFrame], DataFrame]
 
@@ -43,11 +52,14 @@ class MaintainedReport:
         return self.warehouse.table(self.name).read()
 
     def apply(self, feed: DataFrame) -> None:
-        """Merge the inserts, updates and deletes that a batch of feed records causes into the report."""
-        edit_log = self.warehouse.table(f"{self.name}_edits")
+        """Merge the inserts, updates and deletes that a batch of feed records causes into the report.
+
+        The log keeps every version of an id, so a batch that is repeated after a stop finds the same groups again.
+        """
+        log = self.warehouse.table(f"{self.name}_edits")
+        batch = log.append(latest_versions(valid_records(feed).select("id", "arrival", *self.fields)))
+        edits = log.read()
         with temporary_results(self.warehouse.spark):
-            batch = materialize(latest_versions(valid_records(feed)), "edits", self.warehouse.spark)
-            edits = edit_log.read().unionByName(batch) if edit_log.exists() else batch
             versions = _with_month(union_all([self.ledger, edits])).join(batch, "id", "left_semi")
             touched = materialize(versions.select(*self.group).distinct(), "groups")
 
@@ -56,8 +68,6 @@ class MaintainedReport:
             current = union_all([unedited, edited]).select(*self.ledger.columns)
             untouched = join_per_group(self.read(), touched, self.group, "left_anti")
             self.warehouse.table(self.name).replace(untouched.unionByName(self.compute(current)))
-            # If the job stops here, the batch is applied again and gives the same report.
-            edit_log.append(batch)
 
     def _within(self, rows: DataFrame, groups: DataFrame) -> DataFrame:
         return join_per_group(_with_month(rows), groups, self.group, "left_semi")
@@ -67,6 +77,30 @@ def _with_month(rows: DataFrame) -> DataFrame:
     return rows.withColumn("first_day_of_month", month_start("date"))
 
 
+def spend_report(warehouse: Warehouse, ledger: DataFrame, rules: PayeeRules) -> MaintainedReport:
+    """The monthly spend report."""
+
+    def compute(rows: DataFrame) -> DataFrame:
+        return periods.monthly_spend(spend_rows(enrich_transactions(stage_transactions(rows, rules))))
+
+    return MaintainedReport(warehouse, "current_spend", ledger, _MONTHLY_FIELDS, periods.MONTH, compute)
+
+
+def savings_report(warehouse: Warehouse, ledger: DataFrame, rules: PayeeRules) -> MaintainedReport:
+    """The monthly savings report; a month that loses its last income row disappears."""
+
+    def compute(rows: DataFrame) -> DataFrame:
+        return periods.savings_from_transactions(enrich_transactions(stage_transactions(rows, rules)))
+
+    return MaintainedReport(warehouse, "current_savings", ledger, _MONTHLY_FIELDS, periods.MONTH, compute)
+
+
+def balances_report(warehouse: Warehouse, ledger: DataFrame) -> MaintainedReport:
+    """Every account's balances; its last use moves back if that row is deleted, redated or moved."""
+    account = ["budget_id", "account_id"]
+    return MaintainedReport(warehouse, "current_balances", ledger, _BALANCE_FIELDS, account, accounts.account_balances)
+
+
 def monthly_spend_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     """The ``insert``, ``update`` and ``delete`` rows that lead from one version of ``monthly_spend`` to another."""
     key = F.struct("budget_id", "year_month").alias("key")

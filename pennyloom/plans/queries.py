@@ -1,6 +1,7 @@
 """Each job run from start to end on a snapshot folder, returning what it stored.
 
-A job gets a new warehouse in the shared working folder, into which the snapshot is replayed as far as needed.
+A job works in the warehouse at ``warehouse_dir`` or, without one, in a new warehouse in the shared working folder.
+What the warehouse still lacks (a ledger, landed responses, a CSV archive) is first restored from the snapshot.
 """
 
 from __future__ import annotations
@@ -10,103 +11,103 @@ from datetime import UTC, date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pennyloom.ingest import feed, history, responses
+from pennyloom.ingest import feed, history
 from pennyloom.ingest.merge import rows_to_load
-from pennyloom.models import periods, transactions
 from pennyloom.operators.columns import union_all
-from pennyloom.plans import archive, loading, scheduled
-from pennyloom.plans.answering import answer_call_log
+from pennyloom.plans import archive, loading, maintenance, scheduled
+from pennyloom.plans.answering import DIGEST, answer_call_log
 from pennyloom.plans.build import Build
-from pennyloom.plans.maintenance import MaintainedReport, monthly_spend_changes
-from pennyloom.sources.csv_archive import unpack_archive
+from pennyloom.plans.restore import restore_archive, restore_responses
 from pennyloom.sources.database import DatabaseLedger, embedded_database_url
 from pennyloom.sources.dataset import SNAPSHOT_DAY, SNAPSHOT_TIME, Dataset
-from pennyloom.sources.landing import land
 from pennyloom.sources.warehouse import Warehouse
 
 DATABASE_URL_SETTING = "spark.pennyloom.database.url"
 
-
-def _with_responses(data: Dataset) -> Warehouse:
-    warehouse = Warehouse(data.spark)
-    land(data.table("api_responses"), warehouse.landing(loading.RESPONSES))
-    return warehouse
+# The first run after the snapshot that writes a digest: Monday, nine in the morning at home.
+NEXT_DIGEST_RUN = datetime(2025, 7, 21, 14, tzinfo=UTC)
 
 
-def _with_ledger(data: Dataset, warehouse: Warehouse | None = None) -> Warehouse:
-    warehouse = warehouse or Warehouse(data.spark)
+def _ready_to_load(data: Dataset, warehouse_dir: str | None) -> Warehouse:
+    warehouse = Warehouse(data.spark, warehouse_dir)
     warehouse.ledger.start_from(data.ledger)
+    restore_responses(warehouse, data)
     return warehouse
 
 
-def _with_archive(data: Dataset) -> Warehouse:
-    warehouse = Warehouse(data.spark)
-    unpack_archive(data.table("export_files"), warehouse.exports)
-    return warehouse
-
-
-def validate_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+def validate_responses(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The verdict on every response; those that are not ``ok`` go to quarantine."""
-    warehouse = Warehouse(spark)
-    with loading.screened_responses(warehouse, Dataset(spark, data_dir).table("api_responses")) as checked:
-        return warehouse.store("response_verdicts", responses.verdicts(checked))
+    return loading.validate_responses(Warehouse(spark, warehouse_dir), Dataset(spark, data_dir).table("api_responses"))
 
 
-def export_daily_csv(spark: SparkSession, data_dir: str, today: date = SNAPSHOT_DAY) -> DataFrame:
+def export_daily_csv(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, today: date = SNAPSHOT_DAY
+) -> DataFrame:
     """Export the last 15 days from the landed responses, and read the files back."""
-    warehouse = _with_responses(Dataset(spark, data_dir))
-    with loading.screened_responses(warehouse) as checked:
-        return loading.export_recent_days(warehouse, responses.accepted_records(checked), today)
-
-
-def _ingested(data: Dataset, now: datetime, *, full_refresh: bool) -> DataFrame:
-    warehouse = _with_ledger(data, _with_responses(data))
-    loading.ingest(warehouse, scheduled.at_home(now).date(), now, full_refresh=full_refresh)
-    return warehouse.ledger.read()
+    warehouse = Warehouse(spark, warehouse_dir)
+    restore_responses(warehouse, Dataset(spark, data_dir))
+    with loading.screened_records(warehouse) as records:
+        return loading.export_recent_days(warehouse, records, today)
 
 
-def ingest_incremental(spark: SparkSession, data_dir: str, now: datetime = SNAPSHOT_TIME) -> DataFrame:
+def ingest_incremental(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, now: datetime = SNAPSHOT_TIME
+) -> DataFrame:
     """The ledger after the routine load of the last 14 days."""
-    return _ingested(Dataset(spark, data_dir), now, full_refresh=False)
+    warehouse = _ready_to_load(Dataset(spark, data_dir), warehouse_dir)
+    loading.ingest(warehouse, scheduled.at_home(now).date(), now)
+    return warehouse.ledger.read()
 
 
-def ingest_full_refresh(spark: SparkSession, data_dir: str, now: datetime = SNAPSHOT_TIME) -> DataFrame:
+def ingest_full_refresh(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, now: datetime = SNAPSHOT_TIME
+) -> DataFrame:
     """The ledger after loading every landed record, however old."""
-    return _ingested(Dataset(spark, data_dir), now, full_refresh=True)
+    warehouse = _ready_to_load(Dataset(spark, data_dir), warehouse_dir)
+    loading.ingest(warehouse, scheduled.at_home(now).date(), now, full_refresh=True)
+    return warehouse.ledger.read()
 
 
-def bootstrap_ledger(spark: SparkSession, data_dir: str, now: datetime = SNAPSHOT_TIME) -> DataFrame:
+def bootstrap_ledger(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, now: datetime = SNAPSHOT_TIME
+) -> DataFrame:
     """A ledger that is created empty and filled from the feed."""
-    warehouse = Warehouse(spark)
+    warehouse = Warehouse(spark, warehouse_dir)
     loading.load_feed(warehouse, Dataset(spark, data_dir).table("feed_records"), now)
     return warehouse.ledger.read()
 
 
-def upsert_ledger(spark: SparkSession, data_dir: str, now: datetime = SNAPSHOT_TIME) -> DataFrame:
+def upsert_ledger(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, now: datetime = SNAPSHOT_TIME
+) -> DataFrame:
     """The stored ledger with the feed merged into it."""
-    data = Dataset(spark, data_dir)
-    warehouse = _with_ledger(data)
+    data, warehouse = Dataset(spark, data_dir), Warehouse(spark, warehouse_dir)
+    warehouse.ledger.start_from(data.ledger)
     loading.load_feed(warehouse, data.table("feed_records"), now)
     return warehouse.ledger.read()
 
 
-def correct_ledger_payees(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored ledger after its raw payee names have been rewritten by the rules."""
-    data = Dataset(spark, data_dir)
-    ledger = _with_ledger(data).ledger
-    ledger.correct_payees(data.payee_rules, run_id="first")
+def correct_ledger_payees(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, run_id: str = "first"
+) -> DataFrame:
+    """The stored ledger after its raw payee names have been rewritten by the rules, once per ``run_id``."""
+    data, ledger = Dataset(spark, data_dir), Warehouse(spark, warehouse_dir).ledger
+    ledger.start_from(data.ledger)
+    ledger.correct_payees(data.payee_rules, run_id)
     return ledger.read()
 
 
 def ledger_lookups(
     spark: SparkSession,
     data_dir: str,
+    warehouse_dir: str | None = None,
     end: date = date(2025, 6, 30),
     category: str = "Groceries",
     payee: str = "Parcelorn Online",
 ) -> DataFrame:
     """Store the ledger and serve three lookups up to ``end``: its month, and its year for a category and a payee."""
-    ledger = _with_ledger(Dataset(spark, data_dir)).ledger
+    ledger = Warehouse(spark, warehouse_dir).ledger
+    ledger.start_from(Dataset(spark, data_dir).ledger)
     new_year = end.replace(month=1, day=1)
     lookups = {
         "by_date": ledger.lookup(end.replace(day=1), end),
@@ -117,7 +118,9 @@ def ledger_lookups(
     return union_all(rows.select(F.lit(name).alias("lookup"), *shown) for name, rows in lookups.items())
 
 
-def database_ledger_sync(spark: SparkSession, data_dir: str, url: str | None = None, now: datetime = SNAPSHOT_TIME) -> DataFrame:
+def database_ledger_sync(
+    spark: SparkSession, data_dir: str, url: str | None = None, now: datetime = SNAPSHOT_TIME
+) -> DataFrame:
     """Load the ledger into a database, upsert the feed there, and read the table back.
 
     The database is ``url``, else the one in ``DATABASE_URL_SETTING``, else, on one machine, an embedded one.
@@ -128,60 +131,66 @@ def database_ledger_sync(spark: SparkSession, data_dir: str, url: str | None = N
     return database.read()
 
 
-def read_export_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_export_archive(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The CSV archive, restored to its day folders and read as one typed table."""
-    return archive.read_archive(_with_archive(Dataset(spark, data_dir)))
+    warehouse = Warehouse(spark, warehouse_dir)
+    restore_archive(warehouse, Dataset(spark, data_dir))
+    return archive.read_archive(warehouse)
 
 
-def replace_export_window(spark: SparkSession, data_dir: str, today: date = SNAPSHOT_DAY) -> DataFrame:
+def replace_export_window(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, today: date = SNAPSHOT_DAY
+) -> DataFrame:
     """Replace the archive's last 15 days from the feed, and list what happened to each budget's days."""
-    data = Dataset(spark, data_dir)
-    return archive.replace_window(_with_archive(data), feed.valid_records(data.table("feed_records")), today)
+    data, warehouse = Dataset(spark, data_dir), Warehouse(spark, warehouse_dir)
+    restore_archive(warehouse, data)
+    return archive.replace_window(warehouse, feed.valid_records(data.table("feed_records")), today)
 
 
-def build_models(spark: SparkSession, data_dir: str, today: date = SNAPSHOT_DAY) -> DataFrame:
+def build_models(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, today: date = SNAPSHOT_DAY
+) -> DataFrame:
     """Build and check the twelve derived tables, and say per budget how each one fared."""
     data = Dataset(spark, data_dir)
-    build = Build(Warehouse(spark), data.ledger, today, data.payee_rules, data.category_rules)
+    build = Build(Warehouse(spark, warehouse_dir), data.ledger, today, data.payee_rules, data.category_rules)
     build.build_all()
     return build.summary()
 
 
-def refresh_and_build(spark: SparkSession, data_dir: str, now: datetime = SNAPSHOT_TIME) -> DataFrame:
+def refresh_and_build(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, now: datetime = SNAPSHOT_TIME
+) -> DataFrame:
     """The stored savings report after a routine load and a full build."""
-    data = Dataset(spark, data_dir)
-    warehouse = _with_ledger(data, _with_responses(data))
-    return scheduled.refresh_and_build(warehouse, scheduled.at_home(now).date(), now, data.payee_rules, data.category_rules)
+    data, today = Dataset(spark, data_dir), scheduled.at_home(now).date()
+    warehouse = _ready_to_load(data, warehouse_dir)
+    return scheduled.refresh_and_build(warehouse, today, now, data.payee_rules, data.category_rules)
 
 
-def scheduled_run(spark: SparkSession, data_dir: str, run_at: datetime = datetime(2025, 7, 21, 14, tzinfo=UTC)) -> DataFrame:
+def scheduled_run(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, run_at: datetime = NEXT_DIGEST_RUN
+) -> DataFrame:
     """The digest that the production run of a Monday morning leaves."""
     data = Dataset(spark, data_dir)
-    warehouse = _with_ledger(data, _with_responses(data))
+    warehouse = _ready_to_load(data, warehouse_dir)
     scheduled.scheduled_run(warehouse, run_at, data.payee_rules, data.category_rules)
-    return warehouse.table(scheduled.DIGEST).read()
+    return warehouse.table(DIGEST).read()
 
 
-def refresh_changed_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+def refresh_changed_reports(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Store the monthly spend report, bring it up to date with the feed, and list the months that changed."""
     data = Dataset(spark, data_dir)
-
-    def monthly_spend(ledger: DataFrame) -> DataFrame:
-        staged = transactions.stage_transactions(ledger, data.payee_rules)
-        return periods.monthly_spend(transactions.spend_rows(transactions.enrich_transactions(staged)))
-
-    report = MaintainedReport(Warehouse(spark), "current_monthly_spend", data.ledger, periods.MONTH, monthly_spend)
+    report = maintenance.spend_report(Warehouse(spark, warehouse_dir), data.ledger, data.payee_rules)
     report.start()
     before = report.read()
     report.apply(data.table("feed_records"))
-    return monthly_spend_changes(before, report.read())
+    return maintenance.monthly_spend_changes(before, report.read())
 
 
-def transaction_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+def transaction_versions(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The stored edit history of every transaction in the ledger and the feed."""
     data = Dataset(spark, data_dir)
     versions = history.transaction_versions(data.ledger, feed.valid_records(data.table("feed_records")))
-    return Warehouse(spark).store("transaction_versions", versions)
+    return Warehouse(spark, warehouse_dir).store("transaction_versions", versions)
 
 
 def answer_tool_calls(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:

@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 import calendar
-import logging
-from collections.abc import Callable
 from datetime import UTC, date, datetime
 from zoneinfo import ZoneInfo
 
@@ -12,15 +10,12 @@ from pyspark.sql import DataFrame
 
 from pennyloom.assistant.digest import weekly_digest
 from pennyloom.functions.dates import HOME_ZONE
+from pennyloom.plans.answering import publish_digest
 from pennyloom.plans.build import Build
 from pennyloom.plans.loading import ingest
 from pennyloom.rules import CategoryRules, PayeeRules
-from pennyloom.sources.files import Folder
 from pennyloom.sources.warehouse import Warehouse
 
-log = logging.getLogger(__name__)
-
-DIGEST = "weekly_digest"
 DIGEST_WEEKDAY, DIGEST_HOUR = calendar.MONDAY, 9
 
 
@@ -60,28 +55,13 @@ def scheduled_run(
     that stopped. Every write keeps the ledger laid out for lookups, so that needs no step of its own.
     Budgets with a failed check get no digest.
     """
-    today, run_id = at_home(run_at).date(), f"{run_at.astimezone(UTC):%Y%m%dT%H%M%SZ}" + "-full" * full_refresh
-
-    def build() -> Build:
-        return Build(warehouse, warehouse.ledger.read(), today, payee_rules, category_rules)
+    today, mode = at_home(run_at).date(), "full" if full_refresh else "incremental"
+    run = f"run-{run_at.astimezone(UTC):%Y%m%dT%H%M%SZ}-{mode}"
 
-    def write_digest() -> None:
-        digest = weekly_digest(warehouse.ledger.read(), today)
-        warehouse.table(DIGEST).replace(digest.join(build().failures(), "budget_id", "left_anti"))
-
-    steps: dict[str, Callable[[], None]] = {
-        "ingest": lambda: ingest(warehouse, today, run_at, full_refresh=full_refresh),
-        "correct_payees": lambda: warehouse.ledger.correct_payees(payee_rules, run_id),
-        "build": lambda: build().build_all(),
-    }
+    warehouse.once(run, "ingest", lambda: ingest(warehouse, today, run_at, full_refresh=full_refresh))
+    warehouse.once(run, "correct_payees", lambda: warehouse.ledger.correct_payees(payee_rules, run))
+    build = Build(warehouse, warehouse.ledger.read(), today, payee_rules, category_rules)
+    warehouse.once(run, "build", build.build_all)
     if is_digest_time(run_at):
-        steps["digest"] = write_digest
-
-    finished = Folder(warehouse.spark, warehouse.progress(f"run-{run_id}"))
-    for name, step in steps.items():
-        if finished.has(name):
-            log.info("run %s: %s was already done", run_id, name)
-            continue
-        step()
-        finished.publish_text(name, datetime.now(UTC).isoformat())
-        log.info("run %s: %s done", run_id, name)
+        digest = weekly_digest(build.ledger, today).join(build.failures(), "budget_id", "left_anti")
+        warehouse.once(run, "digest", lambda: publish_digest(warehouse, digest))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,9 +12,16 @@ from pennyloom.functions.money import CENTS, UNROUNDED, dollars_spent, sum_or_ze
 from pennyloom.functions.status import is_live, is_settled
 from pennyloom.functions.text import null_if_empty
 from pennyloom.models.transactions import is_income, is_spend, transaction_type
+from pennyloom.operators.columns import shared
 from pennyloom.operators.joins import join_per_group
 from pennyloom.rules import PayeeRules
 
+# The things that a transaction refers to by both an id and a name.
+NAMED_KINDS = ("account", "payee", "category")
+
+# A bank usually confirms a transaction within days. After a month it is unlikely to do so at all.
+PENDING_DAYS, OVERDUE_DAYS = 7, 30
+
 
 def transfer_pair_audit(ledger: DataFrame) -> DataFrame:
     """For every live transfer leg, whether its partner exists, points back and cancels it out."""
@@ -51,7 +60,8 @@ def reconcile_exports(ledger: DataFrame, archived: DataFrame, covered_days: Data
     day = ["budget_id", "file_day"]
     texts = (null_if_empty(name).alias(name) for name in ("cleared", "payee_name", "category_name"))
     state = F.struct("amount", "deleted", *texts)
-    exported = archived.where(F.col("id").isNotNull()).groupBy(*day, "id").agg(
+    identified = archived.where(F.col("id").isNotNull())
+    exported = identified.groupBy(*day, "id").agg(
         F.count("*").alias("export_records"), F.try_sum("amount").alias("export_amount"), F.min(state).alias("exported")
     )
     booked = ledger.select("budget_id", F.col("date").alias("file_day"), "id", state.alias("booked"))
@@ -84,7 +94,10 @@ def spend_definition_bridge(ledger: DataFrame, rules: PayeeRules) -> DataFrame:
         .otherwise("other_excluded")
     )
     classed = live.withColumn("transaction_type", transaction_type()).select(
-        "budget_id", month_start("date").alias("month"), kind.alias("kind"), dollars_spent(F.col("amount")).alias("value")
+        "budget_id",
+        month_start("date").alias("month"),
+        kind.alias("kind"),
+        dollars_spent(F.col("amount")).alias("value"),
     )
     value = F.col("value")
 
@@ -99,3 +112,46 @@ def spend_definition_bridge(ledger: DataFrame, rules: PayeeRules) -> DataFrame:
         total("spend", value.cast(CENTS)).alias("model_spend"),
     )
     return months.drop("month")
+
+
+def unsettled_ageing(ledger: DataFrame, today: date) -> DataFrame:
+    """The live rows that the reports leave out because no bank has confirmed them, per account and ``age``.
+
+    The ages are ``future``, ``pending``, ``overdue``, ``stale`` and ``undated``.
+    """
+    days = F.datediff(F.lit(today), "date")
+    age = (
+        F.when(days.isNull(), "undated")
+        .when(days < 0, "future")
+        .when(days <= PENDING_DAYS, "pending")
+        .when(days <= OVERDUE_DAYS, "overdue")
+        .otherwise("stale")
+    )
+    unsettled = ledger.where(is_live() & (F.col("cleared").isNull() | ~is_settled()))
+    return unsettled.groupBy("budget_id", "account_id", age.alias("age")).agg(
+        F.count("*").alias("transaction_count"),
+        sum_or_zero(dollars_spent(F.col("amount")), UNROUNDED).alias("total_dollars"),
+        F.min("date").alias("oldest_date"),
+    )
+
+
+def name_history(ledger: DataFrame) -> DataFrame:
+    """The accounts, payees and categories that go by several names, with one row per name.
+
+    Reports group by name, so each of these shows in them as several. ``latest_name`` is the one last used.
+    """
+
+    def reference(kind: str) -> Column:
+        named_id, name = F.col(f"{kind}_id").alias("named_id"), F.col(f"{kind}_name").alias("name")
+        return F.struct(F.lit(kind).alias("kind"), named_id, name)
+
+    named = ["budget_id", "kind", "named_id"]
+    uses = ledger.where(is_live()).select("budget_id", "date", F.inline(F.array(*map(reference, NAMED_KINDS))))
+    names = shared(
+        uses.where((F.col("named_id") != "") & (F.col("name") != ""))
+        .groupBy(*named, "name")
+        .agg(F.count("*").alias("name_rows"), F.min("date").alias("first_date"), F.max("date").alias("last_date"))
+    )
+    latest = F.max(F.struct("last_date", "name_rows", "name"))["name"]
+    things = names.groupBy(*named).agg(F.count("*").alias("names"), latest.alias("latest_name"))
+    return join_per_group(names, things.where(F.col("names") > 1), named)

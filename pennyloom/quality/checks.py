@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pennyloom.functions.dates import year_month
+from pennyloom.models.periods import monthly_flows
+from pennyloom.models.transactions import is_income, is_spend
 from pennyloom.operators.columns import union_all
 
 # The derived tables that are checked, each with the column that is its key within a budget.
@@ -23,8 +26,8 @@ CHECKS = ["unique", "not_null"]
 
 def check_unique(rows: DataFrame, column: str, within: Sequence[str] = (), *details: Column) -> DataFrame:
     """The non-null values of ``column`` that occur more than once, with ``n_rows`` and any further aggregates."""
-    counted = rows.where(F.col(column).isNotNull()).groupBy(*within, column).agg(F.count("*").alias("n_rows"), *details)
-    return counted.where(F.col("n_rows") > 1)
+    values = rows.where(F.col(column).isNotNull()).groupBy(*within, column)
+    return values.agg(F.count("*").alias("n_rows"), *details).where(F.col("n_rows") > 1)
 
 
 def check_not_null(rows: DataFrame, *columns: str) -> DataFrame:
@@ -32,30 +35,45 @@ def check_not_null(rows: DataFrame, *columns: str) -> DataFrame:
     return union_all(rows.where(F.col(name).isNull()).withColumn("column_name", F.lit(name)) for name in columns)
 
 
-def key_failures(model: str, rows: DataFrame) -> DataFrame:
-    """The budgets for which a derived table fails a key check, with a count for each of ``CHECKS``."""
-    key, copies = F.col(MODEL_KEYS[model]), F.col("count")
-    offending = rows.groupBy("budget_id", key).count().where(key.isNull() | (copies > 1))
-    return offending.groupBy("budget_id").agg(
-        F.lit(model).alias("model"),
-        F.count(key).alias("unique"),
-        F.sum(F.when(key.isNull(), copies).otherwise(0)).alias("not_null"),
+def key_failures(rows: DataFrame, column: str, models: Mapping[str, Column]) -> DataFrame:
+    """One row per budget and ``model`` whose key ``column`` fails a check, with a count for each of ``CHECKS``.
+
+    ``models`` says for each table which of the ``rows`` it holds, so tables cut from the same rows share one pass.
+    """
+    key, copies = F.col(column), F.col("copies")
+    values = rows.groupBy("budget_id", key).agg(
+        F.count("*").alias("rows"), *(F.count_if(holds).alias(model) for model, holds in models.items())
+    )
+    suspects = values.where(key.isNull() | (F.col("rows") > 1))
+    allowed = key.isNotNull().cast("int")
+    offending = suspects.unpivot(["budget_id", column], list(models), "model", "copies").where(copies > allowed)
+    return offending.groupBy("budget_id", "model").agg(
+        F.count(key).alias("unique"), F.sum(F.when(key.isNull(), copies).otherwise(0)).alias("not_null")
     )
 
 
-def report_failures(failures: Iterable[DataFrame], budgets: DataFrame) -> DataFrame:
+def report_failures(failures: DataFrame, budgets: DataFrame) -> DataFrame:
     """Spell ``key_failures`` out as one row per budget, checked table and check, passed ones included."""
     every_model = budgets.select("budget_id", F.explode(F.lit(list(MODEL_KEYS))).alias("model"))
-    counts = union_all([every_model, *failures]).groupBy("budget_id", "model")
     key_of = F.map_from_arrays(F.lit(list(MODEL_KEYS)), F.lit(list(MODEL_KEYS.values())))
     return (
-        counts.agg(*(F.zeroifnull(F.sum(check)).alias(check) for check in CHECKS))
+        union_all([every_model, failures])
+        .groupBy("budget_id", "model")
+        .agg(*(F.zeroifnull(F.sum(check)).alias(check) for check in CHECKS))
         .withColumn("column_name", key_of[F.col("model")])
         .unpivot(["budget_id", "model", "column_name"], CHECKS, "check_name", "failures")
         .withColumn("passed", F.col("failures") == 0)
     )
 
 
-def quality_report(models: Mapping[str, DataFrame], budgets: DataFrame) -> DataFrame:
-    """Run both checks on each table of ``MODEL_KEYS`` and count the failures per budget."""
-    return report_failures((key_failures(name, models[name]) for name in MODEL_KEYS), budgets)
+def quality_report(enriched: DataFrame, budgets: DataFrame) -> DataFrame:
+    """What a build would find, without building: both checks on each table of ``MODEL_KEYS``, per budget."""
+    row_tables = {"enrich_transactions": F.lit(True), "income_rows": is_income(), "spend_rows": is_spend()}
+    month_tables = {
+        "monthly_income": F.col("has_income"),
+        "monthly_spend": F.col("has_spend"),
+        "monthly_savings": F.col("has_income"),
+    }
+    months = monthly_flows(enriched).withColumn("year_month", year_month("first_day_of_month"))
+    failures = key_failures(enriched, "id", row_tables).unionByName(key_failures(months, "year_month", month_tables))
+    return report_failures(failures, budgets)

@@ -2,31 +2,22 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pennyloom.models import periods, transactions
+from pennyloom.models.transactions import enrich_transactions, stage_transactions
 from pennyloom.operators.columns import union_all
 from pennyloom.quality import audits, checks
 from pennyloom.sources.csv_archive import split_records, typed_records
-from pennyloom.sources.dataset import Dataset
+from pennyloom.sources.dataset import SNAPSHOT_DAY, Dataset
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twelve key checks on the derived tables, per budget, with nothing held back."""
     data = Dataset(spark, data_dir)
-    enriched = transactions.enrich_transactions(transactions.stage_transactions(data.ledger, data.payee_rules))
-    income, spend = transactions.income_rows(enriched), transactions.spend_rows(enriched)
-    income_by_month, spend_by_month = periods.monthly_income(income), periods.monthly_spend(spend)
-    models = {
-        "enrich_transactions": enriched,
-        "income_rows": income,
-        "spend_rows": spend,
-        "monthly_income": income_by_month,
-        "monthly_spend": spend_by_month,
-        "monthly_savings": periods.monthly_savings(income_by_month, spend_by_month),
-    }
-    return checks.quality_report(models, data.ledger.select("budget_id").distinct())
+    return checks.quality_report(enrich_transactions(stage_transactions(data.ledger, data.payee_rules)), data.budgets)
 
 
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,3 +54,13 @@ def spend_definition_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why the assistant's monthly total differs from the spend report."""
     data = Dataset(spark, data_dir)
     return audits.spend_definition_bridge(data.ledger, data.payee_rules)
+
+
+def unsettled_ageing(spark: SparkSession, data_dir: str, today: date = SNAPSHOT_DAY) -> DataFrame:
+    """How much each account holds that no bank has confirmed, and for how long."""
+    return audits.unsettled_ageing(Dataset(spark, data_dir).ledger, today)
+
+
+def name_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Renamed accounts, payees and categories, which the reports show as several."""
+    return audits.name_history(Dataset(spark, data_dir).ledger)

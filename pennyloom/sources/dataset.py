@@ -1,4 +1,4 @@
-"""A folder with a snapshot of the service's tables, each as ``<name>.parquet``."""
+"""A folder with a snapshot of the service's tables, each a file or folder named ``<name>.parquet``."""
 
 from __future__ import annotations
 
@@ -15,6 +15,9 @@ from pennyloom.session import configure
 SNAPSHOT_TIME = datetime(2025, 7, 20, 14, tzinfo=UTC)
 SNAPSHOT_DAY: date = SNAPSHOT_TIME.date()
 
+# A stream works off a backlog in micro-batches of this many files.
+FILES_PER_BATCH = 1000
+
 
 class Dataset:
     """Reads the tables of one snapshot with their declared schemas."""
@@ -27,11 +30,22 @@ class Dataset:
         """One of the tables in ``schemas.TABLES``."""
         return self.spark.read.schema(schemas.TABLES[name]).parquet(f"{self.folder}/{name}.parquet")
 
+    def stream(self, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+        """One of the tables as a stream. If the table is a folder, files added to it later are picked up too."""
+        reader = self.spark.readStream.schema(schemas.TABLES[name]).option("maxFilesPerTrigger", files_per_batch)
+        # A stream takes a single file only if its path is a glob, which the braces make it.
+        return reader.parquet(f"{self.folder}/{{{name}}}.parquet")
+
     @property
     def ledger(self) -> DataFrame:
         """The raw ledger."""
         return self.table("ledger")
 
+    @property
+    def budgets(self) -> DataFrame:
+        """The ``budget_id`` of every budget in the ledger."""
+        return self.ledger.select("budget_id").distinct()
+
     @cached_property
     def payee_rules(self) -> PayeeRules:
         """The snapshot's payee corrections."""

@@ -6,6 +6,8 @@ exactly as it came, so a broken answer never breaks its file.
 
 from __future__ import annotations
 
+from http import HTTPStatus
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
@@ -58,6 +60,18 @@ def read_response_files(spark: SparkSession, folder: str) -> DataFrame:
     return _as_responses(files.select(F.inline(F.array(envelope))))
 
 
+def read_bare_bodies(spark: SparkSession, path: str, budget_id: int, full_refresh: bool = False) -> DataFrame:
+    """Saved API answers of one budget, one per file and without an envelope. A file's time is its fetch time."""
+    return spark.read.load(path, "binaryFile").select(
+        F.xxhash64("path", "modificationTime").alias("response_id"),
+        F.lit(budget_id).cast("long").alias("budget_id"),
+        F.col("modificationTime").alias("fetched_at"),
+        F.lit(HTTPStatus.OK.value).alias("http_status"),
+        F.lit(full_refresh).cast("string").alias("full_refresh"),
+        F.col("content").cast("string").alias("body"),
+    )
+
+
 def stream_responses(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """The API responses in a landing folder, as a stream."""
     return _as_responses(stream_landed(spark, folder, _ENVELOPE, files_per_batch))

@@ -15,11 +15,15 @@ from pyspark.sql.types import StructField, StructType
 from pennyloom import schemas
 from pennyloom.functions.dates import year_month
 from pennyloom.rules import PayeeRules
-from pennyloom.sources.published import PublishedTable, Stamp
+from pennyloom.sources.published import PublishedTable
 from pennyloom.sources.scratch import cached
 
 UNDATED = "undated"
 
+# The ids of a load are broadcast up to this size; beyond it they meet the stored rows in a shuffle.
+MAX_BROADCAST_BYTES = 128 * 2**20
+_OVERHEAD_BYTES_PER_ID = 96
+
 _STORED = StructType(
     [*schemas.LEDGER.fields, StructField("arrival", schemas.ARRIVAL), StructField("month", schemas.TEXT)]
 )
@@ -77,12 +81,16 @@ class LedgerStore:
             outdated = (F.col("id") == F.col("known_id")) & (F.col("arrival") <= F.col("known_arrival"))
             rows = rows.join(known, outdated, "left_anti")
         with cached(rows.withColumn("month", month_partition("date")).select(*_STORED.names)) as incoming:
+            id_bytes = _id_bytes_by_month(incoming)
+            if not id_bytes:
+                return
+            ids = incoming.select("id")
+            if sum(id_bytes.values()) <= MAX_BROADCAST_BYTES:
+                ids = F.broadcast(ids)
             # A changed date moves a row, so the month that it leaves is rewritten too.
-            left = stored.join(incoming.select("id"), "id", "left_semi")
-            months = months_of(incoming.unionByName(left))
-            if months:
-                staying = stored.where(F.col("month").isin(months)).join(incoming.select("id"), "id", "left_anti")
-                self.table.replace_partitions(_laid_out(staying.unionByName(incoming)), months)
+            months = sorted({*id_bytes, *months_of(stored.join(ids, "id", "left_semi"))})
+            staying = stored.where(F.col("month").isin(months)).join(ids, "id", "left_anti")
+            self.table.replace_partitions(_laid_out(staying.unionByName(incoming)), months)
 
     def correct_payees(self, rules: PayeeRules, run_id: str) -> None:
         """Rewrite the raw payee names by the rules, once per ``run_id``.
@@ -98,6 +106,12 @@ class LedgerStore:
         self.table.replace_partitions(_sorted(corrected.where(F.col("month").isin(months))), months, stamp)
 
 
+def _id_bytes_by_month(rows: DataFrame) -> dict[str, int]:
+    """How much room each month's ids would take in the hash table of a join, which holds them twice."""
+    size = 2 * F.octet_length("id") + _OVERHEAD_BYTES_PER_ID
+    return dict(rows.groupBy("month").agg(F.sum(size)).collect())
+
+
 def _sorted(rows: DataFrame) -> DataFrame:
     return rows.select(*_STORED.names).sortWithinPartitions("month", "category_name", "payee_name", "date")
 

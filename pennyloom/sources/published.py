@@ -27,6 +27,9 @@ from pennyloom.sources.files import Folder
 # Who wrote, and which of its runs or micro-batches it was, like ``{"history_stream": "17"}``.
 Stamp = Mapping[str, str]
 
+# Every append adds a folder. A table that has gathered this many is rewritten as one.
+MAX_APPENDS = 200
+
 
 @dataclass(frozen=True)
 class _Version:
@@ -68,12 +71,7 @@ class PublishedTable:
         version = self._current()
         if version.schema is None:
             raise FileNotFoundError(f"no table has been published at {self.path}")
-        schema = StructType.fromJson(version.schema)
-        reader = self.spark.read.schema(schema).option("basePath", self._data.path)
-        paths = [f"{self._data.path}/{folder}" for folder in version.folders]
-        if not paths:
-            return self.spark.range(0).to(schema.toNullable())
-        return reader.parquet(*paths).select(*schema.names)
+        return self._scan(StructType.fromJson(version.schema), version.folders)
 
     def replace(self, rows: DataFrame, stamp: Stamp | None = None) -> None:
         """Make ``rows`` the whole table. They may be derived from the table itself."""
@@ -86,10 +84,13 @@ class PublishedTable:
         kept = [folder for folder in version.folders if folder.rpartition("/")[2] not in replaced]
         self._publish(version, rows.schema, kept + self._write(rows), stamp)
 
-    def append(self, rows: DataFrame, stamp: Stamp | None = None) -> None:
-        """Add ``rows`` to the table, creating it if need be."""
-        version = self._current()
-        self._publish(version, rows.schema, version.folders + self._write(rows), stamp)
+    def append(self, rows: DataFrame, stamp: Stamp | None = None) -> DataFrame:
+        """Add ``rows`` to the table, creating it if need be, and return just those rows as stored."""
+        if len(self._current().folders) >= MAX_APPENDS:
+            self.replace(self.read().hint("rebalance"))
+        version, added = self._current(), self._write(rows)
+        self._publish(version, rows.schema, version.folders + added, stamp)
+        return self._scan(rows.schema, added)
 
     def append_new(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Add one row for each key that the table does not hold yet, so a repeat changes nothing."""
@@ -114,6 +115,13 @@ class PublishedTable:
                 step //= 2
         return _Version(**json.loads(self._versions.read_text(f"{number}.json"))) if number else _Version()
 
+    def _scan(self, schema: StructType, folders: list[str]) -> DataFrame:
+        if not folders:
+            # A limit of 0 tells Catalyst that there are no rows, so it drops joins against them.
+            return self.spark.range(0).to(schema.toNullable()).limit(0)
+        paths = (f"{self._data.path}/{folder}" for folder in folders)
+        return self.spark.read.schema(schema).option("basePath", self._data.path).parquet(*paths).select(*schema.names)
+
     def _write(self, rows: DataFrame) -> list[str]:
         write = f"write={uuid4().hex}"
         rows.write.parquet(f"{self._data.path}/{write}", partitionBy=self.partition_column)

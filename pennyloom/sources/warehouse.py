@@ -2,13 +2,20 @@
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Callable
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from pennyloom.session import configure
+from pennyloom.sources.files import Folder
 from pennyloom.sources.ledger_store import LedgerStore
 from pennyloom.sources.published import PublishedTable
 from pennyloom.sources.scratch import new_folder
 
+log = logging.getLogger(__name__)
+
 
 class Warehouse:
     """Names the places below one root folder; without a root, a new one in the shared working folder."""
@@ -41,6 +48,19 @@ class Warehouse:
         """Rejected input of one kind, kept with the reason."""
         return PublishedTable(self.spark, f"{self.root}/quarantine/{name}")
 
+    def stored_tables(self) -> dict[str, PublishedTable]:
+        """The ledger, the other tables and the quarantines, as far as they exist, by name."""
+        tables = {"ledger": self.ledger.table}
+        tables |= {name: self.table(name) for name in Folder(self.spark, self.root).names("tables")}
+        for name in Folder(self.spark, self.root).names("quarantine"):
+            tables[f"quarantined_{name}"] = self.quarantine(name)
+        return {name: table for name, table in tables.items() if table.exists()}
+
+    def create_views(self) -> None:
+        """Let ``spark.sql`` read the ``stored_tables`` by name, as they are now."""
+        for name, table in self.stored_tables().items():
+            table.read().createOrReplaceTempView(name)
+
     def landing(self, name: str) -> str:
         """The folder in which JSON files of one kind arrive."""
         return f"{self.root}/landing/{name}"
@@ -48,3 +68,13 @@ class Warehouse:
     def progress(self, name: str) -> str:
         """The folder in which a stream or a scheduled run notes how far it has come."""
         return f"{self.root}/progress/{name}"
+
+    def once(self, run: str, step: str, work: Callable[[], object]) -> None:
+        """Do one step of a run and note that it is done, unless an earlier attempt at the run got that far."""
+        finished = Folder(self.spark, self.progress(run))
+        if finished.has(step):
+            log.info("%s: %s was already done", run, step)
+            return
+        work()
+        finished.publish_text(step, datetime.now(UTC).isoformat())
+        log.info("%s: %s done", run, step)

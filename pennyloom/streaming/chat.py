@@ -33,12 +33,15 @@ def remember_messages(
         with cached(batch):
             stored, active = history.read(), batch.select(*CONVERSATION).distinct()
             continued = stored.join(active, CONVERSATION, "left_semi").drop("turn_no").unionByName(batch)
-            history.replace(stored.join(active, CONVERSATION, "left_anti").unionByName(newest_messages(continued, length)))
+            quiet = stored.join(active, CONVERSATION, "left_anti")
+            history.replace(quiet.unionByName(newest_messages(continued, length)))
 
     return start(messages, warehouse, HISTORY, merge, every)
 
 
-def reply_to_requests(events: DataFrame, ledger: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
+def reply_to_requests(
+    events: DataFrame, ledger: DataFrame, warehouse: Warehouse, every: str | None = None
+) -> StreamingQuery:
     """Put one reply in the outbox for each last-transaction question, as of the UTC day on which it was asked."""
     outbox = warehouse.table(OUTBOX)
     requests = payee_requests(questions_in(events), "text").select(

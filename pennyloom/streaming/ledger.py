@@ -1,4 +1,4 @@
-"""Streams that load the ledger and watch what comes in."""
+"""Streams that load the ledger, watch what comes in, and keep reports current."""
 
 from __future__ import annotations
 
@@ -8,9 +8,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pennyloom.functions.dates import strict_date, utc_date
 from pennyloom.ingest import feed
-from pennyloom.ingest.merge import DAYS_BACK, FULL_REFRESH_WORDS, rows_to_load, within_horizon
-from pennyloom.ingest.responses import accepted_records
-from pennyloom.plans.loading import quarantine_invalid, screened_responses
+from pennyloom.ingest.merge import DAYS_BACK, asks_for_full_refresh, rows_to_load, within_horizon
+from pennyloom.plans.loading import quarantine_invalid, screened_records
+from pennyloom.plans.maintenance import MaintainedReport
 from pennyloom.sources.published import Stamp
 from pennyloom.sources.scratch import cached
 from pennyloom.sources.warehouse import Warehouse
@@ -18,6 +18,8 @@ from pennyloom.streaming.batches import start
 
 LATE_RECORDS, ARRIVAL_COUNTS = "late_records", "arrival_counts"
 
+_FETCH_DAY = ["budget_id", "fetch_day"]
+
 
 def ingest_responses(
     responses: DataFrame, warehouse: Warehouse, days_back: int = DAYS_BACK, every: str | None = None
@@ -27,29 +29,39 @@ def ingest_responses(
     The horizon follows each response's own fetch day. A watermark would not do: one future-dated record
     would move it for everybody. A late response never overwrites what a newer one wrote.
     """
-    counts = F.lower("full_refresh").isin(*FULL_REFRESH_WORDS) | within_horizon(utc_date("fetched_at"), days_back)
+    counts = asks_for_full_refresh() | within_horizon(utc_date("fetched_at"), days_back)
 
     def load(batch: DataFrame, _: Stamp) -> None:
-        with screened_responses(warehouse, batch) as checked:
-            warehouse.ledger.upsert(rows_to_load(accepted_records(checked), F.col("fetched_at"), counts), keep_newer=True)
+        with screened_records(warehouse, batch) as records:
+            warehouse.ledger.upsert(rows_to_load(records, F.col("fetched_at"), counts), keep_newer=True)
 
     warehouse.ledger.ensure()
     return start(responses, warehouse, "ingest", load, every)
 
 
-def _arrival_counts(records: DataFrame, days_back: int) -> DataFrame:
-    """Each record as a count of one in its class, in the shape of the stored counts."""
+def follow_feed(records: DataFrame, report: MaintainedReport, every: str | None = None) -> StreamingQuery:
+    """Keep a stored report current from a stream of feed records."""
+    report.start()
+    return start(records, report.warehouse, report.name, lambda batch, _: report.apply(batch), every)
+
+
+def _arrival_classes(days_back: int) -> dict[str, Column]:
     age = F.col("days_late")
-    classes = {"on_time": age.between(0, days_back), "late": age > days_back, "future": age < 0, "invalid": age.isNull()}
+    return {"on_time": age.between(0, days_back), "late": age > days_back, "future": age < 0, "invalid": age.isNull()}
 
-    def one_if(holds: Column) -> Column:
-        return holds.eqNullSafe(True).cast("long")
 
-    return records.select(
+def _counts_with(aged: DataFrame, earlier: DataFrame | None, days_back: int) -> DataFrame:
+    """The ``earlier`` counts per budget and fetch day, with more records added to them."""
+    classes = _arrival_classes(days_back)
+    ones = aged.select(
         "budget_id",
         utc_date("fetched_at").alias("fetch_day"),
-        *(one_if(holds).alias(name) for name, holds in classes.items()),
-        F.when(classes["late"], age).alias("max_days_late"),
+        *(holds.eqNullSafe(True).cast("long").alias(name) for name, holds in classes.items()),
+        F.when(classes["late"], F.col("days_late")).alias("max_days_late"),
+    )
+    counted = ones if earlier is None else earlier.unionByName(ones)
+    return counted.groupBy(*_FETCH_DAY).agg(
+        *(F.sum(name).alias(name) for name in classes), F.max("max_days_late").alias("max_days_late")
     )
 
 
@@ -68,11 +80,8 @@ def watch_late_records(
             quarantine_invalid(warehouse, batch)
             aged = batch.withColumn("days_late", days_late)
             if not late.has_stamp(stamp):
-                late.append(aged.where(F.col("days_late") > days_back), stamp)
+                late.append(aged.where(_arrival_classes(days_back)["late"]), stamp)
             if not counts.has_stamp(stamp):
-                added = _arrival_counts(aged, days_back)
-                days = (counts.read().unionByName(added) if counts.exists() else added).groupBy("budget_id", "fetch_day")
-                sums = (F.sum(name).alias(name) for name in ("on_time", "late", "future", "invalid"))
-                counts.replace(days.agg(*sums, F.max("max_days_late").alias("max_days_late")), stamp)
+                counts.replace(_counts_with(aged, counts.read() if counts.exists() else None, days_back), stamp)
 
     return start(records.dropDuplicates(["record_id"]), warehouse, LATE_RECORDS, tally, every)

@@ -1,76 +1,72 @@
 """Each stream run over a snapshot folder until it has caught up, returning the table that it keeps.
 
-The snapshot's rows land as JSON files in a new warehouse and are taken in two micro-batches, in no
-particular order.
+Without ``warehouse_dir`` a stream starts afresh in a new warehouse. Given the same one again, it resumes where it
+stopped and takes only the files that it has not seen.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pennyloom import schemas
 from pennyloom.assistant.conversations import as_history
-from pennyloom.sources.dataset import Dataset
-from pennyloom.sources.landing import land, stream_landed, stream_responses
+from pennyloom.plans import maintenance
+from pennyloom.sources.dataset import FILES_PER_BATCH, Dataset
 from pennyloom.sources.warehouse import Warehouse
-from pennyloom.streaming import chat, ledger, reports
+from pennyloom.streaming import chat, ledger
 
-_BATCHES = 2
 
-
-def _landed(data: Dataset, warehouse: Warehouse, table: str) -> tuple[str, int]:
-    """Land a table, and return the folder and the number of files that make up a micro-batch."""
-    folder, files_per_batch = warehouse.landing(table), data.spark.sparkContext.defaultParallelism
-    land(data.table(table).repartition(_BATCHES * files_per_batch), folder)
-    return folder, files_per_batch
-
-
-def _replayed(data: Dataset, warehouse: Warehouse, table: str) -> DataFrame:
-    folder, files_per_batch = _landed(data, warehouse, table)
-    return stream_landed(data.spark, folder, schemas.TABLES[table], files_per_batch)
-
-
-def ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_stream(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """The stored ledger after all responses have been loaded, each in its own mode."""
-    data, warehouse = Dataset(spark, data_dir), Warehouse(spark)
+    data, warehouse = Dataset(spark, data_dir), Warehouse(spark, warehouse_dir)
     warehouse.ledger.start_from(data.ledger)
-    responses = stream_responses(spark, *_landed(data, warehouse, "api_responses"))
-    ledger.ingest_responses(responses, warehouse).awaitTermination()
+    ledger.ingest_responses(data.stream("api_responses", files_per_batch), warehouse).awaitTermination()
     return warehouse.ledger.read()
 
 
-def late_records_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def late_records_stream(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """How many feed records came on time, late, future-dated or invalid, per budget and fetch day."""
-    data, warehouse = Dataset(spark, data_dir), Warehouse(spark)
-    ledger.watch_late_records(_replayed(data, warehouse, "feed_records"), warehouse).awaitTermination()
+    data, warehouse = Dataset(spark, data_dir), Warehouse(spark, warehouse_dir)
+    ledger.watch_late_records(data.stream("feed_records", files_per_batch), warehouse).awaitTermination()
     return warehouse.table(ledger.ARRIVAL_COUNTS).read()
 
 
-def monthly_savings_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_savings_stream(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """The savings report after it has followed the whole feed."""
-    data, warehouse = Dataset(spark, data_dir), Warehouse(spark)
-    report = reports.savings_report(warehouse, data.ledger, data.payee_rules)
-    reports.follow_feed(_replayed(data, warehouse, "feed_records"), report).awaitTermination()
+    data = Dataset(spark, data_dir)
+    report = maintenance.savings_report(Warehouse(spark, warehouse_dir), data.ledger, data.payee_rules)
+    ledger.follow_feed(data.stream("feed_records", files_per_batch), report).awaitTermination()
     return report.read()
 
 
-def account_activity_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def account_activity_stream(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """Every account's settled and pending balance and last use after the whole feed."""
-    data, warehouse = Dataset(spark, data_dir), Warehouse(spark)
-    report = reports.balances_report(warehouse, data.ledger)
-    reports.follow_feed(_replayed(data, warehouse, "feed_records"), report).awaitTermination()
+    data = Dataset(spark, data_dir)
+    report = maintenance.balances_report(Warehouse(spark, warehouse_dir), data.ledger)
+    ledger.follow_feed(data.stream("feed_records", files_per_batch), report).awaitTermination()
     return report.read()
 
 
-def history_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def history_stream(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """The last 20 messages of every conversation once all messages have arrived."""
-    data, warehouse = Dataset(spark, data_dir), Warehouse(spark)
-    chat.remember_messages(_replayed(data, warehouse, "chat_messages"), warehouse).awaitTermination()
+    data, warehouse = Dataset(spark, data_dir), Warehouse(spark, warehouse_dir)
+    chat.remember_messages(data.stream("chat_messages", files_per_batch), warehouse).awaitTermination()
     return as_history(warehouse.table(chat.HISTORY).read())
 
 
-def last_transaction_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def last_transaction_stream(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """The outbox of replies to last-transaction questions once all chat events have arrived."""
-    data, warehouse = Dataset(spark, data_dir), Warehouse(spark)
-    chat.reply_to_requests(_replayed(data, warehouse, "chat_events"), data.ledger, warehouse).awaitTermination()
+    data, warehouse = Dataset(spark, data_dir), Warehouse(spark, warehouse_dir)
+    chat.reply_to_requests(data.stream("chat_events", files_per_batch), data.ledger, warehouse).awaitTermination()
     return warehouse.table(chat.OUTBOX).read()

@@ -19,6 +19,8 @@ from pennyloom import schemas
 from pennyloom.assistant.tools import TOOLS
 from tests.samples import arrow_table
 
+STREAMED = ("api_responses", "feed_records", "chat_events", "chat_messages")
+
 FIRST_ID = 1_000_000
 BUDGETS = [901, 901, 901, 902, 903]
 PAYEES = [
@@ -93,15 +95,22 @@ class _Maker:
     def feed_records(self) -> list[dict]:
         flaws = [{"id": None}, *({"date": day} for day in (None, "", "2025-02-30", "2025-7-1", "2025-07-01\n"))]
         rows = [
-            {"record_id": FIRST_ID + number, "batch_id": FIRST_ID + number // 10, "budget_id": self.pick([*BUDGETS, 905])}
-            | {"fetched_at": self.instant(), **self.record(), **self.pick([*flaws, *[{}] * 40])}
+            {
+                "record_id": FIRST_ID + number,
+                "batch_id": FIRST_ID + number // 10,
+                "budget_id": self.pick([*BUDGETS, 905]),
+                "fetched_at": self.instant(),
+                **self.record(),
+                **self.pick([*flaws, *[{}] * 40]),
+            }
             for number in range(200)
         ]
         return rows + rows[::7]
 
     def api_responses(self) -> list[dict]:
         extras = [{}, {}, {"memo": 12}, {"flag_name": {"a": [True]}}, {"new.key": None}, {"Memo": "x", "year": 1}]
-        flaws = [{"id": None}, {"date": "20250701"}, {"amount": "5"}, {"amount": 1.0}, {"amount": 2**63}, {"deleted": 0}]
+        bad_amounts = [{"amount": amount} for amount in ("5", 1.0, 2**63)]
+        flaws = [{"id": None}, {"date": "20250701"}, *bad_amounts, {"deleted": 0}]
         lists = [[self.record() | self.pick(extras) for _ in range(self.pick([0, 3, 9]))] for _ in range(36)]
         lists += [[self.record(), self.record() | flaw] for flaw in flaws] + [[self.record(), None, 1, "{}", {}]]
         bodies = [json.dumps({"data": {"transactions": items}}, indent=self.pick([None, 1])) for items in lists]
@@ -148,8 +157,13 @@ class _Maker:
 
         names = [*TOOLS, "recent_transactions", "spending_by_payee", "Total_Spending"]
         return [
-            {"call_id": FIRST_ID + number, "budget_id": self.pick([*BUDGETS * 2, 904, 999]), "called_at": self.instant()}
-            | {"tool_name": self.pick(names), "arguments": arguments()}
+            {
+                "call_id": FIRST_ID + number,
+                "budget_id": self.pick([*BUDGETS * 2, 904, 999]),
+                "called_at": self.instant(),
+                "tool_name": self.pick(names),
+                "arguments": arguments(),
+            }
             for number in range(400)
         ]
 
@@ -177,13 +191,17 @@ class _Maker:
             where = {"message_id": FIRST_ID + number, "budget_id": self.pick(BUDGETS), "conversation_key": key}
             return where | {"sent_at": self.instant(), "role": role, "content": self.pick(QUESTIONS)}
 
-        rows = [turn(number, self.pick(["a", "a", "a ", ""]), self.pick(["user", "assistant"])) for number in range(200)]
+        keys, roles = ["a", "a", "a ", ""], ["user", "assistant"]
+        rows = [turn(number, self.pick(keys), self.pick(roles)) for number in range(200)]
         rows += [turn(number, "monologue", "assistant") for number in range(200, 240)]
         return rows + rows[::3]
 
 
 def write_snapshot(source: str, folder: Path) -> None:
-    """Copy the tables of ``source`` to ``folder``, each with odd rows added."""
+    """Copy the tables of ``source`` to ``folder``, each with odd rows added.
+
+    A table that streams read becomes a folder of two files, between which its rows alternate.
+    """
     maker = _Maker()
     ledger = maker.ledger()
     rules = [("back\\", "Backslash"), ("\\loop a", "Loop B"), ("loop b", "Loop A"), ("curly", "Curly’s")]
@@ -202,5 +220,10 @@ def write_snapshot(source: str, folder: Path) -> None:
         "category_rules": [{"rule_id": FIRST_ID, "rule_kind": "other", "pattern": "%"}],
     }
     for name, rows in added.items():
-        given = pq.read_table(f"{source}/{name}.parquet").to_pylist()
-        pq.write_table(arrow_table(schemas.TABLES[name], given + rows), folder / f"{name}.parquet")
+        every_row, path = pq.read_table(f"{source}/{name}.parquet").to_pylist() + rows, folder / f"{name}.parquet"
+        if name in STREAMED:
+            path.mkdir()
+            for part in range(2):
+                pq.write_table(arrow_table(schemas.TABLES[name], every_row[part::2]), path / f"part-{part}.parquet")
+        else:
+            pq.write_table(arrow_table(schemas.TABLES[name], every_row), path)

@@ -59,6 +59,10 @@ def response(number: int, *records: object, **fields: object) -> dict:
     return {"response_id": number, "budget_id": 1, "fetched_at": fetched_at, "http_status": 200, "body": body} | fields
 
 
+def responses_of(spark: SparkSession, *rows: dict) -> DataFrame:
+    return frame(spark, schemas.API_RESPONSES, rows)
+
+
 def feed_record(number: int, id: str | None, day: str | None = "2025-07-10", **fields: object) -> dict:
     """A feed record; higher numbers are fetched later."""
     source = {"record_id": number, "batch_id": 1, "budget_id": 1, "fetched_at": NOW + timedelta(seconds=number)}

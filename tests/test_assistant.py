@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pennyloom import schemas
-from pennyloom.assistant import calls, conversations, digest, free_questions, tools
+from pennyloom.assistant import calls, conversations, digest, documents, free_questions, tools, wording
 from pennyloom.plans.answering import answer_call_log
 from pennyloom.sources.dataset import Dataset
 from tests.comparing import keyed, rows_of
@@ -37,9 +37,12 @@ def questions(spark, texts, channel=lambda number: "direct"):
 
 
 def test_filters_apply_before_the_limit(ledger):
-    assert keyed(tools.spending_by_payee(ledger, **JULY, payee_filter="S_o", limit=1), "row_no", "payee_name") == {1: "Shop"}
-    assert keyed(tools.recent_transactions(ledger, **JULY, limit=1, category="RENT"), "row_no", "payee_name") == {1: "Landlord"}
-    assert keyed(tools.spending_by_category(ledger, **JULY, category_filter="%"), "row_no", "category_name") == {1: "Groceries", 2: "Rent"}
+    payees = tools.spending_by_payee(ledger, **JULY, payee_filter="S_o", limit=1)
+    assert keyed(payees, "row_no", "payee_name") == {1: "Shop"}
+    listed = tools.recent_transactions(ledger, **JULY, limit=1, category="RENT")
+    assert keyed(listed, "row_no", "payee_name") == {1: "Landlord"}
+    categories = tools.spending_by_category(ledger, **JULY, category_filter="%")
+    assert keyed(categories, "row_no", "category_name") == {1: "Groceries", 2: "Rent"}
 
 
 @pytest.mark.parametrize("limit", [None, 5000])
@@ -64,9 +67,10 @@ def test_every_call_gets_one_json_answer(spark, warehouse, ledger):
     rows = ((number, 1, NOW, None, name, json.dumps(arguments)) for number, (name, arguments) in enumerate(log))
     answer_call_log(warehouse, ledger, frame(spark, schemas.TOOL_CALLS, rows))
     answers = keyed(warehouse.table("call_answers").read(), "call_id", "answer")
+    shop = {"date": "2025-07-08", "payee_name": "Shop", "category_name": "Groceries"}
     assert [json.loads(answers[number]) for number in range(len(log))] == [
         {"total_dollars": "707.345", "transaction_count": 3},
-        [{"date": "2025-07-08", "payee_name": "Shop", "category_name": "Groceries", "amount_dollars": "12.345", "memo": ""}],
+        [shop | {"amount_dollars": "12.345", "memo": ""}],
         [],
         {"error": "bad_arguments: spending_by_category"},
         {"error": "unknown_tool: weather"},
@@ -91,6 +95,29 @@ def test_the_weekly_message_has_tables_that_add_up(spark, ledger):
     ]
 
 
+def test_a_long_listing_adds_up_the_lines_that_it_does_not_show(ledger, monkeypatch):
+    monkeypatch.setattr(wording, "LINES_PER_TABLE", 1)
+    listed = tools.recent_transactions(ledger, **JULY).withColumnRenamed("amount_dollars", "dollars")
+    assert listed.agg(wording.transactions_table()).first()[0].splitlines()[3:-1] == [
+        "2025-07-10  (none)            (none)     $-5.00",
+        "(earlier)   2 transaction(s)            $712.35",
+        "----------  ----------------  --------  -------",
+        "Total       3 transaction(s)            $707.35",
+    ]
+
+
+def test_a_very_long_json_answer_continues_on_further_pages(spark):
+    schema = """
+        call_id long, tool_name string, status string, row_no int, payee_name string, category_name string, memo string,
+        date date, dollars decimal(23,3), transaction_count long, min_date date, max_date date
+    """
+    call = {"call_id": 1, "tool_name": "spending_by_payee", "status": "ok"}
+    rows = frame(spark, schema, (call | {"row_no": number, "payee_name": str(number)} for number in (3, 1, 2)))
+    pages = keyed(documents.answer_documents(rows, rows_per_page=2), "page", "answer")
+    payees = {page: [row["payee_name"] for row in json.loads(answer)] for page, answer in pages.items()}
+    assert payees == {1: ["1", "2"], 2: ["3"]}
+
+
 def test_periods_are_counted_from_the_day_of_asking(spark):
     periods = {
         "today": ("2025-07-20", "2025-07-20"),
@@ -108,12 +135,14 @@ def test_periods_are_counted_from_the_day_of_asking(spark):
     }
     asked = questions(spark, (f"How much did I spend {period}?" for period in periods), channel=str)
     read = keyed(free_questions.interpret(asked), "event_id", "tool_name", "start_date", "end_date")
-    assert read == {number: ("total_spending", *map(date.fromisoformat, days)) for number, days in enumerate(periods.values())}
+    expected = (("total_spending", *map(date.fromisoformat, days)) for days in periods.values())
+    assert read == dict(enumerate(expected))
 
 
 def test_a_conversation_carries_its_query_and_period_for_twenty_messages(spark, ledger):
     texts = ["What went on groceries this month?", "and the month before?", "thanks!", "and the month before?"]
-    texts += ["When was my last purchase at landlord?", "Which dates do you hold?", "total last month", *["hmm"] * 9, "and last year?"]
+    texts += ["When was my last purchase at landlord?", "Which dates do you hold?", "total last month"]
+    texts += [*["hmm"] * 9, "and last year?"]
     replies = keyed(free_questions.answer_questions(ledger, questions(spark, texts)), "event_id", "reply")
     assert replies[0].startswith("*2025-07-01 to 2025-07-20, groceries*") and "Groceries      1  $12.35" in replies[0]
     assert replies[1].startswith("*2025-06-01 to 2025-06-30, groceries*") and "$40.00" in replies[1]
@@ -135,7 +164,8 @@ def test_questions_are_mostly_read_as_the_logged_calls(spark, snapshots):
         F.col("question").alias("text"),
     )
     read = {row["event_id"]: row for row in rows_of(free_questions.interpret(asked))}
-    logged = [row for row in rows_of(calls.validate_tool_calls(log)) if row["status"] == "ok" and row["call_id"] in read]
+    sound = calls.validate_tool_calls(log).where(F.col("status") == "ok")
+    logged = [row for row in rows_of(sound) if row["call_id"] in read]
     for name in ("tool_name", "start_date", "end_date", "category_filter", "payee_filter"):
         agreeing = sum(str(call[name]).lower() == str(read[call["call_id"]][name]).lower() for call in logged)
         assert agreeing / len(logged) > 0.85, name

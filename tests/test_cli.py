@@ -1,40 +1,102 @@
 import json
+import re
+from pathlib import Path
 
 import pytest
 
 from pennyloom import cli, schemas
+from pennyloom.catalog import all_queries, purpose_of
+from pennyloom.commands import CHECKS_FAILED
 from pennyloom.ingest.merge import is_full_refresh
+from pennyloom.sources.database import embedded_database_url
 from pennyloom.sources.landing import land
-from tests.comparing import keyed
-from tests.samples import frame, ledger_of, record, response, transaction
+from pennyloom.sources.warehouse import Warehouse
+from tests.comparing import assert_same_rows, keyed, rows_of
+from tests.samples import NOW, feed_of, feed_record, frame, ledger_of, record, response, responses_of, transaction
 
 
-@pytest.mark.parametrize(("setting", "is_full"), [("TRUE", True), ("1", True), ("Yes", True), (" true", False), (None, False)])
+@pytest.fixture
+def run(warehouse):
+    return lambda *arguments: cli.main([*map(str, arguments), "--warehouse", warehouse.root])
+
+
+@pytest.mark.parametrize(
+    ("setting", "is_full"), [("TRUE", True), ("1", True), ("Yes", True), (" true", False), (None, False)]
+)
 def test_mode_settings(setting, is_full):
     assert is_full_refresh(setting) is is_full
 
 
-def test_import_load_build_and_ask(spark, warehouse, tmp_path):
-    def run(*arguments):
-        return cli.main([*arguments, "--warehouse", warehouse.root])
-
-    ledger_of(spark, transaction("undated", None)).write.parquet(str(tmp_path / "old"))
-    land(frame(spark, schemas.API_RESPONSES, [response(1, record("old", "2020-01-01"))]), warehouse.landing("api_responses"))
-    assert run("import-ledger", str(tmp_path / "old")) == 0
+def test_import_load_build_and_ask(spark, run, tmp_path):
+    ledger_of(spark, transaction("undated", None)).drop("budget_id").write.parquet(str(tmp_path / "old"))
+    saved = tmp_path / "saved.json"
+    saved.write_text(json.dumps({"data": {"transactions": [record("old", "2020-01-01")]}}, indent=2))
+    assert run("import-ledger", tmp_path / "old") == 0
+    assert run("land", saved) == 0
     assert run("ingest", "--at", "2025-07-20T14:00Z", "--full-refresh", "YES") == 0
-    assert run("build") == cli.CHECKS_FAILED
+    assert run("build") == CHECKS_FAILED
     assert run("build", "--model", "card_usage") == 0
-    assert run("build", "--checks-only") == cli.CHECKS_FAILED
+    assert run("build", "--checks-only") == CHECKS_FAILED
 
     year = json.dumps({"start_date": "2020-01-01", "end_date": "2020-12-31"})
-    assert run("ask", "total_spending", year, "--output", str(tmp_path / "answer")) == 0
+    assert run("ask", "total_spending", year, "--output", tmp_path / "answer") == 0
     assert keyed(spark.read.parquet(str(tmp_path / "answer")), "budget_id", "total_dollars") == {1: 10}
 
+    assert run("sql", "SELECT * FROM monthly_spend", "--output", tmp_path / "months") == 0
+    assert keyed(spark.read.parquet(str(tmp_path / "months")), "year_month", "total_spend") == {None: 10, "2020-01": 10}
+
+
+def test_streams_follow_the_landing_folders(spark, warehouse, run):
+    land(responses_of(spark, response(1, record("polled"))), warehouse.landing("api_responses"))
+    land(feed_of(spark, feed_record(1, "fed", cleared="uncleared")), warehouse.landing("feed_records"))
+    # A chat turn made up for the test.
+    turn = (1, 1, "direct", NOW, "user", "hello")
+    land(frame(spark, schemas.CHAT_MESSAGES, [turn]), warehouse.landing("chat_messages"))
+    assert [run("stream", name) for name in ("ingest", "balances", "history")] == [0, 0, 0]
+
+    balances = warehouse.table("current_balances").read()
+    assert keyed(balances, "account_id", "settled_balance", "pending_balance") == {"card": (-10, -10)}
+    assert keyed(warehouse.table("conversation_history").read(), "content", "sent_at") == {"hello": NOW}
+
+
+def test_the_weekly_summary_of_a_loaded_feed(spark, warehouse, run, capsys):
+    warehouse.ledger.start_from(ledger_of(spark, transaction("a")))
+    (first_file,) = warehouse.ledger.read().inputFiles()
+    land(feed_of(spark, feed_record(1, "a", amount=-2_500)), warehouse.landing("feed_records"))
+    assert run("load-feed") == 0
+
+    assert run("unused-folders") == 0
+    (superseded,) = capsys.readouterr().out.splitlines()
+    assert superseded in first_file
 
-def test_a_failure_is_reported_in_the_exit_status(warehouse):
-    assert cli.main(["ingest", "--warehouse", warehouse.root]) == cli.FAILED
+    assert run("weekly-summary", "--today", "2025-07-14") == 0
+    assert "Net spending was $2.50 over 1 transaction(s)." in capsys.readouterr().out
+
+
+def test_a_ledger_travels_through_a_database(spark, warehouse, run, tmp_path):
+    rows, url = ledger_of(spark, transaction("a", budget_id=7), transaction("b", None)), embedded_database_url(spark)
+    warehouse.ledger.start_from(rows)
+    assert run("sync-database", url) == 0
+    assert cli.main(["import-ledger", url, "--warehouse", str(tmp_path / "other")]) == 0
+    assert_same_rows(rows_of(Warehouse(spark, str(tmp_path / "other")).ledger.read()), rows_of(rows))
+
+
+def test_a_failure_is_reported_in_the_exit_status(run):
+    assert run("ingest") == cli.FAILED
 
 
 def test_a_ready_made_query_is_printed(spark, snapshots, capsys):
     assert cli.main(["query", "date_range_available", f"{snapshots}/sf0.001"]) == 0
     assert "min_date" in capsys.readouterr().out
+
+
+def test_the_help_says_what_every_query_is_for(capsys):
+    with pytest.raises(SystemExit):
+        cli.main(["query", "--help"])
+    printed = capsys.readouterr().out
+    assert all(purpose_of(query) and purpose_of(query) in printed for query in all_queries().values())
+
+
+def test_the_documentation_lists_every_query():
+    listing = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert set(re.findall(r"^\| `(\w+)` \|", listing, re.MULTILINE)) == all_queries().keys()

@@ -15,11 +15,11 @@ from pennyloom.quality.queries import reconcile_exports
 from pennyloom.sources.csv_archive import unpack_archive
 from tests.brute_force import archive_records
 from tests.comparing import assert_same_rows, connect, keyed, rows_of, sql_rows
-from tests.samples import TODAY, feed_of, feed_record, frame, record, response
+from tests.samples import TODAY, feed_of, feed_record, frame, record, response, responses_of
 
 
 def records_of(spark, *records):
-    return responses.accepted_records(responses.check_responses(frame(spark, schemas.API_RESPONSES, [response(1, *records)])))
+    return responses.accepted_records(responses.check_responses(responses_of(spark, response(1, *records))))
 
 
 def lines_in(warehouse, day):
@@ -37,11 +37,13 @@ def known_sum(amounts):
 
 def test_awkward_text_survives_the_export_for_all_three_readers(spark, warehouse):
     memos = {str(number): "".join(letters) for number, letters in enumerate(product(',"\\\n\r #🙂', repeat=3))}
-    exported = loading.export_recent_days(warehouse, records_of(spark, *(record(id, memo=memo) for id, memo in memos.items())), TODAY)
+    records = records_of(spark, *(record(id, memo=memo) for id, memo in memos.items()))
+    exported = loading.export_recent_days(warehouse, records, TODAY)
     header, *lines = lines_in(warehouse, 10)
     assert {line[header.index("id")]: line[header.index("memo")] for line in lines} == memos
     assert keyed(exported, "id", "memo") == memos
-    assert keyed(archive.read_archive(warehouse), "id", "budget_id", "memo") == {id: (1, memo) for id, memo in memos.items()}
+    archived = keyed(archive.read_archive(warehouse), "id", "budget_id", "memo")
+    assert archived == {id: (1, memo) for id, memo in memos.items()}
 
 
 def test_unknown_keys_get_columns_in_an_alphabetical_header(spark, warehouse):
@@ -96,7 +98,8 @@ def test_the_manifest_of_a_replaced_window(spark, messy_snapshot):
         after = written if day in window else before
         action = "kept" if day not in window else "written" if after else "emptied" if before else "empty"
         place = {"budget_id": budget, "file_day": day, "folder": f"{day:year=%Y/month=%m/day=%d}", "action": action}
-        expected.append(place | {"rows_before": len(before), "rows_after": len(after), "amount_after": known_sum(after)})
+        figures = {"rows_before": len(before), "rows_after": len(after), "amount_after": known_sum(after)}
+        expected.append(place | figures)
     assert {row["action"] for row in expected} == {"kept", "written", "emptied", "empty"}
     assert_same_rows(rows_of(queries.replace_export_window(spark, messy_snapshot)), expected)
 
@@ -104,9 +107,9 @@ def test_the_manifest_of_a_replaced_window(spark, messy_snapshot):
 def test_replacing_the_window_again_leaves_the_same_archive(spark, warehouse):
     files = [(1, 1, date(2025, 7, 5), None, "id\r\nkept\r\n"), (2, 1, date(2025, 7, 6), None, "id\r\ngone\r\n")]
     unpack_archive(frame(spark, schemas.EXPORT_FILES, files), warehouse.exports)
-    lines = [{"id": "line", "amount": -1}]
+    feed = feed_of(spark, feed_record(1, "new", subtransactions=[{"id": "line", "amount": -1}]))
     for _ in range(2):
-        archive.replace_window(warehouse, valid_records(feed_of(spark, feed_record(1, "new", subtransactions=lines))), TODAY)
+        archive.replace_window(warehouse, valid_records(feed), TODAY)
     held = keyed(archive.read_archive(warehouse), "id", "subtransactions")
     assert held.keys() == {"kept", "new"} and json.loads(held["new"])[0]["amount"] == -1
 
@@ -121,14 +124,22 @@ def test_reconciliation_equals_a_comparison_row_by_row(spark, messy_snapshot):
         exported[row["budget_id"], row["file_day"], row["id"]].append(row)
 
     def state(row):
-        return row["amount"], row["deleted"], *(row[name] or None for name in ("cleared", "payee_name", "category_name"))
+        texts = (row[name] or None for name in ("cleared", "payee_name", "category_name"))
+        return row["amount"], row["deleted"], *texts
+
+    def problem_of(copies, row):
+        if not copies or not row:
+            return "only_in_export" if copies else "only_in_ledger"
+        if len(copies) > 1:
+            return "repeated"
+        return "differs" if state(copies[0]) != state(row) else None
 
     expected = []
     for key in {key for key in [*booked, *exported] if key[:2] in covered and key[2] is not None}:
         copies, row = exported[key], booked.get(key)
-        problem = "only_in_ledger" if not copies else "only_in_export" if not row else "repeated" if copies[1:] else "differs"
-        if problem != "differs" or state(copies[0]) != state(row):
-            amounts = {"export_amount": known_sum(copy["amount"] for copy in copies), "ledger_amount": row and row["amount"]}
+        if problem := problem_of(copies, row):
+            export_amount = known_sum(copy["amount"] for copy in copies)
+            amounts = {"export_amount": export_amount, "ledger_amount": row and row["amount"]}
             place = dict(zip(("budget_id", "file_day", "id"), key, strict=True))
             expected.append(place | {"problem": problem, "export_records": len(copies)} | amounts)
     assert len({row["problem"] for row in expected}) == 4

@@ -50,7 +50,11 @@ def test_similar_names_equal_a_comparison_of_all_pairs(spark, messy_snapshot):
     staged = sql_rows(connect(messy_snapshot), f"{statement('stage_transactions')} WHERE length(payee_name) >= 6")
     counts, expected = Counter((row["budget_id"], row["payee_name"].lower()) for row in staged), []
     for (budget, name), rows in counts.items():
-        commoner = [(edit_distance(name, other), -more, other) for (owner, other), more in counts.items() if owner == budget and more > rows]
+        commoner = [
+            (edit_distance(name, other), -more, other)
+            for (owner, other), more in counts.items()
+            if owner == budget and more > rows
+        ]
         distance, rank, suggestion = min(commoner, default=(3, 0, ""))
         if distance <= 2:
             names = {"budget_id": budget, "name": name, "suggestion": suggestion}

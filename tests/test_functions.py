@@ -28,7 +28,8 @@ def test_money_text_has_no_negative_zero(spark):
 
 
 def test_only_real_dates_in_the_exact_form_are_read(spark):
-    texts = ["2024-02-29", "2025-02-29", "2025-7-01", " 2025-07-01", "2025-07-01\n", "2025-07-01T00", "0000-01-01", None]
+    malformed = ["2025-02-29", "2025-7-01", " 2025-07-01", "2025-07-01\n", "2025-07-01T00", "0000-01-01", None]
+    texts = ["2024-02-29", *malformed]
     got = evaluate(spark, "day string", [(day,) for day in texts], dates.strict_date(F.col("day")))
     assert got == [date(2024, 2, 29), *[None] * 7]
 
@@ -58,7 +59,8 @@ def test_unicode_white_space_is_stripped_from_the_ends_only(spark):
 def test_only_a_single_strict_json_document_is_parsed(spark):
     sound = ['{"a": 1}', ' {\n"a" : 1 } ', '{"a": 0, "a": 1}']
     # Deliberately corrupted, made up for the test.
-    broken = ['{"a": 1} x', '{"a": 1}]', '{"a": 1}, 2', '{"a": 1}{"a": 1}', "{'a': 1}", '{"a": 1,}', '{"a": NaN}', "", None]
+    broken = ['{"a": 1} x', '{"a": 1}]', '{"a": 1}, 2', '{"a": 1}{"a": 1}']
+    broken += ["{'a': 1}", '{"a": 1,}', '{"a": NaN}', "", None]
     parsed = F.to_json(json_values.parse_document(F.col("text")))
     got = evaluate(spark, "text string", [(document,) for document in sound + broken], parsed)
     assert got == ['{"a":1}'] * len(sound) + [None] * len(broken)

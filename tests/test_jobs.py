@@ -6,7 +6,6 @@ from pathlib import Path
 
 import pytest
 
-from pennyloom import schemas
 from pennyloom.plain_sql import statement
 from pennyloom.plans import loading, queries, scheduled
 from pennyloom.plans.build import MODELS, Build
@@ -15,13 +14,13 @@ from pennyloom.sources.files import Folder
 from pennyloom.sources.landing import land
 from pennyloom.sources.ledger_store import LedgerStore
 from tests.comparing import assert_same_rows, connect, keyed, replace_ledger, rows_of, sql_rows
-from tests.samples import NOW, TODAY, frame, ledger_of, record, response, transaction
+from tests.samples import NOW, TODAY, ledger_of, record, response, responses_of, transaction
 
 MONDAY_MORNING = datetime(2025, 7, 21, 14, tzinfo=UTC)
 
 
 def land_responses(warehouse, *rows):
-    land(frame(warehouse.spark, schemas.API_RESPONSES, rows), warehouse.landing("api_responses"))
+    land(responses_of(warehouse.spark, *rows), warehouse.landing("api_responses"))
 
 
 def failed_models(connection):
@@ -41,13 +40,15 @@ def test_only_a_full_refresh_takes_old_records_and_neither_mode_removes_any(spar
     recent = [record("redated", "2025-07-06"), record("future", "2025-08-01"), record("old", "2025-07-05")]
     bad = response(3, record("beside a bad one"), record(None))
     land_responses(warehouse, response(1, *recent), response(2, record("redated", "2025-01-01")), bad, bad)
+    # A deliberately corrupted file, made up for the test.
     Path(warehouse.landing("api_responses"), "torn.json").write_text('{"response_id": 4, "bo')
 
     loading.ingest(warehouse, TODAY, NOW)
     loaded = {"history": date(2020, 1, 1), "redated": date(2025, 7, 6), "future": date(2025, 8, 1)}
     assert keyed(warehouse.ledger.read(), "id", "date") == loaded
     loading.ingest(warehouse, TODAY, NOW, full_refresh=True)
-    assert keyed(warehouse.ledger.read(), "id", "date") == loaded | {"redated": date(2025, 1, 1), "old": date(2025, 7, 5)}
+    caught_up = {"redated": date(2025, 1, 1), "old": date(2025, 7, 5)}
+    assert keyed(warehouse.ledger.read(), "id", "date") == loaded | caught_up
     quarantined = keyed(warehouse.quarantine("api_responses").read(), "status", "body")
     assert quarantined == {"bad_record": bad["body"], "bad_body": '{"response_id": 4, "bo'}
 
@@ -83,14 +84,25 @@ def test_a_repeated_id_holds_its_budget_back_from_all_later_tables(spark, wareho
     build = Build(warehouse, ledger_of(spark, transaction("a"), transaction("a"), transaction("b", budget_id=2)), TODAY)
     build.build_all()
     outcomes = {(row["budget_id"], row["model"]): (row["status"], row["row_count"]) for row in rows_of(build.summary())}
-    held_back = dict.fromkeys(MODELS, ("skipped", 0)) | {"stage_transactions": ("built", 2), "enrich_transactions": ("failed", 2)}
+    written = {"stage_transactions": ("built", 2), "enrich_transactions": ("failed", 2)}
+    held_back = dict.fromkeys(MODELS, ("skipped", 0)) | written
     assert {model: outcomes[1, model] for model in MODELS} == held_back
     assert {outcomes[2, model][0] for model in MODELS} == {"built"} and outcomes[2, "weekly_spend"] == ("built", 1)
     results = rows_of(build.check_results())
-    failures = [(row["budget_id"], row["model"], row["check_name"], row["failures"]) for row in results if not row["passed"]]
+    failed = (row for row in results if not row["passed"])
+    failures = [(row["budget_id"], row["model"], row["check_name"], row["failures"]) for row in failed]
     assert len(results) == 24 and failures == [(1, "enrich_transactions", "unique", 1)]
 
 
+def test_a_table_that_cannot_be_built_stops_its_dependants_only(spark, warehouse, monkeypatch):
+    built = []
+    monkeypatch.setattr(Build, "build_one", lambda _, model: stop() if model == "spend_rows" else built.append(model))
+    with pytest.raises(InterruptedError):
+        Build(warehouse, ledger_of(spark), TODAY).build_all()
+    assert MODELS.keys() - set(built) == {"spend_rows", "monthly_spend", "weekly_spend", "monthly_savings"}
+    assert all(built.index(parent) < built.index(model) for model in built for parent in MODELS[model])
+
+
 def test_the_manual_refresh_reports_savings_of_the_loaded_ledger(spark, messy_snapshot):
     connection = connect(messy_snapshot)
     replace_ledger(connection, statement("ingest_incremental"))
@@ -115,14 +127,19 @@ def test_a_run_that_stops_right_after_correcting_does_not_correct_again(spark, w
     rules = PayeeRules((PayeeRule(1, "shop", "Store"), PayeeRule(2, "store", "Group")))
     land_responses(warehouse, response(1, record("a", "2025-07-15")))
     publish = Folder.publish_text
+
+    def stop_before_noting_the_correction(folder, name, text):
+        return stop() if name == "correct_payees" else publish(folder, name, text)
+
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(Folder, "publish_text", lambda folder, name, text: (stop if name == "correct_payees" else publish)(folder, name, text))
+        patch.setattr(Folder, "publish_text", stop_before_noting_the_correction)
         scheduled.scheduled_run(warehouse, MONDAY_MORNING, rules, CategoryRules())
 
     monkeypatch.setattr(scheduled, "ingest", stop)
     scheduled.scheduled_run(warehouse, MONDAY_MORNING, rules, CategoryRules())
     digest = keyed(warehouse.table("weekly_digest").read(), "section", "name")
     assert digest == {"total": None, "category": "Groceries", "payee": "Store"}
+    assert "Store" in warehouse.table("weekly_messages").read().first().message
 
 
 @pytest.mark.parametrize(
@@ -139,14 +156,15 @@ def test_the_digest_is_due_in_the_monday_nine_o_clock_hour_at_home(instant, is_d
     assert scheduled.is_digest_time(datetime.fromisoformat(instant)) is is_due
 
 
-def test_report_changes_lead_to_the_full_rebuild(spark, messy_snapshot):
+def test_report_changes_lead_to_the_full_rebuild(spark, messy_snapshot, warehouse):
     connection = connect(messy_snapshot)
 
     def totals():
-        return {(row["budget_id"], row["year_month"]): row["total_spend"] for row in sql_rows(connection, statement("monthly_spend"))}
+        months = sql_rows(connection, statement("monthly_spend"))
+        return {(row["budget_id"], row["year_month"]): row["total_spend"] for row in months}
 
     report = totals()
-    changes = rows_of(queries.refresh_changed_reports(spark, messy_snapshot))
+    changes = rows_of(queries.refresh_changed_reports(spark, messy_snapshot, warehouse.root))
     for change in changes:
         key = change["budget_id"], change["year_month"]
         assert (key in report) == (change["action"] != "insert")
@@ -156,3 +174,4 @@ def test_report_changes_lead_to_the_full_rebuild(spark, messy_snapshot):
             report[key] = change["new_total"]
     replace_ledger(connection, statement("upsert_ledger"))
     assert changes and report == totals()
+    assert queries.refresh_changed_reports(spark, messy_snapshot, warehouse.root).isEmpty()

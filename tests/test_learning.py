@@ -27,10 +27,13 @@ def spend_of(spark, rows):
 
 
 def test_categories_are_suggested_for_held_out_rows_and_later_from_the_stored_model(spark, snapshot, warehouse):
-    suggested = keyed(queries.suggest_categories(spark, snapshot, warehouse_dir=warehouse.root), "id", "kind", "suggested_category", "confidence")
-    dated = sql_rows(connect(snapshot), f"{statement('spend_rows')} WHERE date IS NOT NULL AND category_name NOT IN ('', 'Split')")
+    result = queries.suggest_categories(spark, snapshot, warehouse.root)
+    suggested = keyed(result, "id", "kind", "suggested_category", "confidence")
+    usable = "date IS NOT NULL AND category_name NOT IN ('', 'Split')"
+    dated = sql_rows(connect(snapshot), f"{statement('spend_rows')} WHERE {usable}")
     unlabelled = {row["id"] for row in dated if row["category_name"] == "Uncategorized"}
-    truth = {row["id"]: row["category_name"] for row in dated if row["date"] >= date(2025, 5, 1) and row["id"] not in unlabelled}
+    held_out = (row for row in dated if row["date"] >= date(2025, 5, 1) and row["id"] not in unlabelled)
+    truth = {row["id"]: row["category_name"] for row in held_out}
     kinds = dict.fromkeys(truth, "held_out") | dict.fromkeys(unlabelled, "unlabelled")
     assert {id: kind for id, (kind, _, _) in suggested.items()} == kinds
     assert all(category and 0 < confidence < 1 for _, category, confidence in suggested.values())
@@ -39,7 +42,8 @@ def test_categories_are_suggested_for_held_out_rows_and_later_from_the_stored_mo
     assert warehouse.table("category_suggestions_evaluation").read().first().accuracy == pytest.approx(accuracy)
 
     new = frame(spark, "budget_id long, payee_name string", [(-1, "Unheard-of Barbers #7"), (-1, "")])
-    later = keyed(categories.suggest_categories(warehouse.table("category_model").read(), new), "payee_name", "suggested_category")
+    model = warehouse.table("category_model").read()
+    later = keyed(categories.suggest_categories(model, new), "payee_name", "suggested_category")
     assert later["Unheard-of Barbers #7"] == "Haircut" and later[""]
 
 
@@ -49,7 +53,8 @@ def test_questions_are_routed_for_held_out_calls_and_later_from_the_stored_model
 
     # Questions made up for the test.
     new = frame(spark, "question string", [("top payees",), ("TOP PAYEES",), ("",), ("zzz",)])
-    later = keyed(routing.route_questions(warehouse.table("routing_model").read(), new), "question", "predicted_tool", "confidence")
+    model = warehouse.table("routing_model").read()
+    later = keyed(routing.route_questions(model, new), "question", "predicted_tool", "confidence")
     assert later["top payees"] == later["TOP PAYEES"] and later["top payees"][0] == "spending_by_payee"
     assert later[""] == later["zzz"] and 0.2 <= later[""][1] < 0.5
 
@@ -64,9 +69,11 @@ def test_the_spend_forecast_beats_repeating_the_last_month(spark, snapshot):
     months = sql_rows(connect(snapshot), f"{statement('monthly_spend')} WHERE year_month IS NOT NULL")
     totals = {(row["budget_id"], row["year_month"]): row["total_spend"] or 0 for row in months}
     history = [budget for budget, month in totals if month <= "2025-03"]
-    wanted = [(budget, f"2025-0{month}") for budget in set(history) if history.count(budget) >= 6 for month in (4, 5, 6)]
+    budgets = {budget for budget in history if history.count(budget) >= 6}
+    wanted = [(budget, f"2025-0{month}") for budget in budgets for month in (4, 5, 6)]
     rows = rows_of(queries.forecast_monthly_spend(spark, snapshot))
-    assert {(row["budget_id"], row["year_month"]): row["actual_spend"] for row in rows} == {key: totals.get(key, 0) for key in wanted}
+    actuals = {(row["budget_id"], row["year_month"]): row["actual_spend"] for row in rows}
+    assert actuals == {key: totals.get(key, 0) for key in wanted}
     error = sum(abs(row["predicted_spend"] - float(row["actual_spend"])) for row in rows)
     assert error < sum(abs(totals.get((row["budget_id"], "2025-03"), 0) - row["actual_spend"]) for row in rows)
 
@@ -80,10 +87,15 @@ def test_the_bill_forecast_beats_the_mean_by_far(spark, snapshot):
 
 def test_forecasts_ignore_the_amounts_that_they_predict(spark):
     def predictions(future_amount):
-        past = [(1, f"m{month}", date(2024, month, 5), "Power", "Electric", Decimal(10 * month)) for month in range(6, 13)]
-        odd = [(1, "undated", None, "Power", "Electric", Decimal(1)), (1, "blank", date(2024, 12, 6), "Power", "", None)]
-        future = [(1, "next", date(2025, 1, 5), "Power", "Unseen", future_amount), (2, "new", date(2025, 1, 5), "Power", "", future_amount)]
-        spend = spend_of(spark, past + odd + future)
+        months = range(6, 13)
+        rows = [
+            *((1, f"m{month}", date(2024, month, 5), "Power", "Electric", Decimal(10 * month)) for month in months),
+            (1, "undated", None, "Power", "Electric", Decimal(1)),
+            (1, "blank", date(2024, 12, 6), "Power", "", None),
+            (1, "next", date(2025, 1, 5), "Power", "Unseen", future_amount),
+            (2, "new", date(2025, 1, 5), "Power", "", future_amount),
+        ]
+        spend = spend_of(spark, rows)
         monthly = keyed(forecasts.forecast_monthly_spend(spend, date(2025, 1, 1)), "year_month", "predicted_spend")
         return monthly | keyed(forecasts.forecast_utility_bills(spend, date(2025, 1, 1)), "id", "expected_amount")
 
@@ -97,7 +109,8 @@ def test_segments_are_tight_and_their_distances_exact(spark, snapshot, warehouse
     charges = connect(snapshot).sql(f"{statement('spend_rows')} WHERE amount_spent > 0").df()
     spent = charges.pivot_table("amount_spent", "budget_id", "category_name", "sum", fill_value=0)
     profiles = spent.div(spent.sum(axis=1), axis=0)
-    members = queries.segment_budgets(spark, snapshot, warehouse.root).toArrow().to_pandas().set_index("budget_id").sort_index()
+    result = queries.segment_budgets(spark, snapshot, warehouse.root)
+    members = result.toArrow().to_pandas().set_index("budget_id").sort_index()
 
     assert profiles.shape[1] > 20 and list(members.segment.drop_duplicates()) == [1, 2, 3, 4, 5]
     offsets = profiles - profiles.groupby(members.segment).transform("mean")

@@ -57,7 +57,9 @@ def test_staging_drops_deleted_and_uncleared_rows(enriched):
 
 
 def test_the_first_matching_rule_applies_once(spark):
-    rules = PayeeRules((PayeeRule(2, "MIA'S%", "Second"), PayeeRule(1, "mia%", "Hidden"), PayeeRule(3, "second", "Third")))
+    rules = PayeeRules(
+        (PayeeRule(2, "MIA'S%", "Second"), PayeeRule(1, "mia%", "Hidden"), PayeeRule(3, "second", "Third"))
+    )
     rows = ledger_of(spark, transaction("a", payee_name="Mia‘s"), transaction("b", payee_name=None), transaction("c"))
     assert keyed(rules.correct(rows), "id", "payee_name") == {"a": "Second", "b": None, "c": "Shop"}
 
@@ -65,7 +67,8 @@ def test_the_first_matching_rule_applies_once(spark):
 def test_enrichment(enriched):
     calendar = keyed(enriched, "id", "amount_spent", "first_day_of_week", "day_of_week")
     assert calendar["m03"] == (Decimal("12.35"), date(2024, 12, 30), "Sunday   ")
-    labels = keyed(enriched, "id", "transaction_type", "fee_category", "subscription_category", "credit_card_fee_category")
+    columns = ["transaction_type", "fee_category", "subscription_category", "credit_card_fee_category"]
+    labels = keyed(enriched, "id", *columns)
     assert labels["m08"] == ("transfer", "other", "other", "other")
     assert labels["m09"] == ("interest", "other", "subscription", "other")
     assert labels["m14"] == ("non-transfer", "recurring fees", "other", "credit card fee")
@@ -119,7 +122,8 @@ def test_utility_change_is_a_share_of_the_earlier_bill(enriched):
 def test_the_next_haircut_is_one_mean_gap_away(enriched):
     gaps = frequency.transaction_frequency(frequency.repeat_purchases(enriched))
     assert keyed(gaps, "id", "days_between") == {"m05": None, "m13": 29}
-    assert keyed(frequency.next_projected_date(gaps, TODAY), "id", "next_projected_date") == {"m13": datetime(2025, 3, 30)}
+    projected = frequency.next_projected_date(gaps, TODAY)
+    assert keyed(projected, "id", "next_projected_date") == {"m13": datetime(2025, 3, 30)}
 
 
 def test_named_queries_see_uncleared_rows_and_the_date_range_deleted_ones(ledger):

@@ -86,11 +86,16 @@ def test_near_pairs_miss_nothing(spark, block_size):
 def test_name_search_misses_nothing(spark, few):
     random = Random(4)
 
+    def text(alphabet, longest):
+        return "".join(random.choices(alphabet, k=random.randint(0, longest)))
+
     def texts(alphabet, longest):
-        return {(random.choice([1, 2]), "".join(random.choices(alphabet, k=random.randint(0, longest)))) for _ in range(120)}
+        return {(random.choice([1, 2]), text(alphabet, longest)) for _ in range(120)}
 
     names, searches = texts("aaAbé%\\", 16), texts("aaaaABÉ%_\\", 7)
     searches |= {(key, name) for key, name in names if len(name) > 12}
-    got = search_names(frame(spark, "key int, name string", names), frame(spark, "key int, search string", searches), ["key"], few)
+    known, wanted = frame(spark, "key int, name string", names), frame(spark, "key int, search string", searches)
+    got = search_names(known, wanted, ["key"], few)
     pairs = ((key, search, name) for key, search in searches for other, name in names if key == other)
-    assert sorted(map(tuple, got.collect())) == sorted(pair for pair in pairs if pattern_matches(f"%{pair[1]}%", pair[2]))
+    expected = [(key, search, name) for key, search, name in pairs if pattern_matches(f"%{search}%", name)]
+    assert sorted(map(tuple, got.collect())) == sorted(expected)

@@ -9,5 +9,7 @@ from tests.comparing import assert_matches_sql, connect
 
 @pytest.mark.parametrize("name", [name for name in all_queries() if has_statement(name)])
 def test_query_equals_its_statement(spark, messy_snapshot, name):
-    result = all_queries()[name](spark, messy_snapshot)
+    # A stream gets its rows in two micro-batches, out of order and with copies in both.
+    options = {"files_per_batch": 1} if name.endswith("_stream") else {}
+    result = all_queries()[name](spark, messy_snapshot, **options)
     assert_matches_sql(result, connect(messy_snapshot), statement(name))

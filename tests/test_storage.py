@@ -1,13 +1,15 @@
 from datetime import date
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
-from pennyloom import schemas
+from pennyloom.ingest.merge import upsert
 from pennyloom.plans.loading import load_feed
 from pennyloom.rules import PayeeRule, PayeeRules
-from pennyloom.sources import scratch
+from pennyloom.sources import ledger_store, published, scratch
+from pennyloom.sources.files import Folder
 from tests.comparing import assert_same_rows, keyed, rows_of
 from tests.samples import LOADED_BEFORE, NOW, feed_of, feed_record, frame, ledger_of, transaction
 
@@ -19,8 +21,9 @@ def ids(rows):
 def test_a_stopped_write_is_never_seen(spark, warehouse):
     table = warehouse.table("numbers")
     table.replace(spark.range(2))
+    fails_at_the_end = F.when(F.col("id") < 7, 9).otherwise(F.raise_error("made to fail"))
     with pytest.raises(Exception, match="made to fail"):
-        table.replace(spark.range(8).withColumn("id", F.when(F.col("id") < 7, 9).otherwise(F.raise_error("made to fail"))))
+        table.replace(spark.range(8).withColumn("id", fails_at_the_end))
     assert ids(table.read()) == [0, 1]
 
 
@@ -42,6 +45,23 @@ def test_append_new_keeps_each_key_once(spark, warehouse):
     assert_same_rows(rows_of(table.read()), [{"id": 1}, {"id": 2}, {"id": None}])
 
 
+def test_many_appends_are_merged_into_one_folder(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(published, "MAX_APPENDS", 3)
+    table = warehouse.table("log")
+    for number in range(4):
+        assert ids(table.append(spark.range(number, number + 1), {"job": str(number)})) == [number]
+    assert ids(table.read()) == [0, 1, 2, 3] and table.has_stamp({"job": "3"})
+    assert len({Path(path).parent for path in table.read().inputFiles()}) == 2
+
+
+def test_a_second_writer_cannot_replace_a_published_file(spark, tmp_path):
+    folder = Folder(spark, str(tmp_path))
+    folder.publish_text("1.json", "first")
+    with pytest.raises(FileExistsError):
+        folder.publish_text("1.json", "second")
+    assert folder.read_text("1.json") == "first"
+
+
 def test_reading_a_table_that_was_never_published_fails(warehouse):
     with pytest.raises(FileNotFoundError):
         warehouse.table("absent").read()
@@ -56,8 +76,20 @@ def test_creating_the_ledger_again_keeps_its_rows(spark, warehouse):
     assert ids(warehouse.ledger.read()) == ["a"]
 
 
-def test_upsert_moves_rows_and_leaves_other_months_unwritten(spark, warehouse):
-    stored = [transaction("moves", "2025-01-15", memo="old"), transaction("undated", None), transaction("stays", "2024-03-01")]
+def test_an_unstored_upsert_replaces_whole_rows(spark):
+    before = ledger_of(spark, transaction("edited", memo="old"), transaction("kept", memo="kept"))
+    after = upsert(before, ledger_of(spark, transaction("edited"), transaction("new", memo="new")))
+    assert keyed(after, "id", "memo") == {"edited": None, "kept": "kept", "new": "new"}
+
+
+@pytest.mark.parametrize("limit", [ledger_store.MAX_BROADCAST_BYTES, 0], ids=["ids broadcast", "ids shuffled"])
+def test_upsert_moves_rows_and_leaves_other_months_unwritten(spark, warehouse, monkeypatch, limit):
+    monkeypatch.setattr(ledger_store, "MAX_BROADCAST_BYTES", limit)
+    stored = [
+        transaction("moves", "2025-01-15", memo="old"),
+        transaction("undated", None),
+        transaction("stays", "2024-03-01"),
+    ]
     warehouse.ledger.start_from(ledger_of(spark, *stored))
     march = {path for path in warehouse.ledger.read().inputFiles() if "2024-03" in path}
     feed = feed_of(
@@ -102,3 +134,18 @@ def test_working_files_go_to_the_shared_folder(spark):
     shared = spark.conf.get(scratch.SHARED_FOLDER_SETTING, None)
     first, second = scratch.new_folder(spark, "test"), scratch.new_folder(spark, "test")
     assert first != second and first.startswith(shared or "/")
+
+
+def test_a_cluster_never_falls_back_to_a_local_folder():
+    no_checkpoints = SimpleNamespace(getCheckpointDir=lambda: None)
+    session = SimpleNamespace(conf={"spark.master": "yarn"}, sparkContext=no_checkpoints)
+    with pytest.raises(ValueError, match=scratch.SHARED_FOLDER_SETTING):
+        scratch.new_folder(session, "test")
+
+
+def test_a_block_removes_its_own_working_files_and_no_others(spark):
+    lasting = scratch.materialize(spark.range(1), "lasting")
+    with scratch.temporary_results(spark):
+        fleeting = scratch.materialize(spark.range(1), "fleeting").inputFiles()
+    folder, _, name = fleeting[0].rpartition("/")
+    assert not Folder(spark, folder).has(name) and ids(lasting) == [0]

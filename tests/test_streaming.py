@@ -1,16 +1,18 @@
 """Streams under late and repeated delivery, restarts and replayed batches."""
 
 from datetime import date, timedelta
+from functools import partial
 from pathlib import Path
 
 import pytest
 
 from pennyloom import schemas
 from pennyloom.plain_sql import statement
+from pennyloom.plans.maintenance import savings_report
 from pennyloom.rules import PayeeRules
 from pennyloom.sources.landing import land, stream_landed
 from pennyloom.sources.published import PublishedTable
-from pennyloom.streaming import chat, ledger, queries, reports
+from pennyloom.streaming import chat, ledger, queries
 from tests.comparing import assert_matches_sql, connect, keyed, replace_ledger
 from tests.samples import NOW, feed_record, frame, ledger_of, record, response, transaction
 
@@ -46,7 +48,8 @@ def test_a_late_response_never_overwrites_a_newer_one(warehouse, deliver):
     newer = response(5, record("a", memo="newer"), record("too old", "2025-07-05"))
     late = response(4, record("a", memo="late"), record("caught up", "2020-01-01"), full_refresh="Yes")
     failed = response(6, record("a", memo="from an error page"), http_status=500)
-    deliver("api_responses", lambda rows: ledger.ingest_responses(rows, warehouse), "ledger", [newer], [late, newer, failed])
+    start = partial(ledger.ingest_responses, warehouse=warehouse)
+    deliver("api_responses", start, "ledger", [newer], [late, newer, failed])
     assert keyed(warehouse.ledger.read(), "id", "memo", "load_timestamp") == {
         "a": ("newer", newer["fetched_at"]),
         "caught up": (None, late["fetched_at"]),
@@ -57,8 +60,10 @@ def test_a_late_response_never_overwrites_a_newer_one(warehouse, deliver):
 def test_late_records_are_counted_and_set_aside_once(warehouse, deliver):
     first = [feed_record(1, "a", "2025-07-05"), feed_record(2, "b", "2030-01-01"), feed_record(3, None)]
     second = [*first, feed_record(4, "c", "2025-07-06"), feed_record(5, "d", "2025-06-20")]
-    deliver("feed_records", lambda rows: ledger.watch_late_records(rows, warehouse), ledger.ARRIVAL_COUNTS, first, second)
-    counts = keyed(warehouse.table(ledger.ARRIVAL_COUNTS).read(), "fetch_day", "on_time", "late", "future", "invalid", "max_days_late")
+    start = partial(ledger.watch_late_records, warehouse=warehouse)
+    deliver("feed_records", start, ledger.ARRIVAL_COUNTS, first, second)
+    stored = warehouse.table(ledger.ARRIVAL_COUNTS).read()
+    counts = keyed(stored, "fetch_day", "on_time", "late", "future", "invalid", "max_days_late")
     assert counts == {date(2025, 7, 20): (1, 2, 1, 1, 30)}
     assert keyed(warehouse.table(ledger.LATE_RECORDS).read(), "id", "days_late") == {"a": 15, "d": 30}
     assert keyed(warehouse.quarantine("feed_records").read(), "record_id", "reason") == {3: "null_id"}
@@ -66,17 +71,28 @@ def test_late_records_are_counted_and_set_aside_once(warehouse, deliver):
 
 def test_a_month_that_loses_its_last_income_disappears(spark, warehouse, deliver):
     pay = {"amount": 100_000, "category_name": "Inflow: Ready to Assign"}
-    report = reports.savings_report(warehouse, ledger_of(spark, transaction("pay", "2025-05-01", **pay), transaction("food")), PayeeRules())
+    rows = ledger_of(spark, transaction("pay", "2025-05-01", **pay), transaction("food"))
+    report = savings_report(warehouse, rows, PayeeRules())
     moved, moved_again = feed_record(2, "pay", "2025-06-01", **pay), feed_record(3, "pay", "2025-07-01", **pay)
     outdated = feed_record(1, "pay", "2025-04-01", **pay)
-    deliver("feed_records", lambda rows: reports.follow_feed(rows, report), f"{report.name}_edits", [moved], [moved_again], [outdated])
+    start = partial(ledger.follow_feed, report=report)
+    deliver("feed_records", start, f"{report.name}_edits", [moved], [moved_again], [outdated])
     assert keyed(report.read(), "year_month", "total_savings") == {"2025-07": 90}
 
 
 def test_streamed_savings_equal_those_of_the_upserted_ledger(spark, messy_snapshot):
     connection = connect(messy_snapshot)
     replace_ledger(connection, statement("upsert_ledger"))
-    assert_matches_sql(queries.monthly_savings_stream(spark, messy_snapshot), connection, statement("monthly_savings"))
+    streamed = queries.monthly_savings_stream(spark, messy_snapshot, files_per_batch=1)
+    assert_matches_sql(streamed, connection, statement("monthly_savings"))
+
+
+def test_a_table_is_streamed_once_whether_it_is_a_file_or_a_folder(spark, snapshots, messy_snapshot, tmp_path):
+    for snapshot, files in [(f"{snapshots}/sf0.001", 1), (messy_snapshot, 2)]:
+        root = tmp_path / str(files)
+        for _ in range(2):
+            queries.history_stream(spark, snapshot, str(root), files_per_batch=1)
+        assert len(list(root.glob(f"tables/{chat.HISTORY}/versions/*.json"))) == files
 
 
 def test_a_late_message_takes_its_place_or_is_dropped(warehouse, deliver):
@@ -85,7 +101,8 @@ def test_a_late_message_takes_its_place_or_is_dropped(warehouse, deliver):
         return [(number, 1, "direct", NOW + timedelta(seconds=number), "user", f"turn {number}") for number in numbers]
 
     quiet = (99, 2, "direct", NOW, "user", None)
-    deliver("chat_messages", lambda rows: chat.remember_messages(rows, warehouse, 3), chat.HISTORY, [*messages(2, 3, 6), quiet], messages(1, 5, 6))
+    start = partial(chat.remember_messages, warehouse=warehouse, length=3)
+    deliver("chat_messages", start, chat.HISTORY, [*messages(2, 3, 6), quiet], messages(1, 5, 6))
     assert keyed(warehouse.table(chat.HISTORY).read(), "message_id", "turn_no") == {3: 1, 5: 2, 6: 3, 99: 1}
 
 
