@@ -30,18 +30,18 @@ _STEP_BACK = rf"\bthe {_UNIT} before\b"
 _PERIODS = (_THIS_UNIT, _LAST_UNIT, _TRAILING_UNITS, _NAMED_MONTH, _NAMED_YEAR, _DATES, _ALL_TIME, _STEP_BACK)
 _ANY_PERIOD = rf"(?:\b(?:in|for|over|during|from|of) )?(?:{'|'.join(_PERIODS)}|\b(?:today|yesterday)\b)"
 
-# The first cue that a text holds decides its query.
+# The first cue that a text holds decides its query. Bounded gaps keep the search linear in long texts.
 _ROWS = "(?:transactions?|charges?|purchases?|payments?|entries)"
 _TOOL_CUES = {
     "date_range_available": r"\bhow far back\b|\b(?:which|what) dates\b|\bup to date\b|\bdate range\b",
-    "recent_transactions": rf"\b(?:list|show|any|latest|newest|recent|last)\b[^.?!]*\b{_ROWS}\b",
+    "recent_transactions": rf"\b(?:list|show|any|latest|newest|recent|last)\b[^.?!]{{0,200}}\b{_ROWS}\b",
     "spending_by_payee": r"\b(?:payees?|shops|stores|merchants|who)\b",
     "spending_by_category": r"\b(?:categor(?:y|ies)|breakdown|why|where)\b",
 }
 _TOTAL_CUE = r"\b(?:total|overall|altogether|outflow|add up|how (?:much|bad))\b"
 
 # Where a text names a payee or a category. Its period has been replaced by a full stop beforehand.
-_NAME = r"(?:the |my )?((?:st\. )?+[^.?!,]+?)"
+_NAME = r"(?:the |my )?((?:st\. )?+[^.?!,]{1,200}?)"
 _NAME_END = r"(?: please)? ?(?:[.?!,]|$)"
 _PAYEE_PLACES = (rf"\bdid {_NAME} cost\b", rf"\b(?:at|from) {_NAME}{_NAME_END}")
 _CATEGORY_PLACES = (

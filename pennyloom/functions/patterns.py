@@ -1,8 +1,11 @@
 """Name patterns, as rules and search filters write them.
 
 A pattern matches a whole name in any case. ``%`` is any text, ``_`` is one character, and a backslash makes
-the next character literal; a last backslash stands for itself. Spark's LIKE refuses a backslash before an
-ordinary character, so patterns are brought into its form first.
+the next character literal; a last backslash stands for itself.
+
+Only plain prefixes, suffixes and substrings are left to LIKE. It refuses a backslash before an ordinary character, and
+it backtracks so much that one filter like ``%%%%%%%%z`` could stall a whole batch. Other patterns become regular
+expressions in which each stretch between two ``%`` takes its first fit and never gives it back.
 """
 
 from __future__ import annotations
@@ -15,24 +18,36 @@ from operator import or_
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Group 1 is an escape that LIKE needs; group 2 is an ordinary character behind a needless backslash.
-_ESCAPE = r"(?s)(\\[\\%_])|\\(.)"
-_LAST_BACKSLASH = r"|\\\Z"
 _SPECIAL = r"[%_\\]"
+_PLAIN = r"%?[^%_\\]*%?"
+
+# A character that stands for itself, in group 1 if it is escaped and in group 2 if not.
+_LITERAL = r"(?s)\\(.)|([^%_])"
+_WILDCARDS = {r"(?<!\\Q)%": ")(?>.*?", r"(?<!\\Q)_": "."}
+_WHOLE_NAME = r"(?s)\A(?>%s\z)"
+
+
+def _fixed_regex(pattern: str) -> str:
+    body = re.sub(_LITERAL, r"\\Q\1\2\\E", pattern)
+    for wildcard, meaning in _WILDCARDS.items():
+        body = re.sub(wildcard, meaning, body)
+    return _WHOLE_NAME % body
 
 
-def _like_form(pattern: str) -> str:
-    return re.sub(_ESCAPE + _LAST_BACKSLASH, lambda found: found[1] or found[2] or r"\\", pattern.lower())
+def _regex_per_row(pattern: Column) -> Column:
+    body = F.regexp_replace(pattern, _LITERAL, r"\\Q$1$2\\E")
+    for wildcard, meaning in _WILDCARDS.items():
+        body = F.regexp_replace(body, wildcard, meaning)
+    return F.format_string(_WHOLE_NAME, body)
 
 
 def matches(lower_name: Column, pattern: str) -> Column:
     """Whether a name, already in lower case, matches a pattern. Null for a null name."""
-    like_form = _like_form(pattern)
-    runs = re.split(_SPECIAL, like_form.strip("%"))
-    if len(runs) == 1:
-        return lower_name.like(like_form)
-    # Spark runs such a pattern as a regular expression; a substring test first spares most names that.
-    return lower_name.contains(max(runs, key=len)) & lower_name.like(like_form)
+    pattern = pattern.lower()
+    if re.fullmatch(_PLAIN, pattern):
+        return lower_name.like(pattern)
+    # A substring test first spares most names the regular expression.
+    return lower_name.contains(max(re.split(_SPECIAL, pattern), key=len)) & lower_name.rlike(_fixed_regex(pattern))
 
 
 def matches_any(lower_name: Column, patterns: Iterable[str]) -> Column:
@@ -48,12 +63,12 @@ def passes_filter(name: Column | str, text: str | None) -> Column:
 def contains_pattern(name: Column, text: Column) -> Column:
     """Whether a name matches ``%text%``, for a text that differs from row to row.
 
-    LIKE compiles such a pattern anew for every row, so texts without wildcards take a plain substring test.
+    Such a pattern is compiled anew for every row, so texts without wildcards take a plain substring test.
     """
     name, text = F.lower(name), F.lower(text)
-    like_form = F.regexp_replace(F.concat(F.lit("%"), text, F.lit("%")), _ESCAPE, "$1$2")
+    regex = _regex_per_row(F.concat(F.lit("%"), text, F.lit("%")))
     has_wildcard = text.contains("%") | text.contains("_") | text.contains("\\")
-    return F.when(has_wildcard, F.like(name, like_form)).otherwise(name.contains(text))
+    return F.when(has_wildcard, F.regexp_like(name, regex)).otherwise(name.contains(text))
 
 
 def literal_runs(text: Column) -> Column:

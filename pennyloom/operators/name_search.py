@@ -26,11 +26,13 @@ def _with_anchor(searches: DataFrame) -> DataFrame:
 
 
 def _substrings(name: Column, lengths: Column) -> Column:
-    def of_length(size: Column) -> Column:
-        last_start = F.when(size > 0, F.greatest(F.length(name) - size + 1, F.lit(1))).otherwise(1)
-        return F.transform(F.sequence(F.lit(1), last_start), lambda start: name.substr(start, size))
+    """A name's substrings of the given lengths. A look-ahead finds them in one pass, however long the name is."""
 
-    return F.array_distinct(F.flatten(F.transform(lengths, of_length)))
+    def of_length(size: int) -> Column:
+        found = F.regexp_extract_all(name, F.lit(f"(?s)(?=(.{{{size}}}))"), 1) if size else F.lit([""])
+        return F.when(F.array_contains(lengths, size), found).otherwise(F.array())
+
+    return F.array_distinct(F.concat(*map(of_length, _ANCHOR_LENGTHS)))
 
 
 def search_names(names: DataFrame, searches: DataFrame, keys: Sequence[str], few: int = FEW_SEARCHES) -> DataFrame:

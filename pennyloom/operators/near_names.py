@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pennyloom.operators.columns import union_all
+from pennyloom.operators.columns import union_all, with_computed_once
 from pennyloom.operators.joins import join_per_group
 from pennyloom.sources.scratch import materialize
 
@@ -79,6 +79,7 @@ def near_pairs(probes: DataFrame, targets: DataFrame, keys: Sequence[str], block
         targets = materialize(targets.join(crowded, "block", "left_semi"), "targets")
 
     same_keys = F.struct(*(f"probe.{key}" for key in keys)) == F.struct(*(f"target.{key}" for key in keys))
-    distance = F.levenshtein("probe.name", "target.name", MAX_EDITS)
-    pairs = union_all(candidates).select("probe", "target", distance.alias("distance"))
-    return pairs.where((F.col("distance") > 0) & same_keys)
+    # Most candidates are a name and itself, which need no distance.
+    pairs = union_all(candidates).select("probe", "target").where(F.col("probe.name") != F.col("target.name"))
+    measured = with_computed_once(pairs, "distance", F.levenshtein("probe.name", "target.name", MAX_EDITS))
+    return measured.where((F.col("distance") > 0) & same_keys)

@@ -83,6 +83,13 @@ def test_search_texts_equal_a_regular_expression(spark):
     assert got == [pattern_matches(f"%{search}%", name) for name, search in pairs]
 
 
+def test_a_filter_full_of_wildcards_is_answered_at_once(spark):
+    search, names = "%a" * 30 + "%%z", ["z" + "a" * 200, "a" * 30 + "z", "a" * 29 + "z"]
+    rows = [(name, search) for name in names]
+    for verdict in (patterns.contains_pattern(F.col("name"), F.col("text")), patterns.passes_filter("name", search)):
+        assert evaluate(spark, "name string, text string", rows, verdict) == [False, True, False]
+
+
 def test_text_table_aligns_its_columns(spark):
     table = text_table(["Name", "Sum"], F.col("lines"), F.lit(["Total", "$1001.00"]))
     (got,) = evaluate(spark, "lines array<array<string>>", [([["Groceries", "$1.00"], ["Rent", "$1000.00"]],)], table)
