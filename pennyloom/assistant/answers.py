@@ -20,8 +20,8 @@ from pennyloom.functions.dates import month_start
 from pennyloom.functions.money import UNROUNDED, dollars_spent
 from pennyloom.functions.patterns import contains_pattern
 from pennyloom.functions.status import is_live
-from pennyloom.operators.columns import shared, union_all
-from pennyloom.operators.joins import join_per_group
+from pennyloom.operators.columns import union_all
+from pennyloom.operators.joins import join_per_group, narrowed_to
 from pennyloom.operators.name_search import search_names
 from pennyloom.operators.series import magnitude, with_position
 from pennyloom.sources.scratch import materialize
@@ -56,10 +56,12 @@ def answer_calls(ledger: DataFrame, calls: DataFrame) -> DataFrame:
             "request": _fingerprint("budget_id", "tool_name", "status", *ARGUMENTS),
         }
     )
-    spans = tools.date_range_available(ledger)
-    log = materialize(join_per_group(keyed, spans, ["budget_id"], "left"), "calls")
-    requests = shared(log.where(F.col("status") == OK).drop("call_id", "status").distinct())
-    rows = materialize(_selected_rows(ledger, log.where(F.col("start_date").isNotNull())), "selected-rows")
+    log = materialize(keyed, "calls")
+    asked_about = narrowed_to(ledger, log, ["budget_id"])
+    sound = log.where(F.col("status") == OK).drop("call_id", "status").distinct()
+    spans = tools.date_range_available(asked_about)
+    requests = materialize(join_per_group(sound, spans, ["budget_id"], "left"), "requests")
+    rows = materialize(_selected_rows(asked_about, requests.where(F.col("start_date").isNotNull())), "selected-rows")
 
     ranges = requests.where(_is_tool("date_range_available")).select("request", "min_date", "max_date")
     answers = union_all([_totals(rows, requests), _listings(rows, requests), ranges.withColumn("row_no", F.lit(1))])
@@ -75,7 +77,7 @@ def answer_calls(ledger: DataFrame, calls: DataFrame) -> DataFrame:
     ).select("call_id", "tool_name", "row_no", "status", *ANSWER_COLUMNS)
 
 
-def _selected_rows(ledger: DataFrame, calls: DataFrame) -> DataFrame:
+def _selected_rows(ledger: DataFrame, requests: DataFrame) -> DataFrame:
     """Each live ledger row once per selection that it belongs to and within the dates asked of that selection.
 
     A selection reaches its rows through the names that its payee filter matches, else through those that its
@@ -83,7 +85,7 @@ def _selected_rows(ledger: DataFrame, calls: DataFrame) -> DataFrame:
     """
     payee_filter, category_filter = F.col("payee_filter"), F.col("category_filter")
     route = F.when(payee_filter.isNotNull(), _BY_PAYEE).when(category_filter.isNotNull(), _BY_CATEGORY)
-    selections = calls.groupBy("selection", *_SELECTION).agg(
+    selections = requests.groupBy("selection", *_SELECTION).agg(
         F.min("start_date").alias("start_date"),
         F.max("end_date").alias("end_date"),
         route.otherwise(_BY_BUDGET).alias("route"),

@@ -12,7 +12,7 @@ from pennyloom.functions.status import is_live
 from pennyloom.functions.text import null_if_empty, strip_white_space
 from pennyloom.operators.as_of import join_as_of
 from pennyloom.operators.columns import shared, with_computed_once
-from pennyloom.operators.joins import join_per_group
+from pennyloom.operators.joins import join_per_group, narrowed_to
 from pennyloom.operators.name_search import search_names
 from pennyloom.sources.scratch import materialize
 
@@ -56,6 +56,18 @@ def reply_text(day: Column, payee_name: Column, amount: Column) -> Column:
     return F.when(day.isNull(), F.format_string(NOT_FOUND_REPLY, "payee_text")).otherwise(found)
 
 
+def _newest_per_day(ledger: DataFrame, asked: DataFrame) -> DataFrame:
+    """Per asking budget, payee ``name`` and ``date``, the ``row`` that would answer; of two rows the lesser is newer.
+
+    All that came before the first question is equally old news, so it shrinks to one row per name.
+    """
+    first_day, last_day = asked.agg(F.min("asked_on"), F.max("asked_on")).first()
+    rows = narrowed_to(ledger, asked, ["budget_id"]).where(is_live() & F.col("date").between(EARLIEST_DATE, last_day))
+    name, day = F.col("payee_name").alias("name"), F.greatest("date", F.lit(first_day)).alias("date")
+    row = F.struct((-F.unix_date("date")).alias("age"), "id", "date", "payee_name", "amount")
+    return rows.groupBy("budget_id", name, day).agg(F.min(row).alias("row"))
+
+
 def answer_requests(ledger: DataFrame, requests: DataFrame) -> DataFrame:
     """Add the newest matching transaction's ``date``, ``payee_name`` and ``amount_dollars``, and the ``reply``.
 
@@ -66,15 +78,7 @@ def answer_requests(ledger: DataFrame, requests: DataFrame) -> DataFrame:
     question = ["budget_id", "payee_text", "asked_on"]
     searches = asked.select(*question).distinct().withColumn("search", F.col("payee_text"))
 
-    # All that came before the first question is equally old news, so it shrinks to one row per name.
-    first_day, last_day = asked.agg(F.min("asked_on"), F.max("asked_on")).first()
-    newest_least = F.struct((-F.unix_date("date")).alias("age"), "id", "date", "payee_name", "amount")
-    days = shared(
-        ledger.where(is_live() & F.col("date").between(EARLIEST_DATE, last_day))
-        .withColumns({"name": F.col("payee_name"), "row": newest_least, "date": F.greatest("date", F.lit(first_day))})
-        .groupBy("budget_id", "name", "date")
-        .agg(F.min("row").alias("row"))
-    )
+    days = shared(_newest_per_day(ledger, asked))
     probes = searches.join(search_names(days, searches, ["budget_id"]), ["budget_id", "search"])
     found = join_as_of(shared(probes), "asked_on", days, ["budget_id", "name"], F.col("row"), "last")
     best = found.groupBy(*question).agg(F.min("last").alias("last"))

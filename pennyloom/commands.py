@@ -21,7 +21,7 @@ from pennyloom.sources import landing
 from pennyloom.sources.database import DatabaseLedger
 from pennyloom.sources.dataset import Dataset
 from pennyloom.sources.warehouse import Warehouse
-from pennyloom.streaming import chat, ledger
+from pennyloom.streaming import history, ledger, replies
 
 log = logging.getLogger(__name__)
 
@@ -181,9 +181,9 @@ def stream(spark: SparkSession, options: Namespace) -> None:
             report = maintenance.balances_report(warehouse, warehouse.ledger.read())
             running = ledger.follow_feed(arriving(loading.FEED), report, every)
         case "history":
-            running = chat.remember_messages(arriving("chat_messages"), warehouse, every=every)
+            running = history.remember_messages(arriving("chat_messages"), warehouse, every=every)
         case _:
-            running = chat.reply_to_requests(arriving("chat_events"), warehouse.ledger.read(), warehouse, every)
+            running = replies.reply_to_requests(arriving("chat_events"), warehouse.ledger.read(), warehouse, every)
     running.awaitTermination()
 
 

@@ -12,8 +12,9 @@ from pennyloom.functions import json_values as js
 from pennyloom.functions.dates import utc_date
 from pennyloom.ingest.merge import asks_for_full_refresh
 from pennyloom.ingest.responses import OK, check_responses
-from pennyloom.operators.columns import shared, union_all, with_computed_once
+from pennyloom.operators.columns import union_all, with_computed_once
 from pennyloom.operators.joins import join_per_group
+from pennyloom.sources.scratch import materialize
 
 # Budgets are polled twice a day, so a whole day without an accepted answer means that two polls were lost.
 MAX_SILENCE = timedelta(days=1)
@@ -22,8 +23,10 @@ MAX_SILENCE = timedelta(days=1)
 def poll_health(responses: DataFrame, now: datetime, max_silence: timedelta = MAX_SILENCE) -> DataFrame:
     """Per budget, when a poll last got through, how many have failed since, and whether its data ``is_stale``."""
     accepted, fetched_at, last_accepted = F.col("accepted"), F.col("fetched_at"), F.col("last_accepted_at")
-    judged = check_responses(responses).withColumn("accepted", F.col("status") == OK)
-    polls = shared(judged.select("response_id", "budget_id", fetched_at, "full_refresh", accepted).distinct())
+    judged = check_responses(responses).select(
+        "response_id", "budget_id", fetched_at, "full_refresh", (F.col("status") == OK).alias("accepted")
+    )
+    polls = materialize(judged.distinct(), "polls")
     successes = polls.where(accepted).groupBy("budget_id").agg(F.max(fetched_at).alias("last_accepted_at"))
     budgets = join_per_group(polls, successes, ["budget_id"], "left").groupBy("budget_id", last_accepted)
     return budgets.agg(
@@ -54,7 +57,7 @@ def schema_drift(responses: DataFrame) -> DataFrame:
 
     The ledger's own fields are listed on every day, so one that vanishes shows as all missing.
     """
-    seen = shared(_key_counts(responses))
+    seen = materialize(_key_counts(responses), "key-counts")
     days = seen.groupBy("fetch_day").agg(F.sum("first_keys").alias("records"))
     expected = days.select("fetch_day", F.explode(F.lit(list(schemas.RECORD_FIELDS))).alias("field"))
     fields = (

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from pennyloom.functions.money import ratio
 from pennyloom.models.transactions import is_spend
 from pennyloom.operators.as_of import join_as_of
-from pennyloom.operators.joins import join_per_group
+from pennyloom.operators.joins import join_per_group, narrowed_to
 from pennyloom.operators.series import day_slices, with_earlier
+from pennyloom.sources.scratch import materialize
 
 # What makes charges a monthly bill, and for how long after the last one it counts as running.
 MONTHLY_GAP_DAYS = (27, 34)
@@ -123,8 +124,9 @@ def match_refunds(spend: DataFrame, max_days: int = 90) -> DataFrame:
     """Each dated refund with the newest purchase of the same payee and amount in the ``max_days`` up to it."""
     alike = ["budget_id", "payee_name", "refund_amount"]
     dated = spend.where(F.col("date").isNotNull()).withColumn("refund_amount", F.abs("amount_spent"))
-    refunds = dated.where(F.col("amount_spent") < 0).select(*alike, "id", "date")
-    matched = join_as_of(refunds, "date", _charges(dated), alike, F.struct("id", "date"), "purchase")
+    refunds = materialize(dated.where(F.col("amount_spent") < 0).select(*alike, "id", "date"), "refunds")
+    purchases = narrowed_to(_charges(dated), refunds, alike)
+    matched = join_as_of(refunds, "date", purchases, alike, F.struct("id", "date"), "purchase")
     purchase = F.when(F.datediff("date", "purchase.date") <= max_days, F.col("purchase"))
     return matched.select(
         "budget_id",

@@ -1,4 +1,7 @@
-"""Train each model on the older part of a snapshot, score the newer part, and store model and evaluation."""
+"""Train each model on the older part of a snapshot, score the newer part, and store model and evaluation.
+
+With ``train=False``, a query scores with the model that an earlier run left in ``warehouse_dir``.
+"""
 
 from __future__ import annotations
 
@@ -17,18 +20,25 @@ from pennyloom.sources.warehouse import Warehouse
 
 
 def suggest_categories(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, held_out_from: date = date(2025, 5, 1)
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    held_out_from: date = date(2025, 5, 1),
+    *,
+    train: bool = True,
 ) -> DataFrame:
     """A category for every uncategorised transaction, and for the held-out labelled ones to show the accuracy."""
     warehouse = Warehouse(spark, warehouse_dir)
     dated = models.spend_rows(spark, data_dir).where(F.col("date").isNotNull())
     is_old, is_labelled, category = F.col("date") < held_out_from, categories.is_labelled(), F.col("category_name")
-    model = warehouse.store("category_model", categories.learn_categories(dated.where(is_labelled & is_old)))
+    model = warehouse.table("category_model")
+    if train:
+        model.replace(categories.learn_categories(dated.where(is_labelled & is_old)))
 
     kind = F.when(category == categories.UNCATEGORIZED, "unlabelled").when(is_labelled & ~is_old, "held_out")
     wanted = dated.where(kind.isNotNull()).select("budget_id", "id", kind.alias("kind"), "payee_name", category)
     is_right = F.when(F.col("kind") == "held_out", category.eqNullSafe(F.col("suggested_category")))
-    scored = categories.suggest_categories(model, wanted)
+    scored = categories.suggest_categories(model.read(), wanted)
     stored = evaluation.publish(warehouse, "category_suggestions", scored, evaluation.accuracy(is_right))
     return stored.drop("payee_name", "category_name")
 
@@ -38,15 +48,19 @@ def route_questions(
     data_dir: str,
     warehouse_dir: str | None = None,
     held_out_from: datetime = datetime(2025, 6, 1, tzinfo=UTC),
+    *,
+    train: bool = True,
 ) -> DataFrame:
     """The named query that each held-out question is predicted to need, next to the one that was called."""
     warehouse = Warehouse(spark, warehouse_dir)
     log = Dataset(spark, data_dir).table("tool_calls")
     calls = log.where(F.col("question").isNotNull() & F.col("tool_name").isin(*TOOLS))
     is_old = F.col("called_at") < held_out_from
-    model = warehouse.store("routing_model", routing.learn_routes(calls.where(is_old)))
+    model = warehouse.table("routing_model")
+    if train:
+        model.replace(routing.learn_routes(calls.where(is_old)))
 
-    scored = routing.route_questions(model, calls.where(~is_old).select("call_id", "tool_name", "question"))
+    scored = routing.route_questions(model.read(), calls.where(~is_old).select("call_id", "tool_name", "question"))
     measures = evaluation.accuracy(F.col("predicted_tool") == F.col("tool_name"))
     return evaluation.publish(warehouse, "routed_questions", scored.drop("question"), measures)
 

@@ -1,4 +1,4 @@
-"""Joins that adaptive execution can split at a hot key."""
+"""Joins that stay parallel at a hot key."""
 
 from __future__ import annotations
 
@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+MAX_BROADCAST_KEYS = 2_000_000
+
 
 def join_per_group(rows: DataFrame, groups: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join rows to an aggregate of their groups, treating null keys as equal.
@@ -18,3 +20,15 @@ def join_per_group(rows: DataFrame, groups: DataFrame, keys: Sequence[str], how:
     # Spark sorts by the first eight bytes of the first key where it can, which a hash makes decisive.
     packed = {"_group_hash": F.xxhash64(*keys), "_group": F.struct(*keys)}
     return rows.withColumns(packed).join(groups.withColumns(packed).drop(*keys), list(packed), how).drop(*packed)
+
+
+def narrowed_to(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Thin ``rows`` out ahead of a join with ``wanted``, which should be stored or cached, without a shuffle.
+
+    The 64-bit hashes of up to ``MAX_BROADCAST_KEYS`` wanted rows are broadcast, and rows with any other hash dropped.
+    Beyond that size ``rows`` come back as they are. Either way the join itself must follow.
+    """
+    if wanted.count() > MAX_BROADCAST_KEYS:
+        return rows
+    hashes = F.broadcast(wanted.select(F.xxhash64(*keys).alias("_wanted")))
+    return rows.join(hashes, F.xxhash64(*keys) == F.col("_wanted"), "left_semi")

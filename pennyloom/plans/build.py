@@ -39,6 +39,8 @@ MODELS: dict[str, tuple[str, ...]] = {
     "next_projected_date": ("transaction_frequency",),
 }
 
+CHECK_RESULTS = "check_results"
+
 # A table's control total sums the first of these columns that it has.
 CONTROL_COLUMNS = ("total_savings", "total_income", "total_spend", "total_lifetime_spend", "amount_spent")
 
@@ -74,6 +76,7 @@ class Build:
                 jobs[model] = pool.submit(inheritable_thread_target(self.warehouse.spark)(build_after_inputs), model)
         for job in jobs.values():
             job.result()
+        self._store_check_results()
 
     def build_one(self, model: str) -> None:
         """Rebuild and check one table from the stored tables that it depends on."""
@@ -89,6 +92,7 @@ class Build:
         """Run the key checks on the stored tables without rebuilding any."""
         for model in MODEL_KEYS:
             self._check(model)
+        self._store_check_results()
 
     def failures(self, models: Iterable[str] = MODEL_KEYS) -> DataFrame:
         """The stored results: one row per budget and table with a failed check."""
@@ -99,8 +103,8 @@ class Build:
         return [model for model in among if model in MODEL_KEYS and not self.failures([model]).isEmpty()]
 
     def check_results(self) -> DataFrame:
-        """The stored results spelled out, twelve rows per budget."""
-        return report_failures(self.failures(), self._budgets())
+        """The results of the last full build or check, passed ones too: twelve rows per budget."""
+        return self.warehouse.table(CHECK_RESULTS).read()
 
     def summary(self) -> DataFrame:
         """Per budget and table: ``built``, ``failed`` or ``skipped``, the stored rows, and a control total."""
@@ -137,6 +141,9 @@ class Build:
         stored = self.warehouse.table(model).read()
         self._failure_table(model).replace(key_failures(stored, MODEL_KEYS[model], {model: F.lit(True)}))
 
+    def _store_check_results(self) -> None:
+        self.warehouse.table(CHECK_RESULTS).replace(report_failures(self.failures(), self._budgets()))
+
     def _failure_table(self, model: str) -> PublishedTable:
         # Partitioned, the table has no files when all checks pass, and holding budgets back then costs no join.
         return self.warehouse.table(f"{model}_failures", partition_column="model")

@@ -64,7 +64,10 @@ def reconcile_exports(ledger: DataFrame, archived: DataFrame, covered_days: Data
     exported = identified.groupBy(*day, "id").agg(
         F.count("*").alias("export_records"), F.try_sum("amount").alias("export_amount"), F.min(state).alias("exported")
     )
-    booked = ledger.select("budget_id", F.col("date").alias("file_day"), "id", state.alias("booked"))
+    # An archive covers few of the ledger's days, and as constants their limits reach the scan.
+    first_day, last_day = covered_days.agg(F.min("file_day"), F.max("file_day")).first()
+    in_span = ledger.where(F.col("date").between(first_day, last_day))
+    booked = in_span.select("budget_id", F.col("date").alias("file_day"), "id", state.alias("booked"))
     expected = join_per_group(booked, covered_days.select(*day).distinct(), day, "left_semi")
     problem = (
         F.when(F.col("exported").isNull(), "only_in_ledger")

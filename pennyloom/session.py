@@ -23,7 +23,7 @@ LOCAL_SETTINGS = {
 }
 
 CLUSTER_SETTINGS = {
-    # Streams remember every id that they have seen, which does not fit the executors' heaps.
+    # A stream that drops redeliveries remembers every id, which does not fit the executors' heaps.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),

@@ -14,7 +14,7 @@ A stopped write is never seen, and readers of an earlier version are not disturb
 from __future__ import annotations
 
 import json
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from uuid import uuid4
 
@@ -84,10 +84,15 @@ class PublishedTable:
         kept = [folder for folder in version.folders if folder.rpartition("/")[2] not in replaced]
         self._publish(version, rows.schema, kept + self._write(rows), stamp)
 
-    def append(self, rows: DataFrame, stamp: Stamp | None = None) -> DataFrame:
-        """Add ``rows`` to the table, creating it if need be, and return just those rows as stored."""
+    def append(
+        self, rows: DataFrame, stamp: Stamp | None = None, condense: Callable[[DataFrame], DataFrame] | None = None
+    ) -> DataFrame:
+        """Add ``rows`` to the table, creating it if need be, and return just those rows as stored.
+
+        When the earlier appends are merged, ``condense`` may drop the rows that later ones have superseded.
+        """
         if len(self._current().folders) >= MAX_APPENDS:
-            self.replace(self.read().hint("rebalance"))
+            self.replace((condense(self.read()) if condense else self.read()).hint("rebalance"))
         version, added = self._current(), self._write(rows)
         self._publish(version, rows.schema, version.folders + added, stamp)
         return self._scan(rows.schema, added)

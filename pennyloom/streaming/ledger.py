@@ -14,7 +14,7 @@ from pennyloom.plans.maintenance import MaintainedReport
 from pennyloom.sources.published import Stamp
 from pennyloom.sources.scratch import cached
 from pennyloom.sources.warehouse import Warehouse
-from pennyloom.streaming.batches import start
+from pennyloom.streaming.batches import first_deliveries, start
 
 LATE_RECORDS, ARRIVAL_COUNTS = "late_records", "arrival_counts"
 
@@ -68,10 +68,7 @@ def _counts_with(aged: DataFrame, earlier: DataFrame | None, days_back: int) ->
 def watch_late_records(
     records: DataFrame, warehouse: Warehouse, days_back: int = DAYS_BACK, every: str | None = None
 ) -> StreamingQuery:
-    """Set feed records beyond the horizon aside for the next full refresh, and count arrivals per budget and day.
-
-    A batch may land arbitrarily late, so the ids already seen are kept without a watermark.
-    """
+    """Set feed records beyond the horizon aside for the next full refresh, and count arrivals per budget and day."""
     late, counts = warehouse.table(LATE_RECORDS), warehouse.table(ARRIVAL_COUNTS)
     days_late = F.when(feed.defect().isNull(), F.datediff(utc_date("fetched_at"), strict_date(F.col("date"))))
 
@@ -84,4 +81,4 @@ def watch_late_records(
             if not counts.has_stamp(stamp):
                 counts.replace(_counts_with(aged, counts.read() if counts.exists() else None, days_back), stamp)
 
-    return start(records.dropDuplicates(["record_id"]), warehouse, LATE_RECORDS, tally, every)
+    return start(first_deliveries(records, "record_id"), warehouse, LATE_RECORDS, tally, every)

@@ -8,11 +8,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pennyloom.assistant.conversations import as_history
 from pennyloom.plans import maintenance
 from pennyloom.sources.dataset import FILES_PER_BATCH, Dataset
 from pennyloom.sources.warehouse import Warehouse
-from pennyloom.streaming import chat, ledger
+from pennyloom.streaming import history, ledger, replies
 
 
 def ingest_stream(
@@ -59,8 +58,8 @@ def history_stream(
 ) -> DataFrame:
     """The last 20 messages of every conversation once all messages have arrived."""
     data, warehouse = Dataset(spark, data_dir), Warehouse(spark, warehouse_dir)
-    chat.remember_messages(data.stream("chat_messages", files_per_batch), warehouse).awaitTermination()
-    return as_history(warehouse.table(chat.HISTORY).read())
+    history.remember_messages(data.stream("chat_messages", files_per_batch), warehouse).awaitTermination()
+    return history.read_history(warehouse)
 
 
 def last_transaction_stream(
@@ -68,5 +67,5 @@ def last_transaction_stream(
 ) -> DataFrame:
     """The outbox of replies to last-transaction questions once all chat events have arrived."""
     data, warehouse = Dataset(spark, data_dir), Warehouse(spark, warehouse_dir)
-    chat.reply_to_requests(data.stream("chat_events", files_per_batch), data.ledger, warehouse).awaitTermination()
-    return warehouse.table(chat.OUTBOX).read()
+    replies.reply_to_requests(data.stream("chat_events", files_per_batch), data.ledger, warehouse).awaitTermination()
+    return warehouse.table(replies.OUTBOX).read()

@@ -1,58 +1,34 @@
-"""Streams that serve the chat assistant."""
+"""Replying to last-transaction questions as chat events arrive."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from pennyloom.assistant.conversations import CONVERSATION, HISTORY_LENGTH, newest_messages, questions_in
+from pennyloom.assistant.conversations import questions_in
 from pennyloom.assistant.last_transaction import answer_requests, payee_requests
 from pennyloom.functions.dates import utc_date
 from pennyloom.sources.published import Stamp
-from pennyloom.sources.scratch import cached, temporary_results
+from pennyloom.sources.scratch import temporary_results
 from pennyloom.sources.warehouse import Warehouse
 from pennyloom.streaming.batches import start
 
-HISTORY, OUTBOX = "conversation_history", "reply_outbox"
-
-
-def remember_messages(
-    messages: DataFrame, warehouse: Warehouse, length: int = HISTORY_LENGTH, every: str | None = None
-) -> StreamingQuery:
-    """Keep each conversation's last ``length`` messages in a table.
-
-    The table itself is the state: conversations in a batch are merged with what it holds of them, and the
-    others are carried over. So a late message takes its proper place, and nothing is ever evicted.
-    """
-    history = warehouse.table(HISTORY)
-
-    def merge(batch: DataFrame, _: Stamp) -> None:
-        if not history.exists():
-            history.replace(newest_messages(batch, length))
-            return
-        with cached(batch):
-            stored, active = history.read(), batch.select(*CONVERSATION).distinct()
-            continued = stored.join(active, CONVERSATION, "left_semi").drop("turn_no").unionByName(batch)
-            quiet = stored.join(active, CONVERSATION, "left_anti")
-            history.replace(quiet.unionByName(newest_messages(continued, length)))
-
-    return start(messages, warehouse, HISTORY, merge, every)
+OUTBOX = "reply_outbox"
 
 
 def reply_to_requests(
     events: DataFrame, ledger: DataFrame, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
-    """Put one reply in the outbox for each last-transaction question, as of the UTC day on which it was asked."""
-    outbox = warehouse.table(OUTBOX)
+    """Put one reply in the outbox for each last-transaction question, as of the UTC day on which it was asked.
+
+    The outbox itself tells which events have been answered, so neither a redelivery nor a repeated batch adds a row.
+    """
     requests = payee_requests(questions_in(events), "text").select(
         "event_id", "budget_id", utc_date("event_time").alias("asked_on"), "conversation_key", "payee_text"
     )
 
-    def reply(batch: DataFrame, stamp: Stamp) -> None:
+    def reply(batch: DataFrame, _: Stamp) -> None:
         with temporary_results(warehouse.spark):
-            # This reads the whole batch, which even a repeated one needs for its event ids to be remembered.
-            replies = answer_requests(ledger, batch)
-            if not outbox.has_stamp(stamp):
-                outbox.append(replies, stamp)
+            warehouse.table(OUTBOX).append_new(answer_requests(ledger, batch.distinct()), ["event_id"])
 
-    return start(requests.dropDuplicates(["event_id"]), warehouse, OUTBOX, reply, every)
+    return start(requests, warehouse, OUTBOX, reply, every)

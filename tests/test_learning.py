@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pennyloom.assistant.tools import TOOLS
 from pennyloom.learning import categories, forecasts, queries, routing, segments
 from pennyloom.plain_sql import statement
-from tests.comparing import connect, keyed, rows_of, sql_rows
+from tests.comparing import assert_same_rows, connect, keyed, rows_of, sql_rows
 from tests.samples import frame
 
 SPEND = "budget_id long, id string, date date, payee_name string, category_name string, amount_spent decimal(18,2)"
@@ -50,6 +50,7 @@ def test_categories_are_suggested_for_held_out_rows_and_later_from_the_stored_mo
 def test_questions_are_routed_for_held_out_calls_and_later_from_the_stored_model(spark, snapshot, warehouse):
     routed = rows_of(queries.route_questions(spark, snapshot, warehouse_dir=warehouse.root))
     assert len(routed) > 100 and np.mean([row["predicted_tool"] == row["tool_name"] for row in routed]) > 0.85
+    assert_same_rows(rows_of(queries.route_questions(spark, snapshot, warehouse.root, train=False)), routed)
 
     # Questions made up for the test.
     new = frame(spark, "question string", [("top payees",), ("TOP PAYEES",), ("",), ("zzz",)])

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from pennyloom.operators import joins
 from pennyloom.operators.as_of import join_as_of
 from pennyloom.operators.components import connected_components
 from pennyloom.operators.joins import join_per_group
@@ -51,6 +52,12 @@ def test_group_join_matches_null_keys(series):
     assert joined.count() == 600
 
 
+@pytest.mark.parametrize(("limit", "kept"), [(2, 2), (1, 5)], ids=["few keys", "too many to broadcast"])
+def test_rows_are_narrowed_only_by_keys_of_a_checked_size(spark, monkeypatch, limit, kept):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", limit)
+    assert joins.narrowed_to(spark.range(5), spark.range(2), ["id"]).count() == kept
+
+
 def test_as_of_join_takes_the_least_value_of_the_newest_day(spark):
     happened = [(1, date(2025, 1, 5), "a"), (1, date(2025, 1, 9), "c"), (1, date(2025, 1, 9), "b"), (1, None, "0")]
     events = frame(spark, "key int, date date, label string", happened)

@@ -10,9 +10,10 @@ from pennyloom import schemas
 from pennyloom.plain_sql import statement
 from pennyloom.plans.maintenance import savings_report
 from pennyloom.rules import PayeeRules
+from pennyloom.sources import published
 from pennyloom.sources.landing import land, stream_landed
 from pennyloom.sources.published import PublishedTable
-from pennyloom.streaming import chat, ledger, queries
+from pennyloom.streaming import history, ledger, queries, replies
 from tests.comparing import assert_matches_sql, connect, keyed, replace_ledger
 from tests.samples import NOW, feed_record, frame, ledger_of, record, response, transaction
 
@@ -92,18 +93,21 @@ def test_a_table_is_streamed_once_whether_it_is_a_file_or_a_folder(spark, snapsh
         root = tmp_path / str(files)
         for _ in range(2):
             queries.history_stream(spark, snapshot, str(root), files_per_batch=1)
-        assert len(list(root.glob(f"tables/{chat.HISTORY}/versions/*.json"))) == files
+        assert len(list(root.glob(f"tables/{history.HISTORY}/versions/*.json"))) == files
 
 
-def test_a_late_message_takes_its_place_or_is_dropped(warehouse, deliver):
+def test_a_late_message_takes_its_place_or_is_dropped(warehouse, deliver, monkeypatch):
+    monkeypatch.setattr(published, "MAX_APPENDS", 2)
+
     def messages(*numbers):
         # Chat turns made up for the test.
         return [(number, 1, "direct", NOW + timedelta(seconds=number), "user", f"turn {number}") for number in numbers]
 
     quiet = (99, 2, "direct", NOW, "user", None)
-    start = partial(chat.remember_messages, warehouse=warehouse, length=3)
-    deliver("chat_messages", start, chat.HISTORY, [*messages(2, 3, 6), quiet], messages(1, 5, 6))
-    assert keyed(warehouse.table(chat.HISTORY).read(), "message_id", "turn_no") == {3: 1, 5: 2, 6: 3, 99: 1}
+    start = partial(history.remember_messages, warehouse=warehouse, length=3)
+    deliver("chat_messages", start, history.HISTORY, [*messages(2, 3, 6), quiet], messages(1, 5, 6), messages(2))
+    assert keyed(history.read_history(warehouse), "message_id", "turn_no") == {3: 1, 5: 2, 6: 3, 99: 1}
+    assert warehouse.table(history.HISTORY).read().where("message_id = 2").isEmpty()
 
 
 def test_each_question_is_answered_once_as_of_its_own_day(spark, warehouse, deliver):
@@ -114,8 +118,9 @@ def test_each_question_is_answered_once_as_of_its_own_day(spark, warehouse, deli
 
     rows = ledger_of(spark, transaction("a", "2025-07-10"), transaction("b", "2025-07-20", amount=None))
     first, second = [question(1, 0)], [question(1, 0), question(2, 1), question(3, 11)]
-    deliver("chat_events", lambda events: chat.reply_to_requests(events, rows, warehouse), chat.OUTBOX, first, second)
-    assert keyed(warehouse.table(chat.OUTBOX).read(), "event_id", "reply") == {
+    start = partial(replies.reply_to_requests, ledger=rows, warehouse=warehouse)
+    deliver("chat_events", start, replies.OUTBOX, first, second)
+    assert keyed(warehouse.table(replies.OUTBOX).read(), "event_id", "reply") == {
         1: "Your last transaction at Shop was on 2025-07-20 for None.",
         2: "Your last transaction at Shop was on 2025-07-10 for $10.00.",
         3: "I couldn't find any transactions matching 'shop'.",
