@@ -1,12 +1,14 @@
 """The stored ledger: one row per transaction id, in Parquet partitioned by month.
 
 Month folders take the place of an index on the date. Inside the files, rows are sorted by category and
-payee, so Parquet's page statistics serve lookups by those. A change rewrites only the months it touches.
+payee, so Parquet's page statistics serve lookups by those. A load rewrites only the months that lose a row.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from datetime import date
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,13 +16,14 @@ from pyspark.sql.types import StructField, StructType
 
 from pennyloom import schemas
 from pennyloom.functions.dates import year_month
+from pennyloom.operators.joins import narrowed_to
 from pennyloom.rules import PayeeRules
 from pennyloom.sources.published import PublishedTable
 from pennyloom.sources.scratch import cached
 
 UNDATED = "undated"
 
-# The ids of a load are broadcast up to this size; beyond it they meet the stored rows in a shuffle.
+# Ids of replaced rows are broadcast up to this size; the others meet the stored rows in a shuffle.
 MAX_BROADCAST_BYTES = 128 * 2**20
 _OVERHEAD_BYTES_PER_ID = 96
 
@@ -34,11 +37,6 @@ def month_partition(day: Column | str) -> Column:
     return F.coalesce(year_month(day), F.lit(UNDATED))
 
 
-def months_of(rows: DataFrame) -> list[str]:
-    """The distinct values of the ``month`` column; the calendar bounds their number."""
-    return sorted(row.month for row in rows.select("month").distinct().collect())
-
-
 class LedgerStore:
     """Reads and changes the ledger at one path. Every change becomes visible at once or not at all."""
 
@@ -53,7 +51,7 @@ class LedgerStore:
         """Create the ledger with the given rows, unless one exists."""
         if not self.table.exists():
             added = {"arrival": F.lit(None).cast(schemas.ARRIVAL), "month": month_partition("date")}
-            self.table.replace(_laid_out(ledger.withColumns(added)))
+            self.table.replace(_sorted(_by_month(ledger.withColumns(added))))
 
     def read(self) -> DataFrame:
         """The whole ledger."""
@@ -76,21 +74,14 @@ class LedgerStore:
         does not replace a stored one that arrived later, so the order of loads does not matter.
         """
         stored = self.table.read()
-        if keep_newer:
-            known = stored.select(F.col("id").alias("known_id"), F.col("arrival").alias("known_arrival"))
-            outdated = (F.col("id") == F.col("known_id")) & (F.col("arrival") <= F.col("known_arrival"))
-            rows = rows.join(known, outdated, "left_anti")
-        with cached(rows.withColumn("month", month_partition("date")).select(*_STORED.names)) as incoming:
-            id_bytes = _id_bytes_by_month(incoming)
-            if not id_bytes:
-                return
-            ids = incoming.select("id")
-            if sum(id_bytes.values()) <= MAX_BROADCAST_BYTES:
-                ids = F.broadcast(ids)
-            # A changed date moves a row, so the month that it leaves is rewritten too.
-            months = sorted({*id_bytes, *months_of(stored.join(ids, "id", "left_semi"))})
-            staying = stored.where(F.col("month").isin(months)).join(ids, "id", "left_anti")
-            self.table.replace_partitions(_laid_out(staying.unionByName(incoming)), months)
+        with (
+            cached(rows.withColumn("month", month_partition("date")).select(*_STORED.names)) as incoming,
+            cached(_known_ids(stored, incoming, keep_newer=keep_newer)) as known,
+        ):
+            copied, reshuffled, months = _staying_rows(stored, known.where("is_replaced"))
+            added = incoming.join(known.where(~F.col("is_replaced")), "id", "left_anti") if keep_newer else incoming
+            rewritten = copied.unionByName(_by_month(reshuffled.unionByName(added)))
+            self.table.replace_partitions(_sorted(rewritten), months)
 
     def correct_payees(self, rules: PayeeRules, run_id: str) -> None:
         """Rewrite the raw payee names by the rules, once per ``run_id``.
@@ -101,21 +92,42 @@ class LedgerStore:
         if self.table.has_stamp(stamp):
             return
         corrected = rules.correct(self.table.read().withColumn("old_name", F.col("payee_name")))
-        months = months_of(corrected.where(F.col("payee_name") != F.col("old_name")))
+        renamed = corrected.where(F.col("payee_name") != F.col("old_name"))
+        months = [row.month for row in renamed.select("month").distinct().collect()]
         # No row changes its month, so the files are rewritten without a shuffle.
         self.table.replace_partitions(_sorted(corrected.where(F.col("month").isin(months))), months, stamp)
 
 
-def _id_bytes_by_month(rows: DataFrame) -> dict[str, int]:
-    """How much room each month's ids would take in the hash table of a join, which holds them twice."""
-    size = 2 * F.octet_length("id") + _OVERHEAD_BYTES_PER_ID
-    return dict(rows.groupBy("month").agg(F.sum(size)).collect())
+def _known_ids(stored: DataFrame, incoming: DataFrame, *, keep_newer: bool) -> DataFrame:
+    """The incoming ids that are stored already, with the ``month`` that holds them and whether each ``is_replaced``."""
+    offered = incoming.select("id", F.col("arrival").alias("offered"))
+    is_newer = F.col("arrival").isNull() | (F.col("offered") > F.col("arrival"))
+    known = narrowed_to(stored, incoming, ["id"]).join(offered, "id")
+    return known.select("id", "month", (is_newer if keep_newer else F.lit(True)).alias("is_replaced"))
+
+
+def _staying_rows(stored: DataFrame, replaced: DataFrame) -> tuple[DataFrame, DataFrame, list[str]]:
+    """What stays of the months that lose rows: the part that needs no shuffle, the part that does, and those months.
+
+    Even a huge load takes only a few rows from each old month. So the months that lose least get their ids by
+    broadcast, as many of them as fit ``MAX_BROADCAST_BYTES``, and their files are simply copied through a filter.
+    """
+    # A join's hash table holds each id twice.
+    size = F.sum(2 * F.octet_length("id") + _OVERHEAD_BYTES_PER_ID).alias("size")
+    losses = sorted(replaced.groupBy("month").agg(size).collect(), key=lambda row: row.size)
+    months = [row.month for row in losses]
+    fitting = bisect_right(list(accumulate(row.size for row in losses)), MAX_BROADCAST_BYTES)
+
+    is_light, is_heavy = F.col("month").isin(months[:fitting]), F.col("month").isin(months[fitting:])
+    copied = stored.where(is_light).join(F.broadcast(replaced.where(is_light).select("id")), "id", "left_anti")
+    reshuffled = stored.where(is_heavy).join(replaced.where(is_heavy), "id", "left_anti")
+    return copied, reshuffled, months
 
 
 def _sorted(rows: DataFrame) -> DataFrame:
     return rows.select(*_STORED.names).sortWithinPartitions("month", "category_name", "payee_name", "date")
 
 
-def _laid_out(rows: DataFrame) -> DataFrame:
+def _by_month(rows: DataFrame) -> DataFrame:
     """Rebalancing gives a small month one file and cuts a large one into many."""
-    return _sorted(rows.hint("rebalance", "month"))
+    return rows.hint("rebalance", "month")

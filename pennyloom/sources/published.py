@@ -78,7 +78,7 @@ class PublishedTable:
         self._publish(self._current(), rows.schema, self._write(rows), stamp)
 
     def replace_partitions(self, rows: DataFrame, values: Collection[str], stamp: Stamp | None = None) -> None:
-        """Put ``rows`` in place of the named partitions, emptying those for which there are none."""
+        """Empty the named partitions and add ``rows``, each to its own partition, as one change."""
         version = self._current()
         replaced = {f"{self.partition_column}={value}" for value in values}
         kept = [folder for folder in version.folders if folder.rpartition("/")[2] not in replaced]

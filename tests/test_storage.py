@@ -82,7 +82,7 @@ def test_an_unstored_upsert_replaces_whole_rows(spark):
     assert keyed(after, "id", "memo") == {"edited": None, "kept": "kept", "new": "new"}
 
 
-@pytest.mark.parametrize("limit", [ledger_store.MAX_BROADCAST_BYTES, 0], ids=["ids broadcast", "ids shuffled"])
+@pytest.mark.parametrize("limit", [10_000, 150, 0], ids=["all ids broadcast", "one month's", "none"])
 def test_upsert_moves_rows_and_leaves_other_months_unwritten(spark, warehouse, monkeypatch, limit):
     monkeypatch.setattr(ledger_store, "MAX_BROADCAST_BYTES", limit)
     stored = [
