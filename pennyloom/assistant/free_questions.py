@@ -14,52 +14,38 @@ from pennyloom.assistant import intents, wording
 from pennyloom.assistant.answers import answer_calls
 from pennyloom.assistant.calls import ARGUMENTS, OK
 from pennyloom.assistant.conversations import CONVERSATION, HISTORY_LENGTH
-from pennyloom.assistant.last_transaction import EARLIEST_DATE, reply_text, requested_payee
+from pennyloom.assistant.last_transaction import EARLIEST_DATE, reply_text
 from pennyloom.assistant.tools import PAYEE_LIMIT, TRANSACTION_LIMIT
 from pennyloom.functions.dates import utc_date
 from pennyloom.operators.columns import with_computed_once
 from pennyloom.operators.series import with_earlier
 from pennyloom.sources.scratch import materialize
 
-NOT_UNDERSTOOD = "not_understood"
+SMALL_TALK, NOT_UNDERSTOOD = "small_talk", "not_understood"
+
 HELP_REPLY = (
     "I can total your spending, break it down by category or payee, list recent transactions, and tell you "
     'which dates I hold. Try "how much went on groceries last month?"'
 )
 THANKS_REPLY = "You're welcome!"
+NO_ACCOUNTS_REPLY = "My figures cover all your accounts and cards together; I can't single one out."
 NOTHING_FOUND_REPLY = "I found no transactions."
 
 _THANKS = r"(?i)\b(?:thanks|thank you|merci)\b"
+_ACCOUNTS = r"(?i)\b(?:cards?|accounts?)\b"
 
 # Every question gets one reply, so the remembered messages hold half as many questions.
 _QUESTIONS_REMEMBERED = HISTORY_LENGTH // 2
 _SECONDS_PER_HOUR = 3600
 
 
-def _with_said(questions: DataFrame) -> DataFrame:
-    """Add what each question says by itself, as ``said``. Asking for a last transaction is a listing of one."""
-    today, payee = F.col("today"), F.col("payee_text")
-    dated = questions.withColumns({"today": utc_date("event_time"), "payee_text": requested_payee(F.col("text"))})
-    last_transaction = F.struct(
-        F.lit("recent_transactions").alias("tool_name"),
-        F.lit(None).alias("category_filter"),
-        payee.alias("payee_filter"),
-        F.lit(1).alias("row_limit"),
-        intents.span(F.lit(EARLIEST_DATE), today).alias("period"),
-        F.lit(None).alias("step_back"),
-    )
-    said = F.when(payee.isNotNull(), last_transaction).otherwise(F.col("said"))
-    read = with_computed_once(intents.with_reading(dated, today, "said"), "said", said)
-    return read.withColumn("said", F.struct("said.*", today)).drop("today")
-
-
 def _with_turns(questions: DataFrame) -> DataFrame:
     """Add ``turns``: what the remembered questions of the conversation said, from the oldest up to this one."""
     earlier = {f"said_{steps}": ("said", steps) for steps in range(_QUESTIONS_REMEMBERED - 1, 0, -1)}
     # A question without a conversation key is a conversation of its own.
     alone = F.when(F.col("conversation_key").isNull(), F.col("event_id"))
     remembered = with_earlier(
-        _with_said(questions).withColumn("alone", alone),
+        intents.with_reading(questions, utc_date("event_time"), "said").withColumn("alone", alone),
         series=[*CONVERSATION, "alone"],
         order=["event_time", "event_id"],
         slicings=[F.floor(F.unix_seconds("event_time") / _SECONDS_PER_HOUR)],
@@ -76,14 +62,19 @@ def _standing_call() -> Column:
 
 
 def _standing_period() -> Column:
-    """The period after all turns. Each names its own, steps back, or keeps the one before; at first this month."""
+    """The period after all turns. Each names its own, steps back, or keeps the one before; at first this month.
+
+    Asking for the latest transaction searches all time, but does not make that the period of later questions.
+    """
 
     def after(standing: Column, said: Column) -> Column:
         current = F.coalesce(standing, intents.unit_so_far(said["today"], F.lit("month")))
         stepped = F.when(said["step_back"].isNotNull(), intents.unit_before(current["end_date"], said["step_back"]))
         return F.coalesce(said["period"], stepped, current)
 
-    return F.aggregate("turns", F.lit(None).cast("struct<start_date:date,end_date:date>"), after)
+    searches_all_time = F.col("said.wants_latest") & F.col("said.period").isNull()
+    carried = F.aggregate("turns", F.lit(None).cast("struct<start_date:date,end_date:date>"), after)
+    return F.when(searches_all_time, intents.span(F.lit(EARLIEST_DATE), F.col("said.today"))).otherwise(carried)
 
 
 def interpret(questions: DataFrame) -> DataFrame:
@@ -95,10 +86,11 @@ def interpret(questions: DataFrame) -> DataFrame:
 
     lists, by_payee = tool == "recent_transactions", tool == "spending_by_payee"
     default_limit = F.when(lists, TRANSACTION_LIMIT).otherwise(PAYEE_LIMIT)
+    status = F.when(call.isNotNull(), OK).when(F.col("text").rlike(_THANKS), SMALL_TALK).otherwise(NOT_UNDERSTOOD)
     return dated.select(
         *questions.columns,
         "payee_text",
-        F.when(call.isNull(), NOT_UNDERSTOOD).otherwise(OK).alias("status"),
+        status.alias("status"),
         tool.alias("tool_name"),
         "period.*",
         F.when(lists | (tool == "spending_by_category"), call["category_filter"]).alias("category_filter"),
@@ -130,7 +122,8 @@ def _reply() -> Column:
     scope = F.concat_ws(", ", F.concat_ws(" to ", "start_date", "end_date"), "category_filter", "payee_filter")
     heading = F.when(F.col("start_date").isNotNull(), F.format_string("*%s*", scope))
     return (
-        F.when(F.col("status") != OK, F.when(F.col("text").rlike(_THANKS), THANKS_REPLY).otherwise(HELP_REPLY))
+        F.when(F.col("status") == SMALL_TALK, THANKS_REPLY)
+        .when(F.col("status") != OK, F.when(F.col("text").rlike(_ACCOUNTS), NO_ACCOUNTS_REPLY).otherwise(HELP_REPLY))
         .when(F.col("payee_text").isNotNull(), reply_text(first["date"], first["payee_name"], first["dollars"]))
         .otherwise(F.concat_ws("\n", heading, F.coalesce("body", F.lit(NOTHING_FOUND_REPLY))))
     )

@@ -1,7 +1,8 @@
 """Reading a chat question as a call to one of the named queries, from cue phrases.
 
 A *reading* is a struct with what one text says: ``tool_name``, ``category_filter``, ``payee_filter``,
-``row_limit``, ``period`` and ``step_back``, each null where the text is silent.
+``row_limit``, ``period`` and ``step_back``, each null where the text is silent, and whether it ``wants_latest``, the
+one newest transaction at a payee.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ import calendar
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pennyloom.assistant.last_transaction import EARLIEST_DATE
+from pennyloom.assistant.last_transaction import EARLIEST_DATE, requested_payee
 from pennyloom.functions.dates import strict_date
 from pennyloom.operators.columns import with_computed_once
 
@@ -38,6 +39,8 @@ _TOOL_CUES = {
     "spending_by_payee": r"\b(?:payees?|shops|stores|merchants|who)\b",
     "spending_by_category": r"\b(?:categor(?:y|ies)|breakdown|why|where)\b",
 }
+_LATEST_CUE = r"\b(?:when|last time)\b"
+_PAID_CUE = r"\b(?:cost|spen[dt]|pa(?:y|id)|how much)\b"
 _TOTAL_CUE = r"\b(?:total|overall|altogether|outflow|add up|how (?:much|bad))\b"
 
 # Where a text names a payee or a category. Its period has been replaced by a full stop beforehand.
@@ -120,30 +123,47 @@ def _period(found: Column, today: Column) -> Column:
     )
 
 
+def _wants_latest(found: Column) -> Column:
+    return found["payee"].isNotNull() & F.col("timeless").rlike(_LATEST_CUE)
+
+
 def _tool(found: Column) -> Column:
-    says, names_payee = F.col("timeless").rlike, found["payee"].isNotNull()
-    return F.coalesce(
-        *(F.when(says(cue), name) for name, cue in _TOOL_CUES.items()),
+    says = F.col("timeless").rlike
+    by_cue = (F.when(says(cue), name) for name, cue in _TOOL_CUES.items())
+    by_subject = (
         F.when(found["category"].isNotNull(), "spending_by_category")
-        .when(names_payee & says(r"\b(?:when|last time)\b"), "recent_transactions")
-        .when(names_payee & says(r"\b(?:cost|spen[dt]|pa(?:y|id)|how much)\b"), "spending_by_payee")
-        .when(says(_TOTAL_CUE), "total_spending"),
+        .when(found["payee"].isNotNull() & says(_PAID_CUE), "spending_by_payee")
+        .when(says(_TOTAL_CUE), "total_spending")
+    )
+    return F.coalesce(*by_cue, by_subject)
+
+
+def _reading(found: Column, today: Column) -> Column:
+    """The fixed form of a last-transaction question, which gives a ``payee_text``, overrules all other cues."""
+    is_free = F.col("payee_text").isNull()
+    wants_latest = ~is_free | _wants_latest(found)
+    return F.struct(
+        F.when(wants_latest, "recent_transactions").otherwise(_tool(found)).alias("tool_name"),
+        F.when(is_free, found["category"]).alias("category_filter"),
+        F.coalesce("payee_text", found["payee"]).alias("payee_filter"),
+        F.when(wants_latest, 1).otherwise(found["limit"]).alias("row_limit"),
+        F.when(is_free, _period(found, today)).alias("period"),
+        F.when(is_free, _captured("plain", _STEP_BACK)).alias("step_back"),
+        wants_latest.alias("wants_latest"),
+        today.alias("today"),
     )
 
 
 def with_reading(questions: DataFrame, today: Column, name: str) -> DataFrame:
-    """Add the reading of each row's ``text``, with periods like "last week" counted from ``today``."""
+    """Add the reading of each row's ``text`` and its ``payee_text``. Periods like "last week" count from ``today``."""
     one_line = F.regexp_replace(F.lower("text"), r"(?U)\s+", " ")
-    plain = with_computed_once(questions, "plain", F.regexp_replace(one_line, _OPENER, ""))
-    timeless = with_computed_once(plain, "timeless", F.regexp_replace("plain", _ANY_PERIOD, "."))
-    found = F.col("found")
-    reading = F.struct(
-        _tool(found).alias("tool_name"),
-        found["category"].alias("category_filter"),
-        found["payee"].alias("payee_filter"),
-        found["limit"].alias("row_limit"),
-        _period(found, today).alias("period"),
-        _captured("plain", _STEP_BACK).alias("step_back"),
-    )
-    read = with_computed_once(with_computed_once(timeless, "found", _phrases()), name, reading)
-    return read.drop("plain", "timeless", "found")
+    steps = {
+        "payee_text": requested_payee(F.col("text")),
+        "plain": F.regexp_replace(one_line, _OPENER, ""),
+        "timeless": F.regexp_replace("plain", _ANY_PERIOD, "."),
+        "found": _phrases(),
+        name: _reading(F.col("found"), today),
+    }
+    for column, value in steps.items():
+        questions = with_computed_once(questions, column, value)
+    return questions.drop("plain", "timeless", "found")

@@ -139,10 +139,17 @@ def test_periods_are_counted_from_the_day_of_asking(spark):
     assert read == dict(enumerate(expected))
 
 
+def test_the_latest_visit_is_sought_in_all_time_without_changing_the_period(spark):
+    asked = questions(spark, ["total last month", "last time I ate at Corner Diner?", "why so high"])
+    read = keyed(free_questions.interpret(asked), "event_id", "tool_name", "start_date", "payee_filter", "row_limit")
+    assert read[1] == ("recent_transactions", date(1900, 1, 1), "corner diner", 1)
+    assert read[2] == ("spending_by_category", date(2025, 6, 1), None, None)
+
+
 def test_a_conversation_carries_its_query_and_period_for_twenty_messages(spark, ledger):
     texts = ["What went on groceries this month?", "and the month before?", "thanks!", "and the month before?"]
     texts += ["When was my last purchase at landlord?", "Which dates do you hold?", "total last month"]
-    texts += [*["hmm"] * 9, "and last year?"]
+    texts += ["same for the other card", *["hmm"] * 8, "and last year?"]
     replies = keyed(free_questions.answer_questions(ledger, questions(spark, texts)), "event_id", "reply")
     assert replies[0].startswith("*2025-07-01 to 2025-07-20, groceries*") and "Groceries      1  $12.35" in replies[0]
     assert replies[1].startswith("*2025-06-01 to 2025-06-30, groceries*") and "$40.00" in replies[1]
@@ -151,6 +158,7 @@ def test_a_conversation_carries_its_query_and_period_for_twenty_messages(spark,
     assert replies[4] == "Your last transaction at Landlord was on 2025-07-09 for $700.00."
     assert replies[5] == "Your transactions run from 2025-06-15 to 2025-07-10."
     assert replies[6].endswith("Net spending was $40.00 over 1 transaction(s).")
+    assert replies[7] == free_questions.NO_ACCOUNTS_REPLY
     assert replies[len(texts) - 1] == free_questions.HELP_REPLY
 
 
