@@ -22,9 +22,9 @@ def with_computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
 
     Catalyst copies a projected expression into every later filter that mentions it. It does not look
     through a generator, so a one-element ``explode`` keeps the value computed once per row, while filters
-    on other columns still reach the scan.
+    on other columns still reach the scan. The value itself stays in a projection, which Spark always compiles.
     """
-    return rows.withColumn(name, F.explode(F.array(value)))
+    return rows.withColumn(name, value).withColumn(name, F.explode(F.array(name)))
 
 
 def shared(rows: DataFrame) -> DataFrame:

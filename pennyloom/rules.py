@@ -1,7 +1,7 @@
 """Hand-written rules that correct payee names and label categories.
 
-Rules are configuration, not data: they are compiled into column expressions, so applying them to a ledger
-of any size needs no join and no shuffle.
+Rules are configuration, not data: they are compiled into column expressions, so applying a usual number of them to a
+ledger of any size needs no join and no shuffle.
 """
 
 from __future__ import annotations
@@ -15,9 +15,13 @@ from pyspark.sql import functions as F
 from pennyloom.functions.patterns import matches
 from pennyloom.functions.text import unify_apostrophes
 from pennyloom.operators.columns import with_computed_once
+from pennyloom.operators.joins import join_per_group
 
 MAX_RULES = 10_000
 
+# Trying more rules than this on every row costs more than trying them on the distinct names and joining those back.
+MAX_RULES_PER_ROW = 200
+
 
 def _fetch(rules: DataFrame) -> list[Row]:
     rows = rules.coalesce(1).take(MAX_RULES + 1)
@@ -56,6 +60,14 @@ class PayeeRules:
 
     def correct(self, rows: DataFrame, column: str = "payee_name") -> DataFrame:
         """Unify the apostrophes of a name column, then apply the first matching rule, once."""
+        if len(self.rules) <= MAX_RULES_PER_ROW:
+            return self._correct_each(rows, column)
+        name, corrected = F.col(column), F.col("_corrected")
+        names = self._correct_each(rows.select(name).distinct().withColumn("_corrected", name), "_corrected")
+        renamed = join_per_group(rows, names.where(corrected != name), [column], "left")
+        return renamed.withColumn(column, F.coalesce(corrected, name)).drop("_corrected")
+
+    def _correct_each(self, rows: DataFrame, column: str) -> DataFrame:
         unified = rows.withColumn(column, unify_apostrophes(F.col(column)))
         corrected = self.first_match(F.col("_lower_name"), lambda rule: rule.corrected_name)
         prepared = unified.withColumn("_lower_name", F.lower(column))

@@ -11,6 +11,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Let adaptive execution size the partitions of cached results too.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # The JVM never compiles a longer method, and a long list of rules makes one. Spark then splits the code instead.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # JSON may repeat a key; the last value counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
     # The standard Parquet timestamp, which other tools read and which carries statistics.

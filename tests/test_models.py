@@ -56,12 +56,15 @@ def test_staging_drops_deleted_and_uncleared_rows(enriched):
     assert payees["m03"] == "Mia's Market"
 
 
-def test_the_first_matching_rule_applies_once(spark):
+@pytest.mark.parametrize("idle_rules", [0, 1000], ids=["row by row", "name by name"])
+def test_the_first_matching_rule_applies_once(spark, idle_rules):
+    idle = (PayeeRule(10 + number, f"nobody {number}%", "Never") for number in range(idle_rules))
     rules = PayeeRules(
-        (PayeeRule(2, "MIA'S%", "Second"), PayeeRule(1, "mia%", "Hidden"), PayeeRule(3, "second", "Third"))
+        (*idle, PayeeRule(2, "MIA'S%", "Second"), PayeeRule(1, "mia%", "Hidden"), PayeeRule(3, "second", "Third"))
     )
     rows = ledger_of(spark, transaction("a", payee_name="Mia‘s"), transaction("b", payee_name=None), transaction("c"))
     assert keyed(rules.correct(rows), "id", "payee_name") == {"a": "Second", "b": None, "c": "Shop"}
+    assert rules.correct(rows).columns == rows.columns
 
 
 def test_enrichment(enriched):
