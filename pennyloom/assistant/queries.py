@@ -36,17 +36,26 @@ def recent_transactions(spark: SparkSession, data_dir: str, today: date = SNAPSH
 
 
 def date_range_available(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The earliest and latest transaction date of each budget."""
+    """The earliest and latest transaction date of each budget.
+
+    The assistant needs this to tell a quiet period from one that it has no data for.
+    """
     return tools.date_range_available(Dataset(spark, data_dir).ledger)
 
 
 def to_json_records(spark: SparkSession, data_dir: str, today: date = SNAPSHOT_DAY) -> DataFrame:
-    """``recent_transactions`` as one JSON array per budget."""
+    """``recent_transactions`` as one JSON array per budget.
+
+    This is the form in which a language model receives a result: dates and amounts as strings, nulls kept.
+    """
     return documents.to_json_records(recent_transactions(spark, data_dir, today), Dataset(spark, data_dir).budgets)
 
 
 def validate_tool_calls(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The logged calls with their arguments checked and their defaults filled in."""
+    """The logged calls with their arguments checked and their defaults filled in.
+
+    A language model writes these arguments, so none of them can be taken on trust.
+    """
     return calls.validate_tool_calls(Dataset(spark, data_dir).table("tool_calls"))
 
 
@@ -56,7 +65,7 @@ def weekly_digest(spark: SparkSession, data_dir: str, today: date = SNAPSHOT_DAY
 
 
 def weekly_summary_text(spark: SparkSession, data_dir: str, today: date = SNAPSHOT_DAY) -> DataFrame:
-    """That digest as one chat message per budget."""
+    """Each budget's previous week as one chat message with aligned tables."""
     return digest.summary_text(weekly_digest(spark, data_dir, today))
 
 
@@ -66,7 +75,10 @@ def key_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recent_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The last 20 messages of every conversation, oldest first."""
+    """The last 20 messages of every conversation, oldest first.
+
+    They are the context in which a follow-up question is read.
+    """
     return conversations.recent_history(Dataset(spark, data_dir).table("chat_messages"))
 
 
@@ -76,7 +88,10 @@ def last_user_message(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def extract_payee_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The logged messages that ask for the last transaction at a payee, with the payee text."""
+    """The logged messages that ask for the last transaction at a payee, with the payee text.
+
+    The ledger can answer these directly, without a language model.
+    """
     return last_transaction.extract_payee_requests(Dataset(spark, data_dir).table("chat_messages"))
 
 

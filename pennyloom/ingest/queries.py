@@ -21,12 +21,18 @@ def read_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def encode_nested(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feed with its split lines as JSON text."""
+    """The feed with its split lines as JSON text.
+
+    CSV files and the ledger's flat columns cannot hold nested values.
+    """
     return columns.encode_nested(Dataset(spark, data_dir).table("feed_records"))
 
 
 def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which keys the API's records carried, day by day."""
+    """Which keys the API's records carried, day by day.
+
+    A field that appears or vanishes shows here before it harms a load.
+    """
     return monitoring.schema_drift(Dataset(spark, data_dir).table("api_responses"))
 
 
@@ -36,7 +42,10 @@ def poll_health(spark: SparkSession, data_dir: str, now: datetime = SNAPSHOT_TIM
 
 
 def late_changes_missed(spark: SparkSession, data_dir: str, today: date = SNAPSHOT_DAY) -> DataFrame:
-    """The transactions that only a full refresh would put right."""
+    """The transactions that only a full refresh would put right.
+
+    The routine load ignores edits to transactions older than 14 days, so these stay wrong until one runs.
+    """
     data = Dataset(spark, data_dir)
     records = responses.accepted_records(responses.check_responses(data.table("api_responses")))
     return previews.late_changes_missed(data.ledger, records, today)

@@ -22,7 +22,10 @@ def fee_and_subscription_costs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def split_category_spend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly spending by category, with splits shared out to their lines."""
+    """Monthly spending by category, with splits shared out to their lines.
+
+    The other reports show a split under its parent's category, which says nothing about what was bought.
+    """
     return splits.split_category_spend(models.stage_transactions(spark, data_dir))
 
 
@@ -42,12 +45,18 @@ def spending_pace(spark: SparkSession, data_dir: str, today: date = SNAPSHOT_DAY
 
 
 def duplicate_charges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Charges that seem to have been entered twice."""
+    """Charges that seem to have been entered twice.
+
+    They inflate the spend reports until their owner deletes them.
+    """
     return charges.duplicate_charges(models.spend_rows(spark, data_dir))
 
 
 def recurring_charges(spark: SparkSession, data_dir: str, today: date = SNAPSHOT_DAY) -> DataFrame:
-    """Monthly bills and subscriptions, and whether they still run."""
+    """Monthly bills and subscriptions, and whether they still run.
+
+    They are found from their rhythm alone, so this also catches those that no category rule covers.
+    """
     return charges.recurring_charges(models.spend_rows(spark, data_dir), today)
 
 
@@ -67,15 +76,24 @@ def match_refunds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def category_spend_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Median, 90th and 99th percentile purchase per category, across budgets."""
+    """Median, 90th and 99th percentile purchase per category, across budgets.
+
+    These are a yardstick for any one budget. Their ranks are right to about 0.05%.
+    """
     return yardsticks.category_spend_quantiles(models.spend_rows(spark, data_dir))
 
 
 def distinct_payees_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Active payees and budgets per month, per year and over all time."""
+    """Active payees and budgets per month, per year and over all time.
+
+    The numbers are estimates with a standard error of 0.8%.
+    """
     return yardsticks.distinct_payees_by_period(models.spend_rows(spark, data_dir))
 
 
 def frequent_payees(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The payees behind at least 0.5% of all purchases."""
+    """The payees behind at least 0.5% of all purchases.
+
+    A correction rule that all budgets share pays off most for these.
+    """
     return yardsticks.frequent_payees(models.spend_rows(spark, data_dir))

@@ -51,7 +51,10 @@ def route_questions(
     *,
     train: bool = True,
 ) -> DataFrame:
-    """The named query that each held-out question is predicted to need, next to the one that was called."""
+    """The named query that each held-out question is predicted to need, next to the one that was called.
+
+    Where the confidence is high, a question can skip the language model.
+    """
     warehouse = Warehouse(spark, warehouse_dir)
     log = Dataset(spark, data_dir).table("tool_calls")
     calls = log.where(F.col("question").isNotNull() & F.col("tool_name").isin(*TOOLS))
@@ -78,7 +81,10 @@ def forecast_monthly_spend(
 def forecast_utility_bills(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, first_day: date = date(2025, 1, 1)
 ) -> DataFrame:
-    """The amount to expect for each new utility bill, judged against the mean of its payee's earlier bills."""
+    """The amount to expect for each new utility bill, judged against the mean of its payee's earlier bills.
+
+    Bills follow the seasons, so this tells a high winter bill from a wrong one.
+    """
     enriched = enrich_transactions(models.stage_transactions(spark, data_dir))
     bills = utility_bills(enriched, Dataset(spark, data_dir).category_rules)
     scored = forecasts.forecast_utility_bills(bills, first_day)
@@ -87,7 +93,10 @@ def forecast_utility_bills(
 
 
 def segment_budgets(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Each budget's segment and its distance from that segment's mean profile, which is stored."""
+    """Each budget's segment and its distance from that segment's mean profile, which is stored.
+
+    A segment holds budgets with a similar spending mix, so each can be compared with its peers.
+    """
     segmentation = segments.segment_budgets(models.spend_rows(spark, data_dir))
     Warehouse(spark, warehouse_dir).table("segment_profiles").replace(segmentation.profiles)
     return segmentation.members

@@ -11,7 +11,10 @@ from pennyloom.sources.dataset import SNAPSHOT_DAY, Dataset
 
 
 def stage_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Live, settled transactions with corrected payee names."""
+    """Live, settled transactions with corrected payee names.
+
+    Every report starts here, so that it counts only what a bank has confirmed and sees one name for one payee.
+    """
     data = Dataset(spark, data_dir)
     return transactions.stage_transactions(data.ledger, data.payee_rules)
 
@@ -54,7 +57,10 @@ def monthly_spend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monthly_savings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Savings and savings rate per budget and month with income."""
+    """Savings and savings rate per budget and month with income.
+
+    A month without spending has unknown savings, not savings of its whole income.
+    """
     return periods.savings_from_transactions(_unlabelled(spark, data_dir))
 
 
@@ -64,7 +70,10 @@ def weekly_spend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def card_usage(spark: SparkSession, data_dir: str, today: date = SNAPSHOT_DAY) -> DataFrame:
-    """A usage profile of every account."""
+    """A usage profile of every account.
+
+    It shows which cards lie idle, and what each of the others is mostly used for.
+    """
     return accounts.card_usage(_unlabelled(spark, data_dir), today)
 
 
@@ -74,7 +83,10 @@ def account_balances(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def utility_trends(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each utility bill against its payee's previous and twelfth-previous bill."""
+    """Each utility bill against its payee's previous and twelfth-previous bill.
+
+    With monthly bills these are the changes from last month and from last year.
+    """
     return utilities.utility_trends(_unlabelled(spark, data_dir), Dataset(spark, data_dir).category_rules)
 
 
@@ -84,10 +96,13 @@ def transaction_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def next_projected_date(spark: SparkSession, data_dir: str, today: date = SNAPSHOT_DAY) -> DataFrame:
-    """When the next haircut or gas purchase is due."""
+    """When the next haircut or gas purchase is due.
+
+    That is the newest purchase plus the mean gap of the last four years.
+    """
     return frequency.next_projected_date(_repeat_purchases(spark, data_dir), today)
 
 
 def projection_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far off that projection would have been in the past."""
+    """How far off the projection of the next purchase would have been in the past."""
     return frequency.projection_backtest(_repeat_purchases(spark, data_dir))

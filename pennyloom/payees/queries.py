@@ -22,7 +22,10 @@ def settle_payee_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def payee_alias_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The spellings of one payee, grouped through shared payee ids and bank names."""
+    """The spellings of one payee, grouped through shared payee ids and bank names.
+
+    Each group with several names suggests a correction rule.
+    """
     return spellings.alias_groups(Dataset(spark, data_dir).ledger)
 
 

@@ -43,7 +43,10 @@ def validate_responses(spark: SparkSession, data_dir: str, warehouse_dir: str |
 def export_daily_csv(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, today: date = SNAPSHOT_DAY
 ) -> DataFrame:
-    """Export the last 15 days from the landed responses, and read the files back."""
+    """Export the last 15 days from the landed responses, and read the files back.
+
+    Recent days still change, so each run replaces all 15; older days stay as an archive.
+    """
     warehouse = Warehouse(spark, warehouse_dir)
     restore_responses(warehouse, Dataset(spark, data_dir))
     with loading.screened_records(warehouse) as records:
@@ -53,7 +56,10 @@ def export_daily_csv(
 def ingest_incremental(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, now: datetime = SNAPSHOT_TIME
 ) -> DataFrame:
-    """The ledger after the routine load of the last 14 days."""
+    """The ledger after the routine load of the last 14 days.
+
+    Bad responses go to quarantine and the recent days are exported first. No row is ever removed.
+    """
     warehouse = _ready_to_load(Dataset(spark, data_dir), warehouse_dir)
     loading.ingest(warehouse, scheduled.at_home(now).date(), now)
     return warehouse.ledger.read()
@@ -62,7 +68,10 @@ def ingest_incremental(
 def ingest_full_refresh(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, now: datetime = SNAPSHOT_TIME
 ) -> DataFrame:
-    """The ledger after loading every landed record, however old."""
+    """The ledger after loading every landed record, however old.
+
+    This catches up on old edits. History that the API no longer returns is kept.
+    """
     warehouse = _ready_to_load(Dataset(spark, data_dir), warehouse_dir)
     loading.ingest(warehouse, scheduled.at_home(now).date(), now, full_refresh=True)
     return warehouse.ledger.read()
@@ -80,7 +89,10 @@ def bootstrap_ledger(
 def upsert_ledger(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, now: datetime = SNAPSHOT_TIME
 ) -> DataFrame:
-    """The stored ledger with the feed merged into it."""
+    """The stored ledger with the feed merged into it.
+
+    The last valid record of each id replaces its row whole; invalid records go to quarantine.
+    """
     data, warehouse = Dataset(spark, data_dir), Warehouse(spark, warehouse_dir)
     warehouse.ledger.start_from(data.ledger)
     loading.load_feed(warehouse, data.table("feed_records"), now)
@@ -90,7 +102,10 @@ def upsert_ledger(
 def correct_ledger_payees(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, run_id: str = "first"
 ) -> DataFrame:
-    """The stored ledger after its raw payee names have been rewritten by the rules, once per ``run_id``."""
+    """The stored ledger after its raw payee names have been rewritten by the rules, once per ``run_id``.
+
+    The named queries read raw names, and would otherwise never see the corrections.
+    """
     data, ledger = Dataset(spark, data_dir), Warehouse(spark, warehouse_dir).ledger
     ledger.start_from(data.ledger)
     ledger.correct_payees(data.payee_rules, run_id)
@@ -132,7 +147,10 @@ def database_ledger_sync(
 
 
 def read_export_archive(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """The CSV archive, restored to its day folders and read as one typed table."""
+    """The CSV archive, restored to its day folders and read as one typed table.
+
+    Files from different times have different headers, so each is read by its own.
+    """
     warehouse = Warehouse(spark, warehouse_dir)
     restore_archive(warehouse, Dataset(spark, data_dir))
     return archive.read_archive(warehouse)
@@ -150,7 +168,10 @@ def replace_export_window(
 def build_models(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, today: date = SNAPSHOT_DAY
 ) -> DataFrame:
-    """Build and check the twelve derived tables, and say per budget how each one fared."""
+    """Build and check the twelve derived tables, and say per budget how each one fared.
+
+    A budget that fails a check is held back from the tables that depend on the failed one.
+    """
     data = Dataset(spark, data_dir)
     build = Build(Warehouse(spark, warehouse_dir), data.ledger, today, data.payee_rules, data.category_rules)
     build.build_all()
@@ -169,7 +190,10 @@ def refresh_and_build(
 def scheduled_run(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, run_at: datetime = NEXT_DIGEST_RUN
 ) -> DataFrame:
-    """The digest that the production run of a Monday morning leaves."""
+    """The digest that the production run of a Monday morning leaves.
+
+    The run loads, corrects the raw payees, and rebuilds and checks all tables. It resumes after a stop.
+    """
     data = Dataset(spark, data_dir)
     warehouse = _ready_to_load(data, warehouse_dir)
     scheduled.scheduled_run(warehouse, run_at, data.payee_rules, data.category_rules)
@@ -177,7 +201,10 @@ def scheduled_run(
 
 
 def refresh_changed_reports(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Store the monthly spend report, bring it up to date with the feed, and list the months that changed."""
+    """Store the monthly spend report, bring it up to date with the feed, and list the months that changed.
+
+    Only the months that a record enters or leaves are computed again.
+    """
     data = Dataset(spark, data_dir)
     report = maintenance.spend_report(Warehouse(spark, warehouse_dir), data.ledger, data.payee_rules)
     report.start()
@@ -187,7 +214,10 @@ def refresh_changed_reports(spark: SparkSession, data_dir: str, warehouse_dir: s
 
 
 def transaction_versions(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """The stored edit history of every transaction in the ledger and the feed."""
+    """The stored edit history of every transaction in the ledger and the feed.
+
+    An upsert keeps only the latest state, so this is where earlier ones can be looked up.
+    """
     data = Dataset(spark, data_dir)
     versions = history.transaction_versions(data.ledger, feed.valid_records(data.table("feed_records")))
     return Warehouse(spark, warehouse_dir).store("transaction_versions", versions)

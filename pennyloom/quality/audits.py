@@ -144,12 +144,12 @@ def name_history(ledger: DataFrame) -> DataFrame:
     Reports group by name, so each of these shows in them as several. ``latest_name`` is the one last used.
     """
 
-    def reference(kind: str) -> Column:
+    def id_and_name(kind: str) -> Column:
         named_id, name = F.col(f"{kind}_id").alias("named_id"), F.col(f"{kind}_name").alias("name")
         return F.struct(F.lit(kind).alias("kind"), named_id, name)
 
     named = ["budget_id", "kind", "named_id"]
-    uses = ledger.where(is_live()).select("budget_id", "date", F.inline(F.array(*map(reference, NAMED_KINDS))))
+    uses = ledger.where(is_live()).select("budget_id", "date", F.inline(F.array(*map(id_and_name, NAMED_KINDS))))
     names = shared(
         uses.where((F.col("named_id") != "") & (F.col("name") != ""))
         .groupBy(*named, "name")

@@ -27,7 +27,10 @@ def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Feed records without an id or a date, and ledger rows without a date."""
+    """Feed records without an id or a date, and ledger rows without a date.
+
+    The keys of the derived tables rest on these columns, so this finds at the source what a build would fail on.
+    """
     data = Dataset(spark, data_dir)
     in_feed = checks.check_not_null(data.table("feed_records"), "id", "date").select(
         F.lit("feed_records").alias("table_name"), "column_name", "budget_id", "record_id", "id"
@@ -46,7 +49,10 @@ def reconcile_exports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def transfer_pair_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether both legs of every transfer exist, point at each other and cancel out."""
+    """Whether both legs of every transfer exist, point at each other and cancel out.
+
+    A broken pair makes money appear or vanish between a budget's accounts.
+    """
     return audits.transfer_pair_audit(Dataset(spark, data_dir).ledger)
 
 
@@ -57,7 +63,10 @@ def spend_definition_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unsettled_ageing(spark: SparkSession, data_dir: str, today: date = SNAPSHOT_DAY) -> DataFrame:
-    """How much each account holds that no bank has confirmed, and for how long."""
+    """How much each account holds that no bank has confirmed, and for how long.
+
+    The reports leave these rows out, so stale ones make them understate spending.
+    """
     return audits.unsettled_ageing(Dataset(spark, data_dir).ledger, today)
 
 

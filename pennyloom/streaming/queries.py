@@ -27,7 +27,10 @@ def ingest_stream(
 def late_records_stream(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
-    """How many feed records came on time, late, future-dated or invalid, per budget and fetch day."""
+    """How many feed records came on time, late, future-dated or invalid, per budget and fetch day.
+
+    The late ones, which the routine load would ignore, are set aside for the next full refresh.
+    """
     data, warehouse = Dataset(spark, data_dir), Warehouse(spark, warehouse_dir)
     ledger.watch_late_records(data.stream("feed_records", files_per_batch), warehouse).awaitTermination()
     return warehouse.table(ledger.ARRIVAL_COUNTS).read()
