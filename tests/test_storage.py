@@ -5,12 +5,16 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from pennyloom import schemas
 from pennyloom.ingest.merge import upsert
 from pennyloom.plans.loading import load_feed
 from pennyloom.rules import PayeeRule, PayeeRules
 from pennyloom.sources import ledger_store, published, scratch
+from pennyloom.sources.dataset import Dataset
 from pennyloom.sources.files import Folder
+from pennyloom.sources.landing import land, read_landed
 from tests.comparing import assert_same_rows, keyed, rows_of
+from tests.messy import STREAMED
 from tests.samples import LOADED_BEFORE, NOW, feed_of, feed_record, frame, ledger_of, transaction
 
 
@@ -18,6 +22,13 @@ def ids(rows):
     return sorted(row["id"] for row in rows_of(rows))
 
 
+@pytest.mark.parametrize("table", STREAMED)
+def test_odd_rows_survive_a_landing_folder(spark, messy_snapshot, warehouse, table):
+    rows, folder = Dataset(spark, messy_snapshot).table(table), warehouse.landing(table)
+    land(rows, folder)
+    assert_same_rows(rows_of(read_landed(spark, folder, schemas.TABLES[table])), rows_of(rows))
+
+
 def test_a_stopped_write_is_never_seen(spark, warehouse):
     table = warehouse.table("numbers")
     table.replace(spark.range(2))
