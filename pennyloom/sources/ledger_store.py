@@ -1,7 +1,8 @@
 """The stored ledger: one row per transaction id, in Parquet partitioned by month.
 
 Month folders take the place of an index on the date. Inside the files, rows are sorted by category and
-payee, so Parquet's page statistics serve lookups by those. A load rewrites only the months that lose a row.
+payee, so Parquet's page statistics serve lookups by those. A load rewrites only the months that lose a row,
+and those that many small loads have left in pieces.
 """
 
 from __future__ import annotations
@@ -73,12 +74,12 @@ class LedgerStore:
         ``rows`` holds each id once, with the ledger's columns and ``arrival``. With ``keep_newer``, a row
         does not replace a stored one that arrived later, so the order of loads does not matter.
         """
-        stored = self.table.read()
+        stored, fragmented = self.table.read(), self.table.fragmented_partitions()
         with (
             cached(rows.withColumn("month", month_partition("date")).select(*_STORED.names)) as incoming,
             cached(_known_ids(stored, incoming, keep_newer=keep_newer)) as known,
         ):
-            copied, reshuffled, months = _staying_rows(stored, known.where("is_replaced"))
+            copied, reshuffled, months = _staying_rows(stored, known.where("is_replaced"), fragmented)
             added = incoming.join(known.where(~F.col("is_replaced")), "id", "left_anti") if keep_newer else incoming
             rewritten = copied.unionByName(_by_month(reshuffled.unionByName(added)))
             self.table.replace_partitions(_sorted(rewritten), months)
@@ -106,17 +107,21 @@ def _known_ids(stored: DataFrame, incoming: DataFrame, *, keep_newer: bool) -> D
     return known.select("id", "month", (is_newer if keep_newer else F.lit(True)).alias("is_replaced"))
 
 
-def _staying_rows(stored: DataFrame, replaced: DataFrame) -> tuple[DataFrame, DataFrame, list[str]]:
-    """What stays of the months that lose rows: the part that needs no shuffle, the part that does, and those months.
+def _staying_rows(
+    stored: DataFrame, replaced: DataFrame, fragmented: list[str]
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    """What stays of the months that lose rows or are ``fragmented``.
+
+    Returns the part that needs no shuffle, the part that does, and those months.
 
     Even a huge load takes only a few rows from each old month. So the months that lose least get their ids by
     broadcast, as many of them as fit ``MAX_BROADCAST_BYTES``, and their files are simply copied through a filter.
     """
     # A join's hash table holds each id twice.
     size = F.sum(2 * F.octet_length("id") + _OVERHEAD_BYTES_PER_ID).alias("size")
-    losses = sorted(replaced.groupBy("month").agg(size).collect(), key=lambda row: row.size)
-    months = [row.month for row in losses]
-    fitting = bisect_right(list(accumulate(row.size for row in losses)), MAX_BROADCAST_BYTES)
+    losses = dict.fromkeys(fragmented, 0) | dict(replaced.groupBy("month").agg(size).collect())
+    months = sorted(losses, key=losses.get)
+    fitting = bisect_right(list(accumulate(losses[month] for month in months)), MAX_BROADCAST_BYTES)
 
     is_light, is_heavy = F.col("month").isin(months[:fitting]), F.col("month").isin(months[fitting:])
     copied = stored.where(is_light).join(F.broadcast(replaced.where(is_light).select("id")), "id", "left_anti")

@@ -14,6 +14,7 @@ A stopped write is never seen, and readers of an earlier version are not disturb
 from __future__ import annotations
 
 import json
+from collections import Counter
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from uuid import uuid4
@@ -30,6 +31,9 @@ Stamp = Mapping[str, str]
 # Every append adds a folder. A table that has gathered this many is rewritten as one.
 MAX_APPENDS = 200
 
+# A partition that is spread over this many folders counts as fragmented.
+MAX_FOLDERS_PER_PARTITION = 20
+
 
 @dataclass(frozen=True)
 class _Version:
@@ -104,6 +108,11 @@ class PublishedTable:
             fresh = join_per_group(fresh, self.read().select(*key), key, "left_anti")
         self.append(fresh)
 
+    def fragmented_partitions(self) -> list[str]:
+        """The partitions that so many writes have added to that they should be rewritten as one folder."""
+        folders = Counter(folder.rpartition("=")[2] for folder in self._current().folders)
+        return [value for value, number in folders.items() if number >= MAX_FOLDERS_PER_PARTITION]
+
     def unused_folders(self) -> list[str]:
         """Folders that the current version does not read: those of earlier versions and stopped writes."""
         used = set(self._current().folders)

@@ -122,6 +122,17 @@ def test_upsert_moves_rows_and_leaves_other_months_unwritten(spark, warehouse, m
     assert keyed(warehouse.quarantine("feed_records").read(), "record_id", "reason") == {4: "null_id", 5: "bad_date"}
 
 
+def test_a_month_that_only_gains_rows_is_compacted(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(published, "MAX_FOLDERS_PER_PARTITION", 2)
+    warehouse.ledger.start_from(ledger_of(spark, transaction("a"), transaction("old", "2024-03-01")))
+    march = {path for path in warehouse.ledger.read().inputFiles() if "2024-03" in path}
+    for number, id in enumerate("bc"):
+        load_feed(warehouse, feed_of(spark, feed_record(number, id)), NOW)
+    files = set(warehouse.ledger.read().inputFiles())
+    assert ids(warehouse.ledger.read()) == ["a", "b", "c", "old"]
+    assert march < files and len({Path(path).parent for path in files - march}) == 1
+
+
 def test_a_lookup_does_not_open_other_months(spark, warehouse):
     warehouse.ledger.start_from(ledger_of(spark, transaction("a", "2025-06-30"), transaction("b", "2025-07-01")))
     (july,) = Path(warehouse.root).rglob("month=2025-07/*.parquet")
