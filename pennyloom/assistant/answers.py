@@ -185,7 +185,7 @@ def _listings(rows: DataFrame, requests: DataFrame) -> DataFrame:
         return F.floor(position / _POSITIONS_PER_BLOCK)
 
     newest_first, skipped = tools.newest_first(), F.col("skipped")
-    numbered = with_position(listed, ["selection"], newest_first.order, newest_first.slicing, "position")
+    numbered = with_position(listed, ["selection"], newest_first.order, newest_first.slicing(listed), "position")
     blocks = F.sequence(block_of(skipped + 1), block_of(skipped + F.col("length")))
     return (
         stretches.withColumn("block", F.explode(blocks))

@@ -17,8 +17,10 @@ from pennyloom.assistant.conversations import CONVERSATION, HISTORY_LENGTH
 from pennyloom.assistant.last_transaction import EARLIEST_DATE, reply_text
 from pennyloom.assistant.tools import PAYEE_LIMIT, TRANSACTION_LIMIT
 from pennyloom.functions.dates import utc_date
-from pennyloom.operators.columns import with_computed_once
-from pennyloom.operators.series import with_earlier
+from pennyloom.operators.columns import union_all, with_computed_once
+from pennyloom.operators.joins import join_per_group, narrowed_to
+from pennyloom.operators.ranking import first_rows
+from pennyloom.operators.series import even_slices, with_earlier
 from pennyloom.sources.scratch import materialize
 
 SMALL_TALK, NOT_UNDERSTOOD = "small_talk", "not_understood"
@@ -36,7 +38,8 @@ _ACCOUNTS = r"(?i)\b(?:cards?|accounts?)\b"
 
 # Every question gets one reply, so the remembered messages hold half as many questions.
 _QUESTIONS_REMEMBERED = HISTORY_LENGTH // 2
-_SECONDS_PER_HOUR = 3600
+
+_QUESTION = ["event_id", *CONVERSATION, "event_time", "text"]
 
 
 def _with_turns(questions: DataFrame) -> DataFrame:
@@ -48,7 +51,7 @@ def _with_turns(questions: DataFrame) -> DataFrame:
         intents.with_reading(questions, utc_date("event_time"), "said").withColumn("alone", alone),
         series=[*CONVERSATION, "alone"],
         order=["event_time", "event_id"],
-        slicings=[F.floor(F.unix_seconds("event_time") / _SECONDS_PER_HOUR)],
+        slicing=even_slices(questions, "event_time", "event_id"),
         lags=earlier,
     )
     return with_computed_once(remembered, "turns", F.array_compact(F.array(*earlier, "said")))
@@ -129,10 +132,23 @@ def _reply() -> Column:
     )
 
 
-def answer_questions(ledger: DataFrame, questions: DataFrame) -> DataFrame:
-    """Each row of ``key_messages`` with the call that it was taken for and the ``reply``."""
-    calls = materialize(interpret(questions).withColumn("call_id", F.col("event_id")), "questions")
+def remembered_questions(answered: DataFrame, questions: DataFrame) -> DataFrame:
+    """The last ``answered`` questions of the conversations that ``questions``, which should be stored, continue."""
+    continued = questions.select(*CONVERSATION).where(F.col("conversation_key").isNotNull()).distinct()
+    theirs = join_per_group(narrowed_to(answered.select(*_QUESTION), questions, CONVERSATION), continued, CONVERSATION)
+    newest_first = [F.desc("event_time"), F.desc("event_id")]
+    return first_rows(theirs, CONVERSATION, newest_first, _QUESTIONS_REMEMBERED - 1).select(*_QUESTION)
+
+
+def answer_questions(ledger: DataFrame, questions: DataFrame, remembered: DataFrame | None = None) -> DataFrame:
+    """Each row of ``key_messages`` with the call that it was taken for and the ``reply``.
+
+    The rows of ``remembered_questions`` lend their context to follow-up questions, and get no reply themselves.
+    """
+    asked = questions.select(*_QUESTION, F.col("event_id").alias("call_id"))
+    read = interpret(asked if remembered is None else union_all([asked, remembered]))
+    calls = materialize(read.where(F.col("call_id").isNotNull()), "questions")
     answers = answer_calls(ledger, calls.select("call_id", "budget_id", "tool_name", "status", *ARGUMENTS))
     return calls.join(_in_words(answers), "call_id", "left").select(
-        "event_id", *CONVERSATION, "text", "status", "tool_name", *ARGUMENTS, _reply().alias("reply")
+        *_QUESTION, "status", "tool_name", *ARGUMENTS, _reply().alias("reply")
     )

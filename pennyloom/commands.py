@@ -26,7 +26,7 @@ from pennyloom.streaming import history, ledger, replies
 log = logging.getLogger(__name__)
 
 CHECKS_FAILED = 3
-STREAMS = ("ingest", "late-records", "savings", "balances", "history", "replies")
+STREAMS = ("ingest", "late-records", "savings", "balances", "history", "replies", "chat")
 
 
 def _rules(spark: SparkSession, options: Namespace) -> tuple[PayeeRules, CategoryRules]:
@@ -182,8 +182,10 @@ def stream(spark: SparkSession, options: Namespace) -> None:
             running = ledger.follow_feed(arriving(loading.FEED), report, every)
         case "history":
             running = history.remember_messages(arriving("chat_messages"), warehouse, every=every)
+        case "replies":
+            running = replies.reply_to_requests(arriving("chat_events"), warehouse.ledger.read, warehouse, every)
         case _:
-            running = replies.reply_to_requests(arriving("chat_events"), warehouse.ledger.read(), warehouse, every)
+            running = replies.reply_to_questions(arriving("chat_events"), warehouse.ledger.read, warehouse, every)
     running.awaitTermination()
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pennyloom.operators.columns import shared, union_all
-from pennyloom.operators.series import with_earlier, with_position
+from pennyloom.operators.series import even_slices, with_earlier, with_position
 
 TRACKED_FIELDS = ["date", "amount", "cleared", "deleted", "payee_name", "category_name", "account_id", "memo"]
 
@@ -26,11 +26,11 @@ def transaction_versions(ledger: DataFrame, records: DataFrame) -> DataFrame:
 
     # The ledger row has no arrival, and null sorts first.
     observations = union_all([marked.where("mentioned").drop("mentioned"), fetched.distinct()])
-    second = F.unix_seconds("arrival.fetched_at")
-    compared = with_earlier(observations, ["id"], ["arrival"], [second], {"state_before": ("state", 1)})
+    slicing = even_slices(records, "arrival")
+    compared = with_earlier(observations, ["id"], ["arrival"], slicing, {"state_before": ("state", 1)})
     starts = compared.where(~F.col("state").eqNullSafe(F.col("state_before"))).drop("state_before")
-    numbered = with_position(starts, ["id"], ["arrival"], second, "version")
-    edited = with_earlier(numbered, ["id"], [F.desc("version")], [second], {"valid_to": ("valid_from", 1)})
+    numbered = with_position(starts, ["id"], ["arrival"], slicing, "version")
+    edited = with_earlier(numbered, ["id"], [F.desc("version")], slicing, {"valid_to": ("valid_from", 1)})
 
     untouched = marked.where(F.col("mentioned").isNull()).withColumn("version", F.lit(1))
     return union_all([edited, untouched]).select(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pennyloom.functions.dates import month_start
 from pennyloom.functions.money import ratio
 from pennyloom.functions.patterns import matches_any
-from pennyloom.operators.series import day_slices, with_earlier
+from pennyloom.operators.series import even_slices, with_earlier
 from pennyloom.rules import CategoryRules
 
 BILLS_PER_YEAR = 12
@@ -26,11 +26,12 @@ def utility_trends(enriched: DataFrame, rules: CategoryRules) -> DataFrame:
 
     Steps are counted in bills, not by the calendar, so a skipped or doubled bill shifts the comparison.
     """
-    bills = with_earlier(
-        utility_bills(enriched, rules),
+    bills, undated_last = utility_bills(enriched, rules), [F.isnull("date"), "date", "id"]
+    compared = with_earlier(
+        bills,
         series=["budget_id", "payee_name"],
-        order=[F.asc_nulls_last("date"), "id"],
-        slicings=day_slices(),
+        order=undated_last,
+        slicing=even_slices(bills, *undated_last),
         lags={
             "previous_month_amount": ("amount_spent", 1),
             "previous_year_amount": ("amount_spent", BILLS_PER_YEAR),
@@ -38,7 +39,7 @@ def utility_trends(enriched: DataFrame, rules: CategoryRules) -> DataFrame:
     )
     amount = F.col("amount_spent")
     month_before, year_before = F.col("previous_month_amount"), F.col("previous_year_amount")
-    return bills.select(
+    return compared.select(
         "budget_id",
         "id",
         "date",

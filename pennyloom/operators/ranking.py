@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -33,17 +33,17 @@ def first_row(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str
 
 @dataclass(frozen=True)
 class Ordering:
-    """A sort order, with a ``slicing`` that never falls along it and so lets a long group be ranked in parts."""
+    """A sort order. ``slicing`` gives rows a number that never falls along it, so a long group is ranked in parts."""
 
     order: Sequence[Column]
-    slicing: Column
+    slicing: Callable[[DataFrame], Column]
 
     def number(self, rows: DataFrame, keys: Sequence[str], limit: int | None = None) -> DataFrame:
         """Number each group's rows from 1 as ``row_no``, placed after the keys, and keep the first ``limit``."""
         if limit is not None and limit <= EARLY_LIMIT:
             ranked = first_rows(rows, keys, self.order, limit)
         else:
-            ranked = with_position(rows, keys, self.order, self.slicing, "row_no")
+            ranked = with_position(rows, keys, self.order, self.slicing(rows), "row_no")
             ranked = ranked if limit is None else ranked.where(F.col("row_no") <= limit)
         others = (name for name in rows.columns if name not in keys)
         return ranked.select(*keys, F.col("row_no").cast("int"), *others)

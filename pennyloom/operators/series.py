@@ -1,8 +1,8 @@
 """``lag`` and ``row_number`` for ordered series of any length.
 
 A plain window sends a whole series to one task. Here a series is cut into *slices*, stretches of rows that
-are adjacent in its order, such as the rows of one day. Slices are worked on in parallel, and only their
-ends or their sizes are brought together. Results equal those of the plain window.
+are adjacent in its order. Slices are worked on in parallel, and only their ends or their sizes are brought
+together. Results equal those of the plain window, wherever the cuts fall.
 """
 
 from __future__ import annotations
@@ -11,20 +11,45 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from pennyloom.operators.columns import shared
 
+# Slices reach their tasks by hash, which spreads them evenly only if there are many.
+MIN_CUTS, MAX_CUTS = 511, 16_383
+
+_CUTS_PER_TASK = 8
+_DRAWS_PER_CUT = 8
 _SLICES_PER_E_FOLD = 8
+_TO_THE_MICROSECOND = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
+
 
+def _draw_cuts(keys: DataFrame, wanted: int) -> Column:
+    """Up to ``wanted`` values of ``key`` as a sorted, constant array. The sample has one key from each hash bucket."""
+    lot, draws = F.xxhash64("key"), wanted * _DRAWS_PER_CUT
+    sample = keys.groupBy(F.pmod(lot, draws)).agg(F.min_by("key", lot).alias("drawn")).orderBy("drawn")
+    texts = [row[0] for row in sample.select(F.to_json("drawn", _TO_THE_MICROSECOND)).take(draws)]
+    chosen = F.lit(f"[{','.join(texts[::_DRAWS_PER_CUT])}]")
+    return F.from_json(chosen, ArrayType(keys.schema["key"].dataType), _TO_THE_MICROSECOND)
 
-def id_range(width: int = 2) -> Column:
-    """Ids that start alike are adjacent in id order, so their start names a slice of that order."""
-    return F.left("id", F.lit(width))
 
+def even_slices(rows: DataFrame, *order: Column | str) -> Column:
+    """A slice number that never falls along the ascending ``order`` and cuts ``rows`` into parts of similar size.
+
+    At most ``MAX_CUTS`` cuts are spaced evenly over a sample of the rows' own keys, so all rows may share a day and
+    all ids a prefix. Drawing them runs a job at once. They then are constants, which a retried task sees again.
+    """
+    parts = (F.col(part) if isinstance(part, str) else part for part in order)
+    key = F.struct(*(part.alias(f"part_{place}") for place, part in enumerate(parts)))
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    wanted = min(max(_CUTS_PER_TASK * tasks, MIN_CUTS), MAX_CUTS)
+    cuts = _draw_cuts(rows.select(key.alias("key")), wanted)
 
-def day_slices() -> list[Column]:
-    """Slicings for a series ordered by ``date``, then ``id``: id ranges within a day, then months."""
-    return [F.struct("date", id_range()), F.trunc("date", "month")]
+    def advance(passed: Column, step: Column) -> Column:
+        return F.when(F.try_element_at(cuts, passed + step) <= key, passed + step).otherwise(passed)
+
+    # A binary search for the number of cuts up to the row's key.
+    return F.aggregate(F.lit([2**power for power in reversed(range(wanted.bit_length()))]), F.lit(0), advance)
 
 
 def magnitude(value: Column) -> Column:
@@ -37,32 +62,30 @@ def with_earlier(
     rows: DataFrame,
     series: Sequence[str],
     order: Sequence[Column | str],
-    slicings: Sequence[Column],
+    slicing: Column,
     lags: Mapping[str, tuple[Column | str, int]],
 ) -> DataFrame:
     """Add, for each ``name: (value, n)`` of ``lags``, the value ``n`` rows earlier in the series.
 
-    ``slicings`` go from fine to coarse, each slice lying inside one of the next. With ``reach`` the largest
-    ``n``, only the first ``reach`` rows of a slice look beyond it and only its last ``reach`` rows are seen
-    from outside. Those ends alone meet in the next coarser window, and finally in that of the whole series.
+    ``slicing`` is a number like that of ``even_slices``. With ``reach`` the largest ``n``, only the first ``reach``
+    rows of a slice look beyond it and only its last ``reach`` rows are seen from outside. Those ends alone meet in
+    the window of the whole series.
     """
     reach = max(steps for _, steps in lags.values())
-    is_head, is_end = F.col("_is_head"), F.col("_is_end")
-    rows = rows.withColumns(
-        {"_is_head": F.lit(True), "_is_end": F.lit(True)} | {name: F.lit(None) for name in lags}
-    )
-    for slicing in [*slicings, F.lit(0)]:
+    in_slice = Window.partitionBy(*series, "_slice").orderBy(*order)
+    is_head = F.row_number().over(in_slice) <= reach
+    is_tail = F.lead(F.lit(True), reach).over(in_slice).isNull()
+    sliced = rows.withColumn("_slice", slicing).withColumns(
+        {name: F.lag(value, steps).over(in_slice) for name, (value, steps) in lags.items()}
         # Inner rows are finished. They ride along under a key of their own, away from the ends.
-        keyed = rows.withColumns({"_slice": slicing, "_aside": F.when(~is_end, F.hash(*slicings, F.lit(0)))})
-        window = Window.partitionBy(*series, "_slice", "_aside").orderBy(*order)
-        leads = F.row_number().over(window) <= reach
-        trails = F.lead(F.lit(True), reach).over(window).isNull()
-        found = {
-            name: F.when(is_head, F.lag(value, steps).over(window)).otherwise(F.col(name))
-            for name, (value, steps) in lags.items()
-        }
-        rows = keyed.withColumns(found | {"_is_head": is_head & leads, "_is_end": is_end & (leads | trails)})
-    return rows.drop("_is_head", "_is_end", "_slice", "_aside")
+        | {"_is_head": is_head, "_aside": F.when(~is_head & ~is_tail, F.hash("_slice"))}
+    )
+    among_ends = Window.partitionBy(*series, "_aside").orderBy(*order)
+    completed = {
+        name: F.when(F.col("_is_head"), F.lag(value, steps).over(among_ends)).otherwise(F.col(name))
+        for name, (value, steps) in lags.items()
+    }
+    return sliced.withColumns(completed).drop("_slice", "_is_head", "_aside")
 
 
 def with_position(

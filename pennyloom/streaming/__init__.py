@@ -1 +1 @@
-"""Structured Streaming jobs. No result depends on arrival order, redelivery, batch sizes or restarts."""
+"""Structured Streaming jobs. Late arrival, redelivery and restarts never lose or double a row."""

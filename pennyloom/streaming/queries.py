@@ -70,5 +70,19 @@ def last_transaction_stream(
 ) -> DataFrame:
     """The outbox of replies to last-transaction questions once all chat events have arrived."""
     data, warehouse = Dataset(spark, data_dir), Warehouse(spark, warehouse_dir)
-    replies.reply_to_requests(data.stream("chat_events", files_per_batch), data.ledger, warehouse).awaitTermination()
+    events = data.stream("chat_events", files_per_batch)
+    replies.reply_to_requests(events, lambda: data.ledger, warehouse).awaitTermination()
     return warehouse.table(replies.OUTBOX).read()
+
+
+def chat_replies_stream(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
+    """The outbox of replies to all chat questions, follow-up questions included, once all events have arrived.
+
+    This is the chat assistant as a running service: it answers each question once and remembers its conversations.
+    """
+    data, warehouse = Dataset(spark, data_dir), Warehouse(spark, warehouse_dir)
+    events = data.stream("chat_events", files_per_batch)
+    replies.reply_to_questions(events, lambda: data.ledger, warehouse).awaitTermination()
+    return warehouse.table(replies.CHAT_OUTBOX).read()

@@ -1,34 +1,65 @@
-"""Replying to last-transaction questions as chat events arrive."""
+"""Replying to chat questions as they arrive.
+
+Each micro-batch calls ``read_ledger`` anew, so a stream that runs for weeks answers from the latest load. The outbox
+itself tells which events have been answered, so neither a redelivery nor a repeated batch adds a row.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from pennyloom.assistant.conversations import questions_in
+from pennyloom.assistant.free_questions import answer_questions, remembered_questions
 from pennyloom.assistant.last_transaction import answer_requests, payee_requests
 from pennyloom.functions.dates import utc_date
+from pennyloom.operators.joins import narrowed_to
 from pennyloom.sources.published import Stamp
-from pennyloom.sources.scratch import temporary_results
+from pennyloom.sources.scratch import materialize, temporary_results
 from pennyloom.sources.warehouse import Warehouse
 from pennyloom.streaming.batches import start
 
-OUTBOX = "reply_outbox"
+OUTBOX, CHAT_OUTBOX = "reply_outbox", "chat_outbox"
 
 
 def reply_to_requests(
-    events: DataFrame, ledger: DataFrame, warehouse: Warehouse, every: str | None = None
+    events: DataFrame, read_ledger: Callable[[], DataFrame], warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
-    """Put one reply in the outbox for each last-transaction question, as of the UTC day on which it was asked.
-
-    The outbox itself tells which events have been answered, so neither a redelivery nor a repeated batch adds a row.
-    """
+    """Put one reply in the outbox for each last-transaction question, as of the UTC day on which it was asked."""
     requests = payee_requests(questions_in(events), "text").select(
         "event_id", "budget_id", utc_date("event_time").alias("asked_on"), "conversation_key", "payee_text"
     )
 
     def reply(batch: DataFrame, _: Stamp) -> None:
         with temporary_results(warehouse.spark):
-            warehouse.table(OUTBOX).append_new(answer_requests(ledger, batch.distinct()), ["event_id"])
+            warehouse.table(OUTBOX).append_new(answer_requests(read_ledger(), batch.distinct()), ["event_id"])
 
     return start(requests, warehouse, OUTBOX, reply, every)
+
+
+def reply_to_questions(
+    events: DataFrame, read_ledger: Callable[[], DataFrame], warehouse: Warehouse, every: str | None = None
+) -> StreamingQuery:
+    """Put one reply in the chat outbox for every question, read in the light of its conversation so far.
+
+    The outbox is also the memory, so "and the month before?" still works after a restart. Where a conversation arrives
+    in order, its replies equal those of ``answer_questions``. A late question is read against the remembered ones
+    that precede it, and never changes a reply that has gone out.
+    """
+    outbox = warehouse.table(CHAT_OUTBOX)
+
+    def reply(batch: DataFrame, _: Stamp) -> None:
+        with temporary_results(warehouse.spark):
+            asked, remembered = materialize(batch.distinct(), "arrived", warehouse.spark), None
+            if outbox.exists():
+                answered = outbox.read()
+                repeats = narrowed_to(answered, asked, ["event_id"])
+                asked = materialize(asked.join(repeats, "event_id", "left_anti"), "unanswered")
+                if asked.isEmpty():
+                    return
+                remembered = materialize(remembered_questions(answered, asked), "remembered")
+            outbox.append(answer_questions(read_ledger(), asked, remembered))
+
+    return start(questions_in(events), warehouse, CHAT_OUTBOX, reply, every)

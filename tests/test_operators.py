@@ -13,7 +13,7 @@ from pennyloom.operators.components import connected_components
 from pennyloom.operators.joins import join_per_group
 from pennyloom.operators.name_search import search_names
 from pennyloom.operators.near_names import near_pairs
-from pennyloom.operators.series import day_slices, magnitude, with_earlier, with_position
+from pennyloom.operators.series import even_slices, magnitude, with_earlier, with_position
 from tests.brute_force import edit_distance, pattern_matches
 from tests.comparing import assert_same_rows, keyed, rows_of
 from tests.samples import frame
@@ -36,7 +36,8 @@ def series(spark):
 def test_sliced_lag_equals_the_plain_window(series, steps):
     order = [F.asc_nulls_last("date"), "id"]
     plain = Window.partitionBy("key").orderBy(*order)
-    got = with_earlier(series, ["key"], order, day_slices(), {"far": ("id", steps), "near": ("value", 1)})
+    slicing = even_slices(series, F.isnull("date"), "date", "id")
+    got = with_earlier(series, ["key"], order, slicing, {"far": ("id", steps), "near": ("value", 1)})
     expected = series.withColumns({"far": F.lag("id", steps).over(plain), "near": F.lag("value").over(plain)})
     assert_same_rows(rows_of(got), rows_of(expected))
 
@@ -47,6 +48,16 @@ def test_sliced_numbering_equals_the_plain_window(series):
     assert_same_rows(rows_of(got), rows_of(expected))
 
 
+@pytest.mark.parametrize("sampled", [0, 30, 600], ids=["no cuts", "long slices", "short slices"])
+def test_results_do_not_depend_on_where_the_cuts_fall(series, sampled):
+    order, slicing = ["date", "id"], even_slices(series.limit(sampled), "date", "id")
+    plain = Window.partitionBy("key").orderBy(*order)
+    numbered = with_position(series, ["key"], order, slicing, "position")
+    got = with_earlier(numbered, ["key"], order, slicing, {"far": ("id", 12)})
+    expected = series.withColumns({"position": F.row_number().over(plain), "far": F.lag("id", 12).over(plain)})
+    assert_same_rows(rows_of(got), rows_of(expected))
+
+
 def test_group_join_matches_null_keys(series):
     joined = join_per_group(series, series.groupBy("key", "date").count(), ["key", "date"])
     assert joined.count() == 600

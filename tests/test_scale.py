@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from pennyloom.catalog import all_queries
 from pennyloom.operators.joins import join_per_group
-from pennyloom.operators.series import day_slices, id_range, with_earlier, with_position
+from pennyloom.operators.series import even_slices, with_earlier, with_position
 from pennyloom.plans.build import MODELS
 from pennyloom.sources.loose_files import write_files
 
@@ -33,10 +33,10 @@ def plan_of(spark, snapshots, capsys):
     return explained
 
 
-@pytest.fixture
-def hot(spark):
+@pytest.fixture(params=["md5(string(id))", "format_string('import-2025-%012d', id)"], ids=["random ids", "serial ids"])
+def hot(spark, request):
     """Rows that all share one key and one day."""
-    ids = spark.range(ROWS, numPartitions=8).select(F.md5(F.col("id").cast("string")).alias("id"))
+    ids = spark.range(ROWS, numPartitions=8).select(F.expr(request.param).alias("id"))
     return ids.withColumns({"key": F.length("id"), "date": F.lit(date(2025, 7, 1))})
 
 
@@ -76,9 +76,10 @@ def test_dates_reach_the_scan_and_limits_apply_before_the_shuffle(plan_of):
 
 
 def test_one_long_series_is_spread_over_tasks(spark, hot):
+    slicing = even_slices(hot, "date", "id")
     with sql_settings(spark, {"adaptive.coalescePartitions.enabled": False}):
-        assert largest_task(with_earlier(hot, ["key"], ["date", "id"], day_slices(), {"before": ("id", 1)})) < ROWS / 2
-        assert largest_task(with_position(hot, ["key"], ["id"], id_range(), "position")) < ROWS / 2
+        assert largest_task(with_earlier(hot, ["key"], ["date", "id"], slicing, {"before": ("id", 1)})) < ROWS / 2
+        assert largest_task(with_position(hot, ["key"], ["id"], slicing, "position")) < ROWS / 2
 
 
 def test_a_hot_group_is_split_when_it_meets_its_aggregate(spark, hot):

@@ -7,15 +7,18 @@ from pathlib import Path
 import pytest
 
 from pennyloom import schemas
+from pennyloom.assistant.queries import answer_free_questions
 from pennyloom.plain_sql import statement
+from pennyloom.plans.loading import load_feed
 from pennyloom.plans.maintenance import savings_report
 from pennyloom.rules import PayeeRules
 from pennyloom.sources import published
+from pennyloom.sources.dataset import Dataset
 from pennyloom.sources.landing import land, stream_landed
 from pennyloom.sources.published import PublishedTable
 from pennyloom.streaming import history, ledger, queries, replies
-from tests.comparing import assert_matches_sql, connect, keyed, replace_ledger
-from tests.samples import NOW, feed_record, frame, ledger_of, record, response, transaction
+from tests.comparing import assert_matches_sql, assert_same_rows, connect, keyed, replace_ledger, rows_of
+from tests.samples import NOW, feed_of, feed_record, frame, ledger_of, record, response, transaction
 
 
 @pytest.fixture
@@ -118,10 +121,44 @@ def test_each_question_is_answered_once_as_of_its_own_day(spark, warehouse, deli
 
     rows = ledger_of(spark, transaction("a", "2025-07-10"), transaction("b", "2025-07-20", amount=None))
     first, second = [question(1, 0)], [question(1, 0), question(2, 1), question(3, 11)]
-    start = partial(replies.reply_to_requests, ledger=rows, warehouse=warehouse)
+    start = partial(replies.reply_to_requests, read_ledger=lambda: rows, warehouse=warehouse)
     deliver("chat_events", start, replies.OUTBOX, first, second)
     assert keyed(warehouse.table(replies.OUTBOX).read(), "event_id", "reply") == {
         1: "Your last transaction at Shop was on 2025-07-20 for None.",
         2: "Your last transaction at Shop was on 2025-07-10 for $10.00.",
         3: "I couldn't find any transactions matching 'shop'.",
     }
+
+
+def test_chat_that_arrives_in_order_gets_the_replies_of_the_batch_job(spark, messy_snapshot, warehouse, deliver):
+    data = Dataset(spark, messy_snapshot)
+    events = rows_of(data.table("chat_events").orderBy("event_time", "event_id"))
+    start = partial(replies.reply_to_questions, read_ledger=lambda: data.ledger, warehouse=warehouse)
+    deliver("chat_events", start, replies.CHAT_OUTBOX, events[: len(events) // 2], events)
+    streamed = warehouse.table(replies.CHAT_OUTBOX).read()
+    assert_same_rows(rows_of(streamed), rows_of(answer_free_questions(spark, messy_snapshot)))
+
+
+def test_a_running_chat_remembers_its_conversation_and_sees_new_loads(spark, warehouse):
+    folder = warehouse.landing("chat_events")
+
+    def say(number, text):
+        # A chat event made up for the test.
+        event = {"event_id": number, "budget_id": 1, "event_time": NOW, "type": "slash_command", "user_id": "U1"}
+        land(frame(spark, schemas.CHAT_EVENTS, [event | {"text": text}]).coalesce(1), folder)
+
+    warehouse.ledger.start_from(ledger_of(spark, transaction("july")))
+    say(1, "total this month")
+    events = stream_landed(spark, folder, schemas.CHAT_EVENTS)
+    running = replies.reply_to_questions(events, warehouse.ledger.read, warehouse, every="100 milliseconds")
+    try:
+        running.processAllAvailable()
+        load_feed(warehouse, feed_of(spark, feed_record(1, "june", "2025-06-15", amount=-40_000)), NOW)
+        say(2, "and the month before?")
+        running.processAllAvailable()
+    finally:
+        running.stop()
+    assert keyed(warehouse.table(replies.CHAT_OUTBOX).read(), "event_id", "reply") == {
+        1: "*2025-07-01 to 2025-07-20*\nNet spending was $10.00 over 1 transaction(s).",
+        2: "*2025-06-01 to 2025-06-30*\nNet spending was $40.00 over 1 transaction(s).",
+    }
