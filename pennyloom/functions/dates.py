@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 HOME_ZONE = "America/Chicago"
 DAYS_PER_MONTH = 30.4375
+WEEKDAYS = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday")
 
 _SECONDS_PER_DAY = 86_400
 _ISO_DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
@@ -34,7 +35,8 @@ def year_month(day: Column | str) -> Column:
 
 def weekday_name(day: Column | str) -> Column:
     """The English weekday, padded with spaces to the length of the longest."""
-    return F.rpad(F.date_format(day, "EEEE"), len("Wednesday"), " ")
+    width = max(map(len, WEEKDAYS))
+    return F.elt(F.weekday(day) + 1, *(F.lit(name.ljust(width)) for name in WEEKDAYS))
 
 
 def utc_date(instant: Column | str) -> Column:

@@ -98,7 +98,8 @@ def unusual_charges(spend: DataFrame, deviations: int = 6, min_rows: int = 10) -
     """Charges that exceed their category's median by more than ``deviations`` median deviations.
 
     Both medians are exact. They are read off a count per distinct price, so what a task sees of a category
-    is bounded by the range of its prices and not by its number of rows.
+    is bounded by the range of its prices and not by its number of rows. The rows of usual prices are then dropped
+    at the scan, as far as ``narrowed_to`` can.
     """
     group, amount = ["budget_id", "category_name"], F.col("amount_spent")
     median, deviation = F.col("median"), F.col("deviation")
@@ -107,7 +108,9 @@ def unusual_charges(spend: DataFrame, deviations: int = 6, min_rows: int = 10) -
     centred = _with_median(sized.where(F.col("total") >= min_rows), group, amount, "median")
     measured = _with_median(centred, group, F.abs(amount - median), "deviation")
     too_high = measured.where((deviation > 0) & (amount - median > deviations * deviation))
-    return join_per_group(_charges(spend), too_high, [*group, "amount_spent"]).select(
+    price = [*group, "amount_spent"]
+    flagged = materialize(too_high.select(*price, median, deviation), "unusual-prices")
+    return join_per_group(narrowed_to(_charges(spend), flagged, price), flagged, price).select(
         "budget_id",
         "id",
         "date",
