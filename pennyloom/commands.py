@@ -176,10 +176,10 @@ def stream(spark: SparkSession, options: Namespace) -> None:
         case "savings":
             payee_rules, _ = _rules(spark, options)
             report = maintenance.savings_report(warehouse, warehouse.ledger.read(), payee_rules)
-            running = ledger.follow_feed(arriving(loading.FEED), report, every)
+            running = ledger.follow_feed(arriving(loading.FEED), report, every, warehouse.ledger)
         case "balances":
             report = maintenance.balances_report(warehouse, warehouse.ledger.read())
-            running = ledger.follow_feed(arriving(loading.FEED), report, every)
+            running = ledger.follow_feed(arriving(loading.FEED), report, every, warehouse.ledger)
         case "history":
             running = history.remember_messages(arriving("chat_messages"), warehouse, every=every)
         case "replies":

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +16,8 @@ from pennyloom.models.transactions import enrich_transactions, spend_rows, stage
 from pennyloom.operators.columns import union_all
 from pennyloom.operators.joins import join_per_group
 from pennyloom.rules import PayeeRules
+from pennyloom.sources.ledger_store import LedgerStore
+from pennyloom.sources.published import PublishedTable
 from pennyloom.sources.scratch import materialize, temporary_results
 from pennyloom.sources.warehouse import Warehouse
 
@@ -40,12 +42,23 @@ class MaintainedReport:
     fields: Sequence[str]
     group: Sequence[str]
     compute: Callable[[DataFrame], DataFrame]
+    ledger_version: int = 0
+
+    def over(self, store: LedgerStore) -> MaintainedReport:
+        """The same report over a stored ledger as it is now. ``start`` brings its rows up to date."""
+        # The version is read first: a load that slips in between then costs one more rebuild, and is never missed.
+        return replace(self, ledger_version=store.table.version(), ledger=store.read())
 
     def start(self) -> None:
-        """Store the report over the ledger alone, unless it exists."""
-        report = self.warehouse.table(self.name)
-        if not report.exists():
-            report.replace(self.compute(self.ledger))
+        """Compute the whole report, with the records applied so far, unless it is stored for this ledger version."""
+        report, stamp = self.warehouse.table(self.name), {"ledger": str(self.ledger_version)}
+        if report.has_stamp(stamp):
+            return
+        current = self.ledger
+        if self._log.exists():
+            edits = self._log.read()
+            current = union_all([self.ledger.join(edits, "id", "left_anti"), latest_versions(edits)])
+        report.replace(self.compute(current.select(*self.ledger.columns)), stamp)
 
     def read(self) -> DataFrame:
         """The report as it is stored now."""
@@ -56,9 +69,8 @@ class MaintainedReport:
 
         The log keeps every version of an id, so a batch that is repeated after a stop finds the same groups again.
         """
-        log = self.warehouse.table(f"{self.name}_edits")
-        batch = log.append(latest_versions(valid_records(feed).select("id", "arrival", *self.fields)))
-        edits = log.read()
+        batch = self._log.append(latest_versions(valid_records(feed).select("id", "arrival", *self.fields)))
+        edits = self._log.read()
         with temporary_results(self.warehouse.spark):
             versions = _with_month(union_all([self.ledger, edits])).join(batch, "id", "left_semi")
             touched = materialize(versions.select(*self.group).distinct(), "groups")
@@ -69,6 +81,10 @@ class MaintainedReport:
             untouched = join_per_group(self.read(), touched, self.group, "left_anti")
             self.warehouse.table(self.name).replace(untouched.unionByName(self.compute(current)))
 
+    @property
+    def _log(self) -> PublishedTable:
+        return self.warehouse.table(f"{self.name}_edits")
+
     def _within(self, rows: DataFrame, groups: DataFrame) -> DataFrame:
         return join_per_group(_with_month(rows), groups, self.group, "left_semi")
 

@@ -61,6 +61,10 @@ class PublishedTable:
         """Whether any version has been published."""
         return self._versions.has("1.json")
 
+    def version(self) -> int:
+        """The number of the current version, which rises with every write."""
+        return self._current().number
+
     def has_stamp(self, stamp: Stamp) -> bool:
         """Whether the last write of the stamp's writer carried this stamp."""
         return stamp.items() <= self._current().stamps.items()

@@ -11,6 +11,7 @@ from pennyloom.ingest import feed
 from pennyloom.ingest.merge import DAYS_BACK, asks_for_full_refresh, rows_to_load, within_horizon
 from pennyloom.plans.loading import quarantine_invalid, screened_records
 from pennyloom.plans.maintenance import MaintainedReport
+from pennyloom.sources.ledger_store import LedgerStore
 from pennyloom.sources.published import Stamp
 from pennyloom.sources.scratch import cached
 from pennyloom.sources.warehouse import Warehouse
@@ -39,10 +40,21 @@ def ingest_responses(
     return start(responses, warehouse, "ingest", load, every)
 
 
-def follow_feed(records: DataFrame, report: MaintainedReport, every: str | None = None) -> StreamingQuery:
-    """Keep a stored report current from a stream of feed records."""
-    report.start()
-    return start(records, report.warehouse, report.name, lambda batch, _: report.apply(batch), every)
+def follow_feed(
+    records: DataFrame, report: MaintainedReport, every: str | None = None, store: LedgerStore | None = None
+) -> StreamingQuery:
+    """Keep a stored report current from a stream of feed records.
+
+    Given the ``store`` of its ledger, the report also takes in what other jobs load there, with the next micro-batch.
+    """
+
+    def caught_up() -> MaintainedReport:
+        current = report.over(store) if store else report
+        current.start()
+        return current
+
+    caught_up()
+    return start(records, report.warehouse, report.name, lambda batch, _: caught_up().apply(batch), every)
 
 
 def _arrival_classes(days_back: int) -> dict[str, Column]:

@@ -10,7 +10,7 @@ from pennyloom import schemas
 from pennyloom.assistant.queries import answer_free_questions
 from pennyloom.plain_sql import statement
 from pennyloom.plans.loading import load_feed
-from pennyloom.plans.maintenance import savings_report
+from pennyloom.plans.maintenance import balances_report, savings_report
 from pennyloom.rules import PayeeRules
 from pennyloom.sources import published
 from pennyloom.sources.dataset import Dataset
@@ -84,6 +84,22 @@ def test_a_month_that_loses_its_last_income_disappears(spark, warehouse, deliver
     assert keyed(report.read(), "year_month", "total_savings") == {"2025-07": 90}
 
 
+def test_a_running_report_takes_in_other_loads_and_keeps_its_edits(spark, warehouse):
+    store, folder = warehouse.ledger, warehouse.landing("feed_records")
+    store.start_from(ledger_of(spark, *(transaction(name, account_id=name) for name in ("edited", "loaded"))))
+    report = balances_report(warehouse, store.read())
+    land(feed_of(spark, feed_record(1, "edited", account_id="edited", amount=1000)), folder)
+    running = ledger.follow_feed(stream_landed(spark, folder, schemas.FEED_RECORDS), report, "100 milliseconds", store)
+    try:
+        running.processAllAvailable()
+        load_feed(warehouse, feed_of(spark, feed_record(2, "loaded", account_id="loaded", amount=2000)), NOW)
+        land(feed_of(spark, feed_record(3, "new", account_id="new", amount=3000)), folder)
+        running.processAllAvailable()
+    finally:
+        running.stop()
+    assert keyed(report.read(), "account_id", "settled_balance") == {"edited": 1, "loaded": 2, "new": 3}
+
+
 def test_streamed_savings_equal_those_of_the_upserted_ledger(spark, messy_snapshot):
     connection = connect(messy_snapshot)
     replace_ledger(connection, statement("upsert_ledger"))
