@@ -63,11 +63,15 @@ class Folder:
             stream.close()
 
     def publish_text(self, name: str, text: str) -> None:
+        """Create a small UTF-8 file as ``publish_bytes`` does."""
+        self.publish_bytes(name, text.encode())
+
+    def publish_bytes(self, name: str, content: bytes) -> None:
         """Create a small file that readers see whole or not at all. An existing file is never replaced."""
         draft = self._at(f"_drafts/{uuid4().hex}")
         stream = self._file_system.create(draft, False)
         try:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content))
         finally:
             stream.close()
         if self.has(name) or not self._file_system.rename(draft, self._at(name)):
