@@ -165,12 +165,12 @@ def read_archives(spark: SparkSession, path: str, strict: bool = True, max_recor
             yield from (_row_of(archive, *found, strict) for found in read_archive(stream, max_record_bytes))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        rows = (row for batch in batches for archive in batch["path"].to_pylist() for row in rows_of(archive))
+        rows = (row for batch in batches for archive in batch["file_path"].to_pylist() for row in rows_of(archive))
         for group in _in_groups(rows, lambda row: 1000 + len(row["payload"] or b""), _BATCH_BYTES):
             yield {name: [row[name] for row in group] for name in group[0]}
 
     listing = spark.read.load(path, "binaryFile", pathGlobFilter="*.warc.zst", recursiveFileLookup=True)
-    return map_partitions(listing.select("path"), read, RECORD)
+    return map_partitions(listing.select("_metadata.file_path"), read, RECORD)
 
 
 def page_id_of(record_id: Column) -> Column:
