@@ -6,11 +6,16 @@ Documents are parsed once into Spark's VARIANT, which remembers what each value
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import getitem
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 INTEGER, BOOLEAN, STRING, JSON_NULL = "BIGINT", "BOOLEAN", "STRING", "VOID"
 
+_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
 
 def parse_document(text: Column) -> Column:
     """The value of a text that is exactly one JSON document, else null.
@@ -25,6 +30,20 @@ def parse_document(text: Column) -> Column:
     return F.try_variant_get(F.get(intact, 0), "$[0]", "variant")
 
 
+def elements_at(text: Column, path: str) -> Column:
+    """The elements of the array at a dotted path of a text that is exactly one JSON document, else null.
+
+    A VARIANT has a size limit, so each element becomes one of its own and the document may have any size. The text is
+    sealed as in ``parse_document``.
+    """
+    names, seal = path.split("."), F.xxhash64(text)
+    below_top = reduce(lambda inner, name: f"struct<`{name}`: {inner}>", reversed(names[1:]), "array<variant>")
+    sealed = F.concat(F.lit("["), text, F.lit(',{"_seal":'), seal.cast("string"), F.lit("}]"))
+    parsed = F.from_json(sealed, f"array<struct<`{names[0]}`: {below_top}, _seal: long>>", _STANDARD_JSON)
+    intact = F.filter(F.array(parsed), lambda pair: F.get(pair, 1)["_seal"] == seal)
+    return reduce(getitem, names, F.get(F.get(intact, 0), 0))
+
+
 def member(value: Column, path: str, data_type: str = "variant") -> Column:
     """The member at a dotted path, or null. Read as a string, a non-string member gives its JSON text."""
     return F.try_variant_get(value, f"$.{path}", data_type)

@@ -37,7 +37,7 @@ def check_responses(responses: DataFrame) -> DataFrame:
     ``bad_record`` and ``ok``. Rows are judged one by one, so this works on streams and keeps repeats.
     """
     failed = F.coalesce(F.col("http_status").between(400, 599), F.lit(False))
-    listed = js.member(js.parse_document(F.col("body")), "data.transactions", "array<variant>")
+    listed = js.elements_at(F.col("body"), "data.transactions")
     parsed = with_computed_once(responses, "records", F.when(~failed, listed))
     counted = with_computed_once(parsed, "bad_records", F.array_size(F.filter("records", _is_bad)).cast("long"))
     status = (
@@ -64,21 +64,30 @@ def rejected_responses(checked: DataFrame) -> DataFrame:
     return checked.where(F.col("status") != OK).select(*schemas.API_RESPONSES.names, "status")
 
 
+def _as_texts(record: Column) -> Column:
+    """A record as a map of texts, which is several times faster than searching it for each field.
+
+    The map has strings without their quotes, so the split lines, which must stay JSON whatever they are, go beside it.
+    """
+    split_lines = F.nullif(F.to_json(js.member(record, "subtransactions")), F.lit("null"))
+    return F.struct(record.try_cast("map<string,string>").alias("texts"), split_lines.alias("split_lines"))
+
+
 def unpack_records(checked: DataFrame) -> DataFrame:
     """One typed row per record of an accepted response, and one row without ``record_no`` for any other response.
 
     Besides its response's columns and the record fields, a row has its ``arrival`` and, in the map ``unknown_fields``,
     the text of any keys that the ledger has no column for.
     """
-    # Turning a record into a map of texts once is several times faster than searching it for each field.
-    as_texts = F.when(F.col("status") == OK, F.col("records")).try_cast("array<map<string,string>>")
-    texts, record_no = F.col("texts"), F.col("position") + 1
+    records = F.transform(F.when(F.col("status") == OK, F.col("records")), _as_texts)
+    texts, record_no = F.col("record.texts"), F.col("position") + 1
+    fields = {name: texts[name].cast(data_type) for name, data_type in schemas.RECORD_TYPES.items()}
     responses = checked.withColumn("body", _body_if_rejected())
-    return responses.select("*", F.posexplode_outer(as_texts).alias("position", "texts")).select(
+    return responses.select("*", F.posexplode_outer(records).alias("position", "record")).select(
         *schemas.API_RESPONSES.names,
         "status",
         record_no.alias("record_no"),
-        *(texts[name].cast(data_type).alias(name) for name, data_type in schemas.RECORD_TYPES.items()),
+        *(value.alias(name) for name, value in (fields | {"subtransactions": F.col("record.split_lines")}).items()),
         F.struct("fetched_at", "response_id", record_no).cast(schemas.ARRIVAL).alias("arrival"),
         F.map_filter(texts, lambda key, _: ~key.isin(*schemas.RECORD_FIELDS)).alias("unknown_fields"),
     )
