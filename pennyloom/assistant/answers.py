@@ -4,7 +4,9 @@ Joining calls to their budget's rows would cost calls times rows. Here the work
 ledger plus the size of the answers:
 
 * equal calls share one *request*;
-* a filter is matched once against the budget's distinct names, giving a *selection* of rows;
+* a filter is matched once against the budget's distinct names, giving a *selection* of its *kinds* of row, the
+  distinct pairs of a payee and a category;
+* only the days asked about are read, and rows are added up per kind and day before they meet any selection;
 * totals come from day and month subtotals of the selection, so a long range reads few of them;
 * for listings a selection is numbered once, and a request fetches exactly its stretch of positions.
 """
@@ -19,11 +21,10 @@ from pennyloom.assistant.calls import ARGUMENTS, OK
 from pennyloom.functions.dates import month_start
 from pennyloom.functions.money import UNROUNDED, dollars_spent
 from pennyloom.functions.patterns import contains_pattern
-from pennyloom.functions.status import is_live
-from pennyloom.operators.columns import union_all
-from pennyloom.operators.joins import join_per_group, narrowed_to
+from pennyloom.operators.columns import shared, union_all
+from pennyloom.operators.joins import join_per_group, narrowing
 from pennyloom.operators.name_search import search_names
-from pennyloom.operators.series import magnitude, with_position
+from pennyloom.operators.series import slices_if_large, with_position
 from pennyloom.sources.scratch import materialize
 
 ANSWER_COLUMNS = ["date", "payee_name", "category_name", "memo", "dollars", "transaction_count", "min_date", "max_date"]
@@ -31,9 +32,7 @@ ANSWER_COLUMNS = ["date", "payee_name", "category_name", "memo", "dollars", "tra
 _SELECTION = ["budget_id", "tool_name", "category_filter", "payee_filter"]
 _SUBTOTAL = ["selection", "first_day", "whole_month"]
 _POSITIONS_PER_BLOCK = 32
-
-# The ways by which a selection reaches its rows.
-_BY_PAYEE, _BY_CATEGORY, _BY_BUDGET = range(3)
+_KIND = ["budget_id", "payee_name", "category_name"]
 
 
 def _fingerprint(*columns: str) -> Column:
@@ -57,14 +56,16 @@ def answer_calls(ledger: DataFrame, calls: DataFrame) -> DataFrame:
         }
     )
     log = materialize(keyed, "calls")
-    asked_about = narrowed_to(ledger, log, ["budget_id"])
+    asked_about = narrowing(log, ["budget_id"])(ledger)
     sound = log.where(F.col("status") == OK).drop("call_id", "status").distinct()
     spans = tools.date_range_available(asked_about)
     requests = materialize(join_per_group(sound, spans, ["budget_id"], "left"), "requests")
-    rows = materialize(_selected_rows(asked_about, requests.where(F.col("start_date").isNotNull())), "selected-rows")
+    rows = asked_about.where(tools.counts_between(*requests.select(F.min("start_date"), F.max("end_date")).first()))
+    kinds = materialize(_selected_kinds(rows, requests.where(F.col("start_date").isNotNull())), "selected-kinds")
 
     ranges = requests.where(_is_tool("date_range_available")).select("request", "min_date", "max_date")
-    answers = union_all([_totals(rows, requests), _listings(rows, requests), ranges.withColumn("row_no", F.lit(1))])
+    found = _totals(rows, kinds, requests), _listings(rows, kinds, requests), ranges.withColumn("row_no", F.lit(1))
+    answers = union_all(found)
 
     # A total over no rows is still an answer: one row with a count of 0.
     counts_nothing = _is_tool("total_spending") & (F.col("status") == OK)
@@ -77,43 +78,30 @@ def answer_calls(ledger: DataFrame, calls: DataFrame) -> DataFrame:
     ).select("call_id", "tool_name", "row_no", "status", *ANSWER_COLUMNS)
 
 
-def _selected_rows(ledger: DataFrame, requests: DataFrame) -> DataFrame:
-    """Each live ledger row once per selection that it belongs to and within the dates asked of that selection.
+def _selected_kinds(rows: DataFrame, requests: DataFrame) -> DataFrame:
+    """The kinds of row in each selection, with the first and the last day asked of it.
 
-    A selection reaches its rows through the names that its payee filter matches, else through those that its
+    A selection reaches its kinds through the names that its payee filter matches, else through those that its
     category filter matches, else through the budget alone.
     """
     payee_filter, category_filter = F.col("payee_filter"), F.col("category_filter")
-    route = F.when(payee_filter.isNotNull(), _BY_PAYEE).when(category_filter.isNotNull(), _BY_CATEGORY)
-    selections = requests.groupBy("selection", *_SELECTION).agg(
-        F.min("start_date").alias("start_date"),
-        F.max("end_date").alias("end_date"),
-        route.otherwise(_BY_BUDGET).alias("route"),
-        F.coalesce(payee_filter, category_filter, F.lit("")).alias("search"),
-    )
-    routes = F.posexplode(F.array("payee_name", "category_name", F.lit(""))).alias("route", "name")
-    entries = ledger.where(is_live()).select(
-        "budget_id", "id", "date", "amount", "payee_name", "category_name", "memo", routes
-    )
-    scope = ["budget_id", "route"]
-    reached = search_names(entries, selections, scope).join(selections, [*scope, "search"])
-    belongs = F.col("date").between(F.col("start_date"), F.col("end_date")) & (
-        payee_filter.isNull() | category_filter.isNull() | contains_pattern(F.col("category_name"), category_filter)
-    )
+    dates = F.min("start_date").alias("start_date"), F.max("end_date").alias("end_date")
+    selections = shared(requests.groupBy("selection", *_SELECTION).agg(*dates))
+    kinds = shared(rows.select(*_KIND).distinct())
 
-    def needed_by(column: str, *tool_names: str) -> Column:
-        return F.when(_is_tool("recent_transactions", *tool_names), F.col(column)).alias(column)
-
-    return entries.join(reached, [*scope, "name"]).where(belongs).select(
-        "selection",
-        "tool_name",
-        "date",
-        "amount",
-        needed_by("payee_name", "spending_by_payee"),
-        needed_by("category_name", "spending_by_category"),
-        needed_by("id"),
-        needed_by("memo"),
-    )
+    scope, search = ["budget_id", "by_category"], F.coalesce(payee_filter, category_filter)
+    searches = selections.withColumns({"search": search, "by_category": payee_filter.isNull().cast("int")})
+    searches, unfiltered = searches.where(search.isNotNull()), selections.where(search.isNull())
+    names = kinds.select("*", F.posexplode(F.array("payee_name", "category_name")).alias("by_category", "name"))
+    reached = search_names(names, searches, scope).join(searches, [*scope, "search"])
+    passes_both = category_filter.isNull() | contains_pattern(F.col("category_name"), category_filter)
+    members = names.join(reached, [*scope, "name"]).where(passes_both), kinds.join(unfiltered, "budget_id")
+    return union_all(members).select("selection", "tool_name", "start_date", "end_date", *_KIND)
+
+
+def _by_selection(dated: DataFrame, kinds: DataFrame) -> DataFrame:
+    """Each of some rows once per selection that has its kind and is asked about its date."""
+    return join_per_group(dated, kinds, _KIND).where(F.col("date").between(F.col("start_date"), F.col("end_date")))
 
 
 def _period(first_day: Column, *, whole_month: bool) -> Column:
@@ -133,18 +121,21 @@ def _covering_periods(requests: DataFrame) -> DataFrame:
     return months.select("request", "selection", "tool_name", "row_limit", F.inline(periods.otherwise(single_days)))
 
 
-def _totals(rows: DataFrame, requests: DataFrame) -> DataFrame:
-    """The answers of the three queries that add up. A name that a query does not group by is null already."""
-    by_payee = _is_tool("spending_by_payee")
-    adds_up = by_payee | _is_tool("spending_by_category", "total_spending")
-    names = ["payee_name", "category_name"]
-    day = F.col("date")
+def _totals(rows: DataFrame, kinds: DataFrame, requests: DataFrame) -> DataFrame:
+    """The answers of the three queries that add up."""
+    by_payee, by_category = _is_tool("spending_by_payee"), _is_tool("spending_by_category")
+    adds_up = by_payee | by_category | _is_tool("total_spending")
+    grouped = {"payee_name": by_payee, "category_name": by_category}
+    names = {name: F.when(is_grouped, F.col(name)) for name, is_grouped in grouped.items()}
+    day, spent = F.col("date"), dollars_spent(F.col("amount"))
+    days = rows.groupBy(*_KIND, day).agg(F.sum(spent).alias("dollars"), F.count("*").alias("transaction_count"))
     periods = F.array(_period(day, whole_month=False), _period(month_start(day), whole_month=True))
     subtotals = (
-        rows.where(adds_up & (~by_payee | (F.col("payee_name") != "")))
-        .select("selection", *names, dollars_spent(F.col("amount")).alias("dollars"), F.inline(periods))
+        _by_selection(days, kinds.where(adds_up & (~by_payee | (F.col("payee_name") != ""))))
+        .withColumns(names)
+        .select("*", F.inline(periods))
         .groupBy(*_SUBTOTAL, *names)
-        .agg(F.sum("dollars").alias("dollars"), F.count("*").alias("transaction_count"))
+        .agg(F.sum("dollars").alias("dollars"), F.sum("transaction_count").alias("transaction_count"))
     )
     totals = (
         _covering_periods(requests.where(adds_up))
@@ -152,22 +143,24 @@ def _totals(rows: DataFrame, requests: DataFrame) -> DataFrame:
         .groupBy("request", "tool_name", "row_limit", *names)
         .agg(F.sum("dollars").cast(UNROUNDED).alias("dollars"), F.sum("transaction_count").alias("transaction_count"))
     )
+    totals = materialize(totals, "totals")
     # Payees go from the largest total down, unknown ones first; categories the other way round.
     rank = F.when(by_payee, -F.col("dollars")).otherwise(F.col("dollars"))
-    goes_last = rank.isNull() & ~by_payee
-    order = [goes_last, rank, F.col("payee_name"), F.asc_nulls_last("category_name")]
-    ranked = with_position(totals, ["request"], order, F.struct(goes_last, magnitude(rank)), "row_no")
+    order = [rank.isNull() & ~by_payee, rank, "payee_name", F.isnull("category_name"), "category_name"]
+    ranked = with_position(totals, ["request"], order, slices_if_large(totals, *order), "row_no")
     within_limit = F.col("row_limit").isNull() | (F.col("row_no") <= F.col("row_limit"))
     return ranked.where(within_limit).drop("tool_name", "row_limit")
 
 
-def _listings(rows: DataFrame, requests: DataFrame) -> DataFrame:
+def _listings(rows: DataFrame, kinds: DataFrame, requests: DataFrame) -> DataFrame:
     """The answers of ``recent_transactions``.
 
     With a selection numbered from its newest row, a request skips the rows dated after its range and stops
     at its limit or at the last row in its range. Both positions follow from the selection's daily counts.
+    Memos can be long, so they are fetched last and only for the rows of listed selections.
     """
-    listed = rows.where(_is_tool("recent_transactions"))
+    selected = _by_selection(rows.select(*_KIND, "id", "date", "amount"), kinds.where(_is_tool("recent_transactions")))
+    listed = materialize(selected.select("selection", "id", "date", "amount", "payee_name", "category_name"), "listed")
     asked = requests.where(_is_tool("recent_transactions") & (F.col("start_date") <= F.col("end_date")))
     edges = asked.select(
         "request", "selection", "row_limit", F.explode(F.array(F.date_add("end_date", 1), "start_date")).alias("date")
@@ -187,10 +180,12 @@ def _listings(rows: DataFrame, requests: DataFrame) -> DataFrame:
     newest_first, skipped = tools.newest_first(), F.col("skipped")
     numbered = with_position(listed, ["selection"], newest_first.order, newest_first.slicing(listed), "position")
     blocks = F.sequence(block_of(skipped + 1), block_of(skipped + F.col("length")))
+    memos = rows.where(F.col("memo").isNotNull()).select("id", "memo")
     return (
         stretches.withColumn("block", F.explode(blocks))
         .join(numbered.withColumn("block", block_of(F.col("position"))), ["selection", "block"])
         .withColumns({"row_no": F.col("position") - skipped, "dollars": dollars_spent(F.col("amount"))})
         .where(F.col("row_no").between(1, F.col("length")))
+        .join(narrowing(listed, ["id"])(memos), "id", "left")
         .select("request", "row_no", "date", "payee_name", "category_name", "memo", "dollars")
     )

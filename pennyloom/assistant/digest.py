@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pennyloom.assistant import tools
-from pennyloom.assistant.wording import net_spending_sentence, totals_table
+from pennyloom.assistant.wording import net_spending_sentence, table_pages
 from pennyloom.operators.columns import union_all
+from pennyloom.operators.joins import join_per_group
 
 DIGEST_COLUMNS = ["budget_id", "week_start", "section", "row_no", "name", "total_dollars", "transaction_count"]
 
@@ -20,33 +21,37 @@ def previous_week(today: date) -> tuple[date, date]:
     return monday, monday + timedelta(days=6)
 
 
-def weekly_digest(ledger: DataFrame, today: date) -> DataFrame:
+def weekly_digest(ledger: DataFrame, today: date, payee_limit: int | None = tools.PAYEE_LIMIT) -> DataFrame:
     """Each budget's previous week in three sections: ``total``, ``category`` and ``payee``."""
     monday, sunday = previous_week(today)
     sections = {
         "total": tools.total_spending(ledger, monday, sunday).withColumn("row_no", F.lit(1)),
         "category": tools.spending_by_category(ledger, monday, sunday).withColumnRenamed("category_name", "name"),
-        "payee": tools.spending_by_payee(ledger, monday, sunday).withColumnRenamed("payee_name", "name"),
+        "payee": tools.spending_by_payee(ledger, monday, sunday, None, payee_limit).withColumnRenamed("payee_name", "name"),
     }
     stacked = union_all(rows.withColumn("section", F.lit(name)) for name, rows in sections.items())
     return stacked.withColumn("week_start", F.lit(monday)).select(*DIGEST_COLUMNS)
 
 
 def summary_text(digest: DataFrame) -> DataFrame:
-    """One chat ``message`` per budget, with a headline and a table each for categories and payees."""
-    section, monday = F.col("section"), F.col("week_start")
-    total = F.max(F.when(section == "total", F.col("total_dollars")))
-    count = F.max(F.when(section == "total", F.col("transaction_count")))
+    """Each budget's chat ``message``, with a headline and a table each for categories and payees.
+
+    Long tables continue in further messages, numbered by ``part_no``. ``digest`` is read twice and should be stored.
+    """
+    section, monday, part_no = F.col("section"), F.col("week_start"), F.col("part_no")
+    total, count = F.col("total_dollars"), F.col("transaction_count")
+    lines = digest.where(section != "total").withColumns({"dollars": total, "heading": F.initcap(section)})
+    totals = digest.where(section == "total").select("budget_id", monday, total, count)
+    pages = table_pages(lines, ["budget_id"], totals.select("budget_id", total.alias("dollars"), count))
+    titled = F.format_string("\n*By %s*\n%s", F.lower("heading"), "table")
+    parts = pages.groupBy("budget_id", part_no).agg(F.sort_array(F.collect_list(titled)).alias("tables"))
+
     title = F.format_string("*Weekly summary: %s to %s*", monday.cast("string"), F.date_add(monday, 6).cast("string"))
-    details = F.concat_ws(
-        "\n",
-        F.concat(net_spending_sentence(total, count), F.lit(" Money in shows as negative.")),
-        F.lit("\n*By category*"),
-        totals_table("Category", section == "category", total, count),
-        F.lit("\n*By payee*"),
-        totals_table("Payee", section == "payee", total, count),
-    )
-    message = F.concat_ws("\n", title, F.when(count > 0, details).otherwise("No transactions were recorded."))
-    return digest.groupBy("budget_id", monday).agg(
-        total.alias("total_dollars"), count.alias("transaction_count"), message.alias("message")
+    headline = (
+        F.when(count == 0, "No transactions were recorded.")
+        .when(part_no == 1, F.concat(net_spending_sentence(total, count), F.lit(" Money in shows as negative.")))
+        .otherwise("(continued)")
     )
+    messages = join_per_group(totals, parts, ["budget_id"], "left").fillna({"part_no": 1})
+    message = F.concat_ws("\n", title, headline, "tables").alias("message")
+    return messages.select("budget_id", monday, part_no, total, count, message)

@@ -9,7 +9,7 @@ from pyspark.sql.types import DateType, DecimalType
 from pennyloom.assistant.calls import OK
 from pennyloom.functions.json_values import json_text
 
-ROWS_PER_PAGE = 10_000
+ROWS_PER_FRAGMENT = 10_000
 
 # For each named query, the keys of its JSON objects and the answer columns that fill them.
 _TOTALS = {"total_dollars": "dollars", "transaction_count": "transaction_count"}
@@ -55,22 +55,26 @@ def to_json_records(result: DataFrame, budgets: DataFrame) -> DataFrame:
     )
 
 
-def answer_documents(answers: DataFrame, rows_per_page: int = ROWS_PER_PAGE) -> DataFrame:
-    """One JSON ``answer`` per call from the rows of ``answer_calls``; an error object if the call was not ok.
+def answer_fragments(answers: DataFrame) -> DataFrame:
+    """The JSON answer of each call from the rows of ``answer_calls``; an error object if the call was not ok.
 
-    An answer of more than ``rows_per_page`` rows, which only a call without a sane limit can have, continues
-    on further pages.
+    The ``text`` of a call's fragments, in the order of ``fragment_no``, is one document. Only a call without a sane limit
+    has more than one of these ``fragments``.
     """
-    tool = F.col("tool_name")
+    tool, number, status = F.col("tool_name"), F.col("fragment_no"), F.col("status")
     objects = (F.when(tool == name, _json_object(answers, keys)) for name, keys in _OBJECT_KEYS.items())
-    pages = (
-        answers.withColumn("page", F.greatest(F.ceil(F.col("row_no") / rows_per_page), F.lit(1)).cast("int"))
-        .groupBy("call_id", "page", tool, "status")
+    numbered = answers.withColumn("fragment_no", F.greatest(F.ceil(F.col("row_no") / ROWS_PER_FRAGMENT), F.lit(1)))
+    long_calls = numbered.where(F.col("row_no") > ROWS_PER_FRAGMENT).groupBy("call_id")
+    fragments = (
+        numbered.groupBy("call_id", number, tool, status)
         .agg(_joined_in_order(F.when(F.col("row_no") > 0, F.coalesce(*objects))).alias("objects"))
+        .join(long_calls.agg(F.max(number).alias("fragments")), "call_id", "left")
+        .fillna({"fragments": 1})
     )
-    answer = (
-        F.when(F.col("status") != OK, F.to_json(F.struct(F.concat_ws(": ", "status", tool).alias("error"))))
+    opening, closing = F.when(number == 1, "[").otherwise(","), F.when(number == F.col("fragments"), "]").otherwise("")
+    text = (
+        F.when(status != OK, F.to_json(F.struct(F.concat_ws(": ", status, tool).alias("error"))))
         .when(tool.isin(*_SINGLE_OBJECT_TOOLS), F.col("objects"))
-        .otherwise(F.concat(F.lit("["), "objects", F.lit("]")))
+        .otherwise(F.concat(opening, "objects", closing))
     )
-    return pages.select("call_id", "page", answer.alias("answer"))
+    return fragments.select("call_id", number, "fragments", text.alias("text"))

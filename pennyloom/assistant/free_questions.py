@@ -1,8 +1,7 @@
 """Answering plain-language questions from chat with the five named queries.
 
-Each question is read by its cue phrases and completed from its conversation, all resulting calls are
-answered in one batch, and the rows are put into words. What cannot be read gets the status
-``not_understood``; those are the rows to hand to a language model.
+Each question is read in its conversation, all resulting calls are answered in one batch, and the rows are put into
+words. What cannot be read gets the status ``not_understood``; those are the rows to hand to a language model.
 """
 
 from __future__ import annotations
@@ -10,21 +9,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pennyloom.assistant import intents, wording
+from pennyloom.assistant import wording
 from pennyloom.assistant.answers import answer_calls
 from pennyloom.assistant.calls import ARGUMENTS, OK
-from pennyloom.assistant.conversations import CONVERSATION, HISTORY_LENGTH
-from pennyloom.assistant.last_transaction import EARLIEST_DATE, reply_text
-from pennyloom.assistant.tools import PAYEE_LIMIT, TRANSACTION_LIMIT
-from pennyloom.functions.dates import utc_date
-from pennyloom.operators.columns import union_all, with_computed_once
-from pennyloom.operators.joins import join_per_group, narrowed_to
-from pennyloom.operators.ranking import first_rows
-from pennyloom.operators.series import even_slices, with_earlier
+from pennyloom.assistant.dialogs import QUESTION, interpret
+from pennyloom.assistant.intents import BY_CATEGORY, BY_PAYEE, DATE_RANGE, LISTING, SMALL_TALK, TOTAL
+from pennyloom.assistant.last_transaction import reply_text
+from pennyloom.operators.columns import union_all
 from pennyloom.sources.scratch import materialize
 
-SMALL_TALK, NOT_UNDERSTOOD = "small_talk", "not_understood"
-
 HELP_REPLY = (
     "I can total your spending, break it down by category or payee, list recent transactions, and tell you "
     'which dates I hold. Try "how much went on groceries last month?"'
@@ -36,119 +29,68 @@ NOTHING_FOUND_REPLY = "I found no transactions."
 _THANKS = r"(?i)\b(?:thanks|thank you|merci)\b"
 _ACCOUNTS = r"(?i)\b(?:cards?|accounts?)\b"
 
-# Every question gets one reply, so the remembered messages hold half as many questions.
-_QUESTIONS_REMEMBERED = HISTORY_LENGTH // 2
-
-_QUESTION = ["event_id", *CONVERSATION, "event_time", "text"]
-
-
-def _with_turns(questions: DataFrame) -> DataFrame:
-    """Add ``turns``: what the remembered questions of the conversation said, from the oldest up to this one."""
-    earlier = {f"said_{steps}": ("said", steps) for steps in range(_QUESTIONS_REMEMBERED - 1, 0, -1)}
-    # A question without a conversation key is a conversation of its own.
-    alone = F.when(F.col("conversation_key").isNull(), F.col("event_id"))
-    remembered = with_earlier(
-        intents.with_reading(questions, utc_date("event_time"), "said").withColumn("alone", alone),
-        series=[*CONVERSATION, "alone"],
-        order=["event_time", "event_id"],
-        slicing=even_slices(questions, "event_time", "event_id"),
-        lags=earlier,
+_HEADINGS = {BY_CATEGORY: "Category", BY_PAYEE: "Payee", LISTING: wording.TRANSACTIONS}
+_CALL = ["event_id", "call_no"]
+
+
+def _answers(ledger: DataFrame, calls: DataFrame) -> DataFrame:
+    """The stored answer rows of the calls. A call for a table also gets the total of all that it chooses from."""
+    tool = F.col("tool_name")
+    # A table of payees leaves out rows without a name, as this pattern does.
+    named = F.coalesce("payee_filter", F.when(tool == BY_PAYEE, "_"))
+    uncut = {"tool_name": F.lit(TOTAL), "payee_filter": named, "row_limit": F.lit(None)}
+    both = calls.where(F.col("status") == OK).unionByName(calls.where(tool.isin(*_HEADINGS)).withColumns(uncut))
+    asked = both.select(F.struct(*_CALL).alias("call_id"), "budget_id", tool, "status", *ARGUMENTS)
+    answers = answer_calls(ledger, asked).where(F.col("row_no") > 0)
+    return materialize(answers.select("call_id.*", "*").drop("call_id"), "answers")
+
+
+def _tables(answers: DataFrame) -> DataFrame:
+    tool = F.col("tool_name")
+    lines = answers.where(tool.isin(*_HEADINGS)).withColumns(
+        {
+            "heading": F.coalesce(*(F.when(tool == name, heading) for name, heading in _HEADINGS.items())),
+            "name": F.coalesce("payee_name", "category_name"),
+            "transaction_count": F.coalesce("transaction_count", F.lit(1)),
+        }
     )
-    return with_computed_once(remembered, "turns", F.array_compact(F.array(*earlier, "said")))
-
+    totals = answers.where(tool == TOTAL).select(*_CALL, "dollars", "transaction_count")
+    return wording.table_pages(lines, _CALL, totals, F.when(tool == LISTING, wording.transaction_line()))
 
-def _standing_call() -> Column:
-    """The latest turn that named a query, provided that this question names a query or at least a period."""
-    said = F.col("said")
-    asks = said["tool_name"].isNotNull() | said["period"].isNotNull() | said["step_back"].isNotNull()
-    return F.when(asks, F.try_element_at(F.filter("turns", lambda turn: turn["tool_name"].isNotNull()), F.lit(-1)))
 
-
-def _standing_period() -> Column:
-    """The period after all turns. Each names its own, steps back, or keeps the one before; at first this month.
-
-    Asking for the latest transaction searches all time, but does not make that the period of later questions.
-    """
-
-    def after(standing: Column, said: Column) -> Column:
-        current = F.coalesce(standing, intents.unit_so_far(said["today"], F.lit("month")))
-        stepped = F.when(said["step_back"].isNotNull(), intents.unit_before(current["end_date"], said["step_back"]))
-        return F.coalesce(said["period"], stepped, current)
-
-    searches_all_time = F.col("said.wants_latest") & F.col("said.period").isNull()
-    carried = F.aggregate("turns", F.lit(None).cast("struct<start_date:date,end_date:date>"), after)
-    return F.when(searches_all_time, intents.span(F.lit(EARLIEST_DATE), F.col("said.today"))).otherwise(carried)
-
-
-def interpret(questions: DataFrame) -> DataFrame:
-    """Turn the rows of ``key_messages`` into calls: add ``status``, ``tool_name`` and the ``ARGUMENTS``."""
-    call = F.col("call")
-    tool = call["tool_name"]
-    called = with_computed_once(_with_turns(questions), "call", _standing_call())
-    dated = with_computed_once(called, "period", F.when(tool != "date_range_available", _standing_period()))
-
-    lists, by_payee = tool == "recent_transactions", tool == "spending_by_payee"
-    default_limit = F.when(lists, TRANSACTION_LIMIT).otherwise(PAYEE_LIMIT)
-    status = F.when(call.isNotNull(), OK).when(F.col("text").rlike(_THANKS), SMALL_TALK).otherwise(NOT_UNDERSTOOD)
-    return dated.select(
-        *questions.columns,
-        "payee_text",
-        status.alias("status"),
-        tool.alias("tool_name"),
-        "period.*",
-        F.when(lists | (tool == "spending_by_category"), call["category_filter"]).alias("category_filter"),
-        F.when(lists | by_payee, call["payee_filter"]).alias("payee_filter"),
-        F.when(lists | by_payee, F.coalesce(call["row_limit"], default_limit)).alias("row_limit"),
-    )
-
-
-def _in_words(answers: DataFrame) -> DataFrame:
-    """One row per call that has answer rows: their ``body`` text, and the ``first`` of them."""
-    named = answers.where(F.col("row_no") > 0).withColumns(
-        {"name": F.coalesce("payee_name", "category_name"), "total_dollars": F.col("dollars")}
-    )
-    tool, total, count = F.col("tool_name"), F.sum("dollars"), F.sum("transaction_count")
+def _reply() -> Column:
+    """A message from a call, its ``first`` answer row and a page of its ``table``. It opens with what was looked up."""
+    first, tool, text = F.col("first"), F.col("tool_name"), F.col("text")
+    dates = (first[name].cast("string") for name in ("min_date", "max_date"))
+    total = wording.net_spending_sentence(first["dollars"], first["transaction_count"])
     body = (
-        F.when(tool == "spending_by_category", wording.totals_table("Category", F.lit(True), total, count))
-        .when(tool == "spending_by_payee", wording.totals_table("Payee", F.lit(True), total, count))
-        .when(tool == "recent_transactions", wording.transactions_table())
-        .when(tool == "date_range_available", wording.date_range_sentence())
-        .when(count > 0, wording.net_spending_sentence(total, count))
+        F.when(first["min_date"].isNotNull(), F.format_string("Your transactions run from %s to %s.", *dates))
+        .when((tool == TOTAL) & (first["transaction_count"] > 0), total)
+        .otherwise(F.coalesce("table", F.lit(NOTHING_FOUND_REPLY)))
     )
-    first = F.min(F.struct("row_no", "date", "payee_name", "dollars"))
-    return named.groupBy("call_id", tool).agg(body.alias("body"), first.alias("first")).drop("tool_name")
-
-
-def _reply() -> Column:
-    """The reply to a question that has been joined with ``_in_words``. It opens with what was looked up."""
-    first = F.col("first")
     scope = F.concat_ws(", ", F.concat_ws(" to ", "start_date", "end_date"), "category_filter", "payee_filter")
-    heading = F.when(F.col("start_date").isNotNull(), F.format_string("*%s*", scope))
     return (
-        F.when(F.col("status") == SMALL_TALK, THANKS_REPLY)
-        .when(F.col("status") != OK, F.when(F.col("text").rlike(_ACCOUNTS), NO_ACCOUNTS_REPLY).otherwise(HELP_REPLY))
+        F.when((F.col("status") == SMALL_TALK) & text.rlike(_THANKS), THANKS_REPLY)
+        .when(F.col("status") != OK, F.when(text.rlike(_ACCOUNTS), NO_ACCOUNTS_REPLY).otherwise(HELP_REPLY))
         .when(F.col("payee_text").isNotNull(), reply_text(first["date"], first["payee_name"], first["dollars"]))
-        .otherwise(F.concat_ws("\n", heading, F.coalesce("body", F.lit(NOTHING_FOUND_REPLY))))
+        .otherwise(F.concat_ws("\n", F.when(tool != DATE_RANGE, F.format_string("*%s*", scope)), body))
     )
 
 
-def remembered_questions(answered: DataFrame, questions: DataFrame) -> DataFrame:
-    """The last ``answered`` questions of the conversations that ``questions``, which should be stored, continue."""
-    continued = questions.select(*CONVERSATION).where(F.col("conversation_key").isNotNull()).distinct()
-    theirs = join_per_group(narrowed_to(answered.select(*_QUESTION), questions, CONVERSATION), continued, CONVERSATION)
-    newest_first = [F.desc("event_time"), F.desc("event_id")]
-    return first_rows(theirs, CONVERSATION, newest_first, _QUESTIONS_REMEMBERED - 1).select(*_QUESTION)
-
-
 def answer_questions(ledger: DataFrame, questions: DataFrame, remembered: DataFrame | None = None) -> DataFrame:
-    """Each row of ``key_messages`` with the call that it was taken for and the ``reply``.
+    """The messages that answer the rows of ``key_messages``, each with the call behind it and its ``reply``.
 
-    The rows of ``remembered_questions`` lend their context to follow-up questions, and get no reply themselves.
+    A question gets a message for each ``call_no``, and a long table one for each ``part_no``. All payees are listed
+    unless a number was asked for, and 20 transactions unless a number or all were. A table that is cut ends with a
+    line for the rest and with the total of everything. ``remembered`` questions give context and get no reply.
     """
-    asked = questions.select(*_QUESTION, F.col("event_id").alias("call_id"))
-    read = interpret(asked if remembered is None else union_all([asked, remembered]))
-    calls = materialize(read.where(F.col("call_id").isNotNull()), "questions")
-    answers = answer_calls(ledger, calls.select("call_id", "budget_id", "tool_name", "status", *ARGUMENTS))
-    return calls.join(_in_words(answers), "call_id", "left").select(
-        *_QUESTION, "status", "tool_name", *ARGUMENTS, _reply().alias("reply")
+    asked = questions.select(*QUESTION, F.lit(True).alias("is_new"))
+    read = interpret(asked if remembered is None else union_all([asked, remembered])).where("is_new")
+    limit = F.when(F.col("tool_name") == BY_PAYEE, F.col("named_limit")).otherwise(F.col("row_limit"))
+    calls = materialize(read.withColumn("row_limit", limit), "questions")
+    answers = _answers(ledger, calls)
+    firsts = answers.where(F.col("row_no") == 1).select(*_CALL, "tool_name", F.struct("*").alias("first"))
+    messages = calls.join(firsts, [*_CALL, "tool_name"], "left").join(_tables(answers), _CALL, "left")
+    return messages.fillna({"part_no": 1}).select(
+        *QUESTION, "status", "call_no", "part_no", "tool_name", *ARGUMENTS, _reply().alias("reply")
     )

@@ -1,169 +1,154 @@
-"""Reading a chat question as a call to one of the named queries, from cue phrases.
+"""Reading what one chat question says, from cue phrases.
 
-A *reading* is a struct with what one text says: ``tool_name``, ``category_filter``, ``payee_filter``,
-``row_limit``, ``period`` and ``step_back``, each null where the text is silent, and whether it ``wants_latest``, the
-one newest transaction at a payee.
+Periods, a limit, payees and categories are taken out of the text in turn. Every word that is left must be one of a
+small vocabulary. So a question about earnings, one card or an average is not understood, rather than taken for another.
+
+A *reading* is a struct of the text's ``status``, the ``tools`` that it names, its ``categories``, ``payees`` and
+``periods``, the unit of a ``step_back``, its ``row_limit``, and a few flags.
 """
 
 from __future__ import annotations
 
-import calendar
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pennyloom.assistant.last_transaction import EARLIEST_DATE, requested_payee
-from pennyloom.functions.dates import strict_date
+from pennyloom.assistant.calls import OK
+from pennyloom.assistant.last_transaction import requested_payee
+from pennyloom.assistant.periods import MONTHS, NUMBER, PERIOD, STEP_BACK, UNIT, number_of, with_periods
 from pennyloom.operators.columns import with_computed_once
 
-_MONTHS = [name.lower() for name in calendar.month_name[1:]]
-_UNIT = "(day|week|month|year)"
-_DAY = r"(\d{4}-\d\d-\d\d)"
-
-_THIS_UNIT = rf"\bthis {_UNIT}\b"
-_LAST_UNIT = rf"\b(?:the )?(?:last|previous) {_UNIT}\b"
-_TRAILING_UNITS = rf"\b(?:the )?(?:last|past) (\d{{1,3}}) {_UNIT}s?\b"
-_NAMED_MONTH = rf"\b(?:in|for|during|about) ({'|'.join(_MONTHS)})\b(?: ([12]\d{{3}})\b)?"
-_NAMED_YEAR = r"\b(?:in|for|during|about) ([12]\d{3})\b(?!-)"
-_DATES = rf"\b(?:on |from |between )?{_DAY}(?: (?:to|and|through) {_DAY})?"
-_ALL_TIME = r"\b(?:ever|all time)\b"
-_STEP_BACK = rf"\bthe {_UNIT} before\b"
-_PERIODS = (_THIS_UNIT, _LAST_UNIT, _TRAILING_UNITS, _NAMED_MONTH, _NAMED_YEAR, _DATES, _ALL_TIME, _STEP_BACK)
-_ANY_PERIOD = rf"(?:\b(?:in|for|over|during|from|of) )?(?:{'|'.join(_PERIODS)}|\b(?:today|yesterday)\b)"
-
-# The first cue that a text holds decides its query. Bounded gaps keep the search linear in long texts.
-_ROWS = "(?:transactions?|charges?|purchases?|payments?|entries)"
-_TOOL_CUES = {
-    "date_range_available": r"\bhow far back\b|\b(?:which|what) dates\b|\bup to date\b|\bdate range\b",
-    "recent_transactions": rf"\b(?:list|show|any|latest|newest|recent|last)\b[^.?!]{{0,200}}\b{_ROWS}\b",
-    "spending_by_payee": r"\b(?:payees?|shops|stores|merchants|who)\b",
-    "spending_by_category": r"\b(?:categor(?:y|ies)|breakdown|why|where)\b",
-}
-_LATEST_CUE = r"\b(?:when|last time)\b"
-_PAID_CUE = r"\b(?:cost|spen[dt]|pa(?:y|id)|how much)\b"
-_TOTAL_CUE = r"\b(?:total|overall|altogether|outflow|add up|how (?:much|bad))\b"
-
-# Where a text names a payee or a category. Its period has been replaced by a full stop beforehand.
-_NAME = r"(?:the |my )?((?:st\. )?+[^.?!,]{1,200}?)"
-_NAME_END = r"(?: please)? ?(?:[.?!,]|$)"
-_PAYEE_PLACES = (rf"\bdid {_NAME} cost\b", rf"\b(?:at|from) {_NAME}{_NAME_END}")
-_CATEGORY_PLACES = (
-    rf"\b(?:went|spent|spend|spending) on {_NAME}{_NAME_END}",
-    rf"\b(?:latest|newest|recent) (?!\d){_NAME} {_ROWS}\b",
-    rf"^{_NAME} total\b",
-)
-_REAL_NAME = r"^(?!(?:it|that|this|everything|my|the|grand|overall)$|(?:what|how|show|give|tell)\b).+"
-_OPENER = r"(?U)^(?:\W|(?:hey|hi|ok|okay|so|and|sorry|please)\b|[^:.?!]{1,20}:)++"
-_LIMIT = rf"(?<=\btop )\d{{1,9}}\b|\b\d{{1,9}}(?= {_ROWS}\b)"
-
-
-def _captured(text: str, pattern: str, group: int = 1) -> Column:
-    return F.get(F.regexp_extract_all(text, F.lit(pattern), group), 0)
+SMALL_TALK, NOT_UNDERSTOOD = "small_talk", "not_understood"
 
+BY_CATEGORY, BY_PAYEE, TOTAL = "spending_by_category", "spending_by_payee", "total_spending"
+LISTING, DATE_RANGE = "recent_transactions", "date_range_available"
 
-def _name(places: tuple[str, ...]) -> Column:
-    name = F.coalesce(*(_captured("timeless", place) for place in places))
-    return F.regexp_substr(F.trim(name), F.lit(_REAL_NAME))
 
-
-def _phrases() -> Column:
-    """The parts of a question that carry meaning, as a struct."""
-    plain = F.col("plain")
-    parts = {
-        "first_date": strict_date(_captured("plain", _DATES, 1)),
-        "second_date": strict_date(_captured("plain", _DATES, 2)),
-        "trailing_count": _captured("plain", _TRAILING_UNITS).cast("int"),
-        "trailing_unit": _captured("plain", _TRAILING_UNITS, 2),
-        "this_unit": F.when(plain.rlike(r"\btoday\b"), "day").otherwise(_captured("plain", _THIS_UNIT)),
-        "last_unit": F.when(plain.rlike(r"\byesterday\b"), "day").otherwise(_captured("plain", _LAST_UNIT)),
-        "month": F.array_position(F.lit(_MONTHS), _captured("plain", _NAMED_MONTH)).cast("int"),
-        "month_year": _captured("plain", _NAMED_MONTH, 2).try_cast("int"),
-        "year": _captured("plain", _NAMED_YEAR).cast("int"),
-        "payee": _name(_PAYEE_PLACES),
-        "category": _name(_CATEGORY_PLACES),
-        "limit": _captured("timeless", _LIMIT, 0).cast("long"),
-    }
-    return F.struct(*(part.alias(name) for name, part in parts.items()))
+def _any_of(words: str) -> str:
+    return rf"(?:{'|'.join(words.split())})\b"
 
 
-def span(start: Column, end: Column) -> Column:
-    """A period, as a struct of its ``start_date`` and ``end_date``."""
-    return F.struct(start.alias("start_date"), end.alias("end_date"))
-
-
-def _unit_start(day: Column, unit: Column) -> Column:
-    return F.when(unit == "day", day).otherwise(F.call_function("trunc", day, unit))
+_ROWS = _any_of("transactions? charges? purchases? payments? entries")
+_CONNECTIVES = "and or than versus vs with compared please thanks at from on for in by to cost total spending so too did"
+_PRONOUNS = "i me my we us our you it that this those these them the a an what which who all each every everything"
+_VOCABULARY = _any_of(
+    rf"""{_CONNECTIVES} {_PRONOUNS} {_ROWS} is was are were be do does have has had can could would will s ve d m
+    of about there where when why how much far back up down out any most more less
+    show list give tell find see look get got need want know like rank split break add compare hold ate eat
+    spend spent pay paid go goes gone went buy bought made make shop shopped visit visited money outgoings expenses
+    net outflow overall altogether grand sum bad high breakdown categor(?:y|ies) payees? shops stores merchants
+    top first latest newest recent last time dates? range data records same thing now just only again instead per
+    then also thank ok okay"""
+)
 
+# What the five queries cannot select by, and words of time that are left when a period was not read.
+_ACCOUNTS = _any_of("cards? accounts? visa mastercard amex checking savings cash")
+_UNREAD_TIME = _any_of(rf"{UNIT}s? weekends? ago next before after since until between")
+_UNSERVED = _any_of(
+    rf"""{_ACCOUNTS} {_UNREAD_TIME} {" ".join(MONTHS)} \w*(?:mon|tues|nes|thurs|fri|satur|sun)days?
+    spring summer autumn fall winter christmas daily weekly monthly yearly annual average median typical usual
+    biggest largest smallest highest lowest cheapest oldest earliest big large small
+    earn\w* income refunds? flag\w* pending cleared uncleared deleted other not no without except excluding"""
+)
 
-def unit_so_far(day: Column, unit: Column) -> Column:
-    """The period from the start of the day's week, month or year up to the day."""
-    return span(_unit_start(day, unit), day)
+# Whatever has been read is replaced by this mark, which ends a name.
+_TAKEN = " | "
+_WORD = r"[\w%][\w%'’&\\/+#-]*+"
+_MORE_WORDS = rf"(?: (?!{_any_of(_CONNECTIVES)}|{_ROWS})(?:& )?{_WORD})*+"
+_NAME_START = rf"(?!{_any_of(f'{_CONNECTIVES} {_PRONOUNS}')}(?![-'’]))"
+
+_PAYEE_NAME = rf"{_NAME_START}(?:st\. )?+{_WORD}{_MORE_WORDS}"
+_PAYEE_LEAD = rf"\b(?:at|from|(?<=pay |paid |went )to|did(?= (?:the )?+{_PAYEE_NAME} cost\b))"
+_PAYEE = rf"(?U){_PAYEE_LEAD} (?:the |my )?+({_PAYEE_NAME})"
+
+# A category is a run of unknown words after or before one of these. Runs are tried from their start alone, which
+# keeps the search linear in long texts.
+_UNKNOWN = rf"(?!{_VOCABULARY}|\d)"
+_UNKNOWN_RUN = rf"(?:{_UNKNOWN}|(?<=\bon ){_NAME_START}(?!\d)){_WORD}(?: (?:out\b|{_UNKNOWN}(?:& )?{_WORD}))*+"
+_AFTER_LEAD = rf"(?<=\b{_any_of('on for about just only and or versus vs with than compare')} (?:my |the )?)"
+_AT_RUN_START = rf"(?<=^|\W |\b{_any_of('my our the all any me show list total latest newest recent last')} )"
+_CATEGORY = rf"(?U){_AFTER_LEAD}{_UNKNOWN_RUN}|{_AT_RUN_START}{_UNKNOWN_RUN}(?= (?:spending|total|expenses|{_ROWS}))"
+
+_LIMIT = rf"(?<=\b(?:top|first|last|latest|newest|show|list|me|my|only|just) ){NUMBER}"
+_LIMIT += rf"|\b{NUMBER}(?= (?:newest|latest|most recent|payees|{_ROWS}))"
+
+_OPENER = r"(?U)^(?:\W|(?:hey|hi|hello|ok|okay|so|sorry|please)\b|(?:again|quick \w+|question):)++|\bone number\b"
+_SMALL_TALK = rf"^\P{{L}}*+$|\b{_any_of('thanks thank merci great nice cool wow ouch oh hm+ bye')}"
+_FOLLOW_UP = r"^(?:and|(?:what|how) about|now|just|only)\b|\b(?:same|of (?:that|it|them|th[oe]se)|(?:that|it) down)\b"
+_SUM = r"\b(?:total|overall|altogether|outflow|add up|how (?:much|bad)|cost|spen[dt]|spending|pa(?:y|id)|went|compare)\b"
+_TOOL_CUES = {
+    DATE_RANGE: r"\bhow far back\b|\b(?:which|what) dates\b|\bup to date\b|\bdate range\b",
+    TOTAL: r"\btotal and\b|\band the total\b",
+    BY_CATEGORY: r"\b(?:categor(?:y|ies)|why|where)\b|\bbreakdown\b(?! by)",
+    BY_PAYEE: r"\b(?:payees?|shops|stores|merchants|who)\b",
+    LISTING: rf"\b{_ROWS}",
+}
 
 
-def unit_before(day: Column, unit: Column) -> Column:
-    """The whole day, week, month or year before the one that ``day`` is in."""
-    return unit_so_far(F.date_sub(_unit_start(day, unit), 1), unit)
+def _found(text: str, pattern: str, group: int = 0) -> Column:
+    return F.array_distinct(F.regexp_extract_all(text, F.lit(pattern), group))
 
 
-def _period(found: Column, today: Column) -> Column:
-    plain, count, unit = F.col("plain"), found["trailing_count"], found["trailing_unit"]
-    days, months = F.when(unit == "day", 1).when(unit == "week", 7), F.when(unit == "month", 1).otherwise(12)
-    before_trailing = F.coalesce(F.date_sub(today, days * count), F.add_months(today, -months * count))
-    last_date = F.coalesce(found["second_date"], F.when(plain.rlike(r"\bsince\b"), today), found["first_date"])
-    latest_year = F.year(today) - (found["month"] > F.month(today)).cast("int")
-    month_start = F.make_date(F.coalesce(found["month_year"], latest_year), found["month"], F.lit(1))
+def _status(wants_latest: Column) -> Column:
+    says = F.col("rest").rlike
+    has_leftovers = (
+        says(rf"(?U)\b(?!{_VOCABULARY})\w")
+        | F.col("unpaid").rlike(rf"\b{_UNSERVED}")
+        | F.array_join("payees", _TAKEN).rlike(rf"\b(?:{_ACCOUNTS}|{_UNREAD_TIME})")
+        | ~F.forall("periods", lambda period: period["start_date"] <= period["end_date"]).eqNullSafe(True)
+        | (says(r"\b(?:when|time)\b") & ~wants_latest)
+        | (says(r"\bfirst\b") & says(_ROWS))
+    )
+    has_cue = says("|".join([_SUM, _FOLLOW_UP, *_TOOL_CUES.values()]))
+    asks = has_cue | wants_latest | (F.col("timeless") != F.col("plain"))
     return (
-        F.when(found["first_date"].isNotNull(), span(found["first_date"], last_date))
-        .when(count.isNotNull(), span(F.date_add(before_trailing, 1), today))
-        .when(found["this_unit"].isNotNull(), unit_so_far(today, found["this_unit"]))
-        .when(found["last_unit"].isNotNull(), unit_before(today, found["last_unit"]))
-        .when(found["month"].isNotNull(), span(month_start, F.last_day(month_start)))
-        .when(found["year"].isNotNull(), unit_so_far(F.make_date(found["year"], F.lit(12), F.lit(31)), F.lit("year")))
-        .when(plain.rlike(_ALL_TIME), span(F.lit(EARLIEST_DATE), today))
+        F.when(F.col("payee_text").isNotNull() | (asks & ~has_leftovers), OK)
+        .when(~asks & F.col("plain").rlike(_SMALL_TALK), SMALL_TALK)
+        .otherwise(NOT_UNDERSTOOD)
     )
 
 
-def _wants_latest(found: Column) -> Column:
-    return found["payee"].isNotNull() & F.col("timeless").rlike(_LATEST_CUE)
-
-
-def _tool(found: Column) -> Column:
-    says = F.col("timeless").rlike
-    by_cue = (F.when(says(cue), name) for name, cue in _TOOL_CUES.items())
-    by_subject = (
-        F.when(found["category"].isNotNull(), "spending_by_category")
-        .when(found["payee"].isNotNull() & says(_PAID_CUE), "spending_by_payee")
-        .when(says(_TOTAL_CUE), "total_spending")
-    )
-    return F.coalesce(*by_cue, by_subject)
+def _reading(today: Column) -> Column:
+    """The fixed form of a last-transaction question, which gives a ``payee_text``, overrules all other cues."""
+    says, is_free = F.col("rest").rlike, F.col("payee_text").isNull()
+    wants_latest = ~is_free | ((F.size("payees") > 0) & says(r"\b(?:when|last time)\b"))
 
+    def if_free(values: Column | str) -> Column:
+        return F.filter(values, lambda _: is_free)
 
-def _reading(found: Column, today: Column) -> Column:
-    """The fixed form of a last-transaction question, which gives a ``payee_text``, overrules all other cues."""
-    is_free = F.col("payee_text").isNull()
-    wants_latest = ~is_free | _wants_latest(found)
-    return F.struct(
-        F.when(wants_latest, "recent_transactions").otherwise(_tool(found)).alias("tool_name"),
-        F.when(is_free, found["category"]).alias("category_filter"),
-        F.coalesce("payee_text", found["payee"]).alias("payee_filter"),
-        F.when(wants_latest, 1).otherwise(found["limit"]).alias("row_limit"),
-        F.when(is_free, _period(found, today)).alias("period"),
-        F.when(is_free, _captured("plain", _STEP_BACK)).alias("step_back"),
-        wants_latest.alias("wants_latest"),
-        today.alias("today"),
-    )
+    step_back = F.get(_found("plain", STEP_BACK, 1), 0)
+    parts = {
+        "status": _status(wants_latest),
+        "tools": F.array_compact(F.array(*(F.when(says(cue), name) for name, cue in _TOOL_CUES.items()))),
+        "categories": if_free("categories"),
+        "payees": F.when(is_free, F.col("payees")).otherwise(F.array("payee_text")),
+        "periods": if_free("periods"),
+        "step_back": F.when(is_free, step_back),
+        "row_limit": number_of(F.get(_found("timeless", _LIMIT), 0)),
+        "wants_all": says(r"\b(?:all|every)\b"),
+        "wants_sum": says(r"\bhow much\b|\btotal\b"),
+        "wants_latest": wants_latest,
+        "follows_up": ~wants_latest & (says(_FOLLOW_UP) | ~says("|".join([_SUM, *_TOOL_CUES.values()]))),
+        "today": today,
+    }
+    return F.struct(*(part.alias(name) for name, part in parts.items()))
 
 
 def with_reading(questions: DataFrame, today: Column, name: str) -> DataFrame:
     """Add the reading of each row's ``text`` and its ``payee_text``. Periods like "last week" count from ``today``."""
     one_line = F.regexp_replace(F.lower("text"), r"(?U)\s+", " ")
+    # In a comparison, "to" sets two periods against each other and does not span them.
+    opposed = F.when(one_line.rlike(r"\bcompare\b") & ~one_line.rlike(r"\bfrom\b"), " with ").otherwise(" to ")
+    plain = F.regexp_replace(F.regexp_replace(one_line, F.lit(" to (?!date)"), opposed), _OPENER, "")
+    rows = with_periods(with_computed_once(questions, "plain", plain), "plain", today)
     steps = {
         "payee_text": requested_payee(F.col("text")),
-        "plain": F.regexp_replace(one_line, _OPENER, ""),
-        "timeless": F.regexp_replace("plain", _ANY_PERIOD, "."),
-        "found": _phrases(),
-        name: _reading(F.col("found"), today),
+        "timeless": F.regexp_replace("plain", f"{PERIOD}|{STEP_BACK}", _TAKEN),
+        "payees": _found("timeless", _PAYEE, 1),
+        "unpaid": F.regexp_replace(F.regexp_replace("timeless", _PAYEE, _TAKEN), _LIMIT, _TAKEN),
+        "categories": _found("unpaid", _CATEGORY),
+        "rest": F.regexp_replace("unpaid", _CATEGORY, _TAKEN),
+        name: _reading(today),
     }
     for column, value in steps.items():
-        questions = with_computed_once(questions, column, value)
-    return questions.drop("plain", "timeless", "found")
+        rows = with_computed_once(rows, column, value)
+    return rows.select(*questions.columns, "payee_text", name)

@@ -2,13 +2,20 @@
 
 from __future__ import annotations
 
+import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pennyloom.assistant import calls, conversations, digest, documents, free_questions, last_transaction, tools
+from pennyloom.assistant import calls, conversations, dialogs, digest, documents, free_questions, last_transaction, tools
+from pennyloom.functions.dates import utc_date
+from pennyloom.operators.columns import union_all
 from pennyloom.sources.dataset import SNAPSHOT_DAY, Dataset
+from pennyloom.sources.scratch import materialize
+from pennyloom.sources.warehouse import Warehouse
+
+log = logging.getLogger(__name__)
 
 
 def _year_to_date(today: date) -> tuple[date, date]:
@@ -65,8 +72,9 @@ def weekly_digest(spark: SparkSession, data_dir: str, today: date = SNAPSHOT_DAY
 
 
 def weekly_summary_text(spark: SparkSession, data_dir: str, today: date = SNAPSHOT_DAY) -> DataFrame:
-    """Each budget's previous week as one chat message with aligned tables."""
-    return digest.summary_text(weekly_digest(spark, data_dir, today))
+    """Each budget's previous week as a chat message with aligned tables of all its categories and payees."""
+    figures = digest.weekly_digest(Dataset(spark, data_dir).ledger, today, payee_limit=None)
+    return digest.summary_text(materialize(figures, "digest"))
 
 
 def key_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,6 +111,34 @@ def answer_last_transaction(spark: SparkSession, data_dir: str, today: date = SN
     return last_transaction.answer_requests(data.ledger, requests.distinct()).drop("asked_on")
 
 
+def interpret_questions(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, held_out_from: date = date(2025, 6, 1)
+) -> DataFrame:
+    """The calls that each question from chat and from the dialog log needs, read in its conversation.
+
+    A question that no query fits gets none. How often the calls agree with the labels of the questions asked from
+    ``held_out_from`` on, and how often one is wrong, is logged and stored as ``question_calls_evaluation``.
+    """
+    data, warehouse = Dataset(spark, data_dir), Warehouse(spark, warehouse_dir)
+    dialog = data.table("dialog_questions").withColumnsRenamed({"question_id": "event_id", "asked_at": "event_time"})
+    sources = {"chat": key_messages(spark, data_dir), "dialog": dialog.distinct()}
+    questions = union_all(rows.withColumn("source", F.lit(name)) for name, rows in sources.items())
+    read = dialogs.interpret(questions, ["source", *conversations.CONVERSATION]).select(
+        "source",
+        F.col("event_id").alias("question_id"),
+        "call_no",
+        *conversations.CONVERSATION,
+        utc_date("event_time").alias("asked_on"),
+        "tool_name",
+        *calls.ARGUMENTS,
+    )
+    stored = warehouse.store("question_calls", read)
+    held_out = stored.where((F.col("source") == "dialog") & (F.col("asked_on") >= held_out_from))
+    report = warehouse.store("question_calls_evaluation", dialogs.agreement(held_out, data.table("dialog_labels")))
+    log.info("question_calls: %s", report.first().asDict())
+    return stored
+
+
 def answer_free_questions(spark: SparkSession, data_dir: str) -> DataFrame:
     """A reply to every chat question, as of the day on which it was asked."""
     return free_questions.answer_questions(Dataset(spark, data_dir).ledger, key_messages(spark, data_dir))

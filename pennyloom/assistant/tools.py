@@ -16,7 +16,7 @@ from pennyloom.functions.money import UNROUNDED, dollars_spent
 from pennyloom.functions.patterns import passes_filter
 from pennyloom.functions.status import is_live
 from pennyloom.operators.ranking import Ordering
-from pennyloom.operators.series import even_slices, magnitude
+from pennyloom.operators.series import slices_if_large
 
 PAYEE_LIMIT = 200
 TRANSACTION_LIMIT = 20
@@ -26,18 +26,18 @@ def smallest_total_first(name: str) -> Ordering:
     """The order of categories: inflows first, unknown totals last."""
     total = F.col("total_dollars")
     order = [total.asc_nulls_last(), F.asc_nulls_last(name)]
-    return Ordering(order, lambda _: F.struct(total.isNull(), magnitude(total)))
+    return Ordering(order, lambda rows: slices_if_large(rows, total.isNull(), total, F.isnull(name), name))
 
 
 def largest_total_first(name: str) -> Ordering:
     """The order of payees: unknown totals first, then those who got the most."""
     total = F.col("total_dollars")
-    return Ordering([total.desc_nulls_first(), F.col(name)], lambda _: magnitude(-total))
+    return Ordering([total.desc_nulls_first(), F.col(name)], lambda rows: slices_if_large(rows, -total, name))
 
 
 def newest_first() -> Ordering:
     """The order of transactions."""
-    return Ordering([F.desc("date"), F.col("id")], lambda rows: even_slices(rows, -F.unix_date("date"), "id"))
+    return Ordering([F.desc("date"), F.col("id")], lambda rows: slices_if_large(rows, -F.unix_date("date"), "id"))
 
 
 def counts_between(start_date: date | str, end_date: date | str) -> Column:

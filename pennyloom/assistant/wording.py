@@ -1,25 +1,20 @@
-"""Putting result rows into chat text. Everything here is an aggregate over the numbered rows of one message."""
+"""Putting result rows into chat text. A table that is too long for one message continues in the next."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pennyloom.functions.text_tables import money_cell, name_cell, text_table
+from pennyloom.operators.columns import shared
+from pennyloom.operators.joins import join_per_group
 
-# A chat message spells out this many lines. Any further ones are added up on one more, so a table always balances.
-LINES_PER_TABLE = 200
+LINES_PER_MESSAGE = 200
 
-
-def _lines_in_order(cells: Sequence[Column], shown: Column) -> Column:
-    line = F.struct("row_no", F.array(*cells).alias("cells"))
-    return F.sort_array(F.collect_list(F.when(shown, line)))["cells"]
-
-
-def _with_rest(lines: Column, rest: Column, rest_count: Column) -> Column:
-    return F.concat(lines, F.array_repeat(rest, (rest_count > 0).cast("int")))
+# The heading that marks a table as one of single transactions.
+TRANSACTIONS = "Date"
 
 
 def net_spending_sentence(total: Column, count: Column) -> Column:
@@ -27,39 +22,49 @@ def net_spending_sentence(total: Column, count: Column) -> Column:
     return F.format_string("Net spending was %s over %d transaction(s).", money_cell(total), count)
 
 
-def totals_table(heading: str, listed: Column, total: Column, count: Column) -> Column:
-    """A table of the ``listed`` rows' ``name``, ``transaction_count`` and ``total_dollars``.
-
-    ``total`` and ``count`` are the aggregates for the footer.
-    """
-    shown = listed & (F.col("row_no") <= LINES_PER_TABLE)
-    dollars, transactions = F.col("total_dollars"), F.col("transaction_count")
+def _summing_line(label: Column, count: Column, dollars: Column) -> Column:
+    wide = F.array(label, F.format_string("%d transaction(s)", count), F.lit(""), money_cell(dollars))
+    narrow = F.array(label, count.cast("string"), money_cell(dollars))
+    return F.when(F.col("heading") == TRANSACTIONS, wide).otherwise(narrow)
 
-    def cells(label: Column, number: Column, amount: Column) -> list[Column]:
-        return [label, number.cast("string"), money_cell(amount)]
 
-    rest_count = count - F.zeroifnull(F.sum(F.when(shown, transactions)))
-    rest_dollars = total - F.zeroifnull(F.sum(F.when(shown, dollars)))
-    lines = _lines_in_order(cells(name_cell("name"), transactions, dollars), shown)
-    rest = F.array(*cells(F.lit("(all others)"), rest_count, rest_dollars))
-    footer = F.array(*cells(F.lit("Total"), count, total))
-    return text_table([heading, "Count", "Amount"], _with_rest(lines, rest, rest_count), footer)
+def transaction_line() -> Column:
+    """A row's ``date``, ``payee_name``, ``category_name`` and ``dollars`` as the ``cells`` of a line."""
+    names = map(name_cell, ("payee_name", "category_name"))
+    return F.array(F.col("date").cast("string"), *names, money_cell(F.col("dollars")))
 
 
-def transactions_table() -> Column:
-    """A table of the rows' ``date``, ``payee_name``, ``category_name`` and ``dollars``."""
-    shown, dollars = F.col("row_no") <= LINES_PER_TABLE, F.col("dollars")
+def table_pages(lines: DataFrame, keys: Sequence[str], totals: DataFrame, cells: Column | None = None) -> DataFrame:
+    """The ``table`` text of each ``part_no`` of the tables that ``keys`` and a ``heading`` tell apart.
 
-    def added_up(label: str, counts: Column) -> Column:
-        number = F.format_string("%d transaction(s)", F.count_if(counts))
-        return F.array(F.lit(label), number, F.lit(""), money_cell(F.sum(F.when(counts, dollars))))
-
-    cells = [F.col("date").cast("string"), name_cell("payee_name"), name_cell("category_name"), money_cell(dollars)]
-    body = _with_rest(_lines_in_order(cells, shown), added_up("(earlier)", ~shown), F.count_if(~shown))
-    return text_table(["Date", "Payee", "Category", "Amount"], body, added_up("Total", F.lit(True)), left_aligned=3)
-
-
-def date_range_sentence() -> Column:
-    """The rows' ``min_date`` and ``max_date`` in words; null if there are none."""
-    first, last = F.min("min_date").cast("string"), F.max("max_date").cast("string")
-    return F.when(first.isNotNull(), F.format_string("Your transactions run from %s to %s.", first, last))
+    A line has its ``row_no``, ``dollars`` and ``transaction_count``, and shows its ``name`` unless ``cells`` are given.
+    ``totals`` has the same two figures for all that the lines were chosen from. The last page ends with those, after
+    one line for whatever is not listed, so a table always adds up to the true total.
+    """
+    table, heading = [*keys, "heading"], F.col("heading")
+    dollars, count = F.col("dollars"), F.col("transaction_count")
+    line = F.coalesce(F.lit(cells), _summing_line(name_cell("name"), count, dollars))
+    pages = lines.groupBy(*table, F.ceil(F.col("row_no") / LINES_PER_MESSAGE).cast("int").alias("part_no")).agg(
+        F.sort_array(F.collect_list(F.struct("row_no", line.alias("cells"))))["cells"].alias("body"),
+        F.sum(dollars).alias("page_dollars"),
+        F.sum(count).alias("page_count"),
+    )
+    pages = shared(pages)
+    listed = pages.groupBy(*table).agg(
+        F.max("part_no").alias("parts"),
+        F.zeroifnull(F.sum("page_dollars")).alias("listed_dollars"),
+        F.sum("page_count").alias("listed_count"),
+    )
+
+    is_last, unlisted = F.col("part_no") == F.col("parts"), count - F.col("listed_count")
+    rest_label = F.when(heading == TRANSACTIONS, "(earlier)").otherwise("(all others)")
+    rest = _summing_line(rest_label, unlisted, dollars - F.col("listed_dollars"))
+    carried = _summing_line(F.lit("This page"), F.col("page_count"), F.col("page_dollars"))
+    completed = {
+        "body": F.concat("body", F.array_repeat(rest, (is_last & (unlisted > 0)).cast("int"))),
+        "footer": F.when(is_last, _summing_line(F.lit("Total"), count, dollars)).otherwise(carried),
+    }
+    wide = text_table([TRANSACTIONS, "Payee", "Category", "Amount"], F.col("body"), F.col("footer"), left_aligned=3)
+    narrow = text_table([heading, "Count", "Amount"], F.col("body"), F.col("footer"))
+    ready = join_per_group(pages, listed.join(totals, list(keys)), table).withColumns(completed)
+    return ready.select(*table, "part_no", F.when(heading == TRANSACTIONS, wide).otherwise(narrow).alias("table"))

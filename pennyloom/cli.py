@@ -54,7 +54,9 @@ def _add_loading(add: AddCommand) -> None:
     ingesting = add(commands.ingest, "--warehouse", "--at", "--today", "--full-refresh")
     ingesting.add_argument("--days-back", type=int, default=DAYS_BACK, help=f"default: {DAYS_BACK}")
 
+    add(commands.load_nightly, "--warehouse", "--output", "--show")
     add(commands.load_feed, "--warehouse", "--at")
+    add(commands.recover, "--warehouse", "--output", "--show")
 
     correcting = add(commands.correct_payees, "--warehouse", "--rules")
     correcting.add_argument("--run-id", required=True, help="repeat it to resume a run that stopped")
@@ -90,6 +92,7 @@ def _add_asking(add: AddCommand) -> None:
     add(commands.answer_calls, "--warehouse")
     add(commands.answer_questions, "--warehouse")
     add(commands.weekly_summary, "--warehouse", "--at", "--today", "--output", "--show")
+    add(commands.show, "--warehouse", "--output", "--show").add_argument("name", help="a table, like card_usage")
     add(commands.sql, "--warehouse", "--output", "--show").add_argument("statement")
 
     querying = add(commands.query, "--output", "--show")

@@ -14,7 +14,9 @@ from pennyloom import schemas
 from pennyloom.assistant.digest import weekly_digest
 from pennyloom.assistant.tools import run_query
 from pennyloom.catalog import all_queries
-from pennyloom.plans import answering, loading, maintenance, scheduled
+from pennyloom.models.accounts import last_used_first
+from pennyloom.models.periods import newest_weeks_first
+from pennyloom.plans import answering, backfill, copies, loading, maintenance, nightly, scheduled
 from pennyloom.plans.build import MODELS, Build
 from pennyloom.rules import CategoryRules, PayeeRules
 from pennyloom.sources import landing
@@ -28,6 +30,9 @@ log = logging.getLogger(__name__)
 CHECKS_FAILED = 3
 STREAMS = ("ingest", "late-records", "savings", "balances", "history", "replies", "chat")
 
+# Stored tables have no order; these reports get theirs when they are shown.
+READING_ORDERS = {"card_usage": last_used_first, "weekly_spend": newest_weeks_first}
+
 
 def _rules(spark: SparkSession, options: Namespace) -> tuple[PayeeRules, CategoryRules]:
     if options.rules is None:
@@ -56,6 +61,10 @@ def _deliver(result: DataFrame, options: Namespace) -> None:
         result.show(options.show, truncate=False)
 
 
+def _in_reading_order(name: str, rows: DataFrame) -> DataFrame:
+    return READING_ORDERS[name](rows) if name in READING_ORDERS else rows
+
+
 def import_ledger(spark: SparkSession, options: Namespace) -> None:
     """Start the warehouse's ledger from a Parquet or database table, unless it has one."""
     if options.source.startswith("jdbc:"):
@@ -82,6 +91,17 @@ def ingest(spark: SparkSession, options: Namespace) -> None:
     )
 
 
+def load_nightly(spark: SparkSession, options: Namespace) -> None:
+    """Load the new responses night by night, and show what each run did to each budget."""
+    run_log = nightly.run_nightly_loads(Warehouse(spark, options.warehouse))
+    _deliver(run_log.orderBy(F.desc("run_at"), "budget_id"), options)
+
+
+def recover(spark: SparkSession, options: Namespace) -> None:
+    """Insert the transactions that only the CSV archive holds into the ledger, and show them."""
+    _deliver(backfill.backfill(Warehouse(spark, options.warehouse)), options)
+
+
 def load_feed(spark: SparkSession, options: Namespace) -> None:
     """Load the landed feed records into the ledger."""
     warehouse = Warehouse(spark, options.warehouse)
@@ -125,7 +145,8 @@ def scheduled_run(spark: SparkSession, options: Namespace) -> None:
 def weekly_summary(spark: SparkSession, options: Namespace) -> None:
     """Write and show every budget's message about the previous week, on any day."""
     warehouse = Warehouse(spark, options.warehouse)
-    _deliver(answering.publish_digest(warehouse, weekly_digest(warehouse.ledger.read(), _today(options))), options)
+    figures = weekly_digest(warehouse.ledger.read(), _today(options), payee_limit=None)
+    _deliver(answering.publish_digest(warehouse, figures), options)
 
 
 def ask(spark: SparkSession, options: Namespace) -> None:
@@ -149,6 +170,12 @@ def answer_questions(spark: SparkSession, options: Namespace) -> None:
     answering.answer_chat_log(warehouse, warehouse.ledger.read(), _landed(warehouse, "chat_events"))
 
 
+def show(spark: SparkSession, options: Namespace) -> None:
+    """Show a stored table; accounts come by their last use and weeks from the newest."""
+    rows = Warehouse(spark, options.warehouse).table(options.name).read()
+    _deliver(_in_reading_order(options.name, rows), options)
+
+
 def sql(spark: SparkSession, options: Namespace) -> None:
     """Run a Spark SQL statement on the warehouse's tables."""
     Warehouse(spark, options.warehouse).create_views()
@@ -156,8 +183,8 @@ def sql(spark: SparkSession, options: Namespace) -> None:
 
 
 def sync_database(spark: SparkSession, options: Namespace) -> None:
-    """Upsert the ledger into a relational database."""
-    loading.sync_database(_database(spark, options.url, options), Warehouse(spark, options.warehouse).ledger.read())
+    """Send a relational database the ledger rows that changed since its last sync."""
+    copies.sync_warehouse(Warehouse(spark, options.warehouse), _database(spark, options.url, options))
 
 
 def stream(spark: SparkSession, options: Namespace) -> None:
@@ -198,4 +225,4 @@ def unused_folders(spark: SparkSession, options: Namespace) -> None:
 
 def query(spark: SparkSession, options: Namespace) -> None:
     """Run a ready-made query on a snapshot folder."""
-    _deliver(all_queries()[options.name](spark, options.data_dir), options)
+    _deliver(_in_reading_order(options.name, all_queries()[options.name](spark, options.data_dir)), options)

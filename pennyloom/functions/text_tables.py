@@ -41,7 +41,7 @@ def _code_block(lines: Column, widths: Column, left_aligned: int) -> Column:
     return F.concat_ws("\n", F.lit(_FENCE), F.transform(lines, printed), F.lit(_FENCE))
 
 
-def text_table(headings: Sequence[str], body: Column, footer: Column, left_aligned: int = 1) -> Column:
+def text_table(headings: Sequence[str | Column], body: Column, footer: Column, left_aligned: int = 1) -> Column:
     """A code block with a heading line, the lines of ``body`` and a ``footer`` line, set off by rules.
 
     The first ``left_aligned`` columns are padded on the right and the others on the left, each to the width of its
@@ -52,6 +52,6 @@ def text_table(headings: Sequence[str], body: Column, footer: Column, left_align
     def laid_out(lines: Column) -> Column:
         return F.aggregate(lines, no_widths, _widened, lambda widths: _code_block(lines, widths, left_aligned))
 
-    all_lines = F.concat(F.array(F.lit(list(headings))), body, F.array(footer))
+    all_lines = F.concat(F.array(F.array(*map(F.lit, headings))), body, F.array(footer))
     # Passing the lines through ``transform`` names them, so they are put together once and not per use.
     return F.transform(F.array(all_lines), laid_out)[0]

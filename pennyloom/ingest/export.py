@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
+from collections.abc import Iterable, Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,28 +13,33 @@ from pennyloom import schemas
 from pennyloom.sources.csv_export import RESERVED_COLUMNS
 
 EXPORT_COLUMNS = ["budget_id", *schemas.RECORD_FIELDS]
-MAX_EXTRA_COLUMNS = 500
-OVERFLOW_COLUMN = "other_fields"
 
+# Up to this many unknown keys, all days share one header and so one write.
+SHARED_HEADER_KEYS = 50
 
-def with_unknown_columns(records: DataFrame, max_columns: int = MAX_EXTRA_COLUMNS) -> DataFrame:
-    """``EXPORT_COLUMNS`` plus a text column for each key in ``unknown_fields``, null where a record lacks it.
 
-    Should the API send more than ``max_columns`` such keys, the rarer ones stay together in the map
-    ``OVERFLOW_COLUMN``. A key whose name is taken, in any case, gets underscores appended.
-    """
-    keys = records.select(F.explode(F.map_keys("unknown_fields")).alias("key")).groupBy("key").count()
-    commonest = [row.key for row in keys.orderBy(F.desc("count"), "key").take(max_columns + 1)]
-    own_column = sorted(commonest[:max_columns])
+def days_by_unknown_keys(records: DataFrame, days: Sequence[date]) -> dict[frozenset[str], list[date]]:
+    """Group days by the unknown keys in their header. Where there are many, a day's header has just its own."""
+    keys_of = {day: set() for day in days}
+    for day, key in records.select("date", F.explode(F.map_keys("unknown_fields"))).distinct().collect():
+        keys_of[day].add(key)
+    all_keys, groups = frozenset().union(*keys_of.values()), defaultdict(list)
+    for day, own in keys_of.items():
+        groups[all_keys if len(all_keys) <= SHARED_HEADER_KEYS else frozenset(own)].append(day)
+    return groups
+
 
-    taken = {"", OVERFLOW_COLUMN, *EXPORT_COLUMNS, *RESERVED_COLUMNS}
+def with_unknown_columns(records: DataFrame, keys: Iterable[str]) -> DataFrame:
+    """``EXPORT_COLUMNS`` plus a text column for each of these keys of ``unknown_fields``, null where a record lacks it.
+
+    A key whose name is taken, in any case, gets underscores appended.
+    """
+    taken = {"", *EXPORT_COLUMNS, *RESERVED_COLUMNS}
     columns = []
-    for key in own_column:
+    for key in sorted(keys):
         name = key
         while name.lower() in taken:
             name += "_"
         taken.add(name.lower())
         columns.append(F.try_element_at("unknown_fields", F.lit(key)).alias(name))
-    if len(commonest) > max_columns:
-        columns.append(F.map_filter("unknown_fields", lambda key, _: ~key.isin(own_column)).alias(OVERFLOW_COLUMN))
     return records.select(*EXPORT_COLUMNS, *columns)

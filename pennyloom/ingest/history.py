@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pennyloom.operators.columns import shared, union_all
-from pennyloom.operators.series import even_slices, with_earlier, with_position
+from pennyloom.operators.series import slices_if_large, with_earlier, with_position
 
 TRACKED_FIELDS = ["date", "amount", "cleared", "deleted", "payee_name", "category_name", "account_id", "memo"]
 
@@ -26,7 +26,7 @@ def transaction_versions(ledger: DataFrame, records: DataFrame) -> DataFrame:
 
     # The ledger row has no arrival, and null sorts first.
     observations = union_all([marked.where("mentioned").drop("mentioned"), fetched.distinct()])
-    slicing = even_slices(records, "arrival")
+    slicing = slices_if_large(records, "arrival")
     compared = with_earlier(observations, ["id"], ["arrival"], slicing, {"state_before": ("state", 1)})
     starts = compared.where(~F.col("state").eqNullSafe(F.col("state_before"))).drop("state_before")
     numbered = with_position(starts, ["id"], ["arrival"], slicing, "version")

@@ -14,6 +14,9 @@ from pennyloom.operators.ranking import first_row
 
 DAYS_BACK = 14
 
+# The hour of the nightly load, in UTC.
+NIGHTLY_HOUR = 3
+
 # The values of the mode setting, in any case, that ask for a full refresh.
 FULL_REFRESH_WORDS = ("true", "1", "yes")
 
@@ -33,6 +36,12 @@ def within_horizon(today: date | Column, days_back: int = DAYS_BACK) -> Column:
     return F.col("date") >= F.date_sub(F.lit(today), days_back)
 
 
+def nightly_run_after(instant: Column | str) -> Column:
+    """The time of the first nightly load at or after an instant."""
+    hour, micros = 3_600_000_000, F.unix_micros(instant)
+    return F.timestamp_micros(micros + F.pmod(NIGHTLY_HOUR * hour - micros, F.lit(24 * hour)))
+
+
 def latest_versions(records: DataFrame) -> DataFrame:
     """For every id, the record that arrived last."""
     return first_row(records, ["id"], [F.desc("arrival")])

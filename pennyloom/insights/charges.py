@@ -12,7 +12,7 @@ from pennyloom.functions.money import ratio
 from pennyloom.models.transactions import is_spend
 from pennyloom.operators.as_of import join_as_of
 from pennyloom.operators.joins import join_per_group, narrowed_to
-from pennyloom.operators.series import even_slices, with_earlier
+from pennyloom.operators.series import slices_if_large, with_earlier
 from pennyloom.sources.scratch import materialize
 
 # What makes charges a monthly bill, and for how long after the last one it counts as running.
@@ -34,7 +34,7 @@ def duplicate_charges(spend: DataFrame, max_days_apart: int = 3) -> DataFrame:
         known.select("budget_id", "id", "date", *alike),
         series=["budget_id", *alike],
         order=["date", "id"],
-        slicing=even_slices(known, "date", "id"),
+        slicing=slices_if_large(known, "date", "id"),
         lags={"earlier_id": ("id", 1), "earlier_date": ("date", 1)},
     )
     days_apart = F.datediff("date", "earlier_date")

@@ -10,21 +10,21 @@ from dataclasses import dataclass
 from math import ceil
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from pennyloom.functions.money import CENTS_TOTAL, ratio
 from pennyloom.operators.joins import join_per_group
+from pennyloom.operators.series import slices_if_large, with_position
 from pennyloom.sources.scratch import cached, materialize
 
 SEGMENTS = 5
 
-# For k-means the weightiest categories get an axis each, and all others share one more.
-MAX_AXES = 255
-
 _SEEDS = (0, 1)
-_BUDGETS_PER_TASK = 100_000
+_BUDGETS_PER_TASK = 2000
+_MAX_TASKS = 10_000
 
 
 @dataclass(frozen=True)
@@ -49,26 +49,27 @@ def _shares(spend: DataFrame) -> DataFrame:
 
 
 def _as_vectors(shares: DataFrame) -> DataFrame:
-    """Each budget's profile as the vector ``features``."""
-    weights = shares.groupBy("category_name").agg(_exact_sum(F.col("share")).alias("weight"))
-    names = [row.category_name for row in weights.orderBy(F.desc("weight"), "category_name").take(MAX_AXES)]
-    # A category that is not among the names has position 0.
-    axis = F.array_position(F.lit(names).cast("array<string>"), F.col("category_name")).cast("int")
-    cells = shares.groupBy("budget_id", axis.alias("axis")).agg(_exact_sum(F.col("share")).alias("share"))
-    mixes = cells.groupBy("budget_id").agg(F.map_from_entries(F.collect_list(F.struct("axis", "share"))).alias("mix"))
-    dense = F.transform(F.sequence(F.lit(0), F.lit(len(names))), lambda place: F.zeroifnull(F.col("mix")[place]))
-    return mixes.select("budget_id", array_to_vector(dense).alias("features"))
+    """Each budget's profile as the sparse vector ``features``, with an axis for every category."""
+    names = materialize(shares.select(F.lit(0).alias("all"), "category_name").distinct(), "categories")
+    axes = with_position(names, ["all"], ["category_name"], slices_if_large(names, "category_name"), "axis")
+    cells = F.sort_array(F.collect_list(F.struct((F.col("axis") - 1).alias("index"), "share")))
+    parts = {"type": F.lit(0), "size": F.lit(names.count()), "indices": cells["index"], "values": cells["share"]}
+    as_json = F.to_json(F.struct(F.struct(*(part.alias(name) for name, part in parts.items())).alias("features")))
+    # No function builds a sparse vector, but the JSON reader does, from the fields that Spark stores one in.
+    features = F.from_json(as_json, StructType().add("features", VectorUDT()))["features"]
+    return join_per_group(shares, axes, ["category_name"]).groupBy("budget_id").agg(features.alias("features"))
 
 
 def _clusters(shares: DataFrame, count: int) -> DataFrame:
     """Each budget's ``cluster`` in the tighter of two k-means runs."""
     budgets = shares.select("budget_id").distinct()
-    tasks = ceil(budgets.count() / _BUDGETS_PER_TASK)
+    tasks = min(ceil(budgets.count() / _BUDGETS_PER_TASK), _MAX_TASKS)
     if not tasks:
         return budgets.withColumn("cluster", F.lit(0))
     # A seed repeats a run only if the rows lie in the same tasks in the same order.
     with cached(_as_vectors(shares).repartition(tasks, "budget_id").sortWithinPartitions("budget_id")) as points:
-        runs = (KMeans(k=count, seed=seed, predictionCol="cluster").fit(points) for seed in _SEEDS)
+        # The block solver fails when there are fewer distinct profiles than segments.
+        runs = (KMeans(k=count, seed=seed, solver="row", predictionCol="cluster").fit(points) for seed in _SEEDS)
         best = min(runs, key=lambda model: model.summary.trainingCost)
         return materialize(best.transform(points).select("budget_id", "cluster"), "clusters")
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pennyloom.functions.dates import month_start
 from pennyloom.functions.money import ratio
 from pennyloom.functions.patterns import matches_any
-from pennyloom.operators.series import even_slices, with_earlier
+from pennyloom.operators.series import slices_if_large, with_earlier
 from pennyloom.rules import CategoryRules
 
 BILLS_PER_YEAR = 12
@@ -31,7 +31,7 @@ def utility_trends(enriched: DataFrame, rules: CategoryRules) -> DataFrame:
         bills,
         series=["budget_id", "payee_name"],
         order=undated_last,
-        slicing=even_slices(bills, *undated_last),
+        slicing=slices_if_large(bills, *undated_last),
         lags={
             "previous_month_amount": ("amount_spent", 1),
             "previous_year_amount": ("amount_spent", BILLS_PER_YEAR),

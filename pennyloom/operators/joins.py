@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,13 +22,18 @@ def join_per_group(rows: DataFrame, groups: DataFrame, keys: Sequence[str], how:
     return rows.withColumns(packed).join(groups.withColumns(packed).drop(*keys), list(packed), how).drop(*packed)
 
 
-def narrowed_to(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Thin ``rows`` out ahead of a join with ``wanted``, which should be stored or cached, without a shuffle.
+def narrowing(wanted: DataFrame, keys: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
+    """A filter without a shuffle that passes at least the keys of ``wanted``, which should be stored or cached.
 
-    The 64-bit hashes of up to ``MAX_BROADCAST_KEYS`` wanted rows are broadcast, and rows with any other hash dropped.
-    Beyond that size ``rows`` come back as they are. Either way the join itself must follow.
+    The 64-bit hashes of up to ``MAX_BROADCAST_KEYS`` distinct keys are broadcast, and rows with any other hash dropped.
+    Beyond that size all rows pass. Either way, rows with equal keys fare alike.
     """
-    if wanted.count() > MAX_BROADCAST_KEYS:
-        return rows
-    hashes = F.broadcast(wanted.select(F.xxhash64(*keys).alias("_wanted")))
-    return rows.join(hashes, F.xxhash64(*keys) == F.col("_wanted"), "left_semi")
+    hashes = wanted.select(F.xxhash64(*keys).alias("_wanted"))
+    if wanted.count() > MAX_BROADCAST_KEYS and (hashes := hashes.distinct()).count() > MAX_BROADCAST_KEYS:
+        return lambda rows: rows
+    return lambda rows: rows.join(F.broadcast(hashes), F.xxhash64(*keys) == F.col("_wanted"), "left_semi")
+
+
+def narrowed_to(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Thin ``rows`` out by ``narrowing``, ahead of a join with ``wanted``."""
+    return narrowing(wanted, keys)(rows)

@@ -36,7 +36,7 @@ class Ordering:
     """A sort order. ``slicing`` gives rows a number that never falls along it, so a long group is ranked in parts."""
 
     order: Sequence[Column]
-    slicing: Callable[[DataFrame], Column]
+    slicing: Callable[[DataFrame], Column | None]
 
     def number(self, rows: DataFrame, keys: Sequence[str], limit: int | None = None) -> DataFrame:
         """Number each group's rows from 1 as ``row_no``, placed after the keys, and keep the first ``limit``."""

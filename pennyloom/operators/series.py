@@ -20,7 +20,6 @@ MIN_CUTS, MAX_CUTS = 511, 16_383
 
 _CUTS_PER_TASK = 8
 _DRAWS_PER_CUT = 8
-_SLICES_PER_E_FOLD = 8
 _TO_THE_MICROSECOND = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
 
@@ -52,25 +51,29 @@ def even_slices(rows: DataFrame, *order: Column | str) -> Column:
     return F.aggregate(F.lit([2**power for power in reversed(range(wanted.bit_length()))]), F.lit(0), advance)
 
 
-def magnitude(value: Column) -> Column:
-    """A slice number that never falls as ``value`` rises; slices span about an eighth of their values."""
-    size = value.cast("double")
-    return F.floor(F.signum(size) * F.log1p(F.abs(size)) * _SLICES_PER_E_FOLD)
+def slices_if_large(rows: DataFrame, *order: Column | str) -> Column | None:
+    """``even_slices``, or None for rows that Spark would broadcast: those need no slices, and so no sampling job."""
+    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return None if int(str(estimate)) <= limit else even_slices(rows, *order)
 
 
 def with_earlier(
     rows: DataFrame,
     series: Sequence[str],
     order: Sequence[Column | str],
-    slicing: Column,
+    slicing: Column | None,
     lags: Mapping[str, tuple[Column | str, int]],
 ) -> DataFrame:
     """Add, for each ``name: (value, n)`` of ``lags``, the value ``n`` rows earlier in the series.
 
     ``slicing`` is a number like that of ``even_slices``. With ``reach`` the largest ``n``, only the first ``reach``
     rows of a slice look beyond it and only its last ``reach`` rows are seen from outside. Those ends alone meet in
-    the window of the whole series.
+    the window of the whole series. Without ``slicing`` this is the plain window.
     """
+    if slicing is None:
+        whole = Window.partitionBy(*series).orderBy(*order)
+        return rows.withColumns({name: F.lag(value, steps).over(whole) for name, (value, steps) in lags.items()})
     reach = max(steps for _, steps in lags.values())
     in_slice = Window.partitionBy(*series, "_slice").orderBy(*order)
     is_head = F.row_number().over(in_slice) <= reach
@@ -89,13 +92,15 @@ def with_earlier(
 
 
 def with_position(
-    rows: DataFrame, series: Sequence[str], order: Sequence[Column | str], slicing: Column, name: str
+    rows: DataFrame, series: Sequence[str], order: Sequence[Column | str], slicing: Column | None, name: str
 ) -> DataFrame:
     """Number the rows of each series from 1, as a bigint column ``name``.
 
     ``slicing`` must never fall along ``order``, with null lowest. A row's position is its position in its
-    slice plus the sizes of the slices before it.
+    slice plus the sizes of the slices before it. Without ``slicing`` this is the plain window.
     """
+    if slicing is None:
+        return rows.withColumn(name, F.row_number().over(Window.partitionBy(*series).orderBy(*order)).cast("long"))
     # Structs compare null fields as equal, so the same keys serve both the join and the window after it.
     part = F.struct(F.struct(*series).alias("series"), slicing.alias("part"))
     sliced = shared(rows).withColumn("_slice", part).withColumn("_slice_hash", F.xxhash64("_slice"))

@@ -2,26 +2,44 @@
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from pennyloom.assistant.answers import answer_calls
 from pennyloom.assistant.calls import validate_tool_calls
 from pennyloom.assistant.conversations import key_messages
 from pennyloom.assistant.digest import summary_text
-from pennyloom.assistant.documents import answer_documents
+from pennyloom.assistant.documents import answer_fragments
 from pennyloom.assistant.free_questions import answer_questions
-from pennyloom.sources.scratch import temporary_results
+from pennyloom.assistant.tools import PAYEE_LIMIT
+from pennyloom.sources.loose_files import write_files
+from pennyloom.sources.scratch import cached, materialize, temporary_results
 from pennyloom.sources.warehouse import Warehouse
 
 ANSWER_ROWS, ANSWER_DOCUMENTS, REPLIES = "call_answer_rows", "call_answers", "question_replies"
 DIGEST, DIGEST_MESSAGES = "weekly_digest", "weekly_messages"
 
 
+def _store_documents(warehouse: Warehouse, fragments: DataFrame) -> None:
+    """One row per call with its JSON ``answer`` or, if that is too long for a value, the ``answer_file`` that holds it."""
+    folder, name = f"{warehouse.root}/long_answers/{uuid4().hex}", F.format_string("call-%d.json", "call_id")
+    is_long = F.col("fragments") > 1
+    if not (long := fragments.where(is_long)).isEmpty():
+        in_order = long.repartition("call_id").sortWithinPartitions("call_id", "fragment_no")
+        write_files(in_order.select(name.alias("name"), F.col("text").alias("content")), folder)
+    answer, answer_file = F.when(~is_long, F.col("text")), F.when(is_long, F.concat(F.lit(f"{folder}/"), name))
+    calls = fragments.where("fragment_no = 1").select("call_id", answer.alias("answer"), answer_file.alias("answer_file"))
+    warehouse.table(ANSWER_DOCUMENTS).replace(calls)
+
+
 def answer_call_log(warehouse: Warehouse, ledger: DataFrame, calls: DataFrame) -> DataFrame:
     """Store every call's answer, as rows and as JSON, and return the rows. A bad call never stops the others."""
     with temporary_results(warehouse.spark):
         answers = warehouse.store(ANSWER_ROWS, answer_calls(ledger, validate_tool_calls(calls)))
-    warehouse.table(ANSWER_DOCUMENTS).replace(answer_documents(answers))
+    with cached(answer_fragments(answers)) as fragments:
+        _store_documents(warehouse, fragments)
     return answers.drop("tool_name")
 
 
@@ -32,5 +50,8 @@ def answer_chat_log(warehouse: Warehouse, ledger: DataFrame, events: DataFrame)
 
 
 def publish_digest(warehouse: Warehouse, digest: DataFrame) -> DataFrame:
-    """Store the weekly figures and each budget's chat message, and return the messages."""
-    return warehouse.store(DIGEST_MESSAGES, summary_text(warehouse.store(DIGEST, digest)))
+    """Store the weekly figures with their top payees, and the chat messages with all; return the messages."""
+    with temporary_results(warehouse.spark):
+        figures = materialize(digest, "digest")
+        warehouse.table(DIGEST).replace(figures.where((F.col("section") != "payee") | (F.col("row_no") <= PAYEE_LIMIT)))
+        return warehouse.store(DIGEST_MESSAGES, summary_text(figures))

@@ -11,20 +11,27 @@ from pennyloom.ingest.export import EXPORT_COLUMNS
 from pennyloom.ingest.merge import DAYS_BACK, latest_versions
 from pennyloom.operators.columns import union_all
 from pennyloom.sources import csv_archive
-from pennyloom.sources.csv_export import day_folder, replace_days
+from pennyloom.sources.csv_export import day_folder, days_from, replace_days
 from pennyloom.sources.scratch import materialize
 from pennyloom.sources.warehouse import Warehouse
 
+QUARANTINE = "export_records"
+
 _DAY = ["budget_id", "file_day"]
 
 
-def read_archive(warehouse: Warehouse) -> DataFrame:
-    """The archive as one typed table. Records with the wrong number of fields go to quarantine."""
+def archived_records(warehouse: Warehouse) -> DataFrame:
+    """The archive split into records. Those with the wrong number of fields also go to quarantine."""
     files = csv_archive.read_files(warehouse.spark, warehouse.exports)
     # Opening the many small files is the costly part, so it happens once.
     records = csv_archive.split_records(materialize(files.hint("rebalance"), "archive-files"))
-    warehouse.quarantine("export_records").append_new(csv_archive.broken_records(records), [*csv_archive.FILE, "text"])
-    return csv_archive.typed_records(records)
+    warehouse.quarantine(QUARANTINE).append_new(csv_archive.broken_records(records), [*csv_archive.FILE, "text"])
+    return records
+
+
+def read_archive(warehouse: Warehouse) -> DataFrame:
+    """The complete records of the archive as one typed table."""
+    return csv_archive.typed_records(archived_records(warehouse))
 
 
 def _holdings(warehouse: Warehouse) -> DataFrame:
@@ -37,11 +44,11 @@ def _holdings(warehouse: Warehouse) -> DataFrame:
 
 def _manifest(before: DataFrame, written: DataFrame, budgets: DataFrame, start: date, end: date) -> DataFrame:
     window_days = budgets.withColumn("file_day", F.explode(F.sequence(F.lit(start), F.lit(end))))
-    new_rows = written.select("budget_id", F.col("date").alias("file_day"), "id", "amount")
+    new_rows = written.select("budget_id", F.col("date").alias("file_day"), F.lit(True).alias("is_new"), "amount")
     days = union_all([before, new_rows, window_days]).groupBy(*_DAY)
 
     kept = ~F.col("file_day").between(start, end)
-    rows_before, rows_written = F.zeroifnull(F.sum("rows_before")), F.count("id")
+    rows_before, rows_written = F.zeroifnull(F.sum("rows_before")), F.count("is_new")
     action = F.when(kept, "kept").when(rows_written > 0, "written").when(rows_before > 0, "emptied").otherwise("empty")
     return days.agg(
         day_folder("file_day").alias("folder"),
@@ -62,5 +69,5 @@ def replace_window(warehouse: Warehouse, records: DataFrame, today: date, days_b
     # The old files are counted for good before any of them is replaced.
     before = materialize(_holdings(warehouse), "archive")
     latest = materialize(latest_versions(records).select(*EXPORT_COLUMNS), "export")
-    written = replace_days(latest, warehouse.exports, start, today)
+    written = replace_days(latest, warehouse.exports, days_from(start, today))
     return _manifest(before, written, union_all([before, latest]).select("budget_id").distinct(), start, today)

@@ -20,7 +20,7 @@ from pennyloom.models import accounts, frequency, periods, transactions, utiliti
 from pennyloom.operators.columns import union_all
 from pennyloom.quality.checks import MODEL_KEYS, key_failures, report_failures
 from pennyloom.rules import CategoryRules, PayeeRules
-from pennyloom.sources.published import PublishedTable
+from pennyloom.sources.published import Partitioning, PublishedTable
 from pennyloom.sources.warehouse import Warehouse
 
 # Each table with the tables that it is made from, which are listed before it. The first is made from the ledger.
@@ -146,7 +146,7 @@ class Build:
 
     def _failure_table(self, model: str) -> PublishedTable:
         # Partitioned, the table has no files when all checks pass, and holding budgets back then costs no join.
-        return self.warehouse.table(f"{model}_failures", partition_column="model")
+        return self.warehouse.table(f"{model}_failures", Partitioning("table", F.col("model")))
 
     def _budgets(self) -> DataFrame:
         return self.ledger.select("budget_id").distinct()

@@ -1,28 +1,57 @@
-"""Loading landed responses and the decoded feed into the stored ledger."""
+"""Loading landed responses and the decoded feed into the stored ledger.
+
+A landed file is parsed once. Its records wait in one table until a load has taken them, and the last record of each id
+stays in another, for the export and for full refreshes. So a routine load costs what is new, not what ever landed.
+"""
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import MapType, StructType
 
+from pennyloom import schemas
+from pennyloom.functions.dates import utc_date
 from pennyloom.ingest import feed, responses
-from pennyloom.ingest.export import EXPORT_COLUMNS, with_unknown_columns
-from pennyloom.ingest.merge import DAYS_BACK, latest_versions, rows_to_load, within_horizon
-from pennyloom.sources.csv_export import replace_days
-from pennyloom.sources.database import DatabaseLedger
-from pennyloom.sources.landing import read_responses
+from pennyloom.ingest.export import EXPORT_COLUMNS, days_by_unknown_keys, with_unknown_columns
+from pennyloom.ingest.merge import DAYS_BACK, latest_versions, nightly_run_after, rows_to_load, within_horizon
+from pennyloom.operators.columns import union_all
+from pennyloom.sources.csv_export import days_from, replace_days
+from pennyloom.sources.keyed import KeyedTable, by_day
+from pennyloom.sources.landing import stream_responses
+from pennyloom.sources.ledger_store import by_month
+from pennyloom.sources.published import PublishedTable, Stamp
 from pennyloom.sources.scratch import cached
 from pennyloom.sources.warehouse import Warehouse
+from pennyloom.streaming.batches import start
 
 RESPONSES, FEED = "api_responses", "feed_records"
 
+_LAST_RECORD = (
+    StructType([schemas.LEDGER[name] for name in EXPORT_COLUMNS])
+    .add("arrival", schemas.ARRIVAL)
+    .add("unknown_fields", MapType(schemas.TEXT, schemas.TEXT))
+)
+
+
+def waiting_records(warehouse: Warehouse) -> PublishedTable:
+    """The unpacked responses that no load has taken yet, by the day of the nightly run that follows their fetch."""
+    return warehouse.table("waiting_records", by_day(utc_date(nightly_run_after("fetched_at"))))
+
+
+def last_records(warehouse: Warehouse) -> KeyedTable:
+    """The last record of every id in all accepted responses, with its unknown keys."""
+    return warehouse.keyed_table("last_records", ["id"], ranges=["date", "budget_id", "id"])
+
 
 def _quarantine_rejected(warehouse: Warehouse, checked: DataFrame) -> None:
-    warehouse.quarantine(RESPONSES).append_new(responses.rejected_responses(checked), ["response_id", "body"])
+    quarantine = warehouse.quarantine(RESPONSES, by_month(utc_date("fetched_at")))
+    quarantine.append_new(responses.rejected_responses(checked), ["response_id", "body"])
 
 
 def validate_responses(warehouse: Warehouse, landed: DataFrame) -> DataFrame:
@@ -33,27 +62,49 @@ def validate_responses(warehouse: Warehouse, landed: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def screened_records(warehouse: Warehouse, landed: DataFrame | None = None) -> Iterator[DataFrame]:
-    """Parse responses once, quarantine the rejected ones, and offer the typed records of the others.
-
-    Without ``landed``, the responses are those in the warehouse's landing folder.
-    """
-    if landed is None:
-        landed = read_responses(warehouse.spark, warehouse.landing(RESPONSES))
+def screened(warehouse: Warehouse, landed: DataFrame) -> Iterator[DataFrame]:
+    """Parse responses once, quarantine the rejected ones, and offer all of them unpacked and without their bodies."""
     with cached(responses.unpack_records(responses.check_responses(landed))) as unpacked:
         _quarantine_rejected(warehouse, unpacked)
-        yield responses.records_only(unpacked)
+        yield unpacked.drop("body")
+
 
+def take_in_landed(warehouse: Warehouse) -> None:
+    """Parse the files that have landed since the last call. A response that lands a second time is passed over."""
+    waiting, seen = waiting_records(warehouse), warehouse.table("seen_responses", by_day(utc_date("fetched_at")))
 
-def export_recent_days(warehouse: Warehouse, records: DataFrame, today: date, days_back: int = DAYS_BACK) -> DataFrame:
+    def take_in(batch: DataFrame, stamp: Stamp) -> None:
+        with screened(warehouse, batch) as unpacked:
+            new = seen.unknown(unpacked, ["response_id"])
+            records = responses.records_only(new).select(*_LAST_RECORD.names)
+            last_records(warehouse).upsert(latest_versions(records), operator.gt)
+            if not waiting.has_stamp(stamp):
+                waiting.append(new.drop("unknown_fields"), stamp)
+            # This comes last, so a batch that is repeated after a stop finds the same responses new, or none.
+            seen.append(new.select("response_id", "fetched_at").distinct())
+
+    landed = stream_responses(warehouse.spark, warehouse.landing(RESPONSES))
+    last_records(warehouse).create(_LAST_RECORD)
+    start(landed, warehouse, "landed_responses", take_in, every=None).awaitTermination()
+
+
+def export_recent_days(warehouse: Warehouse, latest: DataFrame, today: date, days_back: int = DAYS_BACK) -> DataFrame:
     """Replace the CSV folders of today and the ``days_back`` days before it, and return what they now hold.
 
-    Each transaction is exported in its last version, deleted and uncleared ones too.
+    ``latest`` has the last record of each transaction. Deleted and uncleared ones are exported too.
     """
-    start = today - timedelta(days=days_back)
-    with cached(latest_versions(records).where(F.col("date").between(start, today))) as recent:
-        written = replace_days(with_unknown_columns(recent), warehouse.exports, start, today)
-    return written.select("folder", *EXPORT_COLUMNS)
+    days = days_from(today - timedelta(days=days_back), today)
+    recent = latest.where(F.col("date").between(days[0], today))
+    return union_all(
+        replace_days(with_unknown_columns(recent, keys), warehouse.exports, alike).select("folder", *EXPORT_COLUMNS)
+        for keys, alike in days_by_unknown_keys(recent, days).items()
+    )
+
+
+def export_landed(warehouse: Warehouse, today: date, days_back: int = DAYS_BACK) -> DataFrame:
+    """Take in what has landed, export the recent days, and return what their folders hold."""
+    take_in_landed(warehouse)
+    return export_recent_days(warehouse, last_records(warehouse).read(), today, days_back)
 
 
 def ingest(
@@ -61,19 +112,24 @@ def ingest(
 ) -> None:
     """Quarantine bad responses, export the recent days, then upsert the records into the ledger.
 
-    An incremental load takes the records of the last ``days_back`` days, a full refresh all of them. Neither
-    removes a row. The export comes first, so it stands even if the load fails.
+    An incremental load takes the new records of the last ``days_back`` days, a full refresh the last record of every
+    id. Neither removes a row or replaces one that arrived later. The export comes first, so it stands if the load fails.
     """
-    counts = None if full_refresh else within_horizon(today, days_back)
-    with screened_records(warehouse) as records:
-        export_recent_days(warehouse, records, today, days_back)
-        warehouse.ledger.ensure()
-        warehouse.ledger.upsert(rows_to_load(records, loaded_at, counts))
+    export_landed(warehouse, today, days_back)
+    warehouse.ledger.ensure()
+    waiting = waiting_records(warehouse)
+    if full_refresh:
+        warehouse.ledger.upsert(rows_to_load(last_records(warehouse).read(), loaded_at), operator.ge)
+    elif waiting.partitions():
+        new = responses.records_only(waiting.read())
+        warehouse.ledger.upsert(rows_to_load(new, loaded_at, within_horizon(today, days_back)), operator.gt)
+    waiting.clear()
 
 
 def quarantine_invalid(warehouse: Warehouse, records: DataFrame) -> None:
     """Keep the feed records that cannot be loaded, each once."""
-    warehouse.quarantine(FEED).append_new(feed.invalid_records(records), ["record_id"])
+    quarantine = warehouse.quarantine(FEED, by_month(utc_date("fetched_at")))
+    quarantine.append_new(feed.invalid_records(records), ["record_id"])
 
 
 def load_feed(warehouse: Warehouse, records: DataFrame, loaded_at: datetime) -> None:
@@ -81,13 +137,3 @@ def load_feed(warehouse: Warehouse, records: DataFrame, loaded_at: datetime) ->
     warehouse.ledger.ensure()
     quarantine_invalid(warehouse, records)
     warehouse.ledger.upsert(rows_to_load(feed.valid_records(records), loaded_at))
-
-
-def sync_database(database: DatabaseLedger, ledger: DataFrame, changes: DataFrame | None = None) -> None:
-    """Create the database table if need be, load a ledger into it, and upsert ``changes`` on top."""
-    database.ensure()
-    database.load(ledger)
-    if changes is not None:
-        with cached(changes):
-            database.upsert(changes)
-    database.ensure_indexes()

@@ -2,38 +2,46 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import operator
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pennyloom import schemas
 from pennyloom.functions.dates import month_start
 from pennyloom.ingest.feed import valid_records
 from pennyloom.ingest.merge import latest_versions
 from pennyloom.models import accounts, periods
 from pennyloom.models.transactions import enrich_transactions, spend_rows, stage_transactions
 from pennyloom.operators.columns import union_all
-from pennyloom.operators.joins import join_per_group
+from pennyloom.operators.joins import narrowing
 from pennyloom.rules import PayeeRules
-from pennyloom.sources.ledger_store import LedgerStore
-from pennyloom.sources.published import PublishedTable
+from pennyloom.sources.keyed import KeyedTable, by_hash
+from pennyloom.sources.ledger_store import LedgerStore, by_month, with_unknown_arrival
+from pennyloom.sources.published import Stamp
 from pennyloom.sources.scratch import materialize, temporary_results
 from pennyloom.sources.warehouse import Warehouse
 
-# The ledger columns that the reports below read. The log of edits keeps no others.
+# The ledger columns that the reports below read. The table of edits keeps no others.
 _MONEY_FIELDS = ("budget_id", "date", "amount", "cleared", "deleted")
 _MONTHLY_FIELDS = (*_MONEY_FIELDS, "payee_name", "category_name")
 _BALANCE_FIELDS = (*_MONEY_FIELDS, "account_id")
 
+_MONTH = "first_day_of_month"
+
 
 @dataclass(frozen=True)
 class MaintainedReport:
-    """A stored report over ``ledger``, which stays as it is, and all the feed records applied since.
+    """A stored report over ``ledger``, which it does not change, and all the feed records applied since.
 
     ``compute`` is the ordinary batch definition, and ``fields`` are the ledger columns that it reads. ``group`` names
     the report's key among those and ``first_day_of_month``. Only groups that a record enters or leaves are computed
     again, from their current rows, so any aggregate works and applying records twice or out of order does no harm.
+
+    A table of *edits* has the last record of each id for as long as that is newer than the ledger's row. It is always
+    written after the report, so work that is repeated after a stop finds the same groups again.
     """
 
     warehouse: Warehouse
@@ -42,55 +50,106 @@ class MaintainedReport:
     fields: Sequence[str]
     group: Sequence[str]
     compute: Callable[[DataFrame], DataFrame]
+    store: LedgerStore | None = None
     ledger_version: int = 0
 
     def over(self, store: LedgerStore) -> MaintainedReport:
         """The same report over a stored ledger as it is now. ``start`` brings its rows up to date."""
-        # The version is read first: a load that slips in between then costs one more rebuild, and is never missed.
-        return replace(self, ledger_version=store.table.version(), ledger=store.read())
+        return replace(self, store=store, ledger_version=store.table.version())
 
     def start(self) -> None:
-        """Compute the whole report, with the records applied so far, unless it is stored for this ledger version."""
-        report, stamp = self.warehouse.table(self.name), {"ledger": str(self.ledger_version)}
-        if report.has_stamp(stamp):
+        """Compute the report if it is not stored yet. Otherwise take in the ledger files rewritten since it was."""
+        reported, stamp = self._report.stamps().get("ledger"), {"ledger": str(self.ledger_version)}
+        self._edits.create(self._ledger_rows([]).schema)
+        if self._edits.has_stamp(stamp):
             return
-        current = self.ledger
-        if self._log.exists():
-            edits = self._log.read()
-            current = union_all([self.ledger.join(edits, "id", "left_anti"), latest_versions(edits)])
-        report.replace(self.compute(current.select(*self.ledger.columns)), stamp)
+        # After a stop between the two writes, the edits are the ones that lag.
+        known = int(self._edits.stamps().get("ledger", 0))
+        rewritten = self.store and known and self.store.table.rewritten_between(known, self.ledger_version)
+        with temporary_results(self.warehouse.spark):
+            if rewritten and reported == str(known):
+                before, after = (rows.select(*self._columns) for rows in rewritten)
+                overtaken = self._overtaken_by(after)
+                changed = before.union(after).groupBy(*self._columns).count().where("count = 1")
+                self._recompute(union_all([changed, overtaken]), self._edits_without(overtaken), stamp)
+            else:
+                overtaken = self._overtaken_by(self._ledger_rows())
+                edits = self._edits_without(overtaken)
+                self._report.replace(self._computed(self._ledger_rows(), edits, edits), stamp)
+            self._edits.swap(overtaken, self._edits.read([]), stamp)
 
     def read(self) -> DataFrame:
         """The report as it is stored now."""
-        return self.warehouse.table(self.name).read()
+        return self._report.read()
 
     def apply(self, feed: DataFrame) -> None:
-        """Merge the inserts, updates and deletes that a batch of feed records causes into the report.
-
-        The log keeps every version of an id, so a batch that is repeated after a stop finds the same groups again.
-        """
-        batch = self._log.append(latest_versions(valid_records(feed).select("id", "arrival", *self.fields)))
-        edits = self._log.read()
+        """Merge the inserts, updates and deletes that a batch of feed records causes into the report."""
         with temporary_results(self.warehouse.spark):
-            versions = _with_month(union_all([self.ledger, edits])).join(batch, "id", "left_semi")
-            touched = materialize(versions.select(*self.group).distinct(), "groups")
+            offered = latest_versions(valid_records(feed).select(*self._columns))
+            batch = materialize(offered, "batch", self.warehouse.spark)
+            # A record may move its row to another month, so the ids of all months are searched.
+            held = narrowing(batch, ["id"])(self._ledger_rows().union(self._edits.read())).join(batch, "id", "left_semi")
+            held = materialize(latest_versions(held), "held")
+            newer = batch.join(_loaded_since(batch, held), "id", "left_anti")
+            self._recompute(batch.union(held), self._edits_without(newer).union(newer))
+            self._edits.upsert(newer, operator.gt)
 
-            unedited = self._within(self.ledger, touched).join(edits, "id", "left_anti")
-            edited = self._within(latest_versions(edits), touched)
-            current = union_all([unedited, edited]).select(*self.ledger.columns)
-            untouched = join_per_group(self.read(), touched, self.group, "left_anti")
-            self.warehouse.table(self.name).replace(untouched.unionByName(self.compute(current)))
+    @property
+    def _columns(self) -> list[str]:
+        return ["id", "arrival", *self.fields]
+
+    @property
+    def _report(self) -> KeyedTable:
+        partitioning = by_month(_MONTH) if _MONTH in self.group else by_hash(*self.group)
+        return self.warehouse.keyed_table(self.name, self.group, partitioning)
 
     @property
-    def _log(self) -> PublishedTable:
-        return self.warehouse.table(f"{self.name}_edits")
+    def _edits(self) -> KeyedTable:
+        return self.warehouse.keyed_table(f"{self.name}_edits", ["id"], ranges=["budget_id", "id"])
+
+    def _ledger_rows(self, months: Collection[str] | None = None) -> DataFrame:
+        if self.store:
+            return self.store.table.read(months, self.ledger_version).select(*self._columns)
+        rows = with_unknown_arrival(self.ledger).select(*self._columns)
+        return rows if months is None else rows.where(by_month("date").value.isin(list(months)))
 
-    def _within(self, rows: DataFrame, groups: DataFrame) -> DataFrame:
-        return join_per_group(_with_month(rows), groups, self.group, "left_semi")
+    def _overtaken_by(self, ledger_rows: DataFrame) -> DataFrame:
+        return materialize(_loaded_since(self._edits.located(), ledger_rows), "overtaken")
+
+    def _edits_without(self, others: DataFrame) -> DataFrame:
+        return self._edits.read().join(others, "id", "left_anti")
+
+    def _computed(self, ledger_rows: DataFrame, all_edits: DataFrame, edits: DataFrame) -> DataFrame:
+        current = ledger_rows.join(all_edits, "id", "left_anti").unionByName(edits)
+        return materialize(self.compute(current.to(schemas.LEDGER)), "report-rows")
+
+    def _recompute(self, versions: DataFrame, edits: DataFrame, stamp: Stamp | None = None) -> None:
+        """Replace the groups of some versions of rows, reading only their months and range of budgets.
+
+        The report and its input pass the same filters, so a group that passes needlessly is computed again too. No
+        join on the group is needed then, and the rows of a hot group stay spread over the tasks that read them.
+        """
+        touched = materialize(_with_month(versions).select(*self.group).distinct(), "groups")
+        partitions, narrowed = self._report.partitions_of(touched), narrowing(touched, self.group)
+        in_budgets = F.col("budget_id").between(*touched.select(F.min("budget_id"), F.max("budget_id")).first())
+        is_near = (in_budgets | F.isnull("budget_id")) & self._report.partitioning.value.isin(partitions)
+
+        def in_scope(rows: DataFrame) -> DataFrame:
+            return narrowed(_with_month(rows).where(is_near))
+
+        ledger_rows = self._ledger_rows(partitions if _MONTH in self.group else None)
+        leaving = narrowed(self._report.located(partitions).where(is_near))
+        self._report.swap(leaving, self._computed(in_scope(ledger_rows), edits, in_scope(edits)), stamp)
 
 
 def _with_month(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("first_day_of_month", month_start("date"))
+    return rows.withColumn(_MONTH, month_start("date"))
+
+
+def _loaded_since(records: DataFrame, held: DataFrame) -> DataFrame:
+    """The records for whose id ``held`` has a version that arrived no earlier."""
+    others = held.select(F.col("id").alias("held_id"), F.col("arrival").alias("held_arrival"))
+    return records.join(others, F.expr("id = held_id AND arrival <= held_arrival"), "left_semi")
 
 
 def spend_report(warehouse: Warehouse, ledger: DataFrame, rules: PayeeRules) -> MaintainedReport:

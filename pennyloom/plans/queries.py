@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pennyloom.ingest import feed, history
-from pennyloom.ingest.merge import rows_to_load
+from pennyloom.ingest.merge import rows_to_load, upsert
 from pennyloom.operators.columns import union_all
-from pennyloom.plans import archive, loading, maintenance, scheduled
+from pennyloom.plans import archive, backfill, copies, loading, maintenance, nightly, scheduled
 from pennyloom.plans.answering import DIGEST, answer_call_log
 from pennyloom.plans.build import Build
 from pennyloom.plans.restore import restore_archive, restore_responses
@@ -49,8 +49,7 @@ def export_daily_csv(
     """
     warehouse = Warehouse(spark, warehouse_dir)
     restore_responses(warehouse, Dataset(spark, data_dir))
-    with loading.screened_records(warehouse) as records:
-        return loading.export_recent_days(warehouse, records, today)
+    return loading.export_landed(warehouse, today)
 
 
 def ingest_incremental(
@@ -77,6 +76,30 @@ def ingest_full_refresh(
     return warehouse.ledger.read()
 
 
+def load_run_log(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """What each nightly load did to each budget, when the responses are loaded run by run.
+
+    A run handles only the responses fetched since the one before it, so its figures show what that night changed.
+    """
+    return nightly.run_nightly_loads(_ready_to_load(Dataset(spark, data_dir), warehouse_dir))
+
+
+def ledger_change_feed(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, now: datetime = SNAPSHOT_TIME
+) -> DataFrame:
+    """The rows that a routine load and a payee correction changed.
+
+    Upserting just these brings a copy of the starting ledger up to date.
+    """
+    data = Dataset(spark, data_dir)
+    warehouse = _ready_to_load(data, warehouse_dir)
+    changes = copies.ChangeFeed(warehouse)
+    changes.start_at(warehouse.ledger.table.version())
+    loading.ingest(warehouse, scheduled.at_home(now).date(), now)
+    warehouse.ledger.correct_payees(data.payee_rules, now.isoformat())
+    return changes.next_changes()
+
+
 def bootstrap_ledger(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, now: datetime = SNAPSHOT_TIME
 ) -> DataFrame:
@@ -136,13 +159,15 @@ def ledger_lookups(
 def database_ledger_sync(
     spark: SparkSession, data_dir: str, url: str | None = None, now: datetime = SNAPSHOT_TIME
 ) -> DataFrame:
-    """Load the ledger into a database, upsert the feed there, and read the table back.
+    """Bring a database table to the ledger with the feed merged into it, and read the table back.
 
+    Only rows that differ from the table's are written, so a repeat writes none.
     The database is ``url``, else the one in ``DATABASE_URL_SETTING``, else, on one machine, an embedded one.
     """
     data = Dataset(spark, data_dir)
     database = DatabaseLedger(spark, url or spark.conf.get(DATABASE_URL_SETTING, None) or embedded_database_url(spark))
-    loading.sync_database(database, data.ledger, rows_to_load(feed.valid_records(data.table("feed_records")), now))
+    winners = rows_to_load(feed.valid_records(data.table("feed_records")), now)
+    copies.sync_database(database, upsert(data.ledger, winners))
     return database.read()
 
 
@@ -156,6 +181,17 @@ def read_export_archive(spark: SparkSession, data_dir: str, warehouse_dir: str |
     return archive.read_archive(warehouse)
 
 
+def backfill_from_archive(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """The transactions that only the CSV archive held, as they are inserted into the stored ledger.
+
+    A load that fails after its export leaves such transactions behind.
+    """
+    data, warehouse = Dataset(spark, data_dir), Warehouse(spark, warehouse_dir)
+    warehouse.ledger.start_from(data.ledger)
+    restore_archive(warehouse, data)
+    return backfill.backfill(warehouse, data.table("export_files"))
+
+
 def replace_export_window(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, today: date = SNAPSHOT_DAY
 ) -> DataFrame:

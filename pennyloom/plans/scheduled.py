@@ -63,5 +63,5 @@ def scheduled_run(
     build = Build(warehouse, warehouse.ledger.read(), today, payee_rules, category_rules)
     warehouse.once(run, "build", build.build_all)
     if is_digest_time(run_at):
-        digest = weekly_digest(build.ledger, today).join(build.failures(), "budget_id", "left_anti")
+        digest = weekly_digest(build.ledger, today, payee_limit=None).join(build.failures(), "budget_id", "left_anti")
         warehouse.once(run, "digest", lambda: publish_digest(warehouse, digest))

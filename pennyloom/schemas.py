@@ -88,6 +88,9 @@ CHAT_EVENTS = _struct(
 CHAT_MESSAGES = _struct(
     message_id=LONG, budget_id=LONG, conversation_key=TEXT, sent_at=INSTANT, role=TEXT, content=TEXT
 )
+DIALOG_QUESTIONS = _struct(question_id=LONG, budget_id=LONG, conversation_key=TEXT, asked_at=INSTANT, text=TEXT)
+CALL = _struct(tool_name=TEXT, start_date=DATE, end_date=DATE, category_filter=TEXT, payee_filter=TEXT, row_limit=LONG)
+DIALOG_LABELS = _struct(question_id=LONG, calls=ArrayType(CALL))
 PAYEE_RULES = _struct(rule_id=LONG, priority=INT, pattern=TEXT, corrected_name=TEXT)
 CATEGORY_RULES = _struct(rule_id=LONG, rule_kind=TEXT, pattern=TEXT)
 
@@ -99,6 +102,8 @@ TABLES = {
     "tool_calls": TOOL_CALLS,
     "chat_events": CHAT_EVENTS,
     "chat_messages": CHAT_MESSAGES,
+    "dialog_questions": DIALOG_QUESTIONS,
+    "dialog_labels": DIALOG_LABELS,
     "payee_rules": PAYEE_RULES,
     "category_rules": CATEGORY_RULES,
 }

@@ -47,9 +47,9 @@ def _identity(path: str) -> list[Column]:
 
 
 def read_files(spark: SparkSession, root: str) -> DataFrame:
-    """One row per non-empty file in the archive: the ``FILE`` columns and its ``content``."""
+    """One row per non-empty file in the archive: the ``FILE`` columns, its ``modified_at`` and its ``content``."""
     files = spark.read.options(pathGlobFilter="*.csv", recursiveFileLookup=True).load(root, "binaryFile")
-    return files.select(*_identity("path"), F.col("content").cast("string"))
+    return files.select(*_identity("path"), files.modificationTime.alias("modified_at"), files.content.cast("string"))
 
 
 def budget_files(spark: SparkSession, root: str) -> DataFrame:
@@ -69,7 +69,7 @@ def _unquoted(field: Column) -> Column:
 
 
 def split_records(files: DataFrame) -> DataFrame:
-    """Every record in the files: its file, its ``text``, its raw ``fields`` and whether it is ``complete``.
+    """Every record in the files: its file, ``position``, ``text`` and raw ``fields``, and whether it is ``complete``.
 
     ``places`` says where the file's header puts ``budget_id`` and each record field, -1 if nowhere.
     """
@@ -79,13 +79,14 @@ def split_records(files: DataFrame) -> DataFrame:
     wanted = F.lit(["budget_id", *schemas.RECORD_FIELDS])
     described = headed.select(
         *FILE,
+        "modified_at",
         F.size("header").alias("width"),
         F.transform(wanted, lambda name: F.array_position("header", name).cast("int") - 1).alias("places"),
         "lines",
     )
-    records = described.withColumn("text", F.explode(F.slice("lines", 2, F.size("lines"))))
+    records = described.select("*", F.posexplode(F.slice("lines", 2, F.size("lines"))).alias("position", "text"))
     split = with_computed_once(records, "fields", _raw_fields(F.col("text")))
-    return split.select(*FILE, "places", "text", "fields", (F.size("fields") == F.col("width")).alias("complete"))
+    return split.withColumn("complete", F.size("fields") == F.col("width")).drop("lines", "width")
 
 
 def _typed(text: Column, data_type: DataType) -> Column:
@@ -98,8 +99,8 @@ def _typed(text: Column, data_type: DataType) -> Column:
     return null_if_empty(text)
 
 
-def typed_records(split: DataFrame) -> DataFrame:
-    """The complete records with the ledger's types. Empty, absent and malformed values are null."""
+def typed_records(split: DataFrame, *kept: str) -> DataFrame:
+    """The complete records with the ledger's types, and any ``kept`` columns. Empty and malformed values are null."""
     picked = F.transform(F.transform("places", lambda place: F.get("fields", place)), _unquoted)
     values = F.col("values")
     return split.where("complete").withColumn("values", picked).select(
@@ -110,6 +111,7 @@ def typed_records(split: DataFrame) -> DataFrame:
             _typed(values[place], data_type).alias(name)
             for place, (name, data_type) in enumerate(schemas.RECORD_TYPES.items(), start=1)
         ),
+        *kept,
     )
 
 

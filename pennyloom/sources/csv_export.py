@@ -28,26 +28,27 @@ def day_folder(day: Column | str) -> Column:
     return F.date_format(day, "/".join(f"'{name}='{pattern}" for name, pattern in _FOLDER_PARTS.items()))
 
 
-def _days(start: date, end: date) -> list[date]:
+def days_from(start: date, end: date) -> list[date]:
+    """All days from ``start`` to ``end``."""
     return [start + timedelta(days=offset) for offset in range((end - start).days + 1)]
 
 
-def replace_days(records: DataFrame, root: str, start: date, end: date) -> DataFrame:
-    """Make every day from ``start`` to ``end`` hold exactly the records dated on it, and return what they hold.
+def replace_days(records: DataFrame, root: str, days: Sequence[date]) -> DataFrame:
+    """Make each of these days hold exactly the records dated on it, and return what they hold.
 
     Files have a header in alphabetical order, and nested values are written as JSON. A day without records
-    is left with a header alone. No folder outside the range is touched, and a rerun leaves the same rows.
+    is left with a header alone. No other folder is touched, and a rerun leaves the same rows.
     ``records`` is read twice, so it should be cached or stored.
     """
     spark = records.sparkSession
     header = sorted(records.columns)
-    rows = encode_nested(records.where(F.col("date").between(start, end))).select(*map(quoted, header))
+    rows = encode_nested(records.where(F.col("date").isin(list(days)))).select(*map(quoted, header))
     _overwrite_folders(rows.withColumns(_folder_columns("date")), root, header=True)
 
     filled = {row.date for row in rows.select("date").distinct().collect()}
-    if idle := [day for day in _days(start, end) if day not in filled]:
+    if idle := [day for day in days if day not in filled]:
         _overwrite_folders(_header_lines(spark, header, idle), root, header=False)
-    return _read_days(spark, root, start, end, rows.schema)
+    return _read_days(spark, root, days, rows.schema)
 
 
 def _header_lines(spark: SparkSession, header: Sequence[str], days: Sequence[date]) -> DataFrame:
@@ -70,9 +71,9 @@ def _overwrite_folders(rows: DataFrame, root: str, *, header: bool) -> None:
     )
 
 
-def _read_days(spark: SparkSession, root: str, start: date, end: date, schema: StructType) -> DataFrame:
-    folders = [f"{root}/year={day.year:04}/month={day.month:02}/day={day.day:02}" for day in _days(start, end)]
-    rows = spark.read.options(**_DIALECT).csv(folders, schema, header=True, multiLine=True)
+def _read_days(spark: SparkSession, root: str, days: Sequence[date], schema: StructType) -> DataFrame:
+    folders = [f"{root}/year={day.year:04}/month={day.month:02}/day={day.day:02}" for day in days]
+    rows = spark.read.options(**_DIALECT, maxColumns=len(schema) + 1).csv(folders, schema, header=True, multiLine=True)
     texts = {field.name: null_if_empty(quoted(field.name)) for field in schema if field.dataType == StringType()}
     folder = F.regexp_extract("_metadata.file_path", r"(year=\d+/month=\d+/day=\d+)/[^/]+$", 1)
     return rows.withColumns({"folder": folder} | texts)

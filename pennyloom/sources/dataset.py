@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pennyloom import schemas
 from pennyloom.rules import CategoryRules, PayeeRules
 from pennyloom.session import configure
+from pennyloom.sources.landing import ANY_FILE_AGE
 
 # The moment at which the ready-made queries look at a snapshot, unless their caller names another.
 SNAPSHOT_TIME = datetime(2025, 7, 20, 14, tzinfo=UTC)
@@ -32,7 +33,8 @@ class Dataset:
 
     def stream(self, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
         """One of the tables as a stream. If the table is a folder, files added to it later are picked up too."""
-        reader = self.spark.readStream.schema(schemas.TABLES[name]).option("maxFilesPerTrigger", files_per_batch)
+        options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": ANY_FILE_AGE}
+        reader = self.spark.readStream.schema(schemas.TABLES[name]).options(**options)
         # A stream takes a single file only if its path is a glob, which the braces make it.
         return reader.parquet(f"{self.folder}/{{{name}}}.parquet")
 

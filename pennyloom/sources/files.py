@@ -50,9 +50,12 @@ class Folder:
 
     def glob(self, pattern: str) -> list[str]:
         """The sorted relative paths that match a pattern like ``year=*/month=*``."""
-        depth = pattern.count("/") + 1
-        found = (status.getPath().toString() for status in self._file_system.globStatus(self._at(pattern)) or [])
-        return sorted("/".join(path.split("/")[-depth:]) for path in found)
+        return sorted(self.sizes(pattern))
+
+    def sizes(self, pattern: str) -> dict[str, int]:
+        """The relative paths that match a pattern, with their sizes in bytes."""
+        depth, found = pattern.count("/") + 1, self._file_system.globStatus(self._at(pattern)) or []
+        return {"/".join(status.getPath().toString().split("/")[-depth:]): status.getLen() for status in found}
 
     def read_text(self, name: str) -> str:
         """The content of a small file."""

@@ -17,6 +17,9 @@ from pennyloom.sources.loose_files import write_files
 
 _JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX", "timeZone": "UTC"}
 
+# By default a stream passes over files that are a week older than its newest, as one that is moved in may be.
+ANY_FILE_AGE = "36500d"
+
 _UNREADABLE = "unreadable_text"
 _ENVELOPE = StructType([*schemas.API_RESPONSES.fields, StructField(_UNREADABLE, schemas.TEXT)])
 
@@ -41,17 +44,12 @@ def stream_landed(
     spark: SparkSession, folder: str, schema: StructType, files_per_batch: int | None = None
 ) -> DataFrame:
     """The documents of a landing folder as a stream."""
-    reader = spark.readStream.options(**_JSON_OPTIONS)
+    reader = spark.readStream.options(**_JSON_OPTIONS, maxFileAge=ANY_FILE_AGE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.json(folder, schema, columnNameOfCorruptRecord=_UNREADABLE)
 
 
-def read_responses(spark: SparkSession, folder: str) -> DataFrame:
-    """The API responses in a landing folder."""
-    return _as_responses(read_landed(spark, folder, _ENVELOPE))
-
-
 def read_response_files(spark: SparkSession, folder: str) -> DataFrame:
     """The API responses in a folder whose files hold one document each, however it is spread over lines."""
     files = spark.read.load(folder, "binaryFile", pathGlobFilter="*.json")

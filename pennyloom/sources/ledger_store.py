@@ -1,15 +1,13 @@
 """The stored ledger: one row per transaction id, in Parquet partitioned by month.
 
-Month folders take the place of an index on the date. Inside the files, rows are sorted by category and
-payee, so Parquet's page statistics serve lookups by those. A load rewrites only the months that lose a row,
-and those that many small loads have left in pieces.
+Month folders take the place of an index on the date. A large month is cut into files by ranges of budgets, and a
+change rewrites only the files that hold a changed row. Inside the files, rows are sorted by category and payee, so
+Parquet's page statistics serve lookups by those.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_right
 from datetime import date
-from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,32 +15,32 @@ from pyspark.sql.types import StructField, StructType
 
 from pennyloom import schemas
 from pennyloom.functions.dates import year_month
-from pennyloom.operators.joins import narrowed_to
 from pennyloom.rules import PayeeRules
-from pennyloom.sources.published import PublishedTable
+from pennyloom.sources.keyed import KeyedTable, Precedence
+from pennyloom.sources.published import Partitioning
 from pennyloom.sources.scratch import cached
 
 UNDATED = "undated"
 
-# Ids of replaced rows are broadcast up to this size; the others meet the stored rows in a shuffle.
-MAX_BROADCAST_BYTES = 128 * 2**20
-_OVERHEAD_BYTES_PER_ID = 96
+_STORED = StructType([*schemas.LEDGER.fields, StructField("arrival", schemas.ARRIVAL)])
 
-_STORED = StructType(
-    [*schemas.LEDGER.fields, StructField("arrival", schemas.ARRIVAL), StructField("month", schemas.TEXT)]
-)
 
+def by_month(day: Column | str) -> Partitioning:
+    """One partition for each YYYY-MM of a date, and ``UNDATED``."""
+    return Partitioning("month", F.coalesce(year_month(day), F.lit(UNDATED)))
 
-def month_partition(day: Column | str) -> Column:
-    """The name of the partition for a date: its YYYY-MM, or ``UNDATED``."""
-    return F.coalesce(year_month(day), F.lit(UNDATED))
+
+def with_unknown_arrival(ledger: DataFrame) -> DataFrame:
+    """A ledger whose rows count as older than any record."""
+    return ledger.withColumn("arrival", F.lit(None).cast(schemas.ARRIVAL)).select(*_STORED.names)
 
 
 class LedgerStore:
     """Reads and changes the ledger at one path. Every change becomes visible at once or not at all."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.table = PublishedTable(spark, path, partition_column="month")
+        layout = {"ranges": ["budget_id", "date", "id"], "order": ["category_name", "payee_name", "date"]}
+        self.table = KeyedTable(spark, path, ["id"], by_month("date"), **layout)
 
     def ensure(self) -> None:
         """Create the empty ledger unless one exists."""
@@ -51,38 +49,29 @@ class LedgerStore:
     def start_from(self, ledger: DataFrame) -> None:
         """Create the ledger with the given rows, unless one exists."""
         if not self.table.exists():
-            added = {"arrival": F.lit(None).cast(schemas.ARRIVAL), "month": month_partition("date")}
-            self.table.replace(_sorted(_by_month(ledger.withColumns(added))))
+            self.table.replace(with_unknown_arrival(ledger))
 
     def read(self) -> DataFrame:
         """The whole ledger."""
-        return self.table.read().select(*schemas.LEDGER.names)
+        return self.table.read().drop("arrival")
 
     def lookup(self, start: date, end: date, category: str | None = None, payee: str | None = None) -> DataFrame:
         """Rows dated ``start`` to ``end``, optionally of one exact category or payee; other months go unread."""
-        months = F.col("month").between(month_partition(F.lit(start)), month_partition(F.lit(end)))
-        rows = self.table.read().where(months & F.col("date").between(start, end))
+        months = {month for month in self.table.partitions() if start.isoformat()[:7] <= month <= end.isoformat()[:7]}
+        rows = self.table.read(months).where(F.col("date").between(start, end))
         if category is not None:
             rows = rows.where(F.col("category_name") == category)
         if payee is not None:
             rows = rows.where(F.col("payee_name") == payee)
-        return rows.select(*schemas.LEDGER.names)
+        return rows.drop("arrival")
 
-    def upsert(self, rows: DataFrame, *, keep_newer: bool = False) -> None:
+    def upsert(self, rows: DataFrame, precedence: Precedence | None = None) -> None:
         """Insert new ids and replace known ones whole; all other rows stay.
 
-        ``rows`` holds each id once, with the ledger's columns and ``arrival``. With ``keep_newer``, a row
+        ``rows`` holds each id once, with the ledger's columns and ``arrival``. With a ``precedence``, a row
         does not replace a stored one that arrived later, so the order of loads does not matter.
         """
-        stored, fragmented = self.table.read(), self.table.fragmented_partitions()
-        with (
-            cached(rows.withColumn("month", month_partition("date")).select(*_STORED.names)) as incoming,
-            cached(_known_ids(stored, incoming, keep_newer=keep_newer)) as known,
-        ):
-            copied, reshuffled, months = _staying_rows(stored, known.where("is_replaced"), fragmented)
-            added = incoming.join(known.where(~F.col("is_replaced")), "id", "left_anti") if keep_newer else incoming
-            rewritten = copied.unionByName(_by_month(reshuffled.unionByName(added)))
-            self.table.replace_partitions(_sorted(rewritten), months)
+        self.table.upsert(rows.select(*_STORED.names), precedence)
 
     def correct_payees(self, rules: PayeeRules, run_id: str) -> None:
         """Rewrite the raw payee names by the rules, once per ``run_id``.
@@ -92,47 +81,6 @@ class LedgerStore:
         stamp = {"correct_payees": run_id}
         if self.table.has_stamp(stamp):
             return
-        corrected = rules.correct(self.table.read().withColumn("old_name", F.col("payee_name")))
-        renamed = corrected.where(F.col("payee_name") != F.col("old_name"))
-        months = [row.month for row in renamed.select("month").distinct().collect()]
-        # No row changes its month, so the files are rewritten without a shuffle.
-        self.table.replace_partitions(_sorted(corrected.where(F.col("month").isin(months))), months, stamp)
-
-
-def _known_ids(stored: DataFrame, incoming: DataFrame, *, keep_newer: bool) -> DataFrame:
-    """The incoming ids that are stored already, with the ``month`` that holds them and whether each ``is_replaced``."""
-    offered = incoming.select("id", F.col("arrival").alias("offered"))
-    is_newer = F.col("arrival").isNull() | (F.col("offered") > F.col("arrival"))
-    known = narrowed_to(stored, incoming, ["id"]).join(offered, "id")
-    return known.select("id", "month", (is_newer if keep_newer else F.lit(True)).alias("is_replaced"))
-
-
-def _staying_rows(
-    stored: DataFrame, replaced: DataFrame, fragmented: list[str]
-) -> tuple[DataFrame, DataFrame, list[str]]:
-    """What stays of the months that lose rows or are ``fragmented``.
-
-    Returns the part that needs no shuffle, the part that does, and those months.
-
-    Even a huge load takes only a few rows from each old month. So the months that lose least get their ids by
-    broadcast, as many of them as fit ``MAX_BROADCAST_BYTES``, and their files are simply copied through a filter.
-    """
-    # A join's hash table holds each id twice.
-    size = F.sum(2 * F.octet_length("id") + _OVERHEAD_BYTES_PER_ID).alias("size")
-    losses = dict.fromkeys(fragmented, 0) | dict(replaced.groupBy("month").agg(size).collect())
-    months = sorted(losses, key=losses.get)
-    fitting = bisect_right(list(accumulate(losses[month] for month in months)), MAX_BROADCAST_BYTES)
-
-    is_light, is_heavy = F.col("month").isin(months[:fitting]), F.col("month").isin(months[fitting:])
-    copied = stored.where(is_light).join(F.broadcast(replaced.where(is_light).select("id")), "id", "left_anti")
-    reshuffled = stored.where(is_heavy).join(replaced.where(is_heavy), "id", "left_anti")
-    return copied, reshuffled, months
-
-
-def _sorted(rows: DataFrame) -> DataFrame:
-    return rows.select(*_STORED.names).sortWithinPartitions("month", "category_name", "payee_name", "date")
-
-
-def _by_month(rows: DataFrame) -> DataFrame:
-    """Rebalancing gives a small month one file and cuts a large one into many."""
-    return rows.hint("rebalance", "month")
+        corrected = rules.correct(self.table.located().withColumn("old_name", F.col("payee_name")))
+        with cached(corrected.where(F.col("payee_name") != F.col("old_name"))) as renamed:
+            self.table.swap(renamed, renamed, stamp)

@@ -9,6 +9,9 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import cache
+from itertools import groupby
+from operator import itemgetter
 
 import pyarrow as pa
 from pyarrow import fs
@@ -22,21 +25,23 @@ def _arrow_uri(spark: SparkSession, folder: str) -> str:
 
 
 def write_files(files: DataFrame, folder: str) -> None:
-    """Write each row's ``content`` to the relative path ``name``. A retried task writes the same files again."""
+    """Write each row's ``content`` to the relative path ``name``. A retried task writes the same files again.
+
+    Consecutive rows of a task that have the same name are the fragments of one file, which is never held whole.
+    """
     spark = files.sparkSession
     uri = _arrow_uri(spark, folder)
     Folder(spark, folder).create()
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, root = fs.FileSystem.from_uri(uri)
-        for batch in batches:
-            paths = [f"{root}/{name}" for name in batch["name"].to_pylist()]
-            for parent in {path.rpartition("/")[0] for path in paths}:
-                file_system.create_dir(parent)
-            for path, content in zip(paths, batch["content"], strict=True):
-                with file_system.open_output_stream(path, compression=None) as stream:
-                    stream.write(content.as_buffer())
-            yield batch.select(["name"])
+        create_once = cache(file_system.create_dir)
+        rows = (row for batch in batches for row in zip(batch["name"].to_pylist(), batch["content"], strict=True))
+        for name, fragments in groupby(rows, itemgetter(0)):
+            create_once(f"{root}/{name}".rpartition("/")[0])
+            with file_system.open_output_stream(f"{root}/{name}", compression=None) as stream:
+                stream.writelines(content.as_buffer() for _, content in fragments)
+        return iter(())
 
     files.select("name", "content").mapInArrow(write, "name string").write.save(format="noop", mode="append")
 

@@ -2,9 +2,9 @@
 
 Overwriting Parquet in place loses rows if the job stops halfway, and is impossible while the job reads the
 same table. So every write goes to a new folder, and then one small numbered file publishes the list of
-folders that now make up the table::
+files that now make up the table::
 
-    <table>/data/write=<unique>/[<partition column>=<value>/]part-*.parquet
+    <table>/data/write=<unique>/[<partition name>=<value>/]part-*.parquet
     <table>/versions/<n>.json
 
 A stopped write is never seen, and readers of an earlier version are not disturbed. Nothing is ever removed;
@@ -15,11 +15,12 @@ from __future__ import annotations
 
 import json
 from collections import Counter
-from collections.abc import Callable, Collection, Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
+from typing import NamedTuple
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from pennyloom.operators.joins import join_per_group
@@ -28,32 +29,45 @@ from pennyloom.sources.files import Folder
 # Who wrote, and which of its runs or micro-batches it was, like ``{"history_stream": "17"}``.
 Stamp = Mapping[str, str]
 
-# Every append adds a folder. A table that has gathered this many is rewritten as one.
-MAX_APPENDS = 200
+# Once this many writes have left files below this size in a partition, the next write merges those files.
+MAX_SMALL_WRITES = 20
+SMALL_FILE_BYTES = 8 << 20
 
-# A partition that is spread over this many folders counts as fragmented.
-MAX_FOLDERS_PER_PARTITION = 20
+
+class Partitioning(NamedTuple):
+    """The ``name`` of a table's partition folders, and each row's ``value``: a non-null text fit for a folder name."""
+
+    name: str
+    value: Column
 
 
 @dataclass(frozen=True)
 class _Version:
     number: int = 0
     schema: dict | None = None
-    folders: list[str] = field(default_factory=list)
+    file_sizes: dict[str, int] = field(default_factory=dict)
     stamps: dict[str, str] = field(default_factory=dict)
 
 
+def _folder_of(file: str) -> str:
+    return file.rpartition("/")[0]
+
+
+def _partition_of(file: str) -> str:
+    return _folder_of(file).partition("/")[2].partition("=")[2]
+
+
 class PublishedTable:
-    """A Parquet table, optionally partitioned by a non-null text column with values fit for folder names.
+    """A Parquet table. Its writers may give it a partitioning, of which readers need not know.
 
     Writes may carry a stamp, which is published together with their rows. A restarted job asks
     ``has_stamp`` and so never applies the same change twice.
     """
 
-    def __init__(self, spark: SparkSession, path: str, partition_column: str | None = None) -> None:
+    def __init__(self, spark: SparkSession, path: str, partitioning: Partitioning | None = None) -> None:
         self.spark = spark
         self.path = path
-        self.partition_column = partition_column
+        self.partitioning = partitioning
         self._data = Folder(spark, f"{path}/data")
         self._versions = Folder(spark, f"{path}/versions")
 
@@ -63,93 +77,127 @@ class PublishedTable:
 
     def version(self) -> int:
         """The number of the current version, which rises with every write."""
-        return self._current().number
+        # Versions are numbered without gaps, so the newest is found without listing a long history.
+        number, step = 0, 1
+        while step:
+            if self._versions.has(f"{number + step}.json"):
+                number, step = number + step, step * 2
+            else:
+                step //= 2
+        return number
+
+    def stamps(self) -> Stamp:
+        """The last stamp of each writer."""
+        return self._load().stamps
 
     def has_stamp(self, stamp: Stamp) -> bool:
         """Whether the last write of the stamp's writer carried this stamp."""
-        return stamp.items() <= self._current().stamps.items()
+        return stamp.items() <= self.stamps().items()
 
-    def create(self, schema: StructType) -> None:
-        """Publish the table without rows, unless it exists."""
-        if not self.exists():
-            self._publish(_Version(), schema, [])
+    def partitions(self) -> list[str]:
+        """The sorted values of the partitions that have rows."""
+        return sorted(set(map(_partition_of, self._load().file_sizes)))
 
-    def read(self) -> DataFrame:
-        """The rows of the current version. Later writes do not change the result."""
-        version = self._current()
-        if version.schema is None:
-            raise FileNotFoundError(f"no table has been published at {self.path}")
-        return self._scan(StructType.fromJson(version.schema), version.folders)
+    def partitions_of(self, rows: DataFrame) -> list[str] | None:
+        """The partitions that some rows belong in; None, which stands for all, without a partitioning."""
+        return self.partitioning and [value for (value,) in rows.select(self.partitioning.value).distinct().collect()]
 
-    def replace(self, rows: DataFrame, stamp: Stamp | None = None) -> None:
-        """Make ``rows`` the whole table. They may be derived from the table itself."""
-        self._publish(self._current(), rows.schema, self._write(rows), stamp)
+    def create(self, schema: StructType, stamp: Stamp | None = None) -> None:
+        """Publish the table without rows, unless it exists."""
+        if not self.exists():
+            self._publish(_Version(), schema, {}, stamp)
 
-    def replace_partitions(self, rows: DataFrame, values: Collection[str], stamp: Stamp | None = None) -> None:
-        """Empty the named partitions and add ``rows``, each to its own partition, as one change."""
-        version = self._current()
-        replaced = {f"{self.partition_column}={value}" for value in values}
-        kept = [folder for folder in version.folders if folder.rpartition("/")[2] not in replaced]
-        self._publish(version, rows.schema, kept + self._write(rows), stamp)
+    def read(self, partitions: Collection[str] | None = None, version: int | None = None) -> DataFrame:
+        """The rows of all or some partitions, by default as they are now. Later writes do not change the result."""
+        state = self._load(version)
+        files = [file for file in state.file_sizes if partitions is None or _partition_of(file) in partitions]
+        return self._scan(state, files)
 
-    def append(
-        self, rows: DataFrame, stamp: Stamp | None = None, condense: Callable[[DataFrame], DataFrame] | None = None
-    ) -> DataFrame:
-        """Add ``rows`` to the table, creating it if need be, and return just those rows as stored.
+    def rewritten_between(self, earlier: int, later: int) -> tuple[DataFrame, DataFrame] | None:
+        """The rows of the files that only the one version has, and of those that only the other has.
 
-        When the earlier appends are merged, ``condense`` may drop the rows that later ones have superseded.
+        Every row that changed is among them. None if a retention policy has removed some of the files.
         """
-        if len(self._current().folders) >= MAX_APPENDS:
-            self.replace((condense(self.read()) if condense else self.read()).hint("rebalance"))
-        version, added = self._current(), self._write(rows)
-        self._publish(version, rows.schema, version.folders + added, stamp)
-        return self._scan(rows.schema, added)
+        before, after = self._load(earlier), self._load(later)
+        gone, new = before.file_sizes.keys() - after.file_sizes, after.file_sizes.keys() - before.file_sizes
+        if not all(map(self._data.has, set(map(_folder_of, gone)))):
+            return None
+        return self._scan(after, gone), self._scan(after, new)
+
+    def replace(self, rows: DataFrame, stamp: Stamp | None = None) -> None:
+        """Make ``rows`` the whole table. They may be derived from the table itself."""
+        self._publish(self._load(), rows.schema, self._write(self._arranged(rows)), stamp)
+
+    def clear(self, partitions: Collection[str] | None = None, stamp: Stamp | None = None) -> None:
+        """Take the rows of all or some partitions out of the table."""
+        state = self._load()
+        emptied = self.partitions() if partitions is None else partitions
+        kept = {file: size for file, size in state.file_sizes.items() if _partition_of(file) not in emptied}
+        self._publish(state, StructType.fromJson(state.schema), kept, stamp)
+
+    def append(self, rows: DataFrame, stamp: Stamp | None = None) -> None:
+        """Add ``rows`` to the table, creating it if need be."""
+        state = self._load()
+        if scraps := self._scraps(state):
+            rows = rows.unionByName(self._scan(state, scraps)).hint("rebalance")
+        self._replace_files(state, scraps, self._arranged(rows), stamp)
+
+    def unknown(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+        """The rows whose key the table does not hold. Rows with equal keys must belong in the same partition."""
+        if not self.exists():
+            return rows
+        return join_per_group(rows, self.read(self.partitions_of(rows)).select(*key), key, "left_anti")
 
     def append_new(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Add one row for each key that the table does not hold yet, so a repeat changes nothing."""
-        fresh = rows.dropDuplicates(list(key))
-        if self.exists():
-            fresh = join_per_group(fresh, self.read().select(*key), key, "left_anti")
-        self.append(fresh)
-
-    def fragmented_partitions(self) -> list[str]:
-        """The partitions that so many writes have added to that they should be rewritten as one folder."""
-        folders = Counter(folder.rpartition("=")[2] for folder in self._current().folders)
-        return [value for value, number in folders.items() if number >= MAX_FOLDERS_PER_PARTITION]
+        self.append(self.unknown(rows.dropDuplicates(list(key)), key))
 
     def unused_folders(self) -> list[str]:
-        """Folders that the current version does not read: those of earlier versions and stopped writes."""
-        used = set(self._current().folders)
-        written = (folder for write in self._data.names() for folder in self._folders_of(write) or [write])
+        """Folders of which the current version reads nothing: those of earlier versions and stopped writes."""
+        used = set(map(_folder_of, self._load().file_sizes))
+        written = (folder for write in self._data.names() for folder in self._data.glob(f"{write}/*=*") or [write])
         return [f"{self._data.path}/{folder}" for folder in written if folder not in used]
 
-    def _current(self) -> _Version:
-        # Versions are numbered without gaps, so the newest is found without listing a long history.
-        number, step = 0, 1
-        while step:
-            if self._versions.has(f"{number + step}.json"):
-                number, step = number + step, step * 2
-            else:
-                step //= 2
+    def _load(self, number: int | None = None) -> _Version:
+        number = self.version() if number is None else number
         return _Version(**json.loads(self._versions.read_text(f"{number}.json"))) if number else _Version()
 
-    def _scan(self, schema: StructType, folders: list[str]) -> DataFrame:
-        if not folders:
+    def _scan(self, state: _Version, files: Collection[str]) -> DataFrame:
+        if state.schema is None:
+            raise FileNotFoundError(f"no table has been published at {self.path}")
+        schema = StructType.fromJson(state.schema)
+        if not files:
             # A limit of 0 tells Catalyst that there are no rows, so it drops joins against them.
-            return self.spark.range(0).to(schema.toNullable()).limit(0)
-        paths = (f"{self._data.path}/{folder}" for folder in folders)
-        return self.spark.read.schema(schema).option("basePath", self._data.path).parquet(*paths).select(*schema.names)
-
-    def _write(self, rows: DataFrame) -> list[str]:
-        write = f"write={uuid4().hex}"
-        rows.write.parquet(f"{self._data.path}/{write}", partitionBy=self.partition_column)
-        return self._folders_of(write)
-
-    def _folders_of(self, write: str) -> list[str]:
-        if self.partition_column is None:
-            return [write]
-        return [f"{write}/{name}" for name in self._data.names(write) if "=" in name]
-
-    def _publish(self, after: _Version, schema: StructType, folders: list[str], stamp: Stamp | None = None) -> None:
-        version = _Version(after.number + 1, schema.jsonValue(), folders, {**after.stamps, **(stamp or {})})
-        self._versions.publish_text(f"{version.number}.json", json.dumps(asdict(version)))
+            return self.spark.range(0).drop("id").to(schema.toNullable()).limit(0)
+        return self.spark.read.schema(schema).parquet(*(f"{self._data.path}/{file}" for file in sorted(files)))
+
+    def _scraps(self, state: _Version) -> list[str]:
+        """The small files of the partitions that have too many."""
+        small = [file for file, size in state.file_sizes.items() if size < SMALL_FILE_BYTES]
+        writes = Counter({_folder_of(file): _partition_of(file) for file in small}.values())
+        return [file for file in small if writes[_partition_of(file)] >= MAX_SMALL_WRITES]
+
+    @property
+    def _folder_columns(self) -> dict[str, Column]:
+        return dict([self.partitioning] if self.partitioning else [])
+
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        """Deal rows to the tasks that write them: a small partition to one, a large one to many."""
+        folders = self._folder_columns
+        return rows.withColumns(folders).hint("rebalance", *folders).drop(*folders) if folders else rows
+
+    def _sorted(self, rows: DataFrame) -> DataFrame:
+        return rows
+
+    def _write(self, rows: DataFrame) -> dict[str, int]:
+        write, folders = f"write={uuid4().hex}", self._folder_columns
+        self._sorted(rows.withColumns(folders)).write.parquet(f"{self._data.path}/{write}", partitionBy=list(folders))
+        return self._data.sizes(f"{write}/{'*/' * len(folders)}*.parquet")
+
+    def _replace_files(self, state: _Version, files: Collection[str], rows: DataFrame, stamp: Stamp | None) -> None:
+        kept = {file: state.file_sizes[file] for file in sorted(state.file_sizes.keys() - files)}
+        self._publish(state, rows.schema, kept | self._write(rows), stamp)
+
+    def _publish(self, after: _Version, schema: StructType, files: dict[str, int], stamp: Stamp | None = None) -> None:
+        state = _Version(after.number + 1, schema.jsonValue(), files, {**after.stamps, **(stamp or {})})
+        self._versions.publish_text(f"{state.number}.json", json.dumps(asdict(state)))

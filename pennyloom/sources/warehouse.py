@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from pennyloom.session import configure
 from pennyloom.sources.files import Folder
+from pennyloom.sources.keyed import KeyedTable
 from pennyloom.sources.ledger_store import LedgerStore
-from pennyloom.sources.published import PublishedTable
+from pennyloom.sources.published import Partitioning, PublishedTable
 from pennyloom.sources.scratch import new_folder
 
 log = logging.getLogger(__name__)
@@ -34,9 +35,15 @@ class Warehouse:
         """The root of the daily CSV folders."""
         return f"{self.root}/exports"
 
-    def table(self, name: str, partition_column: str | None = None) -> PublishedTable:
+    def table(self, name: str, partitioning: Partitioning | None = None) -> PublishedTable:
         """A derived table, report, outbox or learned model."""
-        return PublishedTable(self.spark, f"{self.root}/tables/{name}", partition_column)
+        return PublishedTable(self.spark, f"{self.root}/tables/{name}", partitioning)
+
+    def keyed_table(
+        self, name: str, key: Sequence[str], partitioning: Partitioning | None = None, ranges: Sequence[str] = ()
+    ) -> KeyedTable:
+        """The same table as ``table(name)``, for a writer that changes it by key."""
+        return KeyedTable(self.spark, f"{self.root}/tables/{name}", key, partitioning, ranges)
 
     def store(self, name: str, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the named table, and return them as stored."""
@@ -44,9 +51,9 @@ class Warehouse:
         table.replace(rows)
         return table.read()
 
-    def quarantine(self, name: str) -> PublishedTable:
+    def quarantine(self, name: str, partitioning: Partitioning | None = None) -> PublishedTable:
         """Rejected input of one kind, kept with the reason."""
-        return PublishedTable(self.spark, f"{self.root}/quarantine/{name}")
+        return PublishedTable(self.spark, f"{self.root}/quarantine/{name}", partitioning)
 
     def stored_tables(self) -> dict[str, PublishedTable]:
         """The ledger, the other tables and the quarantines, as far as they exist, by name."""

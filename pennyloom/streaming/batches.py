@@ -1,27 +1,16 @@
-"""What the streams have in common: dropping redeliveries, and handing micro-batches to a function."""
+"""What the streams have in common: handing micro-batches to a function."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pennyloom.sources.published import Stamp
 from pennyloom.sources.warehouse import Warehouse
 
 
-def first_deliveries(stream: DataFrame, key: str) -> DataFrame:
-    """The stream with each ``key`` once. A copy may come arbitrarily late, so the keys are kept without a watermark.
-
-    A stream's ``dropDuplicates`` merges nothing before its shuffle. Copies therefore first meet those that the same
-    task read, and a row with very many of them does not flood the task that owns its key.
-    """
-    salted = stream.withColumn("_salt", F.spark_partition_id())
-    return salted.dropDuplicates([key, "_salt"]).drop("_salt").dropDuplicates([key])
-
-
 def start(
     stream: DataFrame, warehouse: Warehouse, name: str, handle: Callable[[DataFrame, Stamp], None], every: str | None
 ) -> StreamingQuery:

@@ -1,17 +1,16 @@
 """Remembering each conversation's last messages as they arrive.
 
-The stored table is the state. A micro-batch merges its messages with what the table holds of their conversations, and
-appends those as a new *revision*. Quiet conversations are neither shuffled nor rewritten, and none is ever evicted.
+The stored table is the state, and never has more of a conversation than is remembered. A micro-batch rewrites only the
+files that hold a conversation which it continues. No conversation is ever evicted.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from pennyloom.assistant.conversations import CONVERSATION, HISTORY_LENGTH, as_history, newest_messages
-from pennyloom.operators.joins import narrowed_to
+from pennyloom.sources.keyed import by_hash
 from pennyloom.sources.published import Stamp
 from pennyloom.sources.scratch import cached
 from pennyloom.sources.warehouse import Warehouse
@@ -20,17 +19,6 @@ from pennyloom.streaming.batches import start
 HISTORY = "conversation_history"
 
 
-def _latest_revisions(turns: DataFrame) -> DataFrame:
-    age = F.rank().over(Window.partitionBy(*CONVERSATION).orderBy(F.desc("revision")))
-    return turns.withColumn("age", age).where(F.col("age") == 1).drop("age")
-
-
-def _continued_by(batch: DataFrame, stored: DataFrame) -> DataFrame:
-    """The stored messages of the conversations that a batch continues."""
-    turns = narrowed_to(stored, batch, CONVERSATION).join(batch.select(*CONVERSATION).distinct(), CONVERSATION)
-    return _latest_revisions(turns).select(*batch.columns)
-
-
 def remember_messages(
     messages: DataFrame, warehouse: Warehouse, length: int = HISTORY_LENGTH, every: str | None = None
 ) -> StreamingQuery:
@@ -38,19 +26,16 @@ def remember_messages(
 
     A late message takes its proper place or is dropped, and a redelivered one changes nothing.
     """
-    table = warehouse.table(HISTORY)
+    table = warehouse.keyed_table(HISTORY, CONVERSATION, by_hash(*CONVERSATION))
 
     def merge(batch: DataFrame, stamp: Stamp) -> None:
-        if table.has_stamp(stamp):
-            return
-        with cached(batch):
-            known = batch.unionByName(_continued_by(batch, table.read())) if table.exists() else batch
-            revised = newest_messages(known, length).withColumn("revision", F.lit(stamp[HISTORY]).cast("long"))
-            table.append(revised, stamp, condense=_latest_revisions)
+        if not table.has_stamp(stamp):
+            with cached(batch):
+                table.merge(batch, lambda known: newest_messages(known, length), stamp)
 
     return start(messages, warehouse, HISTORY, merge, every)
 
 
 def read_history(warehouse: Warehouse) -> DataFrame:
     """The current history of every conversation, as ``recent_history`` gives it."""
-    return as_history(_latest_revisions(warehouse.table(HISTORY).read()))
+    return as_history(warehouse.table(HISTORY).read())

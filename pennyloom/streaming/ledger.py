@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import operator
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -9,13 +11,15 @@ from pyspark.sql.streaming import StreamingQuery
 from pennyloom.functions.dates import strict_date, utc_date
 from pennyloom.ingest import feed
 from pennyloom.ingest.merge import DAYS_BACK, asks_for_full_refresh, rows_to_load, within_horizon
-from pennyloom.plans.loading import quarantine_invalid, screened_records
+from pennyloom.ingest.responses import records_only
+from pennyloom.plans.loading import quarantine_invalid, screened
 from pennyloom.plans.maintenance import MaintainedReport
+from pennyloom.sources.keyed import by_day
 from pennyloom.sources.ledger_store import LedgerStore
 from pennyloom.sources.published import Stamp
 from pennyloom.sources.scratch import cached
 from pennyloom.sources.warehouse import Warehouse
-from pennyloom.streaming.batches import first_deliveries, start
+from pennyloom.streaming.batches import start
 
 LATE_RECORDS, ARRIVAL_COUNTS = "late_records", "arrival_counts"
 
@@ -33,8 +37,8 @@ def ingest_responses(
     counts = asks_for_full_refresh() | within_horizon(utc_date("fetched_at"), days_back)
 
     def load(batch: DataFrame, _: Stamp) -> None:
-        with screened_records(warehouse, batch) as records:
-            warehouse.ledger.upsert(rows_to_load(records, F.col("fetched_at"), counts), keep_newer=True)
+        with screened(warehouse, batch) as unpacked:
+            warehouse.ledger.upsert(rows_to_load(records_only(unpacked), F.col("fetched_at"), counts), operator.gt)
 
     warehouse.ledger.ensure()
     return start(responses, warehouse, "ingest", load, every)
@@ -62,35 +66,42 @@ def _arrival_classes(days_back: int) -> dict[str, Column]:
     return {"on_time": age.between(0, days_back), "late": age > days_back, "future": age < 0, "invalid": age.isNull()}
 
 
-def _counts_with(aged: DataFrame, earlier: DataFrame | None, days_back: int) -> DataFrame:
-    """The ``earlier`` counts per budget and fetch day, with more records added to them."""
-    classes = _arrival_classes(days_back)
-    ones = aged.select(
+def _as_counts(aged: DataFrame, classes: dict[str, Column]) -> DataFrame:
+    """Each record as a row of counts of its own."""
+    return aged.select(
         "budget_id",
         utc_date("fetched_at").alias("fetch_day"),
         *(holds.eqNullSafe(True).cast("long").alias(name) for name, holds in classes.items()),
         F.when(classes["late"], F.col("days_late")).alias("max_days_late"),
     )
-    counted = ones if earlier is None else earlier.unionByName(ones)
-    return counted.groupBy(*_FETCH_DAY).agg(
-        *(F.sum(name).alias(name) for name in classes), F.max("max_days_late").alias("max_days_late")
-    )
 
 
 def watch_late_records(
     records: DataFrame, warehouse: Warehouse, days_back: int = DAYS_BACK, every: str | None = None
 ) -> StreamingQuery:
-    """Set feed records beyond the horizon aside for the next full refresh, and count arrivals per budget and day."""
-    late, counts = warehouse.table(LATE_RECORDS), warehouse.table(ARRIVAL_COUNTS)
+    """Set feed records beyond the horizon aside for the next full refresh, and count arrivals per budget and day.
+
+    A copy of a record may come arbitrarily late. The ids seen are therefore kept in a table by fetch day, not in the
+    stream's state, and a batch reads only its own days of that table and of the counts.
+    """
+    late, seen = warehouse.table(LATE_RECORDS), warehouse.table("seen_records", by_day(utc_date("fetched_at")))
+    counts = warehouse.keyed_table(ARRIVAL_COUNTS, _FETCH_DAY, by_day(F.col("fetch_day")))
     days_late = F.when(feed.defect().isNull(), F.datediff(utc_date("fetched_at"), strict_date(F.col("date"))))
+    classes = _arrival_classes(days_back)
+
+    def added_up(rows: DataFrame) -> DataFrame:
+        sums = (F.sum(name).alias(name) for name in classes)
+        return rows.groupBy(*_FETCH_DAY).agg(*sums, F.max("max_days_late").alias("max_days_late"))
 
     def tally(batch: DataFrame, stamp: Stamp) -> None:
-        with cached(batch):
-            quarantine_invalid(warehouse, batch)
-            aged = batch.withColumn("days_late", days_late)
+        with cached(seen.unknown(batch.dropDuplicates(["record_id"]), ["record_id"])) as new:
+            quarantine_invalid(warehouse, new)
+            aged = new.withColumn("days_late", days_late)
             if not late.has_stamp(stamp):
-                late.append(aged.where(_arrival_classes(days_back)["late"]), stamp)
+                late.append(aged.where(classes["late"]), stamp)
             if not counts.has_stamp(stamp):
-                counts.replace(_counts_with(aged, counts.read() if counts.exists() else None, days_back), stamp)
+                counts.merge(_as_counts(aged, classes), added_up, stamp)
+            # This comes last, so a batch that is repeated after a stop finds the same records new, or none.
+            seen.append(new.select("record_id", "fetched_at"))
 
-    return start(first_deliveries(records, "record_id"), warehouse, LATE_RECORDS, tally, every)
+    return start(records, warehouse, LATE_RECORDS, tally, every)

@@ -1,7 +1,8 @@
 """Replying to chat questions as they arrive.
 
 Each micro-batch calls ``read_ledger`` anew, so a stream that runs for weeks answers from the latest load. The outbox
-itself tells which events have been answered, so neither a redelivery nor a repeated batch adds a row.
+itself tells which events have been answered, so neither a redelivery nor a repeated batch adds a row. It is
+partitioned by the day of asking, and a batch reads and writes only its own days.
 """
 
 from __future__ import annotations
@@ -9,19 +10,21 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pennyloom.assistant.conversations import questions_in
-from pennyloom.assistant.free_questions import answer_questions, remembered_questions
+from pennyloom.assistant.conversations import CONVERSATION, questions_in
+from pennyloom.assistant.dialogs import QUESTION, last_questions
+from pennyloom.assistant.free_questions import answer_questions
 from pennyloom.assistant.last_transaction import answer_requests, payee_requests
 from pennyloom.functions.dates import utc_date
-from pennyloom.operators.joins import narrowed_to
+from pennyloom.sources.keyed import by_day, by_hash
 from pennyloom.sources.published import Stamp
 from pennyloom.sources.scratch import materialize, temporary_results
 from pennyloom.sources.warehouse import Warehouse
 from pennyloom.streaming.batches import start
 
-OUTBOX, CHAT_OUTBOX = "reply_outbox", "chat_outbox"
+OUTBOX, CHAT_OUTBOX, CHAT_MEMORY = "reply_outbox", "chat_outbox", "chat_memory"
 
 
 def reply_to_requests(
@@ -31,10 +34,11 @@ def reply_to_requests(
     requests = payee_requests(questions_in(events), "text").select(
         "event_id", "budget_id", utc_date("event_time").alias("asked_on"), "conversation_key", "payee_text"
     )
+    outbox = warehouse.table(OUTBOX, by_day(F.col("asked_on")))
 
     def reply(batch: DataFrame, _: Stamp) -> None:
         with temporary_results(warehouse.spark):
-            warehouse.table(OUTBOX).append_new(answer_requests(read_ledger(), batch.distinct()), ["event_id"])
+            outbox.append(answer_requests(read_ledger(), outbox.unknown(batch.distinct(), ["event_id"])))
 
     return start(requests, warehouse, OUTBOX, reply, every)
 
@@ -42,24 +46,23 @@ def reply_to_requests(
 def reply_to_questions(
     events: DataFrame, read_ledger: Callable[[], DataFrame], warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
-    """Put one reply in the chat outbox for every question, read in the light of its conversation so far.
+    """Put the reply to every question in the chat outbox, read in the light of its conversation so far.
 
-    The outbox is also the memory, so "and the month before?" still works after a restart. Where a conversation arrives
-    in order, its replies equal those of ``answer_questions``. A late question is read against the remembered ones
-    that precede it, and never changes a reply that has gone out.
+    The last questions of each conversation are stored, so "and the month before?" still works after a restart. Where a
+    conversation arrives in order, its replies equal those of ``answer_questions``. A late question is read against the
+    remembered ones that precede it, and never changes a reply that has gone out.
     """
-    outbox = warehouse.table(CHAT_OUTBOX)
+    outbox = warehouse.table(CHAT_OUTBOX, by_day(utc_date("event_time")))
+    memory = warehouse.keyed_table(CHAT_MEMORY, CONVERSATION, by_hash(*CONVERSATION))
 
     def reply(batch: DataFrame, _: Stamp) -> None:
         with temporary_results(warehouse.spark):
-            asked, remembered = materialize(batch.distinct(), "arrived", warehouse.spark), None
-            if outbox.exists():
-                answered = outbox.read()
-                repeats = narrowed_to(answered, asked, ["event_id"])
-                asked = materialize(asked.join(repeats, "event_id", "left_anti"), "unanswered")
-                if asked.isEmpty():
-                    return
-                remembered = materialize(remembered_questions(answered, asked), "remembered")
-            outbox.append(answer_questions(read_ledger(), asked, remembered))
+            arrived = materialize(batch.select(*QUESTION).distinct(), "arrived", warehouse.spark)
+            memory.create(arrived.schema)
+            asked = materialize(outbox.unknown(arrived, ["event_id"]), "unanswered")
+            if not (outbox.exists() and asked.isEmpty()):
+                remembered = materialize(memory.find(asked, memory.partitions_of(asked)).select(*QUESTION), "remembered")
+                outbox.append(answer_questions(read_ledger(), asked, remembered))
+            memory.merge(arrived, last_questions)
 
     return start(questions_in(events), warehouse, CHAT_OUTBOX, reply, every)

@@ -47,7 +47,7 @@ def keyed(frame: DataFrame, key: str, *columns: str) -> dict:
     return found
 
 
-def _canonical(name: str, value: object) -> object:
+def canonical(name: str, value: object) -> object:
     if name in JSON_COLUMNS and isinstance(value, str):
         try:
             return json.dumps(json.loads(value), sort_keys=True)
@@ -57,8 +57,8 @@ def _canonical(name: str, value: object) -> object:
 
 
 def _in_order(rows: Iterable[Mapping]) -> list[dict]:
-    canonical = [{name: _canonical(name, row[name]) for name in sorted(row)} for row in rows]
-    return sorted(canonical, key=lambda row: [(v is None, str(v)) for v in row.values() if not isinstance(v, float)])
+    plain = [{name: canonical(name, row[name]) for name in sorted(row)} for row in rows]
+    return sorted(plain, key=lambda row: [(v is None, str(v)) for v in row.values() if not isinstance(v, float)])
 
 
 def _alike(left: object, right: object) -> bool:

@@ -213,6 +213,8 @@ def write_snapshot(source: str, folder: Path) -> None:
         "tool_calls": maker.tool_calls(),
         "chat_events": maker.chat_events(),
         "chat_messages": maker.chat_messages(),
+        "dialog_questions": [],
+        "dialog_labels": [],
         "payee_rules": [
             {"rule_id": FIRST_ID + number, "priority": 5, "pattern": pattern, "corrected_name": name}
             for number, (pattern, name) in enumerate(rules)

@@ -2,12 +2,13 @@
 
 import json
 from datetime import date, timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from pennyloom import schemas
-from pennyloom.assistant import calls, conversations, digest, documents, free_questions, tools, wording
+from pennyloom.assistant import calls, conversations, dialogs, digest, documents, free_questions, queries, tools
 from pennyloom.plans.answering import answer_call_log
 from pennyloom.sources.dataset import Dataset
 from tests.comparing import keyed, rows_of
@@ -95,27 +96,91 @@ def test_the_weekly_message_has_tables_that_add_up(spark, ledger):
     ]
 
 
-def test_a_long_listing_adds_up_the_lines_that_it_does_not_show(ledger, monkeypatch):
-    monkeypatch.setattr(wording, "LINES_PER_TABLE", 1)
-    listed = tools.recent_transactions(ledger, **JULY).withColumnRenamed("amount_dollars", "dollars")
-    assert listed.agg(wording.transactions_table()).first()[0].splitlines()[3:-1] == [
-        "2025-07-10  (none)            (none)     $-5.00",
-        "(earlier)   2 transaction(s)            $712.35",
-        "----------  ----------------  --------  -------",
-        "Total       3 transaction(s)            $707.35",
+@pytest.fixture(scope="module")
+def many_payees(spark):
+    return ledger_of(spark, *(transaction(str(number), payee_name=f"Shop {number}") for number in range(250)))
+
+
+def test_long_tables_continue_in_further_messages_and_totals_are_never_cut(spark, many_payees):
+    texts = ["spending by payee this month", "list all transactions this month", "top 3 payees", "my newest charges"]
+    rows = rows_of(free_questions.answer_questions(many_payees, questions(spark, texts)))
+    replies = {(row["event_id"], row["part_no"]): row["reply"] for row in rows}
+    listed = {key: reply.count("Shop ") for key, reply in replies.items()}
+    assert listed == {(0, 1): 200, (0, 2): 50, (1, 1): 200, (1, 2): 50, (2, 1): 3, (3, 1): 20}
+    endings = {key: [" ".join(line.split()) for line in reply.splitlines()[-4::2]] for key, reply in replies.items()}
+    assert endings[0, 2][1] == "Total 250 $2500.00" and endings[1, 2][1] == "Total 250 transaction(s) $2500.00"
+    assert endings[2, 1] == ["(all others) 247 $2470.00", "Total 250 $2500.00"]
+    assert endings[3, 1] == ["(earlier) 230 transaction(s) $2300.00", "Total 250 transaction(s) $2500.00"]
+
+
+def test_the_weekly_message_names_every_payee(many_payees):
+    messages = keyed(digest.summary_text(digest.weekly_digest(many_payees, TODAY, None)), "part_no", "message")
+    assert {part: message.count("Shop ") for part, message in messages.items()} == {1: 200, 2: 50}
+
+
+def test_a_very_long_json_answer_is_still_one_document(spark, warehouse, many_payees, monkeypatch):
+    monkeypatch.setattr(documents, "ROWS_PER_FRAGMENT", 100)
+    log = [(limit, 1, NOW, None, "recent_transactions", json.dumps(JULY | {"limit": limit})) for limit in (100, 201)]
+    answer_call_log(warehouse, many_payees, frame(spark, schemas.TOOL_CALLS, log))
+    stored = keyed(warehouse.table("call_answers").read(), "call_id", "answer", "answer_file")
+    short, long = json.loads(stored[100][0]), json.loads(Path(stored[201][1]).read_text())
+    assert len({row["payee_name"] for row in long}) == 201 and long[:100] == short
+
+
+def calls_for(spark, conversations_texts):
+    """For each conversation, the calls of its last question as short texts."""
+    turns = [(str(number), text) for number, texts in enumerate(conversations_texts) for text in texts.split(" > ")]
+    asked = questions(spark, (text for _, text in turns), channel=lambda number: turns[number][0])
+    last_turns, found = {channel: number for number, (channel, _) in enumerate(turns)}, {}
+    for row in sorted(rows_of(dialogs.interpret(asked)), key=lambda row: row["call_no"]):
+        values = (str(row[name]) for name in ("tool_name", *calls.ARGUMENTS) if row[name] is not None)
+        found.setdefault(row["event_id"], []).extend([" ".join(values)] if row["call_no"] else [])
+    return {texts: found[last_turns[str(number)]] for number, texts in enumerate(conversations_texts)}
+
+
+def test_a_question_gets_the_calls_that_it_asks_for(spark):
+    june, july = "2025-06-01 2025-06-30", "2025-07-01 2025-07-20"
+    expected = {
+        "Compare my total spending this month with last month": [f"total_spending {july}", f"total_spending {june}"],
+        "compare this month to last month": [f"total_spending {july}", f"total_spending {june}"],
+        "What did we pay for pets and for dining out in June?": [
+            f"spending_by_category {june} pets",
+            f"spending_by_category {june} dining out",
+        ],
+        "how much went to St. Anne's Wok & Grill": [f"spending_by_payee {july} st. anne's wok & grill 200"],
+        "my last seven purchases": [f"recent_transactions {july} 7"],
+        "What went on groceries? > and dining last year?": ["spending_by_category 2024-01-01 2024-12-31 dining"],
+        "What went on groceries in June? > thanks > What about dining?": [f"spending_by_category {june} dining"],
+        "any charges from Shop? > just 5 > and the month before?": [f"recent_transactions {june} shop 5"],
+        f"how much on {'x' * 300}": [f"spending_by_category {july} {'x' * 300}"],
+    }
+    assert calls_for(spark, list(expected)) == expected
+
+
+def test_a_question_that_no_query_answers_is_not_taken_for_another(spark):
+    unanswerable = [
+        "How much did I spend on my Visa card last month?",
+        "How much did I earn last month?",
+        "How much did I spend on February 30?",
+        "How much did I spend two months ago?",
+        "How much did I spend last summer?",
+        "How much did I spend before March?",
+        "How much did I spend on groceries on Tuesday?",
+        "What was my average spending last year?",
+        "total except rent",
+        "list purchases over 100 dollars",
+        "spending by category at Shop",
+        "what about last month?",
+        "total this month > move 5 dollars to savings > and last year?",
+        "did at on " * 3000 + "word " * 5000,
     ]
+    assert calls_for(spark, unanswerable) == dict.fromkeys(unanswerable, [])
 
 
-def test_a_very_long_json_answer_continues_on_further_pages(spark):
-    schema = """
-        call_id long, tool_name string, status string, row_no int, payee_name string, category_name string, memo string,
-        date date, dollars decimal(23,3), transaction_count long, min_date date, max_date date
-    """
-    call = {"call_id": 1, "tool_name": "spending_by_payee", "status": "ok"}
-    rows = frame(spark, schema, (call | {"row_no": number, "payee_name": str(number)} for number in (3, 1, 2)))
-    pages = keyed(documents.answer_documents(rows, rows_per_page=2), "page", "answer")
-    payees = {page: [row["payee_name"] for row in json.loads(answer)] for page, answer in pages.items()}
-    assert payees == {1: ["1", "2"], 2: ["3"]}
+def test_held_out_questions_get_their_labelled_calls(spark, snapshots, warehouse):
+    queries.interpret_questions(spark, f"{snapshots}/sf0.01", warehouse.root)
+    report = warehouse.table("question_calls_evaluation").read().first()
+    assert report.held_out_rows > 100 and report.agreement > 0.97 and report.wrong_call_share < 0.01
 
 
 def test_periods_are_counted_from_the_day_of_asking(spark):
@@ -131,17 +196,28 @@ def test_periods_are_counted_from_the_day_of_asking(spark):
         "in 2023": ("2023-01-01", "2023-12-31"),
         "from 2025-01-05 to 2025-02-01": ("2025-01-05", "2025-02-01"),
         "since 2025-03-01": ("2025-03-01", "2025-07-20"),
+        "since March": ("2025-03-01", "2025-07-20"),
+        "in Q1": ("2025-01-01", "2025-03-31"),
+        "in the fourth quarter of 2023": ("2023-10-01", "2023-12-31"),
+        "last quarter": ("2025-04-01", "2025-06-30"),
+        "in the last three months": ("2025-04-21", "2025-07-20"),
+        "in the last 1000 days": ("2022-10-25", "2025-07-20"),
+        "in Jan 2025": ("2025-01-01", "2025-01-31"),
+        "in March last year": ("2024-03-01", "2024-03-31"),
+        "from January to March": ("2025-01-01", "2025-03-31"),
+        "between November and February": ("2024-11-01", "2025-02-28"),
+        "on the 3rd of August": ("2024-08-03", "2024-08-03"),
         "": ("2025-07-01", "2025-07-20"),
     }
     asked = questions(spark, (f"How much did I spend {period}?" for period in periods), channel=str)
-    read = keyed(free_questions.interpret(asked), "event_id", "tool_name", "start_date", "end_date")
+    read = keyed(dialogs.interpret(asked), "event_id", "tool_name", "start_date", "end_date")
     expected = (("total_spending", *map(date.fromisoformat, days)) for days in periods.values())
     assert read == dict(enumerate(expected))
 
 
 def test_the_latest_visit_is_sought_in_all_time_without_changing_the_period(spark):
     asked = questions(spark, ["total last month", "last time I ate at Corner Diner?", "why so high"])
-    read = keyed(free_questions.interpret(asked), "event_id", "tool_name", "start_date", "payee_filter", "row_limit")
+    read = keyed(dialogs.interpret(asked), "event_id", "tool_name", "start_date", "payee_filter", "row_limit")
     assert read[1] == ("recent_transactions", date(1900, 1, 1), "corner diner", 1)
     assert read[2] == ("spending_by_category", date(2025, 6, 1), None, None)
 
@@ -171,7 +247,7 @@ def test_questions_are_mostly_read_as_the_logged_calls(spark, snapshots):
         F.lit(None).cast("string").alias("conversation_key"),
         F.col("question").alias("text"),
     )
-    read = {row["event_id"]: row for row in rows_of(free_questions.interpret(asked))}
+    read = {row["event_id"]: row for row in rows_of(dialogs.interpret(asked))}
     sound = calls.validate_tool_calls(log).where(F.col("status") == "ok")
     logged = [row for row in rows_of(sound) if row["call_id"] in read]
     for name in ("tool_name", "start_date", "end_date", "category_filter", "payee_filter"):

@@ -7,10 +7,10 @@ from pathlib import Path
 
 from pennyloom import schemas
 from pennyloom.ingest import responses
-from pennyloom.ingest.export import with_unknown_columns
 from pennyloom.ingest.feed import valid_records
 from pennyloom.plain_sql import statement
 from pennyloom.plans import archive, loading, queries
+from pennyloom.plans.backfill import list_as_json
 from pennyloom.quality.queries import reconcile_exports
 from pennyloom.sources.csv_archive import unpack_archive
 from tests.brute_force import archive_records
@@ -55,9 +55,38 @@ def test_unknown_keys_get_columns_in_an_alphabetical_header(spark, warehouse):
     assert sorted(extra) == [["a", "dotted", "other case", "1999", '{"kind":"bank"}'], ["b", "", "", "", ""]]
 
 
-def test_too_many_unknown_keys_share_one_column(spark):
-    shaped = with_unknown_columns(records_of(spark, record("a", usual=1, rare=2), record("b", usual=3)), max_columns=1)
-    assert keyed(shaped, "id", "usual", "other_fields") == {"a": ("1", [("rare", "2")]), "b": ("3", [])}
+def test_any_number_of_unknown_keys_get_columns_on_their_own_day(spark, warehouse):
+    many = {f"key_{number}": str(number) for number in range(501)}
+    records = records_of(spark, record("wide", **many), record("narrow", "2025-07-11", extra="x"))
+    assert keyed(loading.export_recent_days(warehouse, records, TODAY), "id", "amount").keys() == {"wide", "narrow"}
+    wide, narrow = (dict(zip(*lines_in(warehouse, day), strict=True)) for day in (10, 11))
+    assert wide.items() >= many.items() and narrow.keys() ^ wide.keys() == {"extra", *many}
+
+
+def test_a_record_with_an_empty_id_is_counted_as_written(spark, warehouse):
+    unpack_archive(frame(spark, schemas.EXPORT_FILES, []), warehouse.exports)
+    manifest = archive.replace_window(warehouse, valid_records(feed_of(spark, feed_record(1, ""))), TODAY)
+    assert keyed(manifest, "file_day", "action", "rows_after")[date(2025, 7, 10)] == ("written", 1)
+
+
+def test_a_backfill_inserts_what_only_the_archive_holds_and_only_once(spark, messy_snapshot, warehouse):
+    connection = connect(messy_snapshot)
+    booked, expected = {row["id"]: row for row in sql_rows(connection, "FROM ledger")}, {}
+    for file in sql_rows(connection, "FROM export_files ORDER BY written_at, file_id"):
+        for row in archive_records([file]):
+            if row["id"] is not None and row["date"] is not None and row["id"] not in booked:
+                stamped = row | {"load_timestamp": file["written_at"], "subtransactions": list_as_json(row["subtransactions"])}
+                expected[row["id"]] = {name: stamped[name] for name in schemas.LEDGER.names}
+    assert expected
+    for _ in range(2):
+        assert_same_rows(rows_of(queries.backfill_from_archive(spark, messy_snapshot, warehouse.root)), expected.values())
+    assert_same_rows(rows_of(warehouse.ledger.read()), (booked | expected).values())
+
+
+def test_lists_in_either_notation_become_json():
+    lines = [{"memo": 'it\'s "None" \\ True\n🙂', "amount": -5, "deleted": False, "category_id": None}]
+    assert json.loads(list_as_json(repr(lines))) == json.loads(list_as_json(json.dumps(lines))) == lines
+    assert {list_as_json(text) for text in (None, "", "{}", "[{'cut", "[b'x']", "[NaN]", "[exit()]")} == {None}
 
 
 def test_the_export_empties_days_in_its_window_and_leaves_the_others(spark, warehouse):

@@ -1,20 +1,24 @@
 """The multi-step jobs: their results, what they store on the way, and how they restart."""
 
+import json
 from collections import defaultdict
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
+from pennyloom.ingest import responses
 from pennyloom.plain_sql import statement
-from pennyloom.plans import loading, queries, scheduled
+from pennyloom.plans import loading, nightly, queries, scheduled
 from pennyloom.plans.build import MODELS, Build
 from pennyloom.rules import CategoryRules, PayeeRule, PayeeRules
 from pennyloom.sources.files import Folder
 from pennyloom.sources.landing import land
 from pennyloom.sources.ledger_store import LedgerStore
-from tests.comparing import assert_same_rows, connect, keyed, replace_ledger, rows_of, sql_rows
-from tests.samples import NOW, TODAY, ledger_of, record, response, responses_of, transaction
+from pennyloom.sources.published import PublishedTable
+from tests.comparing import assert_same_rows, canonical, connect, keyed, replace_ledger, rows_of, sql_rows
+from tests.samples import NOW, TODAY, feed_of, feed_record, ledger_of, record, response, responses_of, transaction
 
 MONDAY_MORNING = datetime(2025, 7, 21, 14, tzinfo=UTC)
 
@@ -53,6 +57,63 @@ def test_only_a_full_refresh_takes_old_records_and_neither_mode_removes_any(spar
     assert quarantined == {"bad_record": bad["body"], "bad_body": '{"response_id": 4, "bo'}
 
 
+def test_a_second_load_parses_no_old_file_and_neither_restamps_nor_reverts_a_row(spark, warehouse):
+    polled = response(1, record("a", memo="polled"), record("b"))
+    land_responses(warehouse, polled)
+    loading.ingest(warehouse, TODAY, NOW)
+    loading.load_feed(warehouse, feed_of(spark, feed_record(1, "a", memo="newer")), NOW)
+    for path in Path(warehouse.landing("api_responses")).glob("*.json"):
+        path.write_text("deliberately corrupted for the test")
+
+    land_responses(warehouse, polled, response(2, record("a", memo="late"), record("c")))
+    for _ in range(2):
+        loading.ingest(warehouse, TODAY, MONDAY_MORNING)
+    stored = keyed(warehouse.ledger.read(), "id", "memo", "load_timestamp")
+    assert stored == {"a": ("newer", NOW), "b": (None, NOW), "c": (None, MONDAY_MORNING)}
+    assert keyed(loading.export_landed(warehouse, TODAY), "id", "memo") == {"a": "late", "b": None, "c": None}
+    assert warehouse.quarantine("api_responses").read().isEmpty()
+
+
+def test_a_body_may_be_larger_than_one_variant(spark):
+    one = F.concat(F.lit('{"id":"a","date":"2025-07-10","memo":"'), F.repeat(F.col("id").cast("string"), 2**20), F.lit('"},'))
+    body = F.concat(F.lit('{"data":{"transactions":['), F.repeat(one, 137), F.lit(json.dumps(record("b")) + "]}}"))
+    checked = responses.check_responses(spark.range(1).select(F.lit(200).alias("http_status"), body.alias("body")))
+    assert checked.select("status", F.size("records")).collect() == [("ok", 138)]
+
+
+def test_only_one_whole_json_document_is_a_body(spark):
+    sound = response(0, record("a"))["body"]
+    # Deliberately corrupted bodies, made up for the test.
+    broken = [f"{sound} x", f"{sound},{sound}", f"[{sound}]", sound[:-1], sound.replace('"', "'"), f"{sound}]"]
+    broken += [sound[:-2] + ',"x":tru}}', sound[:-1] + ',"x":[1,]}', sound.replace("false", "fals"), '{"x":NaN,' + sound[1:]]
+    rows = responses_of(spark, *(response(number, body=body) for number, body in enumerate([sound, *broken])))
+    assert [row.status for row in responses.check_responses(rows).select("status").collect()] == ["ok"] + ["bad_body"] * 10
+
+
+def test_split_lines_stay_json_whatever_their_value(spark):
+    values = {"text": "oops", "quoted list": "[]", "list": [{"memo": "é"}], "number": 5}
+    rows = responses_of(spark, response(1, *(record(id, subtransactions=value) for id, value in values.items())))
+    read = keyed(responses.read_payloads(rows), "id", "subtransactions")
+    assert {id: json.loads(text) for id, text in read.items()} == values
+
+
+def test_a_stopped_nightly_run_is_logged_once_and_a_late_response_joins_its_run(warehouse, monkeypatch):
+    night = datetime(2025, 7, 21, 3, tzinfo=UTC)
+    first = response(1, record("a", amount=-5), record("old", "2025-07-06"), fetched_at=night)
+    second = response(2, record("a", amount=-7), fetched_at=night + timedelta(microseconds=1))
+    land_responses(warehouse, first, first, second)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(PublishedTable, "clear", stop)
+        nightly.run_nightly_loads(warehouse)
+    land_responses(warehouse, second, response(3, record("a", amount=-1)), response(4, http_status=500))
+    figures = "responses", "rejected", "records", "too_old", "inserted", "updated", "amount_change"
+    assert keyed(nightly.run_nightly_loads(warehouse), "run_at", *figures) == {
+        night: (3, 1, 3, 1, 1, 0, -5),
+        night + timedelta(days=1): (1, 0, 1, 0, 0, 1, -2),
+    }
+    assert keyed(warehouse.ledger.read(), "id", "amount") == {"a": -7}
+
+
 def test_a_failed_load_keeps_its_export_and_builds_nothing(warehouse, monkeypatch):
     land_responses(warehouse, response(1, record("a")))
     monkeypatch.setattr(LedgerStore, "upsert", stop)
@@ -123,6 +184,21 @@ def test_the_monday_run_digests_the_loaded_and_corrected_ledger(spark, messy_sna
     assert_same_rows(rows_of(queries.scheduled_run(spark, messy_snapshot)), expected)
 
 
+def test_the_change_feed_lists_exactly_the_rows_that_a_load_and_a_correction_changed(spark, messy_snapshot):
+    def comparable(row):
+        return row | {"subtransactions": canonical("subtransactions", row["subtransactions"])}
+
+    connection = connect(messy_snapshot)
+    before = {row["id"]: comparable(row) for row in sql_rows(connection, "FROM ledger")}
+    replace_ledger(connection, statement("ingest_incremental"))
+    expected = []
+    for row in map(comparable, sql_rows(connection, statement("correct_ledger_payees"))):
+        if (old := before.get(row["id"])) != row:
+            differing = old and ",".join(sorted(name for name in row if row[name] != old[name]))
+            expected.append(row | {"action": "update" if old else "insert", "changed_fields": differing})
+    assert_same_rows(rows_of(queries.ledger_change_feed(spark, messy_snapshot)), expected)
+
+
 def test_a_run_that_stops_right_after_correcting_does_not_correct_again(spark, warehouse, monkeypatch):
     rules = PayeeRules((PayeeRule(1, "shop", "Store"), PayeeRule(2, "store", "Group")))
     land_responses(warehouse, response(1, record("a", "2025-07-15")))

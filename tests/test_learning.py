@@ -105,8 +105,7 @@ def test_forecasts_ignore_the_amounts_that_they_predict(spark):
     assert predictions(Decimal(10**6)) == low
 
 
-def test_segments_are_tight_and_their_distances_exact(spark, snapshot, warehouse, monkeypatch):
-    monkeypatch.setattr(segments, "MAX_AXES", 20)
+def test_segments_are_tight_and_their_distances_exact(spark, snapshot, warehouse):
     charges = connect(snapshot).sql(f"{statement('spend_rows')} WHERE amount_spent > 0").df()
     spent = charges.pivot_table("amount_spent", "budget_id", "category_name", "sum", fill_value=0)
     profiles = spent.div(spent.sum(axis=1), axis=0)
@@ -121,6 +120,20 @@ def test_segments_are_tight_and_their_distances_exact(spark, snapshot, warehouse
     assert keyed(stored, "segment", "all") == pytest.approx(dict.fromkeys(range(1, 6), 1))
 
 
+@pytest.mark.parametrize("budgets", [1, 3])
+def test_fewer_budgets_than_segments_get_one_each(spark, budgets):
+    rows = [(budget, "a", None, "Shop", f"c{kind}", Decimal(1 + (kind == budget))) for budget in range(budgets) for kind in range(30)]
+    members = segments.segment_budgets(spend_of(spark, rows)).members
+    assert keyed(members, "budget_id", "segment") == {budget: budget + 1 for budget in range(budgets)}
+
+
+def test_the_lightest_of_many_categories_still_tell_budgets_apart(spark):
+    common = [(budget, "a", None, "Shop", f"c{kind}", Decimal(10)) for budget in range(25) for kind in range(255)]
+    telling = [(budget, "b", None, "Shop", f"own {budget % 5}", Decimal(40)) for budget in range(25)]
+    members = segments.segment_budgets(spend_of(spark, common + telling)).members
+    assert keyed(members, "budget_id", "segment") == {budget: budget % 5 + 1 for budget in range(25)}
+
+
 @pytest.mark.parametrize("budgets", [0, 3])
 def test_equal_profiles_share_a_segment(spark, budgets):
     spend = spend_of(spark, [(budget, "a", None, "Shop", "", Decimal(budget + 1)) for budget in range(budgets)])

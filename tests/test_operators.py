@@ -13,7 +13,7 @@ from pennyloom.operators.components import connected_components
 from pennyloom.operators.joins import join_per_group
 from pennyloom.operators.name_search import search_names
 from pennyloom.operators.near_names import near_pairs
-from pennyloom.operators.series import even_slices, magnitude, with_earlier, with_position
+from pennyloom.operators.series import even_slices, with_earlier, with_position
 from tests.brute_force import edit_distance, pattern_matches
 from tests.comparing import assert_same_rows, keyed, rows_of
 from tests.samples import frame
@@ -43,7 +43,7 @@ def test_sliced_lag_equals_the_plain_window(series, steps):
 
 
 def test_sliced_numbering_equals_the_plain_window(series):
-    got = with_position(series, ["key"], ["value", "id"], magnitude(F.col("value")), "position")
+    got = with_position(series, ["key"], ["value", "id"], even_slices(series, "value", "id"), "position")
     expected = series.withColumn("position", F.row_number().over(Window.partitionBy("key").orderBy("value", "id")))
     assert_same_rows(rows_of(got), rows_of(expected))
 
@@ -66,7 +66,7 @@ def test_group_join_matches_null_keys(series):
 @pytest.mark.parametrize(("limit", "kept"), [(2, 2), (1, 5)], ids=["few keys", "too many to broadcast"])
 def test_rows_are_narrowed_only_by_keys_of_a_checked_size(spark, monkeypatch, limit, kept):
     monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", limit)
-    assert joins.narrowed_to(spark.range(5), spark.range(2), ["id"]).count() == kept
+    assert joins.narrowed_to(spark.range(5), spark.range(2).union(spark.range(2)), ["id"]).count() == kept
 
 
 def test_as_of_join_takes_the_least_value_of_the_newest_day(spark):

@@ -9,7 +9,8 @@ from pennyloom import schemas
 from pennyloom.ingest.merge import upsert
 from pennyloom.plans.loading import load_feed
 from pennyloom.rules import PayeeRule, PayeeRules
-from pennyloom.sources import ledger_store, published, scratch
+from pennyloom.sources import keyed as keyed_tables
+from pennyloom.sources import published, scratch
 from pennyloom.sources.dataset import Dataset
 from pennyloom.sources.files import Folder
 from pennyloom.sources.landing import land, read_landed
@@ -56,13 +57,16 @@ def test_append_new_keeps_each_key_once(spark, warehouse):
     assert_same_rows(rows_of(table.read()), [{"id": 1}, {"id": 2}, {"id": None}])
 
 
-def test_many_appends_are_merged_into_one_folder(spark, warehouse, monkeypatch):
-    monkeypatch.setattr(published, "MAX_APPENDS", 3)
+def test_many_small_appends_are_merged_and_large_files_left_alone(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(published, "MAX_SMALL_WRITES", 3)
+    monkeypatch.setattr(published, "SMALL_FILE_BYTES", 2000)
     table = warehouse.table("log")
+    table.append(spark.range(4, 2000, numPartitions=1))
+    (large,) = table.read().inputFiles()
     for number in range(4):
-        assert ids(table.append(spark.range(number, number + 1), {"job": str(number)})) == [number]
-    assert ids(table.read()) == [0, 1, 2, 3] and table.has_stamp({"job": "3"})
-    assert len({Path(path).parent for path in table.read().inputFiles()}) == 2
+        table.append(spark.range(number, number + 1), {"job": str(number)})
+    assert ids(table.read()) == list(range(2000)) and table.has_stamp({"job": "3"})
+    assert large in table.read().inputFiles() and len(table.read().inputFiles()) == 2
 
 
 def test_a_second_writer_cannot_replace_a_published_file(spark, tmp_path):
@@ -95,7 +99,7 @@ def test_an_unstored_upsert_replaces_whole_rows(spark):
 
 @pytest.mark.parametrize("limit", [10_000, 150, 0], ids=["all ids broadcast", "one month's", "none"])
 def test_upsert_moves_rows_and_leaves_other_months_unwritten(spark, warehouse, monkeypatch, limit):
-    monkeypatch.setattr(ledger_store, "MAX_BROADCAST_BYTES", limit)
+    monkeypatch.setattr(keyed_tables, "MAX_BROADCAST_BYTES", limit)
     stored = [
         transaction("moves", "2025-01-15", memo="old"),
         transaction("undated", None),
@@ -122,8 +126,26 @@ def test_upsert_moves_rows_and_leaves_other_months_unwritten(spark, warehouse, m
     assert keyed(warehouse.quarantine("feed_records").read(), "record_id", "reason") == {4: "null_id", 5: "bad_date"}
 
 
+def test_one_edit_or_one_corrected_name_rewrites_only_its_own_file(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(keyed_tables, "ROWS_PER_FILE", 10)
+    ledger, names = warehouse.ledger, {f"t{number}": f"Shop {number}" for number in range(40)}
+    rows = (transaction(id, budget_id=int(id[1:]), payee_name=name) for id, name in names.items())
+    ledger.start_from(ledger_of(spark, *rows))
+    first = set(ledger.read().inputFiles())
+    load_feed(warehouse, feed_of(spark, feed_record(1, "t0", payee_name="Edited")), NOW)
+    second = set(ledger.read().inputFiles())
+    ledger.correct_payees(PayeeRules((PayeeRule(1, "shop 39", "Corrected"),)), "morning")
+    third = set(ledger.read().inputFiles())
+    assert (len(first), len(first - second), len(second - third)) == (4, 1, 1)
+
+    ledger.correct_payees(PayeeRules((PayeeRule(1, "corrected", "Again"),)), "evening")
+    _, rewritten = ledger.table.rewritten_between(ledger.table.version() - 1, ledger.table.version())
+    assert ids(rewritten) == ["t39"]
+    assert keyed(ledger.read(), "id", "payee_name") == names | {"t0": "Edited", "t39": "Again"}
+
+
 def test_a_month_that_only_gains_rows_is_compacted(spark, warehouse, monkeypatch):
-    monkeypatch.setattr(published, "MAX_FOLDERS_PER_PARTITION", 2)
+    monkeypatch.setattr(published, "MAX_SMALL_WRITES", 2)
     warehouse.ledger.start_from(ledger_of(spark, transaction("a"), transaction("old", "2024-03-01")))
     march = {path for path in warehouse.ledger.read().inputFiles() if "2024-03" in path}
     for number, id in enumerate("bc"):

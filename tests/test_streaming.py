@@ -12,7 +12,6 @@ from pennyloom.plain_sql import statement
 from pennyloom.plans.loading import load_feed
 from pennyloom.plans.maintenance import balances_report, savings_report
 from pennyloom.rules import PayeeRules
-from pennyloom.sources import published
 from pennyloom.sources.dataset import Dataset
 from pennyloom.sources.landing import land, stream_landed
 from pennyloom.sources.published import PublishedTable
@@ -31,9 +30,9 @@ def deliver(spark, warehouse, monkeypatch):
     def run(table, start, last_table, *deliveries):
         folder, schema, publish = warehouse.landing(table), schemas.TABLES[table], PublishedTable._publish
 
-        def publish_and_die(target, after, schema, folders, stamp=None):
-            publish(target, after, schema, folders, stamp)
-            if Path(target.path).name == last_table and folders:
+        def publish_and_die(target, after, schema, files, stamp=None):
+            publish(target, after, schema, files, stamp)
+            if Path(target.path).name == last_table and files:
                 raise InterruptedError("made to stop")
 
         for number, rows in enumerate(deliveries):
@@ -100,6 +99,28 @@ def test_a_running_report_takes_in_other_loads_and_keeps_its_edits(spark, wareho
     assert keyed(report.read(), "account_id", "settled_balance") == {"edited": 1, "loaded": 2, "new": 3}
 
 
+def test_a_batch_rewrites_only_its_month_and_edits_last_only_until_a_newer_load(spark, warehouse):
+    def pay(amount):
+        return {"amount": amount, "category_name": "Inflow: Ready to Assign"}
+
+    store = warehouse.ledger
+    store.start_from(ledger_of(spark, *(transaction(f"m{month}", f"2025-0{month}-01", **pay(1000)) for month in (5, 6, 7))))
+    report = savings_report(warehouse, store.read(), PayeeRules()).over(store)
+    report.start()
+    other_months = {path for path in report.read().inputFiles() if "2025-07" not in path}
+    edits = warehouse.table(f"{report.name}_edits")
+    for number in (1, 2):
+        report.apply(feed_of(spark, feed_record(number, "m7", **pay(2000 * number))))
+    assert keyed(edits.read(), "id", "amount") == {"m7": 4000}
+
+    load_feed(warehouse, feed_of(spark, feed_record(9, "m7", **pay(9000))), NOW)
+    report = report.over(store)
+    report.start()
+    report.apply(feed_of(spark, feed_record(3, "m7", **pay(3000))))
+    assert keyed(report.read(), "year_month", "total_income") == {"2025-05": 1, "2025-06": 1, "2025-07": 9}
+    assert len(other_months) == 2 and other_months < set(report.read().inputFiles()) and edits.read().isEmpty()
+
+
 def test_streamed_savings_equal_those_of_the_upserted_ledger(spark, messy_snapshot):
     connection = connect(messy_snapshot)
     replace_ledger(connection, statement("upsert_ledger"))
@@ -115,9 +136,7 @@ def test_a_table_is_streamed_once_whether_it_is_a_file_or_a_folder(spark, snapsh
         assert len(list(root.glob(f"tables/{history.HISTORY}/versions/*.json"))) == files
 
 
-def test_a_late_message_takes_its_place_or_is_dropped(warehouse, deliver, monkeypatch):
-    monkeypatch.setattr(published, "MAX_APPENDS", 2)
-
+def test_a_late_message_takes_its_place_or_is_dropped(warehouse, deliver):
     def messages(*numbers):
         # Chat turns made up for the test.
         return [(number, 1, "direct", NOW + timedelta(seconds=number), "user", f"turn {number}") for number in numbers]
@@ -126,7 +145,7 @@ def test_a_late_message_takes_its_place_or_is_dropped(warehouse, deliver, monkey
     start = partial(history.remember_messages, warehouse=warehouse, length=3)
     deliver("chat_messages", start, history.HISTORY, [*messages(2, 3, 6), quiet], messages(1, 5, 6), messages(2))
     assert keyed(history.read_history(warehouse), "message_id", "turn_no") == {3: 1, 5: 2, 6: 3, 99: 1}
-    assert warehouse.table(history.HISTORY).read().where("message_id = 2").isEmpty()
+    assert warehouse.table(history.HISTORY).read().count() == 4
 
 
 def test_each_question_is_answered_once_as_of_its_own_day(spark, warehouse, deliver):
