@@ -87,18 +87,18 @@ class Pass:
 
 
 class Adam:
-    """The optimiser of Kingma and Ba (2015) with decoupled weight decay. It changes the weights in place."""
+    """The optimiser of Kingma and Ba (2015), with an L2 penalty on some weights. It changes them in place."""
 
-    def __init__(self, weights: Weights, decay: float) -> None:
-        self._weights, self._decay, self._steps = weights, decay, 0
+    def __init__(self, weights: Weights, penalties: dict[str, float]) -> None:
+        self._weights, self._penalties, self._steps = weights, penalties, 0
         self._moments = {name: np.zeros((2, *values.shape), values.dtype) for name, values in weights.items()}
 
     def step(self, gradients: Weights, rate: float) -> None:
         """Move the weights against their gradients."""
         self._steps += 1
-        for name, gradient in gradients.items():
+        for name, values in self._weights.items():
+            gradient = gradients[name] + self._penalties.get(name, 0) * values
             mean, square = self._moments[name]
             mean += 0.1 * (gradient - mean)
             square += 0.01 * (gradient**2 - square)
-            direction = mean / (1 - 0.9**self._steps) / (np.sqrt(square / (1 - 0.99**self._steps)) + 1e-4)
-            self._weights[name] -= rate * (direction + self._decay * self._weights[name])
+            values -= rate * mean / (1 - 0.9**self._steps) / (np.sqrt(square / (1 - 0.99**self._steps)) + 1e-4)

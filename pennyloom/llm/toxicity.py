@@ -7,6 +7,7 @@ It runs in numpy on a bounded sample. Scoring runs in the tasks, with the model
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -34,6 +35,7 @@ class Settings:
     """The shape of the network and how it is trained.
 
     The training sample has at most ``sample_documents`` whole texts and ``sample_bytes``, half of each per class.
+    ``label_noise`` is the share of harmless texts that are expected to be labelled toxic; the network need not fit those.
     """
 
     window: int = 48
@@ -46,7 +48,8 @@ class Settings:
     steps_per_round: int = 80
     batch: int = 64
     learning_rate: float = 0.01
-    weight_decay: float = 0.01
+    embedding_penalty: float = 0.001
+    label_noise: float = 0.01
     seed: int = 0
 
 
@@ -87,13 +90,15 @@ class _Windows:
         return np.concatenate([measure(self.words(group)) for group in groups])
 
 
-def loss_gradients(weights: Weights, inputs: WordInputs, words: np.ndarray, labels: np.ndarray) -> Weights:
+def loss_gradients(weights: Weights, inputs: WordInputs, words: np.ndarray, labels: np.ndarray, noise: float) -> Weights:
     """The gradients of the mean cross-entropy of some windows, whose ``words`` are numbers of ``inputs``."""
     present, places = np.unique(words, return_inverse=True)
     inputs = inputs.take(present)
     vectors = inputs.vectors(weights)
     run = Pass(weights, vectors[places].mT.copy(), training=True)
-    gradients, by_inputs = run.gradients((sigmoid(run.logits) - labels) / len(labels))
+    chances = sigmoid(run.logits)
+    truly_toxic = labels * sigmoid(run.logits - math.log(noise)) if noise else labels
+    gradients, by_inputs = run.gradients((chances - truly_toxic) / len(labels))
     by_vectors = np.zeros_like(vectors)
     np.add.at(by_vectors, places, by_inputs.mT)
     return gradients | inputs.gradients(weights, vectors, by_vectors)
@@ -101,14 +106,15 @@ def loss_gradients(weights: Weights, inputs: WordInputs, words: np.ndarray, labe
 
 def _trained(weights: Weights, windows: _Windows, labels: np.ndarray, settings: Settings) -> Weights:
     """Learn from the worst window of each text and, since all its windows are clean, a random one of each clean text."""
-    random, optimiser = np.random.default_rng(settings.seed), Adam(weights, settings.weight_decay)
-    clean = np.flatnonzero(labels == 0)
+    optimiser = Adam(weights, {"words": settings.embedding_penalty, "grams": settings.embedding_penalty / 10})
+    random, clean = np.random.default_rng(settings.seed), np.flatnonzero(labels == 0)
     targets = np.append(labels, labels[clean]).astype(np.float32)
     for number in range(settings.rounds):
         worst = windows.worst(windows.logits(weights) if number else windows.evidence(weights))
         lessons = np.append(worst, windows.firsts[clean] + random.integers(windows.per_text[clean]))
         for batch in np.resize(random.permutation(len(lessons)), (settings.steps_per_round, settings.batch)):
-            gradients = loss_gradients(weights, windows.inputs, windows.words(lessons[batch]), targets[batch])
+            words = windows.words(lessons[batch])
+            gradients = loss_gradients(weights, windows.inputs, words, targets[batch], settings.label_noise)
             optimiser.step(gradients, settings.learning_rate * (1 - number / settings.rounds))
     return weights
 

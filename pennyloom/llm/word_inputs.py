@@ -18,8 +18,8 @@ GRAM_LENGTHS = (3, 4, 5, 6, 7, 8)
 # Words this common get an embedding whatever their labels, so that the network can read the others in context.
 COMMON_WORDS = 200
 
-# Any other word or n-gram must be this many times as frequent in one class, with at least this G statistic.
-_MIN_RATIO, _MIN_SIGNIFICANCE = 8, 18
+# Any other word or n-gram must be this many times as frequent in class 1, with at least this G statistic.
+_MIN_RATIO, _MIN_SIGNIFICANCE = 5, 14
 
 
 def _grams(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:

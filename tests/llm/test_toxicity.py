@@ -39,10 +39,10 @@ def test_gradients_equal_finite_differences():
     words, labels = random.integers(4, size=(5, 3)), np.array([1.0, 0.0, 1.0])
 
     def loss(changed):
-        logits = recurrent.Pass(changed, inputs.vectors(changed)[words].mT).logits
-        return np.mean(np.logaddexp(0, logits) - labels * logits)
+        marked = 0.1 + 0.9 * recurrent.sigmoid(recurrent.Pass(changed, inputs.vectors(changed)[words].mT).logits)
+        return -np.mean(np.log(np.where(labels, marked, 1 - marked)))
 
-    gradients = toxicity.loss_gradients(weights, inputs, words, labels)
+    gradients = toxicity.loss_gradients(weights, inputs, words, labels, noise=0.1)
     for name, values in weights.items():
         nudge = 1e-6 * random.normal(size=values.shape)
         change = loss(weights | {name: values + nudge}) - loss(weights | {name: values - nudge})
