@@ -37,6 +37,9 @@ class Forest:
 
 
 def with_component(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """Add the least node that each ``node`` reaches as ``component_id``. An edge's ``parent`` is below its ``node``."""
+    """Add the least node that each ``node`` reaches as ``component_id``. An edge's ``parent`` is below its ``node``.
+
+    The edges must be stored: a task that is run again may span the same classes with other edges.
+    """
     least = connected_components(edges, [])
     return nodes.join(least, "node", "left").withColumn("component_id", F.coalesce("parent", "node")).drop("parent")

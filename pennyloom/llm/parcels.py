@@ -103,8 +103,9 @@ class Shards:
     def delivered(self, parcels: DataFrame) -> DataFrame:
         """Split parcels further until each is for one shard. Up to ``fan_out`` shards, they already are."""
         for wider, stride in pairwise(self._strides):
-            # The tasks of all shards that share a parcel also share the work of splitting.
-            relay = F.col("shard") + F.pmod(F.hash("columns"), F.lit(wider))
+            # The tasks of all shards that share a parcel share the work of splitting. They do so by sender, because a
+            # sender that is run again has the same records but may bundle them otherwise.
+            relay = F.col("shard") + F.spark_partition_id() % wider
             parcels = self.map([parcels.withColumn("shard", relay)], partial(self._split_again, stride), PARCEL)
         return parcels
 

@@ -144,7 +144,8 @@ def hamming_classes(fingerprints: DataFrame, max_distance: int = 4, bucket_size:
         "start", F.col("members.node").alias("nodes"), F.col("members.fingerprint").alias("fingerprints")
     )
     edges = map_partitions(buckets, lambda batches: map(ring.links, batches), "node long, parent long")
-    return rows.join(with_component(distinct, edges), "fingerprint", "left").select(*rows.columns, "component_id")
+    classes = with_component(distinct, materialize(edges, "near-fingerprints"))
+    return rows.join(classes, "fingerprint", "left").select(*rows.columns, "component_id")
 
 
 def simhash_classes(documents: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:

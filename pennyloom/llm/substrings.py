@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pennyloom.llm.arrays import list_parts, offsets_of, owners, ranges, runs
-from pennyloom.llm.parcels import PARCEL, Records, Shards, concatenated
+from pennyloom.llm.parcels import PARCEL, Records, Shards, concatenated, in_bulk
 from pennyloom.llm.tasks import Columns, map_texts, text_bytes, utf8
 from pennyloom.llm.words import BETWEEN_BLANKS, SPACE, Words
 from pennyloom.operators.columns import quoted
@@ -82,39 +82,51 @@ class _Search:
     shards: Shards
     test: Test
 
-    def send(self, key: np.ndarray, key_rest: np.ndarray, doc_ids: np.ndarray, *place: np.ndarray) -> Columns:
+    def positions(self, texts: DataFrame, occurrences: Callable[[pa.RecordBatch], Records], purpose: str) -> DataFrame:
+        """The stored ``positions`` of the wanted occurrences in each ``doc_id`` and ``variant`` that has any."""
+        # Where an occurrence is sent depends on its chunk, so a task that is run again must cut the same chunks.
+        in_order = texts.sortWithinPartitions("doc_id")
+        parcels = map_texts(in_order, lambda chunk: self._send(*occurrences(chunk)), PARCEL, _CHUNK_BYTES)
+        wanted = self.shards.map([self.shards.delivered(parcels)], self._settle, PARCEL)
+        schema = "doc_id long, variant int, positions array<int>"
+        return materialize(self.shards.map([self.shards.delivered(wanted)], self._by_document, schema), purpose)
+
+    def _send(self, key: np.ndarray, key_rest: np.ndarray, doc_ids: np.ndarray, *place: np.ndarray) -> Columns:
         """Test a chunk's own occurrences. Those outside their key's least document are settled and travel by id."""
         least, greatest = _extremes(doc_ids, key, key_rest)
         is_open = doc_ids == least
         key = np.where(is_open, key, doc_ids.view(np.uint64))
         return self.shards.send(key, key_rest * is_open, self.test(doc_ids, least, greatest), doc_ids, *place)
 
-    def positions(self, parcels: DataFrame, purpose: str) -> DataFrame:
-        """The stored ``positions`` of the wanted occurrences in each ``doc_id`` and ``variant`` that has any."""
-        wanted = self.shards.map([self.shards.delivered(parcels)], self._settle, PARCEL)
-        schema = "doc_id long, variant int, positions array<int>"
-        return materialize(self.shards.map([self.shards.delivered(wanted)], self._by_document, schema), purpose)
-
     def _settle(self, _: int, parcels: Iterator[Records]) -> Iterator[Columns]:
-        key, key_rest, is_wanted, doc_ids, *place = concatenated(parcels)
-        is_wanted |= self.test(doc_ids, *_extremes(doc_ids, key, key_rest))
-        yield self.shards.send(*(column[is_wanted] for column in (doc_ids, *place)))
+        """Only the occurrences in a key's least document so far are held; both tests want all others."""
+        held = []
+        for records in in_bulk(parcels):
+            key, key_rest, is_wanted, *place = columns = concatenated([*held, records])
+            least, greatest = _extremes(place[0], key, key_rest)
+            is_wanted |= self.test(place[0], least, greatest)
+            is_open = place[0] == least
+            held = [[column[is_open] for column in columns]]
+            yield self.shards.send(*(column[~is_open] for column in place))
+        _, _, is_wanted, *place = held[0]
+        yield self.shards.send(*(column[is_wanted] for column in place))
 
     @staticmethod
     def _by_document(_: int, parcels: Iterator[Records]) -> Iterator[Columns]:
         places = concatenated(parcels)
         order = np.lexsort(places[::-1])
-        doc_ids, variants, positions = (column[order] for column in places)
+        distinct, _ = runs(*(column[order] for column in places))
+        doc_ids, variants, positions = (column[order[distinct]] for column in places)
         starts, sizes = runs(doc_ids, variants)
         lists = pa.ListArray.from_arrays(offsets_of(sizes), positions)
         yield {"doc_id": doc_ids[starts], "variant": variants[starts], "positions": lists}
 
 
 def _shared_anchors(texts: DataFrame, shards: Shards, window: int, period: int) -> DataFrame:
-    search, length = _Search(shards, _in_several_documents), window - period + 1
+    length = window - period + 1
     is_in_cover = np.isin(np.arange(period), difference_cover(period))
 
-    def anchors(chunk: pa.RecordBatch) -> Columns:
+    def anchors(chunk: pa.RecordBatch) -> Records:
         words = Words.of(chunk["text"], BETWEEN_BLANKS)
         per_text = np.where(words.counts >= window, words.counts - length + 1, 0)
         rows, positions = owners(per_text), ranges(0, per_text).astype(np.int32)
@@ -123,16 +135,13 @@ def _shared_anchors(texts: DataFrame, shards: Shards, window: int, period: int)
         first = words.offsets[rows] + positions
         # An anchor only nominates windows, so a short key and one variant for all texts of an id will do.
         nothing = np.zeros(len(rows), np.int8)
-        hashes = words.phrase_hashes(first, first + length)
-        return search.send(hashes, nothing, chunk["doc_id"].to_numpy()[rows], nothing, positions)
+        return words.phrase_hashes(first, first + length), nothing, chunk["doc_id"].to_numpy()[rows], nothing, positions
 
-    return search.positions(map_texts(texts, anchors, PARCEL, _CHUNK_BYTES), "shared-anchors").drop("variant")
+    return _Search(shards, _in_several_documents).positions(texts, anchors, "shared-anchors").drop("variant")
 
 
 def _extended(anchored: DataFrame, shards: Shards, window: int, period: int) -> DataFrame:
-    search = _Search(shards, _in_an_earlier_document)
-
-    def windows_around_anchors(chunk: pa.RecordBatch) -> Columns:
+    def windows_around_anchors(chunk: pa.RecordBatch) -> Records:
         words = Words.of(chunk["text"], BETWEEN_BLANKS)
         positions, per_text = list_parts(chunk["positions"])
         rows = owners(per_text)
@@ -143,13 +152,15 @@ def _extended(anchored: DataFrame, shards: Shards, window: int, period: int) ->
         digests = b"".join(map(xxhash.xxh3_128_digest, words.phrases(first, first + window)))
         key, key_rest = np.frombuffer(digests, np.uint64).reshape(-1, 2).T
         doc_ids, variants = chunk["doc_id"].to_numpy()[rows], chunk["variant"].to_numpy()[rows]
-        return search.send(key, key_rest.astype(np.uint32), doc_ids, variants, (first - words.offsets[rows]).astype("i4"))
+        return key, key_rest.astype(np.uint32), doc_ids, variants, (first - words.offsets[rows]).astype(np.int32)
 
-    return search.positions(map_texts(anchored, windows_around_anchors, PARCEL, _CHUNK_BYTES), "repeated-windows")
+    return _Search(shards, _in_an_earlier_document).positions(anchored, windows_around_anchors, "repeated-windows")
 
 
 def _without(text: bytes, is_removed: np.ndarray) -> bytes:
     """A text without some of its words. Each goes with the blanks after it, the last with those before it too."""
+    if not is_removed.any():
+        return text
     is_blank = np.frombuffer(b" " + text.translate(BETWEEN_BLANKS), np.uint8) == SPACE
     starts = np.flatnonzero(is_blank[:-1] & ~is_blank[1:])
     is_kept = np.repeat(np.append(True, ~is_removed), np.diff(starts, prepend=0, append=len(text)))
@@ -164,7 +175,7 @@ def _cut_out(chunk: pa.RecordBatch, window: int) -> Columns:
     is_removed = _covered(len(words), first, first + window)
     masks = [is_removed[start:end] for start, end in pairwise(words.offsets)]
     removed = [np.count_nonzero(mask) for mask in masks]
-    texts = [_without(text, mask) if mask.any() else text for text, mask in zip(chunk["text"].to_pylist(), masks)]
+    texts = list(map(_without, chunk["text"].to_pylist(), masks))
     return {"carried": chunk["carried"], "text": texts, "n_words": words.counts, "n_removed": removed}
 
 
