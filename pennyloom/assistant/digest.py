@@ -24,10 +24,11 @@ def previous_week(today: date) -> tuple[date, date]:
 def weekly_digest(ledger: DataFrame, today: date, payee_limit: int | None = tools.PAYEE_LIMIT) -> DataFrame:
     """Each budget's previous week in three sections: ``total``, ``category`` and ``payee``."""
     monday, sunday = previous_week(today)
+    payees = tools.spending_by_payee(ledger, monday, sunday, limit=payee_limit)
     sections = {
         "total": tools.total_spending(ledger, monday, sunday).withColumn("row_no", F.lit(1)),
         "category": tools.spending_by_category(ledger, monday, sunday).withColumnRenamed("category_name", "name"),
-        "payee": tools.spending_by_payee(ledger, monday, sunday, None, payee_limit).withColumnRenamed("payee_name", "name"),
+        "payee": payees.withColumnRenamed("payee_name", "name"),
     }
     stacked = union_all(rows.withColumn("section", F.lit(name)) for name, rows in sections.items())
     return stacked.withColumn("week_start", F.lit(monday)).select(*DIGEST_COLUMNS)

@@ -58,8 +58,8 @@ def to_json_records(result: DataFrame, budgets: DataFrame) -> DataFrame:
 def answer_fragments(answers: DataFrame) -> DataFrame:
     """The JSON answer of each call from the rows of ``answer_calls``; an error object if the call was not ok.
 
-    The ``text`` of a call's fragments, in the order of ``fragment_no``, is one document. Only a call without a sane limit
-    has more than one of these ``fragments``.
+    The ``text`` of a call's fragments, in the order of ``fragment_no``, is one document. Only a call without a sane
+    limit has more than one of these ``fragments``.
     """
     tool, number, status = F.col("tool_name"), F.col("fragment_no"), F.col("status")
     objects = (F.when(tool == name, _json_object(answers, keys)) for name, keys in _OBJECT_KEYS.items())

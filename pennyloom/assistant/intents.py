@@ -28,7 +28,7 @@ def _any_of(words: str) -> str:
 
 
 _ROWS = _any_of("transactions? charges? purchases? payments? entries")
-_CONNECTIVES = "and or than versus vs with compared please thanks at from on for in by to cost total spending so too did"
+_CONNECTIVES = "and or than versus vs with compared please thanks at from on for in by to cost total spending so did"
 _PRONOUNS = "i me my we us our you it that this those these them the a an what which who all each every everything"
 _VOCABULARY = _any_of(
     rf"""{_CONNECTIVES} {_PRONOUNS} {_ROWS} is was are were be do does have has had can could would will s ve d m
@@ -37,7 +37,7 @@ _VOCABULARY = _any_of(
     spend spent pay paid go goes gone went buy bought made make shop shopped visit visited money outgoings expenses
     net outflow overall altogether grand sum bad high breakdown categor(?:y|ies) payees? shops stores merchants
     top first latest newest recent last time dates? range data records same thing now just only again instead per
-    then also thank ok okay"""
+    then also too thank ok okay"""
 )
 
 # What the five queries cannot select by, and words of time that are left when a period was not read.
@@ -74,7 +74,7 @@ _LIMIT += rf"|\b{NUMBER}(?= (?:newest|latest|most recent|payees|{_ROWS}))"
 _OPENER = r"(?U)^(?:\W|(?:hey|hi|hello|ok|okay|so|sorry|please)\b|(?:again|quick \w+|question):)++|\bone number\b"
 _SMALL_TALK = rf"^\P{{L}}*+$|\b{_any_of('thanks thank merci great nice cool wow ouch oh hm+ bye')}"
 _FOLLOW_UP = r"^(?:and|(?:what|how) about|now|just|only)\b|\b(?:same|of (?:that|it|them|th[oe]se)|(?:that|it) down)\b"
-_SUM = r"\b(?:total|overall|altogether|outflow|add up|how (?:much|bad)|cost|spen[dt]|spending|pa(?:y|id)|went|compare)\b"
+_SUM = r"\b(?:total|overall|altogether|outflow|add up|how (?:much|bad)|cost|spen(?:d|t|ding)|pay|paid|went|compare)\b"
 _TOOL_CUES = {
     DATE_RANGE: r"\bhow far back\b|\b(?:which|what) dates\b|\bup to date\b|\bdate range\b",
     TOTAL: r"\btotal and\b|\band the total\b",

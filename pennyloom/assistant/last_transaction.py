@@ -78,7 +78,7 @@ def answer_requests(ledger: DataFrame, requests: DataFrame) -> DataFrame:
     question = ["budget_id", "payee_text", "asked_on"]
     searches = asked.select(*question).distinct().withColumn("search", F.col("payee_text"))
 
-    days = shared(_newest_per_day(ledger, asked))
+    days = materialize(_newest_per_day(ledger, asked), "payee-days")
     probes = searches.join(search_names(days, searches, ["budget_id"]), ["budget_id", "search"])
     found = join_as_of(shared(probes), "asked_on", days, ["budget_id", "name"], F.col("row"), "last")
     best = found.groupBy(*question).agg(F.min("last").alias("last"))

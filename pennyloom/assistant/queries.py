@@ -8,7 +8,16 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pennyloom.assistant import calls, conversations, dialogs, digest, documents, free_questions, last_transaction, tools
+from pennyloom.assistant import (
+    calls,
+    conversations,
+    dialogs,
+    digest,
+    documents,
+    free_questions,
+    last_transaction,
+    tools,
+)
 from pennyloom.functions.dates import utc_date
 from pennyloom.operators.columns import union_all
 from pennyloom.sources.dataset import SNAPSHOT_DAY, Dataset

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from pennyloom.functions.money import ratio
 from pennyloom.models.transactions import is_spend
 from pennyloom.operators.as_of import join_as_of
+from pennyloom.operators.columns import shared
 from pennyloom.operators.joins import join_per_group, narrowed_to
-from pennyloom.operators.series import slices_if_large, with_earlier
+from pennyloom.operators.series import slices_if_large, with_earlier, with_position
 from pennyloom.sources.scratch import materialize
 
 # What makes charges a monthly bill, and for how long after the last one it counts as running.
@@ -87,24 +88,23 @@ def price_changes(enriched: DataFrame) -> DataFrame:
 
 def _with_median(prices: DataFrame, group: list[str], value: Column, name: str) -> DataFrame:
     """Add the exact median of ``value`` to rows that each stand for ``count`` of their group's ``total`` rows."""
-    whole = Window.partitionBy(*group)
-    up_to = F.sum("count").over(whole.orderBy(value).rowsBetween(Window.unboundedPreceding, 0))
-    covers_middle = (2 * up_to >= F.col("total")) & (2 * (up_to - F.col("count")) <= F.col("total"))
-    marked = prices.withColumn(name, F.when(covers_middle, value))
-    return marked.withColumn(name, (F.min(name).over(whole) + F.max(name).over(whole)) * F.lit(Decimal("0.5")))
+    prices, up_to = materialize(prices, "prices"), F.col("up_to")
+    ranked = with_position(prices, group, [value], slices_if_large(prices, value), "up_to", weight="count")
+    middle = ranked.where((2 * up_to >= F.col("total")) & (2 * (up_to - F.col("count")) <= F.col("total")))
+    median = (F.min(value) + F.max(value)) * F.lit(Decimal("0.5"))
+    return join_per_group(prices, middle.groupBy(*group).agg(median.alias(name)), group)
 
 
 def unusual_charges(spend: DataFrame, deviations: int = 6, min_rows: int = 10) -> DataFrame:
     """Charges that exceed their category's median by more than ``deviations`` median deviations.
 
-    Both medians are exact. They are read off a count per distinct price, so what a task sees of a category
-    is bounded by the range of its prices and not by its number of rows. The rows of usual prices are then dropped
-    at the scan, as far as ``narrowed_to`` can.
+    Both medians are exact. They are read off a count per distinct price, in slices where a category has many.
+    The rows of usual prices are then dropped at the scan, as far as ``narrowed_to`` can.
     """
     group, amount = ["budget_id", "category_name"], F.col("amount_spent")
     median, deviation = F.col("median"), F.col("deviation")
-    prices = _charges(spend).groupBy(*group, amount).count()
-    sized = prices.withColumn("total", F.sum("count").over(Window.partitionBy(*group)))
+    prices = shared(_charges(spend).groupBy(*group, amount).count())
+    sized = join_per_group(prices, prices.groupBy(*group).agg(F.sum("count").alias("total")), group)
     centred = _with_median(sized.where(F.col("total") >= min_rows), group, amount, "median")
     measured = _with_median(centred, group, F.abs(amount - median), "deviation")
     too_high = measured.where((deviation > 0) & (amount - median > deviations * deviation))

@@ -92,20 +92,30 @@ def with_earlier(
 
 
 def with_position(
-    rows: DataFrame, series: Sequence[str], order: Sequence[Column | str], slicing: Column | None, name: str
+    rows: DataFrame,
+    series: Sequence[str],
+    order: Sequence[Column | str],
+    slicing: Column | None,
+    name: str,
+    weight: str | None = None,
 ) -> DataFrame:
-    """Number the rows of each series from 1, as a bigint column ``name``.
+    """Number the rows of each series from 1, as a bigint column ``name``; a row may stand for ``weight`` rows.
 
     ``slicing`` must never fall along ``order``, with null lowest. A row's position is its position in its
     slice plus the sizes of the slices before it. Without ``slicing`` this is the plain window.
     """
+
+    def position_in(keys: Sequence[str]) -> Column:
+        so_far = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+        return (F.sum(weight) if weight else F.row_number()).over(so_far).cast("long")
+
     if slicing is None:
-        return rows.withColumn(name, F.row_number().over(Window.partitionBy(*series).orderBy(*order)).cast("long"))
+        return rows.withColumn(name, position_in(series))
     # Structs compare null fields as equal, so the same keys serve both the join and the window after it.
     part = F.struct(F.struct(*series).alias("series"), slicing.alias("part"))
     sliced = shared(rows).withColumn("_slice", part).withColumn("_slice_hash", F.xxhash64("_slice"))
-    keys, size = ["_slice_hash", "_slice"], F.col("count")
+    keys, size = ["_slice_hash", "_slice"], F.col("_size")
     earlier = Window.partitionBy(F.xxhash64("_slice.series"), "_slice.series").orderBy("_slice.part")
-    offsets = sliced.groupBy(*keys).count().select(*keys, (F.sum(size).over(earlier) - size).alias("_offset"))
-    within = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return sliced.join(offsets, keys).withColumn(name, F.col("_offset") + within).drop(*keys, "_offset")
+    sizes = sliced.groupBy(*keys).agg(F.sum(weight or F.lit(1)).alias("_size"))
+    offsets = sizes.select(*keys, (F.sum(size).over(earlier) - size).alias("_offset"))
+    return sliced.join(offsets, keys).withColumn(name, F.col("_offset") + position_in(keys)).drop(*keys, "_offset")

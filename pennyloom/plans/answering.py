@@ -23,15 +23,15 @@ DIGEST, DIGEST_MESSAGES = "weekly_digest", "weekly_messages"
 
 
 def _store_documents(warehouse: Warehouse, fragments: DataFrame) -> None:
-    """One row per call with its JSON ``answer`` or, if that is too long for a value, the ``answer_file`` that holds it."""
+    """One row per call with its JSON ``answer`` or, if that is too long for a value, the ``answer_file`` with it."""
     folder, name = f"{warehouse.root}/long_answers/{uuid4().hex}", F.format_string("call-%d.json", "call_id")
     is_long = F.col("fragments") > 1
     if not (long := fragments.where(is_long)).isEmpty():
         in_order = long.repartition("call_id").sortWithinPartitions("call_id", "fragment_no")
         write_files(in_order.select(name.alias("name"), F.col("text").alias("content")), folder)
     answer, answer_file = F.when(~is_long, F.col("text")), F.when(is_long, F.concat(F.lit(f"{folder}/"), name))
-    calls = fragments.where("fragment_no = 1").select("call_id", answer.alias("answer"), answer_file.alias("answer_file"))
-    warehouse.table(ANSWER_DOCUMENTS).replace(calls)
+    columns = "call_id", answer.alias("answer"), answer_file.alias("answer_file")
+    warehouse.table(ANSWER_DOCUMENTS).replace(fragments.where(F.col("fragment_no") == 1).select(*columns))
 
 
 def answer_call_log(warehouse: Warehouse, ledger: DataFrame, calls: DataFrame) -> DataFrame:

@@ -113,7 +113,7 @@ def ingest(
     """Quarantine bad responses, export the recent days, then upsert the records into the ledger.
 
     An incremental load takes the new records of the last ``days_back`` days, a full refresh the last record of every
-    id. Neither removes a row or replaces one that arrived later. The export comes first, so it stands if the load fails.
+    id. Neither removes a row or replaces one that arrived later. The export comes first, and stands if the load fails.
     """
     export_landed(warehouse, today, days_back)
     warehouse.ledger.ensure()

@@ -16,7 +16,7 @@ from pennyloom.ingest.merge import latest_versions
 from pennyloom.models import accounts, periods
 from pennyloom.models.transactions import enrich_transactions, spend_rows, stage_transactions
 from pennyloom.operators.columns import union_all
-from pennyloom.operators.joins import narrowing
+from pennyloom.operators.joins import narrowed_to, narrowing
 from pennyloom.rules import PayeeRules
 from pennyloom.sources.keyed import KeyedTable, by_hash
 from pennyloom.sources.ledger_store import LedgerStore, by_month, with_unknown_arrival
@@ -63,7 +63,7 @@ class MaintainedReport:
         self._edits.create(self._ledger_rows([]).schema)
         if self._edits.has_stamp(stamp):
             return
-        # After a stop between the two writes, the edits are the ones that lag.
+        # After a stop between the two writes below, the tables disagree and the report is computed whole.
         known = int(self._edits.stamps().get("ledger", 0))
         rewritten = self.store and known and self.store.table.rewritten_between(known, self.ledger_version)
         with temporary_results(self.warehouse.spark):
@@ -88,8 +88,8 @@ class MaintainedReport:
             offered = latest_versions(valid_records(feed).select(*self._columns))
             batch = materialize(offered, "batch", self.warehouse.spark)
             # A record may move its row to another month, so the ids of all months are searched.
-            held = narrowing(batch, ["id"])(self._ledger_rows().union(self._edits.read())).join(batch, "id", "left_semi")
-            held = materialize(latest_versions(held), "held")
+            held = narrowed_to(self._ledger_rows().union(self._edits.read()), batch, ["id"])
+            held = materialize(latest_versions(held.join(batch, "id", "left_semi")), "held")
             newer = batch.join(_loaded_since(batch, held), "id", "left_anti")
             self._recompute(batch.union(held), self._edits_without(newer).union(newer))
             self._edits.upsert(newer, operator.gt)

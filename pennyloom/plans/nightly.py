@@ -22,7 +22,8 @@ RUN_LOG = "load_run_log"
 
 _KEY = ["run_at", "budget_id"]
 _FIGURES = ["responses", "rejected", "records", "too_old", "inserted", "updated", "amount_change"]
-_LOG = StructType([StructField(name, schemas.INSTANT if name == "run_at" else schemas.LONG) for name in _KEY + _FIGURES])
+_TYPES = {"run_at": schemas.INSTANT} | dict.fromkeys(["budget_id", *_FIGURES], schemas.LONG)
+_LOG = StructType([StructField(name, data_type) for name, data_type in _TYPES.items()])
 
 
 def _added_up(figures: DataFrame) -> DataFrame:

@@ -61,8 +61,8 @@ def reply_to_questions(
             memory.create(arrived.schema)
             asked = materialize(outbox.unknown(arrived, ["event_id"]), "unanswered")
             if not (outbox.exists() and asked.isEmpty()):
-                remembered = materialize(memory.find(asked, memory.partitions_of(asked)).select(*QUESTION), "remembered")
-                outbox.append(answer_questions(read_ledger(), asked, remembered))
+                remembered = memory.find(asked, memory.partitions_of(asked)).select(*QUESTION)
+                outbox.append(answer_questions(read_ledger(), asked, materialize(remembered, "remembered")))
             memory.merge(arrived, last_questions)
 
     return start(questions_in(events), warehouse, CHAT_OUTBOX, reply, every)

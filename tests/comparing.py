@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import math
+import re
 from collections.abc import Iterable, Mapping
 from operator import itemgetter
 
@@ -77,6 +78,11 @@ def assert_same_rows(actual: Iterable[Mapping], expected: Iterable[Mapping]) ->
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
+def assert_parallel_and_in_the_jvm(*plans: str) -> None:
+    """No step gathers all rows in one task, pairs all rows, or leaves the JVM."""
+    assert not re.findall("SinglePartition|CartesianProduct|NestedLoopJoin|EvalPython|InPandas|InArrow", "".join(plans))
+
+
 def assert_matches_sql(frame: DataFrame, connection: duckdb.DuckDBPyConnection, sql: str) -> None:
     """The same columns, in the same order and with the same types, and the same rows."""
     actual, expected = frame.toArrow(), connection.sql(sql).to_arrow_table()

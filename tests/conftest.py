@@ -4,7 +4,7 @@ import os
 from collections.abc import Iterator
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from pennyloom.session import build_session
 from pennyloom.sources.warehouse import Warehouse
@@ -56,6 +56,20 @@ def messy_snapshot(snapshots: str, tmp_path_factory: pytest.TempPathFactory) ->
     return str(folder)
 
 
+@pytest.fixture
+def written_plans(monkeypatch: pytest.MonkeyPatch) -> dict[str, str]:
+    """The physical plan behind every Parquet folder that the test writes, by path."""
+    plans, write = {}, DataFrameWriter.parquet
+
+    def explain_and_write(writer: DataFrameWriter, path: str, **options: object) -> None:
+        execution = writer._df._jdf.queryExecution()
+        plans[path] = writer._spark._jvm.PythonSQLUtils.explainString(execution, "formatted")
+        write(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explain_and_write)
+    return plans
+
+
 @pytest.fixture
 def warehouse(spark: SparkSession, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))

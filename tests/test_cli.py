@@ -1,5 +1,6 @@
 import json
 import re
+from datetime import date
 from pathlib import Path
 
 import pytest
@@ -46,6 +47,15 @@ def test_import_load_build_and_ask(spark, run, tmp_path):
     assert keyed(spark.read.parquet(str(tmp_path / "months")), "year_month", "total_spend") == {None: 10, "2020-01": 10}
 
 
+def test_accounts_and_weeks_are_shown_newest_first(spark, warehouse, run, capsys):
+    rows = [(1, "a", "A", date(2025, month, 1), date(2025, month, 2)) for month in (5, 7, 6)]
+    schema = "budget_id long, account_id string, account_name string, last_used_date date, first_day_of_week date"
+    for name in ("card_usage", "weekly_spend"):
+        warehouse.store(name, frame(spark, schema, rows))
+        assert run("show", name) == 0
+        assert re.findall(r"2025-0(\d)-01", capsys.readouterr().out) == ["7", "6", "5"]
+
+
 def test_streams_follow_the_landing_folders(spark, warehouse, run):
     land(responses_of(spark, response(1, record("polled"))), warehouse.landing("api_responses"))
     land(feed_of(spark, feed_record(1, "fed", cleared="uncleared")), warehouse.landing("feed_records"))
@@ -66,8 +76,8 @@ def test_the_weekly_summary_of_a_loaded_feed(spark, warehouse, run, capsys):
     assert run("load-feed") == 0
 
     assert run("unused-folders") == 0
-    (superseded,) = capsys.readouterr().out.splitlines()
-    assert superseded in first_file
+    superseded, without_rows = capsys.readouterr().out.splitlines()
+    assert superseded in first_file and "quarantine" in without_rows and not list(Path(without_rows).rglob("*.parquet"))
 
     assert run("weekly-summary", "--today", "2025-07-14") == 0
     assert "Net spending was $2.50 over 1 transaction(s)." in capsys.readouterr().out

@@ -75,11 +75,12 @@ def test_a_backfill_inserts_what_only_the_archive_holds_and_only_once(spark, mes
     for file in sql_rows(connection, "FROM export_files ORDER BY written_at, file_id"):
         for row in archive_records([file]):
             if row["id"] is not None and row["date"] is not None and row["id"] not in booked:
-                stamped = row | {"load_timestamp": file["written_at"], "subtransactions": list_as_json(row["subtransactions"])}
-                expected[row["id"]] = {name: stamped[name] for name in schemas.LEDGER.names}
+                row |= {"load_timestamp": file["written_at"], "subtransactions": list_as_json(row["subtransactions"])}
+                expected[row["id"]] = {name: row[name] for name in schemas.LEDGER.names}
     assert expected
     for _ in range(2):
-        assert_same_rows(rows_of(queries.backfill_from_archive(spark, messy_snapshot, warehouse.root)), expected.values())
+        recovered = queries.backfill_from_archive(spark, messy_snapshot, warehouse.root)
+        assert_same_rows(rows_of(recovered), expected.values())
     assert_same_rows(rows_of(warehouse.ledger.read()), (booked | expected).values())
 
 

@@ -75,7 +75,7 @@ def test_a_second_load_parses_no_old_file_and_neither_restamps_nor_reverts_a_row
 
 
 def test_a_body_may_be_larger_than_one_variant(spark):
-    one = F.concat(F.lit('{"id":"a","date":"2025-07-10","memo":"'), F.repeat(F.col("id").cast("string"), 2**20), F.lit('"},'))
+    one = F.format_string('{"id":"a","date":"2025-07-10","memo":"%s"},', F.repeat(F.col("id").cast("string"), 2**20))
     body = F.concat(F.lit('{"data":{"transactions":['), F.repeat(one, 137), F.lit(json.dumps(record("b")) + "]}}"))
     checked = responses.check_responses(spark.range(1).select(F.lit(200).alias("http_status"), body.alias("body")))
     assert checked.select("status", F.size("records")).collect() == [("ok", 138)]
@@ -85,9 +85,11 @@ def test_only_one_whole_json_document_is_a_body(spark):
     sound = response(0, record("a"))["body"]
     # Deliberately corrupted bodies, made up for the test.
     broken = [f"{sound} x", f"{sound},{sound}", f"[{sound}]", sound[:-1], sound.replace('"', "'"), f"{sound}]"]
-    broken += [sound[:-2] + ',"x":tru}}', sound[:-1] + ',"x":[1,]}', sound.replace("false", "fals"), '{"x":NaN,' + sound[1:]]
+    broken += [sound[:-2] + ',"x":tru}}', sound[:-1] + ',"x":[1,]}', '{"x":NaN,' + sound[1:]]
+    broken += [sound.replace("false", "fals")]
     rows = responses_of(spark, *(response(number, body=body) for number, body in enumerate([sound, *broken])))
-    assert [row.status for row in responses.check_responses(rows).select("status").collect()] == ["ok"] + ["bad_body"] * 10
+    statuses = keyed(responses.check_responses(rows).select("body", "status"), "body", "status")
+    assert statuses == {sound: "ok"} | dict.fromkeys(broken, "bad_body")
 
 
 def test_split_lines_stay_json_whatever_their_value(spark):

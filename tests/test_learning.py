@@ -122,7 +122,8 @@ def test_segments_are_tight_and_their_distances_exact(spark, snapshot, warehouse
 
 @pytest.mark.parametrize("budgets", [1, 3])
 def test_fewer_budgets_than_segments_get_one_each(spark, budgets):
-    rows = [(budget, "a", None, "Shop", f"c{kind}", Decimal(1 + (kind == budget))) for budget in range(budgets) for kind in range(30)]
+    kinds = ((budget, kind) for budget in range(budgets) for kind in range(30))
+    rows = [(budget, "a", None, "Shop", f"c{kind}", Decimal(1 + (kind == budget))) for budget, kind in kinds]
     members = segments.segment_budgets(spend_of(spark, rows)).members
     assert keyed(members, "budget_id", "segment") == {budget: budget + 1 for budget in range(budgets)}
 

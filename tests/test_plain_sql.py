@@ -1,15 +1,16 @@
-"""Every query that SQL can state gives exactly the rows of its statement."""
+"""Every query that SQL can state gives exactly the rows of its statement, and stores nothing by a serial plan."""
 
 import pytest
 
 from pennyloom.catalog import all_queries
 from pennyloom.plain_sql import has_statement, statement
-from tests.comparing import assert_matches_sql, connect
+from tests.comparing import assert_matches_sql, assert_parallel_and_in_the_jvm, connect
 
 
 @pytest.mark.parametrize("name", [name for name in all_queries() if has_statement(name)])
-def test_query_equals_its_statement(spark, messy_snapshot, name):
+def test_query_equals_its_statement(spark, messy_snapshot, written_plans, name):
     # A stream gets its rows in two micro-batches, out of order and with copies in both.
     options = {"files_per_batch": 1} if name.endswith("_stream") else {}
     result = all_queries()[name](spark, messy_snapshot, **options)
     assert_matches_sql(result, connect(messy_snapshot), statement(name))
+    assert_parallel_and_in_the_jvm(*written_plans.values())

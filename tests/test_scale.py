@@ -3,17 +3,21 @@
 import re
 from contextlib import contextmanager
 from datetime import date
+from itertools import takewhile
 from pathlib import Path
 
 import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
+from pennyloom.assistant.tools import largest_total_first
 from pennyloom.catalog import all_queries
 from pennyloom.operators.joins import join_per_group
 from pennyloom.operators.series import even_slices, with_earlier, with_position
+from pennyloom.plain_sql import statement
 from pennyloom.plans.build import MODELS
 from pennyloom.sources.loose_files import write_files
+from tests.comparing import assert_matches_sql, assert_parallel_and_in_the_jvm, connect
 
 ROWS = 30_000
 
@@ -21,6 +25,7 @@ REPORTS = [
     *MODELS,
     *["spending_by_category", "spending_by_payee", "recent_transactions", "weekly_digest", "quality_report"],
     *["recent_history", "duplicate_charges", "match_refunds", "unusual_charges", "trailing_30_day_spend"],
+    *["answer_last_transaction", "weekly_summary_text"],
 ]
 
 
@@ -58,7 +63,17 @@ def largest_task(rows):
 
 @pytest.mark.parametrize("name", REPORTS)
 def test_reports_stay_parallel_and_in_the_jvm(plan_of, name):
-    assert not re.findall("SinglePartition|CartesianProduct|NestedLoopJoin|EvalPython|InPandas|InArrow", plan_of(name))
+    assert_parallel_and_in_the_jvm(plan_of(name))
+
+
+def test_a_log_of_calls_reads_only_its_days_and_adds_up_before_it_joins(spark, snapshots, written_plans):
+    all_queries()["answer_tool_calls"](spark, f"{snapshots}/sf0.001")
+    for step in ("selected-kinds", "totals", "listed"):
+        (plan,) = (plan for path, plan in written_plans.items() if Path(path).name.startswith(step))
+        scans = re.findall(r"ledger.parquet\]\nPushedFilters: (.*)\nReadSchema: (.*)", plan)
+        assert scans and all("GreaterThanOrEqual(date" in pushed and "memo" not in read for pushed, read in scans)
+        steps = re.findall(r"^\(\d+\) (\w+)", plan.partition("ledger.parquet")[2], re.MULTILINE)
+        assert "Generate" not in takewhile(lambda name: name != "HashAggregate", steps)
 
 
 @pytest.mark.parametrize(("name", "shuffles"), [("enrich_transactions", 0), ("spend_rows", 0), ("monthly_savings", 1)])
@@ -82,6 +97,18 @@ def test_one_long_series_is_spread_over_tasks(spark, hot):
         assert largest_task(with_position(hot, ["key"], ["id"], slicing, "position")) < ROWS / 2
 
 
+@pytest.mark.parametrize("name", ["utility_trends", "spending_by_category", "unusual_charges", "answer_tool_calls"])
+def test_the_plans_for_large_tables_give_the_same_rows(spark, messy_snapshot, name):
+    with sql_settings(spark, {"autoBroadcastJoinThreshold": -1}):
+        assert_matches_sql(all_queries()[name](spark, messy_snapshot), connect(messy_snapshot), statement(name))
+
+
+def test_tied_totals_are_ranked_in_many_tasks(spark, hot):
+    totals = hot.withColumn("total_dollars", F.lit(10))
+    with sql_settings(spark, {"adaptive.coalescePartitions.enabled": False, "autoBroadcastJoinThreshold": -1}):
+        assert largest_task(largest_total_first("id").number(totals, ["key"])) < ROWS / 2
+
+
 def test_a_hot_group_is_split_when_it_meets_its_aggregate(spark, hot):
     as_if_large = {
         "autoBroadcastJoinThreshold": -1,

@@ -104,7 +104,8 @@ def test_a_batch_rewrites_only_its_month_and_edits_last_only_until_a_newer_load(
         return {"amount": amount, "category_name": "Inflow: Ready to Assign"}
 
     store = warehouse.ledger
-    store.start_from(ledger_of(spark, *(transaction(f"m{month}", f"2025-0{month}-01", **pay(1000)) for month in (5, 6, 7))))
+    paydays = (transaction(f"m{month}", f"2025-0{month}-01", **pay(1000)) for month in (5, 6, 7))
+    store.start_from(ledger_of(spark, *paydays))
     report = savings_report(warehouse, store.read(), PayeeRules()).over(store)
     report.start()
     other_months = {path for path in report.read().inputFiles() if "2025-07" not in path}
