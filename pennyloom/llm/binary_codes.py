@@ -42,7 +42,7 @@ def _thinned(directions: np.ndarray, max_cosine: float) -> np.ndarray:
 
 @dataclass(frozen=True, eq=False)
 class Quantiser:
-    """The unit ``centroids`` of the cells, and a ``rotation`` whose orthonormal rows lead into the space of the codes."""
+    """The unit ``centroids`` of the cells, and a ``rotation`` with orthonormal rows into the space of the codes."""
 
     centroids: np.ndarray
     rotation: np.ndarray
@@ -76,7 +76,9 @@ class Quantiser:
         errors = np.sqrt(np.maximum(bits * corrections**2 - squares, 0) / (bits - 1))
         return np.packbits(rotated > 0, axis=1), corrections.astype(np.float32), errors.astype(np.float32)
 
-    def estimates(self, codes: np.ndarray, corrections: np.ndarray, homes: np.ndarray, others: np.ndarray) -> np.ndarray:
+    def estimates(
+        self, codes: np.ndarray, corrections: np.ndarray, homes: np.ndarray, others: np.ndarray
+    ) -> np.ndarray:
         """The estimated inner product of each coded vector with each of the unit vectors ``others``."""
         signs = np.unpackbits(codes, axis=1).astype(np.float32) * 2 - 1
         return (self.centroids[homes] + corrections[:, None] * (signs @ self.rotation.T)) @ others.astype(np.float32).T

@@ -32,6 +32,8 @@ SAMPLE_PER_CELL = 8
 _CODED = """digest struct<low: long, high: long>, node long, copies long, vector array<{component}>,
     cells array<int>, home int, code binary, correction float, error float"""
 _CODE = ["node", "home", "code", "correction", "error"]
+_OPEN_VISIT = "node long, cell int"
+_LINKS = "node long, parent long, links long"
 
 # What single precision can take from an estimate.
 _ROUNDING = 1e-4
@@ -168,7 +170,8 @@ def embedding_classes(
     spark = configure(embeddings.sparkSession)
     component = "float" if embeddings.select("embedding").dtypes[0][1] == "array<float>" else "double"
     vec_id, vector = F.col("vec_id").cast("long"), F.col("embedding").cast(f"array<{component}>")
-    rows = embeddings.select(vec_id, vector.alias("vector"), F.when(vec_id.isNotNull(), _digest(vector)).alias("digest"))
+    digest = F.when(vec_id.isNotNull(), _digest(vector))
+    rows = embeddings.select(vec_id, vector.alias("vector"), digest.alias("digest"))
     usable = rows.where(F.isnotnull("digest"))
     quantiser = _fit_quantiser(usable, threshold, sample_components, seed)
     search = spark.sparkContext.broadcast(_Search(quantiser, threshold, probes, confidence))
@@ -179,10 +182,10 @@ def embedding_classes(
     residents = coded.select("node", "copies", "vector", "cells", F.col("home").alias("cell"))
 
     visits = coded.select(*_CODE, F.explode("cells").alias("cell"))
-    visits = _by_tile(visits, residents, tile_size, lambda *tile: search.value.open_visits(*tile), "node long, cell int")
+    visits = _by_tile(visits, residents, tile_size, lambda *tile: search.value.open_visits(*tile), _OPEN_VISIT)
     visits = materialize(visits.distinct(), "open-visits").join(coded.select(*_CODE, "copies", "vector"), "node")
-    schema = "node long, parent long, links long"
-    found = materialize(_by_tile(visits, residents, tile_size, lambda *tile: search.value.links(*tile), schema), "links")
+    found = _by_tile(visits, residents, tile_size, lambda *tile: search.value.links(*tile), _LINKS)
+    found = materialize(found, "links")
 
     counts = found.groupBy("node").agg(F.sum("links").alias("links"))
     classes = with_component(coded.select("digest", "node", "copies"), found.where(F.col("parent") < F.col("node")))

@@ -69,7 +69,7 @@ class MinHash:
         return binary_array(planes.ravel(), np.arange(len(texts) + 1) * planes[0].size)
 
     def _densify(self, least: np.ndarray) -> None:
-        """Each empty bin probes bins in a random order of its own, alike in all texts, and copies the first full one."""
+        """Each empty bin probes others in a random order of its own, alike in all texts, and copies the first full."""
         is_full = least != _EMPTY
         texts, bins = np.nonzero(~is_full)
         tried = 0

@@ -107,7 +107,8 @@ class _Scanner:
         texts = np.searchsorted(words.offsets, known, "right") - 1
         # One unknown token stands for a whole run of them, or for the border of two texts: it resets the automaton.
         stream = np.insert(tokens[known], np.flatnonzero(np.diff(known + texts) > 1) + 1, _UNKNOWN)
-        lengths, states = np.array(self._automaton.matching_statistics(stream.tolist()), np.int64)[:, stream != _UNKNOWN]
+        statistics = np.array(self._automaton.matching_statistics(stream.tolist()), np.int64)
+        lengths, states = statistics[:, stream != _UNKNOWN]
         return np.stack([texts, known + 1 - words.offsets[texts], lengths, states])
 
     def _names(self, statistics: np.ndarray) -> Iterator[tuple[int, int, str]]:

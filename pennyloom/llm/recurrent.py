@@ -66,7 +66,8 @@ class Pass:
         found["attention"] = np.einsum("sfw,sw->f", self._states, by_energies)
         found["output"] = np.einsum("sfw,sw->f", self._states, by_values)
         found["output_bias"] = by_logits.sum(keepdims=True)
-        by_states = weights["attention"][:, None] * by_energies[:, None] + weights["output"][:, None] * by_values[:, None]
+        by_states = weights["attention"][:, None] * by_energies[:, None]
+        by_states += weights["output"][:, None] * by_values[:, None]
 
         by_inputs, by_state = np.zeros_like(self._inputs), 0
         for step, (before, reset, update, recalled, candidate) in reversed(list(enumerate(self._trace))):

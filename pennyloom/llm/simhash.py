@@ -64,7 +64,7 @@ class Pigeonring:
 
     @property
     def chains(self) -> list[tuple[np.ndarray, int]]:
-        """For each length from two segments to all but one: the chain's mask by start, and its share of the distance."""
+        """For each length from two segments to all but one: the chain's mask by start, and its budget of bits."""
         size = self.max_distance + 1
         masks = np.bitwise_or.accumulate([np.roll(self.segments, -step) for step in range(size)])
         return [(masks[length - 1], length * self.max_distance // size) for length in range(2, size)]

@@ -204,8 +204,8 @@ def _deduplicated(documents: DataFrame, carried: list[str], window: int, period:
 def remove_repeats(documents: DataFrame, window: int = 13, period: int | None = None) -> DataFrame:
     """Each ``doc_id`` with its ``n_words``, the ``n_removed`` of them that repeat, and the ``text`` that is left.
 
-    Words lie between ASCII blanks and are compared as they are. A word goes if it is in a run of ``window`` words that a
-    document with a smaller id has too; all is judged on the input, by 96-bit digests. The ``period`` of the cover, by
+    Words lie between ASCII blanks and are compared as they are. A word goes if it is in a run of ``window`` words that
+    a document with a smaller id has too; all is judged on the input, by 96-bit digests. The ``period`` of the cover, by
     default about half the window, changes the work and never the result. What stays keeps its blanks and line breaks.
 
     Null, empty and short texts stay as they are, and so do repeats within one document. Rows with the same id, repeated

@@ -168,7 +168,7 @@ def _frequent_contexts(texts: DataFrame, depth: int, min_share: float) -> tuple[
     """A tree with every context that precedes ``min_share`` of the tokens, and the number of tokens.
 
     A block reports the contexts that have half that share in it. What blocks keep quiet about is then less than half
-    the share overall, so a frequent context is reported for the other half, as at most ``2 / min_share`` of a length are.
+    the share overall, so a frequent context is reported for the other half. At most ``2 / min_share`` per length are.
     """
 
     def locally_frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -182,7 +182,8 @@ def _frequent_contexts(texts: DataFrame, depth: int, min_share: float) -> tuple[
                 counts, parent_of = np.bincount(codes), np.empty_like(distinct)
                 parent_of[codes] = parents.view(np.int64)
                 is_frequent = counts >= min_share / 2 * len(tokens)
-                yield {"context": distinct[is_frequent], "parent": parent_of[is_frequent], "tokens": counts[is_frequent]}
+                report = {"context": distinct, "parent": parent_of, "tokens": counts}
+                yield {name: column[is_frequent] for name, column in report.items()}
                 going = np.flatnonzero(is_frequent[codes])
                 positions, hashes = positions[going], hashes[going]
 

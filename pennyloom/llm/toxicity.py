@@ -35,7 +35,7 @@ class Settings:
     """The shape of the network and how it is trained.
 
     The training sample has at most ``sample_documents`` whole texts and ``sample_bytes``, half of each per class.
-    ``label_noise`` is the share of harmless texts that are expected to be labelled toxic; the network need not fit those.
+    ``label_noise`` is the share of harmless texts expected to be labelled toxic; the network need not fit those.
     """
 
     window: int = 48
@@ -90,7 +90,9 @@ class _Windows:
         return np.concatenate([measure(self.words(group)) for group in groups])
 
 
-def loss_gradients(weights: Weights, inputs: WordInputs, words: np.ndarray, labels: np.ndarray, noise: float) -> Weights:
+def loss_gradients(
+    weights: Weights, inputs: WordInputs, words: np.ndarray, labels: np.ndarray, noise: float
+) -> Weights:
     """The gradients of the mean cross-entropy of some windows, whose ``words`` are numbers of ``inputs``."""
     present, places = np.unique(words, return_inverse=True)
     inputs = inputs.take(present)
@@ -105,7 +107,7 @@ def loss_gradients(weights: Weights, inputs: WordInputs, words: np.ndarray, labe
 
 
 def _trained(weights: Weights, windows: _Windows, labels: np.ndarray, settings: Settings) -> Weights:
-    """Learn from the worst window of each text and, since all its windows are clean, a random one of each clean text."""
+    """Learn from the worst window of each text, and from a random one of each clean text, where any will do."""
     optimiser = Adam(weights, {"words": settings.embedding_penalty, "grams": settings.embedding_penalty / 10})
     random, clean = np.random.default_rng(settings.seed), np.flatnonzero(labels == 0)
     targets = np.append(labels, labels[clean]).astype(np.float32)
@@ -123,7 +125,7 @@ def _training_sample(documents: DataFrame, labels: DataFrame, settings: Settings
     """For each class, the labelled texts with the least id hashes that fit its half of the two bounds."""
     texts, rank = id_and_text(documents), F.xxhash64("doc_id")
     known = labels.select("doc_id", (F.col("toxic").cast("int") > 0).cast("int").alias("toxic")).dropna()
-    known = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic")).join(texts.select("doc_id"), "doc_id", "left_semi")
+    known = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic")).join(texts, "doc_id", "left_semi")
     clean, toxic = (known.where(F.col("toxic") == label).orderBy(rank) for label in (0, 1))
     chosen = clean.limit(settings.sample_documents // 2).union(toxic.limit(settings.sample_documents // 2))
     sample = texts.join(F.broadcast(chosen), "doc_id").groupBy("doc_id", "toxic").agg(F.max("text").alias("text"))

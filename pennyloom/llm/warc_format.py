@@ -67,7 +67,7 @@ def parse_record(content: bytes) -> Record:
     if headers.get("content-type", "").lower().startswith("application/http"):
         http_head, _, payload = block.partition(BLANK_LINE)
     _checked_digest(headers, "warc-block-digest", block)
-    is_whole = headers["warc-type"] != "revisit" and headers.keys().isdisjoint(("warc-truncated", "warc-segment-number"))
+    is_whole = headers["warc-type"] != "revisit" and not headers.keys() & {"warc-truncated", "warc-segment-number"}
     is_plain = b"transfer-encoding" not in (http_head or b"").lower()
     digest = _checked_digest(headers, "warc-payload-digest", payload if is_whole and is_plain else None)
     return Record(headers, http_head, payload, digest)

@@ -103,10 +103,10 @@ class Vocabulary:
     def initial_weights(self, width: int, random: np.random.Generator) -> Weights:
         """Small random embeddings whose first component starts from the evidence. Word row 0 is for all other words."""
         evidence = {"words": np.append(0, self.words) / 8, "grams": self.grams.to_numpy() / 32}
-        weights = {name: random.normal(0, 0.01, (len(rows), width)).astype(np.float32) for name, rows in evidence.items()}
-        for name, rows in evidence.items():
-            weights[name][:, 0] += rows
-        return weights
+        return {
+            name: (random.normal(0, 0.01, (len(rows), width)) + np.outer(rows, np.eye(width)[0])).astype(np.float32)
+            for name, rows in evidence.items()
+        }
 
     def inputs(self, distinct: Words) -> WordInputs:
         """The rows of these words and, after them, of one unknown word that pads short texts."""

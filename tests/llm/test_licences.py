@@ -36,7 +36,8 @@ def test_every_notice_is_found_when_commented_out_deep_in_a_long_text(spark):
     texts = [f"{filler}\n# {notice.text.upper().replace(' ', chr(10) + '# ')}\n{filler}" for notice in NOTICES]
     found = keyed(scan_licences(documents_of(spark, enumerate(texts))), "doc_id", "notices")
     for number, notice in enumerate(NOTICES):
-        assert [(one["label"], one["first_word"], one["coverage"]) for one in found[number]] == [(notice.label, 20_000, 1)]
+        (passage,) = found[number]
+        assert (passage["label"], passage["first_word"], passage["coverage"]) == (notice.label, 20_000, 1)
 
 
 def test_matches_chain_across_small_gaps_and_in_the_order_of_the_template(spark):

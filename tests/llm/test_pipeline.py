@@ -12,7 +12,12 @@ from tests.llm.test_substrings import kept_words
 
 def test_each_stage_acts_on_all_that_the_one_before_it_kept(spark, corpus, corpus_texts, library_ids, monkeypatch):
     stored = {}
-    monkeypatch.setattr(corpus_pipeline, "materialize", lambda rows, name: stored.setdefault(name, materialize(rows, name)))
+
+    def store(rows, name):
+        stored[name] = materialize(rows, name)
+        return stored[name]
+
+    monkeypatch.setattr(corpus_pipeline, "materialize", store)
     pieces = rows_of(corpus_pipeline.run(spark, corpus))
     stages = list(stored.values())[:-1]
     assert all(stage.dtypes == read_table(spark, corpus, "documents").dtypes for stage in stages)

@@ -38,7 +38,7 @@ def test_a_corpus_gets_the_fingerprints_and_classes_of_all_pairs(spark, corpus,
 @pytest.mark.parametrize("distance", [0, 1, 3, 4, 7])
 def test_every_small_difference_has_a_start_whose_chains_keep_their_budgets(distance):
     random, ring = Random(distance), Pigeonring(distance)
-    differences = np.array([sum(1 << bit for bit in random.sample(range(64), distance)) for _ in range(3000)], np.uint64)
+    differences = np.array([sum(1 << bit for bit in random.sample(range(64), distance)) for _ in range(3000)], "u8")
     tests = [(ring.segments, 0), *ring.chains]
     is_viable = np.all([np.bitwise_count(differences[:, None] & masks) <= budget for masks, budget in tests], axis=0)
     assert is_viable.any(axis=1).all()
@@ -55,13 +55,15 @@ def test_a_dense_cluster_and_a_chain_lose_no_link(spark, bucket_size):
     for _ in range(60):
         chain.append(flipped(chain[-1], random.choice([4, 4, 4, 5])))
     values = chain + [flipped(centre, 6, range(36, 64)) for _ in range(500)] + [centre] * 50
-    fingerprints = dict(zip(random.sample(range(-999, 999), len(values)), (bits - 2**63 for bits in values), strict=True))
+    ids = random.sample(range(-999, 999), len(values))
+    fingerprints = {doc_id: bits - 2**63 for doc_id, bits in zip(ids, values, strict=True)}
     found = hamming_classes(frame(spark, "doc_id long, fingerprint long", fingerprints.items()), 4, bucket_size)
     assert keyed(found, "doc_id", "component_id") == plain_classes(fingerprints, 4)
 
 
 def test_repeated_rows_null_ids_and_empty_tables(spark):
-    documents = documents_of(spark, [(2, "a b"), (2, "a b"), (3, "A  b"), (None, "a b"), (None, "c"), (5, None), (4, "")])
+    rows = [(2, "a b"), (2, "a b"), (3, "A  b"), (None, "a b"), (None, "c"), (5, None), (4, "")]
+    documents = documents_of(spark, rows)
     classes = [(2, 2), (2, 2), (3, 2), (None, 2), (None, None), (5, 4), (4, 4)]
     expected = [{"doc_id": doc_id, "component_id": least} for doc_id, least in classes]
     assert_same_rows(rows_of(simhash_classes(documents).drop("fingerprint")), expected)

@@ -44,8 +44,8 @@ class PlainTree:
         return (count + weight * self.chance(word, context[1:], left_out)) / (after.total() - left_out + weight)
 
     def score(self, text):
-        steps = self.steps(text)
-        return sum(math.log10(self.chance(token, next(filter(self.kept.__contains__, given)))) for given, token in steps)
+        longest = ((token, next(one for one in contexts if one in self.kept)) for contexts, token in self.steps(text))
+        return sum(math.log10(self.chance(token, context)) for token, context in longest)
 
 
 def patterned(random):

@@ -58,7 +58,8 @@ def test_an_unseen_inflection_is_caught_anywhere_in_a_long_text(model):
 
 def test_the_order_of_words_can_decide():
     random, labels = Random(2), np.arange(800) % 2
-    texts = as_bytes(f"{prose(random, 4, 20)} {['snarf you', 'you snarf'][label]} {prose(random, 4, 20)}" for label in labels)
+    phrases = np.array(["snarf you", "you snarf"])[labels]
+    texts = as_bytes(f"{prose(random, 4, 20)} {phrase} {prose(random, 4, 20)}" for phrase in phrases)
     model = ToxicityModel.fit_texts(texts[:600], labels[:600], Settings(window=10, stride=8))
     assert np.mean((model.score_texts(texts[600:]) >= 0.5) == labels[600:]) > 0.95
 
@@ -69,7 +70,8 @@ def test_held_out_documents_are_classified_well(spark, snapshots):
     for doc_id, (held_out, score, predicted) in scores.items():
         assert held_out == in_fold_zero(doc_id, 5) and 0 <= score <= 1 and predicted == (score >= 0.5)
     assert np.mean([scores[doc_id][2] == toxic for doc_id, toxic in labels.items() if scores[doc_id][0]]) > 0.95
-    assert not any(in_fold_zero(row.doc_id, 5) for row in queries.training_labels(spark, f"{snapshots}/sf0.01").collect())
+    taught = keyed(queries.training_labels(spark, f"{snapshots}/sf0.01"), "doc_id", "toxic")
+    assert not any(in_fold_zero(doc_id, 5) for doc_id in taught)
 
 
 def test_only_toxic_rows_are_dropped_and_all_columns_stay(spark, model):
