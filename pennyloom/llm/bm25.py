@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,6 +19,9 @@ BUCKETS = 1 << BUCKET_BITS
 
 _DOCUMENT_BITS = 20
 
+# A posting list with more than this share of a shard's documents is kept as a dense row, which is quicker to add.
+_DENSE_SHARE = 1 / 16
+
 
 def bucket_of(hashes: np.ndarray) -> np.ndarray:
     """The bucket of each word hash."""
@@ -49,33 +53,37 @@ class CorpusWeights:
 
 
 class InvertedIndex:
-    """Posting lists of all words that at least two of a shard's documents have; no other can find a neighbour.
-
-    The query of a document is its ``query_terms`` weightiest terms, chosen from its whole text.
-    """
+    """Posting lists of all words that at least two of a shard's documents have; no other can find a neighbour."""
 
-    def __init__(self, words: Words, corpus: CorpusWeights, query_terms: int) -> None:
-        terms, documents, frequencies = postings_of(words)
+    def __init__(self, words: Words, corpus: CorpusWeights) -> None:
+        size, (terms, documents, frequencies) = len(words.counts), postings_of(words)
         _, list_sizes = runs(terms)
         shared = np.flatnonzero(np.repeat(list_sizes > 1, list_sizes))
         terms, documents, frequencies = terms[shared], documents[shared], frequencies[shared]
         damping = K1 * (1 - B + B * words.counts / corpus.mean_words)
         saturation = frequencies * (K1 + 1) / (frequencies + damping[documents])
 
-        self._query_terms = query_terms
         self._documents = documents
         self._weights = corpus.inverse_frequencies[bucket_of(terms)] * saturation
         self._list_sizes = list_sizes[list_sizes > 1]
         self._list_starts = offsets_of(self._list_sizes)
-        self._lists = owners(self._list_sizes)
-        self._by_document = np.argsort(documents.astype(np.min_scalar_type(len(words.counts))), kind="stable")
-        self._document_starts = offsets_of(np.bincount(documents, minlength=len(words.counts))).tolist()
-
-    def neighbours(self, seed: int, is_unused: np.ndarray) -> list[int]:
-        """The unused documents that have a term of the seed's query, highest score first and ties by position."""
-        own = self._by_document[self._document_starts[seed] : self._document_starts[seed + 1]]
-        query = self._lists[own[np.argsort(-self._weights[own], kind="stable")[: self._query_terms]]]
-        hits = ranges(self._list_starts[query], self._list_sizes[query])
+        lists = owners(self._list_sizes)
+        self._queries = lists[np.argsort(documents.astype(np.min_scalar_type(size)), kind="stable")]
+        self._query_starts = offsets_of(np.bincount(documents, minlength=size)).tolist()
+
+        is_dense = self._list_sizes > _DENSE_SHARE * size
+        self._dense_rows = np.where(is_dense, np.cumsum(is_dense) - 1, -1)
+        self._dense = np.zeros((is_dense.sum(), size), np.float32)
+        in_dense = is_dense[lists]
+        self._dense[self._dense_rows[lists[in_dense]], documents[in_dense]] = self._weights[in_dense]
+
+    def neighbours(self, seed: int, is_unused: np.ndarray) -> Iterator[int]:
+        """The unused documents that share a word with the seed, by their score for all its words; ties by position."""
+        query = self._queries[self._query_starts[seed] : self._query_starts[seed + 1]]
+        rows = self._dense_rows[query]
+        hits = ranges(self._list_starts[query[rows < 0]], self._list_sizes[query[rows < 0]])
         scores = np.bincount(self._documents[hits], self._weights[hits], len(is_unused))
-        found = np.flatnonzero((scores > 0) & is_unused)
-        return found[np.argsort(-scores[found], kind="stable")].tolist()
+        scores = (scores + self._dense[rows[rows >= 0]].sum(axis=0)) * is_unused
+        while scores[best := int(scores.argmax())] > 0:
+            yield best
+            scores[best] = 0

@@ -116,7 +116,7 @@ def _reading_order(index: InvertedIndex, lengths: list[int], window: int) -> lis
         order.append(document)
         windows_ended, filled = divmod(filled + lengths[document], window)
         if filled and (windows_ended or neighbour is None):
-            neighbours = iter(index.neighbours(document, is_unused))
+            neighbours = index.neighbours(document, is_unused)
     return order
 
 
@@ -143,14 +143,13 @@ def pack_by_retrieval(
     tokenizer: Tokenizer,
     sequence_length: int = 1024,
     end_token: int = 0,
-    query_terms: int = 32,
     shard_bytes: int = SHARD_BYTES,
 ) -> DataFrame:
     """Cut all documents into the pieces of sequences in which a seed is followed by its BM25 neighbours.
 
     A row has the ``token_ids`` of a piece, its ``start`` among the ``doc_tokens`` ids of its document, and its
     ``offset`` in the sequence ``sequence_id``. Every id is in exactly one piece, and all sequences but the last of
-    each shard are full. Neighbours come from the seed's shard of about ``shard_bytes``.
+    each shard are full. The whole seed is the query, and it searches its own shard of about ``shard_bytes``.
 
     Each document ends in ``end_token``, which is all that a null or empty text has. A long text spans sequences.
     Every row is packed, repeated ones and those without a ``doc_id`` too; ties go to the smaller id. Other columns
@@ -168,7 +167,7 @@ def pack_by_retrieval(
         ending, no_gap = pa.array([np.array(end_token, TOKEN_ID).tobytes(), b""], pa.large_binary())
         token_ids = pc.binary_join_element_wise(encoder.encode_batch(shard_texts), ending, no_gap)
         lengths = pc.binary_length(token_ids).to_numpy() // TOKEN_ID.itemsize
-        index = InvertedIndex(Words.of(shard_texts, LOWER_ALPHANUMERIC), corpus, query_terms)
+        index = InvertedIndex(Words.of(shard_texts, LOWER_ALPHANUMERIC), corpus)
         order = _reading_order(index, lengths.tolist(), sequence_length)
         pieces = _cut(doc_ids.take(order), token_ids.take(order), sequence_length, key[0].as_py() << 32)
         return pa.table(pieces, schema=piece_schema)

@@ -43,7 +43,7 @@ def test_every_token_of_a_corpus_is_in_one_piece_of_a_full_sequence(spark, corpu
 
 def test_neighbours_are_the_unused_documents_in_the_order_of_bm25():
     random = Random(0)
-    texts = [prose(random, random.randint(3, 40), 150) for _ in range(60)]
+    texts = [prose(random, random.randint(3, 40), 400) for _ in range(60)]
     counts = [Counter(text.split()) for text in texts]
     mean = sum(own.total() for own in counts) / len(counts)
 
@@ -54,7 +54,7 @@ def test_neighbours_are_the_unused_documents_in_the_order_of_bm25():
 
     words = Words.of(pa.array([text.encode() for text in texts]), LOWER_ALPHANUMERIC)
     holding = np.bincount(bm25.bucket_of(bm25.postings_of(words)[0]), minlength=bm25.BUCKETS)
-    index = bm25.InvertedIndex(words, bm25.CorpusWeights.of(holding, len(texts), len(words)), query_terms=100)
+    index = bm25.InvertedIndex(words, bm25.CorpusWeights.of(holding, len(texts), len(words)))
     found = [score(counts[document]) for document in index.neighbours(0, np.arange(60) % 2 == 1)]
     assert found == pytest.approx(sorted(filter(None, map(score, counts[1::2])), reverse=True))
 
