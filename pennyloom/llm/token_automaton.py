@@ -20,6 +20,9 @@ NO_TOKEN = -1
 
 _END_OF_WORD = 256
 
+# With fewer words than this, array operations cost more than a plain loop.
+_FEW_WORDS = 24
+
 
 class Merge(NamedTuple):
     """The ids of two tokens and of the token that they make."""
@@ -126,7 +129,7 @@ class TokenAutomaton:
         ending_at = np.full(len(data) + 1, NO_TOKEN)
         at, first, end = bounds[:-1], bounds[:-1], bounds[1:]
         tokens = longest[at]
-        while len(at):
+        while len(at) > _FEW_WORDS:
             previous = np.where(at == first, NO_TOKEN, ending_at[at])
             stuck = np.flatnonzero(tokens == NO_TOKEN)
             taken = self.has_arc(previous, tokens)
@@ -141,5 +144,24 @@ class TokenAutomaton:
             tokens = np.where(taken, longest[at], self._trie.next_shorter[tokens])
             going = np.flatnonzero(at < end)
             at, first, end, tokens = at[going], first[going], end[going], tokens[going]
+        for word in np.stack([at, first, end, tokens], axis=1).tolist():
+            self._finish_alone(*word, memoryview(longest), memoryview(ending_at))
         ends = np.flatnonzero(ending_at != NO_TOKEN)
         return ending_at[ends], np.searchsorted(ends, bounds, "right")
+
+    def _finish_alone(
+        self, at: int, first: int, end: int, token: int, longest: memoryview, ending_at: memoryview
+    ) -> None:
+        """The same search for one of the last words, which may be very long."""
+        tables = self._target_rows, self._column_bytes, self._column_bits, self._lengths, self._trie.next_shorter
+        lacking, rows, column_bytes, column_bits, lengths, next_shorter = map(memoryview, (self._lacking, *tables))
+        while at < end:
+            previous = NO_TOKEN if at == first else ending_at[at]
+            if token == NO_TOKEN:
+                ending_at[at] = NO_TOKEN
+                at, token = at - lengths[previous], next_shorter[previous]
+            elif lacking[rows[previous] + column_bytes[token]] & column_bits[token]:
+                token = next_shorter[token]
+            else:
+                at += lengths[token]
+                ending_at[at], token = token, longest[at]

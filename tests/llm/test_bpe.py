@@ -47,8 +47,10 @@ def test_the_automaton_has_an_arc_exactly_where_merging_leaves_two_tokens(seed):
     assert automaton.has_arc(*np.array(pairs).T).tolist() == stay_apart
 
     words = [bytes(random.choices(b"aab", k=random.randint(1, 25))) for _ in range(200)]
-    ids, starts = automaton.encode(*binary_parts(pa.array(words)))
-    assert [ids[start:end].tolist() for start, end in pairwise(starts)] == [merged_one_by_one(w, merges) for w in words]
+    for batch in (words, words[:20]):
+        ids, starts = automaton.encode(*binary_parts(pa.array(batch)))
+        paths = [ids[start:end].tolist() for start, end in pairwise(starts)]
+        assert paths == [merged_one_by_one(word, merges) for word in batch]
 
 
 @settings(deadline=None, database=None)
@@ -63,7 +65,7 @@ def test_any_texts_encode_as_in_the_library_and_decode_back(tokenizer, library_i
 def test_all_tokens_and_characters_of_every_plane_encode_as_in_the_library(tokenizer, library_ids):
     points = [point for point in range(0, 0x110000, 37) if not 0xD800 <= point < 0xE000]
     texts = ["".join(f"a{chr(point)}'s" for point in points), b"\n".join(tokenizer.labels).decode(errors="ignore")]
-    texts += ["a" * 20_001, " " * 5000 + "x", "".join(Random(0).choices("acgt", k=10_000))]
+    texts += ["a" * 200_001, " " * 5000 + "x", "".join(Random(0).choices("acgt", k=100_000))]
     ids = tokenizer.encode_batch(pa.array([text.encode() for text in texts]))
     assert ids.to_pylist() == [packed(library_ids(text)) for text in texts]
 
