@@ -29,7 +29,7 @@ DICTIONARY_BYTES = 32 << 10
 _TRAINING_BYTES = 1 << 20
 _RUN_LENGTH_BLOCK = 1
 _FOLDED_LINE = re.compile(r"\r\n[ \t]+")
-_HEADER = re.compile(r"([!-9;-~]+):[ \t]*(.*?)[ \t]*")
+_HEADER = re.compile(r"([!-9;-~]+):(.*)")
 
 
 class WarcError(ValueError):
@@ -81,10 +81,10 @@ def _parse_headers(head: str) -> dict[str, str]:
     for line in lines:
         if not (field := _HEADER.fullmatch(line)):
             raise WarcError(f"malformed header {line[:80]!r}")
-        name = field[1].lower()
+        name, value = field[1].lower(), field[2].strip(" \t")
         if name in headers and name in MANDATORY_HEADERS:
             raise WarcError(f"repeated header {name}")
-        headers[name] = f"{headers[name]}, {field[2]}" if name in headers else field[2]
+        headers[name] = f"{headers[name]}, {value}" if name in headers else value
     if missing := [name for name in MANDATORY_HEADERS if name not in headers]:
         raise WarcError(f"missing header {', '.join(missing)}")
     try:
