@@ -19,8 +19,9 @@ from pennyloom.sources.scratch import materialize
 
 
 def filter_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Train on the snapshot's labels and drop every row that the network rejects. Null and empty texts stay."""
-    return drop_toxic(docs, ToxicityModel.fit(docs, training_labels(spark, sf_dir)))
+    """Train on the snapshot's labelled documents and drop every row that is rejected. Null and empty texts stay."""
+    model = ToxicityModel.fit(read_table(spark, sf_dir, "documents"), training_labels(spark, sf_dir))
+    return drop_toxic(docs, model)
 
 
 def keep_one_of_each_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
