@@ -7,6 +7,7 @@ and small talk changes nothing. A question that is not understood leaves nothing
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -37,6 +38,9 @@ QUESTION = ["event_id", *CONVERSATION, "event_time", "text"]
 # Every question gets a reply, so the remembered messages hold half as many questions.
 _QUESTIONS_REMEMBERED = HISTORY_LENGTH // 2
 
+# A text that lists so many periods and names that they combine to more calls than this is not taken for a question.
+_MAX_COMBINATIONS = 1000
+
 _REQUEST = """struct<tools: array<string>, categories: array<string>, payees: array<string>,
     periods: array<struct<start_date: date, end_date: date>>, row_limit: long, wants_all: boolean, all_time: boolean>"""
 
@@ -99,7 +103,9 @@ def _is_served(request: Column, said: Column) -> Column:
         )
 
     reads_limit = said["row_limit"].isNull() | F.arrays_overlap(request["tools"], F.lit([BY_PAYEE, LISTING]))
-    return (said["status"] == OK) & F.forall(request["tools"], reads_filters) & reads_limit
+    sizes = (F.greatest(F.size(request[name]), F.lit(1.0)) for name in ("periods", "categories", "payees"))
+    is_question = (said["status"] == OK) & (math.prod(sizes) <= _MAX_COMBINATIONS)
+    return is_question & F.forall(request["tools"], reads_filters) & reads_limit
 
 
 def _calls(request: Column, today: Column) -> Column:

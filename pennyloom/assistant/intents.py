@@ -47,7 +47,8 @@ _UNSERVED = _any_of(
     rf"""{_ACCOUNTS} {_UNREAD_TIME} {" ".join(MONTHS)} \w*(?:mon|tues|nes|thurs|fri|satur|sun)days?
     spring summer autumn fall winter christmas daily weekly monthly yearly annual average median typical usual
     biggest largest smallest highest lowest cheapest oldest earliest big large small
-    earn\w* income refunds? flag\w* pending cleared uncleared deleted other not no without except excluding"""
+    earn\w* income g[eo]t\Wpaid ma[kd]e(?!\Wa\b) refunds? flag\w* pending cleared uncleared deleted
+    other not no without except excluding {NUMBER}"""
 )
 
 # Whatever has been read is replaced by this mark, which ends a name.
@@ -80,11 +81,15 @@ _TOOL_CUES = {
     TOTAL: r"\btotal and\b|\band the total\b",
     BY_CATEGORY: r"\b(?:categor(?:y|ies)|why|where)\b|\bbreakdown\b(?! by)",
     BY_PAYEE: r"\b(?:payees?|shops|stores|merchants|who)\b",
-    LISTING: rf"\b{_ROWS}",
+    LISTING: rf"\b(?:{_ROWS}|buy\b|bought\b)",
 }
+_ANY_CUE = "|".join([_SUM, _FOLLOW_UP, *_TOOL_CUES.values()])
 
+# What is left of a text like "in May, please" or "at the bakery?", which can only continue another.
+_NOTHING_MORE = rf"^(?:\W|{_any_of('on for please')})*+$"
 
-def _found(text: str, pattern: str, group: int = 0) -> Column:
+
+def _found(text: Column | str, pattern: str, group: int = 0) -> Column:
     return F.array_distinct(F.regexp_extract_all(text, F.lit(pattern), group))
 
 
@@ -97,9 +102,9 @@ def _status(wants_latest: Column) -> Column:
         | ~F.forall("periods", lambda period: period["start_date"] <= period["end_date"]).eqNullSafe(True)
         | (says(r"\b(?:when|time)\b") & ~wants_latest)
         | (says(r"\bfirst\b") & says(_ROWS))
+        | (F.size("limits") > 1)
     )
-    has_cue = says("|".join([_SUM, _FOLLOW_UP, *_TOOL_CUES.values()]))
-    asks = has_cue | wants_latest | (F.col("timeless") != F.col("plain"))
+    asks = says(_ANY_CUE) | wants_latest | (says(_NOTHING_MORE) & (F.col("rest") != F.col("plain")))
     return (
         F.when(F.col("payee_text").isNotNull() | (asks & ~has_leftovers), OK)
         .when(~asks & F.col("plain").rlike(_SMALL_TALK), SMALL_TALK)
@@ -123,11 +128,11 @@ def _reading(today: Column) -> Column:
         "payees": F.when(is_free, F.col("payees")).otherwise(F.array("payee_text")),
         "periods": if_free("periods"),
         "step_back": F.when(is_free, step_back),
-        "row_limit": number_of(F.get(_found("timeless", _LIMIT), 0)),
+        "row_limit": number_of(F.get("limits", 0)),
         "wants_all": says(r"\b(?:all|every)\b"),
         "wants_sum": says(r"\bhow much\b|\btotal\b"),
         "wants_latest": wants_latest,
-        "follows_up": ~wants_latest & (says(_FOLLOW_UP) | ~says("|".join([_SUM, *_TOOL_CUES.values()]))),
+        "follows_up": ~wants_latest & (says(_FOLLOW_UP) | ~says(_ANY_CUE)),
         "today": today,
     }
     return F.struct(*(part.alias(name) for name, part in parts.items()))
@@ -140,11 +145,13 @@ def with_reading(questions: DataFrame, today: Column, name: str) -> DataFrame:
     opposed = F.when(one_line.rlike(r"\bcompare\b") & ~one_line.rlike(r"\bfrom\b"), " with ").otherwise(" to ")
     plain = F.regexp_replace(F.regexp_replace(one_line, F.lit(" to (?!date)"), opposed), _OPENER, "")
     rows = with_periods(with_computed_once(questions, "plain", plain), "plain", today)
+    without_payees = F.regexp_replace("timeless", _PAYEE, _TAKEN)
     steps = {
         "payee_text": requested_payee(F.col("text")),
         "timeless": F.regexp_replace("plain", f"{PERIOD}|{STEP_BACK}", _TAKEN),
         "payees": _found("timeless", _PAYEE, 1),
-        "unpaid": F.regexp_replace(F.regexp_replace("timeless", _PAYEE, _TAKEN), _LIMIT, _TAKEN),
+        "limits": _found(without_payees, _LIMIT),
+        "unpaid": F.regexp_replace(without_payees, _LIMIT, _TAKEN),
         "categories": _found("unpaid", _CATEGORY),
         "rest": F.regexp_replace("unpaid", _CATEGORY, _TAKEN),
         name: _reading(today),

@@ -148,6 +148,8 @@ def test_a_question_gets_the_calls_that_it_asks_for(spark):
             f"spending_by_category {june} dining out",
         ],
         "how much went to St. Anne's Wok & Grill": [f"spending_by_payee {july} st. anne's wok & grill 200"],
+        "What went on pets? > in June, please": [f"spending_by_category {june} pets"],
+        "What went on pets? > What did I buy in June?": [f"recent_transactions {june} 20"],
         "my last seven purchases": [f"recent_transactions {july} 7"],
         "What went on groceries? > and dining last year?": ["spending_by_category 2024-01-01 2024-12-31 dining"],
         "What went on groceries in June? > thanks > What about dining?": [f"spending_by_category {june} dining"],
@@ -168,6 +170,9 @@ def test_a_question_that_no_query_answers_is_not_taken_for_another(spark):
         "How much did I spend on groceries on Tuesday?",
         "What was my average spending last year?",
         "total except rent",
+        "How much did I get paid last month?",
+        "show my last twenty five transactions",
+        "total " + " ".join(f"at shop{number}, in {1900 + number}" for number in range(40)),
         "list purchases over 100 dollars",
         "spending by category at Shop",
         "what about last month?",
