@@ -162,8 +162,9 @@ def simhash_classes(documents: DataFrame, shingle_words: int = 4, max_distance:
 def drop_near_duplicates(documents: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
     """Keep, with all its columns, the document with the least id in each class.
 
-    A repeated row stays once. A row without an id cannot stand for a class and goes.
+    A repeated row stays once. A row without an id has no rank in its class and stays.
     """
     classes = simhash_classes(documents, shingle_words, max_distance)
-    firsts = classes.where(F.col("doc_id") == F.col("component_id")).select("doc_id")
-    return documents.join(firsts, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]).select(documents["*"])
+    # Should several texts share an id, they stay together unless each has an earlier copy.
+    copies = classes.groupBy("doc_id").agg(F.max("component_id").alias("least")).where(F.col("least") < F.col("doc_id"))
+    return documents.join(copies, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"]).select(documents["*"])

@@ -38,7 +38,7 @@ def test_each_stage_acts_on_all_that_the_one_before_it_kept(spark, corpus, corpu
 
 @pytest.mark.parametrize(
     ("rows", "packed"),
-    [([], {}), ([(1, "hi"), (1, "hi"), (None, "no id"), (2, None), (3, "")], {1: 2, 2: 1})],
+    [([], {}), ([(1, "hi"), (1, "hi"), (None, "no id"), (2, None), (3, "")], {1: 2, 2: 1, None: 3})],
     ids=["no documents", "odd rows and extra columns"],
 )
 def test_odd_input_passes_through_all_stages(spark, corpus, rows, packed):

@@ -68,5 +68,6 @@ def test_repeated_rows_null_ids_and_empty_tables(spark):
     expected = [{"doc_id": doc_id, "component_id": least} for doc_id, least in classes]
     assert_same_rows(rows_of(simhash_classes(documents).drop("fingerprint")), expected)
     kept = drop_near_duplicates(documents)
-    assert kept.columns == documents.columns and keyed(kept, "doc_id", "text") == {2: "a b", 4: ""}
+    assert kept.columns == documents.columns
+    assert_same_rows(rows_of(kept), rows_of(documents_of(spark, [(2, "a b"), (4, ""), (None, "a b"), (None, "c")])))
     assert drop_near_duplicates(documents.limit(0)).isEmpty()
