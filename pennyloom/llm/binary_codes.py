@@ -12,7 +12,7 @@ import numpy as np
 
 MIN_CODE_BITS = 256
 
-_LLOYD_ROUNDS = 4
+_LLOYD_STEPS = 4
 _PRODUCTS_AT_ONCE = 1 << 22
 
 
@@ -55,7 +55,7 @@ class Quantiser:
         cells than its members probe.
         """
         centroids = _thinned(sample[:cells].astype(np.float32), max_cosine)
-        for _ in range(_LLOYD_ROUNDS):
+        for _ in range(_LLOYD_STEPS):
             sums = centroids * 1e-3
             np.add.at(sums, _nearest(sample, centroids, 1)[:, 0], sample)
             centroids = _thinned(unit_rows(sums), max_cosine)

@@ -44,8 +44,8 @@ class Settings:
     hidden: int = 12
     sample_documents: int = 6000
     sample_bytes: int = 24 << 20
-    rounds: int = 4
-    steps_per_round: int = 80
+    passes: int = 4
+    steps_per_pass: int = 80
     batch: int = 64
     learning_rate: float = 0.01
     embedding_penalty: float = 0.001
@@ -111,13 +111,13 @@ def _trained(weights: Weights, windows: _Windows, labels: np.ndarray, settings:
     optimiser = Adam(weights, {"words": settings.embedding_penalty, "grams": settings.embedding_penalty / 10})
     random, clean = np.random.default_rng(settings.seed), np.flatnonzero(labels == 0)
     targets = np.append(labels, labels[clean]).astype(np.float32)
-    for number in range(settings.rounds):
+    for number in range(settings.passes):
         worst = windows.worst(windows.logits(weights) if number else windows.evidence(weights))
         lessons = np.append(worst, windows.firsts[clean] + random.integers(windows.per_text[clean]))
-        for batch in np.resize(random.permutation(len(lessons)), (settings.steps_per_round, settings.batch)):
+        for batch in np.resize(random.permutation(len(lessons)), (settings.steps_per_pass, settings.batch)):
             words = windows.words(lessons[batch])
             gradients = loss_gradients(weights, windows.inputs, words, targets[batch], settings.label_noise)
-            optimiser.step(gradients, settings.learning_rate * (1 - number / settings.rounds))
+            optimiser.step(gradients, settings.learning_rate * (1 - number / settings.passes))
     return weights
 
 
@@ -159,13 +159,13 @@ class ToxicityModel:
 
     @classmethod
     def fit_texts(cls, texts: pa.Array, labels: np.ndarray, settings: Settings = Settings()) -> ToxicityModel:
-        """Train on UTF-8 texts in memory. A model that has seen no toxic text calls nothing toxic."""
+        """Train on UTF-8 texts in memory. A model that has not seen both classes calls nothing toxic."""
         words, random = Words.of(texts, LOWER_ALPHANUMERIC), np.random.default_rng(settings.seed)
         vocabulary = Vocabulary.select(words, labels)
         weights = vocabulary.initial_weights(settings.embedding, random)
         weights |= recurrent.initial_weights(2 * settings.embedding, settings.hidden, random)
         weights["output_bias"] -= 2
-        if labels.any():
+        if labels.any() and not labels.all():
             weights = _trained(weights, _Windows(words, vocabulary, settings), labels, settings)
         return cls(vocabulary, weights, settings)
 

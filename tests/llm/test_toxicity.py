@@ -13,7 +13,7 @@ from tests.comparing import keyed, rows_of
 from tests.llm.corpora import ODD_TEXTS, documents_of, in_fold_zero, prose
 from tests.samples import frame
 
-SMALL = Settings(window=12, stride=8, rounds=3, steps_per_round=60)
+SMALL = Settings(window=12, stride=8, passes=3, steps_per_pass=60)
 
 
 def as_bytes(texts):
