@@ -25,7 +25,7 @@ def filter_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def keep_one_of_each_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the least ``doc_id`` of each SimHash class, once. Texts without words are one class; null ids go."""
+    """Keep the least ``doc_id`` of each SimHash class, once. Texts without words are one class; null ids stay."""
     return drop_near_duplicates(docs, shingle_words=4, max_distance=4)
 
 
