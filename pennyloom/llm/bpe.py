@@ -14,12 +14,12 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pennyloom.llm.arrays import binary_array, binary_parts
 from pennyloom.llm.pre_split import character_classes, word_bounds
-from pennyloom.llm.tasks import chunks, map_values, utf8
+from pennyloom.llm.tasks import Columns, chunks, id_and_text, map_texts, map_values, utf8
 from pennyloom.llm.token_automaton import Merge, TokenAutomaton
 
 TOKEN_ID = np.dtype("<u4")
@@ -36,7 +36,7 @@ _STAND_INS = dict(enumerate(sorted(set(range(256)) - set(_PRINTABLE)), 256))
 def _require_plain_byte_level(file: dict) -> None:
     model, splitter = file["model"], file["pre_tokenizer"] or {}
     options = [file["normalizer"], splitter.get("add_prefix_space"), not splitter.get("use_regex", True)]
-    options += [model.get(key) for key in ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")]
+    options += map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges"))
     options += [token[key] for token in file["added_tokens"] for key in ("single_word", "lstrip", "rstrip")]
     if model["type"] != "BPE" or splitter.get("type") != "ByteLevel" or any(options):
         raise ValueError("only plain byte-level BPE is supported: no normalizer, prefix space, affixes or dropout")
@@ -128,6 +128,22 @@ def decode(token_ids: Column | str, tokenizer: Tokenizer) -> Column:
     return F.make_valid_utf8(labels.cast("string"))
 
 
+def round_trip(documents: DataFrame, tokenizer: Tokenizer) -> DataFrame:
+    """Each ``doc_id`` with the ``token_ids`` that ``encode`` gives and the text ``decoded`` from them.
+
+    One worker does both, chunk by chunk, which takes half the memory of applying one function to the other. Repeated
+    rows and null ids come back as they are. Other columns are ignored, and no documents give no rows.
+    """
+    shared = documents.sparkSession.sparkContext.broadcast(tokenizer)
+
+    def there_and_back(chunk: pa.RecordBatch) -> Columns:
+        token_ids = shared.value.encode_batch(chunk["text"])
+        return {"doc_id": chunk["doc_id"], "token_ids": token_ids, "decoded": shared.value.decode_batch(token_ids)}
+
+    texts = id_and_text(documents.withColumn("text", F.make_valid_utf8("text")))
+    return map_texts(texts, there_and_back, "doc_id long, token_ids binary, decoded string", _TEXT_CHUNK_BYTES)
+
+
 def token_count(token_ids: Column | str) -> Column:
     """How many ids a binary column holds."""
     return (F.octet_length(token_ids) / TOKEN_ID.itemsize).cast("long")

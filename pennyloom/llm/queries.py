@@ -102,11 +102,11 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's number of tokens, with digests of its token ids and of the text that they decode to."""
     tokenizer, documents = bpe.Tokenizer.from_file(TOKENIZER_FILE), read_table(spark, folder, "documents")
-    return documents.select("doc_id", bpe.encode("text", tokenizer).alias("ids")).select(
+    return bpe.round_trip(documents, tokenizer).select(
         "doc_id",
-        bpe.token_count("ids").alias("n_tokens"),
-        F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(bpe.decode("ids", tokenizer), 256).alias("decoded_sha256"),
+        bpe.token_count("token_ids").alias("n_tokens"),
+        F.sha2("token_ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
