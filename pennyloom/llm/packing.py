@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pennyloom.llm.arrays import binary_array, binary_parts, mix, offsets_of
 from pennyloom.llm.bm25 import BUCKETS, CorpusWeights, InvertedIndex, bucket_of, postings_of
 from pennyloom.llm.bpe import TOKEN_ID, Tokenizer
-from pennyloom.llm.parcels import PARCEL, Records, Shards, unwrap, wrap
+from pennyloom.llm.parcels import MAX_TASKS, PARCEL, Records, Shards, unwrap, wrap
 from pennyloom.llm.tasks import Columns, arrow_schema, id_and_text, map_partitions, map_values, text_chunks
 from pennyloom.llm.words import LOWER_ALPHANUMERIC, Words
 
@@ -97,7 +97,7 @@ def _with_shard(texts: DataFrame, sizes: np.ndarray, shard_bytes: int) -> DataFr
     placed = texts.withColumn("stretch", map_values(F.col("text"), stretch_of, "struct<start: long, end: long>"))
     start, end = F.col("stretch.start"), F.col("stretch.end")
     position = start + F.pmod(F.xxhash64("doc_id", "text"), end - start)
-    return placed.select("doc_id", "text", F.floor(position / shard_bytes).alias("shard"))
+    return placed.select("doc_id", "text", F.floor(position / shard_bytes).cast("int").alias("shard"))
 
 
 def _reading_order(index: InvertedIndex, lengths: list[int], window: int) -> list[int]:
@@ -174,4 +174,5 @@ def pack_by_retrieval(
 
     valid_text = F.make_valid_utf8(F.col("text").cast("string")).cast("binary")
     sharded = _with_shard(texts, census.sizes, shard_bytes).withColumn("text", valid_text)
-    return sharded.groupBy("shard").applyInArrow(pack_shard, PIECE)
+    tasks = min(int(census.sizes.sum()) // shard_bytes + 1, MAX_TASKS)
+    return sharded.repartitionById(tasks, "shard").groupBy("shard").applyInArrow(pack_shard, PIECE)
