@@ -39,15 +39,15 @@ def _lists_as_json(texts: pa.Array) -> pa.Array:
 
 def _last_archived(warehouse: Warehouse, write_times: DataFrame | None) -> DataFrame:
     """The last archived record of each id, as a ledger row. Records without an id or a date go to quarantine."""
-    records = csv_archive.typed_records(archived_records(warehouse), "modified_at", "position", "text")
+    records = csv_archive.typed_records(archived_records(warehouse), "written_at", "position", "text")
     reason = F.when(F.isnull("id"), "null_id").when(F.isnull("date"), "bad_date")
     unusable = records.where(reason.isNotNull()).select(*csv_archive.FILE, "text", reason.alias("reason"))
     warehouse.quarantine(QUARANTINE).append_new(unusable, [*csv_archive.FILE, "text"])
 
-    written_at = F.col("modified_at")
+    written_at = F.col("written_at")
     if write_times is not None:
-        records = records.join(write_times.select("file_id", "written_at"), "file_id", "left")
-        written_at = F.coalesce("written_at", written_at)
+        records = records.join(write_times.select("file_id", written_at.alias("noted_at")), "file_id", "left")
+        written_at = F.coalesce("noted_at", written_at)
     usable = records.where(reason.isNull()).withColumn("load_timestamp", written_at)
     newest_first = [F.desc("load_timestamp"), F.desc("file_id"), F.desc("position")]
     return first_row(usable, ["id"], newest_first).select(*schemas.LEDGER.names)

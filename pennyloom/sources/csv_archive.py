@@ -47,9 +47,9 @@ def _identity(path: str) -> list[Column]:
 
 
 def read_files(spark: SparkSession, root: str) -> DataFrame:
-    """One row per non-empty file in the archive: the ``FILE`` columns, its ``modified_at`` and its ``content``."""
+    """One row per non-empty file in the archive: the ``FILE`` columns, its ``written_at`` and its ``content``."""
     files = spark.read.options(pathGlobFilter="*.csv", recursiveFileLookup=True).load(root, "binaryFile")
-    return files.select(*_identity("path"), files.modificationTime.alias("modified_at"), files.content.cast("string"))
+    return files.select(*_identity("path"), files.modificationTime.alias("written_at"), files.content.cast("string"))
 
 
 def budget_files(spark: SparkSession, root: str) -> DataFrame:
@@ -79,7 +79,7 @@ def split_records(files: DataFrame) -> DataFrame:
     wanted = F.lit(["budget_id", *schemas.RECORD_FIELDS])
     described = headed.select(
         *FILE,
-        "modified_at",
+        "written_at",
         F.size("header").alias("width"),
         F.transform(wanted, lambda name: F.array_position("header", name).cast("int") - 1).alias("places"),
         "lines",
