@@ -108,10 +108,9 @@ class MaintainedReport:
         return self.warehouse.keyed_table(f"{self.name}_edits", ["id"], ranges=["budget_id", "id"])
 
     def _ledger_rows(self, months: Collection[str] | None = None) -> DataFrame:
-        if self.store:
-            return self.store.table.read(months, self.ledger_version).select(*self._columns)
-        rows = with_unknown_arrival(self.ledger).select(*self._columns)
-        return rows if months is None else rows.where(by_month("date").value.isin(list(months)))
+        """The ledger; of a stored one, just the files of some months."""
+        rows = self.store.table.read(months, self.ledger_version) if self.store else with_unknown_arrival(self.ledger)
+        return rows.select(*self._columns)
 
     def _overtaken_by(self, ledger_rows: DataFrame) -> DataFrame:
         return materialize(_loaded_since(self._edits.located(), ledger_rows), "overtaken")
@@ -137,7 +136,11 @@ class MaintainedReport:
         def in_scope(rows: DataFrame) -> DataFrame:
             return narrowed(_with_month(rows).where(is_near))
 
-        ledger_rows = self._ledger_rows(partitions if _MONTH in self.group else None)
+        if _MONTH in self.group:
+            in_months = F.col("date").between(*touched.select(F.min(_MONTH), F.last_day(F.max(_MONTH))).first())
+            ledger_rows = self._ledger_rows(partitions).where(in_months | F.isnull("date"))
+        else:
+            ledger_rows = self._ledger_rows()
         leaving = narrowed(self._report.located(partitions).where(is_near))
         self._report.swap(leaving, self._computed(in_scope(ledger_rows), edits, in_scope(edits)), stamp)
 

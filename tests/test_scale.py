@@ -16,8 +16,12 @@ from pennyloom.operators.joins import join_per_group
 from pennyloom.operators.series import even_slices, with_earlier, with_position
 from pennyloom.plain_sql import statement
 from pennyloom.plans.build import MODELS
+from pennyloom.plans.maintenance import spend_report
+from pennyloom.rules import PayeeRules
+from pennyloom.sources.dataset import Dataset
 from pennyloom.sources.loose_files import write_files
 from tests.comparing import assert_matches_sql, assert_parallel_and_in_the_jvm, connect
+from tests.samples import feed_of, feed_record
 
 ROWS = 30_000
 
@@ -103,6 +107,16 @@ def test_the_plans_for_large_tables_give_the_same_rows(spark, messy_snapshot, na
         assert_matches_sql(all_queries()[name](spark, messy_snapshot), connect(messy_snapshot), statement(name))
 
 
+def test_a_report_is_brought_up_to_date_without_joining_on_its_groups(spark, snapshots, warehouse, written_plans):
+    report = spend_report(warehouse, Dataset(spark, f"{snapshots}/sf0.001").ledger, PayeeRules())
+    report.start()
+    with sql_settings(spark, {"autoBroadcastJoinThreshold": -1}):
+        report.apply(feed_of(spark, feed_record(1, "new", "2025-06-10")))
+    *_, plan = (plan for path, plan in written_plans.items() if "report-rows" in path)
+    assert "GreaterThanOrEqual(date,2025-06-01)" in plan and "LessThanOrEqual(budget_id,1)" in plan
+    assert set(re.findall(r"SortMergeJoin\nLeft keys \[\d+\]: \[(\w+)", plan)) == {"id"}
+
+
 def test_tied_totals_are_ranked_in_many_tasks(spark, hot):
     totals = hot.withColumn("total_dollars", F.lit(10))
     with sql_settings(spark, {"adaptive.coalescePartitions.enabled": False, "autoBroadcastJoinThreshold": -1}):
