@@ -8,7 +8,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 
-from pennyloom.llm.arrays import offsets_of, owners, ranges
+from pennyloom.llm.arrays import mix, offsets_of, owners, ranges, runs
 from pennyloom.llm.recurrent import Weights
 from pennyloom.llm.words import FIRST_BYTES, SPACE, Words, eight_byte_loads
 
@@ -21,15 +21,36 @@ COMMON_WORDS = 200
 # Any other word or n-gram must be this many times as frequent in class 1, with at least this G statistic.
 _MIN_RATIO, _MIN_SIGNIFICANCE = 5, 14
 
+_WORDS_AT_ONCE = 10_000
 
-def _grams(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each length, all n-grams as numbers, with the word that each is from."""
-    sizes = np.diff(words.bounds)
-    loads = eight_byte_loads(np.insert(words.data, 0, SPACE))[:-1].copy()
-    word_at, room = owners(sizes), -ranges(-1 - sizes, sizes)
-    for length in GRAM_LENGTHS:
-        fits = room >= length
-        yield loads[fits] & FIRST_BYTES[length], word_at[fits]
+
+def _grams(words: Words, chosen: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """All n-grams of the chosen words as numbers, with the word that each is from, some at a time."""
+    loads = eight_byte_loads(np.insert(words.data, 0, SPACE))
+    for some in np.array_split(chosen, len(chosen) // _WORDS_AT_ONCE + 1):
+        sizes = words.bounds[some + 1] - words.bounds[some]
+        ahead, room, word_at = loads[ranges(words.bounds[some], sizes)], -ranges(-1 - sizes, sizes), some.repeat(sizes)
+        for length in GRAM_LENGTHS:
+            fits = room >= length
+            yield ahead[fits] & FIRST_BYTES[length], word_at[fits]
+
+
+def _occurrences(grams: pd.Index, words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Where in the index the n-grams of the words are, if they are, with the word that each is from."""
+    for keys, word_of in _grams(words, np.arange(len(words))):
+        rows = grams.get_indexer(keys)
+        yield rows[rows >= 0], word_of[rows >= 0]
+
+
+def _settings_per_word(numbers: np.ndarray, size: int) -> np.ndarray:
+    """Between how many different pairs of neighbours each of ``size`` words stands in a stream of them."""
+    neighbours = mix(np.roll(numbers, 1).astype(np.int64) << 32 | np.roll(numbers, -1)).view(np.int64)
+    return np.bincount(_distinct(neighbours << 32 | numbers) & 0xFFFF_FFFF, minlength=size)
+
+
+def _distinct(values: np.ndarray) -> np.ndarray:
+    values.sort()
+    return values[runs(values)[0]]
 
 
 def _evidence(counts: np.ndarray, totals: np.ndarray) -> np.ndarray:
@@ -81,24 +102,23 @@ class Vocabulary:
     def select(cls, words: Words, labels: np.ndarray) -> Vocabulary:
         """Choose from labelled texts. A word counts once for each pair of neighbours, so copied texts add nothing."""
         distinct, numbers = words.distinct()
-        classes, counts = np.repeat(labels.astype(np.int8), words.counts), []
-        for label in (0, 1):
-            places = np.flatnonzero(classes == label)
-            settings = words.phrase_hashes(np.maximum(places - 1, 0), np.minimum(places + 2, len(words)))
-            counts.append(np.bincount(numbers[places[~pd.Index(settings).duplicated()]], minlength=len(distinct)))
-        counts = np.stack(counts)
+        classes = np.repeat(labels.astype(np.int8), words.counts)
+        counts = np.stack([_settings_per_word(numbers[classes == label], len(distinct)) for label in (0, 1)])
         totals = counts.sum(axis=1)
 
         by_word = pd.Series(_evidence(counts, totals), distinct.hashes)
         is_chosen = by_word.to_numpy() > 0
         is_chosen[np.argsort(-counts.sum(axis=0), kind="stable")[:COMMON_WORDS]] = True
-        keys, strengths = [], []
-        for grams, word_of in _grams(distinct):
-            codes, different = pd.factorize(grams)
-            evidence = _evidence(np.stack([np.bincount(codes, row[word_of]) for row in counts]), totals)
-            keys.append(different[evidence > 0])
-            strengths.append(evidence[evidence > 0])
-        return cls(by_word[is_chosen], pd.Series(np.concatenate(strengths), np.concatenate(keys)))
+
+        of_class_one = (_distinct(keys) for keys, _ in _grams(distinct, np.flatnonzero(counts[1])))
+        candidates = pd.Index(_distinct(np.concatenate(list(of_class_one))))
+        gram_counts = np.zeros((2, len(candidates)), np.int32)
+        for rows, word_of in _occurrences(candidates, distinct):
+            for label in (0, 1):
+                np.add.at(gram_counts[label], rows, counts[label, word_of].astype(np.int32))
+        is_repeated = gram_counts[1] > 1
+        by_gram = pd.Series(_evidence(gram_counts[:, is_repeated], totals), candidates[is_repeated])
+        return cls(by_word[is_chosen], by_gram[by_gram > 0])
 
     def initial_weights(self, width: int, random: np.random.Generator) -> Weights:
         """Small random embeddings whose first component starts from the evidence. Word row 0 is for all other words."""
@@ -110,8 +130,7 @@ class Vocabulary:
 
     def inputs(self, distinct: Words) -> WordInputs:
         """The rows of these words and, after them, of one unknown word that pads short texts."""
-        found = [(self.grams.index.get_indexer(grams), word_of) for grams, word_of in _grams(distinct)]
-        rows, word_of = np.concatenate([[rows[rows >= 0], word_of[rows >= 0]] for rows, word_of in found], axis=1)
+        rows, word_of = np.concatenate(list(_occurrences(self.grams.index, distinct)), axis=1)
         word_rows = np.append(self.words.index.get_indexer(distinct.hashes) + 1, 0)
         gram_offsets = offsets_of(np.bincount(word_of, minlength=len(word_rows)))
         return WordInputs(word_rows, rows[np.argsort(word_of, kind="stable")], gram_offsets)
