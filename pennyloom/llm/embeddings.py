@@ -84,8 +84,7 @@ class _Search:
         is_link = is_open[np.ix_(rows, columns)] & are_alike & are_near
 
         forest = Forest(np.append(visitors["node"], residents["node"]))
-        visitor_of, resident_of = np.nonzero(is_link)
-        forest.link(visitor_of, len(visitors) + resident_of)
+        forest.link_matrix(is_link)
         partners = np.append(is_link @ residents["copies"].to_numpy(), visitors["copies"].to_numpy() @ is_link)
         return {"node": forest.nodes, "parent": forest.least_linked(), "links": np.bincount(forest.places, partners)}
 

@@ -25,6 +25,19 @@ class Forest:
             left, right = left[apart], right[apart]
             np.minimum.at(self._parents, np.maximum(left, right), np.minimum(left, right))
 
+    def link_matrix(self, is_link: np.ndarray) -> None:
+        """Link the first nodes, one per row, with the others, one per column.
+
+        One link for each row and column joins most of a dense group, and leaves few others to look at.
+        """
+        size, rows, columns = len(is_link), np.flatnonzero(is_link.any(axis=1)), np.flatnonzero(is_link.any(axis=0))
+        if len(rows):
+            self.link(rows, size + is_link.argmax(axis=1)[rows])
+            self.link(is_link.argmax(axis=0)[columns], size + columns)
+            roots = self._roots(self.places)
+            rows, columns = np.nonzero(is_link & np.not_equal.outer(roots[:size], roots[size:]))
+            self.link(rows, size + columns)
+
     def least_linked(self) -> np.ndarray:
         """For each of ``nodes``, the least node that links lead to, itself included."""
         return self.nodes[self._roots(np.arange(len(self.nodes)))]

@@ -55,6 +55,13 @@ def test_records_reach_their_shard_through_relays(spark):
     assert Counter(map(tuple, arrivals.collect())) == Counter(zip(shards.of(keys), keys, strict=True))
 
 
+@pytest.mark.parametrize("density", [0, 0.02, 0.05, 0.9])
+def test_a_matrix_of_links_joins_what_its_pairs_join(density):
+    is_link, forest = np.random.default_rng(0).random((40, 60)) < density, Forest(np.arange(100))
+    forest.link_matrix(is_link)
+    assert dict(enumerate(forest.least_linked())) == least_reachable(range(100), np.argwhere(is_link) + [0, 40])
+
+
 def test_a_forest_reduces_links_to_the_least_node():
     random = Random(1)
     nodes = random.choices(range(-200, 200), k=300)
