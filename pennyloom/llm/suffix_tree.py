@@ -5,7 +5,8 @@ diverges from that of their parent, the context without its oldest word. A token
 kept, with Witten-Bell smoothing through its ancestors down to additively smoothed word frequencies.
 
 The frequency test bounds the contexts, so the tree itself is broadcast. Its next-word counts are complete, grow with
-the corpus, and stay in a table sharded by word. Words and contexts are known by 64-bit hashes.
+the corpus, and stay in a table sharded by word, in which a frequent word is spread over many shards. Words and
+contexts are known by hashes of 63 and 64 bits.
 """
 
 from __future__ import annotations
@@ -44,6 +45,12 @@ _WEIGHT_PER_WORD = 4
 # The token that ends a text and stands before its first word.
 _END = np.uint64(0)
 
+# The bit that marks the key of a rare word.
+_RARE = np.uint64(1 << 63)
+
+# A frequent word gets this many keys for each shard that its tokens would fill.
+_KEYS_PER_SHARD = 4
+
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The tokens of all texts in a row, and how many each has."""
@@ -51,6 +58,10 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(words.hashes, words.offsets[1:], _END), words.counts + 1
 
 
+def _preceded_by(contexts: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+    return mix((contexts + 1) * GOLDEN + tokens)
+
+
 def _one_word_longer(
     tokens: np.ndarray, positions: np.ndarray, contexts: np.ndarray, length: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -62,7 +73,7 @@ def _one_word_longer(
     if length:
         can_grow = np.flatnonzero(tokens[positions - length] != _END)
         positions, contexts = positions[can_grow], contexts[can_grow]
-    return positions, contexts, mix((contexts + 1) * GOLDEN + tokens[positions - length - 1])
+    return positions, contexts, _preceded_by(contexts, tokens[positions - length - 1])
 
 
 @dataclass(frozen=True, eq=False)
@@ -77,6 +88,18 @@ class Contexts:
     def _numbers(self) -> pd.Index:
         return pd.Index(self.hashes)
 
+    @cached_property
+    def branches(self) -> np.ndarray:
+        """For each context, the one that is its newest word alone. The root has itself."""
+        branches = np.arange(len(self.parents))
+        for _ in range(self.depth):
+            branches = np.where(self.parents[branches] == _ROOT, branches, self.parents[branches])
+        return branches
+
+    def of_one_word(self, tokens: np.ndarray) -> np.ndarray:
+        """For each token, the context that is this token alone, or -1 if the tree lacks it."""
+        return self._numbers.get_indexer(_preceded_by(np.zeros_like(tokens), tokens))
+
     def longest(self, tokens: np.ndarray) -> np.ndarray:
         """For each token, the longest context in the tree that the words before it end in."""
         states, positions = np.zeros(len(tokens), np.int64), np.arange(len(tokens))
@@ -99,9 +122,28 @@ class Contexts:
         return Contexts(self.hashes[is_kept], numbers[self.parents[is_kept]], self.depth), is_kept
 
 
-def _events(words: np.ndarray, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct pairs of a word and a context, sorted; how often each occurs; and an order that sorts the input."""
-    codes, vocabulary = pd.factorize(words, sort=True)
+@dataclass(frozen=True, eq=False)
+class _Filing:
+    """The keys by which words are sharded. A rare word has one, its hash.
+
+    A word that is itself a context of the tree would crowd its shard, so it has ``spreads`` keys, among which the word
+    before it chooses. A context shares that word with all its ancestors but the root, so their counts stay together.
+    The count at the root is not filed: it is the number of tokens that followed the word, which every task knows.
+    """
+
+    tree: Contexts
+    spreads: np.ndarray
+
+    def keys(self, tokens: np.ndarray, contexts: np.ndarray) -> np.ndarray:
+        """The key of each token after its context."""
+        own = self.tree.of_one_word(tokens)
+        salted = own * MAX_CONTEXTS + self.tree.branches[contexts] % self.spreads[own]
+        return np.where(own > _ROOT, salted.view(np.uint64), tokens | _RARE)
+
+
+def _events(keys: np.ndarray, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct pairs of a key and a context, sorted; how often each occurs; and an order that sorts the input."""
+    codes, vocabulary = pd.factorize(keys, sort=True)
     pairs = codes * MAX_CONTEXTS + contexts
     order = np.argsort(pairs)
     starts, sizes = runs(pairs[order])
@@ -109,23 +151,23 @@ def _events(words: np.ndarray, contexts: np.ndarray) -> tuple[np.ndarray, np.nda
     return vocabulary[codes], contexts.astype(np.int32), sizes, order
 
 
-def _added_up(words: np.ndarray, contexts: np.ndarray, counts: np.ndarray) -> Records:
-    words, contexts, sizes, order = _events(words, contexts)
-    return words, contexts, np.add.reduceat(counts[order], offsets_of(sizes)[:-1], dtype=np.int64)
+def _added_up(keys: np.ndarray, contexts: np.ndarray, counts: np.ndarray) -> Records:
+    keys, contexts, sizes, order = _events(keys, contexts)
+    return keys, contexts, np.add.reduceat(counts[order], offsets_of(sizes)[:-1], dtype=np.int64)
 
 
 class _NextWords:
-    """One shard's counts of words after contexts, sorted by both, for looking up."""
+    """One shard's counts of words after contexts, sorted by key and context, for looking up."""
 
-    def __init__(self, words: np.ndarray, contexts: np.ndarray, counts: np.ndarray) -> None:
-        starts, sizes = runs(words)
-        self._vocabulary = pd.Index(words[starts])
+    def __init__(self, keys: np.ndarray, contexts: np.ndarray, counts: np.ndarray) -> None:
+        starts, sizes = runs(keys)
+        self._vocabulary = pd.Index(keys[starts])
         self._pairs = pd.Index(owners(sizes) * MAX_CONTEXTS + contexts)
         self._counts = np.append(counts, 0)
 
-    def codes(self, words: np.ndarray) -> np.ndarray:
-        """What ``count`` knows these words by."""
-        return self._vocabulary.get_indexer(words)
+    def codes(self, keys: np.ndarray) -> np.ndarray:
+        """What ``count`` knows these keys by."""
+        return self._vocabulary.get_indexer(keys)
 
     def count(self, codes: np.ndarray, contexts: np.ndarray | int) -> np.ndarray:
         """How often each word followed its context."""
@@ -145,27 +187,37 @@ class _Smoothing:
         """The probability of words seen so often, with one more word standing for all unseen ones."""
         return (counts + self.pseudocount) / (self.tokens[_ROOT] + self.pseudocount * (self.distinct[_ROOT] + 1))
 
-    def probability(self, table: _NextWords, codes: np.ndarray, contexts: np.ndarray, left_out: int = 0) -> np.ndarray:
+    def frequencies(self, table: _NextWords, codes: np.ndarray, keys: np.ndarray) -> np.ndarray:
+        """How often the word of each key was seen, after any context."""
+        found, is_frequent = table.count(codes, _ROOT), keys < _RARE
+        found[is_frequent] = self.tokens[keys[is_frequent] // MAX_CONTEXTS]
+        return found
+
+    def probability(
+        self, table: _NextWords, codes: np.ndarray, frequencies: np.ndarray, contexts: np.ndarray, left_out: int = 0
+    ) -> np.ndarray:
         """The probability of each word after its context, had it been seen there ``left_out`` times less."""
-        counts = table.count(codes, contexts) - left_out
-        found = self.at_root(counts)
+        found = self.at_root(frequencies - left_out)
         if len(inner := np.flatnonzero(contexts != _ROOT)):
-            counts, contexts = counts[inner], contexts[inner]
-            by_parent = self.probability(table, codes[inner], self.tree.parents[contexts], left_out)
+            codes, contexts = codes[inner], contexts[inner]
+            counts = table.count(codes, contexts) - left_out
+            by_parent = self.probability(table, codes, frequencies[inner], self.tree.parents[contexts], left_out)
             parent_weight = _WEIGHT_PER_WORD * np.maximum(self.distinct[contexts] - left_out * (counts == 0), 1)
             found[inner] = (counts + parent_weight * by_parent) / (self.tokens[contexts] - left_out + parent_weight)
         return found
 
-    def gain_over_parent(self, words: np.ndarray, contexts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    def gain_over_parent(self, keys: np.ndarray, contexts: np.ndarray, counts: np.ndarray) -> np.ndarray:
         """For each of a shard's counts, the nats by which the context predicts those tokens better than its parent."""
-        table = _NextWords(words, contexts, counts)
-        codes, parents = table.codes(words), self.tree.parents[contexts]
-        own, inherited = (self.probability(table, codes, given, left_out=1) for given in (contexts, parents))
+        table = _NextWords(keys, contexts, counts)
+        codes = table.codes(keys)
+        frequencies = self.frequencies(table, codes, keys)
+        own = self.probability(table, codes, frequencies, contexts, left_out=1)
+        inherited = self.probability(table, codes, frequencies, self.tree.parents[contexts], left_out=1)
         return counts * np.log(own / inherited)
 
 
-def _frequent_contexts(texts: DataFrame, depth: int, min_share: float) -> tuple[Contexts, int]:
-    """A tree with every context that precedes ``min_share`` of the tokens, and the number of tokens.
+def _frequent_contexts(texts: DataFrame, depth: int, min_share: float) -> tuple[Contexts, np.ndarray]:
+    """A tree with every context that precedes ``min_share`` of the tokens, and how many were reported after each.
 
     A block reports the contexts that have half that share in it. What blocks keep quiet about is then less than half
     the share overall, so a frequent context is reported for the other half. At most ``2 / min_share`` per length are.
@@ -193,26 +245,29 @@ def _frequent_contexts(texts: DataFrame, depth: int, min_share: float) -> tuple[
     total = sums.where(is_root).select(F.sum("tokens")).first()[0] or 0
     frequent = sums.where(~is_root & (F.col("tokens") >= min_share / 2 * total)).toArrow().sort_by("context")
     hashes, parents = (np.append(_ROOT, frequent[name].to_numpy()).view(np.uint64) for name in ("context", "parent"))
-    return Contexts(hashes, pd.Index(hashes).get_indexer(parents), depth), total
+    return Contexts(hashes, pd.Index(hashes).get_indexer(parents), depth), np.append(total, frequent["tokens"])
 
 
-def _count_next_words(texts: DataFrame, tree: Broadcast[Contexts], shards: Shards) -> DataFrame:
+def _count_next_words(texts: DataFrame, filing: Broadcast[_Filing], shards: Shards) -> DataFrame:
     """One stored parcel per shard, with how often each of its words followed each context."""
 
     def count_block(block: pa.RecordBatch) -> Columns:
         tokens, _ = _tokens(block["text"])
-        words, contexts, counts, _ = _events(tokens, tree.value.longest(tokens))
-        return shards.send(words, contexts, counts.astype(np.int32))
+        longest = filing.value.tree.longest(tokens)
+        keys, contexts, counts, _ = _events(filing.value.keys(tokens, longest), longest)
+        return shards.send(keys, contexts, counts.astype(np.int32))
 
     def merge(shard: int, parcels: Iterator[Records]) -> Iterator[Columns]:
-        levels = []
+        tree, levels = filing.value.tree, []
         for records in in_bulk(parcels):
             levels = [_added_up(*concatenated([*levels, records]))]
         # So far a token counts for its longest context alone; it followed all the ancestors too.
-        for _ in range(tree.value.depth):
-            words, contexts, counts = (column[levels[-1][1] != _ROOT] for column in levels[-1])
-            levels.append(_added_up(words, tree.value.parents[contexts], counts))
-        yield {"shard": [shard], "columns": [wrap(_added_up(*concatenated(levels)))]}
+        for _ in range(tree.depth):
+            keys, contexts, counts = (column[levels[-1][1] != _ROOT] for column in levels[-1])
+            levels.append(_added_up(keys, tree.parents[contexts], counts))
+        keys, contexts, counts = _added_up(*concatenated(levels))
+        is_filed = (contexts != _ROOT) | (keys >= _RARE)
+        yield {"shard": [shard], "columns": [wrap(column[is_filed] for column in (keys, contexts, counts))]}
 
     no_records = F.lit(wrap(np.empty(0, kind) for kind in (np.uint64, np.int32, np.int32)))
     every_shard = texts.sparkSession.range(shards.count).select(F.col("id").cast("int"), no_records)
@@ -221,12 +276,12 @@ def _count_next_words(texts: DataFrame, tree: Broadcast[Contexts], shards: Shard
 
 
 def _sum_by_context(next_words: DataFrame, size: int, measure: Callable[..., np.ndarray]) -> list[np.ndarray]:
-    """For each context, the sum of a measure of (words, contexts, counts) over its words, and their number."""
+    """For each context, the sum of a measure of (keys, contexts, counts) over its words, and their number."""
 
     def of_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         sums, distinct = np.zeros(size), np.zeros(size, np.int64)
-        for words, contexts, counts in (unwrap(columns.as_py()) for batch in batches for columns in batch["columns"]):
-            sums += np.bincount(contexts, measure(words, contexts, counts), size)
+        for keys, contexts, counts in (unwrap(columns.as_py()) for batch in batches for columns in batch["columns"]):
+            sums += np.bincount(contexts, measure(keys, contexts, counts), size)
             distinct += np.bincount(contexts, minlength=size)
         yield {"context": np.arange(size), "sum": sums, "distinct": distinct}
 
@@ -235,12 +290,22 @@ def _sum_by_context(next_words: DataFrame, size: int, measure: Callable[..., np.
     return [np.bincount(totals["context"].to_numpy(), totals[name].to_numpy(), size) for name in names]
 
 
+def _followers(next_words: DataFrame, tree: Contexts) -> tuple[np.ndarray, np.ndarray]:
+    """How many tokens and how many distinct words followed each context."""
+    tokens, distinct = _sum_by_context(next_words, len(tree.hashes), lambda keys, contexts, counts: counts)
+    frequent_words = np.flatnonzero(tree.parents == _ROOT)[1:]
+    tokens[_ROOT] += tokens[frequent_words].sum()
+    distinct[_ROOT] += len(frequent_words)
+    return tokens, distinct
+
+
 @dataclass(frozen=True, eq=False)
 class _Scorer:
     """The three steps of scoring. A block asks once about each of its words and contexts, however often it has them."""
 
     kept: Contexts
     candidate_numbers: np.ndarray
+    filing: _Filing
     smoothing: _Smoothing
     word_shards: Shards
     block_shards: Shards
@@ -248,9 +313,10 @@ class _Scorer:
     def ask(self, block: pa.RecordBatch) -> Columns:
         """A block's questions, and its layout: which of its texts each question was asked for."""
         tokens, per_text = _tokens(block["text"])
-        words, contexts, sizes, order = _events(tokens, self.candidate_numbers[self.kept.longest(tokens)])
-        block_id, numbers = np.array([randbits(64)], np.uint64), np.arange(len(words), dtype=np.int32)
-        questions = self.word_shards.send(words, contexts, block_id.repeat(len(words)), numbers)
+        longest = self.candidate_numbers[self.kept.longest(tokens)]
+        keys, contexts, sizes, order = _events(self.filing.keys(tokens, longest), longest)
+        block_id, numbers = np.array([randbits(64)], np.uint64), np.arange(len(keys), dtype=np.int32)
+        questions = self.word_shards.send(keys, contexts, block_id.repeat(len(keys)), numbers)
         doc_ids, lacks_id = np.asarray(block["doc_id"].fill_null(0)), np.asarray(block["doc_id"].is_null())
         layout = block_id, doc_ids, lacks_id, sizes.astype(np.int32), owners(per_text).astype(np.int32)[order]
         return {
@@ -262,10 +328,11 @@ class _Scorer:
     def answer(self, parcels: Iterator[Records]) -> Iterator[Columns]:
         """The frequency of each word asked about, and its probability in its context. The shard's counts come first."""
         table = _NextWords(*next(parcels))
-        for words, contexts, block_ids, numbers in in_bulk(parcels):
-            codes = table.codes(words)
-            scores = np.log10(self.smoothing.probability(table, codes, contexts)).astype(np.float32)
-            yield self.block_shards.send(block_ids, numbers, table.count(codes, _ROOT), scores)
+        for keys, contexts, block_ids, numbers in in_bulk(parcels):
+            codes = table.codes(keys)
+            frequencies = self.smoothing.frequencies(table, codes, keys)
+            scores = np.log10(self.smoothing.probability(table, codes, frequencies, contexts)).astype(np.float32)
+            yield self.block_shards.send(block_ids, numbers, frequencies, scores)
 
     def add_up(self, parcels: Iterator[Records]) -> Iterator[Columns]:
         """The sums for each text of some blocks. The layouts come before the answers."""
@@ -288,6 +355,7 @@ class SuffixTree:
     """A fitted model: which of the candidate contexts passed their tests, and the stored counts of all."""
 
     passed: np.ndarray
+    filing: _Filing
     smoothing: _Smoothing
     next_words: DataFrame
     shards: Shards
@@ -313,14 +381,16 @@ class SuffixTree:
         if not 1 <= most_candidates <= MAX_CONTEXTS:
             raise ValueError(f"depth and min_share allow more than {MAX_CONTEXTS} contexts")
         spark, texts = documents.sparkSession, id_and_text(documents).select("text")
-        candidates, total = _frequent_contexts(texts, depth, min_share)
-        size, shards = len(candidates.hashes), Shards.for_size(spark, total, TOKENS_PER_SHARD)
-        next_words = _count_next_words(texts, spark.sparkContext.broadcast(candidates), shards)
-        tokens, distinct = _sum_by_context(next_words, size, lambda words, contexts, counts: counts)
+        candidates, reported = _frequent_contexts(texts, depth, min_share)
+        total = int(reported[_ROOT])
+        shards = Shards.for_size(spark, total, TOKENS_PER_SHARD)
+        filing = _Filing(candidates, spreads=_KEYS_PER_SHARD * reported // TOKENS_PER_SHARD + 1)
+        next_words = _count_next_words(texts, spark.sparkContext.broadcast(filing), shards)
+        tokens, distinct = _followers(next_words, candidates)
         smoothing = _Smoothing(candidates, tokens, distinct, pseudocount)
-        gains, _ = _sum_by_context(next_words, size, smoothing.gain_over_parent)
+        gains, _ = _sum_by_context(next_words, len(tokens), smoothing.gain_over_parent)
         passed = (tokens >= min_share * total) & (gains - np.log(most_candidates) >= min_divergence * tokens)
-        return cls(passed, smoothing, next_words, shards)
+        return cls(passed, filing, smoothing, next_words, shards)
 
     @property
     def train_tokens(self) -> int:
@@ -336,7 +406,7 @@ class SuffixTree:
         spark, texts = documents.sparkSession, id_and_text(documents)
         kept, is_kept = self.smoothing.tree.pruned(self.passed)
         block_shards = Shards.for_size(spark, text_bytes(texts), 4 * _BLOCK_BYTES)
-        scorer = _Scorer(kept, np.flatnonzero(is_kept), self.smoothing, self.shards, block_shards)
+        scorer = _Scorer(kept, np.flatnonzero(is_kept), self.filing, self.smoothing, self.shards, block_shards)
         shared = spark.sparkContext.broadcast(scorer)
 
         asked = map_texts(texts, lambda block: shared.value.ask(block), f"{PARCEL}, is_layout boolean", _BLOCK_BYTES)

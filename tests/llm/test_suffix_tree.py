@@ -6,6 +6,7 @@ import pyarrow as pa
 import pytest
 
 from pennyloom.llm import queries, suffix_tree
+from pennyloom.llm.parcels import unwrap
 from pennyloom.llm.suffix_tree import SuffixTree
 from pennyloom.plain_sql import statement
 from tests.comparing import assert_matches_sql, keyed, rows_of
@@ -54,7 +55,9 @@ def patterned(random):
     return " ".join(random.choices(phrases, k=random.randrange(25)))
 
 
-def test_scores_equal_those_of_a_tree_in_dictionaries(spark, monkeypatch):
+@pytest.mark.parametrize("shard_size", [suffix_tree.TOKENS_PER_SHARD, 300], ids=["one key a word", "words spread"])
+def test_scores_equal_those_of_a_tree_in_dictionaries(spark, monkeypatch, shard_size):
+    monkeypatch.setattr(suffix_tree, "TOKENS_PER_SHARD", shard_size)
     monkeypatch.setattr(suffix_tree, "_BLOCK_BYTES", 3000)
     random = Random(0)
     texts = [*(patterned(random) for _ in range(400)), None, "", "unseen words only", "red x y two"]
@@ -67,6 +70,15 @@ def test_scores_equal_those_of_a_tree_in_dictionaries(spark, monkeypatch):
     assert found == pytest.approx({number: plain.score(text) for number, text in enumerate(texts)})
 
 
+def test_a_word_that_follows_every_context_is_spread_over_the_shards(spark, monkeypatch):
+    monkeypatch.setattr(suffix_tree, "TOKENS_PER_SHARD", 1000)
+    random = Random(1)
+    texts = [" ".join(f"w{random.randrange(300)} the" for _ in range(80)) for _ in range(100)]
+    model = SuffixTree.fit(documents_of(spark, enumerate(texts)), depth=1)
+    sizes = [len(unwrap(row["columns"])[0]) for row in rows_of(model.next_words)]
+    assert max(sizes) < sum(sizes) / 6
+
+
 def test_base_scores_equal_their_statement_and_contexts_improve_on_them(spark, corpus, corpus_sql, corpus_texts):
     corpus_sql.register("held_out_ids", pa.table({"doc_id": [one for one in corpus_texts if in_fold_zero(one, 10)]}))
     scores = spark.createDataFrame(queries.language_model_scores(spark, corpus).toArrow())
