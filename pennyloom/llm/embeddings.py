@@ -4,7 +4,9 @@ Equal vectors are searched as one. Each lives in one cell of an inverted file an
 a binary code alone. Estimates and their confidence bounds rule out nearly all pairs there. Only a visit that leaves a
 pair open is made again with the whole vector, and the open pairs are recomputed exactly.
 
-Cells are compared in tiles of bounded size. A tile reports a count and one edge per vector, never its pairs.
+Cells are compared in tiles of bounded size. A tile reports a count and one edge per vector, never its pairs. The
+*core* of a cell, the vectors within half the threshold's angle of its centroid, is not compared with itself: the
+triangle inequality proves all those links, so a tight group of near copies is counted in time linear in its size.
 """
 
 from __future__ import annotations
@@ -24,13 +26,14 @@ from pennyloom.llm.binary_codes import Quantiser, unit_rows
 from pennyloom.llm.linking import Forest, with_component
 from pennyloom.llm.tasks import Columns, arrow_schema, map_partitions
 from pennyloom.operators.columns import union_all
+from pennyloom.operators.joins import join_per_group
 from pennyloom.session import configure
 from pennyloom.sources.scratch import materialize
 
 SAMPLE_PER_CELL = 8
 
 _CODED = """digest struct<low: long, high: long>, node long, copies long, vector array<{component}>,
-    cells array<int>, home int, code binary, correction float, error float"""
+    cells array<int>, home int, in_core boolean, code binary, correction float, error float"""
 _CODE = ["node", "home", "code", "correction", "error"]
 _OPEN_VISIT = "node long, cell int"
 _LINKS = "node long, parent long, links long"
@@ -38,6 +41,9 @@ _LINKS = "node long, parent long, links long"
 # What single precision can take from an estimate.
 _ROUNDING = 1e-4
 
+# A core is narrowed by this much of a cosine, so that rounding cannot put two of its members below the threshold.
+_CORE_MARGIN = 1e-9
+
 
 def _units(vectors: pa.Array, dimensions: int) -> np.ndarray:
     """Vectors as the rows of a matrix, in double precision, scaled to length 1 and padded with zeros."""
@@ -57,13 +63,15 @@ class _Search:
     confidence: float
 
     def encode(self, rows: pa.RecordBatch) -> Columns:
-        """Add to each vector its cells, its code and the code's factors."""
+        """Add to each vector its cells, whether it is in its home's core, its code and the code's factors."""
         units = self._units(rows)
         cells = self.quantiser.cells(units, self.probes)
         codes, corrections, errors = self.quantiser.encode(units, cells[:, 0])
+        centrality = np.vecdot(units, unit_rows(self.quantiser.centroids[cells[:, 0]].astype(np.float64)))
         return dict(zip(rows.column_names, rows.columns, strict=True)) | {
             "cells": list(cells.astype(np.int32)),
             "home": cells[:, 0],
+            "in_core": centrality >= math.cos(math.acos(self.threshold) / 2) + _CORE_MARGIN,
             "code": binary_array(codes.ravel(), np.arange(len(rows) + 1) * codes.shape[1]),
             "correction": corrections,
             "error": errors,
@@ -131,6 +139,23 @@ def _by_tile(
     return tiles.groupBy("cell", "row", "column").applyInArrow(on_tile, schema)
 
 
+def _residents_and_visits(coded: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Place vectors by ``cell``. The core of cell ``c`` is the cell ``~c``, which all but its own members visit too."""
+    home, cell = F.col("home"), F.col("cell")
+    own_core = F.when(F.col("in_core"), F.bitwise_not(home))
+    residents = coded.select("node", "copies", "vector", "cells", F.coalesce(own_core, home).alias("cell"))
+    visits = coded.withColumn("cell", F.explode(F.concat("cells", F.transform("cells", F.bitwise_not))))
+    return residents, visits.where(~cell.eqNullSafe(own_core)).select(*_CODE, cell)
+
+
+def _links_within_cores(coded: DataFrame) -> DataFrame:
+    """Each member of a core links with all the others of its length."""
+    core, copies = ["home", "length"], F.col("copies")
+    members = coded.where("in_core").select("node", copies, "home", F.size("vector").alias("length"))
+    cores = members.groupBy(*core).agg(F.min("node").alias("parent"), F.sum(copies).alias("size"))
+    return join_per_group(members, cores, core).select("node", "parent", (F.col("size") - copies).alias("links"))
+
+
 def _digest(vector: Column) -> Column:
     """128 bits that tell usable vectors apart; null for the others."""
     is_usable = F.forall(vector, lambda value: F.abs(value) < math.inf) & F.exists(vector, lambda value: value != 0)
@@ -166,6 +191,8 @@ def embedding_classes(
     different lengths. Equal vectors link, repeated rows too. A row without an id has no links and a null class. Other
     columns are ignored, and no vectors give no rows.
     """
+    if not -1 <= threshold <= 1:
+        raise ValueError("the threshold is a cosine, from -1 to 1")
     spark = configure(embeddings.sparkSession)
     component = "float" if embeddings.select("embedding").dtypes[0][1] == "array<float>" else "double"
     vec_id, vector = F.col("vec_id").cast("long"), F.col("embedding").cast(f"array<{component}>")
@@ -178,13 +205,12 @@ def embedding_classes(
     of_copies = F.min("vec_id").alias("node"), F.count("*").alias("copies"), F.first("vector").alias("vector")
     distinct, schema = usable.groupBy("digest").agg(*of_copies), _CODED.format(component=component)
     coded = materialize(map_partitions(distinct, lambda batches: map(search.value.encode, batches), schema), "codes")
-    residents = coded.select("node", "copies", "vector", "cells", F.col("home").alias("cell"))
 
-    visits = coded.select(*_CODE, F.explode("cells").alias("cell"))
+    residents, visits = _residents_and_visits(coded)
     visits = _by_tile(visits, residents, tile_size, lambda *tile: search.value.open_visits(*tile), _OPEN_VISIT)
     visits = materialize(visits.distinct(), "open-visits").join(coded.select(*_CODE, "copies", "vector"), "node")
     found = _by_tile(visits, residents, tile_size, lambda *tile: search.value.links(*tile), _LINKS)
-    found = materialize(found, "links")
+    found = materialize(found.unionByName(_links_within_cores(coded)), "links")
 
     counts = found.groupBy("node").agg(F.sum("links").alias("links"))
     classes = with_component(coded.select("digest", "node", "copies"), found.where(F.col("parent") < F.col("node")))

@@ -1,7 +1,7 @@
 import numpy as np
 import pytest
 
-from pennyloom.llm import queries
+from pennyloom.llm import embeddings, queries
 from pennyloom.llm.binary_codes import Quantiser, unit_rows
 from pennyloom.llm.embeddings import embedding_classes
 from tests.comparing import assert_same_rows, keyed, rows_of
@@ -58,6 +58,32 @@ def test_a_third_of_all_rows_may_be_copies_and_near_copies(spark, tile_size):
     assert keyed(found, "vec_id", "n_links", "component_id") == {n: (links[n].sum(), classes[n]) for n in classes}
 
 
+def test_a_tight_group_is_counted_without_comparing_its_pairs(spark, monkeypatch):
+    compared, by_tile = spark.sparkContext.accumulator(0), embeddings._by_tile
+
+    def counting_pairs(visitors, residents, tile_size, function, schema):
+        def counted(*tile):
+            compared.add(len(tile[0]) * len(tile[1]))
+            return function(*tile)
+
+        return by_tile(visitors, residents, tile_size, counted, schema)
+
+    monkeypatch.setattr(embeddings, "_by_tile", counting_pairs)
+    random = np.random.default_rng(3)
+    centre = unit_rows(random.normal(size=(1, 32)))
+    vectors = np.vstack([turned(centre[[0] * 3000], 0.995, random), turned(centre[[0] * 20], 0.955, random)])
+    found = keyed(embedding_classes(embeddings_of(spark, enumerate(vectors))), "vec_id", "n_links", "component_id")
+    assert found == {number: (links.sum(), 0) for number, links in enumerate(all_links(vectors))}
+    assert 0 < compared.value < len(vectors) ** 2 / 20
+
+
+def test_vectors_on_either_side_of_a_centre_link_only_within_the_threshold(spark):
+    angles = np.linspace(-0.25, 0.25, 400)
+    vectors = np.stack([np.cos(angles), np.sin(angles)], axis=1)
+    found = keyed(embedding_classes(embeddings_of(spark, enumerate(vectors))), "vec_id", "n_links")
+    assert found == dict(enumerate(all_links(vectors).sum(axis=1)))
+
+
 def test_odd_vectors_repeated_rows_and_empty_tables(spark):
     unusable = 2 * [None, [], [0.0, -0.0], [1.0, None], [1.0, np.nan], [1.0, -np.inf]]
     alike = [(20, [1.0, 1.0]), (20, [1.0, 1.0]), (21, [1e300, 1e300]), (22, [1e-320, 1e-320])]
