@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from pennyloom.assistant import tools
 from pennyloom.assistant.wording import net_spending_sentence, table_pages
-from pennyloom.operators.columns import union_all
+from pennyloom.functions.money import UNROUNDED, dollars_spent
+from pennyloom.operators.columns import shared, union_all
 from pennyloom.operators.joins import join_per_group
 
 DIGEST_COLUMNS = ["budget_id", "week_start", "section", "row_no", "name", "total_dollars", "transaction_count"]
@@ -21,14 +22,32 @@ def previous_week(today: date) -> tuple[date, date]:
     return monday, monday + timedelta(days=6)
 
 
+def _added_up(figures: DataFrame, *keys: str) -> DataFrame:
+    return figures.groupBy(*keys).agg(
+        F.sum("total_dollars").cast(UNROUNDED).alias("total_dollars"),
+        F.zeroifnull(F.sum("transaction_count")).alias("transaction_count"),
+    )
+
+
 def weekly_digest(ledger: DataFrame, today: date, payee_limit: int | None = tools.PAYEE_LIMIT) -> DataFrame:
-    """Each budget's previous week in three sections: ``total``, ``category`` and ``payee``."""
+    """Each budget's previous week in three sections: ``total``, ``category`` and ``payee``.
+
+    One aggregate of the week feeds all three. Of other weeks just the budget ids are read, for the idle budgets.
+    """
     monday, sunday = previous_week(today)
-    payees = tools.spending_by_payee(ledger, monday, sunday, limit=payee_limit)
+    week = ledger.where(tools.counts_between(monday, sunday)).select(
+        "budget_id",
+        F.posexplode(F.array("category_name", "payee_name")).alias("is_payee", "name"),
+        dollars_spent(F.col("amount")).alias("total_dollars"),
+        F.lit(1).alias("transaction_count"),
+    )
+    names = shared(_added_up(week, "budget_id", "is_payee", "name"))
+    categories, payees = names.where("is_payee = 0"), names.where("is_payee = 1 AND name != ''")
+    totals = _added_up(union_all([categories, ledger.select("budget_id")]), "budget_id")
     sections = {
-        "total": tools.total_spending(ledger, monday, sunday).withColumn("row_no", F.lit(1)),
-        "category": tools.spending_by_category(ledger, monday, sunday).withColumnRenamed("category_name", "name"),
-        "payee": payees.withColumnRenamed("payee_name", "name"),
+        "total": totals.withColumn("row_no", F.lit(1)),
+        "category": tools.smallest_total_first("name").number(categories, ["budget_id"]),
+        "payee": tools.largest_total_first("name").number(payees, ["budget_id"], payee_limit),
     }
     stacked = union_all(rows.withColumn("section", F.lit(name)) for name, rows in sections.items())
     return stacked.withColumn("week_start", F.lit(monday)).select(*DIGEST_COLUMNS)
