@@ -24,6 +24,7 @@ from pennyloom.functions.patterns import contains_pattern
 from pennyloom.operators.columns import shared, union_all
 from pennyloom.operators.joins import join_per_group, narrowing
 from pennyloom.operators.name_search import search_names
+from pennyloom.operators.salting import salted_join
 from pennyloom.operators.series import slices_if_large, with_position
 from pennyloom.sources.scratch import materialize
 
@@ -95,8 +96,9 @@ def _selected_kinds(rows: DataFrame, requests: DataFrame) -> DataFrame:
     names = kinds.select("*", F.posexplode(F.array("payee_name", "category_name")).alias("by_category", "name"))
     reached = search_names(names, searches, scope).join(searches, [*scope, "search"])
     passes_both = category_filter.isNull() | contains_pattern(F.col("category_name"), category_filter)
-    members = names.join(reached, [*scope, "name"]).where(passes_both), kinds.join(unfiltered, "budget_id")
-    return union_all(members).select("selection", "tool_name", "start_date", "end_date", *_KIND)
+    matched = salted_join(names, reached, [*scope, "name"]).where(passes_both)
+    members = union_all([matched, salted_join(kinds, unfiltered, ["budget_id"])])
+    return members.select("selection", "tool_name", "start_date", "end_date", *_KIND)
 
 
 def _by_selection(dated: DataFrame, kinds: DataFrame) -> DataFrame:

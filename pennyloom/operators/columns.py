@@ -36,6 +36,12 @@ def shared(rows: DataFrame) -> DataFrame:
     return rows.select(F.inline(F.array(F.struct("*"))))
 
 
+def is_small(rows: DataFrame) -> bool:
+    """Whether Spark's estimate for the rows is one that it would broadcast. This runs no job."""
+    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(str(estimate)) <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name; a column that a frame lacks is null in its rows."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pennyloom.functions.patterns import contains_pattern, literal_runs
 from pennyloom.operators.columns import shared, with_computed_once
 from pennyloom.operators.joins import join_per_group
+from pennyloom.operators.salting import SALT, Salting
 
 FEW_SEARCHES = 32
 
@@ -40,7 +41,8 @@ def search_names(names: DataFrame, searches: DataFrame, keys: Sequence[str], few
 
     ``names`` has ``keys`` and ``name``; ``searches`` has ``keys`` and ``search``; repeats in either are harmless.
     A group with up to ``few`` searches tries each of them on every name. In a busier group the names are
-    indexed by their substrings, and a search meets only the names that hold its anchor.
+    indexed by their substrings, and a search meets only the names that hold its anchor. Wherever all the names
+    of a group are needed, those of a crowded one are salted.
     """
     wanted = _with_anchor(shared(searches.select(*keys, "search").distinct()))
     lengths = F.collect_set(F.length("anchor")).alias("lengths")
@@ -50,7 +52,13 @@ def search_names(names: DataFrame, searches: DataFrame, keys: Sequence[str], few
         *keys, "search", F.when(indexed, F.col("anchor")).otherwise("").alias("anchor")
     )
     anchors = F.when(indexed, _substrings(F.col("lower_name"), F.col("lengths"))).otherwise(F.array(F.lit("")))
-    known = names.where(F.col("name").isNotNull()).select(*keys, "name").distinct()
-    entries = join_per_group(known, load, keys).withColumn("lower_name", F.lower("name"))
-    candidates = entries.select(*keys, "name", F.explode(anchors).alias("anchor")).join(probes, [*keys, "anchor"])
+    known = shared(names.where(F.col("name").isNotNull()).select(*keys, "name").distinct())
+    salting, meets_all = Salting(known, keys), F.col("anchor") == ""
+    entries = (
+        join_per_group(salting.dealt(known), salting.repeated(load), [*keys, SALT])
+        .withColumn("lower_name", F.lower("name"))
+        .select(*keys, SALT, "name", F.explode(anchors).alias("anchor"))
+        .withColumn(SALT, F.when(meets_all, F.col(SALT)).otherwise(0))
+    )
+    candidates = entries.join(salting.repeated(probes, only=meets_all), [*keys, "anchor", SALT])
     return candidates.where(contains_pattern(F.col("name"), F.col("search"))).select(*keys, "search", "name")

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from pennyloom.operators.columns import shared
+from pennyloom.operators.columns import is_small, shared
 
 # Slices reach their tasks by hash, which spreads them evenly only if there are many.
 MIN_CUTS, MAX_CUTS = 511, 16_383
@@ -53,9 +53,7 @@ def even_slices(rows: DataFrame, *order: Column | str) -> Column:
 
 def slices_if_large(rows: DataFrame, *order: Column | str) -> Column | None:
     """``even_slices``, or None for rows that Spark would broadcast: those need no slices, and so no sampling job."""
-    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return None if int(str(estimate)) <= limit else even_slices(rows, *order)
+    return None if is_small(rows) else even_slices(rows, *order)
 
 
 def with_earlier(

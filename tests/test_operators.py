@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from pennyloom.operators import joins
+from pennyloom.operators import joins, salting
 from pennyloom.operators.as_of import join_as_of
 from pennyloom.operators.components import connected_components
 from pennyloom.operators.joins import join_per_group
@@ -100,8 +100,12 @@ def test_near_pairs_miss_nothing(spark, block_size):
     assert set(map(tuple, got.distinct().collect())) == {pair for pair in distances if pair[3] in (1, 2)}
 
 
+@pytest.mark.parametrize("salted_keys", [0, 1], ids=["no salts", "one group salted"])
 @pytest.mark.parametrize("few", [1000, 0], ids=["tried directly", "through the index"])
-def test_name_search_misses_nothing(spark, few):
+def test_name_search_misses_nothing(spark, monkeypatch, few, salted_keys):
+    monkeypatch.setattr(salting, "is_small", lambda rows: False)
+    monkeypatch.setattr(salting, "MAX_SALTED_KEYS", salted_keys)
+    monkeypatch.setattr(salting, "ROWS_PER_SALT", 10)
     random = Random(4)
 
     def text(alphabet, longest):

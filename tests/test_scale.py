@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 from pennyloom.assistant.tools import largest_total_first
 from pennyloom.catalog import all_queries
+from pennyloom.operators import salting
 from pennyloom.operators.joins import join_per_group
+from pennyloom.operators.name_search import search_names
 from pennyloom.operators.series import even_slices, with_earlier, with_position
 from pennyloom.plain_sql import statement
 from pennyloom.plans.build import MODELS
@@ -32,6 +34,12 @@ REPORTS = [
     *["answer_last_transaction", "weekly_summary_text"],
 ]
 
+# Queries that slice or salt their rows only when the tables are large.
+SIZED_PLANS = [
+    *["utility_trends", "spending_by_category", "unusual_charges"],
+    *["answer_tool_calls", "answer_last_transaction", "weekly_digest"],
+]
+
 
 @pytest.fixture
 def plan_of(spark, snapshots, capsys):
@@ -94,6 +102,12 @@ def test_dates_reach_the_scan_and_limits_apply_before_the_shuffle(plan_of):
     assert "row_number(), 200, Partial" in plan
 
 
+def test_the_digest_reads_nothing_but_budget_ids_beyond_its_week(plan_of):
+    scans = re.findall(r"PushedFilters: (.*)\nReadSchema: (.*)|\]\nReadSchema: (.*)", plan_of("weekly_digest"))
+    assert {whole for _, _, whole in scans} == {"", "struct<budget_id:bigint>"}
+    assert all("GreaterThanOrEqual(date,2025-07-07)" in pushed for pushed, _, whole in scans if not whole)
+
+
 def test_one_long_series_is_spread_over_tasks(spark, hot):
     slicing = even_slices(hot, "date", "id")
     with sql_settings(spark, {"adaptive.coalescePartitions.enabled": False}):
@@ -101,7 +115,7 @@ def test_one_long_series_is_spread_over_tasks(spark, hot):
         assert largest_task(with_position(hot, ["key"], ["id"], slicing, "position")) < ROWS / 2
 
 
-@pytest.mark.parametrize("name", ["utility_trends", "spending_by_category", "unusual_charges", "answer_tool_calls"])
+@pytest.mark.parametrize("name", SIZED_PLANS)
 def test_the_plans_for_large_tables_give_the_same_rows(spark, messy_snapshot, name):
     with sql_settings(spark, {"autoBroadcastJoinThreshold": -1}):
         assert_matches_sql(all_queries()[name](spark, messy_snapshot), connect(messy_snapshot), statement(name))
@@ -133,6 +147,14 @@ def test_a_hot_group_is_split_when_it_meets_its_aggregate(spark, hot):
         assert largest_task(join_per_group(hot, hot.groupBy("key").count(), ["key"])) < ROWS / 2
 
 
+def test_the_names_of_a_hot_group_are_searched_in_many_tasks_without_adaptive_execution(spark, hot, monkeypatch):
+    monkeypatch.setattr(salting, "ROWS_PER_SALT", ROWS // 100)
+    names, searches = hot.withColumnRenamed("id", "name"), hot.select("key", F.lit("_").alias("search"))
+    with sql_settings(spark, {"adaptive.enabled": False, "autoBroadcastJoinThreshold": -1}):
+        found = search_names(names, searches, ["key"])
+        assert found.count() == ROWS and largest_task(found) < ROWS / 2
+
+
 def test_writes_survive_tasks_that_are_lost_halfway(spark, warehouse, tmp_path):
     def lost_on_the_first_attempt(batches):
         yield from batches
