@@ -2,10 +2,15 @@
 
 Each stage takes a session, the documents that the stage before it kept, and the snapshot folder. All but the last
 return the columns that they were given, extra ones included. No documents give no rows at any stage.
+
+Run it with ``spark-submit corpus_pipeline.py SNAPSHOT OUTPUT``. The same command takes up a run that was stopped.
 """
 
 from __future__ import annotations
 
+import argparse
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +20,9 @@ from pennyloom.llm.queries import TOKENIZER_FILE, read_table, training_labels
 from pennyloom.llm.simhash import drop_near_duplicates
 from pennyloom.llm.substrings import without_repeats
 from pennyloom.llm.toxicity import ToxicityModel, drop_toxic
-from pennyloom.sources.scratch import materialize
+from pennyloom.session import build_session
+from pennyloom.sources.files import Folder
+from pennyloom.sources.scratch import new_folder, temporary_results
 
 
 def filter_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -49,9 +56,45 @@ STAGES = [
 ]
 
 
+def run_stages(spark: SparkSession, sf_dir: str, output: str) -> dict[str, str]:
+    """Apply the stages that ``output`` does not hold yet, and return the Parquet folder of every stage by name.
+
+    A stage writes to a new folder and then names it in ``<stage>.done``, so a half-written result is never read. Its
+    working files go as soon as it ends. An output folder serves one snapshot and refuses any other.
+    """
+    folder, snapshot = Folder(spark, output), Folder(spark, sf_dir).uri()
+    if not folder.has("snapshot"):
+        folder.publish_text("snapshot", snapshot)
+    if (owner := folder.read_text("snapshot")) != snapshot:
+        raise ValueError(f"{output} holds the results for {owner}")
+
+    docs, results = read_table(spark, sf_dir, "documents"), {}
+    for name, stage in STAGES:
+        if not folder.has(marker := f"{name}.done"):
+            attempt = f"{name}-{uuid4().hex}"
+            with temporary_results(spark):
+                stage(spark, docs, sf_dir).write.parquet(f"{output}/{attempt}")
+            folder.publish_text(marker, attempt)
+        results[name] = f"{output}/{folder.read_text(marker)}"
+        docs = spark.read.parquet(results[name])
+    return results
+
+
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the snapshot's documents. Each result is written to the shared folder and read again."""
-    docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
-    return docs
+    *_, sequences = run_stages(spark, sf_dir, new_folder(spark, "corpus")).values()
+    return spark.read.parquet(sequences)
+
+
+def main(arguments: list[str] | None = None) -> None:
+    """Run or resume the pipeline, and print each stage's name, rows and folder."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("snapshot", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a folder that all executors share, for the result of each stage")
+    options, spark = parser.parse_args(arguments), build_session()
+    for name, path in run_stages(spark, options.snapshot, options.output).items():
+        print(name, spark.read.parquet(path).count(), path, sep="\t")
+
+
+if __name__ == "__main__":
+    main()
