@@ -10,16 +10,9 @@ from tests.llm.test_simhash import plain_classes, plain_simhash
 from tests.llm.test_substrings import kept_words
 
 
-def test_each_stage_acts_on_all_that_the_one_before_it_kept(spark, corpus, corpus_texts, library_ids, monkeypatch):
-    stored = {}
-
-    def store(rows, name):
-        stored[name] = materialize(rows, name)
-        return stored[name]
-
-    monkeypatch.setattr(corpus_pipeline, "materialize", store)
-    pieces = rows_of(corpus_pipeline.run(spark, corpus))
-    stages = list(stored.values())[:-1]
+def test_each_stage_acts_on_all_that_the_one_before_it_kept(spark, corpus, corpus_texts, library_ids, tmp_path):
+    *stages, packed = map(spark.read.parquet, corpus_pipeline.run_stages(spark, corpus, str(tmp_path)).values())
+    pieces = rows_of(packed)
     assert all(stage.dtypes == read_table(spark, corpus, "documents").dtypes for stage in stages)
     harmless, unique, trimmed = (keyed(stage, "doc_id", "text") for stage in stages)
 
@@ -36,6 +29,24 @@ def test_each_stage_acts_on_all_that_the_one_before_it_kept(spark, corpus, corpu
     assert_packs_exactly(pieces, {doc_id: [*library_ids(text), 0] for doc_id, text in trimmed.items()}, 1024)
 
 
+def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, corpus, tmp_path, monkeypatch, capsys):
+    def finishes(spark, docs, sf_dir):
+        return materialize(docs.where("doc_id < 5"), "working-files")
+
+    def stops_while_writing(spark, docs, sf_dir):
+        return docs.where("assert_true(doc_id != 3, 'made to fail') IS NULL")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", finishes), ("second", stops_while_writing)])
+    with pytest.raises(Exception, match="made to fail"):
+        corpus_pipeline.run_stages(spark, corpus, str(tmp_path))
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", stops_while_writing), ("second", finishes)])
+    corpus_pipeline.main([corpus, str(tmp_path)])
+    assert [line.split("\t")[:2] for line in capsys.readouterr().out.splitlines()] == [["first", "5"], ["second", "5"]]
+    with pytest.raises(ValueError, match="holds the results for"):
+        corpus_pipeline.run_stages(spark, f"{corpus}-other", str(tmp_path))
+
+
 @pytest.mark.parametrize(
     ("rows", "packed"),
     [([], {}), ([(1, "hi"), (1, "hi"), (None, "no id"), (2, None), (3, "")], {1: 2, 2: 1, None: 3})],
