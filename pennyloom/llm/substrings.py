@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from pennyloom.llm.arrays import list_parts, offsets_of, owners, ranges, runs
 from pennyloom.llm.parcels import PARCEL, Records, Shards, concatenated, in_bulk
-from pennyloom.llm.tasks import Columns, map_texts, text_bytes, utf8
+from pennyloom.llm.tasks import Columns, map_texts, shuffles_released, text_bytes, utf8
 from pennyloom.llm.words import BETWEEN_BLANKS, SPACE, Words
 from pennyloom.operators.columns import quoted
 from pennyloom.session import configure
@@ -192,9 +192,10 @@ def _deduplicated(documents: DataFrame, carried: list[str], window: int, period:
         F.struct(F.isnull("text").alias("text"), *map(quoted, carried)).alias("carried"),
     )
     ranked = rows.drop("carried").where(F.isnotnull("doc_id"))
-    shards = Shards.for_size(spark, text_bytes(ranked), TEXT_BYTES_PER_SHARD)
-    anchors = _shared_anchors(ranked.drop("variant"), shards, window, period)
-    repeats = _extended(ranked.join(anchors, "doc_id"), shards, window, period)
+    with shuffles_released(spark):
+        shards = Shards.for_size(spark, text_bytes(ranked), TEXT_BYTES_PER_SHARD)
+        anchors = _shared_anchors(ranked.drop("variant"), shards, window, period)
+        repeats = _extended(ranked.join(anchors, "doc_id"), shards, window, period)
     marked = rows.join(repeats, ["doc_id", "variant"], "left").select("carried", "text", "positions")
     schema = f"{rows.select('carried').schema.toDDL()}, text binary, n_words long, n_removed long"
     left = map_texts(marked, lambda chunk: _cut_out(chunk, window), schema)

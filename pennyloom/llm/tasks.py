@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from itertools import pairwise
 
 import numpy as np
@@ -18,10 +19,23 @@ from pennyloom.sources.shipping import ship_library
 
 CHUNK_BYTES = 1 << 20
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 # The columns of some result rows, by name.
 Columns = dict[str, np.ndarray | pa.Array | list]
 
 
+@contextmanager
+def shuffles_released(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free each action's shuffle files when it ends, and not at some later garbage collection."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
 def utf8(text: Column | str) -> Column:
     """The bytes of a text; a null text is empty."""
     return F.coalesce(text, F.lit("")).cast("binary")

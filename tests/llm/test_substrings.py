@@ -1,3 +1,5 @@
+import re
+import time
 from random import Random
 
 import pytest
@@ -55,6 +57,20 @@ def test_a_tiny_vocabulary_and_a_hot_passage_over_many_chunks(spark, monkeypatch
     assert_equals_hashing_every_window(spark, dict(zip(ids, texts, strict=True)), window, period)
 
 
+def test_the_searches_leave_no_shuffle_files_behind(spark):
+    disk = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager()
+
+    def shuffle_files():
+        return set(re.findall(r"shuffle_\w+\.data", disk.getAllFiles().mkString(" ")))
+
+    before = shuffle_files()
+    remove_repeats(documents_of(spark, dict.fromkeys(range(9), prose(Random(3), 30))))
+    deadline = time.monotonic() + 3
+    while shuffle_files() - before and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert shuffle_files() <= before
+
+
 def test_blanks_other_columns_and_odd_rows_stay(spark):
     changes = [
         (1, "a b c", "a b c"),
