@@ -1,47 +1,66 @@
 """Scoring texts with a probabilistic suffix tree over words (Ron, Singer and Tishby, 1996), to tell prose from junk.
 
-A context is the words before a token. The tree keeps those that are frequent and whose next-word distribution
-diverges from that of their parent, the context without its oldest word. A token is predicted from the longest context
-kept, with Witten-Bell smoothing through its ancestors down to additively smoothed word frequencies.
-
-The frequency test bounds the contexts, so the tree itself is broadcast. Its next-word counts are complete, grow with
-the corpus, and stay in a table sharded by word, in which a frequent word is spread over many shards. Words and
-contexts are known by hashes of 63 and 64 bits.
+A context is the words before a token. The tree keeps all, however rare, whose next-word distribution diverges from
+that of their parent, the context without its oldest word. A token is predicted from the longest context kept, with
+Witten-Bell smoothing through its ancestors down to additively smoothed word frequencies.
+
+The contexts grow with the corpus, so they and their counts stay in a table sharded by context, the ``twigs``. Only
+the trunk is broadcast: the contexts so frequent that they would crowd a shard. Its next-word counts are sharded by
+word, with a frequent word spread over many shards. Where the trunk ends has no bearing on which contexts are kept.
+Words and contexts are known by hashes of 63 and 64 bits.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
+from contextvars import copy_context
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 from secrets import randbits
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pennyloom.llm.arrays import GOLDEN, mix, offsets_of, owners, runs
+from pennyloom.llm.arrays import offsets_of, owners, ranges, runs
 from pennyloom.llm.parcels import PARCEL, Records, Shards, concatenated, in_bulk, unwrap, wrap
-from pennyloom.llm.tasks import Columns, id_and_text, map_partitions, map_texts, text_bytes, text_chunks
+from pennyloom.llm.tasks import (
+    Columns,
+    id_and_text,
+    map_partitions,
+    map_texts,
+    shuffles_released,
+    text_bytes,
+    text_chunks,
+)
+from pennyloom.llm.twigs import NO_WORD, Twigs, grown, preceded_by, pruned, smoothed
 from pennyloom.llm.words import LOWER_BETWEEN_BLANKS, Words
-from pennyloom.sources.scratch import materialize
+from pennyloom.operators.columns import union_all
+from pennyloom.sources.scratch import materialize, temporary_results
 
 SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
 
 TOKENS_PER_SHARD = 4_000_000
 
-# The most contexts that ``depth`` and ``min_share`` may allow, which bounds what is collected and broadcast.
-MAX_CONTEXTS = 1 << 20
+# Contexts that precede this share of all tokens are in the trunk, which has fewer than ``_TRUNK_SIZE``.
+TRUNK_SHARE = 2e-5
+_TRUNK_SIZE = 1 << 20
+
+# A token of a twig comes with its words and is not added up with others, so twigs get this many times the shards.
+_TWIG_SHARDS_PER_SHARD = 4
+
+# A large corpus is handled in several passes, each of which frees its working files for the next. Beyond the most
+# passes, each one grows.
+TOKENS_PER_FITTING_PASS, _MOST_FITTING_PASSES = 16_000_000, 3
+BYTES_PER_SCORING_PASS, _MOST_SCORING_PASSES = 64 << 20, 8
 
 _BLOCK_BYTES = 6 << 20
 _ROOT = 0
 
-# A context's parent weighs as much as this many tokens for each distinct word seen after the context.
-_WEIGHT_PER_WORD = 4
-
 # The token that ends a text and stands before its first word.
 _END = np.uint64(0)
 
@@ -51,6 +70,9 @@ _RARE = np.uint64(1 << 63)
 # A frequent word gets this many keys for each shard that its tokens would fill.
 _KEYS_PER_SHARD = 4
 
+# Parcels for different steps that are stored together.
+_LABELLED = f"{PARCEL}, label string"
+
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The tokens of all texts in a row, and how many each has."""
@@ -58,10 +80,6 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(words.hashes, words.offsets[1:], _END), words.counts + 1
 
 
-def _preceded_by(contexts: np.ndarray, tokens: np.ndarray) -> np.ndarray:
-    return mix((contexts + 1) * GOLDEN + tokens)
-
-
 def _one_word_longer(
     tokens: np.ndarray, positions: np.ndarray, contexts: np.ndarray, length: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -73,7 +91,7 @@ def _one_word_longer(
     if length:
         can_grow = np.flatnonzero(tokens[positions - length] != _END)
         positions, contexts = positions[can_grow], contexts[can_grow]
-    return positions, contexts, _preceded_by(contexts, tokens[positions - length - 1])
+    return positions, contexts, preceded_by(contexts, tokens[positions - length - 1])
 
 
 @dataclass(frozen=True, eq=False)
@@ -96,9 +114,17 @@ class Contexts:
             branches = np.where(self.parents[branches] == _ROOT, branches, self.parents[branches])
         return branches
 
+    @cached_property
+    def lengths(self) -> np.ndarray:
+        """How many tokens each context has."""
+        lengths = np.zeros(len(self.parents), np.int64)
+        for _ in range(self.depth):
+            lengths[1:] = lengths[self.parents[1:]] + 1
+        return lengths
+
     def of_one_word(self, tokens: np.ndarray) -> np.ndarray:
         """For each token, the context that is this token alone, or -1 if the tree lacks it."""
-        return self._numbers.get_indexer(_preceded_by(np.zeros_like(tokens), tokens))
+        return self._numbers.get_indexer(preceded_by(np.zeros_like(tokens), tokens))
 
     def longest(self, tokens: np.ndarray) -> np.ndarray:
         """For each token, the longest context in the tree that the words before it end in."""
@@ -112,14 +138,16 @@ class Contexts:
             states[positions] = numbers[found]
         return states
 
-    def pruned(self, is_wanted: np.ndarray) -> tuple[Contexts, np.ndarray]:
-        """The tree of the wanted contexts and their ancestors, and which those are."""
+    def nearest_kept(self, is_wanted: np.ndarray) -> np.ndarray:
+        """For each context, its longest suffix among the wanted contexts and their ancestors."""
         is_kept = is_wanted.copy()
         is_kept[_ROOT] = True
         for _ in range(self.depth):
             is_kept[self.parents[is_kept]] = True
-        numbers = np.cumsum(is_kept) - 1
-        return Contexts(self.hashes[is_kept], numbers[self.parents[is_kept]], self.depth), is_kept
+        nearest = np.arange(len(is_kept))
+        for _ in range(self.depth):
+            nearest = np.where(is_kept[nearest], nearest, self.parents[nearest])
+        return nearest
 
 
 @dataclass(frozen=True, eq=False)
@@ -134,20 +162,75 @@ class _Filing:
     tree: Contexts
     spreads: np.ndarray
 
-    def keys(self, tokens: np.ndarray, contexts: np.ndarray) -> np.ndarray:
-        """The key of each token after its context."""
+    def words(self, tokens: np.ndarray) -> np.ndarray:
+        """The word of each token: a frequent one's number as a context, or a rare one's key, which is negative."""
         own = self.tree.of_one_word(tokens)
-        salted = own * MAX_CONTEXTS + self.tree.branches[contexts] % self.spreads[own]
-        return np.where(own > _ROOT, salted.view(np.uint64), tokens | _RARE)
+        return np.where(own > _ROOT, own, (tokens | _RARE).view(np.int64))
+
+    def keys(self, words: np.ndarray, contexts: np.ndarray) -> np.ndarray:
+        """The key of each word after its context."""
+        own = np.maximum(words, _ROOT)
+        salted = own * _TRUNK_SIZE + self.tree.branches[contexts] % self.spreads[own]
+        return np.where(own > _ROOT, salted, words).view(np.uint64)
+
+
+class _TwigShards(Shards):
+    """Shards of whole twigs. A record's first column is the shard itself, which takes no room in a parcel."""
+
+    def of(self, keys: np.ndarray) -> np.ndarray:
+        return keys
+
+    def records(
+        self,
+        trunk: Contexts,
+        words: np.ndarray,
+        stems: np.ndarray,
+        per_text: np.ndarray,
+        order: np.ndarray,
+        part: int = 0,
+        parts: int = 1,
+    ) -> tuple[np.ndarray, Records]:
+        """Where in ``order`` the tokens are whose contexts outgrow the trunk, and their shards, stems and words.
+
+        Only those are given whose shard is in this ``part`` of so many.
+        """
+        # Rare words are hashes, and parcels compress those best when they are unsigned.
+        words, lengths = words.view(np.uint64), trunk.lengths[stems]
+        room, before = np.minimum(ranges(1, per_text), trunk.depth) - lengths, np.arange(len(words)) - lengths - 1
+        shards = super().of(preceded_by(trunk.hashes[stems], words.take(before, mode="wrap")))
+        places = np.flatnonzero(((room > 0) & (shards % parts == part))[order])
+        positions = order[places]
+        room, before = room[positions], before[positions]
+        older = [np.where(room > step, words.take(before - step, mode="wrap"), NO_WORD) for step in range(trunk.depth)]
+        return places, [shards[positions], stems[positions].astype(np.int32), words[positions], *older]
+
+
+def _labelled(**parcels: Columns) -> Columns:
+    return {
+        "shard": [int(shard) for part in parcels.values() for shard in part["shard"]],
+        "columns": [columns for part in parcels.values() for columns in part["columns"]],
+        "label": [label for label, part in parcels.items() for _ in part["columns"]],
+    }
+
+
+def _with_label(parcels: DataFrame, label: str) -> DataFrame:
+    return parcels.where(F.col("label") == label).drop("label")
+
+
+def _result_of(spark: SparkSession, work: Callable[[], DataFrame], purpose: str) -> DataFrame:
+    """Store the rows that some work gives, and free whatever it stored or shuffled on the way."""
+    outside = copy_context()
+    with temporary_results(spark), shuffles_released(spark):
+        return outside.run(materialize, work(), purpose)
 
 
 def _events(keys: np.ndarray, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """The distinct pairs of a key and a context, sorted; how often each occurs; and an order that sorts the input."""
     codes, vocabulary = pd.factorize(keys, sort=True)
-    pairs = codes * MAX_CONTEXTS + contexts
+    pairs = codes * _TRUNK_SIZE + contexts
     order = np.argsort(pairs)
     starts, sizes = runs(pairs[order])
-    codes, contexts = np.divmod(pairs[order[starts]], MAX_CONTEXTS)
+    codes, contexts = np.divmod(pairs[order[starts]], _TRUNK_SIZE)
     return vocabulary[codes], contexts.astype(np.int32), sizes, order
 
 
@@ -162,7 +245,7 @@ class _NextWords:
     def __init__(self, keys: np.ndarray, contexts: np.ndarray, counts: np.ndarray) -> None:
         starts, sizes = runs(keys)
         self._vocabulary = pd.Index(keys[starts])
-        self._pairs = pd.Index(owners(sizes) * MAX_CONTEXTS + contexts)
+        self._pairs = pd.Index(owners(sizes) * _TRUNK_SIZE + contexts)
         self._counts = np.append(counts, 0)
 
     def codes(self, keys: np.ndarray) -> np.ndarray:
@@ -171,7 +254,7 @@ class _NextWords:
 
     def count(self, codes: np.ndarray, contexts: np.ndarray | int) -> np.ndarray:
         """How often each word followed its context."""
-        return self._counts[self._pairs.get_indexer(codes * MAX_CONTEXTS + contexts)]
+        return self._counts[self._pairs.get_indexer(codes * _TRUNK_SIZE + contexts)]
 
 
 @dataclass(frozen=True, eq=False)
@@ -190,7 +273,7 @@ class _Smoothing:
     def frequencies(self, table: _NextWords, codes: np.ndarray, keys: np.ndarray) -> np.ndarray:
         """How often the word of each key was seen, after any context."""
         found, is_frequent = table.count(codes, _ROOT), keys < _RARE
-        found[is_frequent] = self.tokens[keys[is_frequent] // MAX_CONTEXTS]
+        found[is_frequent] = self.tokens[keys[is_frequent] // _TRUNK_SIZE]
         return found
 
     def probability(
@@ -200,10 +283,9 @@ class _Smoothing:
         found = self.at_root(frequencies - left_out)
         if len(inner := np.flatnonzero(contexts != _ROOT)):
             codes, contexts = codes[inner], contexts[inner]
-            counts = table.count(codes, contexts) - left_out
+            counts = table.count(codes, contexts)
             by_parent = self.probability(table, codes, frequencies[inner], self.tree.parents[contexts], left_out)
-            parent_weight = _WEIGHT_PER_WORD * np.maximum(self.distinct[contexts] - left_out * (counts == 0), 1)
-            found[inner] = (counts + parent_weight * by_parent) / (self.tokens[contexts] - left_out + parent_weight)
+            found[inner] = smoothed(counts, self.tokens[contexts], self.distinct[contexts], by_parent, left_out)
         return found
 
     def gain_over_parent(self, keys: np.ndarray, contexts: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -254,7 +336,7 @@ def _count_next_words(texts: DataFrame, filing: Broadcast[_Filing], shards: Shar
     def count_block(block: pa.RecordBatch) -> Columns:
         tokens, _ = _tokens(block["text"])
         longest = filing.value.tree.longest(tokens)
-        keys, contexts, counts, _ = _events(filing.value.keys(tokens, longest), longest)
+        keys, contexts, counts, _ = _events(filing.value.keys(filing.value.words(tokens), longest), longest)
         return shards.send(keys, contexts, counts.astype(np.int32))
 
     def merge(shard: int, parcels: Iterator[Records]) -> Iterator[Columns]:
@@ -299,31 +381,83 @@ def _followers(next_words: DataFrame, tree: Contexts) -> tuple[np.ndarray, np.nd
     return tokens, distinct
 
 
+def _fit_twigs(
+    texts: DataFrame,
+    next_words: DataFrame,
+    trunk: Broadcast[tuple[_Filing, _Smoothing]],
+    word_shards: Shards,
+    shards: _TwigShards,
+    passes: Callable[[np.ndarray, np.ndarray], np.ndarray],
+    part: int,
+    parts: int,
+) -> DataFrame:
+    """A parcel for each shard of this ``part`` that keeps any ``contexts``, with their number and their ``stems``."""
+
+    def send_block(block: pa.RecordBatch) -> Columns:
+        (filing, _), (tokens, per_text) = trunk.value, _tokens(block["text"])
+        words, stems = filing.words(tokens), filing.tree.longest(tokens)
+        _, records = shards.records(filing.tree, words, stems, per_text, np.arange(len(tokens)), part, parts)
+        return shards.send(*records)
+
+    def grow(shard: int, parcels: Iterator[Records]) -> Iterator[Columns]:
+        (filing, _), (own, *records) = trunk.value, concatenated(parcels)
+        stems, words, *_ = candidates = grown(filing.tree.hashes, *records)
+        numbers = np.arange(len(stems), dtype=np.int32)
+        questions = word_shards.send(filing.keys(words.view(np.int64), stems), stems, own[: len(stems)], numbers)
+        yield _labelled(questions=questions, candidates={"shard": [shard], "columns": [wrap(candidates)]})
+
+    def answer(_: int, parcels: Iterator[Records]) -> Iterator[Columns]:
+        (_, smoothing), table = trunk.value, _NextWords(*next(parcels))
+        for keys, stems, askers, numbers in in_bulk(parcels):
+            codes = table.codes(keys)
+            frequencies = smoothing.frequencies(table, codes, keys)
+            yield shards.send(askers, numbers, smoothing.probability(table, codes, frequencies, stems, left_out=1))
+
+    def prune(shard: int, parcels: Iterator[Records]) -> Iterator[Columns]:
+        candidates = next(parcels)
+        chances = np.empty(len(candidates[0]))
+        for _, numbers, answers in parcels:
+            chances[numbers] = answers
+        table, stems = pruned(candidates, chances, passes)
+        if len(stems):
+            yield {"shard": [shard], "columns": [wrap(table)], "contexts": [len(table[0])], "stems": [stems]}
+
+    tokens = shards.delivered(map_texts(texts, send_block, PARCEL, _BLOCK_BYTES))
+    counted = materialize(shards.map([tokens], grow, _LABELLED), "candidates")
+    answers = word_shards.map([next_words, word_shards.delivered(_with_label(counted, "questions"))], answer, PARCEL)
+    inputs = [_with_label(counted, "candidates"), shards.delivered(answers)]
+    return shards.map(inputs, prune, f"{PARCEL}, contexts long, stems array<int>")
+
+
 @dataclass(frozen=True, eq=False)
 class _Scorer:
-    """The three steps of scoring. A block asks once about each of its words and contexts, however often it has them."""
+    """The steps of scoring. A block asks the trunk once about each word and context, however often it has them."""
 
-    kept: Contexts
-    candidate_numbers: np.ndarray
+    nearest_kept: np.ndarray
     filing: _Filing
     smoothing: _Smoothing
     word_shards: Shards
+    twig_shards: _TwigShards
+    has_twigs: np.ndarray
     block_shards: Shards
 
     def ask(self, block: pa.RecordBatch) -> Columns:
-        """A block's questions, and its layout: which of its texts each question was asked for."""
+        """A block's questions to trunk and twigs, and its layout: which of its texts each question was asked for."""
         tokens, per_text = _tokens(block["text"])
-        longest = self.candidate_numbers[self.kept.longest(tokens)]
-        keys, contexts, sizes, order = _events(self.filing.keys(tokens, longest), longest)
+        words, stems = self.filing.words(tokens), self.filing.tree.longest(tokens)
+        longest = self.nearest_kept[stems]
+        keys, contexts, sizes, order = _events(self.filing.keys(words, longest), longest)
         block_id, numbers = np.array([randbits(64)], np.uint64), np.arange(len(keys), dtype=np.int32)
-        questions = self.word_shards.send(keys, contexts, block_id.repeat(len(keys)), numbers)
+        places, records = self.twig_shards.records(self.filing.tree, words, stems, per_text, order)
+        asked = np.flatnonzero(self.has_twigs[records[1]])
+        records = [column[asked] for column in (*records, places.astype(np.int32))]
         doc_ids, lacks_id = np.asarray(block["doc_id"].fill_null(0)), np.asarray(block["doc_id"].is_null())
         layout = block_id, doc_ids, lacks_id, sizes.astype(np.int32), owners(per_text).astype(np.int32)[order]
-        return {
-            "shard": np.append(questions["shard"], self.block_shards.of(block_id)),
-            "columns": [*questions["columns"], wrap(layout)],
-            "is_layout": [False] * len(questions["columns"]) + [True],
-        }
+        return _labelled(
+            trunk=self.word_shards.send(keys, contexts, block_id.repeat(len(keys)), numbers),
+            twigs=self.twig_shards.send(*records, block_id.repeat(len(asked))),
+            layout={"shard": self.block_shards.of(block_id), "columns": [wrap(layout)]},
+        )
 
     def answer(self, parcels: Iterator[Records]) -> Iterator[Columns]:
         """The frequency of each word asked about, and its probability in its context. The shard's counts come first."""
@@ -334,6 +468,16 @@ class _Scorer:
             scores = np.log10(self.smoothing.probability(table, codes, frequencies, contexts)).astype(np.float32)
             yield self.block_shards.send(block_ids, numbers, frequencies, scores)
 
+    def refine(self, parcels: Iterator[Records]) -> Iterator[Columns]:
+        """How the twigs change the probability of the tokens that have a context in them. The table comes first.
+
+        A token's place in its layout goes back inverted, which tells these answers from those of the trunk.
+        """
+        table = Twigs(*next(parcels))
+        for _, stems, *words, places, block_ids in in_bulk(parcels):
+            found, *terms = table.predict(self.filing.tree.hashes[stems], *words)
+            yield self.block_shards.send(block_ids[found], ~places[found], *(term.astype(np.float32) for term in terms))
+
     def add_up(self, parcels: Iterator[Records]) -> Iterator[Columns]:
         """The sums for each text of some blocks. The layouts come before the answers."""
         by_block: dict[int, list[Records]] = {}
@@ -343,54 +487,79 @@ class _Scorer:
             for block_id, part in zip(block_ids[starts].tolist(), parts, strict=True):
                 by_block.setdefault(block_id, []).append(part)
         for (doc_ids, lacks_id, sizes, texts), *answers in by_block.values():
-            numbers, counts, scores = concatenated(answers)
+            numbers, counts, scores = concatenated(answer for answer in answers if answer[0][0] >= 0)
             of_token = np.repeat(np.argsort(numbers), sizes)
             measures = {"n_known": counts > 0, "base_score": np.log10(self.smoothing.at_root(counts)), "score": scores}
-            sums = {name: np.bincount(texts, measure[of_token]) for name, measure in measures.items()}
+            measures = {name: measure[of_token] for name, measure in measures.items()}
+            for inverted, bases, weights in (answer for answer in answers if answer[0][0] < 0):
+                after_stem = 10 ** measures["score"][~inverted].astype(np.float64)
+                measures["score"][~inverted] = np.log10(bases + weights * after_stem)
+            sums = {name: np.bincount(texts, measure) for name, measure in measures.items()}
             yield {"doc_id": pa.array(doc_ids, mask=lacks_id), "n_tokens": np.bincount(texts), **sums}
 
 
 @dataclass(frozen=True, eq=False)
 class SuffixTree:
-    """A fitted model: which of the candidate contexts passed their tests, and the stored counts of all."""
+    """A fitted model: which contexts of the trunk passed their tests or bear twigs, its counts, and the twigs."""
 
     passed: np.ndarray
+    has_twigs: np.ndarray
     filing: _Filing
     smoothing: _Smoothing
     next_words: DataFrame
     shards: Shards
+    twigs: DataFrame
+    twig_shards: _TwigShards
 
     @classmethod
     def fit(
         cls,
         documents: DataFrame,
         depth: int = 4,
-        min_share: float = 2e-5,
+        *,
+        min_odds: float = 400_001,
         min_divergence: float = 0.01,
         pseudocount: float = 0.1,
     ) -> SuffixTree:
         """Learn from every token of the documents: words between ASCII blanks with A-Z lower-cased, then one end.
 
-        A context of up to ``depth`` tokens passes if it precedes ``min_share`` of all tokens and its Kullback-Leibler
-        divergence from its parent is ``min_divergence`` nats or more. Each token is left out of the counts that judge
-        it, and the context pays the log of the most candidates there can be, so that none passes by chance.
+        A context of up to ``depth`` tokens passes if its Kullback-Leibler divergence from its parent is
+        ``min_divergence`` nats or more, whatever its share of the corpus. To guard against chance, each token is left
+        out of the counts that judge it, and the context pays the log of ``min_odds``, which must be above 1.
 
         Null texts are empty, and repeated rows count each time. With no documents every token has probability 1.
         """
-        most_candidates = 1 + 2 * depth / min_share
-        if not 1 <= most_candidates <= MAX_CONTEXTS:
-            raise ValueError(f"depth and min_share allow more than {MAX_CONTEXTS} contexts")
+        if min_odds <= 1 or min_divergence < 0:
+            raise ValueError("min_odds must be above 1, and min_divergence must not be negative")
+
+        def passes(gains: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+            return gains - np.log(min_odds) >= min_divergence * tokens
+
         spark, texts = documents.sparkSession, id_and_text(documents).select("text")
-        candidates, reported = _frequent_contexts(texts, depth, min_share)
+        with temporary_results(spark), shuffles_released(spark):
+            trunk, reported = _frequent_contexts(texts, depth, max(TRUNK_SHARE, 2 * depth / (_TRUNK_SIZE - 2)))
         total = int(reported[_ROOT])
         shards = Shards.for_size(spark, total, TOKENS_PER_SHARD)
-        filing = _Filing(candidates, spreads=_KEYS_PER_SHARD * reported // TOKENS_PER_SHARD + 1)
-        next_words = _count_next_words(texts, spark.sparkContext.broadcast(filing), shards)
-        tokens, distinct = _followers(next_words, candidates)
-        smoothing = _Smoothing(candidates, tokens, distinct, pseudocount)
+        filing = _Filing(trunk, spreads=_KEYS_PER_SHARD * reported // TOKENS_PER_SHARD + 1)
+        with shuffles_released(spark):
+            next_words = _count_next_words(texts, spark.sparkContext.broadcast(filing), shards)
+        tokens, distinct = _followers(next_words, trunk)
+        smoothing = _Smoothing(trunk, tokens, distinct, pseudocount)
         gains, _ = _sum_by_context(next_words, len(tokens), smoothing.gain_over_parent)
-        passed = (tokens >= min_share * total) & (gains - np.log(most_candidates) >= min_divergence * tokens)
-        return cls(passed, filing, smoothing, next_words, shards)
+
+        twig_shards = _TwigShards.for_size(spark, _TWIG_SHARDS_PER_SHARD * total, TOKENS_PER_SHARD)
+        shared = spark.sparkContext.broadcast((filing, smoothing))
+        fit_part = partial(_fit_twigs, texts, next_words, shared, shards, twig_shards, passes)
+        parts = min(total // TOKENS_PER_FITTING_PASS + 1, _MOST_FITTING_PASSES)
+        twigs = union_all([_result_of(spark, partial(fit_part, part, parts), "twigs") for part in range(parts)])
+        has_twigs = np.zeros(len(tokens), bool)
+        has_twigs[twigs.select(F.explode("stems")).distinct().toArrow()[0].to_numpy()] = True
+        return cls(passes(gains, tokens), has_twigs, filing, smoothing, next_words, shards, twigs, twig_shards)
+
+    def size(self) -> int:
+        """How many contexts it keeps: those that passed and their ancestors, the root included."""
+        in_trunk = len(np.unique(self.filing.tree.nearest_kept(self.passed | self.has_twigs)))
+        return in_trunk + (self.twigs.select(F.sum("contexts")).first()[0] or 0)
 
     @property
     def train_tokens(self) -> int:
@@ -404,15 +573,27 @@ class SuffixTree:
         and null ids come back as they are. Other columns are ignored, and no documents give no rows.
         """
         spark, texts = documents.sparkSession, id_and_text(documents)
-        kept, is_kept = self.smoothing.tree.pruned(self.passed)
-        block_shards = Shards.for_size(spark, text_bytes(texts), 4 * _BLOCK_BYTES)
-        scorer = _Scorer(kept, np.flatnonzero(is_kept), self.filing, self.smoothing, self.shards, block_shards)
+        size = text_bytes(texts)
+        passes = min(size // BYTES_PER_SCORING_PASS + 1, _MOST_SCORING_PASSES)
+        block_shards = Shards.for_size(spark, size // passes, 4 * _BLOCK_BYTES)
+        kept = self.filing.tree.nearest_kept(self.passed | self.has_twigs)
+        scorer = _Scorer(kept, self.filing, self.smoothing, self.shards, self.twig_shards, self.has_twigs, block_shards)
         shared = spark.sparkContext.broadcast(scorer)
 
-        asked = map_texts(texts, lambda block: shared.value.ask(block), f"{PARCEL}, is_layout boolean", _BLOCK_BYTES)
-        asked = materialize(asked, "questions")
-        layouts, questions = (asked.where(F.col("is_layout") == wanted).drop("is_layout") for wanted in (True, False))
-        inputs = [self.next_words, self.shards.delivered(questions)]
-        answers = self.shards.map(inputs, lambda _, parcels: shared.value.answer(parcels), PARCEL)
-        inputs = [layouts, block_shards.delivered(answers)]
-        return block_shards.map(inputs, lambda _, parcels: shared.value.add_up(parcels), SCORES)
+        no_twigs = F.lit(wrap(np.empty(0, kind) for kind in (np.uint64, np.int32, np.uint64, np.int32)))
+        every_shard = spark.range(self.twig_shards.count).select(F.col("id").cast("int").alias("shard"))
+        bare = every_shard.join(self.twigs.select("shard"), "shard", "left_anti").withColumn("columns", no_twigs)
+        tables = union_all([self.twigs.select("shard", "columns"), bare])
+
+        def scores_of(number: int) -> DataFrame:
+            part = texts.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(passes)) == number)
+            asked = map_texts(part, lambda block: shared.value.ask(block), _LABELLED, _BLOCK_BYTES)
+            asked = materialize(asked, "questions")
+            inputs = [self.next_words, self.shards.delivered(_with_label(asked, "trunk"))]
+            answers = self.shards.map(inputs, lambda _, parcels: shared.value.answer(parcels), PARCEL)
+            inputs = [tables, self.twig_shards.delivered(_with_label(asked, "twigs"))]
+            refined = self.twig_shards.map(inputs, lambda _, parcels: shared.value.refine(parcels), PARCEL)
+            inputs = [_with_label(asked, "layout"), block_shards.delivered(answers), block_shards.delivered(refined)]
+            return block_shards.map(inputs, lambda _, parcels: shared.value.add_up(parcels), SCORES)
+
+        return union_all([_result_of(spark, partial(scores_of, number), "scores") for number in range(passes)])

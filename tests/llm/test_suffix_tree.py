@@ -18,7 +18,7 @@ END = " "
 class PlainTree:
     """The same model in dictionaries."""
 
-    def __init__(self, texts, depth, min_share, min_divergence):
+    def __init__(self, texts, depth, min_odds, min_divergence):
         self.depth, self.counts = depth, defaultdict(Counter)
         for text in texts:
             for contexts, token in self.steps(text):
@@ -27,8 +27,8 @@ class PlainTree:
         self.kept = {()}
         for context, after in self.counts.items():
             ratios = {word: self.chance(word, context, 1) / self.chance(word, context[1:], 1) for word in after}
-            gain = sum(after[word] * math.log(ratios[word]) for word in after) - math.log(1 + 2 * depth / min_share)
-            if after.total() >= min_share * self.counts[()].total() and gain >= min_divergence * after.total():
+            gain = sum(after[word] * math.log(ratios[word]) for word in after) - math.log(min_odds)
+            if gain >= min_divergence * after.total():
                 self.kept |= {context[start:] for start in range(len(context))}
 
     def steps(self, text):
@@ -57,19 +57,28 @@ def patterned(random):
 
 @pytest.mark.parametrize("shard_size", [suffix_tree.TOKENS_PER_SHARD, 300], ids=["one key a word", "words spread"])
 def test_scores_equal_those_of_a_tree_in_dictionaries(spark, monkeypatch, shard_size):
+    monkeypatch.setattr(suffix_tree, "TRUNK_SHARE", 0.005)
     monkeypatch.setattr(suffix_tree, "TOKENS_PER_SHARD", shard_size)
     monkeypatch.setattr(suffix_tree, "_BLOCK_BYTES", 3000)
     random = Random(0)
     texts = [*(patterned(random) for _ in range(400)), None, "", "unseen words only", "red x y two"]
-    plain = PlainTree(texts[:300], depth=4, min_share=0.005, min_divergence=0.01)
+    plain = PlainTree(texts[:300], depth=4, min_odds=1601, min_divergence=0.01)
     assert ("red", "x", "y") in plain.kept and ("n1", "n2") not in plain.kept
     assert sum(plain.chance(word, ("x", "y")) for word in [*plain.counts[()], "unseen"]) == pytest.approx(1)
 
-    model = SuffixTree.fit(documents_of(spark, enumerate(texts[:300])), min_share=0.005)
+    model = SuffixTree.fit(documents_of(spark, enumerate(texts[:300])), min_odds=1601)
     found = keyed(model.score(documents_of(spark, enumerate(texts))), "doc_id", "score")
     assert found == pytest.approx({number: plain.score(text) for number, text in enumerate(texts)})
 
 
+def test_a_large_source_does_not_push_out_the_contexts_of_a_small_one(spark):
+    texts = [*["a b " * 500] * 300, *["uno dos tres"] * 3]
+    plain = PlainTree(texts, depth=4, min_odds=400_001, min_divergence=0.01)
+    assert ("uno",) in plain.kept
+    model = SuffixTree.fit(documents_of(spark, enumerate(texts)))
+    assert model.score(documents_of(spark, [(0, texts[-1])])).first().score == pytest.approx(plain.score(texts[-1]))
+
+
 def test_a_word_that_follows_every_context_is_spread_over_the_shards(spark, monkeypatch):
     monkeypatch.setattr(suffix_tree, "TOKENS_PER_SHARD", 1000)
     random = Random(1)
@@ -93,6 +102,15 @@ def test_repeated_rows_null_ids_and_empty_tables(spark):
     assert untrained.train_tokens == 0 and untrained.score(documents.limit(0)).isEmpty()
 
 
-def test_a_tree_too_large_to_broadcast_is_refused(spark):
-    with pytest.raises(ValueError, match="contexts"):
-        SuffixTree.fit(documents_of(spark, []), min_share=1e-9)
+@pytest.mark.parametrize("share", [1e-9, 0.1, 4], ids=["all trunk", "both", "all twigs"])
+def test_neither_the_trunk_nor_the_passes_change_contexts_or_scores(spark, monkeypatch, share):
+    monkeypatch.setattr(suffix_tree, "TRUNK_SHARE", share)
+    monkeypatch.setattr(suffix_tree, "TOKENS_PER_FITTING_PASS", 4000)
+    monkeypatch.setattr(suffix_tree, "BYTES_PER_SCORING_PASS", 15_000)
+    random = Random(2)
+    texts = [None, "", *(patterned(random) for _ in range(400)), "unseen words only"]
+    plain = PlainTree(texts[:300], depth=4, min_odds=3, min_divergence=0.01)
+    model = SuffixTree.fit(documents_of(spark, enumerate(texts[:300])), min_odds=3)
+    assert model.size() == len(plain.kept)
+    found = keyed(model.score(documents_of(spark, enumerate(texts))), "doc_id", "score")
+    assert found == pytest.approx({number: plain.score(text) for number, text in enumerate(texts)})
