@@ -8,7 +8,7 @@ is tokenized, indexed and packed by one task, so that no two tasks compete for a
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pennyloom.llm.arrays import binary_array, binary_parts, mix, offsets_of
 from pennyloom.llm.bm25 import BUCKETS, CorpusWeights, InvertedIndex, bucket_of, postings_of
 from pennyloom.llm.bpe import TOKEN_ID, Tokenizer
-from pennyloom.llm.parcels import MAX_TASKS, PARCEL, Records, Shards, unwrap, wrap
+from pennyloom.llm.parcels import MAX_TASKS
 from pennyloom.llm.tasks import Columns, arrow_schema, id_and_text, map_partitions, map_values, text_chunks
 from pennyloom.llm.words import LOWER_ALPHANUMERIC, Words
 
@@ -48,21 +48,9 @@ def _filing_buckets(words: Words) -> np.ndarray:
     return bucket_of(mix(least))
 
 
-def _used_buckets(totals: np.ndarray) -> Records:
-    used = np.flatnonzero(totals.any(axis=0))
-    return [used, *(row[used] for row in totals)]
-
-
-def _summed(parcels: Iterator[Records]) -> np.ndarray:
-    totals = np.zeros((4, BUCKETS), np.int64)
-    for buckets, *counts in parcels:
-        totals[:, buckets] += counts
-    return totals
-
-
 def _take_census(texts: DataFrame) -> _Census:
     """Count over all documents. What comes back is at most ``BUCKETS`` records."""
-    shards = Shards.for_size(texts.sparkSession, BUCKETS, BUCKETS)
+    names = [field.name for field in fields(_Census)]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         totals = np.zeros((4, BUCKETS), np.int64)
@@ -74,13 +62,14 @@ def _take_census(texts: DataFrame) -> _Census:
             np.add.at(census.documents, filed, 1)
             np.add.at(census.words, filed, words.counts)
             np.add.at(census.sizes, filed, pc.binary_length(chunk["text"]).to_numpy() + _DOCUMENT_OVERHEAD)
-        yield shards.send(*_used_buckets(totals))
-
-    def add_up(shard: int, parcels: Iterator[Records]) -> Iterator[Columns]:
-        yield {"shard": [shard], "columns": [wrap(_used_buckets(_summed(parcels)))]}
+        used = np.flatnonzero(totals.any(axis=0))
+        yield {"bucket": used, **dict(zip(names, totals[:, used], strict=True))}
 
-    sums = shards.map([shards.delivered(map_partitions(texts, count, PARCEL))], add_up, PARCEL)
-    return _Census(*_summed(unwrap(row.columns) for row in sums.collect()))
+    counts = map_partitions(texts, count, ", ".join(f"{name} long" for name in ["bucket", *names]))
+    sums = counts.groupBy("bucket").agg(*(F.sum(name).alias(name) for name in names)).toArrow()
+    totals = np.zeros((4, BUCKETS), np.int64)
+    totals[:, sums["bucket"].to_numpy()] = [sums[name].to_numpy() for name in names]
+    return _Census(*totals)
 
 
 def _with_shard(texts: DataFrame, sizes: np.ndarray, shard_bytes: int) -> DataFrame:

@@ -9,8 +9,9 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from pennyloom.llm import bm25, queries
+from pennyloom.llm import bm25, packing, parcels, queries
 from pennyloom.llm.packing import pack_by_retrieval
+from pennyloom.llm.tasks import id_and_text
 from pennyloom.llm.words import LOWER_ALPHANUMERIC, Words
 from tests.comparing import rows_of
 from tests.llm.corpora import documents_of, prose
@@ -59,6 +60,13 @@ def test_neighbours_are_the_unused_documents_in_the_order_of_bm25():
     assert found == pytest.approx(sorted(filter(None, map(score, counts[1::2])), reverse=True))
 
 
+def test_word_counts_are_added_up_across_tasks_without_parcels(spark, monkeypatch):
+    monkeypatch.delattr(parcels.Shards, "map")
+    census = packing._take_census(id_and_text(documents_of(spark, enumerate(["a b a", "b c", None] * 5))))
+    assert sorted(census.holding[census.holding > 0]) == [5, 5, 10]
+    assert (census.documents.sum(), census.words.sum(), census.sizes.sum()) == (15, 25, 40 + 15 * 256)
+
+
 def test_documents_follow_others_of_their_topic(spark, tokenizer):
     random = Random(1)
     texts = [f"{prose(random, 20, 30)} {prose(random, 15, 40).replace('w', f't{n % 10}x')}" for n in range(300)]
