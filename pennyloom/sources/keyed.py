@@ -6,9 +6,7 @@ again therefore gather in a few small files, and the large ones are soon left al
 
 from __future__ import annotations
 
-from bisect import bisect_right
 from collections.abc import Callable, Collection, Sequence
-from itertools import accumulate
 from math import ceil
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,10 +19,6 @@ from pennyloom.sources.scratch import cached
 
 ROWS_PER_FILE = 1_000_000
 
-# Keys of leaving rows are broadcast up to this size; the others meet the stored rows in a shuffle.
-MAX_BROADCAST_BYTES = 128 * 2**20
-_OVERHEAD_BYTES_PER_KEY = 96
-
 FILE = "_file"
 
 # Given the ``arrival`` of an offered row and that of the stored one: whether the offered row wins.
@@ -72,24 +66,19 @@ class KeyedTable(PublishedTable):
     def swap(self, leaving: DataFrame, added: DataFrame, stamp: Stamp | None = None) -> None:
         """As one change, take out the keys of some ``located`` rows and add others. Both should be cached or stored.
 
-        Even a huge change takes only a few rows from most files. So the files that lose least get their keys by
-        broadcast, as many of them as fit ``MAX_BROADCAST_BYTES``, and are copied through a filter without a shuffle.
+        Only the files that lose a row are copied, through one anti join that Spark plans. Small files that are due
+        to be merged are rewritten together with the added rows.
         """
         state = self._load()
         scraps = set(self._scraps(state))
-        # A join's hash table holds each key twice.
-        size = F.sum(2 * F.octet_length(F.concat_ws("", *self.key)) + _OVERHEAD_BYTES_PER_KEY)
-        file = F.substring_index(FILE, "/", -2 - len(self._folder_columns))
-        losses = dict(leaving.groupBy(file).agg(size).collect())
-        lightest = sorted(losses.keys() - scraps, key=losses.get)
-        light = lightest[: bisect_right(list(accumulate(map(losses.get, lightest))), MAX_BROADCAST_BYTES)]
-        heavy = losses.keys() - light
-
-        from_light = F.broadcast(leaving.where(~file.isin(list(heavy))))
-        copied = [self._by_key(self._scan(state, light), from_light, "left_anti")] if light else []
-        merged = [self._by_key(self._scan(state, heavy | scraps), leaving, "left_anti")] if heavy | scraps else []
-        new = self._arranged(union_all([added.select(*self.read([]).columns), *merged]))
-        self._replace_files(state, losses.keys() | scraps, union_all([new, *copied]), stamp)
+        files = leaving.select(F.substring_index(FILE, "/", -2 - len(self._folder_columns))).distinct()
+        touched = {file for (file,) in files.collect()} - scraps
+
+        def staying(names: Collection[str]) -> list[DataFrame]:
+            return [self._by_key(self._scan(state, names), leaving, "left_anti")] if names else []
+
+        new = union_all([added.select(*self.read([]).columns), *staying(scraps)])
+        self._replace_files(state, touched | scraps, union_all(map(self._arranged, [new, *staying(touched)])), stamp)
 
     def upsert(self, rows: DataFrame, precedence: Precedence | None = None) -> None:
         """Insert new keys and replace known ones whole, creating the table if need be. ``rows`` has each key once.

@@ -97,9 +97,26 @@ def test_an_unstored_upsert_replaces_whole_rows(spark):
     assert keyed(after, "id", "memo") == {"edited": None, "kept": "kept", "new": "new"}
 
 
-@pytest.mark.parametrize("limit", [10_000, 150, 0], ids=["all ids broadcast", "one month's", "none"])
-def test_upsert_moves_rows_and_leaves_other_months_unwritten(spark, warehouse, monkeypatch, limit):
-    monkeypatch.setattr(keyed_tables, "MAX_BROADCAST_BYTES", limit)
+@pytest.fixture(params=[10 << 20, 150, -1], ids=["broadcasts allowed", "only tiny ones", "none"])
+def broadcast_limit(spark, request):
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, request.param)
+    yield request.param
+    spark.conf.set(setting, before)
+
+
+@pytest.mark.parametrize("broadcast_limit", [10 << 20, -1], indirect=True)
+def test_spark_chooses_how_leaving_keys_meet_their_files(spark, tmp_path, written_plans, broadcast_limit):
+    table = keyed_tables.KeyedTable(spark, str(tmp_path), ["id"])
+    table.replace(spark.range(4, numPartitions=1))
+    table.swap(table.located().where("id = 1"), spark.range(9, 10))
+    *_, plan = written_plans.values()
+    assert ("BroadcastHashJoin" in plan) == (broadcast_limit > 0)
+    assert ids(table.read()) == [0, 2, 3, 9]
+
+
+def test_upsert_moves_rows_and_leaves_other_months_unwritten(spark, warehouse, broadcast_limit):
     stored = [
         transaction("moves", "2025-01-15", memo="old"),
         transaction("undated", None),
