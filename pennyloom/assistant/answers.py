@@ -7,8 +7,9 @@ ledger plus the size of the answers:
 * a filter is matched once against the budget's distinct names, giving a *selection* of its *kinds* of row, the
   distinct pairs of a payee and a category;
 * only the days asked about are read, and rows are added up per kind and day before they meet any selection;
-* totals come from day and month subtotals of the selection, so a long range reads few of them;
-* for listings a selection is numbered once, and a request fetches exactly its stretch of positions.
+* a selection with few requests is added up for just their date ranges; a busier one gets day and month
+  subtotals, so a long range reads few of them;
+* for listings, daily counts tell which days hold a wanted row; only those are fetched and numbered.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from pennyloom.functions.dates import month_start
 from pennyloom.functions.money import UNROUNDED, dollars_spent
 from pennyloom.functions.patterns import contains_pattern
 from pennyloom.operators.columns import shared, union_all
-from pennyloom.operators.joins import join_per_group, narrowing
+from pennyloom.operators.joins import join_null_safe, join_per_group, narrowing, sifted_by
 from pennyloom.operators.name_search import search_names
 from pennyloom.operators.salting import salted_join
 from pennyloom.operators.series import slices_if_large, with_position
@@ -30,17 +31,16 @@ from pennyloom.sources.scratch import materialize
 
 ANSWER_COLUMNS = ["date", "payee_name", "category_name", "memo", "dollars", "transaction_count", "min_date", "max_date"]
 
+FEW_REQUESTS = 16
+
+_REQUEST = ["budget_id", "tool_name", "status", *ARGUMENTS]
 _SELECTION = ["budget_id", "tool_name", "category_filter", "payee_filter"]
-_SUBTOTAL = ["selection", "first_day", "whole_month"]
+_PERIOD = ["selection", "first_day", "last_day", "by_day"]
+_DAY = ["selection", "date"]
 _POSITIONS_PER_BLOCK = 32
 _KIND = ["budget_id", "payee_name", "category_name"]
 
 
-def _fingerprint(*columns: str) -> Column:
-    """A short, collision-proof stand-in for a combination of values, some of which may be null."""
-    return F.unhex(F.sha2(F.to_json(F.struct(*columns)), 224))
-
-
 def _is_tool(*names: str) -> Column:
     return F.col("tool_name").isin(*names)
 
@@ -50,27 +50,22 @@ def answer_calls(ledger: DataFrame, calls: DataFrame) -> DataFrame:
 
     A call that is not ``ok``, or whose answer is empty, gets one row with ``row_no`` 0.
     """
-    keyed = calls.withColumns(
-        {
-            "selection": _fingerprint(*_SELECTION),
-            "request": _fingerprint("budget_id", "tool_name", "status", *ARGUMENTS),
-        }
-    )
-    log = materialize(keyed, "calls")
+    log = materialize(calls.withColumn("number", F.monotonically_increasing_id()), "calls")
     asked_about = narrowing(log, ["budget_id"])(ledger)
-    sound = log.where(F.col("status") == OK).drop("call_id", "status").distinct()
-    spans = tools.date_range_available(asked_about)
-    requests = materialize(join_per_group(sound, spans, ["budget_id"], "left"), "requests")
+    requests = materialize(_requests(log, tools.date_range_available(asked_about)), "requests")
     rows = asked_about.where(tools.counts_between(*requests.select(F.min("start_date"), F.max("end_date")).first()))
     kinds = materialize(_selected_kinds(rows, requests.where(F.col("start_date").isNotNull())), "selected-kinds")
+    subtotals = materialize(_subtotals(rows, kinds), "totals-by-period")
 
     ranges = requests.where(_is_tool("date_range_available")).select("request", "min_date", "max_date")
-    found = _totals(rows, kinds, requests), _listings(rows, kinds, requests), ranges.withColumn("row_no", F.lit(1))
-    answers = union_all(found)
+    found = _totals(subtotals, requests), _listings(rows, kinds, subtotals, requests)
+    answers = union_all([*found, ranges.withColumn("row_no", F.lit(1))])
 
     # A total over no rows is still an answer: one row with a count of 0.
     counts_nothing = _is_tool("total_spending") & (F.col("status") == OK)
-    answered = log.select("call_id", "tool_name", "status", "request").join(answers, "request", "left")
+    asked = join_null_safe(log, requests.select(*_REQUEST, "request"), _REQUEST, "left")
+    request = F.coalesce("request", "number").alias("request")
+    answered = asked.select("call_id", "tool_name", "status", request).join(answers, "request", "left")
     return answered.withColumns(
         {
             "row_no": F.coalesce("row_no", counts_nothing.cast("int")).cast("int"),
@@ -79,15 +74,36 @@ def answer_calls(ledger: DataFrame, calls: DataFrame) -> DataFrame:
     ).select("call_id", "tool_name", "row_no", "status", *ANSWER_COLUMNS)
 
 
+def _requests(log: DataFrame, spans: DataFrame) -> DataFrame:
+    """The distinct sound calls with their budget's span of dates; ``busy`` if their selection has more than a few.
+
+    A ``request`` and a ``selection`` go by the least ``number`` of their calls, which is short enough for every row.
+    """
+    sound = shared(log.where(F.col("status") == OK).groupBy(*_REQUEST).agg(F.min("number").alias("request")))
+    busy = F.count("*") > FEW_REQUESTS
+    selections = sound.groupBy(*_SELECTION).agg(F.min("request").alias("selection"), busy.alias("busy"))
+    return join_per_group(sound, join_per_group(selections, spans, ["budget_id"], "left"), _SELECTION)
+
+
+def _period(first_day: Column, last_day: Column, by_day: Column | bool) -> Column:
+    """Some days, which are added up as a whole or ``by_day``."""
+    return F.struct(first_day.alias("first_day"), last_day.alias("last_day"), F.lit(by_day).alias("by_day"))
+
+
+def _own_range() -> Column:
+    return _period(F.col("start_date"), F.col("end_date"), by_day=False)
+
+
 def _selected_kinds(rows: DataFrame, requests: DataFrame) -> DataFrame:
-    """The kinds of row in each selection, with the first and the last day asked of it.
+    """The kinds of row in each selection, with the first and last day asked of it and, if few, the ``ranges``.
 
     A selection reaches its kinds through the names that its payee filter matches, else through those that its
     category filter matches, else through the budget alone.
     """
     payee_filter, category_filter = F.col("payee_filter"), F.col("category_filter")
     dates = F.min("start_date").alias("start_date"), F.max("end_date").alias("end_date")
-    selections = shared(requests.groupBy("selection", *_SELECTION).agg(*dates))
+    ranges = F.collect_set(F.when(~F.col("busy") & ~_is_tool("recent_transactions"), _own_range()))
+    selections = shared(requests.groupBy("selection", *_SELECTION).agg(*dates, ranges.alias("ranges")))
     kinds = shared(rows.select(*_KIND).distinct())
 
     scope, search = ["budget_id", "by_category"], F.coalesce(payee_filter, category_filter)
@@ -98,96 +114,141 @@ def _selected_kinds(rows: DataFrame, requests: DataFrame) -> DataFrame:
     passes_both = category_filter.isNull() | contains_pattern(F.col("category_name"), category_filter)
     matched = salted_join(names, reached, [*scope, "name"]).where(passes_both)
     members = union_all([matched, salted_join(kinds, unfiltered, ["budget_id"])])
-    return members.select("selection", "tool_name", "start_date", "end_date", *_KIND)
+    return members.select("selection", "tool_name", "start_date", "end_date", "ranges", *_KIND)
 
 
 def _by_selection(dated: DataFrame, kinds: DataFrame) -> DataFrame:
     """Each of some rows once per selection that has its kind and is asked about its date."""
-    return join_per_group(dated, kinds, _KIND).where(F.col("date").between(F.col("start_date"), F.col("end_date")))
-
-
-def _period(first_day: Column, *, whole_month: bool) -> Column:
-    return F.struct(first_day.alias("first_day"), F.lit(whole_month).alias("whole_month"))
+    return join_null_safe(dated, kinds, _KIND).where(F.col("date").between(F.col("start_date"), F.col("end_date")))
 
 
-def _covering_periods(requests: DataFrame) -> DataFrame:
-    """Cut each request's range, as far as its budget has rows, into whole months and the days left over."""
-    start, end = F.greatest("start_date", "min_date"), F.least("end_date", "max_date")
-    months = requests.where(F.col("min_date").isNotNull() & (start <= end)).withColumn(
-        "month", F.explode(F.sequence(month_start(start), month_start(end), F.make_ym_interval(months=F.lit(1))))
-    )
-    month = F.col("month")
-    days = F.sequence(F.greatest(start, month), F.least(end, F.last_day(month)))
-    periods = F.when((start <= month) & (F.last_day(month) <= end), F.array(_period(month, whole_month=True)))
-    single_days = F.transform(days, lambda day: _period(day, whole_month=False))
-    return months.select("request", "selection", "tool_name", "row_limit", F.inline(periods.otherwise(single_days)))
-
+def _subtotals(rows: DataFrame, kinds: DataFrame) -> DataFrame:
+    """The sums and counts of each selection per period, by the name that its query groups by.
 
-def _totals(rows: DataFrame, kinds: DataFrame, requests: DataFrame) -> DataFrame:
-    """The answers of the three queries that add up."""
+    They have a ``date`` where the period is added up by day.
+    """
     by_payee, by_category = _is_tool("spending_by_payee"), _is_tool("spending_by_category")
-    adds_up = by_payee | by_category | _is_tool("total_spending")
-    grouped = {"payee_name": by_payee, "category_name": by_category}
-    names = {name: F.when(is_grouped, F.col(name)) for name, is_grouped in grouped.items()}
+    grouped = {"payee_name": by_payee, "category_name": by_category, "date": F.col("by_day")}
     day, spent = F.col("date"), dollars_spent(F.col("amount"))
     days = rows.groupBy(*_KIND, day).agg(F.sum(spent).alias("dollars"), F.count("*").alias("transaction_count"))
-    periods = F.array(_period(day, whole_month=False), _period(month_start(day), whole_month=True))
-    subtotals = (
-        _by_selection(days, kinds.where(adds_up & (~by_payee | (F.col("payee_name") != ""))))
-        .withColumns(names)
+    daily, monthly = (_period(month_start(day), F.last_day(day), by_day) for by_day in (True, False))
+    periods = (
+        F.when(_is_tool("recent_transactions"), F.array(daily))
+        .when(F.size("ranges") > 0, F.col("ranges"))
+        .otherwise(F.array(daily, monthly))
+    )
+    return (
+        _by_selection(days, kinds.where(~by_payee | (F.col("payee_name") != "")))
         .select("*", F.inline(periods))
-        .groupBy(*_SUBTOTAL, *names)
+        .where(day.between(F.col("first_day"), F.col("last_day")))
+        .withColumns({name: F.when(is_grouped, F.col(name)) for name, is_grouped in grouped.items()})
+        .groupBy(*_PERIOD, *grouped, _is_tool("recent_transactions").alias("for_listing"))
         .agg(F.sum("dollars").alias("dollars"), F.sum("transaction_count").alias("transaction_count"))
     )
+
+
+def _covering_periods(requests: DataFrame) -> DataFrame:
+    """Each request's own range or, if it is busy, the months of that range as far as its budget has rows."""
+    start, end = F.greatest("start_date", "min_date"), F.least("end_date", "max_date")
+
+    def covering(month: Column) -> Column:
+        return _period(month, F.last_day(month), by_day=(month < start) | (end < F.last_day(month)))
+
+    months = F.sequence(month_start(start), month_start(end), F.make_ym_interval(months=F.lit(1)))
+    periods = F.when(F.col("busy"), F.transform(months, covering)).otherwise(F.array(_own_range()))
+    answerable = requests.where(F.col("min_date").isNotNull() & (start <= end))
+    return answerable.select("*", F.inline(periods))
+
+
+def _totals(subtotals: DataFrame, requests: DataFrame) -> DataFrame:
+    """The answers of the three queries that add up. The days of a month are added up in the task that joins them."""
+    by_payee = _is_tool("spending_by_payee")
     totals = (
-        _covering_periods(requests.where(adds_up))
-        .join(subtotals, _SUBTOTAL)
-        .groupBy("request", "tool_name", "row_limit", *names)
+        _covering_periods(requests.where(by_payee | _is_tool("spending_by_category", "total_spending")))
+        .join(subtotals.where(~F.col("for_listing")), _PERIOD)
+        .where(~F.col("by_day") | F.col("date").between(F.col("start_date"), F.col("end_date")))
+        .groupBy("request", "tool_name", "row_limit", "payee_name", "category_name")
         .agg(F.sum("dollars").cast(UNROUNDED).alias("dollars"), F.sum("transaction_count").alias("transaction_count"))
     )
-    totals = materialize(totals, "totals")
+    totals = materialize(totals, "request-totals")
     # Payees go from the largest total down, unknown ones first; categories the other way round.
     rank = F.when(by_payee, -F.col("dollars")).otherwise(F.col("dollars"))
     order = [rank.isNull() & ~by_payee, rank, "payee_name", F.isnull("category_name"), "category_name"]
-    ranked = with_position(totals, ["request"], order, slices_if_large(totals, *order), "row_no")
+    # With the request leading the cuts, only a long answer is sliced.
+    ranked = with_position(totals, ["request"], order, slices_if_large(totals, "request", *order), "row_no")
     within_limit = F.col("row_limit").isNull() | (F.col("row_no") <= F.col("row_limit"))
     return ranked.where(within_limit).drop("tool_name", "row_limit")
 
 
-def _listings(rows: DataFrame, kinds: DataFrame, requests: DataFrame) -> DataFrame:
-    """The answers of ``recent_transactions``.
+def _blocks(before: Column, length: Column) -> Column:
+    """One row for each block that holds any of the ``length`` positions after ``before``."""
+    return F.explode(F.sequence(_block_of(before + 1), _block_of(before + length)))
+
+
+def _block_of(position: Column) -> Column:
+    return F.floor(position / _POSITIONS_PER_BLOCK)
+
+
+def _running_counts(counts: DataFrame, edges: DataFrame) -> DataFrame:
+    """For each day that has a ``count`` or ``is_edge`` of a range, the rows that its selection has ``since`` then."""
+    marks = edges.select(*_DAY, F.lit(0).alias("count"), F.lit(True).alias("is_edge")).distinct()
+    newest_first = Window.partitionBy("selection").orderBy(F.desc("date"))
+    return union_all([counts, marks]).withColumn("since", F.sum("count").over(newest_first))
+
+
+def _stretches(days: DataFrame, edges: DataFrame) -> DataFrame:
+    """The rows that each request has ``skipped`` and the ``length`` that it shows, once per ``block`` of those.
 
     With a selection numbered from its newest row, a request skips the rows dated after its range and stops
-    at its limit or at the last row in its range. Both positions follow from the selection's daily counts.
-    Memos can be long, so they are fetched last and only for the rows of listed selections.
+    at its limit or at the last row in its range. Both positions follow from the selection's running counts.
     """
-    selected = _by_selection(rows.select(*_KIND, "id", "date", "amount"), kinds.where(_is_tool("recent_transactions")))
-    listed = materialize(selected.select("selection", "id", "date", "amount", "payee_name", "category_name"), "listed")
-    asked = requests.where(_is_tool("recent_transactions") & (F.col("start_date") <= F.col("end_date")))
-    edges = asked.select(
-        "request", "selection", "row_limit", F.explode(F.array(F.date_add("end_date", 1), "start_date")).alias("date")
-    )
-    days = union_all([listed, edges]).groupBy("selection", "date").agg(F.count("id").alias("rows"))
-    since = days.withColumn("rows", F.sum("rows").over(Window.partitionBy("selection").orderBy(F.desc("date"))))
-    stretches = (
-        edges.join(since, ["selection", "date"])
-        .groupBy("request", "selection", "row_limit")
-        .agg(F.min("rows").alias("skipped"), F.least(F.max("rows") - F.min("rows"), "row_limit").alias("length"))
+    skipped, reached = F.min("since"), F.max("since")
+    return (
+        edges.join(days.where("is_edge"), _DAY)
+        .groupBy("request", "selection", "budget_id", "row_limit")
+        .agg(skipped.alias("skipped"), F.least(reached - skipped, "row_limit").alias("length"))
         .where(F.col("length") > 0)
+        .withColumn("block", _blocks(F.col("skipped"), F.col("length")))
+    )
+
+
+def _shown_days(subtotals: DataFrame, edges: DataFrame) -> DataFrame:
+    """The days of each selection of which some request shows a row."""
+    counts = subtotals.where("for_listing").select(*_DAY, F.col("transaction_count").alias("count"))
+    days = shared(_running_counts(counts, edges))
+    count, since, skipped = F.col("count"), F.col("since"), F.col("skipped")
+    return (
+        days.where(count > 0)
+        .withColumn("block", _blocks(since - count, count))
+        .join(_stretches(days, edges), ["selection", "block"])
+        .where((since - count < skipped + F.col("length")) & (skipped < since))
+        .select("budget_id", *_DAY)
+        .distinct()
     )
 
-    def block_of(position: Column) -> Column:
-        return F.floor(position / _POSITIONS_PER_BLOCK)
 
-    newest_first, skipped = tools.newest_first(), F.col("skipped")
-    numbered = with_position(listed, ["selection"], newest_first.order, newest_first.slicing(listed), "position")
-    blocks = F.sequence(block_of(skipped + 1), block_of(skipped + F.col("length")))
+def _listings(rows: DataFrame, kinds: DataFrame, subtotals: DataFrame, requests: DataFrame) -> DataFrame:
+    """The answers of ``recent_transactions``.
+
+    Leaving out the days that no request shows changes no answer, so only the others are fetched and numbered.
+    Memos can be long, so they are fetched last and only for the rows of those days.
+    """
+    asked = requests.where(_is_tool("recent_transactions") & (F.col("start_date") <= F.col("end_date")))
+    ends = F.explode(F.array(F.date_add("end_date", 1), "start_date")).alias("date")
+    edges = asked.select("request", "selection", "budget_id", "row_limit", ends)
+    shown = materialize(_shown_days(subtotals, edges), "shown-days")
+    nearby = sifted_by(rows.select(*_KIND, "id", "date", "amount"), shown, ["budget_id", "date"])
+    selected = sifted_by(_by_selection(nearby, kinds.where(_is_tool("recent_transactions"))), shown, _DAY)
+    listed = materialize(selected.select(*_DAY, "id", "amount", "payee_name", "category_name"), "listed")
+
+    slicing = slices_if_large(listed, "selection", -F.unix_date("date"), "id")
+    numbered = with_position(listed, ["selection"], tools.newest_first().order, slicing, "position")
     memos = rows.where(F.col("memo").isNotNull()).select("id", "memo")
     return (
-        stretches.withColumn("block", F.explode(blocks))
-        .join(numbered.withColumn("block", block_of(F.col("position"))), ["selection", "block"])
-        .withColumns({"row_no": F.col("position") - skipped, "dollars": dollars_spent(F.col("amount"))})
+        _stretches(_running_counts(listed.groupBy(*_DAY).count(), edges), edges)
+        .join(numbered.withColumn("block", _block_of(F.col("position"))), ["selection", "block"])
+        .withColumns({"row_no": F.col("position") - F.col("skipped"), "dollars": dollars_spent(F.col("amount"))})
         .where(F.col("row_no").between(1, F.col("length")))
-        .join(narrowing(listed, ["id"])(memos), "id", "left")
+        .join(sifted_by(memos, listed, ["id"]), "id", "left")
         .select("request", "row_no", "date", "payee_name", "category_name", "memo", "dollars")
     )
