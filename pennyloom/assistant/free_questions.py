@@ -45,11 +45,15 @@ def _answers(ledger: DataFrame, calls: DataFrame) -> DataFrame:
     return materialize(answers.select("call_id.*", "*").drop("call_id"), "answers")
 
 
+def _heading() -> Column:
+    return F.coalesce(*(F.when(F.col("tool_name") == name, heading) for name, heading in _HEADINGS.items()))
+
+
 def _tables(answers: DataFrame) -> DataFrame:
     tool = F.col("tool_name")
     lines = answers.where(tool.isin(*_HEADINGS)).withColumns(
         {
-            "heading": F.coalesce(*(F.when(tool == name, heading) for name, heading in _HEADINGS.items())),
+            "heading": _heading(),
             "name": F.coalesce("payee_name", "category_name"),
             "transaction_count": F.coalesce("transaction_count", F.lit(1)),
         }
@@ -90,7 +94,12 @@ def answer_questions(ledger: DataFrame, questions: DataFrame, remembered: DataFr
     calls = materialize(read.withColumn("row_limit", limit), "questions")
     answers = _answers(ledger, calls)
     firsts = answers.where(F.col("row_no") == 1).select(*_CALL, "tool_name", F.struct("*").alias("first"))
-    messages = calls.join(firsts, [*_CALL, "tool_name"], "left").join(_tables(answers), _CALL, "left")
-    return messages.fillna({"part_no": 1}).select(
-        *QUESTION, "status", "call_no", "part_no", "tool_name", *ARGUMENTS, _reply().alias("reply")
+    lengths = answers.where(F.col("row_no") > wording.LINES_PER_MESSAGE).groupBy(*_CALL)
+    messages = (
+        calls.join(lengths.agg(wording.page_of(F.max("row_no")).alias("parts")), _CALL, "left")
+        .join(firsts, [*_CALL, "tool_name"], "left")
+        .withColumn("part_no", F.explode(F.sequence(F.lit(1), F.coalesce("parts", F.lit(1)))))
+        .withColumn("heading", _heading())
+        .join(_tables(answers), [*_CALL, "heading", "part_no"], "left")
     )
+    return messages.select(*QUESTION, "status", "call_no", "part_no", "tool_name", *ARGUMENTS, _reply().alias("reply"))

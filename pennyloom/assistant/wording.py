@@ -8,8 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pennyloom.functions.text_tables import money_cell, name_cell, text_table
-from pennyloom.operators.columns import shared
-from pennyloom.operators.joins import join_per_group
 
 LINES_PER_MESSAGE = 200
 
@@ -34,27 +32,35 @@ def transaction_line() -> Column:
     return F.array(F.col("date").cast("string"), *names, money_cell(F.col("dollars")))
 
 
+def page_of(row_no: Column) -> Column:
+    """The ``part_no`` of the message that shows a line."""
+    return F.ceil(row_no / LINES_PER_MESSAGE).cast("int")
+
+
 def table_pages(lines: DataFrame, keys: Sequence[str], totals: DataFrame, cells: Column | None = None) -> DataFrame:
     """The ``table`` text of each ``part_no`` of the tables that ``keys`` and a ``heading`` tell apart.
 
     A line has its ``row_no``, ``dollars`` and ``transaction_count``, and shows its ``name`` unless ``cells`` are given.
     ``totals`` has the same two figures for all that the lines were chosen from. The last page ends with those, after
     one line for whatever is not listed, so a table always adds up to the true total.
+
+    ``lines`` is read twice, so it should be stored. A page stays in the task that gathered it, also through a later
+    join on ``keys``, ``heading`` and ``part_no``.
     """
     table, heading = [*keys, "heading"], F.col("heading")
     dollars, count = F.col("dollars"), F.col("transaction_count")
     line = F.coalesce(F.lit(cells), _summing_line(name_cell("name"), count, dollars))
-    pages = lines.groupBy(*table, F.ceil(F.col("row_no") / LINES_PER_MESSAGE).cast("int").alias("part_no")).agg(
+    pages = lines.groupBy(*table, page_of(F.col("row_no")).alias("part_no")).agg(
         F.sort_array(F.collect_list(F.struct("row_no", line.alias("cells"))))["cells"].alias("body"),
         F.sum(dollars).alias("page_dollars"),
         F.sum(count).alias("page_count"),
     )
-    pages = shared(pages)
-    listed = pages.groupBy(*table).agg(
-        F.max("part_no").alias("parts"),
-        F.zeroifnull(F.sum("page_dollars")).alias("listed_dollars"),
-        F.sum("page_count").alias("listed_count"),
+    listed = lines.groupBy(*table).agg(
+        page_of(F.max("row_no")).alias("parts"),
+        F.zeroifnull(F.sum(dollars)).alias("listed_dollars"),
+        F.sum(count).alias("listed_count"),
     )
+    figures = listed.join(totals, list(keys)).withColumn("part_no", F.explode(F.sequence(F.lit(1), "parts")))
 
     is_last, unlisted = F.col("part_no") == F.col("parts"), count - F.col("listed_count")
     rest_label = F.when(heading == TRANSACTIONS, "(earlier)").otherwise("(all others)")
@@ -66,5 +72,5 @@ def table_pages(lines: DataFrame, keys: Sequence[str], totals: DataFrame, cells:
     }
     wide = text_table([TRANSACTIONS, "Payee", "Category", "Amount"], F.col("body"), F.col("footer"), left_aligned=3)
     narrow = text_table([heading, "Count", "Amount"], F.col("body"), F.col("footer"))
-    ready = join_per_group(pages, listed.join(totals, list(keys)), table).withColumns(completed)
+    ready = pages.join(figures, [*table, "part_no"]).withColumns(completed)
     return ready.select(*table, "part_no", F.when(heading == TRANSACTIONS, wide).otherwise(narrow).alias("table"))

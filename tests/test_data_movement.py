@@ -10,6 +10,7 @@ import pytest
 from pennyloom import schemas
 from pennyloom.assistant.answers import answer_calls
 from pennyloom.assistant.calls import validate_tool_calls
+from pennyloom.plans.answering import answer_chat_log
 from tests.comparing import keyed, rows_of
 from tests.samples import NOW, frame, ledger_of, transaction
 
@@ -58,3 +59,12 @@ def test_a_selection_gets_daily_subtotals_only_if_it_is_busy(spark, written_plan
     got = answers_to(spark, *(("total_spending", number, 99 - number, {}) for number in range(ranges)))
     assert keyed(got, "call_id", "dollars") == {number: 10 * (100 - 2 * number) for number in range(ranges)}
     assert working_rows(spark, written_plans, "totals-by-period").count() == subtotals
+
+
+def test_finished_tables_are_not_shuffled_to_their_questions(spark, warehouse, written_plans, as_if_large):
+    asked = {"event_id": 1, "budget_id": 1, "event_time": NOW, "text": "spending by payee this month"}
+    events = frame(spark, schemas.CHAT_EVENTS, [asked | {"type": "message", "channel_type": "im", "channel": "direct"}])
+    (message,) = rows_of(answer_chat_log(warehouse, ledger_of(spark, transaction("a")), events))
+    *_, plan = written_plans.values()
+    shuffled = set().union(*shuffled_columns(plan))
+    assert "Shop" in message["reply"] and "part_no" in shuffled and not shuffled & {"body", "table"}
