@@ -140,7 +140,7 @@ class PublishedTable:
         state = self._load()
         if scraps := self._scraps(state):
             rows = rows.unionByName(self._scan(state, scraps)).hint("rebalance")
-        self._replace_files(state, scraps, self._arranged(rows), stamp)
+        self._replace_files(state, scraps, [self._arranged(rows)], stamp)
 
     def unknown(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """The rows whose key the table does not hold. Rows with equal keys must belong in the same partition."""
@@ -194,9 +194,13 @@ class PublishedTable:
         self._sorted(rows.withColumns(folders)).write.parquet(f"{self._data.path}/{write}", partitionBy=list(folders))
         return self._data.sizes(f"{write}/{'*/' * len(folders)}*.parquet")
 
-    def _replace_files(self, state: _Version, files: Collection[str], rows: DataFrame, stamp: Stamp | None) -> None:
-        kept = {file: state.file_sizes[file] for file in sorted(state.file_sizes.keys() - files)}
-        self._publish(state, rows.schema, kept | self._write(rows), stamp)
+    def _replace_files(
+        self, state: _Version, files: Collection[str], writes: Sequence[DataFrame], stamp: Stamp | None
+    ) -> None:
+        sizes = {file: state.file_sizes[file] for file in sorted(state.file_sizes.keys() - files)}
+        for rows in writes:
+            sizes |= self._write(rows)
+        self._publish(state, writes[0].schema, sizes, stamp)
 
     def _publish(self, after: _Version, schema: StructType, files: dict[str, int], stamp: Stamp | None = None) -> None:
         state = _Version(after.number + 1, schema.jsonValue(), files, {**after.stamps, **(stamp or {})})

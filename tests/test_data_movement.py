@@ -11,6 +11,7 @@ from pennyloom import schemas
 from pennyloom.assistant.answers import answer_calls
 from pennyloom.assistant.calls import validate_tool_calls
 from pennyloom.plans.answering import answer_chat_log
+from pennyloom.sources.ledger_store import with_unknown_arrival
 from tests.comparing import keyed, rows_of
 from tests.samples import NOW, frame, ledger_of, transaction
 
@@ -68,3 +69,21 @@ def test_finished_tables_are_not_shuffled_to_their_questions(spark, warehouse, w
     *_, plan = written_plans.values()
     shuffled = set().union(*shuffled_columns(plan))
     assert "Shop" in message["reply"] and "part_no" in shuffled and not shuffled & {"body", "table"}
+
+
+def assert_copied_in_place(plan):
+    """The leaving keys are broadcast, and no shuffle lies between their join and the write."""
+    *above, join = plan[: plan.index("BroadcastHashJoin LeftAnti")].splitlines()
+    depth = len(join)
+    for line in reversed(above):
+        if (indent := len(line) - len(line.lstrip(" :+-"))) < depth:
+            assert "Exchange" not in line
+            depth = indent
+
+
+def test_rows_that_are_only_copied_are_not_shuffled(spark, warehouse, written_plans, as_if_large):
+    warehouse.ledger.start_from(ledger_of(spark, transaction("edited"), transaction("copied")))
+    warehouse.ledger.upsert(with_unknown_arrival(ledger_of(spark, transaction("edited", memo="new"))))
+    *_, plan = written_plans.values()
+    assert_copied_in_place(plan)
+    assert keyed(warehouse.ledger.read(), "id", "memo") == {"edited": "new", "copied": None}
