@@ -11,9 +11,10 @@ from pennyloom import schemas
 from pennyloom.assistant.answers import answer_calls
 from pennyloom.assistant.calls import validate_tool_calls
 from pennyloom.plans.answering import answer_chat_log
+from pennyloom.plans.copies import ChangeFeed
 from pennyloom.sources.ledger_store import with_unknown_arrival
 from tests.comparing import keyed, rows_of
-from tests.samples import NOW, frame, ledger_of, transaction
+from tests.samples import LOADED_BEFORE, NOW, frame, ledger_of, transaction
 
 
 @pytest.fixture
@@ -87,3 +88,22 @@ def test_rows_that_are_only_copied_are_not_shuffled(spark, warehouse, written_pl
     *_, plan = written_plans.values()
     assert_copied_in_place(plan)
     assert keyed(warehouse.ledger.read(), "id", "memo") == {"edited": "new", "copied": None}
+
+
+def test_the_change_feed_compares_only_rows_that_differ(spark, warehouse, written_plans, as_if_large):
+    copied = [transaction(f"copied {number}") for number in range(20)]
+    old = [transaction("moved text", memo="x"), transaction("emptied"), transaction("restamped")]
+    new = [
+        transaction("moved text", flag_name="x"),
+        transaction("emptied", memo=""),
+        transaction("restamped", load_timestamp=LOADED_BEFORE.replace(microsecond=1)),
+        transaction("added"),
+    ]
+    warehouse.ledger.start_from(ledger_of(spark, *copied, *old))
+    feed = ChangeFeed(warehouse)
+    feed.start_at(warehouse.ledger.table.version())
+    warehouse.ledger.upsert(with_unknown_arrival(ledger_of(spark, *new)))
+    changed = {"moved text": "flag_name,memo", "emptied": "memo", "restamped": "load_timestamp", "added": None}
+    assert keyed(feed.next_changes(), "id", "changed_fields") == changed
+    (plan,) = (plan for path, plan in written_plans.items() if "differing-ids" in path)
+    assert set().union(*shuffled_columns(plan)) == {"id_hash", "digest"}
