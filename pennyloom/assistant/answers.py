@@ -104,7 +104,7 @@ def _selected_kinds(rows: DataFrame, requests: DataFrame) -> DataFrame:
     dates = F.min("start_date").alias("start_date"), F.max("end_date").alias("end_date")
     ranges = F.collect_set(F.when(~F.col("busy") & ~_is_tool("recent_transactions"), _own_range()))
     selections = shared(requests.groupBy("selection", *_SELECTION).agg(*dates, ranges.alias("ranges")))
-    kinds = shared(rows.select(*_KIND).distinct())
+    kinds = shared(rows.groupBy(*_KIND).agg(F.min("date").alias("min_date"), F.max("date").alias("max_date")))
 
     scope, search = ["budget_id", "by_category"], F.coalesce(payee_filter, category_filter)
     searches = selections.withColumns({"search": search, "by_category": payee_filter.isNull().cast("int")})
@@ -114,7 +114,8 @@ def _selected_kinds(rows: DataFrame, requests: DataFrame) -> DataFrame:
     passes_both = category_filter.isNull() | contains_pattern(F.col("category_name"), category_filter)
     matched = salted_join(names, reached, [*scope, "name"]).where(passes_both)
     members = union_all([matched, salted_join(kinds, unfiltered, ["budget_id"])])
-    return members.select("selection", "tool_name", "start_date", "end_date", "ranges", *_KIND)
+    in_time = (F.col("min_date") <= F.col("end_date")) & (F.col("start_date") <= F.col("max_date"))
+    return members.where(in_time).select("selection", "tool_name", "start_date", "end_date", "ranges", *_KIND)
 
 
 def _by_selection(dated: DataFrame, kinds: DataFrame) -> DataFrame:

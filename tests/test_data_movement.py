@@ -107,3 +107,9 @@ def test_the_change_feed_compares_only_rows_that_differ(spark, warehouse, writte
     assert keyed(feed.next_changes(), "id", "changed_fields") == changed
     (plan,) = (plan for path, plan in written_plans.items() if "differing-ids" in path)
     assert set().union(*shuffled_columns(plan)) == {"id_hash", "digest"}
+
+
+def test_a_selection_leaves_out_payees_from_other_times(spark, written_plans):
+    got = answers_to(spark, ("spending_by_payee", 0, 0, {}), ("total_spending", 98, 99, {}))
+    assert keyed(got, "call_id", "payee_name", "dollars") == {0: ("Shop 0", 10), 1: (None, 20)}
+    assert working_rows(spark, written_plans, "selected-kinds").count() == 3
