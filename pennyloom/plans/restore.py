@@ -12,8 +12,9 @@ _RUN = "restore"
 
 
 def restore_responses(warehouse: Warehouse, snapshot: Dataset) -> None:
-    """Land the snapshot's API responses as JSON files."""
-    warehouse.once(_RUN, RESPONSES, lambda: land(snapshot.table(RESPONSES), warehouse.landing(RESPONSES)))
+    """Land the snapshot's API responses as compressed JSON files."""
+    folder = warehouse.landing(RESPONSES)
+    warehouse.once(_RUN, RESPONSES, lambda: land(snapshot.table(RESPONSES), folder, compressed=True))
 
 
 def restore_archive(warehouse: Warehouse, snapshot: Dataset) -> None:

@@ -12,9 +12,12 @@ from pennyloom.assistant.answers import answer_calls
 from pennyloom.assistant.calls import validate_tool_calls
 from pennyloom.plans.answering import answer_chat_log
 from pennyloom.plans.copies import ChangeFeed
+from pennyloom.plans.restore import restore_responses
+from pennyloom.sources.dataset import Dataset
+from pennyloom.sources.landing import read_landed
 from pennyloom.sources.ledger_store import with_unknown_arrival
-from tests.comparing import keyed, rows_of
-from tests.samples import LOADED_BEFORE, NOW, frame, ledger_of, transaction
+from tests.comparing import assert_same_rows, keyed, rows_of
+from tests.samples import LOADED_BEFORE, NOW, frame, ledger_of, record, response, responses_of, transaction
 
 
 @pytest.fixture
@@ -113,3 +116,12 @@ def test_a_selection_leaves_out_payees_from_other_times(spark, written_plans):
     got = answers_to(spark, ("spending_by_payee", 0, 0, {}), ("total_spending", 98, 99, {}))
     assert keyed(got, "call_id", "payee_name", "dollars") == {0: ("Shop 0", 10), 1: (None, 20)}
     assert working_rows(spark, written_plans, "selected-kinds").count() == 3
+
+
+def test_restored_responses_are_compressed_and_read_back_unchanged(spark, warehouse, tmp_path):
+    responses = responses_of(spark, response(1, *(record(f"t{number}") for number in range(100))))
+    responses.write.parquet(f"{tmp_path}/api_responses.parquet")
+    restore_responses(warehouse, Dataset(spark, str(tmp_path)))
+    folder = warehouse.landing("api_responses")
+    assert_same_rows(rows_of(read_landed(spark, folder, schemas.API_RESPONSES)), rows_of(responses))
+    assert sum(path.stat().st_size for path in Path(folder).glob("part-*")) < len(responses.first().body) / 5
