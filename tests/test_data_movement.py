@@ -10,6 +10,7 @@ import pytest
 from pennyloom import schemas
 from pennyloom.assistant.answers import answer_calls
 from pennyloom.assistant.calls import validate_tool_calls
+from pennyloom.operators import joins
 from pennyloom.plans.answering import answer_chat_log
 from pennyloom.plans.copies import ChangeFeed
 from pennyloom.plans.restore import restore_responses
@@ -125,3 +126,10 @@ def test_restored_responses_are_compressed_and_read_back_unchanged(spark, wareho
     folder = warehouse.landing("api_responses")
     assert_same_rows(rows_of(read_landed(spark, folder, schemas.API_RESPONSES)), rows_of(responses))
     assert sum(path.stat().st_size for path in Path(folder).glob("part-*")) < len(responses.first().body) / 5
+
+
+def test_a_sieve_with_fewer_slots_than_keys_loses_no_wanted_row_and_drops_most_others(spark, monkeypatch):
+    monkeypatch.setattr(joins, "SIEVE_SLOTS", 64)
+    wanted = frame(spark, "id long", [(None,), *((number,) for number in range(300))])
+    passed = [row.id for row in joins.sifted_by(wanted.union(spark.range(300, 5000)), wanted, ["id"]).collect()]
+    assert {None, *range(300)} <= set(passed) and len(set(passed)) == len(passed) < 500
