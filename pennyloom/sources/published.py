@@ -33,6 +33,9 @@ Stamp = Mapping[str, str]
 MAX_SMALL_WRITES = 20
 SMALL_FILE_BYTES = 8 << 20
 
+# Most of a ledger's bytes are ids in hex digits, which Spark's default codec leaves at their full size.
+COMPRESSION = "zstd"
+
 
 class Partitioning(NamedTuple):
     """The ``name`` of a table's partition folders, and each row's ``value``: a non-null text fit for a folder name."""
@@ -191,7 +194,8 @@ class PublishedTable:
 
     def _write(self, rows: DataFrame) -> dict[str, int]:
         write, folders = f"write={uuid4().hex}", self._folder_columns
-        self._sorted(rows.withColumns(folders)).write.parquet(f"{self._data.path}/{write}", partitionBy=list(folders))
+        writer = self._sorted(rows.withColumns(folders)).write.option("compression", COMPRESSION)
+        writer.parquet(f"{self._data.path}/{write}", partitionBy=list(folders))
         return self._data.sizes(f"{write}/{'*/' * len(folders)}*.parquet")
 
     def _replace_files(

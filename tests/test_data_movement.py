@@ -5,6 +5,7 @@ import re
 from datetime import date, timedelta
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from pennyloom import schemas
@@ -17,6 +18,7 @@ from pennyloom.plans.restore import restore_responses
 from pennyloom.sources.dataset import Dataset
 from pennyloom.sources.landing import read_landed
 from pennyloom.sources.ledger_store import with_unknown_arrival
+from pennyloom.streaming.ledger import ingest_responses
 from tests.comparing import assert_same_rows, keyed, rows_of
 from tests.samples import LOADED_BEFORE, NOW, frame, ledger_of, record, response, responses_of, transaction
 
@@ -133,3 +135,18 @@ def test_a_sieve_with_fewer_slots_than_keys_loses_no_wanted_row_and_drops_most_o
     wanted = frame(spark, "id long", [(None,), *((number,) for number in range(300))])
     passed = [row.id for row in joins.sifted_by(wanted.union(spark.range(300, 5000)), wanted, ["id"]).collect()]
     assert {None, *range(300)} <= set(passed) and len(set(passed)) == len(passed) < 500
+
+
+def test_a_stream_does_not_shuffle_the_rows_that_it_copies(spark, warehouse, tmp_path, written_plans, as_if_large):
+    responses_of(spark, response(1, record("edited", memo="new"))).write.parquet(f"{tmp_path}/api_responses.parquet")
+    warehouse.ledger.start_from(ledger_of(spark, transaction("edited"), transaction("copied")))
+    ingest_responses(Dataset(spark, str(tmp_path)).stream("api_responses"), warehouse).awaitTermination()
+    *_, plan = written_plans.values()
+    assert_copied_in_place(plan)
+    assert keyed(warehouse.ledger.read(), "id", "memo") == {"edited": "new", "copied": None}
+
+
+def test_stored_tables_are_tightly_compressed(spark, warehouse):
+    warehouse.ledger.start_from(ledger_of(spark, transaction("a")))
+    (file,) = Path(warehouse.root).rglob("*.parquet")
+    assert pq.read_metadata(file).row_group(0).column(0).compression == "ZSTD"
