@@ -15,6 +15,8 @@ from pennyloom.operators import joins
 from pennyloom.plans.answering import answer_chat_log
 from pennyloom.plans.copies import ChangeFeed
 from pennyloom.plans.restore import restore_responses
+from pennyloom.rules import PayeeRule, PayeeRules
+from pennyloom.sources import keyed as keyed_tables
 from pennyloom.sources.dataset import Dataset
 from pennyloom.sources.landing import read_landed
 from pennyloom.sources.ledger_store import with_unknown_arrival
@@ -150,3 +152,16 @@ def test_stored_tables_are_tightly_compressed(spark, warehouse):
     warehouse.ledger.start_from(ledger_of(spark, transaction("a")))
     (file,) = Path(warehouse.root).rglob("*.parquet")
     assert pq.read_metadata(file).row_group(0).column(0).compression == "ZSTD"
+
+
+def test_many_corrections_are_copied_in_groups_and_published_at_once(spark, warehouse, written_plans, monkeypatch):
+    monkeypatch.setattr(keyed_tables, "KEYS_PER_COPY", 2)
+    ledger, months = warehouse.ledger, range(1, 6)
+    rows = [transaction(f"{name}{month}", f"2025-0{month}-01", payee_name=name) for name in "AB" for month in months]
+    ledger.start_from(ledger_of(spark, *rows))
+    ledger.correct_payees(PayeeRules((PayeeRule(1, "a", "C"),)), "morning")
+    _, *copies = written_plans.values()
+    assert (len(copies), ledger.table.version(), ledger.read().count()) == (3, 2, 10)
+    for plan in copies:
+        assert_copied_in_place(plan)
+    assert keyed(ledger.read(), "id", "payee_name") == {row["id"]: row["payee_name"].replace("A", "C") for row in rows}
