@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 
 from pennyloom.functions.money import CENTS_TOTAL, UNROUNDED, dollars, sum_or_zero
 from pennyloom.functions.status import is_live, is_settled
+from pennyloom.operators.columns import union_all
 from pennyloom.operators.ranking import leader
 
 ACCOUNT = ["budget_id", "account_id", "account_name"]
 
 
 def _row_figures(today: date) -> dict[str, Column]:
-    """The figures of a single transaction. The least ``latest`` is the newest row, undated ones first."""
+    """The figures of a single transaction."""
     this_month = F.col("first_day_of_month") == today.replace(day=1)
     return {
         "spend": F.col("amount_spent"),
@@ -24,7 +25,6 @@ def _row_figures(today: date) -> dict[str, Column]:
         "month_uses": F.when(this_month, 1),
         "first_date": F.col("date"),
         "last_date": F.col("date"),
-        "latest": F.struct((-F.unix_date("date")).alias("age"), "id", "payee_name", "amount_spent", "date"),
     }
 
 
@@ -41,7 +41,6 @@ def _merged_figures(counts: Column) -> list[Column]:
         F.sum(of("month_uses")).alias("month_uses"),
         F.min(of("first_date")).alias("first_date"),
         F.max(of("last_date")).alias("last_date"),
-        F.min(of("latest")).alias("latest"),
     ]
 
 
@@ -51,17 +50,19 @@ def card_usage(enriched: DataFrame, today: date) -> DataFrame:
     Only transfers are left out, so income counts as negative spending. An account is its id *and* name;
     one that lacks either gets its lifetime figures and nothing else.
 
-    The transactions are read once and never joined. Their figures are merged per payee and category pair,
-    then per payee and per category, then per account, each step shrinking the rows before its shuffle.
+    The transactions are never joined. Their figures are merged per payee and per category, then per account, each
+    step shrinking the rows before its shuffle. The newest row, undated ones first, is found in a pass of its own, so
+    that its texts are shuffled once per account and not once per name.
     """
     activity = enriched.where(~F.col("deleted") & (F.col("transaction_type") != "transfer"))
-    merged = _merged_figures(F.lit(True))
-    pairs = activity.withColumns(_row_figures(today)).groupBy(*ACCOUNT, "payee_name", "category_name").agg(*merged)
-    sides = pairs.select("*", F.posexplode(F.array("payee_name", "category_name")).alias("side", "name"))
-    names = sides.groupBy(*ACCOUNT, "side", "name").agg(*merged)
+    sides = activity.select("*", F.posexplode(F.array("payee_name", "category_name")).alias("side", "name"))
+    names = sides.withColumns(_row_figures(today)).groupBy(*ACCOUNT, "side", "name").agg(*_merged_figures(F.lit(True)))
+    by_age = F.struct((-F.unix_date("date")).alias("age"), "id", "payee_name", "amount_spent", "date")
+    newest = activity.groupBy(*ACCOUNT).agg(F.min(by_age).alias("latest"))
 
     name, is_payee = F.col("name"), F.col("side") == 0
-    accounts = names.groupBy(*ACCOUNT).agg(
+    accounts = union_all([names, newest]).groupBy(*ACCOUNT).agg(
+        F.min("latest").alias("latest"),
         leader(name, F.col("spend"), is_payee).alias("payee"),
         leader(name, F.col("uses"), is_payee).alias("usual_payee"),
         leader(name, F.col("spend"), ~is_payee).alias("category"),

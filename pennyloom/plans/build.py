@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pennyloom.functions.money import CENTS_TOTAL
 from pennyloom.models import accounts, frequency, periods, transactions, utilities
 from pennyloom.operators.columns import union_all
-from pennyloom.quality.checks import MODEL_KEYS, key_failures, report_failures
+from pennyloom.quality.checks import MODEL_KEYS, key_failures, key_suspects, report_failures
 from pennyloom.rules import CategoryRules, PayeeRules
 from pennyloom.sources.published import Partitioning, PublishedTable
 from pennyloom.sources.warehouse import Warehouse
@@ -138,8 +138,9 @@ class Build:
         }
 
     def _check(self, model: str) -> None:
-        stored = self.warehouse.table(model).read()
-        self._failure_table(model).replace(key_failures(stored, MODEL_KEYS[model], {model: F.lit(True)}))
+        stored, key = self.warehouse.table(model).read(), MODEL_KEYS[model]
+        rows = key_suspects(stored, key) if key == "id" else stored
+        self._failure_table(model).replace(key_failures(rows, key, {model: F.lit(True)}))
 
     def _store_check_results(self) -> None:
         self.warehouse.table(CHECK_RESULTS).replace(report_failures(self.failures(), self._budgets()))

@@ -11,6 +11,7 @@ from pennyloom.functions.dates import year_month
 from pennyloom.models.periods import monthly_flows
 from pennyloom.models.transactions import is_income, is_spend
 from pennyloom.operators.columns import union_all
+from pennyloom.operators.joins import sifted_by
 
 # The derived tables that are checked, each with the column that is its key within a budget.
 MODEL_KEYS = {
@@ -35,6 +36,14 @@ def check_not_null(rows: DataFrame, *columns: str) -> DataFrame:
     return union_all(rows.where(F.col(name).isNull()).withColumn("column_name", F.lit(name)) for name in columns)
 
 
+def key_suspects(rows: DataFrame, column: str) -> DataFrame:
+    """Thin stored rows out ahead of ``key_failures``, shuffling only hashes. All with a null or repeated key stay."""
+    hashed = rows.withColumn("_key_hash", F.xxhash64("budget_id", column))
+    is_suspect = (F.count("*") > 1) | F.bool_or(F.isnull(column))
+    suspects = hashed.groupBy("_key_hash").agg(is_suspect.alias("is_suspect")).where("is_suspect")
+    return sifted_by(hashed, suspects, ["_key_hash"]).drop("_key_hash")
+
+
 def key_failures(rows: DataFrame, column: str, models: Mapping[str, Column]) -> DataFrame:
     """One row per budget and ``model`` whose key ``column`` fails a check, with a count for each of ``CHECKS``.
 

@@ -11,8 +11,11 @@ import pytest
 from pennyloom import schemas
 from pennyloom.assistant.answers import answer_calls
 from pennyloom.assistant.calls import validate_tool_calls
+from pennyloom.models.accounts import card_usage
+from pennyloom.models.transactions import enrich_transactions
 from pennyloom.operators import joins
 from pennyloom.plans.answering import answer_chat_log
+from pennyloom.plans.build import Build
 from pennyloom.plans.copies import ChangeFeed
 from pennyloom.plans.restore import restore_responses
 from pennyloom.rules import PayeeRule, PayeeRules
@@ -22,7 +25,7 @@ from pennyloom.sources.landing import read_landed
 from pennyloom.sources.ledger_store import with_unknown_arrival
 from pennyloom.streaming.ledger import ingest_responses
 from tests.comparing import assert_same_rows, keyed, rows_of
-from tests.samples import LOADED_BEFORE, NOW, frame, ledger_of, record, response, responses_of, transaction
+from tests.samples import LOADED_BEFORE, NOW, TODAY, frame, ledger_of, record, response, responses_of, transaction
 
 
 @pytest.fixture
@@ -165,3 +168,21 @@ def test_many_corrections_are_copied_in_groups_and_published_at_once(spark, ware
     for plan in copies:
         assert_copied_in_place(plan)
     assert keyed(ledger.read(), "id", "payee_name") == {row["id"]: row["payee_name"].replace("A", "C") for row in rows}
+
+
+def test_a_build_finds_repeated_and_null_ids_by_their_hashes_first(spark, warehouse, written_plans):
+    ledger = ledger_of(spark, *map(transaction, ["a", "a", "b", None]), transaction("b", budget_id=2))
+    build = Build(warehouse, ledger, TODAY)
+    for model in ("stage_transactions", "enrich_transactions"):
+        build.build_one(model)
+    *_, plan = written_plans.values()
+    assert keyed(build.failures(["enrich_transactions"]), "budget_id", "unique", "not_null") == {1: (1, 1)}
+    assert "id" not in shuffled_columns(plan)[0]
+
+
+def test_card_usage_adds_up_names_without_sorting_them(spark, warehouse, written_plans):
+    ledger = ledger_of(spark, transaction("a", amount=-50_000), transaction("b", "2025-07-11", payee_name="Kiosk"))
+    usage = warehouse.store("usage", card_usage(enrich_transactions(ledger), TODAY))
+    (plan,) = written_plans.values()
+    assert keyed(usage, "account_id", "top_payee_name", "last_transaction_payee_name") == {"card": ("Shop", "Kiosk")}
+    assert set(re.findall(r"\) (\w+Aggregate)\nInput.*\nKeys \[5\]", plan)) == {"HashAggregate"}
