@@ -2,6 +2,8 @@
 
 Each question is read in its conversation, all resulting calls are answered in one batch, and the rows are put into
 words. What cannot be read gets the status ``not_understood``; those are the rows to hand to a language model.
+
+Equal calls share one *lookup*, so a long table is worked out and laid out once, however often it is asked for.
 """
 
 from __future__ import annotations
@@ -16,6 +18,7 @@ from pennyloom.assistant.dialogs import QUESTION, interpret
 from pennyloom.assistant.intents import BY_CATEGORY, BY_PAYEE, DATE_RANGE, LISTING, SMALL_TALK, TOTAL
 from pennyloom.assistant.last_transaction import reply_text
 from pennyloom.operators.columns import union_all
+from pennyloom.operators.joins import join_null_safe
 from pennyloom.sources.scratch import materialize
 
 HELP_REPLY = (
@@ -30,19 +33,26 @@ _THANKS = r"(?i)\b(?:thanks|thank you|merci)\b"
 _ACCOUNTS = r"(?i)\b(?:cards?|accounts?)\b"
 
 _HEADINGS = {BY_CATEGORY: "Category", BY_PAYEE: "Payee", LISTING: wording.TRANSACTIONS}
-_CALL = ["event_id", "call_no"]
+_LOOKUP = ["budget_id", "tool_name", "status", *ARGUMENTS]
 
 
-def _answers(ledger: DataFrame, calls: DataFrame) -> DataFrame:
-    """The stored answer rows of the calls. A call for a table also gets the total of all that it chooses from."""
+def _answers(ledger: DataFrame, lookups: DataFrame) -> DataFrame:
+    """The stored answer rows of the lookups. One for a table also gets the total of all that it chooses from."""
     tool = F.col("tool_name")
     # A table of payees leaves out rows without a name, as this pattern does.
     named = F.coalesce("payee_filter", F.when(tool == BY_PAYEE, "_"))
     uncut = {"tool_name": F.lit(TOTAL), "payee_filter": named, "row_limit": F.lit(None)}
-    both = calls.where(F.col("status") == OK).unionByName(calls.where(tool.isin(*_HEADINGS)).withColumns(uncut))
-    asked = both.select(F.struct(*_CALL).alias("call_id"), "budget_id", tool, "status", *ARGUMENTS)
-    answers = answer_calls(ledger, asked).where(F.col("row_no") > 0)
-    return materialize(answers.select("call_id.*", "*").drop("call_id"), "answers")
+    both = lookups.unionByName(lookups.where(tool.isin(*_HEADINGS)).withColumns(uncut))
+    answers = answer_calls(ledger, both.withColumnRenamed("lookup", "call_id")).where(F.col("row_no") > 0)
+    return materialize(answers.withColumnRenamed("call_id", "lookup").drop("memo"), "answers")
+
+
+def _outlines(answers: DataFrame) -> DataFrame:
+    """The ``first`` row of each answer, and how many ``parts`` its table has."""
+    row_no = F.col("row_no")
+    first = F.any_value(F.when(row_no == 1, F.struct(*answers.drop("lookup", "tool_name", "row_no").columns)), True)
+    page_starts = answers.where((row_no - 1) % wording.LINES_PER_MESSAGE == 0).groupBy("lookup", "tool_name")
+    return page_starts.agg(first.alias("first"), wording.page_of(F.max(row_no)).alias("parts"))
 
 
 def _heading() -> Column:
@@ -58,8 +68,8 @@ def _tables(answers: DataFrame) -> DataFrame:
             "transaction_count": F.coalesce("transaction_count", F.lit(1)),
         }
     )
-    totals = answers.where(tool == TOTAL).select(*_CALL, "dollars", "transaction_count")
-    return wording.table_pages(lines, _CALL, totals, F.when(tool == LISTING, wording.transaction_line()))
+    totals = answers.where(tool == TOTAL).select("lookup", "dollars", "transaction_count")
+    return wording.table_pages(lines, ["lookup"], totals, F.when(tool == LISTING, wording.transaction_line()))
 
 
 def _reply() -> Column:
@@ -91,15 +101,16 @@ def answer_questions(ledger: DataFrame, questions: DataFrame, remembered: DataFr
     asked = questions.select(*QUESTION, F.lit(True).alias("is_new"))
     read = interpret(asked if remembered is None else union_all([asked, remembered])).where("is_new")
     limit = F.when(F.col("tool_name") == BY_PAYEE, F.col("named_limit")).otherwise(F.col("row_limit"))
-    calls = materialize(read.withColumn("row_limit", limit), "questions")
-    answers = _answers(ledger, calls)
-    firsts = answers.where(F.col("row_no") == 1).select(*_CALL, "tool_name", F.struct("*").alias("first"))
-    lengths = answers.where(F.col("row_no") > wording.LINES_PER_MESSAGE).groupBy(*_CALL)
+    calls = materialize(read.withColumns({"row_limit": limit, "number": F.monotonically_increasing_id()}), "questions")
+    sound = calls.where(F.col("status") == OK)
+    lookups = materialize(sound.groupBy(*_LOOKUP).agg(F.min("number").alias("lookup")), "lookups")
+    answers = _answers(ledger, lookups)
     messages = (
-        calls.join(lengths.agg(wording.page_of(F.max("row_no")).alias("parts")), _CALL, "left")
-        .join(firsts, [*_CALL, "tool_name"], "left")
+        join_null_safe(calls, lookups.join(_outlines(answers), ["lookup", "tool_name"]), _LOOKUP, "left")
+        # Calls without an answer keep their own numbers, so that they do not all meet in one task.
+        .withColumn("lookup", F.coalesce("lookup", "number"))
         .withColumn("part_no", F.explode(F.sequence(F.lit(1), F.coalesce("parts", F.lit(1)))))
         .withColumn("heading", _heading())
-        .join(_tables(answers), [*_CALL, "heading", "part_no"], "left")
+        .join(_tables(answers), ["lookup", "heading", "part_no"], "left")
     )
     return messages.select(*QUESTION, "status", "call_no", "part_no", "tool_name", *ARGUMENTS, _reply().alias("reply"))

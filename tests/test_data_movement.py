@@ -11,6 +11,8 @@ import pytest
 from pennyloom import schemas
 from pennyloom.assistant.answers import answer_calls
 from pennyloom.assistant.calls import validate_tool_calls
+from pennyloom.assistant.conversations import key_messages
+from pennyloom.assistant.free_questions import answer_questions
 from pennyloom.models.accounts import card_usage
 from pennyloom.models.transactions import enrich_transactions
 from pennyloom.operators import joins
@@ -83,6 +85,18 @@ def test_finished_tables_are_not_shuffled_to_their_questions(spark, warehouse, w
     assert "Shop" in message["reply"] and "part_no" in shuffled and not shuffled & {"body", "table"}
 
 
+def test_equal_questions_share_the_lines_of_their_table(spark, written_plans):
+    asked = {"event_time": NOW, "text": "spending by payee this month", "type": "message", "channel_type": "im"}
+    askers = ({"event_id": one, "budget_id": budget, "channel": f"D{one}"} for one, budget in enumerate([1, 1, 1, 2]))
+    events = frame(spark, schemas.CHAT_EVENTS, [asked | asker for asker in askers])
+    ledger = ledger_of(spark, transaction("a"), transaction("b", payee_name="Kiosk", budget_id=2))
+    messages = rows_of(answer_questions(ledger, key_messages(events)))
+    replies = {message["event_id"]: message["reply"] for message in messages}
+    assert len(messages) == 4 and replies[0] == replies[1] == replies[2]
+    assert [("Shop" in replies[one], "Kiosk" in replies[one]) for one in (0, 3)] == [(True, False), (False, True)]
+    assert working_rows(spark, written_plans, "answers").count() == 4
+
+
 def assert_copied_in_place(plan):
     """The leaving keys are broadcast, and no shuffle lies between their join and the write."""
     *above, join = plan[: plan.index("BroadcastHashJoin LeftAnti")].splitlines()
