@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from functools import partial
 from itertools import groupby, pairwise
 from operator import itemgetter
+from typing import ClassVar
 
 import numpy as np
 import pyarrow as pa
@@ -30,28 +31,48 @@ FAN_OUT = 512
 RECORDS_AT_ONCE = 1 << 20
 MAX_TASKS = 100_000
 
+# Where small numbers are mixed with hashes, each value takes two bytes, and this one stands for the next hash.
+SMALL_NUMBERS = 0xFFFF
+_MIXED = b"*"
+
 # Columns of equal length. The first decides the shard.
 Records = Sequence[np.ndarray]
 
 
-def wrap(columns: Iterable[np.ndarray], compressor: zstandard.ZstdCompressor | None = None) -> list[bytes]:
-    """Compress numeric columns. All but 64-bit hashes shrink further with their bytes grouped by significance."""
+def wrap(
+    columns: Iterable[np.ndarray], compressor: zstandard.ZstdCompressor | None = None, mixed: bool = False
+) -> list[bytes]:
+    """Compress numeric columns. All but 64-bit hashes shrink further with their bytes grouped by significance.
+
+    If hashes are ``mixed`` with small numbers, the two kinds are stored apart.
+    """
     compress = (compressor or zstandard.ZstdCompressor(level=1)).compress
 
-    def laid_out(column: np.ndarray) -> np.ndarray:
-        return column if column.dtype == np.uint64 else column.view(np.uint8).reshape(-1, column.itemsize).T
+    def wrapped(column: np.ndarray) -> bytes:
+        if mixed and column.dtype == np.uint64 and column.min(initial=SMALL_NUMBERS) < SMALL_NUMBERS:
+            small = np.minimum(column, SMALL_NUMBERS).astype(np.uint16)
+            hashes = column.compress(small == SMALL_NUMBERS)
+            return b"".join([_MIXED, len(hashes).to_bytes(4), hashes.tobytes(), wrapped(small)])
+        laid_out = column if column.dtype == np.uint64 else column.view(np.uint8).reshape(-1, column.itemsize).T
+        return column.dtype.char.encode() + compress(laid_out.ravel())
 
-    return [column.dtype.char.encode() + compress(laid_out(column).tobytes()) for column in columns]
+    return list(map(wrapped, columns))
 
 
 def unwrap(columns: Iterable[bytes], decompressor: zstandard.ZstdDecompressor | None = None) -> list[np.ndarray]:
     """The columns that ``wrap`` was given."""
     decompress = (decompressor or zstandard.ZstdDecompressor()).decompress
 
-    def restored(kind: np.dtype, data: np.ndarray) -> np.ndarray:
+    def restored(column: bytes) -> np.ndarray:
+        if column.startswith(_MIXED):
+            hashes = np.frombuffer(column, np.uint64, int.from_bytes(column[1:5]), offset=5)
+            values = restored(column[5 + hashes.nbytes :]).astype(np.uint64)
+            values[np.flatnonzero(values == SMALL_NUMBERS)] = hashes
+            return values
+        kind, data = np.dtype(chr(column[0])), np.frombuffer(decompress(column[1:]), np.uint8)
         return (data if kind == np.uint64 else np.stack(data.reshape(kind.itemsize, -1), axis=1).ravel()).view(kind)
 
-    return [restored(np.dtype(chr(column[0])), np.frombuffer(decompress(column[1:]), np.uint8)) for column in columns]
+    return list(map(restored, columns))
 
 
 def concatenated(parcels: Iterable[Records]) -> list[np.ndarray]:
@@ -59,13 +80,13 @@ def concatenated(parcels: Iterable[Records]) -> list[np.ndarray]:
     return [np.concatenate(parts) for parts in zip(*parcels, strict=True)]
 
 
-def in_bulk(parcels: Iterable[Records]) -> Iterator[list[np.ndarray]]:
-    """The records of any number of parcels, about ``RECORDS_AT_ONCE`` at a time."""
+def in_bulk(parcels: Iterable[Records], at_once: int = RECORDS_AT_ONCE) -> Iterator[list[np.ndarray]]:
+    """The records of any number of parcels, about so many ``at_once``."""
     waiting, size = [], 0
     for parcel in parcels:
         waiting.append(parcel)
         size += len(parcel[0])
-        if size >= RECORDS_AT_ONCE:
+        if size >= at_once:
             yield concatenated(waiting)
             waiting, size = [], 0
     if waiting:
@@ -74,15 +95,24 @@ def in_bulk(parcels: Iterable[Records]) -> Iterator[list[np.ndarray]]:
 
 @dataclass(frozen=True)
 class Shards:
-    """A division of records into ``count`` shards by a hash of their first column."""
+    """A division of records into ``count`` shards by a hash of their first column.
+
+    A task takes ``per_task`` neighbouring shards, one after the other.
+    """
 
     count: int
     fan_out: int = FAN_OUT
+    per_task: int = 1
+
+    # How ``wrap`` is to treat their hashes.
+    mixed: ClassVar[bool] = False
 
     @classmethod
-    def for_size(cls, spark: SparkSession, size: int, size_per_shard: int) -> Shards:
+    def for_size(cls, spark: SparkSession, size: int, size_per_shard: int, most_per_task: int = 1) -> Shards:
         """Enough shards to keep each within ``size_per_shard`` and all cores busy."""
-        return cls(max(math.ceil(size / size_per_shard), spark.sparkContext.defaultParallelism))
+        cores = spark.sparkContext.defaultParallelism
+        count = max(math.ceil(size / size_per_shard), cores)
+        return cls(count, per_task=max(min(count // (2 * cores), most_per_task), 1))
 
     @property
     def _strides(self) -> list[int]:
@@ -120,9 +150,10 @@ class Shards:
             for shard, parcels in groupby(rows, itemgetter(0)):
                 yield from function(shard, (unwrap(columns.as_py(), decompressor) for _, columns in parcels))
 
-        tasks = min(self.count, MAX_TASKS)
+        tasks = min(math.ceil(self.count / self.per_task), MAX_TASKS)
+        task = (F.col("shard") / self.per_task).cast("int") % tasks
         numbered = union_all(parcels.withColumn("input", F.lit(number)) for number, parcels in enumerate(inputs))
-        dealt = numbered.repartitionById(tasks, F.col("shard") % tasks).sortWithinPartitions("shard", "input")
+        dealt = numbered.repartitionById(tasks, task).sortWithinPartitions("shard", "input")
         return map_partitions(dealt.select("shard", "columns"), by_shard, schema)
 
     def _split_again(self, stride: int, _: int, parcels: Iterator[Records]) -> Iterator[Columns]:
@@ -131,9 +162,9 @@ class Shards:
     def _split(self, records: Records, stride: int) -> Columns:
         shards = self.of(records[0]) // stride * stride
         order = np.argsort(shards, kind="stable")
-        shards, records = shards[order], [column[order] for column in records]
+        shards, records = shards[order], [column.take(order) for column in records]
         starts, sizes = runs(shards)
         compressor = zstandard.ZstdCompressor(level=1)
         stretches = map(slice, starts, starts + sizes)
-        parcels = [wrap((column[stretch] for column in records), compressor) for stretch in stretches]
+        parcels = [wrap((column[stretch] for column in records), compressor, self.mixed) for stretch in stretches]
         return {"shard": shards[starts], "columns": parcels}

@@ -26,10 +26,12 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pennyloom.llm.arrays import offsets_of, owners, ranges, runs
-from pennyloom.llm.parcels import PARCEL, Records, Shards, concatenated, in_bulk, unwrap, wrap
+from pennyloom.llm.arrays import GOLDEN, offsets_of, owners, ranges, runs
+from pennyloom.llm.lookups import HashIndex, places_in, sorted_with_order
+from pennyloom.llm.parcels import PARCEL, SMALL_NUMBERS, Records, Shards, concatenated, in_bulk, unwrap, wrap
 from pennyloom.llm.tasks import (
     Columns,
+    chunks,
     id_and_text,
     map_partitions,
     map_texts,
@@ -37,7 +39,7 @@ from pennyloom.llm.tasks import (
     text_bytes,
     text_chunks,
 )
-from pennyloom.llm.twigs import NO_WORD, Twigs, grown, preceded_by, pruned, smoothed
+from pennyloom.llm.twigs import Twigs, grown, preceded_by, pruned, smoothed
 from pennyloom.llm.words import LOWER_BETWEEN_BLANKS, Words
 from pennyloom.operators.columns import union_all
 from pennyloom.sources.scratch import materialize, temporary_results
@@ -53,12 +55,22 @@ _TRUNK_SIZE = 1 << 20
 # A token of a twig comes with its words and is not added up with others, so twigs get this many times the shards.
 _TWIG_SHARDS_PER_SHARD = 4
 
+# Starting a Python task costs about as much as answering one shard's questions, so shards share tasks.
+_SHARDS_PER_TASK = 2
+
 # A large corpus is handled in several passes, each of which frees its working files for the next. Beyond the most
-# passes, each one grows.
-TOKENS_PER_FITTING_PASS, _MOST_FITTING_PASSES = 16_000_000, 3
-BYTES_PER_SCORING_PASS, _MOST_SCORING_PASSES = 64 << 20, 8
+# passes, each one grows. The more of the tokens the twigs are asked about, the more passes scoring may take.
+TOKENS_PER_FITTING_PASS, _MOST_FITTING_PASSES = 16_000_000, 2
+BYTES_PER_SCORING_PASS, _MOST_SCORING_PASSES = 64 << 20, (2, 8)
 
 _BLOCK_BYTES = 6 << 20
+
+# A task works through its block or shard in pieces of these sizes, so that its working arrays stay small.
+_PIECE_BYTES, _PIECE_RECORDS = 1 << 18, 1 << 17
+
+# The size of the sieve for one shard of twigs, and the most for all of them together.
+_SIEVE_BYTES, _MOST_SIEVE_BYTES = 1 << 16, 16 << 20
+
 _ROOT = 0
 
 # The token that ends a text and stands before its first word.
@@ -70,9 +82,6 @@ _RARE = np.uint64(1 << 63)
 # A frequent word gets this many keys for each shard that its tokens would fill.
 _KEYS_PER_SHARD = 4
 
-# Parcels for different steps that are stored together.
-_LABELLED = f"{PARCEL}, label string"
-
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The tokens of all texts in a row, and how many each has."""
@@ -80,6 +89,22 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(words.hashes, words.offsets[1:], _END), words.counts + 1
 
 
+def _in_pieces(texts: pa.Array, function: Callable[[np.ndarray, np.ndarray], Records]) -> Records:
+    """The columns that a function makes of ``_tokens``, given a few whole texts at a time."""
+    return concatenated(function(*_tokens(texts[piece])) for piece in chunks(texts, _PIECE_BYTES))
+
+
+def _by_keys(*records: np.ndarray) -> Iterator[Records]:
+    """Records that are sorted by their first column, in one or more pieces that part no equal keys."""
+    cuts = np.unique(np.searchsorted(records[0], records[0][_PIECE_RECORDS::_PIECE_RECORDS]))
+    return zip(*(np.split(column, cuts) for column in records), strict=True)
+
+
+def _alone(tokens: np.ndarray) -> np.ndarray:
+    """The hash of the context that is just each token. That of the end must not be the root's."""
+    return tokens + GOLDEN
+
+
 def _one_word_longer(
     tokens: np.ndarray, positions: np.ndarray, contexts: np.ndarray, length: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -88,10 +113,11 @@ def _one_word_longer(
     Returns the positions that remain with their old and new contexts. Index -1 finds the end of the last text, which
     serves as the start of the first.
     """
-    if length:
-        can_grow = np.flatnonzero(tokens[positions - length] != _END)
-        positions, contexts = positions[can_grow], contexts[can_grow]
-    return positions, contexts, preceded_by(contexts, tokens[positions - length - 1])
+    if not length:
+        return positions, contexts, _alone(tokens.take(positions - 1))
+    can_grow = tokens.take(positions - length) != _END
+    positions, contexts = positions[can_grow], contexts[can_grow]
+    return positions, contexts, preceded_by(contexts, tokens.take(positions - (length + 1)))
 
 
 @dataclass(frozen=True, eq=False)
@@ -103,8 +129,8 @@ class Contexts:
     depth: int
 
     @cached_property
-    def _numbers(self) -> pd.Index:
-        return pd.Index(self.hashes)
+    def _numbers(self) -> HashIndex:
+        return HashIndex(self.hashes)
 
     @cached_property
     def branches(self) -> np.ndarray:
@@ -124,15 +150,16 @@ class Contexts:
 
     def of_one_word(self, tokens: np.ndarray) -> np.ndarray:
         """For each token, the context that is this token alone, or -1 if the tree lacks it."""
-        return self._numbers.get_indexer(preceded_by(np.zeros_like(tokens), tokens))
-
-    def longest(self, tokens: np.ndarray) -> np.ndarray:
-        """For each token, the longest context in the tree that the words before it end in."""
-        states, positions = np.zeros(len(tokens), np.int64), np.arange(len(tokens))
-        hashes = np.zeros(len(tokens), np.uint64)
-        for length in range(self.depth):
+        return self._numbers.places(_alone(tokens))
+
+    def longest(self, tokens: np.ndarray, alone: np.ndarray) -> np.ndarray:
+        """For each token, the longest context in the tree that the words before it end in, given ``of_one_word``."""
+        states = np.maximum(np.roll(alone, 1), _ROOT)
+        positions = np.flatnonzero(states > _ROOT)
+        hashes = self.hashes[states[positions]]
+        for length in range(1, self.depth):
             positions, _, hashes = _one_word_longer(tokens, positions, hashes, length)
-            numbers = self._numbers.get_indexer(hashes)
+            numbers = self._numbers.places(hashes)
             found = np.flatnonzero(numbers > _ROOT)
             positions, hashes = positions[found], hashes[found]
             states[positions] = numbers[found]
@@ -162,59 +189,139 @@ class _Filing:
     tree: Contexts
     spreads: np.ndarray
 
-    def words(self, tokens: np.ndarray) -> np.ndarray:
-        """The word of each token: a frequent one's number as a context, or a rare one's key, which is negative."""
+    def read(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The word and the longest context of each token.
+
+        A frequent word is its number as a context, and a rare one its key, which is negative.
+        """
         own = self.tree.of_one_word(tokens)
-        return np.where(own > _ROOT, own, (tokens | _RARE).view(np.int64))
+        return own + (own < 0) * ((tokens | _RARE).view(np.int64) + 1), self.tree.longest(tokens, own)
 
     def keys(self, words: np.ndarray, contexts: np.ndarray) -> np.ndarray:
         """The key of each word after its context."""
-        own = np.maximum(words, _ROOT)
-        salted = own * _TRUNK_SIZE + self.tree.branches[contexts] % self.spreads[own]
-        return np.where(own > _ROOT, salted, words).view(np.uint64)
+        frequent, keys = np.flatnonzero(words > _ROOT), words.copy()
+        own, branches = words.take(frequent), self.tree.branches.take(contexts.take(frequent))
+        keys[frequent] = own * _TRUNK_SIZE + branches.astype(np.uint32) % self.spreads.take(own).astype(np.uint32)
+        return keys.view(np.uint64)
+
+
+@dataclass(frozen=True, eq=False)
+class _Shorthand:
+    """Numbers from ``first`` on for the commonest rare words, which then take less room on their way to the twigs."""
+
+    first: int
+    keys: np.ndarray
+
+    @cached_property
+    def _numbers(self) -> HashIndex:
+        return HashIndex(self.keys)
+
+    def shortened(self, words: np.ndarray) -> np.ndarray:
+        """Words as the twigs know them. Any other rare word stays a hash."""
+        rare, words = np.flatnonzero(words < 0), words.astype(np.uint64)
+        places = self._numbers.places(words[rare])
+        found = np.flatnonzero(places >= 0)
+        words[rare[found]] = places[found] + self.first
+        return words
+
+    def in_full(self, words: np.ndarray) -> np.ndarray:
+        """The words that ``shortened`` was given."""
+        short, words = np.flatnonzero(words.view(np.int64) >= self.first), words.copy()
+        words[short] = self.keys[words[short] - self.first]
+        return words.view(np.int64)
+
+
+@dataclass(frozen=True, eq=False)
+class _Sieve:
+    """A row of bits for each shard of twigs. Every context sets one, so a clear bit proves that a context is absent."""
+
+    rows: np.ndarray
+
+    @staticmethod
+    def _bits(hashes: np.ndarray, size: int) -> np.ndarray:
+        return ((hashes >> 32) * (8 * size) >> 32).view(np.int64)
+
+    @classmethod
+    def row(cls, hashes: np.ndarray, size: int) -> bytes:
+        """The ``size`` bytes for a shard with these contexts."""
+        is_set = np.zeros(8 * size, bool)
+        is_set[cls._bits(hashes, size)] = True
+        return np.packbits(is_set, bitorder="little").tobytes()
+
+    @property
+    def fullness(self) -> float:
+        """The share of absent contexts that pass."""
+        return np.bitwise_count(self.rows).mean() / 8
+
+    def passing(self, shards: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+        """The places of the contexts that their shards may have."""
+        size = self.rows.shape[1]
+        bits = self._bits(hashes, size)
+        held = self.rows.take(shards.astype(np.int64) * size + (bits >> 3))
+        return np.flatnonzero((held >> (bits.astype(np.uint8) & 7) & 1).view(bool))
 
 
 class _TwigShards(Shards):
     """Shards of whole twigs. A record's first column is the shard itself, which takes no room in a parcel."""
 
+    mixed = True
+
     def of(self, keys: np.ndarray) -> np.ndarray:
         return keys
 
+    @property
+    def sieve_bytes(self) -> int:
+        """The size of each shard's row in the sieve."""
+        return min(_SIEVE_BYTES, math.ceil(_MOST_SIEVE_BYTES / self.count))
+
     def records(
         self,
         trunk: Contexts,
         words: np.ndarray,
         stems: np.ndarray,
         per_text: np.ndarray,
-        order: np.ndarray,
         part: int = 0,
         parts: int = 1,
-    ) -> tuple[np.ndarray, Records]:
-        """Where in ``order`` the tokens are whose contexts outgrow the trunk, and their shards, stems and words.
+        sieve: _Sieve | None = None,
+    ) -> Records:
+        """Whether each token's context outgrows the trunk, and then the shards, stems and words of those that do.
 
-        Only those are given whose shard is in this ``part`` of so many.
+        Only those count whose shard is in this ``part`` of so many, and a context grows only while it passes the sieve.
         """
-        # Rare words are hashes, and parcels compress those best when they are unsigned.
-        words, lengths = words.view(np.uint64), trunk.lengths[stems]
-        room, before = np.minimum(ranges(1, per_text), trunk.depth) - lengths, np.arange(len(words)) - lengths - 1
-        shards = super().of(preceded_by(trunk.hashes[stems], words.take(before, mode="wrap")))
-        places = np.flatnonzero(((room > 0) & (shards % parts == part))[order])
-        positions = order[places]
-        room, before = room[positions], before[positions]
-        older = [np.where(room > step, words.take(before - step, mode="wrap"), NO_WORD) for step in range(trunk.depth)]
-        return places, [shards[positions], stems[positions].astype(np.int32), words[positions], *older]
-
-
-def _labelled(**parcels: Columns) -> Columns:
-    return {
-        "shard": [int(shard) for part in parcels.values() for shard in part["shard"]],
-        "columns": [columns for part in parcels.values() for columns in part["columns"]],
-        "label": [label for label, part in parcels.items() for _ in part["columns"]],
-    }
-
-
-def _with_label(parcels: DataFrame, label: str) -> DataFrame:
-    return parcels.where(F.col("label") == label).drop("label")
+        lengths, padded = trunk.lengths.take(stems), np.append(words[-1:].repeat(trunk.depth + 1), words)
+        room = np.minimum(ranges(1, per_text), trunk.depth) - lengths
+        before = np.arange(trunk.depth, trunk.depth + len(words)) - lengths
+        hashes = preceded_by(trunk.hashes.take(stems), padded.take(before))
+        shards = super().of(hashes)
+        if sieve:
+            positions, reach = np.arange(len(words)), np.zeros_like(room)
+            for step in range(1, trunk.depth + 1):
+                going = sieve.passing(shards.take(positions), hashes)
+                positions = positions.take(going)
+                reach[positions] = step
+                hashes = preceded_by(hashes.take(going), padded.take(before.take(positions) - step))
+            room = np.minimum(room, reach)
+        is_sent = (room > 0) & (shards - shards // parts * parts == part)
+        positions = np.flatnonzero(is_sent)
+        room, before, shards, stems, words = (column.take(positions) for column in (room, before, shards, stems, words))
+        # Where there is no room, the product is ``NO_WORD``.
+        older = [padded.take(before - step) * (room > step) for step in range(trunk.depth)]
+        return [is_sent, shards, stems.astype(np.int32), words, *older]
+
+
+def _side_by_side(**parcels: Columns) -> Columns:
+    """Parcels for different steps as rows of one table. Each step has its own column, and so reads no other's."""
+    rows = [(step, columns) for step, part in parcels.items() for columns in part["columns"]]
+    by_step = {wanted: [columns if step == wanted else None for step, columns in rows] for wanted in parcels}
+    return {"shard": [int(shard) for part in parcels.values() for shard in part["shard"]], **by_step}
+
+
+def _schema_for(*steps: str) -> str:
+    return ", ".join(["shard int", *(f"{step} array<binary>" for step in steps)])
+
+
+def _parcels_for(step: str, parcels: DataFrame) -> DataFrame:
+    return parcels.where(F.isnotnull(step)).select("shard", F.col(step).alias("columns"))
 
 
 def _result_of(spark: SparkSession, work: Callable[[], DataFrame], purpose: str) -> DataFrame:
@@ -226,17 +333,18 @@ def _result_of(spark: SparkSession, work: Callable[[], DataFrame], purpose: str)
 
 def _events(keys: np.ndarray, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """The distinct pairs of a key and a context, sorted; how often each occurs; and an order that sorts the input."""
-    codes, vocabulary = pd.factorize(keys, sort=True)
-    pairs = codes * _TRUNK_SIZE + contexts
-    order = np.argsort(pairs)
-    starts, sizes = runs(pairs[order])
-    codes, contexts = np.divmod(pairs[order[starts]], _TRUNK_SIZE)
-    return vocabulary[codes], contexts.astype(np.int32), sizes, order
+    pairs, vocabulary = pd.factorize(keys, sort=True, size_hint=len(keys) // 8)
+    pairs *= _TRUNK_SIZE
+    pairs += contexts
+    pairs, order = sorted_with_order(pairs)
+    starts, sizes = runs(pairs)
+    pairs = pairs[starts]
+    return vocabulary[pairs // _TRUNK_SIZE], pairs.astype(np.int32) & _TRUNK_SIZE - 1, sizes, order
 
 
 def _added_up(keys: np.ndarray, contexts: np.ndarray, counts: np.ndarray) -> Records:
     keys, contexts, sizes, order = _events(keys, contexts)
-    return keys, contexts, np.add.reduceat(counts[order], offsets_of(sizes)[:-1], dtype=np.int64)
+    return keys, contexts, np.diff(offsets_of(counts[order])[offsets_of(sizes)])
 
 
 class _NextWords:
@@ -245,16 +353,21 @@ class _NextWords:
     def __init__(self, keys: np.ndarray, contexts: np.ndarray, counts: np.ndarray) -> None:
         starts, sizes = runs(keys)
         self._vocabulary = pd.Index(keys[starts])
-        self._pairs = pd.Index(owners(sizes) * _TRUNK_SIZE + contexts)
+        self._pairs = owners(sizes) * _TRUNK_SIZE + contexts
         self._counts = np.append(counts, 0)
+        self._at_root = np.append(counts[starts] * (contexts[starts] == _ROOT), 0)
 
     def codes(self, keys: np.ndarray) -> np.ndarray:
-        """What ``count`` knows these keys by."""
+        """What ``count`` and ``at_root`` know these keys by."""
         return self._vocabulary.get_indexer(keys)
 
-    def count(self, codes: np.ndarray, contexts: np.ndarray | int) -> np.ndarray:
+    def count(self, codes: np.ndarray, contexts: np.ndarray) -> np.ndarray:
         """How often each word followed its context."""
-        return self._counts[self._pairs.get_indexer(codes * _TRUNK_SIZE + contexts)]
+        return self._counts[places_in(self._pairs, codes * _TRUNK_SIZE + contexts)]
+
+    def at_root(self, codes: np.ndarray) -> np.ndarray:
+        """How often each rare word was seen."""
+        return self._at_root[codes]
 
 
 @dataclass(frozen=True, eq=False)
@@ -272,7 +385,7 @@ class _Smoothing:
 
     def frequencies(self, table: _NextWords, codes: np.ndarray, keys: np.ndarray) -> np.ndarray:
         """How often the word of each key was seen, after any context."""
-        found, is_frequent = table.count(codes, _ROOT), keys < _RARE
+        found, is_frequent = table.at_root(codes), keys < _RARE
         found[is_frequent] = self.tokens[keys[is_frequent] // _TRUNK_SIZE]
         return found
 
@@ -293,9 +406,9 @@ class _Smoothing:
         table = _NextWords(keys, contexts, counts)
         codes = table.codes(keys)
         frequencies = self.frequencies(table, codes, keys)
-        own = self.probability(table, codes, frequencies, contexts, left_out=1)
         inherited = self.probability(table, codes, frequencies, self.tree.parents[contexts], left_out=1)
-        return counts * np.log(own / inherited)
+        own = smoothed(counts, self.tokens[contexts], self.distinct[contexts], inherited, left_out=1)
+        return np.where(contexts == _ROOT, 0, counts * np.log(own / inherited))
 
 
 def _frequent_contexts(texts: DataFrame, depth: int, min_share: float) -> tuple[Contexts, np.ndarray]:
@@ -307,19 +420,22 @@ def _frequent_contexts(texts: DataFrame, depth: int, min_share: float) -> tuple[
 
     def locally_frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for block in text_chunks(batches, _BLOCK_BYTES):
-            tokens, _ = _tokens(block["text"])
+            (tokens,) = _in_pieces(block["text"], lambda tokens, _: [tokens])
             yield {"context": [_ROOT], "parent": [_ROOT], "tokens": [len(tokens)]}
             positions, hashes = np.arange(len(tokens)), np.zeros(len(tokens), np.uint64)
             for length in range(depth):
                 positions, parents, hashes = _one_word_longer(tokens, positions, hashes, length)
-                codes, distinct = pd.factorize(hashes.view(np.int64))
+                codes, distinct = pd.factorize(hashes.view(np.int64), size_hint=len(hashes) // 4)
                 counts, parent_of = np.bincount(codes), np.empty_like(distinct)
                 parent_of[codes] = parents.view(np.int64)
                 is_frequent = counts >= min_share / 2 * len(tokens)
                 report = {"context": distinct, "parent": parent_of, "tokens": counts}
                 yield {name: column[is_frequent] for name, column in report.items()}
-                going = np.flatnonzero(is_frequent[codes])
-                positions, hashes = positions[going], hashes[going]
+                # A context without its newest word is the context of the token before, and is at least as frequent.
+                may_grow = np.zeros(len(tokens), bool)
+                may_grow[positions] = is_frequent.take(codes)
+                going = np.flatnonzero((may_grow & np.roll(may_grow, 1)).take(positions))
+                positions, hashes = positions.take(going), hashes.take(going)
 
     reports = map_partitions(texts, locally_frequent, "context long, parent long, tokens long")
     sums = materialize(reports.groupBy("context", "parent").agg(F.sum("tokens").alias("tokens")), "contexts")
@@ -333,23 +449,31 @@ def _frequent_contexts(texts: DataFrame, depth: int, min_share: float) -> tuple[
 def _count_next_words(texts: DataFrame, filing: Broadcast[_Filing], shards: Shards) -> DataFrame:
     """One stored parcel per shard, with how often each of its words followed each context."""
 
+    def filed(tokens: np.ndarray, _: np.ndarray) -> Records:
+        words, longest = filing.value.read(tokens)
+        return filing.value.keys(words, longest), longest.astype(np.int32)
+
     def count_block(block: pa.RecordBatch) -> Columns:
-        tokens, _ = _tokens(block["text"])
-        longest = filing.value.tree.longest(tokens)
-        keys, contexts, counts, _ = _events(filing.value.keys(filing.value.words(tokens), longest), longest)
+        keys, contexts, counts, _ = _events(*_in_pieces(block["text"], filed))
         return shards.send(keys, contexts, counts.astype(np.int32))
 
-    def merge(shard: int, parcels: Iterator[Records]) -> Iterator[Columns]:
-        tree, levels = filing.value.tree, []
-        for records in in_bulk(parcels):
-            levels = [_added_up(*concatenated([*levels, records]))]
-        # So far a token counts for its longest context alone; it followed all the ancestors too.
+    def with_ancestors(records: Records) -> Records:
+        tree, levels = filing.value.tree, [records]
         for _ in range(tree.depth):
             keys, contexts, counts = (column[levels[-1][1] != _ROOT] for column in levels[-1])
             levels.append(_added_up(keys, tree.parents[contexts], counts))
         keys, contexts, counts = _added_up(*concatenated(levels))
         is_filed = (contexts != _ROOT) | (keys >= _RARE)
-        yield {"shard": [shard], "columns": [wrap(column[is_filed] for column in (keys, contexts, counts))]}
+        return [column[is_filed] for column in (keys, contexts, counts)]
+
+    def merge(shard: int, parcels: Iterator[Records]) -> Iterator[Columns]:
+        sums = []
+        for records in in_bulk(parcels):
+            sums = [concatenated([*sums, records])]
+            records.clear()
+            sums = [_added_up(*sums.pop())]
+        # So far a token counts for its longest context alone; it followed all the ancestors too.
+        yield {"shard": [shard], "columns": [wrap(concatenated(map(with_ancestors, _by_keys(*sums.pop()))))]}
 
     no_records = F.lit(wrap(np.empty(0, kind) for kind in (np.uint64, np.int32, np.int32)))
     every_shard = texts.sparkSession.range(shards.count).select(F.col("id").cast("int"), no_records)
@@ -357,12 +481,16 @@ def _count_next_words(texts: DataFrame, filing: Broadcast[_Filing], shards: Shar
     return materialize(shards.map([every_shard.toDF(*parcels.columns), parcels], merge, PARCEL), "next-words")
 
 
+def _stored_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[Records]:
+    return (unwrap(columns.as_py()) for batch in batches for columns in batch["columns"])
+
+
 def _sum_by_context(next_words: DataFrame, size: int, measure: Callable[..., np.ndarray]) -> list[np.ndarray]:
     """For each context, the sum of a measure of (keys, contexts, counts) over its words, and their number."""
 
     def of_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         sums, distinct = np.zeros(size), np.zeros(size, np.int64)
-        for keys, contexts, counts in (unwrap(columns.as_py()) for batch in batches for columns in batch["columns"]):
+        for keys, contexts, counts in (piece for shard in _stored_counts(batches) for piece in _by_keys(*shard)):
             sums += np.bincount(contexts, measure(keys, contexts, counts), size)
             distinct += np.bincount(contexts, minlength=size)
         yield {"context": np.arange(size), "sum": sums, "distinct": distinct}
@@ -381,34 +509,52 @@ def _followers(next_words: DataFrame, tree: Contexts) -> tuple[np.ndarray, np.nd
     return tokens, distinct
 
 
+def _shorthand(next_words: DataFrame, tree: Contexts, shards: Shards) -> _Shorthand:
+    """Share the small numbers that the trunk has left among the shards, for the commonest rare words of each."""
+    share = max(SMALL_NUMBERS - len(tree.hashes), 0) // shards.count
+
+    def commonest(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for keys, contexts, counts in _stored_counts(batches):
+            rare = np.flatnonzero(contexts == _ROOT)
+            yield {"key": keys[rare[np.argsort(-counts[rare])[:share]]].view(np.int64)}
+
+    keys = map_partitions(next_words, commonest, "key long").toArrow()["key"].to_numpy()
+    return _Shorthand(len(tree.hashes), np.sort(keys).view(np.uint64))
+
+
 def _fit_twigs(
     texts: DataFrame,
     next_words: DataFrame,
-    trunk: Broadcast[tuple[_Filing, _Smoothing]],
+    trunk: Broadcast[tuple[_Filing, _Shorthand, _Smoothing]],
     word_shards: Shards,
     shards: _TwigShards,
     passes: Callable[[np.ndarray, np.ndarray], np.ndarray],
     part: int,
     parts: int,
 ) -> DataFrame:
-    """A parcel for each shard of this ``part`` that keeps any ``contexts``, with their number and their ``stems``."""
+    """A parcel for each shard of this ``part`` that keeps any ``contexts``.
+
+    Their number, their ``stems``, the ``tokens`` that followed them and their row of the ``sieve`` come with it.
+    """
+
+    def records_of(tokens: np.ndarray, per_text: np.ndarray) -> Records:
+        filing, shorthand, _ = trunk.value
+        words, stems = filing.read(tokens)
+        return shards.records(filing.tree, shorthand.shortened(words), stems, per_text, part, parts)[1:]
 
     def send_block(block: pa.RecordBatch) -> Columns:
-        (filing, _), (tokens, per_text) = trunk.value, _tokens(block["text"])
-        words, stems = filing.words(tokens), filing.tree.longest(tokens)
-        _, records = shards.records(filing.tree, words, stems, per_text, np.arange(len(tokens)), part, parts)
-        return shards.send(*records)
+        return shards.send(*_in_pieces(block["text"], records_of))
 
     def grow(shard: int, parcels: Iterator[Records]) -> Iterator[Columns]:
-        (filing, _), (own, *records) = trunk.value, concatenated(parcels)
+        (filing, shorthand, _), (own, *records) = trunk.value, concatenated(parcels)
         stems, words, *_ = candidates = grown(filing.tree.hashes, *records)
         numbers = np.arange(len(stems), dtype=np.int32)
-        questions = word_shards.send(filing.keys(words.view(np.int64), stems), stems, own[: len(stems)], numbers)
-        yield _labelled(questions=questions, candidates={"shard": [shard], "columns": [wrap(candidates)]})
+        questions = word_shards.send(filing.keys(shorthand.in_full(words), stems), stems, own[: len(stems)], numbers)
+        yield _side_by_side(questions=questions, candidates={"shard": [shard], "columns": [wrap(candidates)]})
 
     def answer(_: int, parcels: Iterator[Records]) -> Iterator[Columns]:
-        (_, smoothing), table = trunk.value, _NextWords(*next(parcels))
-        for keys, stems, askers, numbers in in_bulk(parcels):
+        (_, _, smoothing), table = trunk.value, _NextWords(*next(parcels))
+        for keys, stems, askers, numbers in in_bulk(parcels, _PIECE_RECORDS):
             codes = table.codes(keys)
             frequencies = smoothing.frequencies(table, codes, keys)
             yield shards.send(askers, numbers, smoothing.probability(table, codes, frequencies, stems, left_out=1))
@@ -420,13 +566,48 @@ def _fit_twigs(
             chances[numbers] = answers
         table, stems = pruned(candidates, chances, passes)
         if len(stems):
-            yield {"shard": [shard], "columns": [wrap(table)], "contexts": [len(table[0])], "stems": [stems]}
+            hashes, _, _, counts, _ = table
+            sieve = _Sieve.row(hashes, shards.sieve_bytes)
+            summary = {"contexts": [len(hashes)], "stems": [stems], "tokens": [counts.sum()], "sieve": [sieve]}
+            yield {"shard": [shard], "columns": [wrap(table)], **summary}
 
     tokens = shards.delivered(map_texts(texts, send_block, PARCEL, _BLOCK_BYTES))
-    counted = materialize(shards.map([tokens], grow, _LABELLED), "candidates")
-    answers = word_shards.map([next_words, word_shards.delivered(_with_label(counted, "questions"))], answer, PARCEL)
-    inputs = [_with_label(counted, "candidates"), shards.delivered(answers)]
-    return shards.map(inputs, prune, f"{PARCEL}, contexts long, stems array<int>")
+    counted = materialize(shards.map([tokens], grow, _schema_for("questions", "candidates")), "candidates")
+    answers = word_shards.map([next_words, word_shards.delivered(_parcels_for("questions", counted))], answer, PARCEL)
+    inputs = [_parcels_for("candidates", counted), shards.delivered(answers)]
+    return shards.map(inputs, prune, f"{PARCEL}, contexts long, stems array<int>, tokens long, sieve binary")
+
+
+class _Tally:
+    """The sums for one block's texts, given which question each token has. The trunk's answers must come first."""
+
+    def __init__(self, doc_ids: np.ndarray, lacks_id: np.ndarray, per_text: np.ndarray, questions: np.ndarray) -> None:
+        self._texts = {"doc_id": pa.array(doc_ids, mask=lacks_id), "n_tokens": per_text}
+        self._offsets, self._questions = offsets_of(per_text), questions
+        self._counts, self._scores = (np.zeros(questions.max() + 1, kind) for kind in (np.int64, np.float32))
+        self._refinements = np.zeros(len(per_text))
+
+    def take(self, numbers: np.ndarray, *answers: np.ndarray) -> None:
+        """Work some answers in, so that they need not be kept."""
+        if numbers[0] >= 0:
+            self._counts[numbers], self._scores[numbers] = answers
+            return
+        places, (bases, weights) = ~numbers, answers
+        after_stem = self._scores[self._questions[places]].astype(np.float64)
+        texts = np.searchsorted(self._offsets, places, "right") - 1
+        np.add.at(self._refinements, texts, np.log10(bases + weights * 10**after_stem) - after_stem)
+
+    def sums(self, smoothing: _Smoothing) -> Columns:
+        """The rows of ``SCORES``."""
+
+        def by_text(measure: np.ndarray, kind: type = np.float64) -> np.ndarray:
+            return np.add.reduceat(measure.take(self._questions), self._offsets[:-1], dtype=kind)
+
+        return self._texts | {
+            "n_known": by_text(self._counts > 0, np.int64),
+            "base_score": by_text(np.log10(smoothing.at_root(self._counts))),
+            "score": by_text(self._scores) + self._refinements,
+        }
 
 
 @dataclass(frozen=True, eq=False)
@@ -435,34 +616,40 @@ class _Scorer:
 
     nearest_kept: np.ndarray
     filing: _Filing
+    shorthand: _Shorthand
     smoothing: _Smoothing
     word_shards: Shards
     twig_shards: _TwigShards
-    has_twigs: np.ndarray
+    sieve: _Sieve
     block_shards: Shards
 
+    def _questions(self, tokens: np.ndarray, per_text: np.ndarray) -> Records:
+        words, stems = self.filing.read(tokens)
+        longest, short = self.nearest_kept[stems], self.shorthand.shortened(words)
+        for_twigs = self.twig_shards.records(self.filing.tree, short, stems, per_text, sieve=self.sieve)
+        return [per_text, self.filing.keys(words, longest), longest.astype(np.int32), *for_twigs]
+
     def ask(self, block: pa.RecordBatch) -> Columns:
-        """A block's questions to trunk and twigs, and its layout: which of its texts each question was asked for."""
-        tokens, per_text = _tokens(block["text"])
-        words, stems = self.filing.words(tokens), self.filing.tree.longest(tokens)
-        longest = self.nearest_kept[stems]
-        keys, contexts, sizes, order = _events(self.filing.keys(words, longest), longest)
-        block_id, numbers = np.array([randbits(64)], np.uint64), np.arange(len(keys), dtype=np.int32)
-        places, records = self.twig_shards.records(self.filing.tree, words, stems, per_text, order)
-        asked = np.flatnonzero(self.has_twigs[records[1]])
-        records = [column[asked] for column in (*records, places.astype(np.int32))]
+        """A block's questions to trunk and twigs, and its layout: which question to the trunk each token has."""
+        block_id = np.array([randbits(64)], np.uint64)
+        per_text, keys, contexts, is_asked, *twigs = _in_pieces(block["text"], self._questions)
+        places = np.flatnonzero(is_asked).astype(np.int32)
+        twigs = self.twig_shards.send(*twigs, places, block_id.repeat(len(places)))
+        keys, contexts, sizes, order = _events(keys, contexts)
+        numbers, questions = np.arange(len(keys), dtype=np.int32), np.empty(len(order), np.int32)
+        questions[order] = numbers.repeat(sizes)
         doc_ids, lacks_id = np.asarray(block["doc_id"].fill_null(0)), np.asarray(block["doc_id"].is_null())
-        layout = block_id, doc_ids, lacks_id, sizes.astype(np.int32), owners(per_text).astype(np.int32)[order]
-        return _labelled(
+        layout = block_id, doc_ids, lacks_id, per_text, questions
+        return _side_by_side(
             trunk=self.word_shards.send(keys, contexts, block_id.repeat(len(keys)), numbers),
-            twigs=self.twig_shards.send(*records, block_id.repeat(len(asked))),
+            twigs=twigs,
             layout={"shard": self.block_shards.of(block_id), "columns": [wrap(layout)]},
         )
 
     def answer(self, parcels: Iterator[Records]) -> Iterator[Columns]:
         """The frequency of each word asked about, and its probability in its context. The shard's counts come first."""
         table = _NextWords(*next(parcels))
-        for keys, contexts, block_ids, numbers in in_bulk(parcels):
+        for keys, contexts, block_ids, numbers in in_bulk(parcels, _PIECE_RECORDS):
             codes = table.codes(keys)
             frequencies = self.smoothing.frequencies(table, codes, keys)
             scores = np.log10(self.smoothing.probability(table, codes, frequencies, contexts)).astype(np.float32)
@@ -474,28 +661,22 @@ class _Scorer:
         A token's place in its layout goes back inverted, which tells these answers from those of the trunk.
         """
         table = Twigs(*next(parcels))
-        for _, stems, *words, places, block_ids in in_bulk(parcels):
+        for _, stems, *words, places, block_ids in in_bulk(parcels, _PIECE_RECORDS):
             found, *terms = table.predict(self.filing.tree.hashes[stems], *words)
             yield self.block_shards.send(block_ids[found], ~places[found], *(term.astype(np.float32) for term in terms))
 
     def add_up(self, parcels: Iterator[Records]) -> Iterator[Columns]:
-        """The sums for each text of some blocks. The layouts come before the answers."""
-        by_block: dict[int, list[Records]] = {}
+        """The sums for each text of some blocks. The layouts come first, then the trunk's answers, then the twigs'."""
+        tallies: dict[int, _Tally] = {}
         for block_ids, *columns in parcels:
             starts, _ = runs(block_ids)
             parts = zip(*(np.split(column, starts[1:]) for column in columns), strict=True)
             for block_id, part in zip(block_ids[starts].tolist(), parts, strict=True):
-                by_block.setdefault(block_id, []).append(part)
-        for (doc_ids, lacks_id, sizes, texts), *answers in by_block.values():
-            numbers, counts, scores = concatenated(answer for answer in answers if answer[0][0] >= 0)
-            of_token = np.repeat(np.argsort(numbers), sizes)
-            measures = {"n_known": counts > 0, "base_score": np.log10(self.smoothing.at_root(counts)), "score": scores}
-            measures = {name: measure[of_token] for name, measure in measures.items()}
-            for inverted, bases, weights in (answer for answer in answers if answer[0][0] < 0):
-                after_stem = 10 ** measures["score"][~inverted].astype(np.float64)
-                measures["score"][~inverted] = np.log10(bases + weights * after_stem)
-            sums = {name: np.bincount(texts, measure) for name, measure in measures.items()}
-            yield {"doc_id": pa.array(doc_ids, mask=lacks_id), "n_tokens": np.bincount(texts), **sums}
+                if block_id in tallies:
+                    tallies[block_id].take(*part)
+                else:
+                    tallies[block_id] = _Tally(*part)
+        return (tally.sums(self.smoothing) for tally in tallies.values())
 
 
 @dataclass(frozen=True, eq=False)
@@ -505,6 +686,7 @@ class SuffixTree:
     passed: np.ndarray
     has_twigs: np.ndarray
     filing: _Filing
+    shorthand: _Shorthand
     smoothing: _Smoothing
     next_words: DataFrame
     shards: Shards
@@ -539,7 +721,7 @@ class SuffixTree:
         with temporary_results(spark), shuffles_released(spark):
             trunk, reported = _frequent_contexts(texts, depth, max(TRUNK_SHARE, 2 * depth / (_TRUNK_SIZE - 2)))
         total = int(reported[_ROOT])
-        shards = Shards.for_size(spark, total, TOKENS_PER_SHARD)
+        shards = Shards.for_size(spark, total, TOKENS_PER_SHARD, _SHARDS_PER_TASK)
         filing = _Filing(trunk, spreads=_KEYS_PER_SHARD * reported // TOKENS_PER_SHARD + 1)
         with shuffles_released(spark):
             next_words = _count_next_words(texts, spark.sparkContext.broadcast(filing), shards)
@@ -547,14 +729,17 @@ class SuffixTree:
         smoothing = _Smoothing(trunk, tokens, distinct, pseudocount)
         gains, _ = _sum_by_context(next_words, len(tokens), smoothing.gain_over_parent)
 
-        twig_shards = _TwigShards.for_size(spark, _TWIG_SHARDS_PER_SHARD * total, TOKENS_PER_SHARD)
-        shared = spark.sparkContext.broadcast((filing, smoothing))
+        per_task = _TWIG_SHARDS_PER_SHARD * _SHARDS_PER_TASK
+        twig_shards = _TwigShards.for_size(spark, _TWIG_SHARDS_PER_SHARD * total, TOKENS_PER_SHARD, per_task)
+        shorthand = _shorthand(next_words, trunk, shards)
+        shared = spark.sparkContext.broadcast((filing, shorthand, smoothing))
         fit_part = partial(_fit_twigs, texts, next_words, shared, shards, twig_shards, passes)
         parts = min(total // TOKENS_PER_FITTING_PASS + 1, _MOST_FITTING_PASSES)
         twigs = union_all([_result_of(spark, partial(fit_part, part, parts), "twigs") for part in range(parts)])
         has_twigs = np.zeros(len(tokens), bool)
         has_twigs[twigs.select(F.explode("stems")).distinct().toArrow()[0].to_numpy()] = True
-        return cls(passes(gains, tokens), has_twigs, filing, smoothing, next_words, shards, twigs, twig_shards)
+        passed = passes(gains, tokens)
+        return cls(passed, has_twigs, filing, shorthand, smoothing, next_words, shards, twigs, twig_shards)
 
     def size(self) -> int:
         """How many contexts it keeps: those that passed and their ancestors, the root included."""
@@ -566,6 +751,15 @@ class SuffixTree:
         """How many tokens it learned from."""
         return int(self.smoothing.tokens[_ROOT])
 
+    def _sieve(self) -> tuple[_Sieve, float]:
+        """The sieve of the twigs, and about what share of all contexts passes it in texts like those learned."""
+        found = self.twigs.select("shard", "sieve", "tokens").toArrow()
+        sieve = _Sieve(np.zeros((self.twig_shards.count, self.twig_shards.sieve_bytes), np.uint8))
+        for shard, row in zip(found["shard"].to_pylist(), found["sieve"], strict=True):
+            sieve.rows[shard] = np.frombuffer(row.as_buffer(), np.uint8)
+        kept = sum(found["tokens"].to_pylist()) / max(self.train_tokens * self.filing.tree.depth, 1)
+        return sieve, kept + sieve.fullness
+
     def score(self, documents: DataFrame) -> DataFrame:
         """Each whole text's log10 probability by the tree (``score``) and by word frequencies (``base_score``).
 
@@ -573,27 +767,28 @@ class SuffixTree:
         and null ids come back as they are. Other columns are ignored, and no documents give no rows.
         """
         spark, texts = documents.sparkSession, id_and_text(documents)
-        size = text_bytes(texts)
-        passes = min(size // BYTES_PER_SCORING_PASS + 1, _MOST_SCORING_PASSES)
+        size, (sieve, share) = text_bytes(texts), self._sieve()
+        passes = min(size // BYTES_PER_SCORING_PASS + 1, math.ceil(np.interp(share, (0, 1), _MOST_SCORING_PASSES)))
         block_shards = Shards.for_size(spark, size // passes, 4 * _BLOCK_BYTES)
         kept = self.filing.tree.nearest_kept(self.passed | self.has_twigs)
-        scorer = _Scorer(kept, self.filing, self.smoothing, self.shards, self.twig_shards, self.has_twigs, block_shards)
-        shared = spark.sparkContext.broadcast(scorer)
+        trunk = kept, self.filing, self.shorthand, self.smoothing
+        shared = spark.sparkContext.broadcast(_Scorer(*trunk, self.shards, self.twig_shards, sieve, block_shards))
 
-        no_twigs = F.lit(wrap(np.empty(0, kind) for kind in (np.uint64, np.int32, np.uint64, np.int32)))
+        no_twigs = F.lit(wrap(np.empty(0, kind) for kind in (np.uint64, np.int32, np.int32, np.int32, np.uint64)))
         every_shard = spark.range(self.twig_shards.count).select(F.col("id").cast("int").alias("shard"))
         bare = every_shard.join(self.twigs.select("shard"), "shard", "left_anti").withColumn("columns", no_twigs)
         tables = union_all([self.twigs.select("shard", "columns"), bare])
 
         def scores_of(number: int) -> DataFrame:
             part = texts.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(passes)) == number)
-            asked = map_texts(part, lambda block: shared.value.ask(block), _LABELLED, _BLOCK_BYTES)
+            schema = _schema_for("trunk", "twigs", "layout")
+            asked = map_texts(part, lambda block: shared.value.ask(block), schema, _BLOCK_BYTES)
             asked = materialize(asked, "questions")
-            inputs = [self.next_words, self.shards.delivered(_with_label(asked, "trunk"))]
+            inputs = [self.next_words, self.shards.delivered(_parcels_for("trunk", asked))]
             answers = self.shards.map(inputs, lambda _, parcels: shared.value.answer(parcels), PARCEL)
-            inputs = [tables, self.twig_shards.delivered(_with_label(asked, "twigs"))]
+            inputs = [tables, self.twig_shards.delivered(_parcels_for("twigs", asked))]
             refined = self.twig_shards.map(inputs, lambda _, parcels: shared.value.refine(parcels), PARCEL)
-            inputs = [_with_label(asked, "layout"), block_shards.delivered(answers), block_shards.delivered(refined)]
+            inputs = [_parcels_for("layout", asked), block_shards.delivered(answers), block_shards.delivered(refined)]
             return block_shards.map(inputs, lambda _, parcels: shared.value.add_up(parcels), SCORES)
 
         return union_all([_result_of(spark, partial(scores_of, number), "scores") for number in range(passes)])

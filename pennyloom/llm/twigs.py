@@ -12,7 +12,8 @@ from itertools import pairwise
 import numpy as np
 import pandas as pd
 
-from pennyloom.llm.arrays import GOLDEN, mix, owners
+from pennyloom.llm.arrays import GOLDEN, mix, owners, runs
+from pennyloom.llm.lookups import places_in, sorted_with_order
 from pennyloom.llm.parcels import Records, concatenated
 
 # Stands where a context cannot grow: past the tree's depth or the start of its text.
@@ -35,27 +36,51 @@ def smoothed(
     return (counts - left_out + parent_weight * by_parent) / (tokens - left_out + parent_weight)
 
 
+def _with_repeats(hashes: np.ndarray, codes: np.ndarray, can_grow: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The tokens of the contexts that some word follows twice, by context and word; and how many each such pair has."""
+    contexts, distinct = pd.factorize(hashes, size_hint=len(hashes) // 4)
+    going = np.flatnonzero(can_grow & (np.bincount(contexts) > 1)[contexts]).astype(np.int32)
+    bits, contexts = int(codes.max(initial=0)).bit_length(), contexts.take(going)
+    contexts <<= bits
+    contexts |= codes.take(going)
+    contexts, order = sorted_with_order(contexts)
+    going, is_again, has_repeat = going.take(order), np.zeros(len(going), bool), np.zeros(len(distinct), bool)
+    is_again[1:] = contexts[1:] == contexts[:-1]
+    contexts >>= bits
+    has_repeat[contexts[is_again]] = True
+    is_wanted = has_repeat[contexts]
+    return going[is_wanted], np.diff(np.flatnonzero(np.append(~is_again[is_wanted], True))).astype(np.int32)
+
+
 def grown(trunk_hashes: np.ndarray, stems: np.ndarray, words: np.ndarray, *older: np.ndarray) -> Records:
-    """Count the words after every context that occurs twice. With its one token left out, any other equals its parent.
+    """Count the words after every context that some word follows twice.
 
-    First come the distinct pairs of a stem and a word. Each further length has four columns: its contexts' hashes,
-    how many pairs each is in, and for every pair its count and the number of the same word's pair with the parent.
+    Left out of the counts, a word that followed a context once is no likelier there than after the parent. So no other
+    context can gain on its parent, and neither can any that extends it.
+
+    First come the stems and words whose chances ``pruned`` needs, and the words by code. Each length then has six
+    columns: its contexts' hashes, parents and numbers of distinct words; each such word's code and count; and for the
+    repeated ones, which of the parents' repeated words they are.
     """
-    positions, hashes, columns = np.arange(len(words)), trunk_hashes[stems], []
+    codes, vocabulary = pd.factorize(words, size_hint=len(words) // 4)
+    codes, positions = codes.astype(np.int32), np.arange(len(words), dtype=np.int32)
+    hashes, parents, columns = trunk_hashes[stems], stems, []
     for before in older:
-        hashes = preceded_by(hashes, before[positions])
-        codes, _ = pd.factorize(hashes)
-        going = np.flatnonzero((before[positions] != NO_WORD) & (np.bincount(codes)[codes] > 1))
-        positions, hashes = positions[going], hashes[going]
+        before = before.take(positions)
+        hashes = preceded_by(hashes, before)
+        going, counts = _with_repeats(hashes, codes, before != NO_WORD)
+        pairs = going[np.cumsum(counts) - 1]
+        repeated, (starts, distinct) = pairs[counts > 1], runs(hashes.take(pairs))
         if not columns:
-            codes, vocabulary = pd.factorize(words[positions], sort=True)
-            pairs, above = np.unique(codes << 32 | stems[positions], return_inverse=True)
-            columns += pairs.astype(np.int32), vocabulary[pairs >> 32]
+            asked, above = np.unique(codes[repeated].astype(np.int64) << 32 | stems[repeated], return_inverse=True)
+            columns += asked.astype(np.int32), vocabulary[asked >> 32], vocabulary
         else:
-            above = above[going]
-        codes, contexts = pd.factorize(hashes)
-        pairs, above, counts = np.unique(codes << 32 | above, return_inverse=True, return_counts=True)
-        columns += contexts, *(column.astype(np.int32) for column in (np.bincount(pairs >> 32), counts, pairs))
+            above = above[repeated]
+        hashes, parents = hashes[pairs[starts]], parents[pairs[starts]]
+        columns += hashes, parents, distinct.astype(np.int32), codes.take(pairs), counts, above.astype(np.int32)
+        parents = owners(distinct).astype(np.int32).repeat(counts)
+        above = (np.cumsum(counts > 1, dtype=np.int32) - 1).repeat(counts)
+        positions, codes, hashes = positions.take(going), codes.take(going), hashes.take(parents)
     return columns
 
 
@@ -66,35 +91,45 @@ def pruned(
 
     ``chances`` has the probability of each pair of a stem and a word, had it been seen once less.
     """
-    stems, words, *columns = candidates
+    _, _, vocabulary, *columns = candidates
     levels, tables = [], []
-    for start in range(0, len(columns), 4):
-        hashes, distinct, counts, above = columns[start : start + 4]
-        contexts, words, inherited = owners(distinct), words[above], chances[above]
-        tokens = np.bincount(contexts, counts)
-        chances = smoothed(counts, tokens[contexts], distinct[contexts], inherited, left_out=1)
-        levels.append((passes(np.bincount(contexts, counts * np.log(chances / inherited)), tokens), contexts, above))
-        tables.append((hashes, distinct, words, counts))
-    for (is_kept, contexts, above), (is_parent_kept, parents, _) in pairwise(reversed(levels)):
-        is_parent_kept[parents[above[is_kept[contexts]]]] = True
-    table = concatenated(
-        (hashes[is_kept], distinct[is_kept], words[is_kept[contexts]], counts[is_kept[contexts]])
-        for (is_kept, contexts, _), (hashes, distinct, words, counts) in zip(levels, tables, strict=True)
+    for start in range(0, len(columns), 6):
+        hashes, parents, distinct, codes, counts, above = columns[start : start + 6]
+        contexts, repeated = owners(distinct), np.flatnonzero(counts > 1)
+        # A word that was seen once loses by the same factor whatever it inherits.
+        tokens, inherited = np.bincount(contexts, counts), np.ones(len(counts))
+        inherited[repeated] = chances[above]
+        own = smoothed(counts, tokens[contexts], distinct[contexts], inherited, left_out=1)
+        levels.append((passes(np.bincount(contexts, counts * np.log(own / inherited)), tokens), parents))
+        tables.append((hashes, distinct, codes, counts))
+        chances = own[repeated]
+    for (is_kept, parents), (is_parent_kept, _) in pairwise(reversed(levels)):
+        is_parent_kept[parents[is_kept]] = True
+    hashes, distinct, codes, counts = concatenated(
+        (hashes[is_kept], distinct[is_kept], codes[is_kept.repeat(distinct)], counts[is_kept.repeat(distinct)])
+        for (is_kept, _), (hashes, distinct, codes, counts) in zip(levels, tables, strict=True)
     )
-    is_kept, contexts, above = levels[0]
-    return table, np.unique(stems[above[is_kept[contexts]]])
+    is_used, (is_kept, stems) = np.bincount(codes, minlength=len(vocabulary)) > 0, levels[0]
+    codes = (np.cumsum(is_used, dtype=np.int32) - 1).take(codes)
+    return (hashes, distinct, codes, counts, vocabulary[is_used]), np.unique(stems[is_kept])
 
 
 class Twigs:
     """A ``pruned`` table, for looking up."""
 
-    def __init__(self, hashes: np.ndarray, distinct: np.ndarray, words: np.ndarray, counts: np.ndarray) -> None:
-        contexts, (codes, vocabulary) = owners(distinct), pd.factorize(words)
+    def __init__(
+        self, hashes: np.ndarray, distinct: np.ndarray, codes: np.ndarray, counts: np.ndarray, vocabulary: np.ndarray
+    ) -> None:
+        contexts = owners(distinct)
         self._contexts, self._vocabulary = pd.Index(hashes), pd.Index(vocabulary)
         self._tokens, self._distinct = np.bincount(contexts, counts), distinct
-        self._pairs = pd.Index(codes * len(hashes) + contexts)
+        self._pairs = self._pair(contexts, codes)
         self._counts = np.append(counts, 0)
 
+    def _pair(self, contexts: np.ndarray, codes: np.ndarray) -> np.ndarray:
+        """One number for a context and a word's code, which is -1 if the word is unknown."""
+        return contexts * (len(self._vocabulary) + 1) + codes
+
     def predict(self, stem_hashes: np.ndarray, words: np.ndarray, *older: np.ndarray) -> Records:
         """Which tokens have their longest context here, and for each a ``base`` and a ``weight``.
 
@@ -107,7 +142,7 @@ class Twigs:
             contexts = self._contexts.get_indexer(hashes)
             found = np.flatnonzero(contexts >= 0)
             positions, hashes, contexts = positions[found], hashes[found], contexts[found]
-            counts = self._counts[self._pairs.get_indexer(codes[positions] * len(self._contexts) + contexts)]
+            counts = self._counts[places_in(self._pairs, self._pair(contexts, codes[positions]))]
             tokens, distinct = self._tokens[contexts], self._distinct[contexts]
             bases[positions] = smoothed(counts, tokens, distinct, bases[positions])
             weights[positions] = smoothed(0, tokens, distinct, weights[positions])

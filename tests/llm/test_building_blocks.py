@@ -8,6 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from pennyloom.llm.linking import Forest
+from pennyloom.llm.lookups import HashIndex, places_in
 from pennyloom.llm.parcels import PARCEL, Shards, concatenated, unwrap, wrap
 from pennyloom.llm.tasks import chunks, map_partitions
 from pennyloom.llm.words import LOWER_BETWEEN_BLANKS, Words
@@ -37,6 +38,35 @@ def test_wrapped_columns_come_back_unchanged(size):
         np.testing.assert_array_equal(after, before, strict=True)
 
 
+@pytest.mark.parametrize("values", [[], [3], [2**63], [0, 0xFFFE, 0xFFFF, 0x10000, 2**64 - 1, 7]])
+def test_small_numbers_among_hashes_come_back_unchanged(values):
+    column = np.array(values, np.uint64)
+    np.testing.assert_array_equal(unwrap(wrap([column], mixed=True))[0], column, strict=True)
+
+
+@settings(deadline=None, database=None)
+@given(st.sets(st.integers(-20, 20)), st.lists(st.integers(-20, 20)), st.sampled_from([0, 5, 58]))
+def test_lookups_find_what_a_list_finds(held, wanted, shift):
+    held = sorted(held)
+    expected = [held.index(value) if value in held else -1 for value in wanted]
+    held, wanted = (np.array(values, np.int64) << shift for values in (held, wanted))
+    assert places_in(held, wanted).tolist() == expected
+    assert HashIndex(held.view(np.uint64)).places(wanted.view(np.uint64)).tolist() == expected
+
+
+def test_shards_that_share_a_task_stay_apart(spark):
+    shards = Shards(count=7, fan_out=4, per_task=3)
+    numbers = spark.range(100, numPartitions=2)
+    parcels = map_partitions(numbers, lambda batches: (shards.send(one["id"].to_numpy()) for one in batches), PARCEL)
+
+    def counted(shard, arrived):
+        yield {"shard": [shard], "size": [len(concatenated(arrived)[0])]}
+
+    sizes = shards.map([shards.delivered(parcels)], counted, "shard int, size long")
+    assert sorted(map(tuple, sizes.collect())) == sorted(Counter(shards.of(np.arange(100))).items())
+    assert sizes.rdd.getNumPartitions() == 3
+
+
 def test_records_reach_their_shard_through_relays(spark):
     shards = Shards(count=7, fan_out=2)
     parcels = map_partitions(

@@ -1,4 +1,5 @@
 import math
+import tracemalloc
 from collections import Counter, defaultdict
 from random import Random
 
@@ -8,6 +9,7 @@ import pytest
 from pennyloom.llm import queries, suffix_tree
 from pennyloom.llm.parcels import unwrap
 from pennyloom.llm.suffix_tree import SuffixTree
+from pennyloom.llm.tasks import map_texts
 from pennyloom.plain_sql import statement
 from tests.comparing import assert_matches_sql, keyed, rows_of
 from tests.llm.corpora import documents_of, in_fold_zero, words_of
@@ -95,6 +97,26 @@ def test_base_scores_equal_their_statement_and_contexts_improve_on_them(spark, c
     assert sum(row["score"] - row["base_score"] for row in rows_of(scores) if row["held_out"]) > 0
 
 
+def test_scoring_a_block_takes_little_memory_for_each_token(spark, monkeypatch):
+    model, peak = SuffixTree.fit(documents_of(spark, [(0, "w1 w2 w3")])), spark.sparkContext.accumulator(0)
+
+    def map_and_measure(rows, function, *options):
+        def measured(block):
+            tracemalloc.start()
+            result = function(block)
+            peak.add(tracemalloc.get_traced_memory()[1])
+            tracemalloc.stop()
+            return result
+
+        return map_texts(rows, measured, *options)
+
+    monkeypatch.setattr(suffix_tree, "map_texts", map_and_measure)
+    text = " ".join(f"w{number}" for number in range(999))
+    scores = model.score(documents_of(spark, enumerate([text] * 500)).coalesce(1))
+    assert keyed(scores, "doc_id", "n_tokens", "n_known") == dict.fromkeys(range(500), (1000, 4))
+    assert 0 < peak.value / 500_000 < 70
+
+
 def test_repeated_rows_null_ids_and_empty_tables(spark):
     documents = documents_of(spark, [(1, "a b"), (1, "a b"), (None, None)])
     untrained = SuffixTree.fit(documents.limit(0))
