@@ -184,6 +184,29 @@ def test_many_corrections_are_copied_in_groups_and_published_at_once(spark, ware
     assert keyed(ledger.read(), "id", "payee_name") == {row["id"]: row["payee_name"].replace("A", "C") for row in rows}
 
 
+def rows_by_file(ledger):
+    return [row["count"] for row in ledger.table.located().groupBy(keyed_tables.FILE).count().collect()]
+
+
+def test_wide_rows_are_sorted_by_more_tasks(spark, warehouse, monkeypatch):
+    rows = ledger_of(spark, *(transaction(f"t{number}", budget_id=number) for number in range(40)))
+    monkeypatch.setattr(keyed_tables, "VALUES_PER_SORT", 10 * len(with_unknown_arrival(rows).columns))
+    warehouse.ledger.start_from(rows)
+    assert rows_by_file(warehouse.ledger) == [10] * 4
+
+
+def test_a_correction_does_not_gather_the_files_that_it_copies_in_one_sort(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(keyed_tables, "ROWS_PER_FILE", 20)
+    monkeypatch.setattr(keyed_tables, "STORED_BYTES_PER_SORT", 1 << 20)
+    ledger, scan_size = warehouse.ledger, spark.conf.get("spark.sql.files.maxPartitionBytes")
+    rows = [transaction(f"t{one}", budget_id=one, payee_name="B" if one % 20 else "A") for one in range(160)]
+    ledger.start_from(ledger_of(spark, *rows))
+    ledger.correct_payees(PayeeRules((PayeeRule(1, "a", "C"),)), "morning")
+    assert sorted(rows_by_file(ledger)) == [8, *[19] * 8]
+    assert keyed(ledger.read(), "id", "payee_name") == {row["id"]: row["payee_name"].replace("A", "C") for row in rows}
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes") == scan_size
+
+
 def test_a_build_finds_repeated_and_null_ids_by_their_hashes_first(spark, warehouse, written_plans):
     ledger = ledger_of(spark, *map(transaction, ["a", "a", "b", None]), transaction("b", budget_id=2))
     build = Build(warehouse, ledger, TODAY)
